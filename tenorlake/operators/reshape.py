@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.operators.selection import Currencies, as_list, of_currencies, universe
@@ -12,15 +12,14 @@ MAX_PIVOT_COLUMNS = 10_000
 MAX_ARRAY_WIDTH = 1_000_000
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even one with dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def unpivot_currencies(wide: DataFrame, value: str, ids: Sequence[str] = ("asof_dt",)) -> DataFrame:
     """One row per row and currency column of a matrix. Blank cells stay, as nulls."""
-    currencies = [column_named(name) for name in wide.columns if name not in ids]
-    return wide.unpivot(list(ids), currencies, "currency", value)
+    # Columns are taken by position: codes may differ in case alone, which column names ignore.
+    names = [name if name in ids else f"_{index}" for index, name in enumerate(wide.columns)]
+    codes = F.lit([name for name in wide.columns if name not in ids]).cast("array<string>")
+    cells = F.array(*[name for name in names if name not in ids]).cast("array<double>")
+    pairs = F.arrays_zip(codes.alias("currency"), cells.alias(value))
+    return wide.toDF(*names).select(*ids, F.inline(pairs))
 
 
 def pivot_currencies(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import parse_date, parse_number
 from tenorlake.operators.keyed import keep_last
-from tenorlake.operators.reshape import column_named, unpivot_currencies
+from tenorlake.operators.reshape import unpivot_currencies
 from tenorlake.tables import PANEL_KEY
 
 
@@ -17,12 +17,23 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     A folder may hold several parts of one file. A part with another header fails the job, since
     its columns would otherwise be taken for the wrong currencies.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False)
-    if "Date" not in map(str.strip, text.columns):
+    text = spark.read.csv(path)
+    header = [(field or "").strip() for field in text.first() or ()]
+    if "Date" not in header:
         raise ValueError(f"{path} has no Date column")
-    columns = {name.strip(): column_named(name) for name in text.columns}
-    date = columns.pop("Date").alias("Date")
-    return text.select(date, *[parse_number(cell).alias(name) for name, cell in columns.items()])
+    date = text[header.index("Date")]
+    same_header = F.expr("transform(array(*), field -> trim(nvl(field, '')))") == F.lit(header)
+    is_data = (
+        F.when(~F.trim(date).eqNullSafe("Date"), True)
+        .when(same_header, False)
+        .otherwise(F.raise_error(f"the parts of {path} have different headers"))
+    )
+    quotes = [
+        parse_number(text[index]).alias(name)
+        for index, name in enumerate(header)
+        if name not in ("Date", "")
+    ]
+    return text.where(is_data).select(date.alias("Date"), *quotes)
 
 
 def standardize_dates(
