@@ -67,12 +67,11 @@ def unit_series(returns: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
         returns,
         "total_return",
         F.expr("avg(total_return) AS mean"),
-        F.expr("var_samp(total_return) AS variance"),
+        F.expr("sqrt(var_pop(total_return) * count(*)) AS length"),
+        F.expr(f"count(*) >= {min_days} AND var_samp(total_return) > {MIN_VARIANCE} AS moves"),
     )
-    return packed.where(f"size(days) >= {min_days} AND variance > {MIN_VARIANCE}").selectExpr(
-        "currency",
-        "days",
-        "transform(series, r -> (r - mean) / sqrt(variance * (size(days) - 1))) AS series",
+    return packed.where("moves").selectExpr(
+        "currency", "days", "transform(series, r -> (r - mean) / length) AS series"
     )
 
 

@@ -9,14 +9,14 @@ from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
 from tenorlake.functions.imm import imm_date
 from tenorlake.functions.numeric import is_price
 from tenorlake.functions.pricing import carry
-from tenorlake.operators.selection import of_currencies
+from tenorlake.operators.selection import HAS_PANEL_KEY, of_currencies
 from tenorlake.plans.carry import spot_and_forward
 from tenorlake.tables import PANEL_KEY
 
 
 def curve_points(rates: DataFrame) -> DataFrame:
     """The dated rates with a tenor of zero or more and a positive finite value."""
-    return rates.where("asof_dt IS NOT NULL AND tenor_days >= 0").where(is_price("units_per_usd"))
+    return rates.where(f"{HAS_PANEL_KEY} AND tenor_days >= 0").where(is_price("units_per_usd"))
 
 
 def _along_curve(tenor: str) -> WindowSpec:

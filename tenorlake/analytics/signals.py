@@ -58,18 +58,23 @@ def weighted_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 def dollar_betas(returns: DataFrame, window_days: int = 65) -> DataFrame:
     """Each currency's rolling regression on the dollar factor, the mean return of all currencies."""
     factor = returns.groupBy("asof_dt").agg(F.expr("avg(total_return) AS factor_return"))
-    moments = {
-        "covariance": F.covar_samp("total_return", "factor_return"),
-        "variance": F.var_samp("factor_return"),
-        "mean_return": F.avg("total_return"),
-        "mean_factor": F.avg("factor_return"),
+    terms = {
+        "x": "factor_return",
+        "y": "total_return",
+        "xx": "factor_return * factor_return",
+        "xy": "factor_return * total_return",
     }
+    means = {
+        name: trailing(F.expr(f"sum({term})"), window_days) / window_days
+        for name, term in terms.items()
+    }
+    beta = F.expr(f"if(xx - x * x >= {MIN_VARIANCE}, (xy - x * y) / (xx - x * x), NULL)")
     return (
         join_calendar(returns, factor)
-        .withColumns({name: trailing(moment, window_days) for name, moment in moments.items()})
-        .where("mean_return IS NOT NULL")
-        .withColumn("beta", F.expr(f"if(variance >= {MIN_VARIANCE}, covariance / variance, NULL)"))
-        .selectExpr(*PANEL_KEY, "factor_return", "beta", "mean_return - beta * mean_factor AS alpha")
+        .withColumns(means)
+        .where("x IS NOT NULL")
+        .withColumn("beta", beta)
+        .selectExpr(*PANEL_KEY, "factor_return", "beta", "y - beta * x AS alpha")
     )
 
 

@@ -9,41 +9,37 @@ from tenorlake.models.linear import LinearModel
 from tenorlake.operators.keyed import keep_last
 from tenorlake.operators.selection import DateLike, as_date
 from tenorlake.runtime import materialize
-from tenorlake.sources.feed import accepted_messages, spot_only
+from tenorlake.sources.feed import accepted_deliveries, spot_only
 from tenorlake.sources.lake import Lake
+from tenorlake.tables import PANEL_KEY
 
 BAD_QUOTE_MODEL = "bad_quotes"
-FEATURES = ("day_distance", "hour_distance")
+FEATURES = ("distance", "day_spread")
 
 # Used until both verdicts have been seen: even odds at about 1% from the day's median.
-UNTRAINED_MODEL = LinearModel(-9.2, {"day_distance": 2.0, "hour_distance": 0.0})
+UNTRAINED_MODEL = LinearModel(-9.2, {"distance": 2.0, "day_spread": 0.0})
 
 
 def quote_features(feed: DataFrame) -> DataFrame:
-    """How far each spot message lies from its currency's median of the day and of the hour.
+    """Each spot message's distance from its currency's median of the day, and that day's spread.
 
-    Distances are in log basis points, so that a slipped decimal does not dwarf a print that is off
-    by a few percent. Prices are cut to whole basis points first: a median then keeps one counter
-    per price level, however many messages there are.
+    Both are in log basis points, so that a slipped decimal does not dwarf a print that is off by a
+    few percent. Prices are cut to whole basis points first: the exact quartiles then keep one
+    counter per price level, however many messages there are.
     """
-    messages = accepted_messages(spot_only(feed), "currency", "quote_value", "quoted_at")
-    prices = messages.selectExpr(
-        "quote_id",
-        "currency",
-        "CAST(quoted_at AS DATE) AS asof_dt",
-        "hour(quoted_at) AS hour",
-        "int(rint(10000 * ln(quote_value))) AS level",
+    prices = (
+        accepted_deliveries(spot_only(feed))
+        .selectExpr("quote_id", *PANEL_KEY, "int(rint(10000 * ln(quote_value))) AS level")
+        .distinct()
+    )
+    days = prices.groupBy(*PANEL_KEY).agg(
+        F.expr("percentile(level, array(0.25, 0.5, 0.75)) AS quartiles")
     )
-    day, hour = ["currency", "asof_dt"], ["currency", "asof_dt", "hour"]
-    counts = prices.groupBy(*hour, "level").count()
-    median = F.expr("percentile(level, 0.5, count)")
-    medians = counts.groupBy(hour).agg(median.alias("hour_level"))
-    medians = medians.join(counts.groupBy(day).agg(median.alias("day_level")), day)
-    return prices.join(medians, hour).selectExpr(
+    return prices.join(days, list(PANEL_KEY)).selectExpr(
         "quote_id",
         "asof_dt",
-        "log1p(abs(level - day_level)) AS day_distance",
-        "log1p(abs(level - hour_level)) AS hour_distance",
+        "log1p(abs(level - quartiles[1])) AS distance",
+        "log1p(quartiles[2] - quartiles[0]) AS day_spread",
     )
 
 

@@ -17,6 +17,7 @@ from tenorlake.runtime import spread
 # Alpha and beta are searched over all multiples of 0.01 that sum to at most 0.99. Spikes give the
 # likelihood several peaks, on which a gradient search would stop short.
 _GRID = np.arange(100) / 100
+_PROBES = np.array([0, 1, 2, 4, 7, 12, 20, 33, 55, 99])
 
 _FIT_COLUMNS = ("alpha", "beta", "log_likelihood", "next_volatility")
 
@@ -50,13 +51,39 @@ def _fit(squares: np.ndarray, long_run: float) -> tuple[float, float, float, flo
     for day, surprise in enumerate(relative - 1):
         shocks[day + 1] = surprise + _GRID * shocks[day]
 
-    candidates = []
-    for column, shock in enumerate(np.ascontiguousarray(shocks[:-1].T)):
-        variances = 1 + np.outer(_GRID[: len(_GRID) - column], shock)
-        costs = np.log(variances).sum(axis=1) + np.reciprocal(variances) @ relative
-        candidates.append((costs.min(), column, _GRID[costs.argmin()]))
-    cost, column, alpha = min(candidates)
+    by_beta = np.ascontiguousarray(shocks[:-1].T)
+    floors = [_cost_floors(relative, shock, len(_GRID) - i) for i, shock in enumerate(by_beta)]
+    # Without alpha, beta has no effect, so the constant model is tried only once.
+    cost, column, alpha = relative.sum(), 0, 0.0
+    for trial in np.argsort([floor.min() for floor in floors], kind="stable"):
+        alphas = _GRID[1 + np.flatnonzero(floors[trial][1:] < cost)]
+        if len(alphas):
+            costs = np.add(*_cost_parts(relative, by_beta[trial], alphas))
+            cost, column, alpha = min((cost, column, alpha), (costs.min(), trial, alphas[costs.argmin()]))
 
     log_likelihood = -0.5 * (cost + len(relative) * math.log(long_run))
     next_variance = long_run * (1 + alpha * shocks[-1, column])
     return alpha, _GRID[column], log_likelihood, math.sqrt(TRADING_DAYS_PER_YEAR * next_variance)
+
+
+def _cost_parts(
+    relative: np.ndarray, shock: np.ndarray, alphas: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two sums that make up minus twice the log-likelihood: concave and convex in alpha."""
+    variances = 1 + np.outer(alphas, shock)
+    return np.log(variances).sum(axis=1), np.reciprocal(variances) @ relative
+
+
+def _cost_floors(relative: np.ndarray, shock: np.ndarray, count: int) -> np.ndarray:
+    """Lower bounds on the cost of the first ``count`` alphas, from a few of them.
+
+    A concave function lies above its chords, and a convex one above their extensions. Most of the
+    grid is ruled out by these bounds without being evaluated, and the best pair never is.
+    """
+    alphas = _GRID[:count]
+    probes = alphas[np.unique(np.minimum(_PROBES, count - 1))]
+    concave, convex = _cost_parts(relative, shock, probes)
+    left, right = probes[:-1, None], probes[1:, None]
+    chords = convex[:-1, None] + np.diff(convex)[:, None] * (alphas - left) / (right - left)
+    extensions = np.where((alphas <= left) | (alphas >= right), chords, 0)
+    return np.interp(alphas, probes, concave) + extensions.max(axis=0, initial=0)

@@ -6,11 +6,15 @@ number in one task and to broadcast. A currency has at most one row per date, so
 holds for every window over one currency's days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A set of dates as one 64-bit word per stretch of 64 days. Such sets merge with plain aggregates.
+DATE_STRETCH = "unix_date(asof_dt) >> 6"
+DATE_BIT = "1L << (unix_date(asof_dt) & 63)"
+
 
 def by_currency_in_date_order() -> WindowSpec:
     return Window.partitionBy("currency").orderBy("asof_dt")
@@ -21,6 +25,30 @@ def observed_calendar(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return number_days(rows.select(*per, "asof_dt").distinct(), per)
 
 
+def paired_dates(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """The dates on which some currency has a row for both conditions of a named pair.
+
+    There is one row per date with a flag per name. Joining the two sides would shuffle every row;
+    intersecting each currency's dates as bit sets shuffles one row per 64 days.
+    """
+    both = {
+        name: " & ".join(f"bit_or({DATE_BIT}) FILTER (WHERE {side})" for side in sides)
+        for name, sides in pairs.items()
+    }
+    return (
+        rows.groupBy("currency", F.expr(f"{DATE_STRETCH} AS stretch"))
+        .agg(*[F.expr(f"{bits} AS {name}") for name, bits in both.items()])
+        .groupBy("stretch")
+        .agg(*[F.expr(f"nvl(bit_or({name}), 0) AS {name}") for name in pairs])
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .selectExpr(
+            "date_from_unix_date(stretch * 64 + bit) AS asof_dt",
+            *[f"getbit({name}, bit) = 1 AS {name}" for name in pairs],
+        )
+        .where(" OR ".join(pairs))
+    )
+
+
 def number_days(dates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``day_no`` to a table that already has one row per date."""
     in_order = Window.partitionBy(*per).orderBy("asof_dt")
@@ -43,13 +71,18 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, per: Sequence[str] = ())
 
 
 def calendar_lag(value: Column | str, n_days: int = 1, per: Sequence[str] = ()) -> Column:
-    """A currency's value exactly ``n_days`` calendar entries earlier, on rows with ``day_no``.
+    """A currency's value exactly ``n_days`` calendar entries earlier, on rows with a ``day_no``.
 
     Unlike ``lag`` it does not bridge gaps: it is null if the currency has no row on that date.
     """
     _check_lag(n_days)
-    series = Window.partitionBy("currency", *per).orderBy("day_no")
-    return F.first(value).over(series.rangeBetween(-n_days, -n_days))
+    series = Window.partitionBy("currency", *per)
+    if n_days > 1:
+        return F.first(value).over(series.orderBy("day_no").rangeBetween(-n_days, -n_days))
+    # The previous entry can only be the previous row, and later windows can reuse this sort.
+    in_order = series.orderBy("asof_dt")
+    adjacent = F.lag("day_no").over(in_order) == F.expr("day_no - 1")
+    return F.when(adjacent, F.lag(value).over(in_order))
 
 
 def lag_panel(

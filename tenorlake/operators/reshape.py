@@ -1,6 +1,6 @@
-"""Conversions between long tables and date-by-currency matrices."""
+"""Conversions between long tables and wide ones, with a column per tenor or per currency."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,22 @@ MAX_PIVOT_COLUMNS = 10_000
 MAX_ARRAY_WIDTH = 1_000_000
 
 
+def side_by_side(rows: DataFrame, value: str, tenors: Mapping[str, int]) -> DataFrame:
+    """One row per date and currency with a column for each named tenor.
+
+    ``has_<name>`` tells a row that is absent from one whose value is null.
+    """
+    columns = [
+        column
+        for name, days in tenors.items()
+        for column in (
+            f"max({value}) FILTER (WHERE tenor_days = {days}) AS {name}",
+            f"bool_or(tenor_days = {days}) AS has_{name}",
+        )
+    ]
+    return rows.groupBy("asof_dt", "currency").agg(*map(F.expr, columns))
+
+
 def unpivot_currencies(wide: DataFrame, value: str, ids: Sequence[str] = ("asof_dt",)) -> DataFrame:
     """One row per row and currency column of a matrix. Blank cells stay, as nulls."""
     # Columns are taken by position: codes may differ in case alone, which column names ignore.

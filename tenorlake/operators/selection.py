@@ -14,6 +14,9 @@ DateLike = dt.date | str
 Currencies = str | Iterable[str]
 Tenors = int | Iterable[int]
 
+# An upsert stores rows with a null key field, but no calculation uses them.
+HAS_PANEL_KEY = "asof_dt IS NOT NULL AND currency IS NOT NULL"
+
 
 def as_date(value: DateLike | None) -> dt.date | None:
     """A date from a date, a datetime or ISO text."""
@@ -70,7 +73,7 @@ def quote_as(rates: DataFrame, name: str, units_per_usd: bool = True) -> DataFra
 
 def spot_rows(rates: DataFrame) -> DataFrame:
     """``asof_dt, currency, spot`` of every dated spot row, in units per USD and as stored."""
-    dated_spots = rates.where(f"asof_dt IS NOT NULL AND tenor_days = {SPOT_DAYS}")
+    dated_spots = rates.where(f"{HAS_PANEL_KEY} AND tenor_days = {SPOT_DAYS}")
     return dated_spots.selectExpr("asof_dt", "currency", "units_per_usd AS spot")
 
 

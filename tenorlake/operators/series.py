@@ -67,7 +67,9 @@ def with_local_median(
 def interpolated(value: str) -> Column:
     """``value``, with nulls between two known days filled linearly in ``day_no``."""
     series = Window.partitionBy("currency").rowsBetween(*_SO_FAR)
-    known = F.expr(f"last(if({value} IS NULL, NULL, struct(day_no, {value} AS level)), true)")
-    before, after = known.over(series.orderBy("day_no")), known.over(series.orderBy(F.desc("day_no")))
-    slope = F.try_divide(after["level"] - before["level"], after["day_no"] - before["day_no"])
-    return F.coalesce(value, before["level"] + slope * (F.col("day_no") - before["day_no"]))
+    forwards, backwards = series.orderBy("day_no"), series.orderBy(F.desc("day_no"))
+    level = F.expr(f"last({value}, true)")
+    day = F.expr(f"last(if({value} IS NULL, NULL, day_no), true)")
+    start, start_day = level.over(forwards), day.over(forwards)
+    slope = F.try_divide(level.over(backwards) - start, day.over(backwards) - start_day)
+    return F.coalesce(value, start + slope * (F.col("day_no") - start_day))

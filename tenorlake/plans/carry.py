@@ -1,17 +1,17 @@
 """From rates to carry."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
 from tenorlake.functions.pricing import carry
-from tenorlake.operators.selection import Tenors, of_tenors, quote_as, spot_rows
+from tenorlake.operators.reshape import side_by_side
+from tenorlake.operators.selection import HAS_PANEL_KEY, Tenors, of_tenors, quote_as, spot_rows
 from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 
 def join_forward_spot(rates: DataFrame, tenor_days: Tenors | None = STANDARD_DAYS) -> DataFrame:
     """Each dated ``forward`` with that day's ``spot`` if there is one, both in units per USD."""
-    forwards = of_tenors(rates, tenor_days).where("asof_dt IS NOT NULL AND tenor_days > 0")
+    forwards = of_tenors(rates, tenor_days).where(f"{HAS_PANEL_KEY} AND tenor_days > 0")
     return quote_as(forwards, "forward").join(spot_rows(rates), list(PANEL_KEY), "left")
 
 
@@ -24,17 +24,14 @@ def carry_from_rates(rates: DataFrame, tenor_days: Tenors | None = STANDARD_DAYS
     return join_forward_spot(rates, tenor_days).select(*RATE_KEY, premium)
 
 
-def spot_and_forward(rates: DataFrame, tenor_days: int = STANDARD_DAYS) -> DataFrame:
-    """``spot`` and ``forward`` side by side in one scan, with ``legs`` counting the rows found."""
-    legs = rates.where(f"asof_dt IS NOT NULL AND tenor_days IN ({SPOT_DAYS}, {tenor_days})")
-    return legs.groupBy(*PANEL_KEY).agg(
-        F.expr(f"max(units_per_usd) FILTER (WHERE tenor_days = {SPOT_DAYS}) AS spot"),
-        F.expr(f"max(units_per_usd) FILTER (WHERE tenor_days = {tenor_days}) AS forward"),
-        F.expr("count(*) AS legs"),
-    )
+def spot_and_forward(rates: DataFrame) -> DataFrame:
+    """``spot`` and three-month ``forward`` side by side, from a single scan."""
+    legs = rates.where(f"{HAS_PANEL_KEY} AND tenor_days IN ({SPOT_DAYS}, {STANDARD_DAYS})")
+    return side_by_side(legs, "units_per_usd", {"spot": SPOT_DAYS, "forward": STANDARD_DAYS})
 
 
 def implied_panel(rates: DataFrame) -> DataFrame:
     """``asof_dt, currency, spot, carry`` wherever the rates have a spot and a three-month row."""
     premium = carry("spot", "forward", STANDARD_DAYS).alias("carry")
-    return spot_and_forward(rates).where("legs = 2").select(*PANEL_KEY, "spot", premium)
+    paired = spot_and_forward(rates).where("has_spot AND has_forward")
+    return paired.select(*PANEL_KEY, "spot", premium)

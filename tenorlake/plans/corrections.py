@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
-from tenorlake.operators.calendar import join_calendar, number_days, shift_calendar
+from tenorlake.operators.calendar import join_calendar, number_days, paired_dates, shift_calendar
 from tenorlake.operators.keyed import keep_last, merge_rows
 from tenorlake.operators.selection import of_tenors, spot_rows, within_dates
 from tenorlake.plans.carry import implied_panel
@@ -74,15 +74,9 @@ def _corrected_calendar(rates: DataFrame, corrections: DataFrame) -> DataFrame:
     keys = rates.selectExpr(*RATE_KEY, "true AS stored").unionByName(
         corrections.selectExpr(*RATE_KEY, "false AS stored")
     )
-    dates = (
-        keys.groupBy(*PANEL_KEY)
-        .agg(
-            F.expr(f"max(stored) FILTER (WHERE tenor_days = {SPOT_DAYS}) AS spot_stored"),
-            F.expr(f"max(stored) FILTER (WHERE tenor_days = {STANDARD_DAYS}) AS forward_stored"),
-        )
-        .dropna()
-        .groupBy("asof_dt")
-        .agg(F.expr("max(spot_stored AND forward_stored) AS stored"))
+    spot, forward = f"tenor_days = {SPOT_DAYS}", f"tenor_days = {STANDARD_DAYS}"
+    dates = paired_dates(
+        keys, {"stored": (f"{spot} AND stored", f"{forward} AND stored"), "final": (spot, forward)}
     )
     earlier = Window.orderBy("asof_dt").rowsBetween(Window.unboundedPreceding, -1)
     stored_prev_dt = F.max(F.expr("if(stored, asof_dt, NULL)")).over(earlier)
@@ -124,7 +118,7 @@ def version_history(
     repeats = (F.row_number().over(in_slice) > 1) & F.lag("rate").over(in_slice).eqNullSafe(
         F.col("rate")
     )
-    changes = (
+    changes = materialize(
         entries.withColumn("repeats", repeats)
         .where("NOT repeats")
         .withColumn("place", F.row_number().over(in_slice))

@@ -156,7 +156,10 @@ def build_horizon_returns(
     *,
     warm_up: bool = False,
 ) -> None:
-    """:func:`build_returns` for any tenors and holding periods, into a table keyed by both."""
+    """Compute returns for any tenors and holding periods, and merge them into a table of their own.
+
+    The slice and ``warm_up`` are as in :func:`build_returns`.
+    """
     lengths = [forward_days(tenor) for tenor in tenors]
     since = as_date(start)
     if warm_up and since is not None:

@@ -10,7 +10,7 @@ from collections.abc import Collection
 
 from tenorlake.conventions import STANDARD_DAYS
 from tenorlake.operators.selection import Currencies, collect_dates
-from tenorlake.plans.returns import spot_carry_panel
+from tenorlake.plans.returns import panel_dates
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.readers import read_slice
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY
@@ -24,7 +24,7 @@ def add_days(date: dt.date, days: int) -> dt.date:
     return dt.date.fromordinal(min(max(date.toordinal() + days, 1), dt.date.max.toordinal()))
 
 
-def panel_dates(
+def calendar_between(
     lake: Lake,
     start: dt.date | None,
     end: dt.date | None,
@@ -34,7 +34,7 @@ def panel_dates(
     """The entries of the returns calendar within inclusive bounds."""
     rates = read_slice(lake, EXCHANGE_RATE, start, end, currencies)
     carry = read_slice(lake, FX_CARRY, start, end, currencies)
-    return collect_dates(spot_carry_panel(rates, carry, tenor_days))
+    return collect_dates(panel_dates(rates, carry, [tenor_days]))
 
 
 def warm_up_start(
@@ -48,7 +48,7 @@ def warm_up_start(
     reach = 2 * n_days + NEARBY_DAYS
     while True:
         since = add_days(start, -reach)
-        found = [d for d in panel_dates(lake, since, start, currencies, tenor_days) if d < start]
+        found = calendar_between(lake, since, add_days(start, -1), currencies, tenor_days)
         if len(found) >= n_days:
             return found[-n_days]
         if since == dt.date.min:
@@ -75,7 +75,7 @@ def _calendar_around(lake: Lake, dates: Collection[dt.date]) -> list[dt.date]:
     steps = range(-NEARBY_DAYS, NEARBY_DAYS + 1)
     nearby = {add_days(date, step) for date in dates for step in steps}
     rates, carry = (lake.table(spec).read_dates(nearby) for spec in (EXCHANGE_RATE, FX_CARRY))
-    calendar = collect_dates(spot_carry_panel(rates, carry))
+    calendar = collect_dates(panel_dates(rates, carry))
 
     def stands_alone(first: dt.date, last: dt.date) -> bool:
         return bisect.bisect_right(calendar, last) - bisect.bisect_left(calendar, first) == 1
@@ -83,6 +83,6 @@ def _calendar_around(lake: Lake, dates: Collection[dt.date]) -> list[dt.date]:
     entries = [date for date in calendar if date in dates]
     open_before = [date for date in entries if stands_alone(add_days(date, -NEARBY_DAYS), date)]
     open_after = [date for date in entries if stands_alone(date, add_days(date, NEARBY_DAYS))]
-    earlier = panel_dates(lake, None, open_before[-1]) if open_before else []
-    later = panel_dates(lake, open_after[0], None) if open_after else []
+    earlier = calendar_between(lake, None, open_before[-1]) if open_before else []
+    later = calendar_between(lake, open_after[0], None) if open_after else []
     return sorted({*earlier, *calendar, *later})

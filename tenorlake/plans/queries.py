@@ -180,12 +180,12 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spots_with_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel that returns are computed from: spot and three-month carry side by side."""
-    return spot_carry_panel(*rates_and_carry(spark, data_dir)).drop("tenor_days")
+    return spot_carry_panel(*rates_and_carry(spark, data_dir))
 
 
 def observed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar behind the returns, with how many currencies each date has and carries on."""
-    return calendar_report(spots_with_carry(spark, data_dir))
+    return calendar_report(*rates_and_carry(spark, data_dir))
 
 
 def forwards_with_spot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.conventions import STANDARD_DAYS, STANDARD_TENOR, TENOR_TRADING_DAYS, forward_days
+from tenorlake.conventions import (
+    SPOT_DAYS,
+    STANDARD_DAYS,
+    STANDARD_TENOR,
+    TENOR_TRADING_DAYS,
+    forward_days,
+)
 from tenorlake.functions.numeric import ColumnLike
 from tenorlake.functions.pricing import carry_return, spot_return, tenor_label, tenor_trading_days
 from tenorlake.operators.calendar import (
@@ -13,11 +19,13 @@ from tenorlake.operators.calendar import (
     calendar_lag,
     join_calendar,
     lag_panel,
-    observed_calendar,
+    number_days,
+    paired_dates,
     shift_calendar,
 )
-from tenorlake.operators.selection import Tenors, of_tenors, spot_rows
-from tenorlake.tables import PANEL_KEY
+from tenorlake.operators.reshape import side_by_side
+from tenorlake.operators.selection import HAS_PANEL_KEY
+from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 RETURN_PARTS = ("spot_return", "carry_return", "total_return")
 STANDARD_HORIZONS = (1, 5, 21)
@@ -32,11 +40,52 @@ RETURN_CONDITIONS = {
 }
 
 
-def spot_carry_panel(
-    rates: DataFrame, carry: DataFrame, tenor_days: Tenors = STANDARD_DAYS
+def _legs(rates: DataFrame, carry: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Spots and the carry of some forward tenors in one long table, with their ``value``."""
+    spots = rates.where(f"{HAS_PANEL_KEY} AND tenor_days = {SPOT_DAYS}")
+    carry = carry.where(f"tenor_days IN ({', '.join(map(str, lengths))})")
+    return spots.selectExpr(*RATE_KEY, "units_per_usd AS value").unionByName(
+        carry.selectExpr(*RATE_KEY, "carry AS value")
+    )
+
+
+def spot_beside_carry(
+    rates: DataFrame, carry: DataFrame, lengths: Sequence[int] = (STANDARD_DAYS,)
 ) -> DataFrame:
-    """``asof_dt, currency, spot, tenor_days, carry`` where both tables have a row, null or not."""
-    return spot_rows(rates).join(of_tenors(carry, tenor_days), list(PANEL_KEY))
+    """Every dated ``spot`` once per tenor length, with ``has_carry`` and that tenor's ``carry``.
+
+    This is a left join done within a partitioning by currency. The lag and all later work along a
+    currency's days reuse that partitioning, so the whole chain shuffles its rows only once.
+    """
+    names = {"spot": SPOT_DAYS} | {f"carry_{days}": days for days in lengths}
+    wide = side_by_side(_legs(rates, carry, lengths).repartition("currency"), "value", names)
+    tenors = ", ".join(f"{days}, has_carry_{days}, carry_{days}" for days in lengths)
+    return wide.where("has_spot").selectExpr(
+        *PANEL_KEY, "spot", f"stack({len(lengths)}, {tenors}) AS (tenor_days, has_carry, carry)"
+    )
+
+
+def spot_carry_panel(rates: DataFrame, carry: DataFrame) -> DataFrame:
+    """``asof_dt, currency, spot, carry`` wherever both tables have a row, null or not."""
+    paired = spot_beside_carry(rates, carry).where("has_carry")
+    return paired.selectExpr(*PANEL_KEY, "spot", "carry")
+
+
+def panel_dates(
+    rates: DataFrame, carry: DataFrame, lengths: Sequence[int] = (STANDARD_DAYS,)
+) -> DataFrame:
+    """``tenor_days, asof_dt``: the distinct dates of each tenor's panel, found from keys alone."""
+    pairs = {f"on_{days}": (f"tenor_days = {SPOT_DAYS}", f"tenor_days = {days}") for days in lengths}
+    tenors = ", ".join(f"{days}, on_{days}" for days in lengths)
+    stacked = paired_dates(_legs(rates, carry, lengths), pairs).selectExpr(
+        f"stack({len(lengths)}, {tenors}) AS (tenor_days, paired)", "asof_dt"
+    )
+    return stacked.where("paired").drop("paired")
+
+
+def returns_calendar(rates: DataFrame, carry: DataFrame) -> DataFrame:
+    """The observed calendar of :func:`spot_carry_panel`."""
+    return number_days(panel_dates(rates, carry).drop("tenor_days"))
 
 
 def with_returns(
@@ -61,7 +110,7 @@ def with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", F.year("asof_dt"))
 
 
-def panel_returns(panel: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def panel_returns(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """One-day returns on a three-month forward: the return table's columns and the day's carry."""
     returns = drop_incomplete(with_returns(lag_panel(panel, ["spot", "carry"], calendar=calendar)))
     return with_year(returns).selectExpr(*PANEL_KEY, *RETURN_PARTS, "year", "carry")
@@ -72,7 +121,7 @@ def daily_returns(rates: DataFrame, carry: DataFrame) -> DataFrame:
 
     A currency that misses a calendar date gets no return on it or on the next one.
     """
-    return panel_returns(spot_carry_panel(rates, carry))
+    return panel_returns(spot_carry_panel(rates, carry), returns_calendar(rates, carry))
 
 
 def horizon_returns(
@@ -85,11 +134,12 @@ def horizon_returns(
 
     All tenors and horizons share one shuffle and one sort.
     """
-    if not horizons:
-        raise ValueError("at least one horizon is needed")
-    per_tenor = ["tenor_days"]
-    panel = spot_carry_panel(rates, carry, [forward_days(tenor) for tenor in tenors])
-    numbered = join_calendar(panel, observed_calendar(panel, per_tenor), per_tenor)
+    if not tenors or not horizons:
+        raise ValueError("at least one tenor and one horizon are needed")
+    lengths, per_tenor = sorted({forward_days(tenor) for tenor in tenors}), ["tenor_days"]
+    panel = spot_beside_carry(rates, carry, lengths).where("has_carry")
+    calendars = number_days(panel_dates(rates, carry, lengths), per_tenor)
+    numbered = join_calendar(panel, calendars, per_tenor)
     openings = [
         F.struct(
             F.lit(n_days).alias("n_days"),
@@ -107,14 +157,15 @@ def horizon_returns(
     return returns.select(*PANEL_KEY, "tenor", "n_days", *RETURN_PARTS)
 
 
-def calendar_report(panel: DataFrame) -> DataFrame:
+def calendar_report(rates: DataFrame, carry: DataFrame) -> DataFrame:
     """The calendar, with how many currencies each date has and how many had the date before.
 
     A date with few currencies is costly: all the others lose their return on the next one.
     """
-    seen = panel.withColumn("seen_dt", F.lag("asof_dt").over(by_currency_in_date_order()))
+    seen_dt = F.lag("asof_dt").over(by_currency_in_date_order())
+    seen = spot_carry_panel(rates, carry).withColumn("seen_dt", seen_dt)
     return (
-        join_calendar(seen, shift_calendar(observed_calendar(panel)))
+        join_calendar(seen, shift_calendar(returns_calendar(rates, carry)))
         .groupBy("asof_dt", "day_no", "prev_dt")
         .agg(F.expr("count(*) AS currencies"), F.expr("count_if(seen_dt = prev_dt) AS continuing"))
     )

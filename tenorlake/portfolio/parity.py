@@ -10,7 +10,7 @@ should hold is solved by distributed passes over its series, and gets the same w
 
 import functools
 import math
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +26,8 @@ from tenorlake.operators.matrix import (
     sum_over_blocks,
     to_matrix,
 )
-from tenorlake.runtime import materialize, spread
+from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, map_batches, with_width
+from tenorlake.runtime import materialize, materialize_all
 
 _RISK_COLUMNS = "book_id bigint, currency string, risk double, volatility double"
 _TOLERANCE = 1e-11
@@ -34,7 +35,10 @@ _MAX_STEPS = 1_000
 
 
 def parity_weights(
-    positions: DataFrame, returns: DataFrame, shrinkage: float = 0.1, task_currencies: int = 1_024
+    positions: DataFrame,
+    returns: DataFrame,
+    shrinkage: float = 0.1,
+    batch_size: int = BATCH_HOLDINGS,
 ) -> DataFrame:
     """Risk parity weights over the currencies each book has ever traded, and the book's volatility.
 
@@ -44,7 +48,8 @@ def parity_weights(
     if not 0 < shrinkage < 1:
         raise ValueError(f"shrinkage must lie strictly between 0 and 1, not {shrinkage}")
     length = F.expr("sqrt(sum(total_return * total_return)) AS length")
-    packed = materialize(pack_series(returns, "total_return", length))
+    traded = positions.selectExpr("book_id", "currency", "1 AS amount").distinct()
+    holdings, packed = materialize_all(with_width(traded), pack_series(returns, "total_return", length))
     days = collect_days(packed)
     series = packed.selectExpr(
         "currency",
@@ -53,13 +58,10 @@ def parity_weights(
         f"length / sqrt({max(len(days), 1)}) AS volatility",
     ).where(f"volatility * volatility > {MIN_VARIANCE}")
 
-    held = positions.select("book_id", "currency").distinct().join(series, "currency", "left_semi")
-    widths = held.groupBy("book_id").agg(F.expr("count(*) AS width"))
-    members = materialize(held.join(widths, "book_id"))
-    wide = F.col("width") > task_currencies
-    risks = [_solve_in_tasks(members.where(~wide), series, shrinkage, task_currencies)]
-    for (book_id,) in members.where(wide).select("book_id").distinct().toLocalIterator():
-        book = series.join(members.where(F.col("book_id") == book_id), "currency")
+    wide = F.col("width") > batch_size
+    risks = [_solve_in_tasks(holdings.where(~wide), series, shrinkage, batch_size)]
+    for (book_id,) in holdings.where(wide).select("book_id").distinct().toLocalIterator():
+        book = series.join(holdings.where(F.col("book_id") == book_id), "currency")
         risks.append(_solve_across_tasks(materialize(book), days, shrinkage))
     return _normalize(materialize(functools.reduce(DataFrame.unionByName, risks)))
 
@@ -78,25 +80,21 @@ def _normalize(risks: DataFrame) -> DataFrame:
 
 
 def _solve_in_tasks(
-    members: DataFrame, series: DataFrame, shrinkage: float, task_currencies: int
+    holdings: DataFrame, series: DataFrame, shrinkage: float, batch_size: int
 ) -> DataFrame:
-    """Hash books into batches, and send each batch one copy of every series that it needs."""
-
-    def solve_batch(rows: pd.DataFrame) -> pd.DataFrame:
-        matrix, books = to_matrix(rows), defaultdict(list)
-        for row, book_ids in enumerate(rows["book_ids"]):
-            for book_id in book_ids:
-                books[book_id].append(row)
-        solved = rows[["currency", "volatility"]].iloc[np.concatenate(list(books.values()))]
+    def solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.dropna(subset="volatility")
+        if batch.empty:
+            return pd.DataFrame()
+        matrix = to_matrix(batch)
+        book_ids, books, _ = zip(*books_in(batch))
+        solved = batch[["currency", "volatility"]].iloc[np.concatenate(books)]
         return solved.assign(
-            book_id=np.repeat(list(books), [len(own) for own in books.values()]),
-            risk=np.concatenate([_newton(matrix[own], shrinkage) for own in books.values()]),
+            book_id=np.repeat(book_ids, [len(rows) for rows in books]),
+            risk=np.concatenate([_newton(matrix[rows], shrinkage) for rows in books]),
         )
 
-    batch_count = max(1, math.ceil(members.count() / task_currencies))
-    batches = members.groupBy("currency", F.expr(f"pmod(xxhash64(book_id), {batch_count}) AS batch"))
-    needs = batches.agg(F.expr("collect_list(book_id) AS book_ids")).join(series, "currency")
-    return spread(needs, "batch").groupBy("batch").applyInPandas(solve_batch, _RISK_COLUMNS)
+    return map_batches(holdings, series, solve_batch, _RISK_COLUMNS, batch_size)
 
 
 def _newton(unit_rows: np.ndarray, shrinkage: float) -> np.ndarray:
@@ -129,7 +127,9 @@ def _solve_across_tasks(book: DataFrame, days: np.ndarray, shrinkage: float) ->
         implied = sum_over_blocks(book, days, lambda z: z.T @ risks_given(z, guess)[:, None], 1)
         return guess - implied[:, 0]
 
-    solution = _find_minimum(mismatch, np.zeros(len(days)))
+    solution = np.zeros(len(days))
+    if not book.isEmpty():
+        solution = _find_minimum(mismatch, solution)
 
     def final_risks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in in_blocks(batches):

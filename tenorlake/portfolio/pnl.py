@@ -4,11 +4,17 @@ Positions are netted per book and currency before they meet any return, so a boo
 currencies it holds and not the number of its deals.
 """
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorlake.operators.matrix import collect_days, pack_series, to_matrix
 from tenorlake.operators.selection import DateLike, within_dates
+from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, map_batches, with_width
 from tenorlake.portfolio.positions import open_positions, with_maturity
+from tenorlake.runtime import materialize_all
 
 _HOLDING = ("book_id", "currency")
 _AMOUNTS = ("positions", "gross_usd", "net_usd")
@@ -41,8 +47,8 @@ def holding_periods(positions: DataFrame) -> DataFrame:
 def join_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """Pair each holding with its currency's returns from ``first_dt`` to ``last_dt``.
 
-    A null bound is open. The range join becomes an equi-join on currency and month, so a holding
-    meets at most 31 returns at a time and a currency that every book holds is spread over tasks.
+    The range join becomes an equi-join on currency and month, so a holding meets at most 31 returns
+    at a time and a currency that every book holds is spread over tasks.
     """
     histories = returns.groupBy("currency").agg(
         F.expr("min(asof_dt) AS history_start"), F.expr("max(asof_dt) AS history_end")
@@ -77,41 +83,41 @@ def attribute_pnl(positions: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def value_at_risk(
-    positions: DataFrame, returns: DataFrame, on: DateLike, one_in: int = 100
+    positions: DataFrame,
+    returns: DataFrame,
+    on: DateLike,
+    one_in: int = 100,
+    batch_size: int = BATCH_HOLDINGS,
 ) -> DataFrame:
     """Historical one-day value at risk and expected shortfall of the positions open ``on`` a date.
 
     Every return date up to then is a scenario, and a missing return counts as zero. The tail is
-    the worst one in ``one_in`` scenarios, rounded up.
+    the worst one in ``one_in`` scenarios, and at least one.
     """
-    history = within_dates(returns, end=on)
-    exposures = (
-        open_positions(positions, on)
-        .groupBy(*_HOLDING)
-        .agg(F.expr("sum(notional_usd) AS net_usd"))
-        .selectExpr("*", "date(NULL) AS first_dt", "date(NULL) AS last_dt")
-    )
-    # A book has at most one loss per calendar date, which bounds the list.
-    losses = (
-        join_returns(exposures, history)
-        .groupBy("book_id", "asof_dt")
-        .agg(F.expr("sum(-net_usd * total_return) AS loss"))
-        .groupBy("book_id")
-        .agg(F.expr("collect_list(loss) AS losses"))
-    )
-    all_losses = "concat(losses, array_repeat(0D, int(scenarios - size(losses))))"
-    tail_size = f"int((scenarios + {one_in - 1}) DIV {one_in})"
+    netted = open_positions(positions, on).groupBy(*_HOLDING).agg(F.expr("sum(notional_usd) AS amount"))
+    packed = pack_series(within_dates(returns, end=on), "total_return")
+    holdings, series = materialize_all(with_width(netted), packed)
+    days = collect_days(series)
+
+    def scenario_losses(batch: pd.DataFrame) -> pd.DataFrame:
+        matrix = to_matrix(batch, days)
+        losses = [(book_id, -amounts @ matrix[rows]) for book_id, rows, amounts in books_in(batch)]
+        return pd.DataFrame(losses, columns=["book_id", "losses"])
+
+    schema = "book_id bigint, losses array<double>"
+    add = "(x, y) -> x + y"
+    summed = f"""reduce(slice(parts, 2, size(parts)), parts[0],
+                        (total, part) -> zip_with(total, part, {add}))"""
+    tail = f"slice(reverse(sort_array({summed})), 1, {math.ceil(len(days) / one_in)})"
     return (
-        exposures.select("book_id")
-        .distinct()
-        .join(losses, "book_id", "left")
-        .withColumn("losses", F.expr("nvl(losses, array())"))
-        .withColumn("scenarios", history.select(F.count_distinct("asof_dt")).scalar())
-        .withColumn("tail", F.expr(f"slice(sort_array({all_losses}, false), 1, {tail_size})"))
+        map_batches(holdings, series, scenario_losses, schema, batch_size)
+        .groupBy("book_id")
+        .agg(F.expr("collect_list(losses) AS parts"))
+        .withColumn("tail", F.expr(tail))
         .selectExpr(
             "book_id",
-            "scenarios",
+            f"{len(days)}L AS scenarios",
             "array_min(tail) AS value_at_risk",
-            "try_divide(aggregate(tail, 0D, (a, b) -> a + b), size(tail)) AS expected_shortfall",
+            f"try_divide(reduce(tail, 0D, {add}), size(tail)) AS expected_shortfall",
         )
     )

@@ -6,14 +6,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.conventions import STANDARD_DAYS
 from tenorlake.functions.numeric import is_finite, is_price
 from tenorlake.functions.pricing import tenor_label, units_per_usd
-from tenorlake.operators.calendar import calendar_lag, join_calendar, observed_calendar
+from tenorlake.operators.calendar import DATE_BIT, DATE_STRETCH, calendar_lag, join_calendar
 from tenorlake.operators.keyed import without_keys
-from tenorlake.operators.selection import of_tenors, spot_rows
+from tenorlake.operators.selection import spot_rows
 from tenorlake.plans.carry import carry_from_rates
-from tenorlake.plans.returns import RETURN_CONDITIONS, spot_carry_panel, with_returns
+from tenorlake.plans.returns import (
+    RETURN_CONDITIONS,
+    returns_calendar,
+    spot_beside_carry,
+    with_returns,
+)
 from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 
@@ -23,9 +27,8 @@ def coverage(rows: DataFrame, value: str) -> DataFrame:
     Distinct dates do not add up across currencies. They are kept as bit sets of 64 days, which do
     merge, so the totals are taken from far fewer rows than the table has.
     """
-    day = "unix_date(asof_dt)"
-    stretches = rows.groupBy("currency", "tenor_days", F.expr(f"{day} >> 6 AS stretch")).agg(
-        F.expr(f"bit_or(1L << ({day} & 63)) AS days"),
+    stretches = rows.groupBy("currency", "tenor_days", F.expr(f"{DATE_STRETCH} AS stretch")).agg(
+        F.expr(f"bit_or({DATE_BIT}) AS days"),
         F.expr("min(asof_dt) AS first_dt"),
         F.expr("max(asof_dt) AS last_dt"),
         F.expr("count(*) AS row_count"),
@@ -109,14 +112,13 @@ def carry_drift(rates: DataFrame, carry: DataFrame, tolerance: float = 0.001) ->
 
 def explain_missing_returns(rates: DataFrame, carry: DataFrame) -> DataFrame:
     """Every dated spot row that gets no daily return, with the first ``reason`` that applies."""
-    spots = spot_rows(rates).join(of_tenors(carry, STANDARD_DAYS), list(PANEL_KEY), "left")
-    numbered = join_calendar(spots, observed_calendar(spot_carry_panel(rates, carry)))
-    prior = calendar_lag(F.expr("if(tenor_days IS NULL, NULL, struct(spot, carry))"))
+    numbered = join_calendar(spot_beside_carry(rates, carry), returns_calendar(rates, carry))
+    prior = calendar_lag(F.struct("spot", "carry"), per=["has_carry"])
     lagged = numbered.withColumn("prior", prior).selectExpr(
         "*", "prior.spot AS spot_prev", "prior.carry AS carry_prev"
     )
     needs = {
-        "no_carry_row": "tenor_days IS NOT NULL",
+        "no_carry_row": "has_carry",
         "bad_spot": RETURN_CONDITIONS["bad_spot"],
         "bad_carry": RETURN_CONDITIONS["bad_carry"],
         "first_date": "day_no > 1",

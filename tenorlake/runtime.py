@@ -59,6 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables side by side."""
+    steps = [functools.partial(materialize, rows) for rows in tables]
+    return run_together(tables[0].sparkSession, *steps)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores before work that is heavy for its size in bytes.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import parse_date, parse_number
+from tenorlake.runtime import spread
 
 # When a date and currency was delivered more than once, the cell that sorts last by these wins.
 CELL_ORDER = ("received_at", "file_id", "line_no", "column_no")
@@ -80,12 +81,15 @@ def file_lines(deliveries: DataFrame) -> DataFrame:
 
 def quote_cells(deliveries: DataFrame) -> DataFrame:
     """One row per accepted line and currency column; an unusable cell has a null value."""
+    if len(deliveries.inputFiles()) < deliveries.sparkSession.sparkContext.defaultParallelism:
+        # Compressed text unfolds into very many cells, too many to leave to a few scan tasks.
+        deliveries = spread(deliveries)
     cells = (
         file_lines(deliveries)
         .where("status = 'accepted'")
-        .selectExpr("*", "posexplode(header) AS (index, heading)")
-        .where("index > 0 AND trim(heading) != ''")
-        .withColumn("quote_value", parse_number(F.expr("get(fields, index)")))
+        .selectExpr("*", "posexplode(arrays_zip(header, fields)) AS (index, cell)")
+        .where("index > 0 AND trim(cell.header) != ''")
+        .withColumn("quote_value", parse_number("cell.fields"))
     )
     return cells.selectExpr(
         "file_id",
@@ -93,7 +97,7 @@ def quote_cells(deliveries: DataFrame) -> DataFrame:
         "index + 1 AS column_no",
         "kind",
         "asof_dt",
-        "trim(heading) AS currency",
+        "trim(cell.header) AS currency",
         "quote_value",
         "received_at",
     )

@@ -38,7 +38,7 @@ def scratch_lake(spark: SparkSession, data_dir: str | None = None, *start_with:
 
     It is merged into once or twice at most, so it favours few large files over cheap merges.
     """
-    lake = Lake(spark, scratch_path(spark, "lake"), period="year")
+    lake = Lake(spark, scratch_path(spark, "lake"), daily_period="year", intraday_period="month")
     for spec in start_with:
         lake.table(spec).start_from(input_path(data_dir, spec))
     return lake

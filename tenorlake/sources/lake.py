@@ -4,7 +4,7 @@ Overwriting Parquet in place deletes the old files before the new ones are there
 stops in between loses rows. Here nothing is overwritten. Spark writes the partitions that change
 into a new folder, and one small file then says which folders make up the table::
 
-    <table>/data/<write id>/period=202401/part-*.parquet
+    <table>/data/<write id>/lake_period=202401/part-*.parquet
     <table>/_versions/0000000007.json
 
 Until that file appears, readers see the table as it was. Partitions that a batch does not touch
@@ -31,6 +31,7 @@ from tenorlake.operators.selection import (
     is_on_dates,
     within_dates,
 )
+from tenorlake.runtime import run_together
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
 
@@ -39,6 +40,10 @@ log = logging.getLogger(__name__)
 # A partition is labelled yyyy, yyyymm or yyyymmdd: the number yyyymmdd divided by these.
 PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 UNDATED = 0
+_LABEL = "lake_period"
+
+# Stands in place of a write id for rows that are still in the data the table was started from.
+_BASE = "base"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -67,8 +72,8 @@ class _Version:
         number = f"year({date}) * 10000L + month({date}) * 100 + day({date})"
         return F.expr(f"nvl(({number}) DIV {PERIOD_DIVISORS[self.period]}, {UNDATED})")
 
-    def may_hold(self, labels: Collection[int]) -> bool:
-        return any(self.partitions.get(label, self.base) for label in labels)
+    def holds_any(self, labels: Collection[int]) -> bool:
+        return not self.partitions.keys().isdisjoint(labels)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -83,12 +88,20 @@ class _Written:
 class Table:
     """One table of a lake. Each write is atomic and creates the table if it is absent."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, run_id: str | None = None):
-        if spec.period not in PERIOD_DIVISORS:
-            raise ValueError(f"period must be one of {list(PERIOD_DIVISORS)}, not {spec.period!r}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        period: str = "month",
+        run_id: str | None = None,
+    ):
+        if period not in PERIOD_DIVISORS:
+            raise ValueError(f"period must be one of {list(PERIOD_DIVISORS)}, not {period!r}")
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.period = period
         self.run_id = run_id
         self._versions = Folder(spark, f"{path}/_versions")
 
@@ -114,8 +127,7 @@ class Table:
     def last_date(self) -> dt.date | None:
         """The latest stored date, from the latest partition; ``None`` if there is no dated row."""
         version = self._current()
-        filled = sorted(label for label, writes in version.partitions.items() if writes)
-        rows = self._scan(version, filled[-1:])
+        rows = self._scan(version, sorted(version.partitions)[-1:])
         return rows.agg(F.max(version.dated_by).cast("date")).first()[0]
 
     def start_from(self, path: str) -> None:
@@ -134,8 +146,7 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         version = self._current()
         if not self._done_before(version):
-            emptied = dataclasses.replace(version, partitions={}, base=None)
-            self._publish(_with_writes(emptied, [], [self._write(version, rows)]))
+            self._publish(_with_writes(version, version.partitions, [self._write(version, rows)]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, leaving all stored files as they are."""
@@ -149,8 +160,7 @@ class Table:
         written = self._write(version, rows)
         yield written.rows
         if not self._done_before(version):
-            inherited = written.labels - version.partitions.keys()
-            self._commit(version, inherited, written, keep=lambda stored: stored)
+            self._commit(self._indexed(version), [], written)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`merge` a batch that may hold several rows per key.
@@ -177,8 +187,13 @@ class Table:
         version, key = self._current(), self.spec.key
         if self._done_before(version):
             return rows
-        written = self._write(version, rows)
+        written, version = run_together(
+            self.spark, lambda: self._write(version, rows), lambda: self._indexed(version)
+        )
         labels, outdated = set(written.labels), written.rows.select(*key)
+        if self.spec.dated_by != version.dated_by and labels:
+            # This key says nothing about the partition that a stored match is in.
+            labels.update(version.partitions)
         if delete is not None:
             labels.update(map(version.label_of, collect_dates(delete, version.dated_by)))
             outdated = outdated.unionByName(delete.select(*key))
@@ -191,7 +206,7 @@ class Table:
         if not self._done_before(version):
             replaced = is_on_dates(dates, version.dated_by)
             written = self._write(version, rows.where(replaced))
-            labels = {version.label_of(date) for date in dates}
+            version, labels = self._indexed(version), set(map(version.label_of, dates))
             self._commit(version, labels, written, keep=lambda stored: stored.where(~replaced))
 
     def fold(
@@ -204,12 +219,12 @@ class Table:
 
         Returns what is now stored for every ``group`` (by default every key) that ``rows`` touch.
         """
-        version = self._current()
+        version = self._indexed(self._current())
         batch = self._write(version, reduce(rows))
-        if not version.may_hold(batch.labels):
+        if not version.holds_any(batch.labels):
             self._commit(version, [], batch)
             return batch.rows
-        stored = self._scan_only(version, batch.labels)
+        stored = self._scan(version, batch.labels)
         if not self._done_before(version):
             combined = self._write(version, reduce(stored.unionByName(batch.rows)))
             self._commit(version, batch.labels, combined)
@@ -233,7 +248,7 @@ class Table:
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         if name is None:
-            return _Version(0, self.spec.columns, self.spec.dated_by, self.spec.period)
+            return _Version(0, self.spec.columns, self.spec.dated_by, self.period)
         fields = json.loads(self._versions.read_text(name))
         fields["partitions"] = {int(label): ids for label, ids in fields["partitions"].items()}
         return _Version(**fields)
@@ -251,50 +266,45 @@ class Table:
         return done
 
     def _folder(self, write_id: str, label: int) -> str:
-        return f"{self.path}/data/{write_id}/period={label}"
+        return f"{self.path}/data/{write_id}/{_LABEL}={label}"
 
     def _labels_in(self, write_id: str) -> frozenset[int]:
-        names = Folder(self.spark, f"{self.path}/data/{write_id}").names("period=*")
-        return frozenset(int(name.removeprefix("period=")) for name in names)
+        names = Folder(self.spark, f"{self.path}/data/{write_id}").names(f"{_LABEL}=*")
+        return frozenset(int(name.removeprefix(f"{_LABEL}=")) for name in names)
 
     def _load(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(version.columns).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _scan_own(self, version: _Version, labels: Iterable[int]) -> DataFrame:
-        folders = [
-            self._folder(write_id, label)
-            for label in sorted(labels)
-            for write_id in version.partitions.get(label, ())
-        ]
-        return self._load(version, folders)
+    def _indexed(self, version: _Version) -> _Version:
+        """The version with its base's periods listed, which is put off until the first write."""
+        if version.base is None or version.partitions:
+            return version
+        base = self._load(version, [version.base])
+        labels = base.select(version.label_column()).distinct().collect()
+        return dataclasses.replace(version, partitions={label: [_BASE] for (label,) in labels})
 
     def _scan(self, version: _Version, labels: Iterable[int]) -> DataFrame:
-        """The lake's partitions with these labels, and all that is still read from the base."""
-        rows = self._scan_own(version, labels)
-        if version.base is None:
-            return rows
-        moved = version.label_column().isin(list(version.partitions))
-        return rows.unionByName(self._load(version, [version.base]).where(~moved))
-
-    def _scan_only(self, version: _Version, labels: Collection[int]) -> DataFrame:
-        """Exactly the stored rows with these labels."""
-        rows = self._scan_own(version, labels)
-        inherited = [label for label in labels if label not in version.partitions]
-        if version.base is None or not inherited:
+        """The rows with these labels, or the whole base while its periods are not listed."""
+        if version.base is not None and not version.partitions:
+            return self._load(version, [version.base])
+        parts = [(write_id, label) for label in labels for write_id in version.partitions.get(label, ())]
+        rows = self._load(version, [self._folder(*part) for part in parts if part[0] != _BASE])
+        inherited = [label for write_id, label in parts if write_id == _BASE]
+        if not inherited:
             return rows
         base = self._load(version, [version.base])
         return rows.unionByName(base.where(version.label_column().isin(inherited)))
 
     def _write(self, version: _Version, rows: DataFrame) -> _Written:
         write_id = uuid.uuid4().hex
-        labelled = conform(rows, version.columns).withColumn("period", version.label_column())
+        labelled = conform(rows, version.columns).withColumn(_LABEL, version.label_column())
         if version.dated_by is not None:
             # Rebalancing gathers small periods into few files and splits large ones over many
             # tasks. Sorting lets date filters skip row groups.
-            labelled = labelled.hint("rebalance", "period")
-            labelled = labelled.sortWithinPartitions("period", version.dated_by)
-        labelled.write.partitionBy("period").parquet(f"{self.path}/data/{write_id}")
+            labelled = labelled.hint("rebalance", _LABEL)
+            labelled = labelled.sortWithinPartitions(_LABEL, version.dated_by)
+        labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/data/{write_id}")
         labels = self._labels_in(write_id)
         folders = [self._folder(write_id, label) for label in sorted(labels)]
         return _Written(write_id, labels, self._load(version, folders))
@@ -308,8 +318,8 @@ class Table:
     ) -> None:
         """Add ``written``, and of the rows stored under ``labels`` retain what ``keep`` selects."""
         writes = [written]
-        if keep is not None and version.may_hold(labels):
-            writes.append(self._write(version, keep(self._scan_only(version, labels))))
+        if keep is not None and version.holds_any(labels):
+            writes.append(self._write(version, keep(self._scan(version, labels))))
         if labels or written.labels or not version.number:
             self._publish(_with_writes(version, labels, writes))
 
@@ -324,36 +334,48 @@ class Table:
         log.info("%s is at version %d", self.path, version.number)
 
 
-def _with_writes(version: _Version, cleared: Iterable[int], writes: Iterable[_Written]) -> _Version:
-    partitions = version.partitions | {label: [] for label in cleared}
+def _with_writes(version: _Version, cleared: Collection[int], writes: Iterable[_Written]) -> _Version:
+    partitions = {label: ids for label, ids in version.partitions.items() if label not in cleared}
     for written in writes:
         for label in written.labels:
             partitions[label] = [*partitions.get(label, ()), written.write_id]
-    return dataclasses.replace(version, partitions=partitions)
+    base = version.base if any(_BASE in ids for ids in partitions.values()) else None
+    return dataclasses.replace(version, partitions=partitions, base=base)
 
 
 @dataclasses.dataclass(frozen=True)
 class Lake:
     """The tables under one root folder.
 
-    ``period`` overrides how tables that do not exist yet are partitioned. ``run_id`` names one
-    execution of one job: started again under the same id, the job skips the tables it has written.
+    New tables are partitioned by year, month or day as the two periods say: the finer they are,
+    the less a small merge rewrites. ``run_id`` names one execution of one job. Started again under
+    the same id, the job skips the tables that it has already written.
     """
 
     spark: SparkSession
     root: str
-    period: str | None = None
+    daily_period: str = "month"
+    intraday_period: str = "day"
     run_id: str | None = None
 
     def table(self, spec: TableSpec) -> Table:
-        spec = dataclasses.replace(spec, period=self.period or spec.period)
-        return Table(self.spark, f"{self.root}/{spec.zone}/{spec.name}", spec, self.run_id)
+        period = self.intraday_period if spec.intraday else self.daily_period
+        return Table(self.spark, f"{self.root}/{spec.zone}/{spec.name}", spec, period, self.run_id)
 
     def read(
         self, spec: TableSpec, start: DateLike | None = None, end: DateLike | None = None
     ) -> DataFrame:
         return self.table(spec).read(start, end)
 
+    def retired_folders(self) -> list[str]:
+        """:meth:`Table.retired_folders` of every table in the lake."""
+        tables = [
+            self.table(TableSpec(name, zone, columns="", key=()))
+            for zone in Folder(self.spark, self.root).names("*")
+            for name in Folder(self.spark, f"{self.root}/{zone}").names("*")
+        ]
+        return [folder for table in tables if table.exists() for folder in table.retired_folders()]
+
     def for_run(self, run_id: str) -> "Lake":
         return dataclasses.replace(self, run_id=run_id)
 
@@ -378,8 +400,7 @@ def upsert(
         columns=batch.drop(*set(order_by).difference(key)).schema.toNullable().toDDL(),
         key=tuple(key),
         dated_by=next((name for name in key if types[name] == "date"), None),
-        period=period,
     )
-    table = Table(batch.sparkSession, path, spec)
+    table = Table(batch.sparkSession, path, spec, period)
     table.upsert(batch, order_by)
     return table

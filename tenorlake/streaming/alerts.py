@@ -26,7 +26,7 @@ ACTIVE_HOURS = TableSpec(
     columns="source_id bigint, currency string, hour_start timestamp_ntz",
     key=(*SERIES, "hour_start"),
     dated_by="hour_start",
-    period="day",
+    intraday=True,
 )
 
 JUMP_ALERTS = TableSpec(
@@ -36,7 +36,7 @@ JUMP_ALERTS = TableSpec(
     "prev_quote_id bigint, log_move double",
     key=("quote_id",),
     dated_by="quoted_at",
-    period="day",
+    intraday=True,
 )
 
 

@@ -34,7 +34,7 @@ FEED_CLOSES = TableSpec(
     zone="state",
     columns=f"{_QUOTE_COLUMNS}, quoted_at timestamp_ntz, quote_id bigint",
     key=RATE_KEY,
-    period="day",
+    intraday=True,
 )
 
 FILE_CELLS = TableSpec(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS, STANDARD_TENOR
 from tenorlake.functions.clock import hour_start
 from tenorlake.functions.pricing import market_carry, outright_forward
+from tenorlake.operators.selection import DateLike
 from tenorlake.sources.feed import accepted_deliveries, spot_only
 from tenorlake.sources.lake import Lake
 from tenorlake.streaming.message_log import message_log, unseen_messages
@@ -24,7 +25,7 @@ HOURLY_BARS = TableSpec(
     f"low_rate double, close {_QUOTE_TYPE}, messages bigint",
     key=("currency", "hour_start"),
     dated_by="hour_start",
-    period="day",
+    intraday=True,
 )
 
 HOURLY_LEGS = TableSpec(
@@ -34,7 +35,7 @@ HOURLY_LEGS = TableSpec(
     f"spot {_QUOTE_TYPE}, points {_QUOTE_TYPE}",
     key=("source_id", "currency", "hour_start"),
     dated_by="hour_start",
-    period="day",
+    intraday=True,
 )
 
 LIVE_CARRY = TableSpec(
@@ -44,7 +45,7 @@ LIVE_CARRY = TableSpec(
     "points double, forward_rate double, carry double",
     key=HOURLY_LEGS.key,
     dated_by="hour_start",
-    period="day",
+    intraday=True,
 )
 
 
@@ -72,7 +73,7 @@ def _combine_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def read_bars(lake: Lake, start=None, end=None) -> DataFrame:
+def read_bars(lake: Lake, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Open, high, low and close per currency and hour, optionally within inclusive dates."""
     return lake.read(HOURLY_BARS, start, end).selectExpr(
         *HOURLY_BARS.key,

@@ -23,7 +23,7 @@ def message_log(stream: str) -> TableSpec:
         "quoted_at timestamp_ntz",
         key=("quote_id",),
         dated_by="quoted_at",
-        period="day",
+        intraday=True,
     )
 
 

@@ -23,7 +23,7 @@ QUOTING_SESSIONS = TableSpec(
     "session_end timestamp_ntz, messages bigint",
     key=(*SERIES, "session_end"),
     dated_by="session_end",
-    period="day",
+    intraday=True,
 )
 
 

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 class TableSpec:
     """What a table holds and where it lies in a lake.
 
-    ``columns`` is a DDL string. Rows are partitioned by the ``period`` (year, month or day) of the
-    column ``dated_by``, so rows with equal keys must agree on that column. A table without one
-    has a single partition.
+    ``columns`` is a DDL string. Rows are partitioned by the column ``dated_by``, so rows with equal
+    keys must agree on it; a table without one has a single partition. A lake gives ``intraday``
+    tables finer partitions than daily ones.
     """
 
     name: str
@@ -17,7 +17,7 @@ class TableSpec:
     columns: str
     key: tuple[str, ...]
     dated_by: str | None = "asof_dt"
-    period: str = "month"
+    intraday: bool = False
 
 
 PANEL_KEY = ("asof_dt", "currency")
@@ -93,7 +93,7 @@ QUOTE_FEED = TableSpec(
     "quoted_at timestamp_ntz, published_at timestamp_ntz, remark string",
     key=("quote_id",),
     dated_by="published_at",
-    period="day",
+    intraday=True,
 )
 
 CLEAN_QUOTES = TableSpec(
@@ -102,7 +102,7 @@ CLEAN_QUOTES = TableSpec(
     columns="quote_id bigint, source_id bigint, asof_dt date, currency string, tenor_days int, "
     "tenor string, quote_value double, quoted_at timestamp_ntz, published_at timestamp_ntz",
     key=("quote_id",),
-    period="day",
+    intraday=True,
 )
 
 QUOTE_SOURCES = TableSpec(
@@ -145,7 +145,7 @@ REJECTED_MESSAGES = TableSpec(
     columns=f"{QUOTE_FEED.columns}, reason string",
     key=("quote_id",),
     dated_by="published_at",
-    period="day",
+    intraday=True,
 )
 
 REJECTED_CORRECTIONS = TableSpec(
