@@ -23,7 +23,7 @@ _MAX_CANCELLATION = 1e3
 def correlations(
     returns: DataFrame, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Covariance and correlation of every two currencies over the dates on which both have a return.
+    """Covariance and correlation of every two currencies over the dates that they have in common.
 
     The correlation is null if either is constant on those dates.
     """

@@ -60,7 +60,8 @@ def forwards_to_imm(rates: DataFrame) -> DataFrame:
         _segments(rates)
         .withColumns(context)
         .withColumn("days_to_imm", F.datediff("imm_dt", "asof_dt"))
-        .where("spot IS NOT NULL AND near_days < days_to_imm AND (days_to_imm <= far_days OR is_last)")
+        .where("spot IS NOT NULL")
+        .where("near_days < days_to_imm AND (days_to_imm <= far_days OR is_last)")
     )
     return spanning.selectExpr(
         *PANEL_KEY,

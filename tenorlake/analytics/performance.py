@@ -63,8 +63,9 @@ def return_index(returns: DataFrame) -> DataFrame:
         (INDEX_BASE * running(growth("total_return"))).alias("index_level"),
         (INDEX_BASE * running(growth("spot_return"))).alias("spot_index"),
     )
+    peak = F.greatest(running(F.max("index_level")), F.lit(INDEX_BASE))
     return (
-        levels.withColumn("peak_level", F.greatest(running(F.max("index_level")), F.lit(INDEX_BASE)))
+        levels.withColumn("peak_level", peak)
         .withColumn("drawdown", F.expr("index_level / peak_level - 1"))
         .withColumn("max_drawdown", running(F.min("drawdown")))
     )

@@ -56,7 +56,7 @@ def weighted_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 
 
 def dollar_betas(returns: DataFrame, window_days: int = 65) -> DataFrame:
-    """Each currency's rolling regression on the dollar factor, the mean return of all currencies."""
+    """Each currency's rolling regression on the dollar factor: all currencies' mean return."""
     factor = returns.groupBy("asof_dt").agg(F.expr("avg(total_return) AS factor_return"))
     terms = {
         "x": "factor_return",
@@ -119,7 +119,7 @@ def monthly_baskets(carry: DataFrame) -> DataFrame:
 
 
 def basket_returns(returns: DataFrame, carry: DataFrame) -> DataFrame:
-    """Equally weighted daily returns of the five carry baskets, and their spread over the lowest."""
+    """Equally weighted daily returns of five carry baskets, and their spread over the lowest."""
     held = returns.withColumn("month", F.trunc("asof_dt", "month")).join(
         monthly_baskets(carry), ["currency", "month"]
     )

@@ -63,8 +63,8 @@ QUALIFY far IS NOT NULL
 """
 
 CARRY_TERM_STRUCTURE_SQL = f"""
-SELECT *, segment_carry - lag(segment_carry) OVER (PARTITION BY asof_dt, currency ORDER BY near_days)
-          AS steepening
+SELECT *, segment_carry - lag(segment_carry)
+          OVER (PARTITION BY asof_dt, currency ORDER BY near_days) AS steepening
 FROM (SELECT asof_dt, currency, near_days, far_days,
              ln(far / near) * 360 / (far_days - near_days) AS segment_carry FROM ({_SEGMENTS}))
 """
@@ -74,7 +74,8 @@ WITH spots AS (
     SELECT s.*, imm_dt, (imm_dt - asof_dt)::INTEGER AS days_to_imm
     FROM ({VALID_SPOTS}) s ASOF JOIN ({IMM_CALENDAR}) ON asof_dt < imm_dt)
 SELECT asof_dt, currency, imm_dt, days_to_imm,
-       near * exp(ln(far / near) * (days_to_imm - near_days) / (far_days - near_days)) AS imm_forward,
+       near * exp(ln(far / near) * (days_to_imm - near_days) / (far_days - near_days))
+           AS imm_forward,
        ln(imm_forward / spot) * 360 / days_to_imm AS imm_carry
 FROM spots JOIN ({_SEGMENTS}) USING (asof_dt, currency) WHERE near_days < days_to_imm
 QUALIFY near_days = max(near_days) OVER (PARTITION BY asof_dt, currency)
@@ -83,7 +84,8 @@ QUALIFY near_days = max(near_days) OVER (PARTITION BY asof_dt, currency)
 MONTHLY_EXPIRY_CALENDAR_SQL = f"""
 SELECT currency, year, month, expiry_dt, max(asof_dt) FILTER (asof_dt <= expiry_dt) AS fixing_dt,
        last(spot ORDER BY asof_dt) FILTER (asof_dt <= expiry_dt) AS fixing_spot
-FROM ({VALID_SPOTS}) JOIN ({MONTHLY_EXPIRIES_SQL}) ON year = year(asof_dt) AND month = month(asof_dt)
+FROM ({VALID_SPOTS})
+JOIN ({MONTHLY_EXPIRIES_SQL}) ON year = year(asof_dt) AND month = month(asof_dt)
 GROUP BY currency, year, month, expiry_dt
 """
 
@@ -147,7 +149,8 @@ WINDOW m AS ({_SERIES} ROWS 20 PRECEDING), q AS ({_SERIES} ROWS 64 PRECEDING)
 
 EWMA_VOLATILITY_SQL = f"""
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT asof_dt, currency, total_return AS r, row_number() OVER ({_SERIES}) AS n FROM ({RETURNS})),
+    SELECT asof_dt, currency, total_return AS r, row_number() OVER ({_SERIES}) AS n
+    FROM ({RETURNS})),
 steps AS (
     SELECT *, r * r AS v, NULL::DOUBLE AS v0 FROM numbered WHERE n = 1
     UNION ALL

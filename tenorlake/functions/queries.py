@@ -77,5 +77,6 @@ def first_imm_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def imm_strips(spark: SparkSession, data_dir: str, quarters: int = 4) -> DataFrame:
     """The IMM dates from a number of quarters before to as many after each position's first."""
     offsets = F.expr(f"explode(sequence({-quarters}, {quarters})) AS imm_offset")
-    strips = read_input(spark, data_dir, FORWARD_POSITIONS).select("position_id", "start_dt", offsets)
+    positions = read_input(spark, data_dir, FORWARD_POSITIONS)
+    strips = positions.select("position_id", "start_dt", offsets)
     return strips.withColumn("imm_dt", imm.imm_date("start_dt", "imm_offset"))

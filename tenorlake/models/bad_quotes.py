@@ -70,7 +70,7 @@ def with_score(features: DataFrame, model: LinearModel) -> DataFrame:
 def train_and_score(
     lake: Lake, feed: DataFrame, reviews: DataFrame, test_from: DateLike
 ) -> DataFrame:
-    """Fit on the labels of messages before ``test_from``, save the model, and score every message."""
+    """Fit on the labels of messages before ``test_from``, save the model, and score them all."""
     split = F.expr(f"if(asof_dt < DATE '{as_date(test_from)}', 'train', 'test')")
     messages = quote_features(feed).join(latest_verdicts(reviews), "quote_id", "left")
     messages = materialize(messages.withColumn("split", split))

@@ -32,7 +32,9 @@ def cluster_currencies(returns: DataFrame, clusters: int = 4, min_days: int = 21
     points = _standardize(materialize(styles.where(f"days >= {min_days}")))
     seeds, means = _k_means(points, clusters)
     numbers = {mean: number for number, mean in enumerate(sorted(means), start=1)}
-    outcomes = [f"struct({numbers[mean]} AS cluster, {_distance(mean)} AS distance)" for mean in means]
+    outcomes = [
+        f"struct({numbers[mean]} AS cluster, {_distance(mean)} AS distance)" for mean in means
+    ]
     assigned = points.withColumn("own", F.expr(f"array({', '.join(outcomes)})[{_nearest(seeds)}]"))
     return assigned.select("currency", *_FEATURES.values(), "own.*")
 

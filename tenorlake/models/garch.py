@@ -59,7 +59,8 @@ def _fit(squares: np.ndarray, long_run: float) -> tuple[float, float, float, flo
         alphas = _GRID[1 + np.flatnonzero(floors[trial][1:] < cost)]
         if len(alphas):
             costs = np.add(*_cost_parts(relative, by_beta[trial], alphas))
-            cost, column, alpha = min((cost, column, alpha), (costs.min(), trial, alphas[costs.argmin()]))
+            if costs.min() < cost:
+                cost, column, alpha = costs.min(), trial, alphas[costs.argmin()]
 
     log_likelihood = -0.5 * (cost + len(relative) * math.log(long_run))
     next_variance = long_run * (1 + alpha * shocks[-1, column])

@@ -59,11 +59,12 @@ def impute_quotes(rates: DataFrame) -> DataFrame:
         )
         for tenor, days in TENOR_DAYS.items()
     ]
-    stacked = estimated.selectExpr(
-        *PANEL_KEY,
-        f"stack({len(estimates)}, {', '.join(estimates)}) AS (tenor_days, tenor, quoted, log, method)",
+    stack = f"stack({len(estimates)}, {', '.join(estimates)})"
+    missing = (
+        estimated.selectExpr(*PANEL_KEY, f"{stack} AS (tenor_days, tenor, quoted, log, method)")
+        .where("NOT quoted AND log IS NOT NULL")
+        .withColumn("units_per_usd", F.exp("log"))
     )
-    missing = stacked.where("NOT quoted AND log IS NOT NULL").withColumn("units_per_usd", F.exp("log"))
     # The conversion between the two conventions is its own inverse.
     rate = units_per_usd("currency", "units_per_usd").alias("rate")
     return missing.select(*PANEL_KEY, "tenor_days", "tenor", rate, "units_per_usd", "method")
@@ -72,7 +73,7 @@ def impute_quotes(rates: DataFrame) -> DataFrame:
 def _daily_grid(rates: DataFrame) -> DataFrame:
     """A row per calendar date of each currency's history, with two columns per tenor.
 
-    ``quoted_<days>`` says if there is a valid quote; ``log_<days>`` is its log unless it is a spike.
+    ``quoted_<days>`` says if there is a valid quote. ``log_<days>`` is its log, null for a spike.
     """
     logs = curve_points(rates).repartition("currency").withColumn("log", F.log("units_per_usd"))
     judged = with_local_median(logs, "log", _SPIKE_REACH, per=["tenor_days"])
@@ -80,7 +81,7 @@ def _daily_grid(rates: DataFrame) -> DataFrame:
     lengths = TENOR_DAYS.values()
     curves = judged.groupBy(*PANEL_KEY).agg(
         *[F.expr(f"bool_or(tenor_days = {d}) AS quoted_{d}") for d in lengths],
-        *[F.expr(f"max(log) FILTER (WHERE tenor_days = {d} AND {sound}) AS log_{d}") for d in lengths],
+        *[F.expr(f"max(if(tenor_days = {d} AND {sound}, log, NULL)) AS log_{d}") for d in lengths],
     )
     grid = carry_forward(curves, observed_calendar(rates)).selectExpr(
         *PANEL_KEY,

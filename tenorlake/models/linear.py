@@ -29,7 +29,7 @@ class LinearModel:
     def save(self, lake: Lake, name: str) -> None:
         terms = {_INTERCEPT: self.intercept, **self.weights}
         entries = F.create_map(*[F.lit(item) for term in terms.items() for item in term])
-        rows = lake.spark.range(1, numPartitions=1).select(F.explode(entries).alias("term", "weight"))
+        rows = lake.spark.range(1).select(F.explode(entries).alias("term", "weight"))
         lake.table(model_table(name)).overwrite(rows)
 
     @classmethod

@@ -74,7 +74,7 @@ def forecast_samples(returns: DataFrame) -> DataFrame:
 def fit_ridge(
     samples: DataFrame, features: tuple[str, ...], target: str, penalty: float
 ) -> LinearModel | None:
-    """Minimize mean squared error plus ``penalty`` times the squared weights; ``None`` if no rows."""
+    """Minimize mean squared error plus ``penalty`` times squared weights; ``None`` if no rows."""
     columns = [*features, target]
     means, covariances = samples.selectExpr(
         f"array({', '.join(f'avg({name})' for name in columns)})",
@@ -84,7 +84,8 @@ def fit_ridge(
         return None
     moments = np.reshape(covariances, (len(features), len(columns)))
     weights = np.linalg.solve(moments[:, :-1] + penalty * np.eye(len(features)), moments[:, -1])
-    return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist())))
 
 
 def forecast_returns(

@@ -29,7 +29,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         walks = materialize(open_walks)
         finished.append(walks.where("ended"))
         open_walks = walks.where("NOT ended")
-        # The open walk nearest to a root ends in every pass, so without progress only circles remain.
+        # The open walk nearest to a root ends in every pass, so no progress means only circles.
         previous_count, open_count = open_count, open_walks.count()
         if open_count in (0, previous_count):
             return functools.reduce(DataFrame.unionByName, finished, open_walks)
@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never increase the number of edges.
     """
-    ordered = edges.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS to")
+    ends = f"{left}, {right}"
+    ordered = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS to")
     links = ordered.where("node != to")
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))

@@ -29,7 +29,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> D
 
 
 def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. The job fails if rows of one key differ, as nothing says which should win."""
+    """One row per key. The job fails if rows of one key differ, as nothing says which wins."""
     check_key(rows, key)
     others = [name for name in rows.columns if name not in key]
     if not others:
@@ -49,5 +49,5 @@ def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` after each row of a batch with unique keys has replaced its match or been added."""
+    """``stored`` after each row of a batch with unique keys replaced its match or was added."""
     return without_keys(stored, batch, key).unionByName(batch.select(*stored.columns))

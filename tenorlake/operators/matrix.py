@@ -20,7 +20,8 @@ BLOCK_SIZE = 512
 
 def pack_series(rows: DataFrame, value: str, *statistics: Column) -> DataFrame:
     """One row per currency: ``days`` since 1970 and their ``series`` of values, in date order."""
-    points = F.expr(f"sort_array(collect_list(struct(unix_date(asof_dt) AS day, {value} AS value)))")
+    point = f"struct(unix_date(asof_dt) AS day, {value} AS value)"
+    points = F.expr(f"sort_array(collect_list({point}))")
     packed = rows.groupBy("currency").agg(points.alias("_points"), *statistics)
     return packed.selectExpr("*", "_points.day AS days", "_points.value AS series").drop("_points")
 

@@ -1,7 +1,7 @@
 """Exact ranks and medians in groups of any size.
 
-``rank()`` and ``median()`` put a whole group into one task. Here a group is cut into narrow bands of
-value. Counting the bands is a plain aggregation, and only the order inside a band is left to sort.
+``rank()`` and ``median()`` put a whole group into one task. Here a group is cut into narrow bands
+of value. Counting the bands is a plain aggregation, which leaves only each band itself to sort.
 """
 
 from collections.abc import Sequence

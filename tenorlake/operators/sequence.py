@@ -62,8 +62,9 @@ def merge_sessions(pieces: DataFrame, key: Sequence[str], gap_minutes: str) -> D
     """Join pieces of sessions that overlap or lie at most ``gap_minutes`` apart."""
     in_order = Window.partitionBy(*key).orderBy("session_start", "session_end")
     opens = F.expr(f"session_start - _reached > {gap_minutes} * INTERVAL '1' MINUTE")
+    reached = F.max("session_end").over(in_order.rowsBetween(*_EARLIER_ROWS))
     return (
-        pieces.withColumn("_reached", F.max("session_end").over(in_order.rowsBetween(*_EARLIER_ROWS)))
+        pieces.withColumn("_reached", reached)
         .withColumn("_session", F.count_if(opens).over(in_order))
         .groupBy(*key, "_session")
         .agg(

@@ -37,7 +37,8 @@ CORRECTED_RATES_SQL = UPSERT_RATE_CORRECTIONS_SQL
 
 WEEKLY_CALENDAR_STEPS_SQL = f"""
 WITH days AS (
-    SELECT DISTINCT asof_dt, (dense_rank() OVER (ORDER BY asof_dt))::INTEGER AS day_no FROM ({PANEL}))
+    SELECT DISTINCT asof_dt, (dense_rank() OVER (ORDER BY asof_dt))::INTEGER AS day_no
+    FROM ({PANEL}))
 SELECT d.*, p.asof_dt AS prev_dt, n.asof_dt AS next_dt
 FROM days d LEFT JOIN days p ON p.day_no = d.day_no - 5 LEFT JOIN days n ON n.day_no = d.day_no + 5
 """

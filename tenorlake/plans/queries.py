@@ -108,14 +108,15 @@ def refresh_returns_window(
     """The return table after one window was rerun with carry restated from the rates."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
     jobs.build_returns(lake)
-    jobs.build_returns(lake, start, end, carry=carry_from_rates(lake.read(EXCHANGE_RATE, start, end)))
+    restated = carry_from_rates(lake.read(EXCHANGE_RATE, start, end))
+    jobs.build_returns(lake, start, end, carry=restated)
     return lake.read(FX_RETURN)
 
 
 def refresh_slice_with_warm_up(
     spark: SparkSession, data_dir: str, start: str = REFRESH_START, end: str = REFRESH_END
 ) -> DataFrame:
-    """The return table after carry and returns of one slice were redone, its first date included."""
+    """The return table after carry and returns of one slice were redone from its first date."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
     jobs.build_returns(lake)
     jobs.build_carry(lake, start, end, REFRESH_CURRENCIES)

@@ -75,7 +75,8 @@ def panel_dates(
     rates: DataFrame, carry: DataFrame, lengths: Sequence[int] = (STANDARD_DAYS,)
 ) -> DataFrame:
     """``tenor_days, asof_dt``: the distinct dates of each tenor's panel, found from keys alone."""
-    pairs = {f"on_{days}": (f"tenor_days = {SPOT_DAYS}", f"tenor_days = {days}") for days in lengths}
+    is_spot = f"tenor_days = {SPOT_DAYS}"
+    pairs = {f"on_{days}": (is_spot, f"tenor_days = {days}") for days in lengths}
     tenors = ", ".join(f"{days}, on_{days}" for days in lengths)
     stacked = paired_dates(_legs(rates, carry, lengths), pairs).selectExpr(
         f"stack({len(lengths)}, {tenors}) AS (tenor_days, paired)", "asof_dt"
@@ -102,7 +103,7 @@ def with_returns(
 
 
 def drop_incomplete(returns: DataFrame) -> DataFrame:
-    """Keep the rows of :func:`with_returns` whose inputs are usable and whose results are finite."""
+    """Keep the rows of :func:`with_returns` with usable inputs and finite results."""
     return returns.where(" AND ".join(RETURN_CONDITIONS.values()))
 
 

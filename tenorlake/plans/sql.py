@@ -37,7 +37,9 @@ RETURNS_WITH_CARRY_SQL = RETURNS_WITH_CARRY
 
 SPOTS_WITH_CARRY_SQL = PANEL
 
-TAGGED_DELIVERED_SPOTS_SQL = f"SELECT *, 0 AS tenor_days, 'spot' AS tenor FROM ({_delivered('spot')})"
+TAGGED_DELIVERED_SPOTS_SQL = f"""
+SELECT *, 0 AS tenor_days, 'spot' AS tenor FROM ({_delivered("spot")})
+"""
 
 DELIVERED_SPOTS_WITH_POINTS_SQL = f"""
 SELECT * FROM ({_delivered("spot")}) JOIN ({_delivered("points")}) USING (asof_dt, currency)
@@ -88,11 +90,13 @@ REFRESH_CARRY_WINDOW_SQL = merged(
 
 BUILD_FX_RETURNS_SQL = RETURNS
 
+_FORWARDS = [("1M", 30, 21), ("3M", 90, 65), ("6M", 180, 130), ("1Y", 360, 260)]
+
 BUILD_RETURNS_BY_HORIZON_SQL = " UNION ALL ".join(
     f"""SELECT asof_dt, currency, '{tenor}' AS tenor, {n_days} AS n_days,
                spot_return, carry_return, total_return
         FROM ({returns_of(panel_of(days=days), n_days, trading_days)})"""
-    for tenor, days, trading_days in [("1M", 30, 21), ("3M", 90, 65), ("6M", 180, 130), ("1Y", 360, 260)]
+    for tenor, days, trading_days in _FORWARDS
     for n_days in (1, 5, 21)
 )
 

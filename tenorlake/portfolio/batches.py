@@ -34,7 +34,7 @@ def map_batches(
     """Call ``process`` on batches of about ``size`` holdings ``book_id, currency, amount, width``.
 
     It gets one row per currency, with its packed series, which is empty if there is none. A book
-    wider than ``size`` is split over batches. ``holdings`` is read twice and should be materialized.
+    wider than ``size`` is split over batches. Materialize ``holdings``, as it is read twice.
     """
     part = f"pmod(xxhash64(currency), ceil(width / {size}))"
     batch = f"pmod(xxhash64(book_id, {part}), {max(1, math.ceil(holdings.count() / size))})"

@@ -49,7 +49,8 @@ def parity_weights(
         raise ValueError(f"shrinkage must lie strictly between 0 and 1, not {shrinkage}")
     length = F.expr("sqrt(sum(total_return * total_return)) AS length")
     traded = positions.selectExpr("book_id", "currency", "1 AS amount").distinct()
-    holdings, packed = materialize_all(with_width(traded), pack_series(returns, "total_return", length))
+    packed = pack_series(returns, "total_return", length)
+    holdings, packed = materialize_all(with_width(traded), packed)
     days = collect_days(packed)
     series = packed.selectExpr(
         "currency",

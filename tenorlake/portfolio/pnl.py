@@ -21,7 +21,7 @@ _AMOUNTS = ("positions", "gross_usd", "net_usd")
 
 
 def holding_periods(positions: DataFrame) -> DataFrame:
-    """The stretches ``first_dt`` to ``last_dt`` over which a book's holding of a currency is constant.
+    """The stretches ``first_dt`` to ``last_dt`` in which a book's holding of a currency is fixed.
 
     A position earns from the day after its start up to its maturity.
     """
@@ -94,7 +94,8 @@ def value_at_risk(
     Every return date up to then is a scenario, and a missing return counts as zero. The tail is
     the worst one in ``one_in`` scenarios, and at least one.
     """
-    netted = open_positions(positions, on).groupBy(*_HOLDING).agg(F.expr("sum(notional_usd) AS amount"))
+    net = F.expr("sum(notional_usd) AS amount")
+    netted = open_positions(positions, on).groupBy(*_HOLDING).agg(net)
     packed = pack_series(within_dates(returns, end=on), "total_return")
     holdings, series = materialize_all(with_width(netted), packed)
     days = collect_days(series)

@@ -83,11 +83,8 @@ def roll_chains(positions: DataFrame) -> DataFrame:
 
     A chain is ``broken`` if it leads to a position that is gone, and ``circular`` if it never ends.
     """
-    walks = trace_roots(
-        positions.selectExpr(
-            "position_id AS node", "rolled_from AS parent", "struct(position_id, start_dt) AS payload"
-        )
-    )
+    deal = "struct(position_id, start_dt) AS payload"
+    walks = trace_roots(positions.selectExpr("position_id AS node", "rolled_from AS parent", deal))
     return walks.selectExpr(
         "node AS position_id",
         "if(ended, root.position_id, NULL) AS root_id",

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorlake.plans.queries import returns_with_carry
 from tenorlake.portfolio.parity import parity_weights
 from tenorlake.portfolio.pnl import attribute_pnl, value_at_risk
-from tenorlake.portfolio.positions import mark_to_market, maturity_ladder, roll_chains, with_maturity
+from tenorlake.portfolio.positions import (
+    mark_to_market,
+    maturity_ladder,
+    roll_chains,
+    with_maturity,
+)
 from tenorlake.sources.inputs import read_input
 from tenorlake.tables import EXCHANGE_RATE, FORWARD_POSITIONS
 

@@ -15,7 +15,8 @@ WHERE notional_usd IS NOT NULL AND start_dt <= '2024-01-12' AND maturity_dt > '2
 """
 
 POSITION_IMM_DATES_SQL = f"""
-SELECT position_id, start_dt, imm_offset, maturity_dt, (maturity_dt - start_dt)::INTEGER AS term_days
+SELECT position_id, start_dt, imm_offset, maturity_dt,
+       (maturity_dt - start_dt)::INTEGER AS term_days
 FROM ({_POSITIONS})
 """
 

@@ -1 +1 @@
-"""Data quality: audits of the files, the feed and the stored tables, and repairs of spot history."""
+"""Data quality: audits of files, feed and stored tables, and repairs of spot history."""

@@ -61,8 +61,8 @@ def reconcile_files(deliveries: DataFrame, rates: DataFrame, tolerance: float =
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        rate, present = finite_or_null("rate").alias(f"{name}_rate"), F.lit(True).alias(f"in_{name}")
-        return rows.select(*RATE_KEY, rate, present)
+        rate = finite_or_null("rate").alias(f"{name}_rate")
+        return rows.select(*RATE_KEY, rate, F.lit(True).alias(f"in_{name}"))
 
     staged = materialize(side(rates_from_files(deliveries), "file"))
     stored = side(of_tenors(rates, [SPOT_DAYS, STANDARD_DAYS]), "lake")

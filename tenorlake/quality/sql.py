@@ -16,12 +16,12 @@ from tenorlake.sql_parts import (
 QUOTE_FILE_AUDIT_SQL = rf"""
 WITH lines AS ({FILE_LINES_SQL}), parsed AS ({PARSE_QUOTE_FILES_SQL})
 SELECT file_id,
-       coalesce(regexp_matches(body, '^' || chr(65279) || '? *Date *(,|\r?\n|$)'), false) AS header_ok,
+       regexp_matches(body, '^' || chr(65279) || '? *Date *(,|\r?\n|$)') IS TRUE AS header_ok,
        (SELECT count(asof_dt) FROM lines WHERE file_id = f.file_id) AS accepted_lines,
        (SELECT count(*) FROM lines WHERE file_id = f.file_id AND asof_dt IS NULL AND line != '')
            AS rejected_lines,
        (SELECT count(*) FROM parsed WHERE file_id = f.file_id) AS cells,
-       (SELECT count(*) FROM parsed WHERE file_id = f.file_id AND quote_value IS NULL) AS null_cells,
+       (SELECT count(*) - count(quote_value) FROM parsed WHERE file_id = f.file_id) AS null_cells,
        (SELECT min(asof_dt) FROM lines WHERE file_id = f.file_id) AS first_dt,
        (SELECT max(asof_dt) FROM lines WHERE file_id = f.file_id) AS last_dt,
        CASE WHEN body IS NOT NULL
@@ -39,7 +39,8 @@ compared AS (
            CASE WHEN l.tenor IS NULL THEN 'only_files'
                 WHEN f.tenor IS NULL THEN 'only_lake'
                 WHEN (file_rate IS NULL) != (lake_rate IS NULL) THEN 'one_null'
-                WHEN abs(file_rate - lake_rate) > 0.001 * abs(lake_rate) THEN 'differs' END AS status
+                WHEN abs(file_rate - lake_rate) > 0.001 * abs(lake_rate) THEN 'differs'
+           END AS status
     FROM files f FULL JOIN lake l USING ({RATE_KEY}))
 SELECT {RATE_KEY}, status, file_rate, lake_rate FROM compared
 WHERE status IS NOT NULL
@@ -64,8 +65,8 @@ _VIOLATIONS = {
     "wrong_conversion": f"""WHERE rate > 0 AND isfinite(rate)
         AND (units_per_usd IS NULL OR NOT isfinite(units_per_usd)
              OR abs(units_per_usd - {PER_USD}) > 1e-9 * {PER_USD})""",
-    "orphan_forward": """ANTI JOIN (FROM exchange_rate WHERE tenor_days = 0) USING (asof_dt, currency)
-        WHERE asof_dt IS NOT NULL AND tenor_days > 0""",
+    "orphan_forward": """ANTI JOIN (FROM exchange_rate WHERE tenor_days = 0)
+        USING (asof_dt, currency) WHERE asof_dt IS NOT NULL AND tenor_days > 0""",
 }
 
 RATE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
@@ -104,7 +105,7 @@ WITH valid AS ({VALID_SPOTS}),
 grid AS (
     SELECT asof_dt, currency
     FROM (SELECT DISTINCT asof_dt FROM exchange_rate WHERE tenor_days = 0)
-    JOIN (SELECT currency, min(asof_dt) AS since, max(asof_dt) AS until FROM valid GROUP BY currency)
+    JOIN (SELECT currency, min(asof_dt) AS since, max(asof_dt) AS until FROM valid GROUP BY ALL)
       ON asof_dt BETWEEN since AND until)
 SELECT g.*, v.spot, v.asof_dt AS source_dt
 FROM grid g ASOF JOIN valid v ON g.currency = v.currency AND g.asof_dt >= v.asof_dt
@@ -165,7 +166,8 @@ GROUP BY CUBE (source_id, month_start) HAVING count(*) > 0
 """
 
 FEED_HEAVY_HITTERS_SQL = """
-SELECT source_id, currency, count(*) AS deliveries, (sum(count(*)) OVER ())::BIGINT AS total_deliveries
+SELECT source_id, currency, count(*) AS deliveries,
+       (sum(count(*)) OVER ())::BIGINT AS total_deliveries
 FROM (SELECT source_id, upper(trim(q.currency, ' ')) AS currency FROM quote_feed q
       WHERE regexp_full_match(trim(q.currency, ' '), '[A-Za-z]+'))
 GROUP BY source_id, currency QUALIFY deliveries >= 0.0045 * total_deliveries

@@ -288,7 +288,7 @@ class Table:
         """The rows with these labels, or the whole base while its periods are not listed."""
         if version.base is not None and not version.partitions:
             return self._load(version, [version.base])
-        parts = [(write_id, label) for label in labels for write_id in version.partitions.get(label, ())]
+        parts = [(part, label) for label in labels for part in version.partitions.get(label, ())]
         rows = self._load(version, [self._folder(*part) for part in parts if part[0] != _BASE])
         inherited = [label for write_id, label in parts if write_id == _BASE]
         if not inherited:
@@ -334,7 +334,7 @@ class Table:
         log.info("%s is at version %d", self.path, version.number)
 
 
-def _with_writes(version: _Version, cleared: Collection[int], writes: Iterable[_Written]) -> _Version:
+def _with_writes(version: _Version, cleared: Collection[int], writes: list[_Written]) -> _Version:
     partitions = {label: ids for label, ids in version.partitions.items() if label not in cleared}
     for written in writes:
         for label in written.labels:

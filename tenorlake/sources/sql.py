@@ -13,7 +13,8 @@ from tenorlake.sql_parts import (
 # The lines after the header of every readable file; asof_dt is null where a line is not accepted.
 FILE_LINES_SQL = r"""
 WITH files AS (
-    SELECT file_id, kind, string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS lines,
+    SELECT file_id, kind,
+           string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS lines,
            string_split(regexp_replace(lines[1], '^' || chr(65279), ''), ',') AS header
     FROM quote_files),
 split AS (

@@ -56,7 +56,9 @@ def carry_of(rates: str = "FROM exchange_rate", tenors: str = "= 90") -> str:
     """
 
 
-def panel_of(rates: str = "FROM exchange_rate", carry: str = "FROM fx_carry", days: int = 90) -> str:
+def panel_of(
+    rates: str = "FROM exchange_rate", carry: str = "FROM fx_carry", days: int = 90
+) -> str:
     return f"""
     SELECT asof_dt, currency, s.units_per_usd AS spot, c.carry
     FROM ({rates}) s JOIN ({carry}) c USING (asof_dt, currency)

@@ -45,7 +45,8 @@ def _sessions_within_reach(table: Table, messages: DataFrame) -> DataFrame:
     spans = messages.groupBy(*SERIES, "silence").agg(
         F.expr("min(quoted_at) AS first_at"), F.expr("max(quoted_at) AS last_at")
     )
-    first_date, days_back = spans.selectExpr("date(min(first_at))", "ceil(max(silence) / 1440)").first()
+    reach = spans.selectExpr("date(min(first_at))", "ceil(max(silence) / (24 * 60))")
+    first_date, days_back = reach.first()
     stored = table.read(add_days(first_date, -days_back)) if first_date else table.read().limit(0)
     pause = "silence * INTERVAL '1' MINUTE"
     near = stored.join(spans, list(SERIES)).where(

@@ -18,7 +18,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-12) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-12
+) -> None:
     assert_same_rows(result, run_sql(sql, data_dir), tolerance)
 
 

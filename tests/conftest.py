@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tenorlake import Lake, get_session
 from tests.sample_tables import awkward_rows, write_tables
 
+# The tests run thousands of tiny jobs, so they favour a quick start over peak speed.
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=1g", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -14,8 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -87,8 +87,10 @@ def message(
 def _rates(rng: random.Random) -> list[tuple]:
     # The calendar has a hole of six weeks, and one Saturday that only two currencies quote.
     dates = weekdays("2023-03-01", "2023-07-14") + weekdays("2023-08-28", "2024-01-16")
-    levels = {"EUR": 0.9, "GBP": 0.8, "JPY": 140, "MXN": 18, "CHF": 0.9, "eur": 3, "Ñ€": 7, "LATE": 5}
-    rows = [rate(day("2023-10-07"), code, d, levels[code]) for code in ("EUR", "JPY") for d in (0, 90)]
+    levels = {"EUR": 0.9, "GBP": 0.8, "JPY": 140, "MXN": 18, "CHF": 0.9}
+    levels |= {"eur": 3, "Ñ€": 7, "LATE": 5}
+    saturday = day("2023-10-07")
+    rows = [rate(saturday, code, days, levels[code]) for code in ("EUR", "JPY") for days in (0, 90)]
     for date in dates:
         market = rng.gauss(0, 0.004)
         for code in levels:
@@ -100,9 +102,9 @@ def _rates(rng: random.Random) -> list[tuple]:
                 if code == "MXN" and rng.random() < 0.02:
                     units *= 100
                 if rng.random() < 0.98:
-                    spoilt = rng.random() < 0.02
-                    rows.append(rate(date, code, tenor_days, rng.choice(UNUSABLE) if spoilt else units))
-        rows += [rate(date, "PEG", 0, 3.75), rate(date, "PEG", 90, 3.75), rate(date, "FWD", 90, 2.0)]
+                    units = rng.choice(UNUSABLE) if rng.random() < 0.02 else units
+                    rows.append(rate(date, code, tenor_days, units))
+        rows += [rate(date, "PEG", 0, 3.75), rate(date, "PEG", 90, 3.75), rate(date, "FWD", 90, 2)]
     return rows + [
         rate(None, "EUR", 0, 0.9),
         rate(None, "EUR", 90, 0.9),
@@ -129,7 +131,8 @@ def _carry(rng: random.Random, rates: list[tuple]) -> list[tuple]:
 
 def _corrections(rng: random.Random, rates: list[tuple]) -> list[tuple]:
     picked = [rng.choice(rates) for _ in range(40)]
-    rows = [rate(*row[:3], rng.choice((1.5, row[5], *UNUSABLE))) for row in picked for _ in range(2)]
+    twice = [row for row in picked for _ in range(2)]
+    rows = [rate(*row[:3], rng.choice((1.5, row[5], *UNUSABLE))) for row in twice]
     rows += [rate(day("2023-11-15"), "JPY", 0, x) for x in (150.0, 150.0, None, NAN, 151.0, 150.0)]
     # New calendar dates: inside the hole, before the first date, and after the last one.
     for date in ("2023-08-01", "2023-01-05", "2024-02-20"):
@@ -166,7 +169,7 @@ def _feed(rng: random.Random) -> list[tuple]:
         ("2024-01-17 16:00:00", 1.35, "CAD", "spot"),
         ("2024-01-17 16:00:00.000001", 1.45, "CAD", "spot"),
         (None, 1.1, "EUR", "spot"),
-        *[("2024-01-09", 1.1, code, "spot") for code in (None, "", " ", "EUR\n", "\tEUR", "É", "E R")],
+        *[("2024-01-09", 1.1, code) for code in (None, "", " ", "EUR\n", "\tEUR", "É", "E R")],
         *[("2024-01-09", 1.1, "EUR", tenor) for tenor in (None, "", "3m", "SPOT", "spot ")],
         *[("2024-01-09", value, "EUR", tenor) for value in UNUSABLE for tenor in ("spot", "1Y")],
     ]
@@ -177,8 +180,14 @@ def _feed(rng: random.Random) -> list[tuple]:
 
 def _files() -> list[tuple]:
     bodies = [
-        ("spot", "Date,EUR,JPY,MXN\n2023-12-28,1.25,100,20\n2023-12-29,1.28,102,\n1/2/2024,0,101,21"),
-        ("points", "\ufeff Date ,JPY , EUR\r\n01/02/2024,-1.2,.004\r\n\r\n2023-12-29,-1.1,5e-3\r\n"),
+        (
+            "spot",
+            "Date,EUR,JPY,MXN\n2023-12-28,1.25,100,20\n2023-12-29,1.28,102,\n1/2/2024,0,101,21",
+        ),
+        (
+            "points",
+            "﻿ Date ,JPY , EUR\r\n01/02/2024,-1.2,.004\r\n\r\n2023-12-29,-1.1,5e-3\r\n",
+        ),
         ("points", "Date,EUR,,EUR,JPY,CHF\n2023-12-28,1,2,+0.005,-1.\n2024-01-03,1,2,3,4,5,6\n \n"),
         ("spot", "Date,EUR,JPY\n2024-01-03,1.26,99\n2024-01-03,1.27,100\n2024-01-04,1.3,100\r"),
         ("points", "Date,EUR,JPY\n2024-01-03,0.004,-1\n2024-01-04,-1.3,-1\nEnd of report"),
@@ -187,11 +196,12 @@ def _files() -> list[tuple]:
         ("spot", "Date,GBP\n2023-12-01 00:00,1\n12023-12-01,1\n1/1/0000,1\n 2/29/2020 , 1.3 "),
         ("spot", "Date,MXN,PEG,eur\n2023-12-28,N/A,3.75,2"),
         ("fixings", "Date,EUR\n2023-12-28,9"),
-        *[("spot", body) for body in (None, None, "", "", "Date", "Date\n2023-12-28", "\nDate,EUR")],
+        *[("spot", body) for body in (None, None, "", "")],
+        *[("spot", body) for body in ("Date", "Date\n2023-12-28", "\nDate,EUR")],
         *[("points", body) for body in ("", "date,EUR\n2023-12-28,1", "\ufeff\ufeffDate,EUR")],
     ]
     bodies += bodies[3:5] * 2
-    received = [moment("2024-01-05") - dt.timedelta(hours=index % 2) for index in range(len(bodies))]
+    received = [moment("2024-01-05") - dt.timedelta(hours=i % 2) for i in range(len(bodies))]
     return [(i, "made_up.csv", kind, received[i], body) for i, (kind, body) in enumerate(bodies)]
 
 
@@ -230,7 +240,10 @@ def awkward_rows() -> dict[TableSpec, list[tuple]]:
         RATE_CORRECTIONS: _corrections(rng, rates),
         QUOTE_FEED: feed,
         QUOTE_FILES: _files(),
-        QUOTE_SOURCES: [(1, "A", 45), (2, "B", None), (3, "C", 0), (4, "D", 2**31 - 1), (9, "E", 5)],
+        QUOTE_SOURCES: [
+            (source_id, f"Source {source_id}", silence)
+            for source_id, silence in {1: 45, 2: None, 3: 0, 4: 2**31 - 1, 9: 5}.items()
+        ],
         QUOTE_REVIEWS: [
             (index, quote_id, moment("2024-01-20"), None if index % 9 == 0 else quote_id % 12 == 0)
             for index, quote_id in enumerate(reviewed)

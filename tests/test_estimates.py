@@ -64,7 +64,8 @@ def test_many_small_tiles_give_the_same_result(spark, data_dir, job, statement):
 
 def test_books_split_over_batches_have_the_same_value_at_risk(spark, data_dir):
     positions = read_input(spark, data_dir, FORWARD_POSITIONS)
-    found = value_at_risk(positions, returns_with_carry(spark, data_dir), "2024-01-12", batch_size=2)
+    returns = returns_with_carry(spark, data_dir)
+    found = value_at_risk(positions, returns, "2024-01-12", batch_size=2)
     assert_matches_sql(found, BOOK_VALUE_AT_RISK_SQL, data_dir, tolerance=1e-4)
 
 

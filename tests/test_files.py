@@ -67,7 +67,8 @@ def test_worked_example(staged):
     jobs.build_carry(staged)
     jobs.build_returns(staged)
     assert staged.read(EXCHANGE_RATE).count() == 16 + 12
-    assert {row[0]: list(row[1:]) for row in read_carry(staged, pivot=True).collect()} == close_to(CARRY)
+    carry = read_carry(staged, pivot=True).collect()
+    assert {row[0]: list(row[1:]) for row in carry} == close_to(CARRY)
     assert {row[:2]: list(row[2:]) for row in staged.read(FX_RETURN).collect()} == close_to(RETURNS)
 
 
@@ -83,7 +84,8 @@ def test_readers_serve_both_conventions(staged):
 
 def test_the_last_line_of_a_date_wins_across_file_splits(spark, tmp_path):
     dates = [day("2024-01-01") + dt.timedelta(n % 7) for n in range(3_000)]
-    path = write(tmp_path / "a.csv", "Date,JPY\n" + "".join(f"{d},{n}\n" for n, d in enumerate(dates)))
+    lines = "".join(f"{date},{n}\n" for n, date in enumerate(dates))
+    path = write(tmp_path / "a.csv", "Date,JPY\n" + lines)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     found = read_quotes_csv(session, path, "spot").select("asof_dt", "spot").collect()
@@ -91,9 +93,11 @@ def test_the_last_line_of_a_date_wins_across_file_splits(spark, tmp_path):
 
 
 def test_the_strict_load_skips_blank_dates_and_fails_on_wrong_ones(spark, tmp_path):
-    assert read_quotes_csv(spark, write(tmp_path / "a.csv", SPOT + ",1,2,3,4\n"), "spot").count() == 16
+    blank = write(tmp_path / "a.csv", SPOT + ",1,2,3,4\n")
+    wrong = write(tmp_path / "b.csv", SPOT + "Total,1,2,3,4\n")
+    assert read_quotes_csv(spark, blank, "spot").count() == 16
     with pytest.raises(Exception, match="not a date: Total"):
-        read_quotes_csv(spark, write(tmp_path / "b.csv", SPOT + "Total,1,2,3,4\n"), "spot").collect()
+        read_quotes_csv(spark, wrong, "spot").collect()
     with pytest.raises(ValueError, match="no Date column"):
         read_wide_csv(spark, write(tmp_path / "c.csv", "Day,EUR\n"))
 
@@ -114,7 +118,8 @@ def test_a_restated_file_beats_the_original(spark, lake, tmp_path):
 
 
 def test_unreadable_files_and_lines_are_set_aside_once(spark, lake):
-    bodies = [None, "export failed\ntry again", "Date,EUR\n2024-01-02,1\n\n2024-02-30,1\n1/2/2024,1,2"]
+    readable = "Date,EUR\n2024-01-02,1\n\n2024-02-30,1\n1/2/2024,1,2"
+    bodies = [None, "export failed\ntry again", readable]
     rows = [(n, "made_up.csv", "spot", moment("2024-01-05"), body) for n, body in enumerate(bodies)]
     for _ in range(2):
         jobs.stage_files(lake, frame(spark, QUOTE_FILES, rows))

@@ -22,7 +22,7 @@ def test_imm_dates_equal_an_enumerated_calendar(spark):
     ]
     starts = [day("2019-01-01") + dt.timedelta(days) for days in range(8 * 365)]
     cases = [(start, offset) for start in starts for offset in range(-9, 10)]
-    expected = [imm_dates[bisect.bisect_right(imm_dates, start) + offset] for start, offset in cases]
+    expected = [imm_dates[bisect.bisect_right(imm_dates, start) + step] for start, step in cases]
     assert evaluate(spark, "start date, step int", cases, imm.imm_date("start", "step")) == expected
 
 
@@ -59,12 +59,14 @@ def test_imm_date_takes_timestamps(spark):
 )
 def test_carry_return_by_tenor_and_horizon(spark, tenor, n_days, expected):
     result = pricing.carry_return(0.05, 0.06, n_days, pricing.tenor_trading_days("tenor"))
-    assert evaluate(spark, "tenor string", [(tenor,)], result) == [pytest.approx(expected, abs=1e-9)]
+    (found,) = evaluate(spark, "tenor string", [(tenor,)], result)
+    assert found == pytest.approx(expected, abs=1e-9)
 
 
 def test_carry_is_zero_at_par_and_flips_with_the_convention(spark):
     rng = random.Random(3)
-    rates = frame(spark, "s double, f double", [(rng.expovariate(), rng.expovariate()) for _ in range(200)])
+    rows = [(rng.expovariate(), rng.expovariate()) for _ in range(200)]
+    rates = frame(spark, "s double, f double", rows)
     for par, plain, inverted, market in rates.select(
         pricing.carry("s", "s", 90),
         pricing.carry("s", "f", 90),
@@ -78,7 +80,8 @@ def test_carry_is_zero_at_par_and_flips_with_the_convention(spark):
 def test_carry_needs_two_usable_rates_and_a_tenor(spark):
     rows = [(bad, 1.0, 90) for bad in UNUSABLE] + [(1.0, bad, 90) for bad in UNUSABLE]
     rows += [(-1.0, -2.0, 90), (1.0, 2.0, 0)]
-    assert set(evaluate(spark, "s double, f double, d int", rows, pricing.carry("s", "f", "d"))) == {None}
+    found = evaluate(spark, "s double, f double, d int", rows, pricing.carry("s", "f", "d"))
+    assert set(found) == {None}
 
 
 def test_only_the_four_usd_per_unit_codes_are_inverted(spark):

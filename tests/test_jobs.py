@@ -75,7 +75,8 @@ def test_every_message_is_either_clean_or_set_aside(spark, lake, awkward_dir):
     for _ in range(2):
         jobs.clean_feed(lake, feed)
     clean, rejected = lake.read(CLEAN_QUOTES).collect(), lake.read(REJECTED_MESSAGES).collect()
-    assert sorted(row.quote_id for row in clean + rejected) == sorted({row[0] for row in feed.collect()})
+    delivered = {row.quote_id for row in feed.collect()}
+    assert sorted(row.quote_id for row in clean + rejected) == sorted(delivered)
     assert Counter(row.reason for row in rejected) == {
         "bad_currency": 7,
         "unknown_tenor": 5,
@@ -127,12 +128,14 @@ def test_the_calendar_is_searched_as_far_as_needed(stored):
         {before_hole, after_hole},
         {day("2023-07-13"), before_hole, after_hole},
     )
-    assert restatement_dates(stored, {after_hole})[1] == {before_hole, after_hole, day("2023-08-29")}
+    _, needed = restatement_dates(stored, {after_hole})
+    assert needed == {before_hole, after_hole, day("2023-08-29")}
     assert restatement_dates(stored, {day("2023-08-01")}) == (set(), set())
 
 
 @pytest.mark.parametrize("slice_size", [1, 10, 25])
 def test_version_history_does_not_depend_on_the_slices(spark, awkward_dir, slice_size):
-    rates, corrections = (read_input(spark, awkward_dir, s) for s in (EXCHANGE_RATE, RATE_CORRECTIONS))
+    rates = read_input(spark, awkward_dir, EXCHANGE_RATE)
+    corrections = read_input(spark, awkward_dir, RATE_CORRECTIONS)
     history = version_history(rates, corrections, slice_size)
     assert_matches_sql(history, sql.RATE_VERSION_HISTORY_SQL, awkward_dir)

@@ -33,7 +33,8 @@ def table(request, spark, lake, tmp_path):
 
 
 def test_last_row_per_key_replaces_whole_rows_or_is_inserted(spark, table):
-    rows = [(2, 101.7, "JPY", NEW), (1, 101.5, "JPY", NEW), (3, None, "CHF", NEW), (4, 1.0, "JPY", NEWER)]
+    rows = [(2, 101.7, "JPY", NEW), (1, 101.5, "JPY", NEW)]
+    rows += [(3, None, "CHF", NEW), (4, 1.0, "JPY", NEWER)]
     batch = frame(spark, "seq int, rate double, currency string, asof_dt date", rows)
     expected = [STORED[0], (NEW, "CHF", None), (NEW, "JPY", 101.7), STORED[3], (NEWER, "JPY", 1.0)]
     for _ in range(2):
@@ -80,7 +81,8 @@ def test_conflicting_rows_without_an_order_fail_and_lose_nothing(spark, table):
 
 
 def test_merge_can_delete_from_partitions_that_the_batch_does_not_touch(spark, table):
-    table.merge(frame(spark, QUOTES, [(NEWER, "JPY", 1.0)]), delete=frame(spark, QUOTES, STORED[:1]))
+    batch, outdated = frame(spark, QUOTES, [(NEWER, "JPY", 1.0)]), frame(spark, QUOTES, STORED[:1])
+    table.merge(batch, delete=outdated)
     assert rows_of(table.read()) == [*STORED[1:], (NEWER, "JPY", 1.0)]
 
 
@@ -113,7 +115,8 @@ def test_fold_adds_up_once_per_run(spark, lake, table):
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
-    with pytest.raises(ConcurrentWriteError), table.appending(frame(spark, QUOTES, [(NEW, "A", 1.0)])):
+    slower = table.appending(frame(spark, QUOTES, [(NEW, "A", 1.0)]))
+    with pytest.raises(ConcurrentWriteError), slower:
         table.append(frame(spark, QUOTES, [(NEWER, "B", 1.0)]))
     assert rows_of(table.read()) == [*STORED, (NEWER, "B", 1.0)]
 

@@ -77,14 +77,18 @@ def assert_principal_components(found: pd.DataFrame, history: pd.DataFrame):
 
 
 def test_principal_components(spark, data_dir, history):
-    assert_principal_components(queries.return_principal_components(spark, data_dir).toPandas(), history)
+    found = queries.return_principal_components(spark, data_dir)
+    assert_principal_components(found.toPandas(), history)
 
 
-@pytest.mark.parametrize("currencies, factors, days", [(130, 130, 300), (60, 60, 25), (5, 1, 30), (2, 2, 30)])
+@pytest.mark.parametrize(
+    "currencies, factors, days", [(130, 130, 300), (60, 60, 25), (5, 1, 30), (2, 2, 30)]
+)
 def test_principal_components_of_wide_and_degenerate_panels(spark, currencies, factors, days):
     noise = np.random.default_rng(1).standard_normal((factors, days)) / 100
     returns = made_up_returns(spark, {f"C{n:03d}": noise[n % factors] for n in range(currencies)})
-    assert_principal_components(components.principal_components(returns).toPandas(), returns.toPandas())
+    found = components.principal_components(returns)
+    assert_principal_components(found.toPandas(), returns.toPandas())
 
 
 def assert_equal_risk(found: pd.DataFrame, positions: pd.DataFrame, history: pd.DataFrame):
@@ -98,7 +102,7 @@ def assert_equal_risk(found: pd.DataFrame, positions: pd.DataFrame, history: pd.
         shares = weights * (risk @ weights)
         assert weights.min() > 0 and weights.sum() == pytest.approx(1)
         np.testing.assert_allclose(shares, shares.mean(), rtol=1e-8)
-        np.testing.assert_allclose(book["book_volatility"], math.sqrt(260 * shares.sum()), rtol=1e-8)
+        np.testing.assert_allclose(book["book_volatility"] ** 2, 260 * shares.sum(), rtol=1e-8)
 
 
 def test_risk_parity(spark, data_dir, history):
@@ -110,9 +114,12 @@ def test_risk_parity(spark, data_dir, history):
 def test_risk_parity_of_a_book_too_wide_for_one_task(spark):
     rng = np.random.default_rng(2)
     market = rng.standard_normal(60)
-    series = {f"C{n}": (rng.uniform(-1, 2) * market + rng.standard_normal(60)) / 100 for n in range(25)}
-    held = [(1, code) for code in series] + [(2, "C1"), (2, "C2")] + [(3, f"X{n}") for n in range(9)]
-    positions, returns = frame(spark, "book_id bigint, currency string", held), made_up_returns(spark, series)
+    moves = [(rng.uniform(-1, 2) * market + rng.standard_normal(60)) / 100 for _ in range(25)]
+    series = {f"C{n}": values for n, values in enumerate(moves)}
+    books = {1: series, 2: ["C1", "C2"], 3: [f"UNQUOTED{n}" for n in range(9)]}
+    held = [(book_id, code) for book_id, codes in books.items() for code in codes]
+    positions = frame(spark, "book_id bigint, currency string", held)
+    returns = made_up_returns(spark, series)
     found = parity_weights(positions, returns, batch_size=8)
     assert_equal_risk(found.toPandas(), positions.toPandas(), returns.toPandas())
 
@@ -174,7 +181,8 @@ def test_classifier_ranks_held_out_bad_prints_high(spark, data_dir):
     assert_matches_sql(result.drop("score"), labels, data_dir)
     assert result.where("(score BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
     test = result.where("split = 'test' AND label IS NOT NULL").toPandas()
-    margins = np.subtract.outer(*(test["score"][test["label"] == bad].values for bad in (True, False)))
+    bad, good = (test["score"][test["label"] == verdict].to_numpy() for verdict in (True, False))
+    margins = np.subtract.outer(bad, good)
     assert (np.sign(margins).mean() + 1) / 2 >= 0.9
 
 
@@ -209,7 +217,7 @@ def test_every_return_date_gets_a_regime(spark, data_dir, history):
 def test_imputation_beats_the_last_known_quote_on_hidden_ones(spark, medium_dir):
     rates, key = read_input(spark, medium_dir, EXCHANGE_RATE), list(RATE_KEY)
     # Hide single quotes, and also whole days of a currency.
-    hidden = F.expr("hash(asof_dt, currency) % 25 = 0 OR hash(asof_dt, currency, tenor_days) % 25 = 0")
+    hidden = (F.hash("asof_dt", "currency") % 25 == 0) | (F.hash(*key) % 25 == 0)
     truth = rates.where("units_per_usd > 0").withColumn("hidden", hidden).orderBy(key).toPandas()
     visible = truth["units_per_usd"].mask(truth["hidden"])
     truth["last_known"] = visible.groupby([truth["currency"], truth["tenor_days"]]).ffill()
@@ -217,7 +225,8 @@ def test_imputation_beats_the_last_known_quote_on_hidden_ones(spark, medium_dir)
     judged = estimates.merge(truth, on=key, suffixes=("_guess", ""))
 
     assert judged["hidden"].all() and len(judged) >= 0.98 * truth["hidden"].sum()
-    errors = np.log(judged[["units_per_usd_guess", "last_known"]].div(judged["units_per_usd"], axis=0))
+    guesses = judged[["units_per_usd_guess", "last_known"]]
+    errors = np.log(guesses.div(judged["units_per_usd"], axis=0))
     typical = errors.abs().groupby(judged["method"]).median()
     gain = typical["units_per_usd_guess"] / typical["last_known"]
     assert gain["factor"] < 0.65 and gain["forward"] < 0.1 and gain["premium"] < 0.5
@@ -232,6 +241,7 @@ def test_imputation_fills_only_missing_quotes_with_usable_rates(spark, data_dir)
 
 def test_imputation_does_not_lean_on_a_slipped_decimal(spark):
     spots = [0.8, 0.8, 0.8, 8.0, None, 0.8, 0.8]
-    rows = [rate(day("2024-01-01") + dt.timedelta(n), "EUR", 0, spot) for n, spot in enumerate(spots)]
+    rows = [rate(day(f"2024-01-0{n}"), "EUR", 0, spot) for n, spot in enumerate(spots, start=1)]
     (found,) = impute_quotes(frame(spark, EXCHANGE_RATE, rows)).collect()
-    assert (found.asof_dt, found.rate, found.method) == (day("2024-01-05"), pytest.approx(1.25), "factor")
+    assert (found.asof_dt, found.method) == (day("2024-01-05"), "factor")
+    assert found.rate == pytest.approx(1.25)

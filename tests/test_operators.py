@@ -31,7 +31,9 @@ def test_date_bounds_are_inclusive_and_exclude_undated_rows(spark):
     assert selection.within_dates(rows, WEDNESDAY, pd.Timestamp("2024-01-03")).count() == 1
 
 
-@pytest.mark.parametrize("codes, count", [(None, 5), ([], 0), (["jpy"], 0), ("JPY", 2), ({"MXN"}, 3)])
+@pytest.mark.parametrize(
+    "codes, count", [(None, 5), ([], 0), (["jpy"], 0), ("JPY", 2), ({"MXN"}, 3)]
+)
 def test_currency_lists(spark, codes, count):
     assert selection.of_currencies(frame(spark, PANEL, SPOTS), codes).count() == count
 
@@ -59,9 +61,8 @@ def test_paired_dates_need_both_rows_in_one_currency(spark):
     dates = [day("1970-01-01") + dt.timedelta(days) for days in range(-200, 200)]
     rows = {(rng.choice(dates), rng.choice("ABC"), rng.choice((0, 90))) for _ in range(900)}
     expected = {date for date, code, days in rows if days == 0 and (date, code, 90) in rows}
-    found = calendar.paired_dates(
-        frame(spark, "asof_dt date, currency string, days int", rows), {"both": ("days = 0", "days = 90")}
-    )
+    legs = frame(spark, "asof_dt date, currency string, days int", rows)
+    found = calendar.paired_dates(legs, {"both": ("days = 0", "days = 90")})
     assert sorted(row.asof_dt for row in found.collect()) == sorted(expected)
 
 
@@ -120,16 +121,16 @@ def test_banded_rank_is_exact(spark, groups):
 
 def test_banded_median_is_exact(spark, groups):
     counts = [(g, x, n) for g, values in groups.items() for x, n in Counter(values).items()]
-    medians = ranking.exact_median(frame(spark, "g int, x double, n bigint", counts), ["g"], "x", "n")
+    rows = frame(spark, "g int, x double, n bigint", counts)
+    medians = ranking.exact_median(rows, ["g"], "x", "n")
     assert dict(medians.collect()) == {g: statistics.median(values) for g, values in groups.items()}
 
 
 @pytest.mark.parametrize("slice_minutes", [1, 10, 100_000])
 def test_preceding_value_does_not_depend_on_the_slices(spark, slice_minutes):
     rng, start = random.Random(2), moment("1969-12-31 23:00")
-    events = [
-        (rng.choice("ab"), start + dt.timedelta(seconds=30 * rng.randrange(300)), n, rng.random() < 0.2)
-        for n in range(300)
+    times = [start + dt.timedelta(seconds=30 * rng.randrange(300)) for _ in range(300)]
+    events = [(rng.choice("ab"), at, n, rng.random() < 0.2) for n, at in enumerate(times)]
     ]
     expected, latest = {}, {}
     for key, _, number, counts in sorted(events):
@@ -149,13 +150,14 @@ def test_exponential_mean_holds_over_a_history_that_would_overflow(spark, decay)
     rows = [(day("1950-01-01") + dt.timedelta(n), "A", value) for n, value in enumerate(values)]
     found = series.with_exponential_mean(frame(spark, PANEL, rows), F.col("spot"), decay, "mean")
     expected = pd.Series(values).ewm(alpha=1 - decay, adjust=False).mean()
-    assert [row.mean for row in found.orderBy("asof_dt").collect()] == pytest.approx(list(expected), rel=1e-9)
+    means = [row.mean for row in found.orderBy("asof_dt").collect()]
+    assert means == pytest.approx(list(expected), rel=1e-9)
 
 
 def test_roots_of_long_chains_hot_parents_and_circles(spark):
     parents = {0: None} | {n: n - 1 for n in range(1, 1_500)} | {n: 7 for n in range(2_000, 3_000)}
     parents |= {5_000 + n: 5_000 + (n + 1) % 64 for n in range(64)} | {6_000: 5_000, 6_001: -1}
-    links = frame(spark, "node bigint, parent bigint", parents.items()).withColumn("payload", F.col("node"))
+    links = frame(spark, "node int, parent int, payload int", [(n, parents[n], n) for n in parents])
     walks = {row.node: row for row in graph.trace_roots(links).collect()}
     assert walks.keys() == parents.keys()
     assert all((walks[n].root, walks[n].hops) == (0, n) for n in range(1_500))

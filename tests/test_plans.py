@@ -23,7 +23,8 @@ def plan_of(spark, small_dir, capsys):
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of("read_spot")).groups()
+    scan = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of("read_spot"))
+    pushed, columns = scan.groups()
     assert "GreaterThanOrEqual(asof_dt,2023-01-02)" in pushed and "EqualTo(tenor_days,0)" in pushed
     assert columns == "struct<asof_dt:date,currency:string,tenor_days:int,units_per_usd:double>"
 

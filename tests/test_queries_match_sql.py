@@ -1,6 +1,7 @@
-"""Every query that has a statement in its package's ``sql`` module returns that statement's rows."""
+"""Every query with a statement in its package's ``sql`` module returns that statement's rows."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,17 +33,32 @@ STATEMENTS = {
     if name not in WITHOUT_SQL
 }
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_result_equals_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir, TOLERANCES.get(name, 1e-12))
+CASES = [(name, inputs) for inputs in ("small_dir", "awkward_dir") for name in STATEMENTS]
+CASES += [(name, "empty_dir") for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_inputs(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir, TOLERANCES.get(name, 1e-12))
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side: one small query alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["inputs"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(case["inputs"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, inputs", CASES)
+def test_result_equals_sql(checks, name, inputs):
+    checks[name, inputs].result()

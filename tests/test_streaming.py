@@ -72,7 +72,8 @@ def test_corrections(lake, deliver, awkward_dir):
 
 
 def test_bars(lake, deliver, awkward_dir):
-    deliver(QUOTE_FEED, hourly.apply_bars, [hourly.BAR_MESSAGES, hourly.HOURLY_BARS, hourly.BAR_MESSAGES])
+    stops = [hourly.BAR_MESSAGES, hourly.HOURLY_BARS, hourly.BAR_MESSAGES]
+    deliver(QUOTE_FEED, hourly.apply_bars, stops)
     assert_matches_sql(hourly.read_bars(lake), sql.STREAM_HOURLY_BARS_SQL, awkward_dir)
 
 
@@ -98,7 +99,7 @@ def test_alerts(lake, deliver, awkward_dir):
 def test_a_late_message_withdraws_an_alert_that_is_months_younger(spark, lake):
     def alerted(*messages):
         alerts.apply_alerts(lake, frame(spark, QUOTE_FEED, messages))
-        return [(row.prev_quote_id, row.quote_id) for row in lake.read(alerts.JUMP_ALERTS).collect()]
+        return lake.read(alerts.JUMP_ALERTS).select("prev_quote_id", "quote_id").collect()
 
     assert alerted(message(1, "2023-01-02", 1.00), message(2, "2023-12-01", 1.04)) == [(1, 2)]
     assert alerted(message(3, "2023-03-01", 1.001)) == [(3, 2)]
@@ -107,7 +108,8 @@ def test_a_late_message_withdraws_an_alert_that_is_months_younger(spark, lake):
 
 def test_a_late_message_joins_two_sessions_across_midnight(spark, lake):
     def spans(*messages):
-        sessions.apply_sessions(lake, frame(spark, QUOTE_FEED, messages), frame(spark, QUOTE_SOURCES, []))
+        feed, sources = frame(spark, QUOTE_FEED, messages), frame(spark, QUOTE_SOURCES, [])
+        sessions.apply_sessions(lake, feed, sources)
         return sorted(row[2:] for row in lake.read(sessions.QUOTING_SESSIONS).collect())
 
     first, last = moment("2023-12-31 23:00"), moment("2024-01-01 01:00")
