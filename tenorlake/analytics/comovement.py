@@ -1,8 +1,8 @@
-"""How currencies move together: correlations, blocs and proxies."""
+"""How currencies move together: correlations and blocs."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import MIN_VARIANCE
@@ -27,8 +27,22 @@ def correlations(
 
     The correlation is null if either is constant on those dates.
     """
+
+    def pairs_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        a, b, days, covariance, correlation = _pair_statistics(rows, left, right, min_days)
+        codes = rows["currency"].to_numpy()
+        return pd.DataFrame(
+            {
+                "currency_a": codes[np.minimum(a, b)],
+                "currency_b": codes[np.maximum(a, b)],
+                "days": days.astype(np.int64),
+                "covariance": covariance,
+                "correlation": correlation,
+            }
+        )
+
     packed = materialize(pack_series(returns, "total_return"))
-    return _correlated_pairs(packed, min_days, None, block_size)
+    return map_tiles(packed, pairs_in_tile, _PAIR_COLUMNS, block_size)
 
 
 def find_blocs(
@@ -39,17 +53,25 @@ def find_blocs(
 ) -> DataFrame:
     """Group currencies that are linked by high correlation, directly or through others.
 
-    A bloc is named after its first member. A currency without links is a bloc of its own.
+    A bloc is named after its first member. A currency without links is a bloc of its own. The
+    links themselves are never listed: a large bloc has one for nearly every two of its members.
+    Each tile instead reports a currency's number of links and the first currency they lead to.
     """
+
+    def links_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        a, b, _, _, correlation = _pair_statistics(rows, left, right, min_days)
+        ends = np.array([a, b])[:, correlation >= min_correlation]
+        found = rows[["currency"]].assign(
+            leader=rows["currency"].to_numpy()[_least_connected(ends, len(rows))],
+            links=np.bincount(ends.ravel(), minlength=len(rows)),
+        )
+        return found[found["links"] > 0]
+
     packed = materialize(pack_series(returns, "total_return"))
-    pairs = _correlated_pairs(packed, min_days, min_correlation, block_size)
-    links = materialize(pairs.select("currency_a", "currency_b"))
-    components = connected_components(links, "currency_a", "currency_b")
-    link_counts = (
-        links.selectExpr("explode(array(currency_a, currency_b)) AS currency")
-        .groupBy("currency")
-        .agg(F.expr("count(*) AS links"))
-    )
+    schema = "currency string, leader string, links bigint"
+    linked = materialize(map_tiles(packed, links_in_tile, schema, block_size))
+    components = connected_components(linked, "currency", "leader")
+    link_counts = linked.groupBy("currency").agg(F.expr("sum(links) AS links"))
     members = (
         packed.join(components.withColumnRenamed("node", "currency"), "currency", "left")
         .join(link_counts, "currency", "left")
@@ -75,74 +97,25 @@ def unit_series(returns: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     )
 
 
-def find_proxies(returns: DataFrame, proxies: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each currency, the others whose centred returns have the greatest cosine with its own.
-
-    Each tile of the blocked product passes on only its best candidates per currency, so the result
-    is exact and no list of all pairs is ever made. Hashing schemes were left out on purpose: most
-    currencies are only weakly alike, which is where their recall is poor.
-    """
-
-    def best_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-        vectors, codes = to_matrix(rows), rows["currency"].to_numpy()
-        cosines = np.round(vectors[left] @ vectors[right].T, 12)
-        found = [_best_per_row(cosines, codes[left], codes[right], proxies)]
-        if left[0] != right[0]:
-            found.append(_best_per_row(cosines.T, codes[right], codes[left], proxies))
-        return pd.concat(found)
-
-    schema = "currency string, proxy string, similarity double"
-    candidates = map_tiles(materialize(unit_series(returns)), best_in_tile, schema, block_size)
-    best_first = Window.partitionBy("currency").orderBy(F.desc("similarity"), "proxy")
-    ranked = candidates.withColumn("proxy_rank", F.row_number().over(best_first))
-    return ranked.where(f"proxy_rank <= {proxies}").select(
-        "currency", "proxy_rank", "proxy", "similarity"
-    )
-
-
-def _best_per_row(
-    cosines: np.ndarray, codes: np.ndarray, others: np.ndarray, count: int
-) -> pd.DataFrame:
-    # One extra, since a currency may find itself. The stable sort keeps ties in code order.
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, : count + 1]
-    found = pd.DataFrame(
-        {
-            "currency": np.repeat(codes, best.shape[1]),
-            "proxy": others[best.ravel()],
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-        }
-    )
-    return found[found["currency"] != found["proxy"]]
-
-
-def _correlated_pairs(
-    packed: DataFrame, min_days: int, min_correlation: float | None, block_size: int
-) -> DataFrame:
-    def pairs_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-        series, codes = to_matrix(rows, fill=np.nan), rows["currency"].to_numpy()
-        a, b, days, covariance, correlation = _pair_statistics(series, left, right, min_days)
-        pairs = pd.DataFrame(
-            {
-                "currency_a": codes[np.minimum(a, b)],
-                "currency_b": codes[np.maximum(a, b)],
-                "days": days.astype(np.int64),
-                "covariance": covariance,
-                "correlation": correlation,
-            }
-        )
-        return pairs if min_correlation is None else pairs[correlation >= min_correlation]
-
-    long_enough = packed.where(f"size(days) >= {min_days}")
-    return map_tiles(long_enough, pairs_in_tile, _PAIR_COLUMNS, block_size)
+def _least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows, the least row that the links with these ``ends`` lead to."""
+    least = np.arange(count)
+    while (least[ends[0]] != least[ends[1]]).any():
+        lower = least[ends].min(axis=0)
+        for end in ends:
+            np.minimum.at(least, end, lower)
+        least = least[least]
+    return least
 
 
 def _pair_statistics(
-    series: np.ndarray, left: np.ndarray, right: np.ndarray, min_days: int
+    rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, ...]:
     """Row numbers, common days, covariance and correlation of the pairs of one tile.
 
     Multiplying with the other side's 0/1 presence matrix restricts each sum to the common days.
     """
+    series = to_matrix(rows, fill=np.nan)
     present = (~np.isnan(series)).astype(float)
     centred = np.nan_to_num(series - np.nanmedian(series, axis=1, keepdims=True))
     x, y, has_x, has_y = centred[left], centred[right], present[left], present[right]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.analytics import comovement, curves, expiries, intraday, performance, signals
+from tenorlake.analytics.proxies import find_proxies
 from tenorlake.plans.queries import returns_with_carry
 from tenorlake.sources.inputs import read_input, scratch_lake
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, QUOTE_FEED, RATE_KEY, RETURN_FEATURES
@@ -113,4 +114,4 @@ def currency_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_proxy_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every currency, the three others that move most like it, as proxy hedges."""
-    return comovement.find_proxies(returns_with_carry(spark, data_dir))
+    return find_proxies(returns_with_carry(spark, data_dir))

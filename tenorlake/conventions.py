@@ -24,8 +24,12 @@ MIN_VARIANCE = 1e-14
 MIN_VOLATILITY = 1e-6
 
 
-def forward_days(tenor: str) -> int:
-    """Calendar days of a forward tenor label; raises ``ValueError`` for any other label."""
+def checked_tenor(tenor: str) -> str:
+    """A forward tenor label as it is; raises ``ValueError`` for any other text."""
     if tenor not in TENOR_TRADING_DAYS:
         raise ValueError(f"unknown forward tenor {tenor!r}; use one of {list(TENOR_TRADING_DAYS)}")
-    return TENOR_DAYS[tenor]
+    return tenor
+
+
+def forward_days(tenor: str) -> int:
+    return TENOR_DAYS[checked_tenor(tenor)]

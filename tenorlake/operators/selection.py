@@ -1,7 +1,8 @@
 """Filters and projections on long tables. The filters all reach the Parquet scan."""
 
 import datetime as dt
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ Tenors = int | Iterable[int]
 # An upsert stores rows with a null key field, but no calculation uses them.
 HAS_PANEL_KEY = "asof_dt IS NOT NULL AND currency IS NOT NULL"
 
+_EPOCH = dt.date(1970, 1, 1)
+
 
 def as_date(value: DateLike | None) -> dt.date | None:
     """A date from a date, a datetime or ISO text."""
@@ -47,12 +50,22 @@ def within_dates(
     return rows.where(" AND ".join(conditions))
 
 
-def is_on_dates(dates: Iterable[dt.date], column: str = "asof_dt") -> Column:
+def is_on_dates(dates: Collection[dt.date], column: str = "asof_dt") -> Column:
     """Whether a row falls on one of ``dates``; false for undated rows."""
-    listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
-    if not listed:
+    if not dates:
         return F.lit(False)
-    return F.expr(f"`{column}` IS NOT NULL AND CAST(`{column}` AS DATE) IN ({listed})")
+    # Thousands of literals in an IN list make every later planning step slow; bit sets stay small.
+    stretches = defaultdict(int)
+    for date in dates:
+        stretch, bit = divmod((date - _EPOCH).days, 32)
+        stretches[stretch] |= 1 << bit
+    entries = ", ".join(f"{stretch}, {bits}L" for stretch, bits in sorted(stretches.items()))
+    date = f"CAST(`{column}` AS DATE)"
+    stretch_bits = f"map({entries})[shiftright(unix_date({date}), 5)]"
+    return F.expr(
+        f"""`{column}` IS NOT NULL AND {date} BETWEEN DATE '{min(dates)}' AND DATE '{max(dates)}'
+            AND getbit({stretch_bits}, unix_date({date}) & 31) <=> 1"""
+    )
 
 
 def of_currencies(rows: DataFrame, currencies: Currencies | None) -> DataFrame:

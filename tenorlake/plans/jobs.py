@@ -14,6 +14,7 @@ from tenorlake.conventions import (
     STANDARD_DAYS,
     STANDARD_TENOR,
     TENOR_TRADING_DAYS,
+    checked_tenor,
     forward_days,
 )
 from tenorlake.operators.selection import (
@@ -60,10 +61,9 @@ def stage_csv(
 
     This is the strict one-off load of a history: a date that cannot be read fails the job.
     """
-    forward_days(tenor)
     spot = read_quotes_csv(lake.spark, spot_path, "spot", date_formats)
     points = read_quotes_csv(lake.spark, points_path, "points", date_formats)
-    rates = stack_rates(spot, outright_forwards(spot, points), tenor)
+    rates = stack_rates(spot, outright_forwards(spot, points), checked_tenor(tenor))
     return lake.table(EXCHANGE_RATE).merge(rates)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import (
@@ -10,9 +10,9 @@ from tenorlake.conventions import (
     STANDARD_DAYS,
     STANDARD_TENOR,
     TENOR_TRADING_DAYS,
+    checked_tenor,
     forward_days,
 )
-from tenorlake.functions.numeric import ColumnLike
 from tenorlake.functions.pricing import carry_return, spot_return, tenor_label, tenor_trading_days
 from tenorlake.operators.calendar import (
     by_currency_in_date_order,
@@ -90,11 +90,16 @@ def returns_calendar(rates: DataFrame, carry: DataFrame) -> DataFrame:
 
 
 def with_returns(
-    lagged: DataFrame,
-    n_days: ColumnLike = 1,
-    trading_days: ColumnLike = TENOR_TRADING_DAYS[STANDARD_TENOR],
+    lagged: DataFrame, n_days: int | Column = 1, tenor: str | Column = STANDARD_TENOR
 ) -> DataFrame:
-    """Add the three return columns to rows with ``spot``, ``carry`` and their ``_prev`` values."""
+    """Add the three return columns to rows with ``spot``, ``carry`` and their ``_prev`` values.
+
+    An unknown tenor label is a ``ValueError`` as an argument, and gives nulls in a column.
+    """
+    if isinstance(tenor, str):
+        trading_days = TENOR_TRADING_DAYS[checked_tenor(tenor)]
+    else:
+        trading_days = tenor_trading_days(tenor)
     parts = {
         "spot_return": spot_return("spot_prev", "spot"),
         "carry_return": carry_return("carry_prev", "carry", n_days, trading_days),
@@ -149,12 +154,9 @@ def horizon_returns(
         )
         for n_days in sorted(set(horizons))
     ]
-    lagged = (
-        numbered.withColumns({"openings": F.array(*openings), "tenor": tenor_label("tenor_days")})
-        .withColumn("trading_days", tenor_trading_days("tenor"))
-        .select("*", F.inline("openings"))
-    )
-    returns = drop_incomplete(with_returns(lagged, "n_days", "trading_days"))
+    columns = {"openings": F.array(*openings), "tenor": tenor_label("tenor_days")}
+    lagged = numbered.withColumns(columns).select("*", F.inline("openings"))
+    returns = drop_incomplete(with_returns(lagged, F.col("n_days"), F.col("tenor")))
     return returns.select(*PANEL_KEY, "tenor", "n_days", *RETURN_PARTS)
 
 

@@ -43,9 +43,10 @@ def coverage(rows: DataFrame, value: str) -> DataFrame:
     levels = [["currency", "tenor_days"], ["currency"], ["tenor_days"], []]
     return (
         stretches.groupingSets([[*level, "stretch"] for level in levels], *levels[0], "stretch")
-        .agg(F.expr("bit_or(days) AS days"), *totals)
-        .groupBy("currency", "tenor_days")
+        .agg(F.expr("grouping_id() AS level"), F.expr("bit_or(days) AS days"), *totals)
+        .groupBy("level", "currency", "tenor_days")
         .agg(F.expr("nvl(sum(bit_count(days)), 0) AS date_count"), *totals)
+        .drop("level")
     )
 
 

@@ -1,10 +1,12 @@
 """Session set-up, scratch space and other helpers for running jobs on a cluster."""
 
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_application_folders: dict[str, str] = {}
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
+
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by ``settings``."""
@@ -30,8 +35,26 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lives as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A new path under ``spark.checkpoint.dir`` that lasts until its scope or application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, as a long-running job must."""
+    with Folder(spark, _application_folder(spark)).temporary_child("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).child_until_exit("tenorlake")
+    return _application_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,11 +68,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).make_temporary_child("tenorlake")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives executors.
 
@@ -81,5 +99,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

@@ -81,7 +81,8 @@ def file_lines(deliveries: DataFrame) -> DataFrame:
 
 def quote_cells(deliveries: DataFrame) -> DataFrame:
     """One row per accepted line and currency column; an unusable cell has a null value."""
-    if len(deliveries.inputFiles()) < deliveries.sparkSession.sparkContext.defaultParallelism:
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if not deliveries.isStreaming and len(deliveries.inputFiles()) < cores:
         # Compressed text unfolds into very many cells, too many to leave to a few scan tasks.
         deliveries = spread(deliveries)
     cells = (

@@ -25,7 +25,8 @@ def stream_parquet(
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(spec.columns)
+    # By default Spark skips a file that was last modified a week before the newest one it has seen.
+    reader = spark.readStream.schema(spec.columns).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
 

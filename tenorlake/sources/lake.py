@@ -45,6 +45,9 @@ _LABEL = "lake_period"
 # Stands in place of a write id for rows that are still in the data the table was started from.
 _BASE = "base"
 
+# A partition that has been appended to this often is rewritten as one, to keep its files few.
+MAX_APPENDS = 128
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was stored, and the job can be run again."""
@@ -149,7 +152,7 @@ class Table:
             self._publish(_with_writes(version, version.partitions, [self._write(version, rows)]))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, leaving all stored files as they are."""
+        """Add rows whose keys are known to be new, without comparing them with stored ones."""
         with self.appending(rows):
             pass
 
@@ -160,7 +163,9 @@ class Table:
         written = self._write(version, rows)
         yield written.rows
         if not self._done_before(version):
-            self._commit(self._indexed(version), [], written)
+            version = self._indexed(version)
+            crowded = [key for key, ids in version.partitions.items() if len(ids) >= MAX_APPENDS]
+            self._commit(version, crowded, written, keep=lambda stored: stored)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`merge` a batch that may hold several rows per key.

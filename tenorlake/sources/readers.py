@@ -12,6 +12,7 @@ from tenorlake.operators.selection import (
     Currencies,
     DateLike,
     Tenors,
+    as_list,
     of_currencies,
     of_tenors,
     quote_as,
@@ -59,10 +60,14 @@ def read_forward(
 ) -> DataFrame:
     """``asof_dt, currency, tenor_days, forward``; by default all tenors, spot included.
 
-    A matrix has room for one tenor only, and fails if a date and currency has several.
+    ``tenor_days`` is left out when a single tenor is asked for. A matrix has room for one tenor
+    only, and fails if a date and currency has several.
     """
-    rates = of_tenors(read_slice(lake, EXCHANGE_RATE, start, end, currencies), tenor_days)
+    tenors = as_list(tenor_days)
+    rates = of_tenors(read_slice(lake, EXCHANGE_RATE, start, end, currencies), tenors)
     forward = quote_as(rates, "forward", units_per_usd)
+    if tenors is not None and len(tenors) == 1:
+        forward = forward.drop("tenor_days")
     return pivot_currencies(forward, "forward", currencies) if pivot else forward
 
 

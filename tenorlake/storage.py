@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, so that any path Spark can read also works here."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,13 +54,26 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
-    def make_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named sub-folder that is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named sub-folder that is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 

@@ -7,7 +7,6 @@ one after it is judged again, so an alert that no longer holds is withdrawn.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.functions.clock import hour_start
 from tenorlake.operators.selection import collect_dates
 from tenorlake.operators.sequence import with_preceding
 from tenorlake.runtime import materialize, run_together
@@ -18,15 +17,13 @@ from tenorlake.tables import TableSpec
 
 ALERT_MESSAGES = message_log("jump_alerts")
 
-# The hours in which each series has logged messages. It leads to a neighbour of any age without a
-# search through the log.
+# A bit for each hour of a day in which a series has logged messages. This small index leads to a
+# neighbour of any age without a search through the log.
 ACTIVE_HOURS = TableSpec(
     name="jump_alerts_hours",
     zone="state",
-    columns="source_id bigint, currency string, hour_start timestamp_ntz",
-    key=(*SERIES, "hour_start"),
-    dated_by="hour_start",
-    intraday=True,
+    columns="source_id bigint, currency string, asof_dt date, hours int",
+    key=(*SERIES, "asof_dt"),
 )
 
 JUMP_ALERTS = TableSpec(
@@ -45,8 +42,10 @@ def apply_alerts(lake: Lake, feed: DataFrame, max_move: float = 0.03) -> None:
     log, alerts = lake.table(ALERT_MESSAGES), lake.table(JUMP_ALERTS)
     is_jump = f"abs(log_move) > {max_move}D"
     with unseen_messages(log, spot_only(feed)) as unseen:
-        new = unseen.withColumns({"hour_start": hour_start("quoted_at"), "is_new": F.lit(True)})
-        hours = new.select(*ACTIVE_HOURS.key).distinct()
+        new = unseen.withColumn("is_new", F.lit(True))
+        hours = new.selectExpr(
+            *SERIES, "date(quoted_at) AS asof_dt", "1 << hour(quoted_at) AS hours"
+        )
         if log.exists():
             moves = materialize(_moves(new.unionByName(_logged_neighbours(lake, hours))))
             judged_before = moves.where("NOT is_new")
@@ -55,10 +54,14 @@ def apply_alerts(lake: Lake, feed: DataFrame, max_move: float = 0.03) -> None:
         run_together(
             lake.spark,
             lambda: alerts.merge(moves.where(is_jump), delete=judged_before),
-            lambda: lake.table(ACTIVE_HOURS).merge(hours),
+            lambda: lake.table(ACTIVE_HOURS).fold(hours, _combine_hours),
         )
 
 
+def _combine_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*ACTIVE_HOURS.key).agg(F.expr("bit_or(hours) AS hours"))
+
+
 def _moves(messages: DataFrame) -> DataFrame:
     """The move of every message that is new or follows a new one."""
     quote = F.struct(*MESSAGE_ORDER, "quote_value", "is_new")
@@ -75,15 +78,28 @@ def _moves(messages: DataFrame) -> DataFrame:
 
 def _logged_neighbours(lake: Lake, new_hours: DataFrame) -> DataFrame:
     """The logged messages of the new hours, and of each series' active hours on either side."""
-    key = list(ACTIVE_HOURS.key)
-    active = lake.read(ACTIVE_HOURS).join(new_hours.select(*SERIES).distinct(), list(SERIES))
-    beside = Window.partitionBy(*SERIES).orderBy("hour_start").rowsBetween(-1, 1)
-    needed = materialize(
-        new_hours.withColumn("touched", F.lit(True))
-        .join(active, key, "full")
-        .withColumn("needed", F.max("touched").over(beside))
-        .where("needed")
+    new_days = _combine_hours(new_hours).withColumnRenamed("hours", "new_hours")
+    days = (
+        lake.read(ACTIVE_HOURS)
+        .join(new_days, list(SERIES), "left_semi")
+        .join(new_days, list(ACTIVE_HOURS.key), "full")
+        .fillna(0, ["hours", "new_hours"])
     )
-    logged = lake.table(ALERT_MESSAGES).read_dates(collect_dates(needed, "hour_start"))
-    tagged = logged.withColumns({"hour_start": hour_start("quoted_at"), "is_new": F.lit(False)})
-    return tagged.join(needed, key, "left_semi")
+    hours = (
+        _at_or_beside(days, "new_hours != 0", "asof_dt")
+        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
+        .where("getbit(hours | new_hours, hour) = 1")
+    )
+    needed = materialize(_at_or_beside(hours, "getbit(new_hours, hour) = 1", "asof_dt", "hour"))
+    logged = lake.table(ALERT_MESSAGES).read_dates(collect_dates(needed))
+    return (
+        logged.selectExpr("*", "date(quoted_at) AS asof_dt", "hour(quoted_at) AS hour")
+        .join(needed, [*ACTIVE_HOURS.key, "hour"], "left_semi")
+        .selectExpr(*logged.columns, "false AS is_new")
+    )
+
+
+def _at_or_beside(rows: DataFrame, condition: str, *order_by: str) -> DataFrame:
+    """The rows that meet a condition, and the one before and after each in its series."""
+    beside = Window.partitionBy(*SERIES).orderBy(*order_by).rowsBetween(-1, 1)
+    return rows.withColumn("near", F.bool_or(F.expr(condition)).over(beside)).where("near")

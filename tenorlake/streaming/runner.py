@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tenorlake.runtime import scratch_scope
 from tenorlake.sources.lake import Lake
 
 BatchHandler = Callable[[Lake, DataFrame], None]
@@ -22,7 +23,8 @@ def start_stream(
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(lake.for_run(f"{name}/{query_id}/{batch_id}"), batch)
+        with scratch_scope(lake.spark):
+            handle(lake.for_run(f"{name}/{query_id}/{batch_id}"), batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

@@ -63,6 +63,17 @@ def frame(spark: SparkSession, columns: TableSpec | str, rows: Iterable[Sequence
     return spark.createDataFrame(arrow_table(columns, rows), ddl)
 
 
+def made_up_returns(spark: SparkSession, series: dict[str, Iterable[float]]) -> DataFrame:
+    """Daily returns from a series per currency, all starting on the same day."""
+    rows = [
+        (day("2020-01-01") + dt.timedelta(n), code, value, value, 0.25)
+        for code, values in series.items()
+        for n, value in enumerate(values)
+    ]
+    columns = "asof_dt date, currency string, spot_return double, total_return double, carry double"
+    return frame(spark, columns, rows)
+
+
 def rate(date: dt.date | None, currency: str, tenor_days: int, units: float | None) -> tuple:
     """A consistent rate table row from a value in units per USD."""
     inverted = currency in USD_PER_UNIT_CURRENCIES and units
@@ -186,7 +197,7 @@ def _files() -> list[tuple]:
         ),
         (
             "points",
-            "﻿ Date ,JPY , EUR\r\n01/02/2024,-1.2,.004\r\n\r\n2023-12-29,-1.1,5e-3\r\n",
+            "\ufeff Date ,JPY , EUR\r\n01/02/2024,-1.2,.004\r\n\r\n2023-12-29,-1.1,5e-3\r\n",
         ),
         ("points", "Date,EUR,,EUR,JPY,CHF\n2023-12-28,1,2,+0.005,-1.\n2024-01-03,1,2,3,4,5,6\n \n"),
         ("spot", "Date,EUR,JPY\n2024-01-03,1.26,99\n2024-01-03,1.27,100\n2024-01-04,1.3,100\r"),

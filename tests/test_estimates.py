@@ -1,12 +1,11 @@
 """Sketch-based results against the true numbers, and blocked results against unblocked ones."""
 
-import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
-from tenorlake.analytics import comovement, sql
+from tenorlake.analytics import comovement, proxies, sql
 from tenorlake.analytics.queries import approx_return_quantiles
 from tenorlake.plans.queries import returns_with_carry
 from tenorlake.portfolio.pnl import value_at_risk
@@ -17,7 +16,7 @@ from tenorlake.sources.inputs import read_input
 from tenorlake.sql_parts import RETURNS
 from tenorlake.tables import FORWARD_POSITIONS
 from tests.comparison import assert_matches_sql, run_sql
-from tests.sample_tables import day, frame
+from tests.sample_tables import made_up_returns
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -54,7 +53,7 @@ def test_feed_coverage_is_within_five_percent(spark, data_dir):
     [
         (comovement.correlations, sql.RETURN_CORRELATION_MATRIX_SQL),
         (comovement.find_blocs, sql.CURRENCY_BLOCS_SQL),
-        (comovement.find_proxies, sql.APPROX_PROXY_CURRENCIES_SQL),
+        (proxies.find_proxies, sql.APPROX_PROXY_CURRENCIES_SQL),
     ],
     ids=["correlations", "blocs", "proxies"],
 )
@@ -71,13 +70,46 @@ def test_books_split_over_batches_have_the_same_value_at_risk(spark, data_dir):
 
 def test_correlation_is_precise_where_common_days_lie_far_from_the_rest(spark):
     rng = np.random.default_rng(0)
-    a = np.concatenate([np.zeros(100), 50 + 1e-6 * rng.standard_normal(30)])
+    a = np.concatenate([50 + 1e-6 * rng.standard_normal(30), np.zeros(100)])
     b = rng.standard_normal(30)
-    rows = [
-        (day("2023-01-01") - dt.timedelta(back), code, value)
-        for code, values in (("A", a), ("B", b))
-        for back, value in enumerate(values[::-1])
-    ]
-    returns = frame(spark, "asof_dt date, currency string, total_return double", rows)
-    (pair,) = comovement.correlations(returns).collect()
-    assert pair.correlation == pytest.approx(np.corrcoef(a[100:], b)[0, 1], abs=1e-10)
+    (pair,) = comovement.correlations(made_up_returns(spark, {"A": a, "B": b})).collect()
+    assert pair.correlation == pytest.approx(np.corrcoef(a[:30], b)[0, 1], abs=1e-10)
+
+
+def test_a_bloc_holds_currencies_that_are_linked_only_through_others(spark):
+    rng = np.random.default_rng(1)
+    noise = rng.standard_normal((40, 2_000))
+    codes = [f"C{n:02d}" for n in rng.permutation(30)]
+    # Neighbours share six of their seven shocks, and the next ones only five.
+    chain = {code: noise[n : n + 7].sum(axis=0) for n, code in enumerate(codes)}
+    returns = made_up_returns(spark, chain | {"MIRROR": -chain["C00"]})
+    expected = [(code, "C00", 30, 1 if code in (codes[0], codes[-1]) else 2) for code in codes]
+    for block_size in (4, 100):
+        found = comovement.find_blocs(returns, block_size=block_size).collect()
+        assert sorted(found) == [*sorted(expected), ("MIRROR", "MIRROR", 1, 0)]
+
+
+@pytest.mark.parametrize("own_noise, searched_exactly", [(0.3, False), (30.0, True)])
+def test_proxies_of_a_large_universe(spark, monkeypatch, own_noise, searched_exactly):
+    rng = np.random.default_rng(2)
+    # A third of the currencies are pegged to one another, and the rest form small blocs.
+    moves = rng.standard_normal((40, 80)).repeat(10, axis=0)
+    moves = np.vstack([moves + own_noise * rng.standard_normal(moves.shape), moves[[0] * 200]])
+    centred = moves - moves.mean(axis=1, keepdims=True)
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    cosines = units @ units.T - 2 * np.eye(len(units))
+    best_possible = -np.sort(-cosines, axis=1)
+
+    exact_searches, search = [], proxies._search_exactly
+    monkeypatch.setattr(
+        proxies, "_search_exactly", lambda *args: exact_searches.append(args) or search(*args)
+    )
+    returns = made_up_returns(spark, {str(n): values for n, values in enumerate(moves)})
+    found = proxies.find_proxies(returns, block_size=18).toPandas()
+    currency, proxy = found["currency"].astype(int), found["proxy"].astype(int)
+
+    assert bool(exact_searches) == searched_exactly
+    assert len(found.drop_duplicates(["currency", "proxy"])) == len(found) == 3 * len(moves)
+    np.testing.assert_allclose(found["similarity"], cosines[currency, proxy], atol=1e-9)
+    shortfall = best_possible[currency, found["proxy_rank"] - 1] - found["similarity"]
+    assert (shortfall <= 0.01).mean() >= 0.93

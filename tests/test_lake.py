@@ -103,6 +103,15 @@ def test_append_keeps_the_stored_files(spark, table):
     assert table.last_date() == NEWER
 
 
+def test_many_appends_are_gathered_into_few_files(spark, table, monkeypatch):
+    monkeypatch.setattr("tenorlake.sources.lake.MAX_APPENDS", 3)
+    added = [(NEWER, code, 1.0) for code in "ABC"]
+    for row in added:
+        table.append(frame(spark, QUOTES, [row]))
+    assert len(table.read(start=NEW).inputFiles()) == 2
+    assert rows_of(table.read()) == STORED + added
+
+
 def test_fold_adds_up_once_per_run(spark, lake, table):
     def add(rows):
         return rows.groupBy(*KEY).agg(F.sum("rate").alias("rate"))

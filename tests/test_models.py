@@ -1,6 +1,5 @@
 """Fitted models against brute force, the laws that define them, or data held out from them."""
 
-import datetime as dt
 import math
 
 import numpy as np
@@ -21,7 +20,7 @@ from tenorlake.sources.sql import CLEAN_FEED_QUOTES_SQL
 from tenorlake.sql_parts import RETURNS_WITH_CARRY, VALID_RATES
 from tenorlake.tables import EXCHANGE_RATE, FORWARD_POSITIONS, QUOTE_FEED, QUOTE_REVIEWS, RATE_KEY
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.sample_tables import day, frame, rate
+from tests.sample_tables import day, frame, made_up_returns, rate
 
 
 @pytest.fixture
@@ -29,16 +28,6 @@ def history(data_dir) -> pd.DataFrame:
     return run_sql(RETURNS_WITH_CARRY, data_dir).to_pandas().sort_values("asof_dt")
 
 
-def made_up_returns(spark, series: dict[str, np.ndarray]):
-    rows = [
-        (day("2020-01-01") + dt.timedelta(n), code, value, value, 0.25)
-        for code, values in series.items()
-        for n, value in enumerate(values)
-    ]
-    columns = "asof_dt date, currency string, spot_return double, total_return double, carry double"
-    return frame(spark, columns, rows)
-
-
 def test_garch_finds_the_best_pair_of_the_whole_grid(spark, data_dir, history):
     alphas, betas = np.array([(a, b) for a in range(100) for b in range(100 - a)]).T / 100
     fits = {row.currency: row for row in queries.garch_volatility(spark, data_dir).collect()}
@@ -53,6 +42,7 @@ def test_garch_finds_the_best_pair_of_the_whole_grid(spark, data_dir, history):
             variance = (1 - alphas - betas) * long_run + alphas * square + betas * variance
         fit = fits.pop(currency)
         (pair,) = np.flatnonzero((alphas == fit.alpha) & (betas == fit.beta))
+        assert fit.alpha + fit.beta <= 0.99
         assert (fit.days, fit.long_run_variance) == (len(squares), pytest.approx(long_run))
         assert [fit.log_likelihood, likelihood[pair]] == pytest.approx([likelihood.max()] * 2)
         assert fit.next_volatility == pytest.approx(math.sqrt(260 * variance[pair]))

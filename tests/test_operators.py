@@ -31,6 +31,14 @@ def test_date_bounds_are_inclusive_and_exclude_undated_rows(spark):
     assert selection.within_dates(rows, WEDNESDAY, pd.Timestamp("2024-01-03")).count() == 1
 
 
+def test_membership_in_a_set_of_dates(spark):
+    dates = [day("1970-01-01") + dt.timedelta(days) for days in range(-300, 300)]
+    chosen = set(random.Random(0).sample(dates[50:350] + dates[450:550], 150))
+    rows = frame(spark, "asof_dt date", zip([*dates, None]))
+    found = dict(rows.select("asof_dt", selection.is_on_dates(chosen)).collect())
+    assert found == {date: date in chosen for date in [*dates, None]}
+
+
 @pytest.mark.parametrize(
     "codes, count", [(None, 5), ([], 0), (["jpy"], 0), ("JPY", 2), ({"MXN"}, 3)]
 )
@@ -131,7 +139,6 @@ def test_preceding_value_does_not_depend_on_the_slices(spark, slice_minutes):
     rng, start = random.Random(2), moment("1969-12-31 23:00")
     times = [start + dt.timedelta(seconds=30 * rng.randrange(300)) for _ in range(300)]
     events = [(rng.choice("ab"), at, n, rng.random() < 0.2) for n, at in enumerate(times)]
-    ]
     expected, latest = {}, {}
     for key, _, number, counts in sorted(events):
         expected[number] = latest.get(key)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tenorlake import catalog, runtime
+from tenorlake.storage import Folder
 
 QUERIES = catalog.all_queries()
 
@@ -68,3 +69,12 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path):
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = runtime.materialize(session.range(3)).inputFiles()
     assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
+
+
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope(spark):
+        files = [rows.inputFiles()[0] for rows in runtime.materialize_all(kept, kept)]
+        assert all(Folder(spark, path).exists() for path in files)
+    assert not any(Folder(spark, path).exists() for path in files)
+    assert kept.count() == 3

@@ -1,6 +1,7 @@
 """Each stream gives the batch result whatever the arrival order, the batching and the stops."""
 
 import functools
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -38,6 +39,8 @@ def deliver(spark, lake, tmp_path):
         inbox.mkdir()
         for part, stop in enumerate(stops):
             pq.write_table(arrow_table(spec, rows[part :: len(stops)]), inbox / f"{part}.parquet")
+            # Each file looks a year older than the one before, as a restored backup would.
+            os.utime(inbox / f"{part}.parquet", (0, (50 - part) * 365 * 86_400))
             arrivals = stream_parquet(spark, str(inbox), spec)
             with stopped_before_commit(stop):
                 drain(lake, "test", arrivals, handle)
