@@ -15,7 +15,8 @@ from tenorlake.plans import jobs
 from tenorlake.quality.spot import build_filled_spot
 from tenorlake.runtime import get_session
 from tenorlake.sources.inputs import stream_parquet
-from tenorlake.sources.lake import PERIOD_DIVISORS, Lake
+from tenorlake.sources.lake import Lake
+from tenorlake.sources.layout import PERIOD_DIVISORS
 from tenorlake.sources.migration import import_parquet
 from tenorlake.streaming.alerts import apply_alerts
 from tenorlake.streaming.daily import apply_corrections, apply_feed, apply_files

@@ -1,25 +1,16 @@
 """Keyed Parquet tables that can be merged into safely.
 
-Overwriting Parquet in place deletes the old files before the new ones are there, so a job that
-stops in between loses rows. Here nothing is overwritten. Spark writes the partitions that change
-into a new folder, and one small file then says which folders make up the table::
-
-    <table>/data/<write id>/lake_period=202401/part-*.parquet
-    <table>/_versions/0000000007.json
-
-Until that file appears, readers see the table as it was. Partitions that a batch does not touch
-are neither read nor written.
+A merge is an anti-join of the stored rows with the batch, over just the date partitions that the
+batch touches. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
 """
 
 import dataclasses
 import datetime as dt
-import json
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.operators.keyed import check_key, collapse_copies, keep_last, without_keys
@@ -32,62 +23,16 @@ from tenorlake.operators.selection import (
     within_dates,
 )
 from tenorlake.runtime import run_together
+from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Version, Written
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A partition is labelled yyyy, yyyymm or yyyymmdd: the number yyyymmdd divided by these.
-PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
-UNDATED = 0
-_LABEL = "lake_period"
-
-# Stands in place of a write id for rows that are still in the data the table was started from.
-_BASE = "base"
-
 # A partition that has been appended to this often is rewritten as one, to keep its files few.
 MAX_APPENDS = 128
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table first. Nothing was stored, and the job can be run again."""
-
-
-@dataclasses.dataclass(frozen=True)
-class _Version:
-    """One state of a table. Number 0 is a table that does not exist yet."""
-
-    number: int
-    columns: str
-    dated_by: str | None
-    period: str
-    partitions: dict[int, list[str]] = dataclasses.field(default_factory=dict)
-    base: str | None = None
-    run_id: str | None = None
-
-    def label_of(self, date: dt.date) -> int:
-        return (date.year * 10_000 + date.month * 100 + date.day) // PERIOD_DIVISORS[self.period]
-
-    def label_column(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        date = f"`{self.dated_by}`"
-        number = f"year({date}) * 10000L + month({date}) * 100 + day({date})"
-        return F.expr(f"nvl(({number}) DIV {PERIOD_DIVISORS[self.period]}, {UNDATED})")
-
-    def holds_any(self, labels: Collection[int]) -> bool:
-        return not self.partitions.keys().isdisjoint(labels)
-
-
-@dataclasses.dataclass(frozen=True)
-class _Written:
-    """Rows that are on disk but not yet part of the table."""
-
-    write_id: str
-    labels: frozenset[int]
-    rows: DataFrame
-
-
 class Table:
     """One table of a lake. Each write is atomic and creates the table if it is absent."""
 
@@ -106,31 +51,31 @@ class Table:
         self.spec = spec
         self.period = period
         self.run_id = run_id
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._files = TableFiles(spark, path)
 
     def exists(self) -> bool:
-        return self._versions.last_name("*.json") is not None
+        return self._files.latest() is not None
 
     def read(self, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
         """The rows stored now, optionally only those within inclusive date bounds."""
         version = self._existing()
         if start is None and end is None:
-            return self._scan(version, version.partitions)
+            return self._files.scan(version, version.partitions)
         first = version.label_of(as_date(start) or dt.date.min)
         last = version.label_of(as_date(end) or dt.date.max)
         labels = [label for label in version.partitions if first <= label <= last]
-        return within_dates(self._scan(version, labels), start, end, version.dated_by)
+        return within_dates(self._files.scan(version, labels), start, end, version.dated_by)
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
         """The rows stored now on any of ``dates``."""
         version = self._existing()
-        rows = self._scan(version, {version.label_of(date) for date in dates})
+        rows = self._files.scan(version, {version.label_of(date) for date in dates})
         return rows.where(is_on_dates(dates, version.dated_by))
 
     def last_date(self) -> dt.date | None:
         """The latest stored date, from the latest partition; ``None`` if there is no dated row."""
         version = self._current()
-        rows = self._scan(version, sorted(version.partitions)[-1:])
+        rows = self._files.scan(version, sorted(version.partitions)[-1:])
         return rows.agg(F.max(version.dated_by).cast("date")).first()[0]
 
     def start_from(self, path: str) -> None:
@@ -149,7 +94,7 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         version = self._current()
         if not self._done_before(version):
-            self._publish(_with_writes(version, version.partitions, [self._write(version, rows)]))
+            self._publish(version.changed(version.partitions, [self._files.write(version, rows)]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without comparing them with stored ones."""
@@ -160,10 +105,10 @@ class Table:
     def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write ``rows`` and yield them, but append them only if the block succeeds."""
         version = self._current()
-        written = self._write(version, rows)
+        written = self._files.write(version, rows)
         yield written.rows
         if not self._done_before(version):
-            version = self._indexed(version)
+            version = self._files.with_base_listed(version)
             crowded = [key for key, ids in version.partitions.items() if len(ids) >= MAX_APPENDS]
             self._commit(version, crowded, written, keep=lambda stored: stored)
 
@@ -193,7 +138,9 @@ class Table:
         if self._done_before(version):
             return rows
         written, version = run_together(
-            self.spark, lambda: self._write(version, rows), lambda: self._indexed(version)
+            self.spark,
+            lambda: self._files.write(version, rows),
+            lambda: self._files.with_base_listed(version),
         )
         labels, outdated = set(written.labels), written.rows.select(*key)
         if self.spec.dated_by != version.dated_by and labels:
@@ -207,11 +154,11 @@ class Table:
 
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
         """Make ``rows`` the whole content of ``dates``; rows of other dates are ignored."""
-        version = self._current()
+        version = self._files.with_base_listed(self._current())
         if not self._done_before(version):
             replaced = is_on_dates(dates, version.dated_by)
-            written = self._write(version, rows.where(replaced))
-            version, labels = self._indexed(version), set(map(version.label_of, dates))
+            written = self._files.write(version, rows.where(replaced))
+            labels = set(map(version.label_of, dates))
             self._commit(version, labels, written, keep=lambda stored: stored.where(~replaced))
 
     def fold(
@@ -224,128 +171,51 @@ class Table:
 
         Returns what is now stored for every ``group`` (by default every key) that ``rows`` touch.
         """
-        version = self._indexed(self._current())
-        batch = self._write(version, reduce(rows))
+        version = self._files.with_base_listed(self._current())
+        batch = self._files.write(version, reduce(rows))
         if not version.holds_any(batch.labels):
             self._commit(version, [], batch)
             return batch.rows
-        stored = self._scan(version, batch.labels)
+        stored = self._files.scan(version, batch.labels)
         if not self._done_before(version):
-            combined = self._write(version, reduce(stored.unionByName(batch.rows)))
+            combined = self._files.write(version, reduce(stored.unionByName(batch.rows)))
             self._commit(version, batch.labels, combined)
             stored = combined.rows
         return stored.join(batch.rows, list(group or self.spec.key), "left_semi")
 
-    def retired_folders(self) -> list[str]:
-        """Folders that the current version does not use.
-
-        The library leaves them alone, as running queries may still be reading them. They can be
-        removed while nothing writes to the table.
-        """
-        partitions = self._current().partitions
-        return [
-            self._folder(write_id, label)
-            for write_id in Folder(self.spark, f"{self.path}/data").names("*")
-            for label in sorted(self._labels_in(write_id))
-            if write_id not in partitions.get(label, ())
-        ]
-
-    def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version(0, self.spec.columns, self.spec.dated_by, self.period)
-        fields = json.loads(self._versions.read_text(name))
-        fields["partitions"] = {int(label): ids for label, ids in fields["partitions"].items()}
-        return _Version(**fields)
+    def _current(self) -> Version:
+        absent = Version(0, self.spec.columns, self.spec.dated_by, self.period)
+        return self._files.latest() or absent
 
-    def _existing(self) -> _Version:
+    def _existing(self) -> Version:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _done_before(self, version: _Version) -> bool:
+    def _done_before(self, version: Version) -> bool:
         done = self.run_id is not None and self.run_id == version.run_id
         if done:
             log.info("run %s has written %s already", self.run_id, self.path)
         return done
 
-    def _folder(self, write_id: str, label: int) -> str:
-        return f"{self.path}/data/{write_id}/{_LABEL}={label}"
-
-    def _labels_in(self, write_id: str) -> frozenset[int]:
-        names = Folder(self.spark, f"{self.path}/data/{write_id}").names(f"{_LABEL}=*")
-        return frozenset(int(name.removeprefix(f"{_LABEL}=")) for name in names)
-
-    def _load(self, version: _Version, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(version.columns).parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _indexed(self, version: _Version) -> _Version:
-        """The version with its base's periods listed, which is put off until the first write."""
-        if version.base is None or version.partitions:
-            return version
-        base = self._load(version, [version.base])
-        labels = base.select(version.label_column()).distinct().collect()
-        return dataclasses.replace(version, partitions={label: [_BASE] for (label,) in labels})
-
-    def _scan(self, version: _Version, labels: Iterable[int]) -> DataFrame:
-        """The rows with these labels, or the whole base while its periods are not listed."""
-        if version.base is not None and not version.partitions:
-            return self._load(version, [version.base])
-        parts = [(part, label) for label in labels for part in version.partitions.get(label, ())]
-        rows = self._load(version, [self._folder(*part) for part in parts if part[0] != _BASE])
-        inherited = [label for write_id, label in parts if write_id == _BASE]
-        if not inherited:
-            return rows
-        base = self._load(version, [version.base])
-        return rows.unionByName(base.where(version.label_column().isin(inherited)))
-
-    def _write(self, version: _Version, rows: DataFrame) -> _Written:
-        write_id = uuid.uuid4().hex
-        labelled = conform(rows, version.columns).withColumn(_LABEL, version.label_column())
-        if version.dated_by is not None:
-            # Rebalancing gathers small periods into few files and splits large ones over many
-            # tasks. Sorting lets date filters skip row groups.
-            labelled = labelled.hint("rebalance", _LABEL)
-            labelled = labelled.sortWithinPartitions(_LABEL, version.dated_by)
-        labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/data/{write_id}")
-        labels = self._labels_in(write_id)
-        folders = [self._folder(write_id, label) for label in sorted(labels)]
-        return _Written(write_id, labels, self._load(version, folders))
-
     def _commit(
         self,
-        version: _Version,
+        version: Version,
         labels: Collection[int],
-        written: _Written,
+        written: Written,
         keep: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Add ``written``, and of the rows stored under ``labels`` retain what ``keep`` selects."""
         writes = [written]
         if keep is not None and version.holds_any(labels):
-            writes.append(self._write(version, keep(self._scan(version, labels))))
+            writes.append(self._files.write(version, keep(self._files.scan(version, labels))))
         if labels or written.labels or not version.number:
-            self._publish(_with_writes(version, labels, writes))
-
-    def _publish(self, version: _Version) -> None:
-        version = dataclasses.replace(version, number=version.number + 1, run_id=self.run_id)
-        try:
-            self._versions.publish_text(
-                f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version))
-            )
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"another job changed {self.path}") from error
-        log.info("%s is at version %d", self.path, version.number)
-
+            self._publish(version.changed(labels, writes))
 
-def _with_writes(version: _Version, cleared: Collection[int], writes: list[_Written]) -> _Version:
-    partitions = {label: ids for label, ids in version.partitions.items() if label not in cleared}
-    for written in writes:
-        for label in written.labels:
-            partitions[label] = [*partitions.get(label, ()), written.write_id]
-    base = version.base if any(_BASE in ids for ids in partitions.values()) else None
-    return dataclasses.replace(version, partitions=partitions, base=base)
+    def _publish(self, changed: Version) -> None:
+        self._files.publish(changed, self.run_id)
+        log.info("%s is at version %d", self.path, changed.number + 1)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -373,13 +243,17 @@ class Lake:
         return self.table(spec).read(start, end)
 
     def retired_folders(self) -> list[str]:
-        """:meth:`Table.retired_folders` of every table in the lake."""
-        tables = [
-            self.table(TableSpec(name, zone, columns="", key=()))
+        """Data folders that no table's current version uses.
+
+        The library leaves them alone, as running queries may still be reading them. They can be
+        removed while nothing writes to the lake.
+        """
+        return [
+            folder
             for zone in Folder(self.spark, self.root).names("*")
             for name in Folder(self.spark, f"{self.root}/{zone}").names("*")
+            for folder in TableFiles(self.spark, f"{self.root}/{zone}/{name}").retired_folders()
         ]
-        return [folder for table in tables if table.exists() for folder in table.retired_folders()]
 
     def for_run(self, run_id: str) -> "Lake":
         return dataclasses.replace(self, run_id=run_id)
@@ -398,6 +272,8 @@ def upsert(
     date column of the key, if there is one. See :meth:`Table.upsert` for the rules.
     """
     check_key(batch, key)
+    if TableFiles(batch.sparkSession, path).holds_other_data():
+        raise FileExistsError(f"{path} holds other data; adopt it with Table.start_from")
     types = dict(batch.dtypes)
     spec = TableSpec(
         name=path,

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import parse_date, parse_number
 from tenorlake.operators.keyed import keep_last
-from tenorlake.operators.reshape import unpivot_currencies
 from tenorlake.tables import PANEL_KEY
 
+_NO_CURRENCY = ("Date", "")
+
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text column ``Date`` and a double column for each currency in the header.
@@ -17,23 +18,14 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     A folder may hold several parts of one file. A part with another header fails the job, since
     its columns would otherwise be taken for the wrong currencies.
     """
-    text = spark.read.csv(path)
-    header = [(field or "").strip() for field in text.first() or ()]
-    if "Date" not in header:
-        raise ValueError(f"{path} has no Date column")
-    date = text[header.index("Date")]
-    same_header = F.expr("transform(array(*), field -> trim(nvl(field, '')))") == F.lit(header)
-    is_data = (
-        F.when(~F.trim(date).eqNullSafe("Date"), True)
-        .when(same_header, False)
-        .otherwise(F.raise_error(f"the parts of {path} have different headers"))
+    lines, header = _data_lines(spark, path)
+    currencies = {index: name for index, name in enumerate(header) if name not in _NO_CURRENCY}
+    # Parsing the fields as one array keeps the plan small however many currencies there are.
+    return (
+        lines.withColumn("quotes", F.transform("fields", parse_number))
+        .selectExpr("Date", *[f"quotes[{index}]" for index in currencies])
+        .toDF("Date", *currencies.values())
     )
-    quotes = [
-        parse_number(text[index]).alias(name)
-        for index, name in enumerate(header)
-        if name not in ("Date", "")
-    ]
-    return text.where(is_data).select(date.alias("Date"), *quotes)
 
 
 def standardize_dates(
@@ -58,7 +50,27 @@ def read_quotes_csv(
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    wide = read_wide_csv(spark, path).withColumn("_position", position)
-    dated = standardize_dates(wide, formats=date_formats).drop("Date").dropna(subset="asof_dt")
-    cells = unpivot_currencies(dated, value, ids=("asof_dt", "_position"))
-    return keep_last(cells, PANEL_KEY, ["_position"]).drop("_position")
+    lines, header = _data_lines(spark, path)
+    headings = F.split(F.lit("\n".join(header)), "\n").alias("currency")
+    cells = (
+        standardize_dates(lines.withColumn("position", position), formats=date_formats)
+        .where("asof_dt IS NOT NULL")
+        .select("asof_dt", "position", F.inline(F.arrays_zip(headings, "fields")))
+        .where(f"currency NOT IN {_NO_CURRENCY}")
+        .select(*PANEL_KEY, "position", parse_number("fields").alias(value))
+    )
+    return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
+
+
+def _data_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The ``Date`` text and all ``fields`` of each line after the header, and the header."""
+    lines = spark.read.csv(path).selectExpr("transform(array(*), x -> trim(nvl(x, ''))) AS fields")
+    (header,) = lines.first() or ([],)
+    if "Date" not in header:
+        raise ValueError(f"{path} has no Date column")
+    is_data = (
+        F.when(F.col("Date") != "Date", True)
+        .when(F.array_join("fields", ",") == ",".join(header), False)
+        .otherwise(F.raise_error(f"the parts of {path} have different headers"))
+    )
+    return lines.withColumn("Date", F.get("fields", header.index("Date"))).where(is_data), header

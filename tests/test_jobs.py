@@ -95,7 +95,7 @@ def test_catching_up_in_steps_equals_a_full_build(spark, lake, awkward_dir):
         assert jobs.catch_up_returns(lake).count() > 0
     assert jobs.catch_up_returns(lake).count() == 0
     assert_matches_sql(lake.read(FX_RETURN), sql.BUILD_FX_RETURNS_SQL, awkward_dir)
-    assert lake.table(FX_RETURN).retired_folders() == []
+    assert not any(FX_RETURN.name in folder for folder in lake.retired_folders())
 
 
 def test_only_a_warmed_up_window_has_returns_on_its_first_date(stored, awkward_dir):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorlake import Lake, upsert
-from tenorlake.sources.lake import ConcurrentWriteError
+from tenorlake.sources.layout import ConcurrentWriteError
 from tenorlake.sources.migration import import_parquet
 from tenorlake.tables import TableSpec
 from tests.faults import stopped_before_commit
@@ -157,6 +157,13 @@ def test_invalid_batches_are_refused(spark, tmp_path):
         upsert(batch.withColumn("note", F.lit("")), path, KEY)
 
 
+def test_upsert_refuses_a_folder_of_plain_parquet_instead_of_ignoring_its_rows(spark, tmp_path):
+    batch, path = frame(spark, QUOTES, STORED), str(tmp_path / "plain")
+    batch.write.parquet(path)
+    with pytest.raises(FileExistsError, match="other data"):
+        upsert(batch, path, KEY)
+
+
 def test_upsert_works_for_a_table_without_dates(spark, tmp_path):
     columns = "code string, size int"
     upsert(frame(spark, columns, [("a", 1), ("b", 2)]), str(tmp_path), ["code"])
