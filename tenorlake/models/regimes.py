@@ -14,6 +14,10 @@ from tenorlake.conventions import MIN_VOLATILITY
 # A bad quote counts as no more than this many typical moves, so it cannot pass for a crisis.
 _MAX_MOVE = 8.0
 
+# The most extreme dates on either side count alike. Otherwise the model spends its second state
+# on single wild days and not on lasting stress.
+_TAIL_SHARE = 0.1
+
 _MIN_TURBULENCE = 0.05
 _MIN_SPREAD = 0.05
 _MAX_STEPS = 200
@@ -59,6 +63,8 @@ def _stress_probabilities(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The states share one variance, so a more turbulent day is always more likely to be stressed.
     """
     seen = ~np.isnan(levels)
+    if seen.any():
+        levels = np.clip(levels, *np.quantile(levels[seen], [_TAIL_SHARE, 1 - _TAIL_SHARE]))
     if not seen.any() or np.ptp(levels[seen]) < _MIN_SPREAD:
         return np.zeros(len(levels)), np.zeros(len(levels))
     variance = max(levels[seen].var(), _MIN_SPREAD**2)

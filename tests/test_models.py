@@ -197,6 +197,16 @@ def test_regimes_recover_a_planted_crisis_and_ignore_a_bad_quote(spark):
     assert found["regime"][20] == "calm" and set(found["currencies"]) == {8}
 
 
+def test_single_wild_days_are_no_regime_but_a_rare_crisis_is(spark):
+    rng = np.random.default_rng(4)
+    crisis = np.arange(800) // 50 == 9
+    scale = np.where(np.arange(800) % 40 == 15, 6, 1 + 1.5 * crisis)
+    series = {f"C{n}": rng.normal(0, 0.005, 800) * scale for n in range(8)}
+    found = label_regimes(made_up_returns(spark, series)).orderBy("asof_dt").toPandas()
+    stressed = found["regime"] == "stressed"
+    assert stressed[crisis].mean() >= 0.9 and stressed[~crisis].mean() <= 0.02
+
+
 def test_every_return_date_gets_a_regime(spark, data_dir, history):
     found = queries.market_regimes(spark, data_dir).toPandas()
     assert sorted(found["asof_dt"]) == sorted(set(history["asof_dt"]))
