@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
 from tenorlake.functions.imm import imm_date
-from tenorlake.functions.numeric import is_price
 from tenorlake.functions.pricing import carry
-from tenorlake.operators.selection import HAS_PANEL_KEY, of_currencies
+from tenorlake.operators.selection import curve_points, of_currencies
 from tenorlake.plans.carry import spot_and_forward
 from tenorlake.tables import PANEL_KEY
 
 
-def curve_points(rates: DataFrame) -> DataFrame:
-    """The dated rates with a tenor of zero or more and a positive finite value."""
-    return rates.where(f"{HAS_PANEL_KEY} AND tenor_days >= 0").where(is_price("units_per_usd"))
-
-
 def _along_curve(tenor: str) -> WindowSpec:
     return Window.partitionBy(*PANEL_KEY).orderBy(tenor)
 
@@ -63,19 +57,17 @@ def forwards_to_imm(rates: DataFrame) -> DataFrame:
         .where("spot IS NOT NULL")
         .where("near_days < days_to_imm AND (days_to_imm <= far_days OR is_last)")
     )
-    return spanning.selectExpr(
-        *PANEL_KEY,
-        "imm_dt",
-        "days_to_imm",
-        "far * pow(far / near, (days_to_imm - far_days) / (far_days - near_days)) AS imm_forward",
-        "spot",
-    ).withColumn("imm_carry", carry("spot", "imm_forward", "days_to_imm")).drop("spot")
+    share = "(days_to_imm - far_days) / (far_days - near_days)"
+    return (
+        spanning.withColumn("imm_forward", F.expr(f"far * pow(far / near, {share})"))
+        .withColumn("imm_carry", carry("spot", "imm_forward", "days_to_imm"))
+        .select(*PANEL_KEY, "imm_dt", "days_to_imm", "imm_forward", "imm_carry")
+    )
 
 
 def crosses(rates: DataFrame, bases: Sequence[str] = ("EUR", "GBP", "JPY")) -> DataFrame:
     """Spot, three-month forward and carry of every currency per unit of each base currency."""
-    points = curve_points(rates)
-    legs = spot_and_forward(points).where("spot IS NOT NULL")
+    legs = spot_and_forward(curve_points(rates)).where("spot IS NOT NULL")
     base_legs = of_currencies(legs, bases).selectExpr(
         "asof_dt", "currency AS base", "spot AS base_spot", "forward AS base_forward"
     )

@@ -147,7 +147,7 @@ def _with_slice(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+    return function.__doc__.splitlines()[0].split("; returns")[0].rstrip(".")
 
 
 def _load(job: Callable, spec: TableSpec, lake: Lake, path: str) -> None:

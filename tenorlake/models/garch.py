@@ -8,9 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.conventions import MIN_VARIANCE, TRADING_DAYS_PER_YEAR
+from tenorlake.conventions import MAX_DAILY_RETURN, MIN_VARIANCE, TRADING_DAYS_PER_YEAR
 from tenorlake.functions.numeric import clip
-from tenorlake.models.regression import MAX_DAILY_RETURN
 from tenorlake.operators.matrix import pack_series
 from tenorlake.runtime import spread
 

@@ -16,13 +16,17 @@ Estimates use later days. They repair history and are not forecasts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.analytics.curves import curve_points
 from tenorlake.conventions import MIN_VARIANCE, SPOT_DAYS, TENOR_DAYS
 from tenorlake.functions.pricing import units_per_usd
-from tenorlake.operators.calendar import by_currency_in_date_order, join_calendar, observed_calendar
-from tenorlake.operators.selection import of_tenors, within_dates
+from tenorlake.operators.calendar import (
+    by_currency_in_date_order,
+    fill_forward,
+    join_calendar,
+    observed_calendar,
+)
+from tenorlake.operators.selection import curve_points, of_tenors, within_dates
 from tenorlake.operators.series import interpolated, with_local_median
-from tenorlake.quality.spot import OUTLIER_DEVIATION, carry_forward
+from tenorlake.quality.spot import OUTLIER_DEVIATION
 from tenorlake.runtime import materialize
 from tenorlake.tables import PANEL_KEY
 
@@ -83,7 +87,7 @@ def _daily_grid(rates: DataFrame) -> DataFrame:
         *[F.expr(f"bool_or(tenor_days = {d}) AS quoted_{d}") for d in lengths],
         *[F.expr(f"max(if(tenor_days = {d} AND {sound}, log, NULL)) AS log_{d}") for d in lengths],
     )
-    grid = carry_forward(curves, observed_calendar(rates)).selectExpr(
+    grid = fill_forward(curves, observed_calendar(rates)).selectExpr(
         *PANEL_KEY,
         "day_no",
         *[f"age = 0 AND quoted_{d} AS quoted_{d}" for d in lengths],

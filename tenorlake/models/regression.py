@@ -4,12 +4,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.analytics.curves import curve_points
-from tenorlake.conventions import MIN_VARIANCE, STANDARD_DAYS, TRADING_DAYS_PER_YEAR
+from tenorlake.conventions import (
+    MAX_DAILY_RETURN,
+    MIN_VARIANCE,
+    STANDARD_DAYS,
+    TRADING_DAYS_PER_YEAR,
+)
 from tenorlake.functions.numeric import clip
 from tenorlake.models.linear import LinearModel
 from tenorlake.operators.calendar import by_currency_in_date_order
-from tenorlake.operators.selection import DateLike, as_date, within_dates
+from tenorlake.operators.selection import DateLike, as_date, curve_points, within_dates
 from tenorlake.plans.carry import spot_and_forward
 from tenorlake.runtime import materialize
 from tenorlake.sources.lake import Lake
@@ -18,9 +22,6 @@ from tenorlake.tables import PANEL_KEY
 FORECAST_MODEL = "return_forecast"
 FORECAST_FEATURES = ("daily_carry", "last_return", "month_mean")
 
-# Larger daily moves are mostly bad quotes, and would dominate a least-squares or likelihood fit.
-MAX_DAILY_RETURN = 0.05
-
 _MONTH_ROWS = 21
 
 

@@ -108,6 +108,22 @@ def join_prior_observation(rows: DataFrame, panel: DataFrame, columns: Sequence[
     return rows.join(prior, ["prev_dt", "currency"], "left")
 
 
+def fill_forward(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Repeat each row on the calendar dates up to its currency's next row.
+
+    Adds the ``source_dt`` that a row is from, and its ``age`` in calendar entries.
+    """
+    next_day_no = F.lead("day_no").over(by_currency_in_date_order())
+    repeated = (
+        join_calendar(rows, calendar)
+        .withColumn("next_day_no", next_day_no)
+        .withColumn("age", F.expr("explode(sequence(0, nvl(next_day_no - day_no - 1, 0)))"))
+        .withColumn("day_no", F.expr("day_no + age"))
+        .withColumnRenamed("asof_dt", "source_dt")
+    )
+    return repeated.join(F.broadcast(calendar), "day_no").drop("next_day_no")
+
+
 def _check_lag(n_days: int) -> None:
     if n_days < 1:
         raise ValueError(f"n_days must be at least 1, not {n_days}")

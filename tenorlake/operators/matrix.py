@@ -16,6 +16,7 @@ from tenorlake.runtime import spread
 
 # Twenty years of a block are about 20 MB as a dense matrix.
 BLOCK_SIZE = 512
+_MIN_BLOCK_SIZE = 32
 
 
 def pack_series(rows: DataFrame, value: str, *statistics: Column) -> DataFrame:
@@ -82,7 +83,9 @@ def map_tiles(
     the diagonal. Joining the panel to itself by date would instead shuffle a row per pair and day.
     ``packed`` is read twice, so it should be materialized.
     """
-    blocks = max(1, math.ceil(packed.count() / block_size))
+    currencies, cores = packed.count(), packed.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.isqrt(2 * cores), currencies // _MIN_BLOCK_SIZE)
+    blocks = max(1, math.ceil(currencies / block_size), to_fill_cores)
     tiles = packed.selectExpr(
         "*",
         f"pmod(xxhash64(currency), {blocks}) AS block",

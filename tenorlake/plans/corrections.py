@@ -1,9 +1,10 @@
 """What a batch of corrected rates does to the stored rates and to the returns built on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
+from tenorlake.functions.rules import first_unmet, meets_all
 from tenorlake.operators.calendar import join_calendar, number_days, paired_dates, shift_calendar
 from tenorlake.operators.keyed import keep_last, merge_rows
 from tenorlake.operators.selection import of_tenors, spot_rows, within_dates
@@ -14,7 +15,7 @@ from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 CORRECTION_ORDER = ("correction_id",)
 
-_HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in RATE_KEY)
+_KEY_RULES = {f"missing_{name}": f"{name} IS NOT NULL" for name in RATE_KEY}
 
 
 def corrected_rows(corrections: DataFrame) -> DataFrame:
@@ -23,13 +24,12 @@ def corrected_rows(corrections: DataFrame) -> DataFrame:
 
 
 def keyed_corrections(corrections: DataFrame) -> DataFrame:
-    return corrections.where(_HAS_KEY)
+    return corrections.where(meets_all(_KEY_RULES))
 
 
 def rejected_corrections(corrections: DataFrame) -> DataFrame:
     """Corrections that name no row because a key field is null, with a ``reason``."""
-    cases = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in RATE_KEY)
-    return corrections.where(f"NOT ({_HAS_KEY})").selectExpr("*", f"CASE {cases} END AS reason")
+    return corrections.withColumn("reason", first_unmet(_KEY_RULES)).where("reason IS NOT NULL")
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -115,11 +115,8 @@ def version_history(
         f"nvl(correction_id DIV {slice_size}, {-(2**63)}) AS slice",
     )
     in_slice = Window.partitionBy(*RATE_KEY, "slice").orderBy("correction_id")
-    repeats = (F.row_number().over(in_slice) > 1) & F.lag("rate").over(in_slice).eqNullSafe(
-        F.col("rate")
-    )
     changes = materialize(
-        entries.withColumn("repeats", repeats)
+        entries.withColumn("repeats", _repeats("rate", "rate", in_slice))
         .where("NOT repeats")
         .withColumn("place", F.row_number().over(in_slice))
         .withColumn("next_id", F.lead("correction_id").over(in_slice))
@@ -147,9 +144,7 @@ def _link_slices(changes: DataFrame) -> DataFrame:
     forwards = Window.partitionBy(*RATE_KEY).orderBy("slice")
     backwards = Window.partitionBy(*RATE_KEY).orderBy(F.desc("slice"))
     before = (Window.unboundedPreceding, -1)
-    repeats = (F.row_number().over(forwards) > 1) & F.lag("last_rate").over(forwards).eqNullSafe(
-        F.col("first_rate")
-    )
+    repeats = _repeats("first_rate", "last_rate", forwards)
     versions = F.sum(F.expr("entries - skipped")).over(forwards.rowsBetween(*before))
     opening_id = F.expr("if(skipped = 0, first_id, second_id)")
     return slices.withColumn("skipped", repeats.cast("int")).select(
@@ -159,3 +154,8 @@ def _link_slices(changes: DataFrame) -> DataFrame:
         F.coalesce(versions, F.lit(0)).alias("versions_before"),
         F.min(opening_id).over(backwards.rowsBetween(*before)).alias("next_slice_id"),
     )
+
+
+def _repeats(value: str, previous: str, order: WindowSpec) -> Column:
+    """Whether ``value`` equals ``previous`` on the row before, if there is one; nulls are equal."""
+    return (F.row_number().over(order) > 1) & F.lag(previous).over(order).eqNullSafe(F.col(value))

@@ -9,7 +9,7 @@ import datetime as dt
 from collections.abc import Collection
 
 from tenorlake.conventions import STANDARD_DAYS
-from tenorlake.operators.selection import Currencies, collect_dates
+from tenorlake.operators.selection import Currencies, add_days, collect_dates
 from tenorlake.plans.returns import panel_dates
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.readers import read_slice
@@ -19,11 +19,6 @@ from tenorlake.tables import EXCHANGE_RATE, FX_CARRY
 NEARBY_DAYS = 7
 
 
-def add_days(date: dt.date, days: int) -> dt.date:
-    """Date arithmetic that stops at the first and the last possible date."""
-    return dt.date.fromordinal(min(max(date.toordinal() + days, 1), dt.date.max.toordinal()))
-
-
 def calendar_between(
     lake: Lake,
     start: dt.date | None,

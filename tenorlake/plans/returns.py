@@ -14,6 +14,7 @@ from tenorlake.conventions import (
     forward_days,
 )
 from tenorlake.functions.pricing import carry_return, spot_return, tenor_label, tenor_trading_days
+from tenorlake.functions.rules import meets_all
 from tenorlake.operators.calendar import (
     by_currency_in_date_order,
     calendar_lag,
@@ -109,7 +110,7 @@ def with_returns(
 
 def drop_incomplete(returns: DataFrame) -> DataFrame:
     """Keep the rows of :func:`with_returns` with usable inputs and finite results."""
-    return returns.where(" AND ".join(RETURN_CONDITIONS.values()))
+    return returns.where(meets_all(RETURN_CONDITIONS))
 
 
 def with_year(rows: DataFrame) -> DataFrame:

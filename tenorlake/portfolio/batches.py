@@ -16,6 +16,7 @@ from tenorlake.runtime import spread
 
 # Twenty years of this many series are about 40 MB as a dense matrix.
 BATCH_HOLDINGS = 1_024
+_MIN_BATCH_HOLDINGS = 128
 
 
 def with_width(holdings: DataFrame) -> DataFrame:
@@ -31,13 +32,15 @@ def map_batches(
     schema: str,
     size: int = BATCH_HOLDINGS,
 ) -> DataFrame:
-    """Call ``process`` on batches of about ``size`` holdings ``book_id, currency, amount, width``.
+    """Call ``process`` on up to about ``size`` rows ``book_id, currency, amount, width``.
 
     It gets one row per currency, with its packed series, which is empty if there is none. A book
     wider than ``size`` is split over batches. Materialize ``holdings``, as it is read twice.
     """
+    count, cores = holdings.count(), holdings.sparkSession.sparkContext.defaultParallelism
+    batches = max(1, math.ceil(count / size), min(cores, count // _MIN_BATCH_HOLDINGS))
     part = f"pmod(xxhash64(currency), ceil(width / {size}))"
-    batch = f"pmod(xxhash64(book_id, {part}), {max(1, math.ceil(holdings.count() / size))})"
+    batch = f"pmod(xxhash64(book_id, {part}), {batches})"
     needs = holdings.groupBy("currency", F.expr(batch).alias("batch")).agg(
         F.expr("collect_list(struct(book_id, amount)) AS held")
     )

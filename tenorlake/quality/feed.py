@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.functions.clock import MICROS_PER_SECOND, clock_micros, clock_slice
+from tenorlake.functions.rules import meets_all
 from tenorlake.operators.ranking import exact_median
 from tenorlake.runtime import materialize
-from tenorlake.sources.feed import ACCEPTANCE_RULES, accepted_messages, clean_currency, is_accepted
+from tenorlake.sources.feed import ACCEPTANCE_RULES, accepted_messages, clean_currency
 
 # 2 ** 14 registers give a standard error of 0.8%, and count small sets almost exactly.
 _SKETCH_BITS = 14
@@ -14,7 +15,7 @@ _SKETCH_BITS = 14
 
 def score_sources(feed: DataFrame, sources: DataFrame, late_seconds: float = 60) -> DataFrame:
     """Volume, repeats, rejects, coverage and publishing delay of every known or quoting source."""
-    accepted = is_accepted()
+    accepted = meets_all(ACCEPTANCE_RULES)
     delay = (clock_micros("published_at") - clock_micros("quoted_at")) / MICROS_PER_SECOND
     messages = feed.groupBy(
         "source_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenorlake.functions.numeric import is_price
 from tenorlake.operators.calendar import (
     by_currency_in_date_order,
+    fill_forward,
     join_calendar,
     observed_calendar,
     shift_calendar,
@@ -76,28 +77,12 @@ def find_outliers(
     return judged.where(f"neighbours >= 3 AND abs(deviation) > {max_deviation}D").drop("neighbours")
 
 
-def carry_forward(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Repeat each row on the calendar dates up to its currency's next row.
-
-    Adds the ``source_dt`` that a row is from, and its ``age`` in calendar entries.
-    """
-    next_day_no = F.lead("day_no").over(by_currency_in_date_order())
-    repeated = (
-        join_calendar(rows, calendar)
-        .withColumn("next_day_no", next_day_no)
-        .withColumn("age", F.expr("explode(sequence(0, nvl(next_day_no - day_no - 1, 0)))"))
-        .withColumn("day_no", F.expr("day_no + age"))
-        .withColumnRenamed("asof_dt", "source_dt")
-    )
-    return repeated.join(F.broadcast(calendar), "day_no").drop("next_day_no")
-
-
 def fill_gaps(rates: DataFrame, max_age: int = 5) -> DataFrame:
     """A row per calendar date between a currency's first and last valid spot.
 
     A missing spot takes the last known one while that is at most ``max_age`` entries old.
     """
-    repeated = carry_forward(valid_spots(rates), observed_calendar(spot_rows(rates)))
+    repeated = fill_forward(valid_spots(rates), observed_calendar(spot_rows(rates)))
     return repeated.selectExpr(
         "asof_dt", "currency", f"if(age <= {max_age}, spot, NULL) AS spot", "source_dt", "age"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.numeric import is_finite, is_price
 from tenorlake.functions.pricing import tenor_label, units_per_usd
+from tenorlake.functions.rules import first_unmet
 from tenorlake.operators.calendar import DATE_BIT, DATE_STRETCH, calendar_lag, join_calendar
 from tenorlake.operators.keyed import without_keys
 from tenorlake.operators.selection import spot_rows
@@ -127,6 +128,5 @@ def explain_missing_returns(rates: DataFrame, carry: DataFrame) -> DataFrame:
         "bad_prior": RETURN_CONDITIONS["bad_prior"],
         "overflow": RETURN_CONDITIONS["overflow"],
     }
-    cases = " ".join(f"WHEN ({need}) IS NOT TRUE THEN '{name}'" for name, need in needs.items())
-    explained = with_returns(lagged).selectExpr(*PANEL_KEY, f"CASE {cases} END AS reason")
+    explained = with_returns(lagged).select(*PANEL_KEY, first_unmet(needs).alias("reason"))
     return explained.where("reason IS NOT NULL")

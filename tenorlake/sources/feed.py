@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.conventions import TENOR_DAYS
 from tenorlake.functions.pricing import tenor_calendar_days
+from tenorlake.functions.rules import first_unmet, meets_all
 
 # Messages are ordered by event time, never by arrival.
 MESSAGE_ORDER = ("quoted_at", "quote_id")
@@ -19,11 +20,6 @@ ACCEPTANCE_RULES = {
 }
 
 
-def is_accepted() -> Column:
-    """True for a usable message, false or null for any other."""
-    return F.expr(" AND ".join(f"({rule})" for rule in ACCEPTANCE_RULES.values()))
-
-
 def clean_currency() -> Column:
     return F.expr("upper(trim(currency))")
 
@@ -35,7 +31,7 @@ def accepted_deliveries(feed: DataFrame) -> DataFrame:
     """
     standard = {"currency": clean_currency(), "tenor_days": tenor_calendar_days("tenor")}
     return (
-        feed.where(is_accepted())
+        feed.where(meets_all(ACCEPTANCE_RULES))
         .withColumns(standard)
         .selectExpr(
             "quote_id",
@@ -66,8 +62,5 @@ def spot_only(feed: DataFrame) -> DataFrame:
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
     """Every other message once, as delivered, with the first rule it breaks as its ``reason``."""
-    cases = " ".join(
-        f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in ACCEPTANCE_RULES.items()
-    )
-    judged = feed.selectExpr("*", f"CASE {cases} END AS reason")
+    judged = feed.withColumn("reason", first_unmet(ACCEPTANCE_RULES))
     return judged.where("reason IS NOT NULL").distinct()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorlake.operators.selection import add_days
 from tenorlake.operators.sequence import bursts, merge_sessions
-from tenorlake.plans.lookback import add_days
 from tenorlake.runtime import materialize
 from tenorlake.sources.lake import Lake, Table
 from tenorlake.streaming.message_log import SERIES, message_log, unseen_messages

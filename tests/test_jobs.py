@@ -1,6 +1,7 @@
 """The batch jobs when they are repeated, stopped, sliced and run piecemeal."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -22,7 +23,7 @@ from tenorlake.tables import (
 )
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_before_commit
-from tests.sample_tables import day, frame, message
+from tests.sample_tables import day, frame, message, rate
 
 CHAIN = [EXCHANGE_RATE, FX_CARRY, FX_RETURN]
 
@@ -62,6 +63,31 @@ def test_the_nightly_run_survives_stops_and_a_second_run(spark, stored, awkward_
         assert_matches_sql(stored.read(FX_RETURN), sql.NIGHTLY_LAKE_UPDATE_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job, spec, statement",
+    [
+        (jobs.build_returns, FX_RETURN, sql.BUILD_FX_RETURNS_SQL),
+        (partial(jobs.build_carry, tenor_days=None), FX_CARRY, sql.REBUILD_CARRY_ALL_TENORS_SQL),
+    ],
+    ids=["returns", "carry"],
+)
+def test_a_second_run_and_an_empty_slice_change_nothing(stored, awkward_dir, job, spec, statement):
+    job(stored)
+    job(stored)
+    job(stored, currencies=[])
+    assert_matches_sql(stored.read(spec), statement, awkward_dir)
+
+
+def test_rows_with_a_null_currency_reach_neither_carry_nor_the_calendar(spark, lake):
+    cells = [("2024-01-02", "JPY"), ("2024-01-03", None), ("2024-01-04", "JPY")]
+    rows = [rate(day(date), code, days, 100.0) for date, code in cells for days in (0, 90)]
+    lake.table(EXCHANGE_RATE).upsert(frame(spark, EXCHANGE_RATE, rows))
+    jobs.build_carry(lake)
+    jobs.build_returns(lake)
+    assert lake.read(FX_CARRY).count() == 2
+    assert lake.read(FX_RETURN).collect() == [(day("2024-01-04"), "JPY", 0.0, 0.0, 0.0, 2024)]
+
+
 def test_a_night_without_usable_messages_changes_nothing(spark, stored):
     jobs.build_returns(stored)
     before = [stored.read(spec).inputFiles() for spec in CHAIN]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -71,6 +72,13 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path):
     assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.scratch_path(session, "step")
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     kept = runtime.materialize(spark.range(3))
     with runtime.scratch_scope(spark):
