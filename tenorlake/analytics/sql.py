@@ -110,8 +110,10 @@ GROUP BY currency, period, period_start
 """
 
 IMM_PERIOD_RETURNS_SQL = f"""
+WITH periods AS (
+    FROM (SELECT DISTINCT asof_dt FROM fx_carry) ASOF JOIN ({IMM_CALENDAR}) ON asof_dt < imm_dt)
 SELECT currency, imm_dt, min(asof_dt) AS first_dt, max(asof_dt) AS last_dt, {_COMPOUNDED}
-FROM ({RETURNS}) r ASOF JOIN ({IMM_CALENDAR}) ON asof_dt < imm_dt GROUP BY currency, imm_dt
+FROM ({RETURNS}) r JOIN periods USING (asof_dt) GROUP BY currency, imm_dt
 """
 
 TOTAL_RETURN_INDEX_SQL = f"""

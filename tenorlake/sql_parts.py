@@ -71,11 +71,11 @@ def lagged(panel: str, n_days: int = 1) -> str:
     WITH panel AS ({panel}),
     calendar AS (
         SELECT asof_dt, lag(asof_dt, {n_days}) OVER (ORDER BY asof_dt) AS prev_dt
-        FROM (SELECT DISTINCT asof_dt FROM panel))
-    SELECT p.*, prev_dt, q.spot AS spot_prev, q.carry AS carry_prev,
-           q.currency IS NOT NULL AS has_prev
-    FROM panel p JOIN calendar c ON c.asof_dt = p.asof_dt
-    LEFT JOIN panel q ON q.asof_dt = c.prev_dt AND q.currency = p.currency
+        FROM (SELECT DISTINCT asof_dt FROM panel)),
+    -- Materialized, or DuckDB may join the panel to itself on currency alone.
+    dated AS MATERIALIZED (FROM panel JOIN calendar USING (asof_dt))
+    SELECT p.*, q.spot AS spot_prev, q.carry AS carry_prev, q.currency IS NOT NULL AS has_prev
+    FROM dated p LEFT JOIN panel q ON q.asof_dt = p.prev_dt AND q.currency = p.currency
     """
 
 
