@@ -62,32 +62,28 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ends = f"{left}, {right}"
     ordered = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS to")
     links = ordered.where("node != to")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("to", "component")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, to, to, node) AS (node, to)")
+    while True:
+        both_ways = links.selectExpr("stack(2, node, to, to, node) AS (node, to)")
+        around = _neighbourhoods(both_ways)
+        if around.where("degree > 1 AND least < node").isEmpty():
+            return links.withColumnRenamed("to", "component")
+        upward = _large_star(both_ways, around)
+        links = materialize(_small_star(upward, _neighbourhoods(upward)))
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.expr("min(to) AS least")), "node")
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's degree and least neighbour, stored so that a join can split a hub's links."""
+    summary = [F.count("*").alias("degree"), F.min("to").alias("least")]
+    return materialize(links.groupBy("node").agg(*summary))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame, around: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least node of its neighbourhood."""
-    upward = _with_least_neighbour(_both_ways(links)).where("to > node")
-    return upward.selectExpr("to AS node", "least(node, least) AS to").distinct()
+    upward = both_ways.where("to > node").join(around, "node")
+    return upward.selectExpr("to AS node", "least(node, least) AS to")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, around: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    downward = _with_least_neighbour(links)
+    downward = links.join(around, "node")
     return downward.selectExpr("if(to = least, node, to) AS node", "least AS to").distinct()
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that links to a smaller one has no other link."""
-    tangled = F.expr("count(*) > 1 AND min(to) < node AS tangled")
-    return _both_ways(links).groupBy("node").agg(tangled).where("tangled").isEmpty()
