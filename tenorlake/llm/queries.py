@@ -4,19 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.llm import token_planes
+from tenorlake.llm.embedding_dedup import find_similar_vectors
 from tenorlake.llm.exact_dedup import find_exact_copies
+from tenorlake.llm.html_text import extract_main_text
 from tenorlake.llm.jaccard import find_near_copies
 from tenorlake.llm.language import fit_language_model
 from tenorlake.llm.mixing import plan_mix
 from tenorlake.llm.packing import pack_documents
 from tenorlake.llm.rows import read_corpus_table
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
+from tenorlake.llm.warc import assemble_captures, read_records
+from tenorlake.llm.warc_writer import PAGE_ID_FIELD, write_warc
 from tenorlake.runtime import scratch_path
 
 # These repeat over the sources in code point order.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and component at a cosine of 0.9 or more."""
+    return find_similar_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 1,024 tokens."""
     return packing_layout(read_corpus_table(spark, folder, "documents"))
@@ -67,3 +76,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return find_exact_copies(read_corpus_table(spark, folder, "documents"), keep="largest")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, and describe each capture as it is read back."""
+    path = scratch_path(spark, "warc")
+    write_warc(read_corpus_table(spark, folder, "pages"), path)
+    return assemble_captures(read_records(spark, path, payloads=False)).select(
+        F.col("metadata.fields")[PAGE_ID_FIELD].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        F.col("original.metadata.fields")[PAGE_ID_FIELD].cast("long").alias("refers_to"),
+        "response.target_uri",
+        "n_records",
+    )
