@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.llm.rows import one_row_per_id, without_ids
+from tenorlake.llm.rows import lookup_table, one_row_per_id, without_ids
 from tenorlake.runtime import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -37,7 +37,7 @@ def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8)
     """The documents that :func:`find_exact_copies` keeps, once each and with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
     copies = _decide(docs, keep, fan_in).where("NOT kept").select("doc_id")
-    return without_ids(docs, materialize(copies), "doc_id")
+    return without_ids(docs, lookup_table(copies), "doc_id")
 
 
 def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.llm.rows import one_row_per_id, text_or_empty
+from tenorlake.llm.rows import lookup_table, one_row_per_id, text_or_empty
 from tenorlake.runtime import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -59,7 +59,7 @@ def mix_sources(
     """The rows of ``docs``, unchanged, each as often as :func:`plan_mix` takes it."""
     docs = one_row_per_id(docs, "doc_id", "text")
     plan = _plan(docs, weights, share, max_passes, size, seed)
-    changes = materialize(plan.where("copies != 1").select("doc_id", "copies"))
+    changes = lookup_table(plan.where("copies != 1").select("doc_id", "copies"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(changes, "doc_id", "left")
     repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
     return rows.select("row", repeats).select("row.*")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tenorlake.runtime import materialize
 
+# A list of decisions up to this size, some three million ids, is sent to the texts that it is about.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -15,6 +18,16 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store rows that a far larger table will join, and broadcast them if they measure small.
+
+    Beyond ``MAX_BROADCAST_BYTES`` the join shuffles both sides, and its hot keys can be split.
+    """
+    stored = materialize(rows)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, value_column: str) -> DataFrame:
     """Leave out rows without an id, and keep the greatest value of rows that share one.
 

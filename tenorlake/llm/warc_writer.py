@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.llm import files
-from tenorlake.llm.rows import one_row_per_id, text_or_empty
+from tenorlake.llm.rows import lookup_table, one_row_per_id, text_or_empty
 from tenorlake.llm.warc_records import field_lines, format_record
 from tenorlake.runtime import materialize
 
@@ -80,7 +80,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages")
     )
     repeats = digests.join(materialize(groups.where("pages > 1")), "digest")
-    return materialize(repeats.where("page_id != original.page_id").select("page_id", "original"))
+    return lookup_table(repeats.where("page_id != original.page_id").select("page_id", "original"))
 
 
 def _capture_records(page: dict, crawl: uuid.UUID, date: str) -> list[bytes]:
