@@ -30,6 +30,9 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # Elements that articles are written in, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "table", "ul"}
+_LIST_TAGS = frozenset({"dd", "dl", "li", "ol", "ul"})
+# Elements that are only ever taken with the list or table that they belong to.
+_ITEM_TAGS = frozenset({"dd", "dt", "li", "tbody", "tfoot", "thead", "tr"})
 # Classes such as "has-sidebar" describe the page, not the element that bears them.
 _PAGE_STATE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -127,36 +130,38 @@ def _content_roots(
         return weights[node].density_sum * (_ARTICLE_PRIOR if likely else 1)
 
     path = [max(nodes, key=score)]
+    while path[0].tag in _ITEM_TAGS:
+        path = [path[0].parent]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(weights[node].density for node in path)
     roots, part_chars = {path[0]}, _PART_SHARE * weights[path[0]].chars
     for level, (node, parent) in enumerate(itertools.pairwise(path)):
-        if parent in in_article:
+        if parent in in_article or (node in roots and parent.tag in _LIST_TAGS):
             roots.add(parent)
             continue
         # Prose has more prose beside it, and so may a box of prose unless it stands in the body.
         among_prose = node.tag in _PROSE_TAGS - {"table"} or (level == 0 and parent.parent)
-        outline, passed = _outline(node, weights), False
+        passed = False
         for other in parent.children:
-            passed |= other is node
-            weight = weights[other]
-            is_title = other.tag in HEADINGS and level <= 1 and not passed and not weight.links
-            is_part = other.tag == "section" or weight.chars >= part_chars
-            continues = is_part and _outline(other, weights) == outline
-            continues = continues or (among_prose and other.tag in _PROSE_TAGS)
-            if other is not node and (is_title or (continues and weight.density >= threshold)):
+            weight, passed = weights[other], passed or other is node
+            if other.tag in HEADINGS and level <= 1 and not passed and not weight.links:
                 roots.add(other)
+            elif other is not node and weight.density >= threshold:
+                is_part = other.tag == "section" or weight.chars >= part_chars
+                is_prose = among_prose and other.tag in _PROSE_TAGS
+                if is_prose or (is_part and _built_alike(node, other, weights)):
+                    roots.add(other)
     return roots
 
 
-def _outline(node: Node, weights: dict[Node, Weight]) -> list[tuple[str, set[str]]]:
-    """The elements that lead from a node to most of its text. Parts of one article agree on it."""
-    outline = []
-    while node.children and node.tag not in _PROSE_TAGS:
-        outline.append((node.tag, _label_words(node)))
-        node = max(node.children, key=lambda child: weights[child].chars)
-    return [*outline, (node.tag, set())]
+def _built_alike(one: Node, other: Node, weights: dict[Node, Weight]) -> bool:
+    """Whether the same elements lead to most of the text in both, as in parts of one article."""
+    while one.tag == other.tag and one.tag not in _PROSE_TAGS:
+        if not (one.children and other.children) or _label_words(one) != _label_words(other):
+            return False
+        one, other = (max(n.children, key=lambda child: weights[child].chars) for n in (one, other))
+    return one.tag == other.tag
 
 
 def _furniture(nodes: list[Node], in_article: set[Node]) -> set[Node]:
