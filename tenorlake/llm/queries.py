@@ -94,6 +94,5 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "response.payload_digest",
         "response.record_type",
         F.col("original.metadata.fields")[PAGE_ID_FIELD].cast("long").alias("refers_to"),
-        "response.target_uri",
         "n_records",
     )
