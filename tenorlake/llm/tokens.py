@@ -1,23 +1,28 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tenorlake.llm.arrays import binary_array, flat_bytes
 
 # Results carry ids as binary values in this layout, whatever width they travel and rest in.
 RESULT_ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 128 << 20
-_CACHE_ENTRY_BYTES = 150
+_CACHE_BYTES = 48 << 20
+# New words go to the tokenizer in runs, each word ended by this character as a token of its own.
+_WORD_END = "\x01"
+_WORDS_PER_RUN = 64
 # A tokenizer may be applied word by word only if that makes no difference on this text.
 _PROBE = "It's one of the 12 345 tests:  Ünï çödé.\n\nNew line, \t tab  (a) 語 b\n c \n"
 
-# The bytes in which a white-space character can end in UTF-8. None lies beyond U+3000.
+# The bytes in which a white-space character can end in UTF-8. None lies beyond U+3000, and none
+# begins with a byte from C3 to DF.
 _ENDS_SPACE = np.zeros(256, bool)
 _ENDS_SPACE[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = True
 
@@ -43,51 +48,83 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._end_id = end_id
         self._specials_as_text = specials_as_text
-        self._by_word = _encodes_words_alone(tokenizer)
+        self._marks = _cutting_marks(tokenizer)
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` end to end, and the bounds between the texts."""
+        # A worker keeps a broadcast's value between tasks, so its vocabulary lives there.
+        worker = self._shared.value
+        if "known" not in worker:
+            worker["known"] = _KnownWords(worker["definition"], self.id_type, self._specials_as_text)
         data, text_bounds = flat_bytes(texts)
-        cuts = _word_bounds(data, text_bounds) if self._by_word else text_bounds
+        cuts = text_bounds if self._marks is None else _word_bounds(data, text_bounds, self._marks)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
-        id_bytes, word_bounds = flat_bytes(encoded)
+        id_bytes, word_bounds = flat_bytes(worker["known"].ids_of(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast's value between tasks, so its cache lives there.
-        worker = self._shared.value
-        if "tokenizer" not in worker or worker["cached_bytes"] > _CACHE_BYTES:
-            tokenizer = Tokenizer.from_str(worker["definition"])
-            tokenizer.encode_special_tokens = self._specials_as_text
-            worker.update(tokenizer=tokenizer, cache={}, cached_bytes=0)
-        cache, words = worker["cache"], distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in cache]
-        for first in range(0, len(new), 4096):
-            some = new[first : first + 4096]
-            encodings = worker["tokenizer"].encode_batch_fast(some, add_special_tokens=False)
-            for word, encoding in zip(some, encodings):
-                cache[word] = np.array(encoding.ids, self.id_type).tobytes()
-        worker["cached_bytes"] += _CACHE_ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return pa.array([cache[word] for word in words], pa.large_binary())
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and each space or line feed that certainly follows no white space."""
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    lead = data[blanks - 2]
-    after_two_byte_letter = (lead >= 0xC3) & (lead <= 0xDF)
+
+class _KnownWords:
+    """The ids of the first words that a worker meets, which include the frequent ones."""
+
+    def __init__(self, definition: str, id_type: np.dtype, specials_as_text: bool):
+        self._plain, self._marking = (Tokenizer.from_str(definition) for _ in range(2))
+        self._plain.encode_special_tokens = self._marking.encode_special_tokens = specials_as_text
+        self._marking.add_tokens([AddedToken(_WORD_END, normalized=False)])
+        self._id_type = id_type
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        asked = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.string()))])
+        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        holds_end = pc.match_substring(words, _WORD_END)
+        data, bounds = flat_bytes(pc.binary_join_element_wise(pc.if_else(holds_end, "", words), "", _WORD_END))
+        runs = binary_array(data, np.append(bounds[:-1:_WORDS_PER_RUN], bounds[-1]))
+        marked = []
+        for run in runs.cast(pa.string()).to_pylist():
+            marked += self._marking.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        marked = np.array(marked, np.int64)
+        ends = np.flatnonzero(marked == self._marking.token_to_id(_WORD_END))
+        ids = np.delete(marked, ends).astype(self._id_type)
+        alone = self._plain.encode_batch_fast(words.filter(holds_end).to_pylist(), add_special_tokens=False)
+        return pc.replace_with_mask(
+            binary_array(ids, np.append(0, ends - np.arange(len(ends)))),
+            holds_end,
+            pa.array([np.array(one.ids, self._id_type).tobytes() for one in alone], pa.binary()),
+        )
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, marks: bytes) -> np.ndarray:
+    """Where texts begin, blanks certainly follow no white space, or ``marks`` follow a letter."""
+    may_cut = np.zeros(256, bool)
+    may_cut[list(marks + b" \n")] = True
+    places = np.flatnonzero(may_cut[data[2:]]) + 2
+    last, lead = data[places - 1], data[places - 2]
+    after_text = ~_ENDS_SPACE[last] | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[blanks] = ~_ENDS_SPACE[data[blanks - 1]] | after_two_byte_letter
+    is_bound[places] = after_letter | (after_text & (data[places] <= ord(" ")))
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    data, bounds = flat_bytes(pa.array([_PROBE]))
-    words = binary_array(data, _word_bounds(data, bounds)).cast(pa.string()).to_pylist()
-    whole, *alone = (tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *words])
-    return whole.ids == [token for word in alone for token in word.ids]
+def _cutting_marks(tokenizer: Tokenizer) -> bytes | None:
+    """The punctuation at which words may be cut, or ``None`` if texts must stay whole."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = "".join(mark for mark in string.punctuation if mark not in added).encode()
+    probe = f"{_PROBE}{added} {'word'.join(string.punctuation)}"
+    data, bounds = flat_bytes(pa.array([probe]))
+    words = binary_array(data, _word_bounds(data, bounds, marks)).cast(pa.string()).to_pylist()
+    whole, *alone = (tokenizer.encode(text, add_special_tokens=False) for text in [probe, *words])
+    return marks if whole.ids == [token for word in alone for token in word.ids] else None

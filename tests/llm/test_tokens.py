@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS
 
-PIECES = [*" \n\t\r  　\u0085́aZé語9.'", "'s", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r  　\u0085́aZé語9.'", "\x01", "'s", "the", "<|endoftext|>"]
 
 
 def assert_same_ids(encoder: TextEncoder, tokenizer: Tokenizer, texts: list[str]):
