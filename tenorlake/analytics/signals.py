@@ -17,10 +17,11 @@ from tenorlake.sources.lake import Lake
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, PANEL_KEY, RETURN_FEATURES
 
 
-def trailing_features(returns: DataFrame) -> DataFrame:
+def trailing_features(returns: DataFrame, *kept: str) -> DataFrame:
     """One- and three-month momentum, one-month volatility, and carry per unit of that volatility.
 
-    ``returns`` must have the day's ``carry``, as those of ``daily_returns`` do.
+    ``returns`` must have the day's ``carry``, as those of ``daily_returns`` do. Of its other
+    columns, only the key and those ``kept`` are returned.
     """
     daily_volatility = trailing(F.stddev_samp("total_return"), 21)
     features = {
@@ -30,6 +31,7 @@ def trailing_features(returns: DataFrame) -> DataFrame:
     }
     return returns.withColumns(features).selectExpr(
         *PANEL_KEY,
+        *kept,
         *features,
         f"if(volatility_21 >= {MIN_VOLATILITY}, carry / volatility_21, NULL) AS carry_to_risk",
     )
@@ -58,23 +60,18 @@ def weighted_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 def dollar_betas(returns: DataFrame, window_days: int = 65) -> DataFrame:
     """Each currency's rolling regression on the dollar factor: all currencies' mean return."""
     factor = returns.groupBy("asof_dt").agg(F.expr("avg(total_return) AS factor_return"))
-    terms = {
-        "x": "factor_return",
-        "y": "total_return",
-        "xx": "factor_return * factor_return",
-        "xy": "factor_return * total_return",
+    moments = {
+        "mean_factor": F.avg("factor_return"),
+        "mean_return": F.avg("total_return"),
+        "variance": F.var_samp("factor_return"),
+        "covariance": F.covar_samp("factor_return", "total_return"),
     }
-    means = {
-        name: trailing(F.expr(f"sum({term})"), window_days) / window_days
-        for name, term in terms.items()
-    }
-    beta = F.expr(f"if(xx - x * x >= {MIN_VARIANCE}, (xy - x * y) / (xx - x * x), NULL)")
     return (
         join_calendar(returns, factor)
-        .withColumns(means)
-        .where("x IS NOT NULL")
-        .withColumn("beta", beta)
-        .selectExpr(*PANEL_KEY, "factor_return", "beta", "y - beta * x AS alpha")
+        .withColumns({name: trailing(moment, window_days) for name, moment in moments.items()})
+        .where("mean_factor IS NOT NULL")
+        .withColumn("beta", F.expr(f"if(variance >= {MIN_VARIANCE}, covariance / variance, NULL)"))
+        .selectExpr(*PANEL_KEY, "factor_return", "beta", "mean_return - beta * mean_factor AS alpha")
     )
 
 

@@ -1,5 +1,7 @@
 """Learn from reviewed spot messages how likely any spot message is a bad print."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,11 +15,13 @@ from tenorlake.sources.feed import accepted_deliveries, spot_only
 from tenorlake.sources.lake import Lake
 from tenorlake.tables import PANEL_KEY
 
+log = logging.getLogger(__name__)
+
 BAD_QUOTE_MODEL = "bad_quotes"
 FEATURES = ("distance", "day_spread")
 
 # Used until both verdicts have been seen: even odds at about 1% from the day's median.
-UNTRAINED_MODEL = LinearModel(-9.2, {"distance": 2.0, "day_spread": 0.0})
+UNTRAINED_MODEL = LinearModel(-9.2, {"distance": 2.0, "day_spread": 0.0}, trained=False)
 
 
 def quote_features(feed: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def quote_features(feed: DataFrame) -> DataFrame:
     days = prices.groupBy(*PANEL_KEY).agg(
         F.expr("percentile(level, array(0.25, 0.5, 0.75)) AS quartiles")
     )
-    return prices.join(days, list(PANEL_KEY)).selectExpr(
+    return prices.join(materialize(days), list(PANEL_KEY)).selectExpr(
         "quote_id",
         "asof_dt",
         "log1p(abs(level - quartiles[1])) AS distance",
@@ -52,6 +56,7 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 def fit_classifier(labelled: DataFrame) -> LinearModel:
     """Logistic regression of ``label`` on the features."""
     if labelled.select("label").distinct().count() < 2:
+        log.warning("the reviews lack good or bad prints, so the model stays untrained")
         return UNTRAINED_MODEL
     examples = labelled.select(
         F.expr("double(label) AS label"), array_to_vector(F.array(*FEATURES)).alias("features")

@@ -9,6 +9,7 @@ from tenorlake.sources.lake import Lake
 from tenorlake.tables import TableSpec
 
 _INTERCEPT = "(intercept)"
+_TRAINED = "(trained)"
 
 
 def model_table(name: str) -> TableSpec:
@@ -17,17 +18,18 @@ def model_table(name: str) -> TableSpec:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one weight per feature column."""
+    """An intercept and one weight per feature column; set by hand unless ``trained``."""
 
     intercept: float
     weights: dict[str, float]
+    trained: bool = True
 
     def predict(self) -> Column:
         terms = (F.col(feature) * weight for feature, weight in sorted(self.weights.items()))
         return sum(terms, F.lit(self.intercept))
 
     def save(self, lake: Lake, name: str) -> None:
-        terms = {_INTERCEPT: self.intercept, **self.weights}
+        terms = {_INTERCEPT: self.intercept, _TRAINED: float(self.trained), **self.weights}
         entries = F.create_map(*[F.lit(item) for term in terms.items() for item in term])
         rows = lake.spark.range(1).select(F.explode(entries).alias("term", "weight"))
         lake.table(model_table(name)).overwrite(rows)
@@ -35,4 +37,5 @@ class LinearModel:
     @classmethod
     def load(cls, lake: Lake, name: str) -> "LinearModel":
         terms = dict(lake.read(model_table(name)).collect())
-        return cls(terms.pop(_INTERCEPT), terms)
+        intercept, trained = terms.pop(_INTERCEPT), terms.pop(_TRAINED, True)
+        return cls(intercept, terms, bool(trained))

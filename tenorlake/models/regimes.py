@@ -1,16 +1,23 @@
 """Calm and stressed market regimes.
 
 Spark reduces the return panel to one turbulence figure per date. A two-state hidden Markov model is
-then fitted to that series, which is as long as the calendar whatever the size of the panel.
+then fitted to that series, which is as long as the calendar whatever the size of the panel. Two
+states can be fitted to anything, so they stand only if they are clearly apart and explain the
+series better than a market without regimes does.
 """
 
+import logging
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import MIN_VOLATILITY
 
+log = logging.getLogger(__name__)
+
 # A bad quote counts as no more than this many typical moves, so it cannot pass for a crisis.
 _MAX_MOVE = 8.0
 
@@ -18,9 +25,11 @@ _MAX_MOVE = 8.0
 # on single wild days and not on lasting stress.
 _TAIL_SHARE = 0.1
 
+# A typical stressed date is at least this many times as turbulent as a typical calm one.
+_MIN_STRESS_RATIO = 1.15
+
 _MIN_TURBULENCE = 0.05
 _MIN_SPREAD = 0.05
-_MAX_STEPS = 200
 
 
 def daily_turbulence(returns: DataFrame) -> DataFrame:
@@ -37,44 +46,56 @@ def daily_turbulence(returns: DataFrame) -> DataFrame:
     )
 
 
-def label_regimes(returns: DataFrame) -> DataFrame:
+def label_regimes(returns: DataFrame, max_steps: int = 2_000) -> DataFrame:
     """Each return date's ``regime`` and its ``stress_probability`` in the light of all dates.
 
-    ``live_probability`` uses the same fitted model but only the dates up to the row's own.
+    ``live_probability`` uses the same fitted model but only the dates up to the row's own. Without
+    evidence of two regimes every date is calm. ``converged`` is false, and a warning is logged, if
+    the fit was still moving after ``max_steps``.
     """
-
-    def label(dates: pd.DataFrame) -> pd.DataFrame:
-        dates = dates.sort_values("asof_dt")
-        levels = np.log(np.maximum(dates["turbulence"].to_numpy(float), _MIN_TURBULENCE))
-        live, hindsight = _stress_probabilities(levels)
-        regime = np.where(hindsight > 0.5, "stressed", "calm")
-        return dates.assign(live_probability=live, stress_probability=hindsight, regime=regime)
-
-    schema = (
-        "asof_dt date, currencies bigint, turbulence double, live_probability double, "
-        "stress_probability double, regime string"
-    )
-    return daily_turbulence(returns).groupBy().applyInPandas(label, schema)
-
-
-def _stress_probabilities(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    dates = daily_turbulence(returns).toArrow().sort_by("asof_dt")
+    levels = np.log(np.maximum(dates["turbulence"].to_numpy(), _MIN_TURBULENCE))
+    live, hindsight, converged = _stress_probabilities(levels, max_steps)
+    if not converged:
+        log.warning("the regime model has not converged in %d steps", max_steps)
+    if not _stand_apart(levels, hindsight > 0.5):
+        live = hindsight = np.zeros(len(levels))
+    labels = {
+        "live_probability": live,
+        "stress_probability": hindsight,
+        "regime": np.where(hindsight > 0.5, "stressed", "calm"),
+        "converged": np.full(len(levels), converged),
+    }
+    labelled = pa.table(dict(zip(dates.column_names, dates.columns)) | labels)
+    return returns.sparkSession.createDataFrame(labelled)
+
+
+def _stand_apart(levels: np.ndarray, stressed: np.ndarray) -> bool:
+    high, low = (levels[side & ~np.isnan(levels)] for side in (stressed, ~stressed))
+    if not (len(high) and len(low)):
+        return False
+    return np.median(high) - np.median(low) >= math.log(_MIN_STRESS_RATIO)
+
+
+def _stress_probabilities(levels: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """Baum-Welch for two Gaussian states; a NaN level is a date that favours neither.
 
     The states share one variance, so a more turbulent day is always more likely to be stressed.
     """
-    seen = ~np.isnan(levels)
+    seen, calm = ~np.isnan(levels), np.zeros(len(levels))
     if seen.any():
         levels = np.clip(levels, *np.quantile(levels[seen], [_TAIL_SHARE, 1 - _TAIL_SHARE]))
     if not seen.any() or np.ptp(levels[seen]) < _MIN_SPREAD:
-        return np.zeros(len(levels)), np.zeros(len(levels))
+        return calm, calm, True
     variance = max(levels[seen].var(), _MIN_SPREAD**2)
     means = levels[seen].mean() + np.sqrt(variance) * np.array([-0.5, 1.0])
     moves = np.array([[0.98, 0.02], [0.05, 0.95]])
-    previous = np.zeros(len(levels))
-    for _ in range(_MAX_STEPS):
+    previous = calm
+    for _ in range(max_steps):
         misfit = np.nan_to_num((levels[:, None] - means) ** 2 / (2 * variance))
-        live, hindsight, switches = _smooth(np.exp(misfit.min(axis=1)[:, None] - misfit), moves)
-        if np.abs(hindsight[:, 1] - previous).max() < 1e-5:
+        fit = np.exp(misfit.min(axis=1)[:, None] - misfit)
+        live, hindsight, switches, likelihood = _smooth(fit, moves)
+        if converged := bool(np.abs(hindsight[:, 1] - previous).max() < 1e-5):
             break
         previous, weights = hindsight[:, 1], hindsight[seen] + 1e-12
         means = levels[seen] @ weights / weights.sum(axis=0)
@@ -84,18 +105,24 @@ def _stress_probabilities(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # being read as a flicker between two states.
         switches = switches + np.array([[20.0, 1.0], [1.0, 20.0]])
         moves = switches / switches.sum(axis=1, keepdims=True)
+    # The rival draws each date's state anew. The Bayesian information criterion charges half the
+    # logarithm of the dates for each of the second mean and the two chances of switching.
+    memoryless = np.log(fit @ hindsight.mean(axis=0)).sum()
+    if likelihood - memoryless <= 1.5 * math.log(seen.sum()):
+        return calm, calm, converged
     stressed = means.argmax()
-    return live[:, stressed], hindsight[:, stressed]
+    return live[:, stressed], hindsight[:, stressed], converged
 
 
-def _smooth(fit: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Filtered and smoothed state probabilities, and the expected number of each transition."""
-    live, expected = np.empty_like(fit), np.full(2, 0.5)
+def _smooth(fit: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Filtered and smoothed state probabilities, expected transitions, and the log-likelihood."""
+    live, expected, total = np.empty_like(fit), np.full(2, 0.5), 0.0
     for day, likelihood in enumerate(fit):
-        live[day] = expected * likelihood / (expected @ likelihood)
-        expected = live[day] @ moves
+        evidence = expected @ likelihood
+        live[day] = expected * likelihood / evidence
+        expected, total = live[day] @ moves, total + math.log(evidence)
     forecasts, hindsight = live @ moves, live.copy()
     for day in range(len(fit) - 2, -1, -1):
         hindsight[day] *= moves @ (hindsight[day + 1] / forecasts[day])
     switches = moves * (live[:-1].T @ (hindsight[1:] / forecasts[:-1]))
-    return live, hindsight / hindsight.sum(axis=1, keepdims=True), switches
+    return live, hindsight / hindsight.sum(axis=1, keepdims=True), switches, total
