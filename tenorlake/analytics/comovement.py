@@ -78,7 +78,7 @@ def find_blocs(
         .selectExpr("currency", "nvl(component, currency) AS bloc", "nvl(links, 0) AS links")
     )
     sizes = components.groupBy(F.col("component").alias("bloc")).agg(F.expr("count(*) AS others"))
-    return members.join(sizes, "bloc", "left").selectExpr(
+    return members.join(materialize(sizes), "bloc", "left").selectExpr(
         "currency", "bloc", "1 + nvl(others, 0) AS bloc_size", "links"
     )
 

@@ -1,41 +1,24 @@
 """Proxy hedges: for each currency, the others whose centred returns have the greatest cosine.
 
-The exact search is a blocked matrix product, which shuffles every series once per block and so
-grows with the square of the number of currencies. A large universe is first searched by hashing on
-random hyperplanes (Charikar, 2002), which shuffles every series once per hash table. How many are
-enough depends on the data, so it is measured: the tables are doubled until the result agrees with
-the exact one on a sample, and the exact search takes over once it would be about as cheap.
+The search is exact at every size. It is a blocked matrix product, from whose tiles only each
+currency's best few matches are kept, so no task holds more than two blocks of series.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.analytics.comovement import unit_series
-from tenorlake.operators.matrix import BLOCK_SIZE, collect_days, in_blocks, map_tiles, to_matrix
-from tenorlake.runtime import materialize, spread
-
-# A hashed result stands if this share of the sample's rows is this close to the true similarity.
-MIN_AGREEMENT = 0.96
-MAX_SHORTFALL = 0.01
+from tenorlake.operators.matrix import BLOCK_SIZE, map_tiles, to_matrix
+from tenorlake.runtime import materialize
 
-_SAMPLE_SIZE = 400
-_FIRST_TABLES = 8
 _CANDIDATE_COLUMNS = "currency string, proxy string, similarity double"
 
 
 def find_proxies(returns: DataFrame, proxies: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each currency's best ``proxies`` by rank. A reported similarity is always the true one."""
-    series = materialize(unit_series(returns))
-    hashed = _search_by_hashing(series, proxies, block_size)
-    return _search_exactly(series, proxies, block_size) if hashed is None else hashed
+    """Each currency's best ``proxies`` by rank, with their similarity."""
 
-
-def _search_exactly(series: DataFrame, proxies: int, block_size: int) -> DataFrame:
     def best_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         vectors, codes = to_matrix(rows), rows["currency"].to_numpy()
         cosines = vectors[left] @ vectors[right].T
@@ -44,80 +27,10 @@ def _search_exactly(series: DataFrame, proxies: int, block_size: int) -> DataFra
             found.append(_best_per_row(cosines.T, codes[right], codes[left], proxies))
         return pd.concat(found)
 
+    series = materialize(unit_series(returns))
     return _rank(map_tiles(series, best_in_tile, _CANDIDATE_COLUMNS, block_size), proxies)
 
 
-def _search_by_hashing(series: DataFrame, proxies: int, block_size: int) -> DataFrame | None:
-    """A result that has passed the check, or ``None`` if hashing does not pay."""
-    currencies = series.count()
-    blocks = math.ceil(currencies / block_size)
-    tables = range(_FIRST_TABLES)
-    if 2 * tables.stop > blocks:
-        return None
-    days = collect_days(series)
-    truth = materialize(_search_for_sample(series, days, proxies))
-    truth = truth.selectExpr("currency", "proxy_rank", "similarity AS best_possible")
-    close = F.expr(f"avg(int(similarity >= best_possible - {MAX_SHORTFALL}))")
-    best = None
-    while 2 * tables.stop <= blocks:
-        found = _search_buckets(series, _buckets(series, days, tables, blocks, block_size), proxies)
-        if best is not None:
-            found = found.unionByName(best.drop("proxy_rank"))
-        distinct = found.groupBy("currency", "proxy").agg(F.expr("max(similarity) AS similarity"))
-        best = materialize(_rank(distinct, proxies))
-        if best.count() == currencies * proxies:
-            (agreement,) = best.join(truth, ["currency", "proxy_rank"]).agg(close).first()
-            if agreement >= MIN_AGREEMENT:
-                return best
-        tables = range(tables.stop, 2 * tables.stop)
-    return None
-
-
-def _buckets(
-    series: DataFrame, days: np.ndarray, tables: range, blocks: int, block_size: int
-) -> DataFrame:
-    """``currency, bucket`` for each hash table. Crowded buckets are split into parts."""
-    bits = math.ceil(math.log2(blocks))
-
-    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in in_blocks(batches):
-            vectors = to_matrix(block, days)
-            for table in tables:
-                planes = np.random.default_rng(table).standard_normal((len(days), bits))
-                sides = (vectors @ planes > 0) @ (1 << np.arange(bits))
-                yield block[["currency"]].assign(signature=sides + (table << bits))
-
-    signed = materialize(series.mapInPandas(signatures, "currency string, signature bigint"))
-    parts = signed.groupBy("signature").agg(F.expr(f"ceil(count(*) / {2 * block_size}) AS parts"))
-    return signed.join(parts, "signature").selectExpr(
-        "currency", "xxhash64(signature, pmod(xxhash64(currency, signature), parts)) AS bucket"
-    )
-
-
-def _search_buckets(series: DataFrame, buckets: DataFrame, proxies: int) -> DataFrame:
-    def best_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("currency")
-        vectors, codes = to_matrix(rows), rows["currency"].to_numpy()
-        return _best_per_row(vectors @ vectors.T, codes, codes, proxies)
-
-    members = spread(series.join(buckets, "currency"), "bucket")
-    return members.groupBy("bucket").applyInPandas(best_in_bucket, _CANDIDATE_COLUMNS)
-
-
-def _search_for_sample(series: DataFrame, days: np.ndarray, proxies: int) -> DataFrame:
-    """The exact result for a fixed number of currencies, from one pass over all series."""
-    picked = series.select("currency").orderBy(F.xxhash64("currency")).limit(_SAMPLE_SIZE)
-    sample = series.join(F.broadcast(picked), "currency").toArrow().to_pandas()
-    vectors, codes = to_matrix(sample, days), sample["currency"].to_numpy()
-
-    def best_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in in_blocks(batches):
-            cosines = vectors @ to_matrix(block, days).T
-            yield _best_per_row(cosines, codes, block["currency"].to_numpy(), proxies)
-
-    return _rank(series.mapInPandas(best_in_blocks, _CANDIDATE_COLUMNS), proxies)
-
-
 def _rank(candidates: DataFrame, proxies: int) -> DataFrame:
     best_first = Window.partitionBy("currency").orderBy(F.desc("similarity"), "proxy")
     rank = F.row_number().over(best_first).alias("proxy_rank")

@@ -5,14 +5,14 @@ hashed into batches, and a batch gets one copy of each series that any of its bo
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.runtime import spread
+from tenorlake.runtime import materialize, spread
 
 # Twenty years of this many series are about 40 MB as a dense matrix.
 BATCH_HOLDINGS = 1_024
@@ -21,28 +21,24 @@ _MIN_BATCH_HOLDINGS = 128
 
 def with_width(holdings: DataFrame) -> DataFrame:
     """Add ``width``, the number of currencies in each holding's book."""
-    widths = holdings.groupBy("book_id").agg(F.expr("count(*) AS width"))
+    widths = materialize(holdings.groupBy("book_id").agg(F.expr("count(*) AS width")))
     return holdings.join(widths, "book_id")
 
 
-def map_batches(
-    holdings: DataFrame,
-    series: DataFrame,
-    process: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
-    size: int = BATCH_HOLDINGS,
-) -> DataFrame:
-    """Call ``process`` on up to about ``size`` rows ``book_id, currency, amount, width``.
+def in_batches(holdings: DataFrame, series: DataFrame, size: int = BATCH_HOLDINGS) -> DataFrame:
+    """Deal rows ``book_id, currency, amount`` into batches of up to about ``size``.
 
-    It gets one row per currency, with its packed series, which is empty if there is none. A book
-    wider than ``size`` is split over batches. Materialize ``holdings``, as it is read twice.
+    A ``batch`` has one row per currency, with its packed series, which is empty if there is none.
+    A book wider than ``size`` is split over batches. ``holdings`` is read thrice, so store it.
     """
     count, cores = holdings.count(), holdings.sparkSession.sparkContext.defaultParallelism
     batches = max(1, math.ceil(count / size), min(cores, count // _MIN_BATCH_HOLDINGS))
     part = f"pmod(xxhash64(currency), ceil(width / {size}))"
     batch = f"pmod(xxhash64(book_id, {part}), {batches})"
-    needs = holdings.groupBy("currency", F.expr(batch).alias("batch")).agg(
-        F.expr("collect_list(struct(book_id, amount)) AS held")
+    needs = (
+        with_width(holdings)
+        .groupBy("currency", F.expr(batch).alias("batch"))
+        .agg(F.expr("collect_list(struct(book_id, amount)) AS held"))
     )
     arrays = {
         "book_ids": "held.book_id",
@@ -55,7 +51,7 @@ def map_batches(
         .withColumns({name: F.expr(array) for name, array in arrays.items()})
         .drop("held")
     )
-    return spread(supplied, "batch").groupBy("batch").applyInPandas(process, schema)
+    return spread(supplied, "batch")
 
 
 def books_in(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,3 +60,11 @@ def books_in(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     book_ids, amounts = (np.concatenate(batch[name].to_list()) for name in ("book_ids", "amounts"))
     for book_id, own in pd.Series(rows).groupby(book_ids).indices.items():
         yield book_id, rows[own], amounts[own]
+
+
+def sum_by_book(parts: DataFrame, daily: str) -> DataFrame:
+    """Add up, day by day, the arrays ``daily`` that the batches gave for each ``book_id``."""
+    cells = parts.select("book_id", F.posexplode_outer(daily).alias("day", "value"))
+    totals = cells.groupBy("book_id", "day").agg(F.sum("value").alias("value"))
+    in_order = "array_compact(sort_array(collect_list(struct(day, value))).value)"
+    return totals.groupBy("book_id").agg(F.expr(in_order).alias(daily))

@@ -4,13 +4,15 @@ With each currency's returns scaled to a row of length 1 in ``Z``, the risk matr
 ``C = (1 - shrinkage) Z Z' + shrinkage I``. The risks ``x`` with ``x_i (C x)_i = 1`` minimize the
 convex ``x'Cx / 2 - sum(ln x)``. Weights are those risks divided by volatility and normalized.
 
-Ordinary books are solved in tasks, many at a time. A book with more currencies than one task
-should hold is solved by distributed passes over its series, and gets the same weights.
+A book may be wider than a task, so the search is for its daily returns ``p = Z'x``, which are
+bounded by the calendar. Given ``p``, each currency's risk follows from a quadratic of its own. The
+right ``p`` is the one that those risks reproduce, and the mismatch is the gradient of a convex
+function. Every pass takes one L-BFGS step for all unsettled books together. The first guess comes
+from solving each batch's part of a book alone, which settles a book that lies in one batch.
 """
 
 import functools
 import math
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,19 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import MIN_VARIANCE, TRADING_DAYS_PER_YEAR
-from tenorlake.operators.matrix import (
-    collect_days,
-    in_blocks,
-    pack_series,
-    sum_over_blocks,
-    to_matrix,
-)
-from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, map_batches, with_width
+from tenorlake.operators.matrix import collect_days, pack_series, to_matrix
+from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, in_batches, sum_by_book
 from tenorlake.runtime import materialize, materialize_all
 
 _RISK_COLUMNS = "book_id bigint, currency string, risk double, volatility double"
+_RETURN_COLUMNS = "book_id bigint, returns array<double>"
+# ``visited`` holds the search's latest points, each followed by its gradient.
+_SEARCH_COLUMNS = "book_id bigint, guess array<double>, visited array<double>, settled boolean"
 _TOLERANCE = 1e-11
 _MAX_STEPS = 1_000
+_REMEMBERED_POINTS = 30
+
+# A book's id, its rows of a batch, their unit series, and their risks under the book's guess.
+_Part = tuple[int, pd.DataFrame, np.ndarray, np.ndarray]
 
 
 def parity_weights(
@@ -50,7 +53,7 @@ def parity_weights(
     length = F.expr("sqrt(sum(total_return * total_return)) AS length")
     traded = positions.selectExpr("book_id", "currency", "1 AS amount").distinct()
     packed = pack_series(returns, "total_return", length)
-    holdings, packed = materialize_all(with_width(traded), packed)
+    holdings, packed = materialize_all(traded, packed)
     days = collect_days(packed)
     series = packed.selectExpr(
         "currency",
@@ -58,13 +61,10 @@ def parity_weights(
         "transform(series, r -> try_divide(r, length)) AS series",
         f"length / sqrt({max(len(days), 1)}) AS volatility",
     ).where(f"volatility * volatility > {MIN_VARIANCE}")
-
-    wide = F.col("width") > batch_size
-    risks = [_solve_in_tasks(holdings.where(~wide), series, shrinkage, batch_size)]
-    for (book_id,) in holdings.where(wide).select("book_id").distinct().toLocalIterator():
-        book = series.join(holdings.where(F.col("book_id") == book_id), "currency")
-        risks.append(_solve_across_tasks(materialize(book), days, shrinkage))
-    return _normalize(materialize(functools.reduce(DataFrame.unionByName, risks)))
+    batches = materialize(in_batches(holdings, series, batch_size).dropna(subset="volatility"))
+    solved = _search(batches, days, shrinkage)
+    risks = _map_parts(batches, solved, days, shrinkage, _risk_rows, _RISK_COLUMNS)
+    return _normalize(materialize(risks))
 
 
 def _normalize(risks: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _normalize(risks: DataFrame) -> DataFrame:
     books = risks.groupBy("book_id").agg(
         F.expr("sum(risk / volatility) AS scale"), F.expr("count(*) AS variance")
     )
-    return risks.join(books, "book_id").selectExpr(
+    return risks.join(materialize(books), "book_id").selectExpr(
         "book_id",
         "currency",
         "risk / volatility / scale AS weight",
@@ -80,22 +80,68 @@ def _normalize(risks: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_tasks(
-    holdings: DataFrame, series: DataFrame, shrinkage: float, batch_size: int
+def _search(batches: DataFrame, days: np.ndarray, shrinkage: float) -> DataFrame:
+    """Each book with the ``guess`` of its daily returns that its risks reproduce."""
+
+    def solve_alone(batch: pd.DataFrame) -> pd.DataFrame:
+        matrix = to_matrix(batch, days)
+        parts = ((book_id, matrix[rows]) for book_id, rows, _ in books_in(batch))
+        solved = [(book_id, _newton(units, shrinkage) @ units) for book_id, units in parts]
+        return pd.DataFrame(solved, columns=["book_id", "returns"])
+
+    alone = batches.groupBy("batch").applyInPandas(solve_alone, _RETURN_COLUMNS)
+    searches = sum_by_book(alone, "returns").selectExpr(
+        "book_id", "returns AS guess", "CAST(array() AS array<double>) AS visited"
+    )
+    searches, settled = materialize(searches), []
+    for _ in range(_MAX_STEPS):
+        parts = _map_parts(batches, searches, days, shrinkage, _implied_returns, _RETURN_COLUMNS)
+        tried = searches.join(sum_by_book(parts, "returns"), "book_id")
+        stepped = materialize(tried.mapInPandas(_take_steps, _SEARCH_COLUMNS))
+        settled.append(stepped.where("settled").select("book_id", "guess"))
+        searches = stepped.where("NOT settled")
+        if searches.isEmpty():
+            return functools.reduce(DataFrame.unionByName, settled)
+    raise ArithmeticError("risk parity did not converge")
+
+
+def _map_parts(
+    batches: DataFrame,
+    books: DataFrame,
+    days: np.ndarray,
+    shrinkage: float,
+    report: Callable[[Iterator[_Part]], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
-    def solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.dropna(subset="volatility")
-        if batch.empty:
-            return pd.DataFrame()
-        matrix = to_matrix(batch)
-        book_ids, books, _ = zip(*books_in(batch))
-        solved = batch[["currency", "volatility"]].iloc[np.concatenate(books)]
-        return solved.assign(
-            book_id=np.repeat(book_ids, [len(rows) for rows in books]),
-            risk=np.concatenate([_newton(matrix[rows], shrinkage) for rows in books]),
-        )
+    """Send each book's ``guess`` to its batches, and ``report`` on its part of each."""
+
+    def parts_of(batch: pd.DataFrame, guesses: dict[int, np.ndarray]) -> Iterator[_Part]:
+        matrix = to_matrix(batch, days)
+        for book_id, rows, _ in books_in(batch):
+            if book_id in guesses:
+                shared = (1 - shrinkage) * (matrix[rows] @ guesses[book_id])
+                risks = 2 / (shared + np.sqrt(shared**2 + 4 * shrinkage))
+                yield book_id, batch.iloc[rows], matrix[rows], risks
+
+    def process(batch: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        return report(parts_of(batch, dict(zip(sent["book_id"], sent["guess"]))))
 
-    return map_batches(holdings, series, solve_batch, _RISK_COLUMNS, batch_size)
+    homes = batches.selectExpr("batch AS home", "explode(book_ids) AS book_id").distinct()
+    sent = homes.join(books.select("book_id", "guess"), "book_id")
+    needed = batches.join(sent.select("home"), F.expr("batch = home"), "left_semi")
+    return needed.groupBy("batch").cogroup(sent.groupBy("home")).applyInPandas(process, schema)
+
+
+def _implied_returns(parts: Iterator[_Part]) -> pd.DataFrame:
+    implied = [(book_id, risks @ units) for book_id, _, units, risks in parts]
+    return pd.DataFrame(implied, columns=["book_id", "returns"])
+
+
+def _risk_rows(parts: Iterator[_Part]) -> pd.DataFrame:
+    return pd.concat(
+        rows[["currency", "volatility"]].assign(book_id=book_id, risk=risks)
+        for book_id, rows, _, risks in parts
+    )
 
 
 def _newton(unit_rows: np.ndarray, shrinkage: float) -> np.ndarray:
@@ -113,49 +159,32 @@ def _newton(unit_rows: np.ndarray, shrinkage: float) -> np.ndarray:
     raise ArithmeticError("risk parity did not converge")
 
 
-def _solve_across_tasks(book: DataFrame, days: np.ndarray, shrinkage: float) -> DataFrame:
-    """Search for the book's daily returns ``p = Z'x``, whose size is bounded by the calendar.
-
-    Given ``p``, each currency's risk follows from a quadratic of its own. The right ``p`` is the
-    one that those risks reproduce, and the mismatch is the gradient of a convex function.
-    """
-
-    def risks_given(unit_rows: np.ndarray, book_returns: np.ndarray) -> np.ndarray:
-        shared = (1 - shrinkage) * (unit_rows @ book_returns)
-        return 2 / (shared + np.sqrt(shared**2 + 4 * shrinkage))
-
-    def mismatch(guess: np.ndarray) -> np.ndarray:
-        implied = sum_over_blocks(book, days, lambda z: z.T @ risks_given(z, guess)[:, None], 1)
-        return guess - implied[:, 0]
-
-    solution = np.zeros(len(days))
-    if not book.isEmpty():
-        solution = _find_minimum(mismatch, solution)
-
-    def final_risks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in in_blocks(batches):
-            risk = risks_given(to_matrix(block, days), solution)
-            yield block[["book_id", "currency", "volatility"]].assign(risk=risk)
-
-    return book.mapInPandas(final_risks, _RISK_COLUMNS)
-
-
-def _find_minimum(gradient_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-    """L-BFGS for a strongly convex function of which only the gradient is known."""
-    gradient, history = gradient_at(point), deque(maxlen=30)
-    for _ in range(_MAX_STEPS):
-        if np.linalg.norm(gradient) <= _TOLERANCE * (1 + np.linalg.norm(point)):
-            return point
-        step = -_inverse_hessian_times(gradient, history)
+def _take_steps(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for books in tables:
+        steps = [
+            (book.book_id, *_step(book.guess, book.guess - book.returns, book.visited))
+            for book in books.itertuples()
+        ]
+        yield pd.DataFrame(steps, columns=["book_id", "guess", "visited", "settled"])
+
+
+def _step(
+    guess: np.ndarray, gradient: np.ndarray, visited: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """One step of L-BFGS on gradients alone: the next guess, the points so far, and if settled."""
+    if np.linalg.norm(gradient) <= _TOLERANCE * (1 + np.linalg.norm(guess)):
+        return guess, visited[:0], True
+    path = visited.reshape(-1, 2, len(guess))
+    if len(path):
+        point, slope = path[-1]
         # Halve a step that ends climbing at more than half the rate at which it began to descend.
-        while (reached := gradient_at(point + step)) @ step > -0.5 * (gradient @ step):
-            step /= 2
-        history.append((step, reached - gradient))
-        point, gradient = point + step, reached
-    raise ArithmeticError("risk parity did not converge")
+        if gradient @ (guess - point) > -0.5 * (slope @ (guess - point)):
+            return (point + guess) / 2, visited, False
+    path = np.concatenate([path[-_REMEMBERED_POINTS:], [[guess, gradient]]])
+    return guess - _inverse_hessian_times(gradient, list(np.diff(path, axis=0))), path.ravel(), False
 
 
-def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
+def _inverse_hessian_times(vector: np.ndarray, history: list[np.ndarray]) -> np.ndarray:
     if not history:
         return vector / max(1.0, np.linalg.norm(vector))
     shares = []

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.operators.matrix import collect_days, pack_series, to_matrix
-from tenorlake.operators.selection import DateLike, within_dates
-from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, map_batches, with_width
+from tenorlake.operators.selection import DateLike, date_bounds, within_dates
+from tenorlake.plans.returns import RETURN_PARTS
+from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, in_batches, sum_by_book
 from tenorlake.portfolio.positions import open_positions, with_maturity
-from tenorlake.runtime import materialize_all
+from tenorlake.runtime import materialize, materialize_all
+from tenorlake.tables import PANEL_KEY
 
 _HOLDING = ("book_id", "currency")
 _AMOUNTS = ("positions", "gross_usd", "net_usd")
@@ -50,16 +52,14 @@ def join_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     The range join becomes an equi-join on currency and month, so a holding meets at most 31 returns
     at a time and a currency that every book holds is spread over tasks.
     """
-    histories = returns.groupBy("currency").agg(
-        F.expr("min(asof_dt) AS history_start"), F.expr("max(asof_dt) AS history_end")
-    )
+    returns = materialize(returns.select(*PANEL_KEY, *RETURN_PARTS))
+    start, end = date_bounds(returns).first()
     clipped = {
-        "first_dt": F.greatest("first_dt", "history_start"),
-        "last_dt": F.least("last_dt", "history_end"),
+        "first_dt": F.greatest("first_dt", F.lit(start)),
+        "last_dt": F.least("last_dt", F.lit(end)),
     }
     by_month = (
-        holdings.join(histories, "currency")
-        .withColumns(clipped)
+        holdings.withColumns(clipped)
         .where("first_dt <= last_dt")
         .selectExpr("*", f"explode(sequence({_month('first_dt')}, {_month('last_dt')})) AS month")
     )
@@ -97,7 +97,7 @@ def value_at_risk(
     net = F.expr("sum(notional_usd) AS amount")
     netted = open_positions(positions, on).groupBy(*_HOLDING).agg(net)
     packed = pack_series(within_dates(returns, end=on), "total_return")
-    holdings, series = materialize_all(with_width(netted), packed)
+    holdings, series = materialize_all(netted, packed)
     days = collect_days(series)
 
     def scenario_losses(batch: pd.DataFrame) -> pd.DataFrame:
@@ -105,20 +105,16 @@ def value_at_risk(
         losses = [(book_id, -amounts @ matrix[rows]) for book_id, rows, amounts in books_in(batch)]
         return pd.DataFrame(losses, columns=["book_id", "losses"])
 
-    schema = "book_id bigint, losses array<double>"
-    add = "(x, y) -> x + y"
-    summed = f"""reduce(slice(parts, 2, size(parts)), parts[0],
-                        (total, part) -> zip_with(total, part, {add}))"""
-    tail = f"slice(reverse(sort_array({summed})), 1, {math.ceil(len(days) / one_in)})"
+    batches = in_batches(holdings, series, batch_size).groupBy("batch")
+    parts = batches.applyInPandas(scenario_losses, "book_id bigint, losses array<double>")
+    tail = f"slice(sort_array(losses, false), 1, {math.ceil(len(days) / one_in)})"
     return (
-        map_batches(holdings, series, scenario_losses, schema, batch_size)
-        .groupBy("book_id")
-        .agg(F.expr("collect_list(losses) AS parts"))
+        sum_by_book(parts, "losses")
         .withColumn("tail", F.expr(tail))
         .selectExpr(
             "book_id",
             f"{len(days)}L AS scenarios",
             "array_min(tail) AS value_at_risk",
-            f"try_divide(reduce(tail, 0D, {add}), size(tail)) AS expected_shortfall",
+            "try_divide(reduce(tail, 0D, (x, y) -> x + y), size(tail)) AS expected_shortfall",
         )
     )

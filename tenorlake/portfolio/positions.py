@@ -9,6 +9,7 @@ from tenorlake.functions.numeric import is_price
 from tenorlake.operators.graph import trace_roots
 from tenorlake.operators.selection import DateLike, as_date, within_dates
 from tenorlake.plans.carry import implied_panel
+from tenorlake.runtime import materialize
 
 
 def with_maturity(positions: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def mark_to_market(positions: DataFrame, rates: DataFrame, on: DateLike) -> Data
     Its market forward is the spot grown at the carry of ``mark_dt``, the currency's latest date up
     to ``on`` that has both, however old. A position without such a date stays, without a value.
     """
-    marks = (
+    marks = materialize(
         implied_panel(within_dates(rates, end=on))
         .where("carry IS NOT NULL")
         .groupBy("currency")

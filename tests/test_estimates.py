@@ -89,8 +89,8 @@ def test_a_bloc_holds_currencies_that_are_linked_only_through_others(spark):
         assert sorted(found) == [*sorted(expected), ("MIRROR", "MIRROR", 1, 0)]
 
 
-@pytest.mark.parametrize("own_noise, searched_exactly", [(0.3, False), (30.0, True)])
-def test_proxies_of_a_large_universe(spark, monkeypatch, own_noise, searched_exactly):
+@pytest.mark.parametrize("own_noise", [0.3, 30.0])
+def test_proxies_of_a_large_universe_are_the_true_best(spark, own_noise):
     rng = np.random.default_rng(2)
     # A third of the currencies are pegged to one another, and the rest form small blocs.
     moves = rng.standard_normal((40, 80)).repeat(10, axis=0)
@@ -100,16 +100,11 @@ def test_proxies_of_a_large_universe(spark, monkeypatch, own_noise, searched_exa
     cosines = units @ units.T - 2 * np.eye(len(units))
     best_possible = -np.sort(-cosines, axis=1)
 
-    exact_searches, search = [], proxies._search_exactly
-    monkeypatch.setattr(
-        proxies, "_search_exactly", lambda *args: exact_searches.append(args) or search(*args)
-    )
     returns = made_up_returns(spark, {str(n): values for n, values in enumerate(moves)})
     found = proxies.find_proxies(returns, block_size=18).toPandas()
     currency, proxy = found["currency"].astype(int), found["proxy"].astype(int)
 
-    assert bool(exact_searches) == searched_exactly
     assert len(found.drop_duplicates(["currency", "proxy"])) == len(found) == 3 * len(moves)
     np.testing.assert_allclose(found["similarity"], cosines[currency, proxy], atol=1e-9)
     shortfall = best_possible[currency, found["proxy_rank"] - 1] - found["similarity"]
-    assert (shortfall <= 0.01).mean() >= 0.93
+    assert shortfall.max() < 1e-9

@@ -101,12 +101,13 @@ def test_risk_parity(spark, data_dir, history):
     assert_equal_risk(found.toPandas(), positions.toPandas(), history)
 
 
-def test_risk_parity_of_a_book_too_wide_for_one_task(spark):
+def test_risk_parity_of_books_too_wide_for_one_task(spark):
     rng = np.random.default_rng(2)
     market = rng.standard_normal(60)
     moves = [(rng.uniform(-1, 2) * market + rng.standard_normal(60)) / 100 for _ in range(25)]
     series = {f"C{n}": values for n, values in enumerate(moves)}
     books = {1: series, 2: ["C1", "C2"], 3: [f"UNQUOTED{n}" for n in range(9)]}
+    books[4] = list(series)[5:]
     held = [(book_id, code) for book_id, codes in books.items() for code in codes]
     positions = frame(spark, "book_id bigint, currency string", held)
     returns = made_up_returns(spark, series)
@@ -187,6 +188,13 @@ def test_classifier_ignores_test_labels_and_can_be_reloaded(spark, lake, small_d
     assert_same_rows(bad_quotes.score_messages(lake, feed), scores.select("quote_id", "score"))
 
 
+def test_a_classifier_that_saw_one_verdict_is_saved_as_untrained(spark, lake, small_dir, caplog):
+    feed, reviews = (read_input(spark, small_dir, spec) for spec in (QUOTE_FEED, QUOTE_REVIEWS))
+    bad_quotes.train_and_score(lake, feed, reviews.where("is_bad"), "2024-01-10")
+    assert not LinearModel.load(lake, bad_quotes.BAD_QUOTE_MODEL).trained
+    assert "untrained" in caplog.text
+
+
 def test_regimes_recover_a_planted_crisis_and_ignore_a_bad_quote(spark):
     rng = np.random.default_rng(3)
     stressed = np.isin(np.arange(400) // 40, (3, 7))
@@ -207,6 +215,21 @@ def test_single_wild_days_are_no_regime_but_a_rare_crisis_is(spark):
     assert stressed[crisis].mean() >= 0.9 and stressed[~crisis].mean() <= 0.02
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_a_market_of_constant_volatility_is_calm(spark, seed):
+    moves = np.random.default_rng(seed).normal(0, 0.005, (20, 1_000))
+    returns = made_up_returns(spark, {f"C{n}": series for n, series in enumerate(moves)})
+    assert (label_regimes(returns).toPandas()["regime"] == "stressed").mean() < 0.05
+
+
+def test_a_regime_fit_that_is_cut_short_says_so(spark, caplog):
+    moves = np.random.default_rng(5).normal(0, 0.005, (8, 200)) * np.repeat([1, 3], 100)
+    returns = made_up_returns(spark, {f"C{n}": series for n, series in enumerate(moves)})
+    assert label_regimes(returns).first().converged and "not converged" not in caplog.text
+    assert not label_regimes(returns, max_steps=1).first().converged
+    assert "not converged" in caplog.text
+
+
 def test_every_return_date_gets_a_regime(spark, data_dir, history):
     found = queries.market_regimes(spark, data_dir).toPandas()
     assert sorted(found["asof_dt"]) == sorted(set(history["asof_dt"]))
