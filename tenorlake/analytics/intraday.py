@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenorlake.functions.pricing import market_carry, outright_forward
 from tenorlake.operators.keyed import keep_last
 from tenorlake.operators.sequence import with_preceding
-from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries, accepted_messages
+from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries
 from tenorlake.tables import RATE_KEY
 
 
@@ -57,9 +57,8 @@ def price_points(feed: DataFrame, max_spot_age_minutes: int = 60) -> DataFrame:
     That is the currency's latest spot from any source at or before the message. If it is too old
     or there is none, the row stays without a price.
     """
-    messages = accepted_messages(feed, "currency", "tenor_days", "quote_value", "quoted_at")
     sequenced = with_preceding(
-        messages,
+        accepted_deliveries(feed).select("currency", "tenor_days", "quote_value", *MESSAGE_ORDER),
         key=["currency"],
         order_by=["quoted_at", "tenor_days", "quote_id"],
         value=F.expr("if(tenor_days = 0, struct(quoted_at, quote_id, quote_value), NULL)"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.analytics import comovement, curves, expiries, intraday, performance, signals
+from tenorlake.analytics.information import information_coefficients
 from tenorlake.analytics.proxies import find_proxies
 from tenorlake.plans.queries import returns_with_carry
 from tenorlake.sources.inputs import read_input, scratch_lake
@@ -81,6 +82,11 @@ def rolling_return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(RETURN_FEATURES)
 
 
+def signal_information_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rank correlation of carry and momentum signals with the returns that follow."""
+    return information_coefficients(returns_with_carry(spark, data_dir))
+
+
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's exponentially weighted volatility, and its returns scaled by it."""
     return signals.weighted_volatility(returns_with_carry(spark, data_dir))

@@ -149,6 +149,31 @@ FROM ({RETURNS_WITH_CARRY})
 WINDOW m AS ({_SERIES} ROWS 20 PRECEDING), q AS ({_SERIES} ROWS 64 PRECEDING)
 """
 
+_OUTCOMES = " UNION ALL ".join(
+    f"""SELECT asof_dt, currency, {days} AS horizon, product(1 + total_return) OVER w - 1 AS outcome
+        FROM returns WINDOW w AS ({_SERIES} ROWS BETWEEN 1 FOLLOWING AND {days} FOLLOWING)
+        QUALIFY count(*) OVER w = {days}"""
+    for days in (1, 5, 21)
+)
+
+SIGNAL_INFORMATION_COEFFICIENTS_SQL = f"""
+WITH returns AS MATERIALIZED ({RETURNS_WITH_CARRY}),
+signals AS (
+    FROM (FROM ({ROLLING_RETURN_FEATURES_SQL}) JOIN returns USING (asof_dt, currency))
+    UNPIVOT (level FOR signal IN (momentum_21, momentum_65, carry_to_risk, carry))),
+pairs AS (
+    SELECT asof_dt, signal, horizon, round(level, 10) AS x, round(outcome, 10) AS y
+    FROM signals JOIN ({_OUTCOMES}) USING (asof_dt, currency)
+    WHERE isfinite(level) AND isfinite(outcome)),
+ranks AS (
+    SELECT *, (rank() OVER (g ORDER BY x) + count(*) OVER (g ORDER BY x)) / 2 AS a,
+              (rank() OVER (g ORDER BY y) + count(*) OVER (g ORDER BY y)) / 2 AS b
+    FROM pairs WINDOW g AS (PARTITION BY asof_dt, signal, horizon))
+SELECT asof_dt, signal, horizon, count(*) AS currencies,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS rank_ic
+FROM ranks GROUP BY asof_dt, signal, horizon HAVING count(*) >= 3
+"""
+
 EWMA_VOLATILITY_SQL = f"""
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT asof_dt, currency, total_return AS r, row_number() OVER ({_SERIES}) AS n

@@ -12,8 +12,10 @@ from tenorlake import catalog
 from tenorlake.analytics.signals import build_return_features
 from tenorlake.conventions import TENOR_TRADING_DAYS
 from tenorlake.plans import jobs
+from tenorlake.quality.repair import build_processed_rates
 from tenorlake.quality.spot import build_filled_spot
 from tenorlake.runtime import get_session
+from tenorlake.sources.export import export_lake, export_matrices
 from tenorlake.sources.inputs import stream_parquet
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.layout import PERIOD_DIVISORS
@@ -94,6 +96,14 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--tenor", choices=TENOR_TRADING_DAYS)
     stage.add_argument("--date-formats", nargs="+", metavar="PATTERN")
 
+    _with_lake(command("stage-folder", jobs.stage_folder)).add_argument("path")
+    _with_lake(command("export", export_lake)).add_argument("path")
+
+    matrices = _with_slice(command("export-matrices", export_matrices))
+    matrices.add_argument("path")
+    matrices.add_argument("--tenor-days", type=int)
+    matrices.add_argument("--market-convention", dest="units_per_usd", action="store_false")
+
     migrate = _with_lake(command("import", _import))
     migrate.add_argument("table", choices=_DAILY_TABLES)
     migrate.add_argument("path")
@@ -112,11 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     horizons.add_argument("--warm-up", action="store_true")
 
     _with_lake(command("catch-up", jobs.catch_up_returns))
+    _with_lake(command("process-rates", build_processed_rates))
     _with_lake(command("fill-spot", build_filled_spot))
     _with_lake(command("features", build_return_features))
     _with_lake(command("retired", _print_retired))
 
     stream = _with_lake(command("stream", _stream))
+    stream.set_defaults(daily_period="day")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("path", help="folder in which Parquet files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
@@ -135,7 +147,7 @@ def _with_lake(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--lake", dest="root", required=True, help="root folder of the lake")
     command.add_argument("--daily-period", choices=PERIOD_DIVISORS, help="for new daily tables")
     command.add_argument("--intraday-period", choices=PERIOD_DIVISORS, help="for new intraday ones")
-    command.add_argument("--run-id", help="reuse the id of a stopped run to skip finished stages")
+    command.add_argument("--run-id", help="reuse a stopped run's id, so that nothing is doubled")
     return command
 
 
@@ -192,4 +204,4 @@ def _list_queries() -> None:
     for package in catalog.PACKAGES:
         print(package)
         for name, query in catalog.queries_of(package).items():
-            print(f"  {name:31}{_summary(query)}")
+            print(f"  {name:30} {_summary(query)}")

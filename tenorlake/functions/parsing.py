@@ -9,6 +9,7 @@ from tenorlake.functions.numeric import ColumnLike, finite_or_null
 
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _US_DATE = r"(\d{1,2})/(\d{1,2})/((?!0000)\d{4})"
+_TIME_PART = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
@@ -16,14 +17,19 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def parse_date(text: ColumnLike, formats: Sequence[str] | None = None) -> Column:
+def parse_date(
+    text: ColumnLike, formats: Sequence[str] | None = None, time_part: bool = False
+) -> Column:
     """A real date written ``yyyy-MM-dd`` or ``M/d/yyyy``, or in the first of ``formats`` that fits.
 
-    ``formats`` are Spark datetime patterns and replace the two built-in styles.
+    ``formats`` are Spark datetime patterns and replace the two built-in styles. With
+    ``time_part``, those may be followed by a space and a real ``HH:mm:ss``, which is dropped.
     """
     text = F.trim(text)
     if formats:
         return F.coalesce(*[F.try_to_date(text, pattern) for pattern in formats])
+    if time_part:
+        text = F.regexp_replace(text, _TIME_PART, "")
     year_first = F.when(_matches(text, _ISO_DATE), text).when(
         _matches(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2")
     )

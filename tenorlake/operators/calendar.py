@@ -6,9 +6,11 @@ number in one task and to broadcast. A currency has at most one row per date, so
 holds for every window over one currency's days.
 """
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A set of dates as one 64-bit word per stretch of 64 days. Such sets merge with plain aggregates.
@@ -25,6 +27,11 @@ def observed_calendar(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return number_days(rows.select(*per, "asof_dt").distinct(), per)
 
 
+def calendar_of(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
+    """A calendar of just these distinct dates."""
+    return number_days(spark.createDataFrame(pa.table({"asof_dt": pa.array(dates, pa.date32())})))
+
+
 def paired_dates(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """The dates on which some currency has a row for both conditions of a named pair.
 
@@ -70,17 +77,20 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, per: Sequence[str] = ())
     return rows.join(F.broadcast(calendar), [*per, "asof_dt"], "left")
 
 
-def calendar_lag(value: Column | str, n_days: int = 1, per: Sequence[str] = ()) -> Column:
+def calendar_lag(
+    value: Column | str, n_days: int = 1, per: Sequence[str] = (), sorted_by: str = "asof_dt"
+) -> Column:
     """A currency's value exactly ``n_days`` calendar entries earlier, on rows with a ``day_no``.
 
     Unlike ``lag`` it does not bridge gaps: it is null if the currency has no row on that date.
+    Longer lags sort by ``day_no``; a lag of one shares their sort if it is ``sorted_by`` that too.
     """
     _check_lag(n_days)
     series = Window.partitionBy("currency", *per)
     if n_days > 1:
         return F.first(value).over(series.orderBy("day_no").rangeBetween(-n_days, -n_days))
     # The previous entry can only be the previous row, and later windows can reuse this sort.
-    in_order = series.orderBy("asof_dt")
+    in_order = series.orderBy(sorted_by)
     adjacent = F.lag("day_no").over(in_order) == F.expr("day_no - 1")
     return F.when(adjacent, F.lag(value).over(in_order))
 

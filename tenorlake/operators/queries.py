@@ -49,10 +49,10 @@ def rate_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.universe(read_input(spark, data_dir, EXCHANGE_RATE), "currency", "tenor_days")
 
 
-def major_carry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored three-month carry with a column per major currency."""
+def wide_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored three-month carry with a column for every currency."""
     carry = selection.of_tenors(read_input(spark, data_dir, FX_CARRY), STANDARD_DAYS)
-    return reshape.pivot_currencies(carry, "carry", MAJOR_CURRENCIES)
+    return reshape.pivot_currencies(carry, "carry")
 
 
 def last_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

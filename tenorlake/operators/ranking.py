@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorlake.runtime import materialize_all
+
 # A band spans about 2% in value. Doubles cover fewer than 2,200 octaves on each side of zero, so no
 # group has more than about 140,000 bands.
 BANDS_PER_OCTAVE = 32
@@ -29,6 +31,25 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def with_mean_rank(rows: DataFrame, group: Sequence[str], *values: str) -> DataFrame:
+    """Add ``<value>_rank`` for each finite value column; ties in a group share their mean rank.
+
+    Only distinct values are sorted. ``rows`` is read once more per column, so it should be stored.
+    """
+
+    def ranks_of(value: str) -> DataFrame:
+        counts = rows.groupBy(*group, value).count().withColumn("_band", _band(value))
+        in_band = Window.partitionBy(*group, "_band").orderBy(value)
+        rank = F.col("_below") + F.sum("count").over(in_band) - (F.col("count") - 1) / 2
+        banded = counts.join(_band_offsets(counts, group, F.sum("count")), [*group, "_band"])
+        return banded.select(*group, value, rank.alias(f"{value}_rank"))
+
+    ranked = rows
+    for value, ranks in zip(values, materialize_all(*map(ranks_of, values))):
+        ranked = ranked.join(ranks, [*group, value])
+    return ranked
+
+
 def exact_median(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
     """The ``median`` of each group, from its distinct finite values and how often each occurs."""
     banded = counts.withColumn("_band", _band(value))

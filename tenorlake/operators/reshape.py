@@ -1,15 +1,13 @@
 """Conversions between long tables and wide ones, with a column per tenor or per currency."""
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.operators.selection import Currencies, as_list, of_currencies, universe
-
-# A matrix row holds every currency, so these bound a row's size. Wider data is served long.
-MAX_PIVOT_COLUMNS = 10_000
-MAX_ARRAY_WIDTH = 1_000_000
+from tenorlake.runtime import materialize
 
 
 def side_by_side(rows: DataFrame, value: str, tenors: Mapping[str, int]) -> DataFrame:
@@ -28,14 +26,22 @@ def side_by_side(rows: DataFrame, value: str, tenors: Mapping[str, int]) -> Data
     return rows.groupBy("asof_dt", "currency").agg(*map(F.expr, columns))
 
 
-def unpivot_currencies(wide: DataFrame, value: str, ids: Sequence[str] = ("asof_dt",)) -> DataFrame:
-    """One row per row and currency column of a matrix. Blank cells stay, as nulls."""
+def unpivot_currencies(
+    wide: DataFrame, value: str, ids: Sequence[str] = ("asof_dt",), numbered: bool = False
+) -> DataFrame:
+    """One row per row and currency column of a matrix. Blank cells stay, as nulls.
+
+    If ``numbered``, ``column_no`` counts the currency columns from 1.
+    """
     # Columns are taken by position: codes may differ in case alone, which column names ignore.
     names = [name if name in ids else f"_{index}" for index, name in enumerate(wide.columns)]
-    codes = F.lit([name for name in wide.columns if name not in ids]).cast("array<string>")
-    cells = F.array(*[name for name in names if name not in ids]).cast("array<double>")
-    pairs = F.arrays_zip(codes.alias("currency"), cells.alias(value))
-    return wide.toDF(*names).select(*ids, F.inline(pairs))
+    listed = json.dumps([name for name in wide.columns if name not in ids])
+    codes = F.from_json(F.lit(listed), "array<string>")
+    cells = F.expr(f"array({', '.join(name for name in names if name not in ids)})")
+    pairs = F.arrays_zip(codes.alias("currency"), cells.cast("array<double>").alias(value))
+    long = wide.toDF(*names).select(*ids, F.posexplode(pairs).alias("_index", "_cell"))
+    number = [F.expr("_index + 1 AS column_no")] if numbered else []
+    return long.select(*ids, "_cell.currency", *number, F.col("_cell")[value].alias(value))
 
 
 def pivot_currencies(
@@ -47,49 +53,59 @@ def pivot_currencies(
     data. The job fails if two rows fall into one cell.
     """
     listed = as_list(currencies)
-    columns = _currency_list(rows, MAX_PIVOT_COLUMNS) if listed is None else sorted(set(listed))
+    found = listed if listed is not None else [code for (code,) in _currencies(rows).collect()]
+    columns = sorted(set(found))
     by_date = _cells(of_currencies(rows, listed), value).groupBy("asof_dt")
     return by_date.pivot("currency", columns).agg(F.first("value")).orderBy("asof_dt")
 
 
-def dense_matrix(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, list[str]]:
+def dense_matrix(rows: DataFrame, value: str, name: str) -> tuple[DataFrame, DataFrame]:
     """One array per date with an element for every currency in the data, and those currencies.
 
-    An array stays cheap to plan where a column per currency would not. The ordered list is also
-    kept in the array column's metadata under ``currencies``, so it travels with a written matrix.
-    The job fails if two rows fall into one cell.
+    An array stays cheap to plan where a column per currency would not. The currencies come as a
+    table of ``currency, position``, counted from 0 in code point order. The job fails if two rows
+    fall into one cell.
     """
-    currencies = _currency_list(rows, MAX_ARRAY_WIDTH)
-    positions = universe(rows, "currency").selectExpr(
-        "posexplode(sort_array(collect_list(currency))) AS (position, currency)"
-    )
+    currencies = materialize(_with_position(_currencies(rows)))
     cells = (
-        _cells(rows, value)
-        .join(F.broadcast(positions), "currency")
+        _cells(rows.join(currencies, "currency"), value, "position")
         .groupBy("asof_dt")
         .agg(F.expr("sort_array(collect_list(struct(position, value))) AS cells"))
     )
+    width = currencies.count()
     # Padding the gap before each cell is linear in the width; a map lookup would be quadratic.
     padded = F.expr(
         f"""concat(
             flatten(transform(cells, (cell, i) -> concat(
                 array_repeat(double(NULL), cell.position - nvl(get(cells, i - 1).position, -1) - 1),
                 array(cell.value)))),
-            array_repeat(double(NULL), {len(currencies)} - element_at(cells, -1).position - 1))"""
+            array_repeat(double(NULL), {width} - element_at(cells, -1).position - 1))"""
     )
-    matrix = cells.select("asof_dt", padded.alias(name, metadata={"currencies": currencies}))
-    return matrix, currencies
+    return cells.select("asof_dt", padded.alias(name)), currencies
 
 
-def _cells(rows: DataFrame, value: str) -> DataFrame:
+def unpivot_dense(matrix: DataFrame, name: str, currencies: DataFrame, value: str) -> DataFrame:
+    """The result of :func:`dense_matrix` in long form again. Blank cells stay, as nulls."""
+    cells = matrix.select("asof_dt", F.posexplode(name).alias("position", value))
+    return cells.join(currencies, "position").select("asof_dt", "currency", value)
+
+
+def _cells(rows: DataFrame, value: str, *kept: str) -> DataFrame:
     """The one ``value`` of each date and currency, partitioned as the matrix rows will be."""
     complaint = "raise_error(concat('two rows for the cell ', asof_dt, ' ', currency))"
     only = F.expr(f"if(count(*) > 1, {complaint}, first(`{value}`)) AS value")
-    return rows.repartition("asof_dt").groupBy("asof_dt", "currency").agg(only)
+    return rows.repartition("asof_dt").groupBy("asof_dt", "currency", *kept).agg(only)
+
+
+def _currencies(rows: DataFrame) -> DataFrame:
+    return universe(rows, "currency").dropna()
 
 
-def _currency_list(rows: DataFrame, most: int) -> list[str]:
-    found = universe(rows, "currency").dropna().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"more than {most} currencies do not fit a matrix; read the long form")
-    return sorted(row.currency for row in found)
+def _with_position(currencies: DataFrame) -> DataFrame:
+    """Codes are ordered among those with their first two letters, and only those groups overall."""
+    grouped = currencies.withColumn("initials", F.substring("currency", 1, 2))
+    earlier = F.sum("count").over(Window.orderBy("initials")) - F.col("count")
+    offsets = grouped.groupBy("initials").count().withColumn("earlier", earlier)
+    place = F.row_number().over(Window.partitionBy("initials").orderBy("currency"))
+    position = (F.col("earlier") + place - 1).cast("int")
+    return grouped.join(offsets, "initials").select("currency", position.alias("position"))

@@ -26,19 +26,23 @@ def with_preceding(
     """Add ``name``: the last non-null ``value`` among the key's earlier rows, however old.
 
     This is both ``lag`` and an as-of join. ``order_by`` starts with a timestamp and must be unique
-    within a key. ``value`` is a struct that sorts as its rows do.
+    within a key, but for identical rows. Those meet in their slice and count once, at no extra
+    shuffle. ``value`` is a struct that sorts as its rows do.
     """
-    sliced = rows.withColumns({"_slice": clock_slice(order_by[0], slice_minutes), "_value": value})
+    sliced = rows.withColumn("_slice", clock_slice(order_by[0], slice_minutes))
     latest = F.last("_value", ignorenulls=True)
     across_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
     in_slice = Window.partitionBy(*key, "_slice").orderBy(*order_by).rowsBetween(*_EARLIER_ROWS)
     inherited = (
         sliced.groupBy(*key, "_slice")
-        .agg(F.expr("max(_value) AS _value"))
+        .agg(F.max(value).alias("_value"))
         .select(*key, "_slice", latest.over(across_slices).alias("_inherited"))
     )
     return (
-        sliced.join(inherited, [*key, "_slice"])
+        sliced.repartition(*key, "_slice")
+        .distinct()
+        .withColumn("_value", value)
+        .join(inherited, [*key, "_slice"])
         .withColumn(name, F.coalesce(latest.over(in_slice), "_inherited"))
         .drop("_slice", "_value", "_inherited")
     )

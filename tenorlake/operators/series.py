@@ -18,6 +18,13 @@ def trailing(aggregate: Column, rows: int) -> Column:
     return F.when(complete, aggregate.over(in_order.rowsBetween(1 - rows, 0)))
 
 
+def following(aggregate: Column, rows: int) -> Column:
+    """An aggregate over a currency's next ``rows`` rows after this one; null if there are fewer."""
+    in_order = by_currency_in_date_order()
+    complete = F.lead("asof_dt", rows).over(in_order).isNotNull()
+    return F.when(complete, aggregate.over(in_order.rowsBetween(1, rows)))
+
+
 def running(aggregate: Column) -> Column:
     """An aggregate over all of a currency's rows up to this one."""
     return aggregate.over(by_currency_in_date_order().rowsBetween(*_SO_FAR))

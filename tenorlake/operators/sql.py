@@ -8,7 +8,7 @@ from tenorlake.sql_parts import (
     RATE_COLUMNS,
     RATE_KEY,
     lagged,
-    major_matrix,
+    wide_carry,
 )
 
 RATES_IN_RANGE_SQL = """
@@ -27,7 +27,7 @@ RATE_DATE_BOUNDS_SQL = "SELECT min(asof_dt) AS first_dt, max(asof_dt) AS last_dt
 
 RATE_UNIVERSE_SQL = "SELECT DISTINCT currency, tenor_days FROM exchange_rate"
 
-MAJOR_CARRY_MATRIX_SQL = major_matrix("fx_carry", "carry", 90)
+WIDE_CARRY_SQL = wide_carry(90)
 
 LAST_CORRECTIONS_SQL = LAST_CORRECTIONS
 

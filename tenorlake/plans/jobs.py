@@ -1,8 +1,7 @@
 """The batch jobs that keep a lake's rates, carry and returns up to date.
 
 Each stage reads what the earlier ones stored and ends in one atomic write by key. A job that was
-stopped can therefore simply be started again, and a second run leaves the same rows. With a run id
-on the lake, it also skips the stages it had finished.
+stopped can therefore simply be started again, and a second run rewrites nothing.
 """
 
 from collections.abc import Sequence
@@ -10,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tenorlake.conventions import (
-    SPOT_DAYS,
     STANDARD_DAYS,
     STANDARD_TENOR,
     TENOR_TRADING_DAYS,
@@ -22,18 +20,23 @@ from tenorlake.operators.selection import (
     DateLike,
     Tenors,
     as_date,
-    collect_dates,
     date_bounds,
-    of_tenors,
     within_dates,
 )
 from tenorlake.plans.carry import carry_from_rates
 from tenorlake.plans.corrections import CORRECTION_ORDER, corrected_rows
-from tenorlake.plans.lookback import restatement_dates, warm_up_start
-from tenorlake.plans.rates import outright_forwards, rates_from_feed, rates_from_files, stack_rates
+from tenorlake.plans.lookback import warm_up_start
+from tenorlake.plans.rates import outright_forwards, rates_from_cells, rates_from_feed, stack_rates
+from tenorlake.plans.restatement import restate
 from tenorlake.plans.returns import STANDARD_HORIZONS, daily_returns, horizon_returns
-from tenorlake.runtime import run_together
-from tenorlake.sources.deliveries import rejected_lines
+from tenorlake.runtime import materialize, run_together
+from tenorlake.sources.deliveries import (
+    file_lines,
+    line_cells,
+    over_all_cores,
+    read_delivered_files,
+    rejected_lines,
+)
 from tenorlake.sources.feed import accepted_messages, rejected_messages
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.readers import read_slice
@@ -44,7 +47,6 @@ from tenorlake.tables import (
     FX_CARRY,
     FX_RETURN,
     FX_RETURN_BY_HORIZON,
-    PANEL_KEY,
     REJECTED_LINES,
     REJECTED_MESSAGES,
 )
@@ -59,7 +61,8 @@ def stage_csv(
 ) -> DataFrame:
     """Merge one wide spot file and one wide points file into the rates; returns the batch.
 
-    This is the strict one-off load of a history: a date that cannot be read fails the job.
+    This is the strict one-off load of a history: a date that cannot be read, or a line with more
+    fields than the header, fails the job.
     """
     spot = read_quotes_csv(lake.spark, spot_path, "spot", date_formats)
     points = read_quotes_csv(lake.spark, points_path, "points", date_formats)
@@ -67,24 +70,38 @@ def stage_csv(
     return lake.table(EXCHANGE_RATE).merge(rates)
 
 
-def set_aside_lines(lake: Lake, deliveries: DataFrame) -> None:
-    lake.table(REJECTED_LINES).merge(rejected_lines(deliveries))
+def classify_lines(deliveries: DataFrame, time_part: bool = False) -> DataFrame:
+    """The lines of all files, split off and judged once for both the rates and the rejects."""
+    return materialize(file_lines(over_all_cores(deliveries), time_part))
+
+
+def set_aside_lines(lake: Lake, lines: DataFrame) -> None:
+    lake.table(REJECTED_LINES).merge(rejected_lines(lines))
 
 
 def set_aside_messages(lake: Lake, feed: DataFrame) -> None:
     lake.table(REJECTED_MESSAGES).merge(rejected_messages(feed))
 
 
-def stage_files(lake: Lake, deliveries: DataFrame) -> DataFrame:
+def stage_files(lake: Lake, deliveries: DataFrame, time_part: bool = False) -> DataFrame:
     """Merge delivered files into the rates and set aside what is unreadable; returns the batch."""
+    lines = classify_lines(deliveries, time_part)
     batch, _ = run_together(
         lake.spark,
-        lambda: lake.table(EXCHANGE_RATE).merge(rates_from_files(deliveries)),
-        lambda: set_aside_lines(lake, deliveries),
+        lambda: lake.table(EXCHANGE_RATE).merge(rates_from_cells(line_cells(lines))),
+        lambda: set_aside_lines(lake, lines),
     )
     return batch
 
 
+def stage_folder(lake: Lake, path: str, time_part: bool = True) -> DataFrame:
+    """Merge a folder of wide CSV files into the rates, each by its own header; returns the batch.
+
+    The files lie under ``kind=spot`` and ``kind=points``. Their dates may carry a time of day.
+    """
+    return stage_files(lake, read_delivered_files(lake.spark, path), time_part)
+
+
 def clean_feed(lake: Lake, feed: DataFrame) -> None:
     """Store every distinct message, either as a clean quote or as a reject with a reason."""
     run_together(
@@ -187,39 +204,31 @@ def upsert_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     return lake.table(EXCHANGE_RATE).upsert(corrected_rows(corrections), CORRECTION_ORDER)
 
 
-def restate(lake: Lake, changed_rates: DataFrame) -> None:
-    """Bring three-month carry and daily returns in line with rates that have just been merged.
-
-    Only the dates that the changes reach are computed. Their returns are replaced as a whole, so
-    one that can no longer be computed is removed, as it would be in a full rebuild.
-    """
-    changed = of_tenors(changed_rates, [SPOT_DAYS, STANDARD_DAYS])
-    corrected = set(collect_dates(changed))
-    if not corrected:
-        return
-    rates, carry = lake.table(EXCHANGE_RATE), lake.table(FX_CARRY)
-    legs = rates.read_dates(corrected).join(changed, list(PANEL_KEY), "left_semi")
-    carry.merge(carry_from_rates(legs))
-    affected, needed = restatement_dates(lake, corrected)
-    returns = daily_returns(rates.read_dates(needed), carry.read_dates(needed))
-    lake.table(FX_RETURN).replace_dates(returns, affected)
-
-
 def run_corrections(lake: Lake, corrections: DataFrame) -> None:
     """Apply a batch of corrections to rates, carry and returns."""
     restate(lake, upsert_corrections(lake, corrections))
 
 
 def run_files(lake: Lake, deliveries: DataFrame) -> None:
-    """Take delivered files through rates and carry to returns, over the lake's whole history."""
-    stage_files(lake, deliveries)
-    build_carry(lake)
-    build_returns(lake)
+    """Take delivered files through rates and carry to returns.
+
+    A lake that has returns is refreshed from the files' first date on, and any other as a whole.
+    """
+    batch = stage_files(lake, deliveries)
+    if lake.table(FX_RETURN).exists():
+        _refresh_since(lake, batch)
+    else:
+        build_carry(lake)
+        build_returns(lake)
 
 
 def run_nightly(lake: Lake, feed: DataFrame) -> None:
     """Load the feed, then refresh carry and returns from the first date that it touched."""
-    first_date = date_bounds(load_feed(lake, feed)).first().first_dt
+    _refresh_since(lake, load_feed(lake, feed))
+
+
+def _refresh_since(lake: Lake, new_rates: DataFrame) -> None:
+    first_date = date_bounds(new_rates).first().first_dt
     if first_date is not None:
         build_carry(lake, start=first_date)
         build_returns(lake, start=first_date, warm_up=True)

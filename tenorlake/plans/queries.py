@@ -53,7 +53,7 @@ def backfill_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rates after the feed's daily closes were merged over them."""
-    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE)
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, period="month")
     jobs.load_feed(lake, read_input(spark, data_dir, QUOTE_FEED))
     return lake.read(EXCHANGE_RATE)
 
@@ -83,7 +83,7 @@ def refresh_carry_window(
     spark: SparkSession, data_dir: str, start: str = REFRESH_START, end: str = REFRESH_END
 ) -> DataFrame:
     """The stored carry after one slice of dates and currencies was recomputed."""
-    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY, period="month")
     jobs.build_carry(lake, start, end, REFRESH_CURRENCIES)
     return lake.read(FX_CARRY)
 
@@ -117,7 +117,7 @@ def refresh_slice_with_warm_up(
     spark: SparkSession, data_dir: str, start: str = REFRESH_START, end: str = REFRESH_END
 ) -> DataFrame:
     """The return table after carry and returns of one slice were redone from its first date."""
-    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY, period="month")
     jobs.build_returns(lake)
     jobs.build_carry(lake, start, end, REFRESH_CURRENCIES)
     jobs.build_returns(lake, start, end, REFRESH_CURRENCIES, warm_up=True)
@@ -142,15 +142,20 @@ def files_to_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return table after the feed was taken through rates, carry and returns."""
-    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
+    return lake_after_a_night(spark, data_dir).read(FX_RETURN)
+
+
+def lake_after_a_night(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake of the stored rates, carry and their returns, brought up to date by the feed."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY, period="month")
     jobs.build_returns(lake)
     jobs.run_nightly(lake, read_input(spark, data_dir, QUOTE_FEED))
-    return lake.read(FX_RETURN)
+    return lake
 
 
 def lake_from_rates(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake with a copy of the stored rates, and the carry and returns that they imply."""
-    lake, rates = scratch_lake(spark), read_input(spark, data_dir, EXCHANGE_RATE)
+    lake, rates = scratch_lake(spark, period="month"), read_input(spark, data_dir, EXCHANGE_RATE)
     run_together(
         spark,
         lambda: lake.table(EXCHANGE_RATE).overwrite(rates),

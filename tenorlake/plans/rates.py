@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS, STANDARD_TENOR, TENOR_DAYS
 from tenorlake.functions.pricing import outright_forward, units_per_usd
-from tenorlake.sources.deliveries import CELL_ORDER, quote_cells
+from tenorlake.sources.deliveries import CELL_ORDER
 from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries
 from tenorlake.tables import PANEL_KEY
 
@@ -72,9 +72,9 @@ def closing_rates(
     return with_units_per_usd(quoted.select(*PANEL_KEY, "tenor_days", "tenor", rate.alias("rate")))
 
 
-def file_quotes(deliveries: DataFrame) -> DataFrame:
+def file_quotes(cells: DataFrame) -> DataFrame:
     """The cells of spot and points files as quotes for :func:`closing_rates`."""
-    return quote_cells(deliveries.where("kind IN ('spot', 'points')")).selectExpr(
+    return cells.where("kind IN ('spot', 'points')").selectExpr(
         *PANEL_KEY,
         f"if(kind = 'spot', {SPOT_DAYS}, {STANDARD_DAYS}) AS tenor_days",
         "quote_value",
@@ -82,9 +82,9 @@ def file_quotes(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def rates_from_files(deliveries: DataFrame) -> DataFrame:
-    """Spot and three-month forward rates from delivered files; the latest delivery wins."""
-    return closing_rates(file_quotes(deliveries), CELL_ORDER, FILE_TENORS)
+def rates_from_cells(cells: DataFrame) -> DataFrame:
+    """Spot and three-month forward rates from the cells of files; the latest delivery wins."""
+    return closing_rates(file_quotes(cells), CELL_ORDER, FILE_TENORS)
 
 
 def rates_from_feed(feed: DataFrame) -> DataFrame:

@@ -150,8 +150,8 @@ def horizon_returns(
     openings = [
         F.struct(
             F.lit(n_days).alias("n_days"),
-            calendar_lag("spot", n_days, per_tenor).alias("spot_prev"),
-            calendar_lag("carry", n_days, per_tenor).alias("carry_prev"),
+            calendar_lag("spot", n_days, per_tenor, "day_no").alias("spot_prev"),
+            calendar_lag("carry", n_days, per_tenor, "day_no").alias("carry_prev"),
         )
         for n_days in sorted(set(horizons))
     ]

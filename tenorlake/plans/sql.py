@@ -2,8 +2,10 @@
 
 from tenorlake.sources.sql import (
     CLEAN_FEED_QUOTES_SQL,
+    FEED_RATES_SQL,
     PARSE_QUOTE_FILES_SQL,
     TABLE_OF_CORRECTIONS_SQL,
+    TABLES_AFTER_A_NIGHT,
 )
 from tenorlake.sql_parts import (
     PANEL,
@@ -59,16 +61,6 @@ STACKED_DELIVERED_RATES_SQL = STAGE_EXCHANGE_RATES_SQL
 
 BACKFILL_EXCHANGE_RATES_SQL = merged("FROM exchange_rate", STAGE_EXCHANGE_RATES_SQL)
 
-FEED_RATES_SQL = f"""
-WITH closes AS (
-    SELECT * FROM ({CLEAN_FEED_QUOTES_SQL})
-    QUALIFY row_number() OVER (PARTITION BY {RATE_KEY} ORDER BY quoted_at DESC, quote_id DESC) = 1)
-SELECT *, {PER_USD} AS units_per_usd FROM (
-    SELECT asof_dt, currency, c.tenor_days, c.tenor,
-           s.quote_value + CASE WHEN c.tenor_days = 0 THEN 0 ELSE c.quote_value END AS rate
-    FROM closes c JOIN closes s USING (asof_dt, currency) WHERE s.tenor_days = 0)
-"""
-
 LOAD_DAILY_FEED_SQL = merged("FROM exchange_rate", FEED_RATES_SQL)
 
 UPSERT_RATE_CORRECTIONS_SQL = merged("FROM exchange_rate", TABLE_OF_CORRECTIONS_SQL)
@@ -116,16 +108,7 @@ FILES_TO_RETURNS_SQL = f"""
 WITH staged AS ({STAGE_EXCHANGE_RATES_SQL}) {implied_returns("FROM staged")}
 """
 
-_SINCE_BATCH = "asof_dt >= (SELECT min(asof_dt) FROM batch)"
-
-NIGHTLY_LAKE_UPDATE_SQL = f"""
-WITH batch AS ({FEED_RATES_SQL}),
-new_rates AS ({merged("FROM exchange_rate", "FROM batch")}),
-fresh_carry AS (FROM ({carry_of("FROM new_rates")}) WHERE {_SINCE_BATCH}),
-new_carry AS ({merged("FROM fx_carry", "FROM fresh_carry")}),
-all_returns AS ({returns_of(panel_of("FROM new_rates", "FROM new_carry"))})
-{merged(RETURNS, f"FROM all_returns WHERE {_SINCE_BATCH}", _RETURN_KEY)}
-"""
+NIGHTLY_LAKE_UPDATE_SQL = f"{TABLES_AFTER_A_NIGHT} FROM new_returns"
 
 RESTATE_CORRECTED_RETURNS_SQL = f"""
 WITH corrected AS ({UPSERT_RATE_CORRECTIONS_SQL}) {implied_returns("FROM corrected")}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
 from tenorlake.functions.numeric import finite_or_null
 from tenorlake.operators.selection import date_bounds, of_tenors, within_dates
-from tenorlake.plans.rates import rates_from_files
+from tenorlake.plans.rates import rates_from_cells
 from tenorlake.runtime import materialize
 from tenorlake.sources.deliveries import file_lines, quote_cells
 from tenorlake.tables import RATE_KEY
@@ -46,11 +46,10 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
 
 def _copies(deliveries: DataFrame) -> DataFrame:
     """``file_id, copy_of``. Bodies are compared by SHA-256, so they are never shuffled."""
-    digests = deliveries.where("body IS NOT NULL").selectExpr(
-        "file_id", "kind", "sha2(body, 256) AS digest"
-    )
+    bodies = deliveries.where("body IS NOT NULL")
+    digests = materialize(bodies.selectExpr("file_id", "kind", "sha2(body, 256) AS digest"))
     originals = digests.groupBy("kind", "digest").agg(F.expr("min(file_id) AS copy_of"))
-    matched = digests.join(originals, ["kind", "digest"])
+    matched = digests.join(materialize(originals), ["kind", "digest"])
     return matched.where("copy_of < file_id").select("file_id", "copy_of")
 
 
@@ -64,7 +63,7 @@ def reconcile_files(deliveries: DataFrame, rates: DataFrame, tolerance: float =
         rate = finite_or_null("rate").alias(f"{name}_rate")
         return rows.select(*RATE_KEY, rate, F.lit(True).alias(f"in_{name}"))
 
-    staged = materialize(side(rates_from_files(deliveries), "file"))
+    staged = materialize(side(rates_from_cells(quote_cells(deliveries)), "file"))
     stored = side(of_tenors(rates, [SPOT_DAYS, STANDARD_DAYS]), "lake")
     spans = date_bounds(staged).unionByName(date_bounds(stored))
     start, end, sides = spans.selectExpr("max(first_dt)", "min(last_dt)", "count(first_dt)").first()

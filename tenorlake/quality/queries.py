@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.plans.queries import rates_and_carry
-from tenorlake.quality import feed, files, spot, stored
+from tenorlake.quality import feed, files, repair, spot, stored
 from tenorlake.sources.inputs import read_input, scratch_lake
 from tenorlake.tables import (
     EXCHANGE_RATE,
     FILLED_SPOT,
     FX_CARRY,
+    PROCESSED_RATES,
     QUOTE_FEED,
     QUOTE_FILES,
     QUOTE_SOURCES,
@@ -64,6 +65,13 @@ def spot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spot.find_outliers(read_input(spark, data_dir, EXCHANGE_RATE))
 
 
+def build_processed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rates standardized and with their spikes repaired; unusable rows are set aside."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE)
+    repair.build_processed_rates(lake)
+    return lake.read(PROCESSED_RATES)
+
+
 def fill_spot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular spot panel in which short gaps are filled with the last known rate."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE)

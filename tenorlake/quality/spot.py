@@ -67,14 +67,22 @@ def find_stale_runs(rates: DataFrame, min_observations: int = 3) -> DataFrame:
     )
 
 
-def find_outliers(
+def judge_spots(
     rates: DataFrame, reach: int = OUTLIER_REACH, max_deviation: float = OUTLIER_DEVIATION
 ) -> DataFrame:
-    """Valid spots whose log distance from the median of their neighbourhood is too large."""
+    """Each valid spot's log ``deviation`` from its ``local_median``, and if it ``is_outlier``."""
     judged = with_local_median(valid_spots(rates), "spot", reach).selectExpr(
         "*", "ln(try_divide(spot, local_median)) AS deviation"
     )
-    return judged.where(f"neighbours >= 3 AND abs(deviation) > {max_deviation}D").drop("neighbours")
+    is_outlier = F.expr(f"neighbours >= 3 AND abs(deviation) > {max_deviation}D")
+    return judged.withColumn("is_outlier", is_outlier).drop("neighbours")
+
+
+def find_outliers(
+    rates: DataFrame, reach: int = OUTLIER_REACH, max_deviation: float = OUTLIER_DEVIATION
+) -> DataFrame:
+    """Valid spots whose log distance from the median of their neighbourhood is too large."""
+    return judge_spots(rates, reach, max_deviation).where("is_outlier").drop("is_outlier")
 
 
 def fill_gaps(rates: DataFrame, max_age: int = 5) -> DataFrame:

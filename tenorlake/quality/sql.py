@@ -3,11 +3,13 @@
 from tenorlake.plans.sql import STAGE_EXCHANGE_RATES_SQL
 from tenorlake.sources.sql import CLEAN_FEED_QUOTES_SQL, FILE_LINES_SQL, PARSE_QUOTE_FILES_SQL
 from tenorlake.sql_parts import (
+    INVERTED,
     PANEL,
     PER_USD,
     RATE_KEY,
     RETURNS,
     TENORS,
+    VALID_RATES,
     VALID_SPOTS,
     carry_of,
     lagged,
@@ -141,6 +143,16 @@ WINDOW w AS (PARTITION BY currency ORDER BY asof_dt ROWS BETWEEN 5 PRECEDING AND
 QUALIFY count(*) OVER w >= 3 AND abs(deviation) > 0.04
 """
 
+BUILD_PROCESSED_RATES_SQL = f"""
+SELECT {RATE_KEY}, tenor, if({INVERTED}, 1 / units, units) AS rate, units AS units_per_usd, repaired
+FROM (
+    SELECT {RATE_KEY}, tenors.tenor, o.spot IS NOT NULL AS repaired,
+           units_per_usd * coalesce(o.local_median / o.spot, 1) AS units
+    FROM ({VALID_RATES}) JOIN {TENORS} USING (tenor_days)
+    SEMI JOIN ({VALID_SPOTS}) USING (asof_dt, currency)
+    LEFT JOIN ({SPOT_OUTLIERS_SQL}) o USING (asof_dt, currency))
+"""
+
 SOURCE_SCORECARD_SQL = f"""
 WITH volume AS (
     SELECT source_id, count(*) AS deliveries, count(DISTINCT quote_id) AS messages

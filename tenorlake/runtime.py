@@ -62,19 +62,20 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tenorlake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives executors.
 
     Unlike an RDD checkpoint, a Parquet table keeps column pruning and tells the planner its true
-    size, so later joins broadcast it exactly when it is small.
+    size, so later joins broadcast it exactly when it is small. A join with a stored aggregate can
+    also have its hot keys split, which Spark never does next to a running aggregation. The result
+    belongs to the session ``read_in``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = read_in or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

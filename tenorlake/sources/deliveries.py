@@ -5,7 +5,7 @@ header. They are rows of a table (see ``tables.QUOTE_FILES``) and are split with
 which lets any number of them be parsed in one job.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.functions.parsing import parse_date, parse_number
@@ -14,35 +14,41 @@ from tenorlake.runtime import spread
 # When a date and currency was delivered more than once, the cell that sorts last by these wins.
 CELL_ORDER = ("received_at", "file_id", "line_no", "column_no")
 
+RECEIVED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+
 _FILE_COLUMNS = ("file_id", "file_name", "kind", "received_at")
 
 
-def read_delivered_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The files in a folder, or matching a pattern, as deliveries of ``spot`` or ``points``.
+def read_delivered_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """The files under a folder, or matching a pattern, as deliveries of ``spot`` or ``points``.
 
-    A file counts as received when it was last modified, so a restated file beats the original.
+    Folders named ``kind=spot``, ``file_id=7`` or ``received_at=20240105T093000`` describe the files
+    in them. Otherwise a file is of the given ``kind`` and counts as received when it was last
+    modified, so a restated file beats the original.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .withColumn("kind", F.lit(kind))
-        .selectExpr(
-            "xxhash64(kind, path, modificationTime) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "kind",
-            "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
-            " AS received_at",
-            "make_valid_utf8(CAST(content AS STRING)) AS body",
-        )
+
+    def stated(name: str) -> Column:
+        return F.nullif(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1), F.lit(""))
+
+    modified = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
+    received_at = F.to_timestamp_ntz(stated("received_at"), F.lit(RECEIVED_AT_FORMAT))
+    own_id = F.xxhash64(F.lit(kind), "path", "modificationTime")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.coalesce(stated("file_id").cast("long"), own_id).alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.coalesce(stated("kind"), F.lit(kind)).alias("kind"),
+        F.coalesce(received_at, F.expr(modified)).alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def file_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per line, with its file's ``header``, its ``fields``, ``asof_dt`` and a ``status``.
+def file_lines(deliveries: DataFrame, time_part: bool = False) -> DataFrame:
+    """One row per ``line``, with its file's ``first_line``, its ``asof_dt`` and a ``status``.
 
     The status is ``accepted``, ``header``, ``blank``, or why the line is rejected:
     ``too_many_fields`` or ``bad_date``. An unreadable file has a single row, for line 1, with the
-    status ``empty_file`` or ``bad_header``.
+    status ``empty_file`` or ``bad_header``. With ``time_part``, a time may follow a date.
     """
     files = (
         deliveries.withColumn("lines", F.split(F.expr("nvl(body, '')"), r"\r?\n"))
@@ -50,44 +56,48 @@ def file_lines(deliveries: DataFrame) -> DataFrame:
         .selectExpr(
             *_FILE_COLUMNS,
             "lines",
-            "split(first_line, ',') AS header",
+            "first_line",
+            f"{_commas('first_line')} AS header_commas",
             """CASE WHEN nvl(body, '') = '' THEN 'empty_file'
                     WHEN trim(substring_index(first_line, ',', 1)) != 'Date' THEN 'bad_header'
                     ELSE 'header' END AS file_status""",
         )
     )
     lines = files.selectExpr(
-        *_FILE_COLUMNS,
-        "header",
-        "file_status",
+        "* EXCEPT (lines)",
         "posexplode(if(file_status = 'header', lines, slice(lines, 1, 1))) AS (index, line)",
-    ).withColumns(
-        {"fields": F.split("line", ","), "asof_dt": parse_date(F.substring_index("line", ",", 1))}
-    )
+    ).withColumn("asof_dt", parse_date(F.substring_index("line", ",", 1), time_part=time_part))
     return lines.selectExpr(
         *_FILE_COLUMNS,
         "index + 1 AS line_no",
         "line",
-        "header",
-        "fields",
+        "first_line",
         "asof_dt",
-        """CASE WHEN index = 0 THEN file_status
-                WHEN line = '' THEN 'blank'
-                WHEN size(fields) > size(header) THEN 'too_many_fields'
-                WHEN asof_dt IS NULL THEN 'bad_date'
-                ELSE 'accepted' END AS status""",
+        f"""CASE WHEN index = 0 THEN file_status
+                 WHEN line = '' THEN 'blank'
+                 WHEN {_commas("line")} > header_commas THEN 'too_many_fields'
+                 WHEN asof_dt IS NULL THEN 'bad_date'
+                 ELSE 'accepted' END AS status""",
     )
 
 
+def over_all_cores(deliveries: DataFrame) -> DataFrame:
+    """Deal out the files of a small scan, as compressed text unfolds into very many cells."""
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    few = not deliveries.isStreaming and len(deliveries.inputFiles()) < cores
+    return spread(deliveries) if few else deliveries
+
+
 def quote_cells(deliveries: DataFrame) -> DataFrame:
     """One row per accepted line and currency column; an unusable cell has a null value."""
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if not deliveries.isStreaming and len(deliveries.inputFiles()) < cores:
-        # Compressed text unfolds into very many cells, too many to leave to a few scan tasks.
-        deliveries = spread(deliveries)
+    return line_cells(file_lines(over_all_cores(deliveries)))
+
+
+def line_cells(lines: DataFrame) -> DataFrame:
+    """The :func:`quote_cells` of rows of :func:`file_lines`."""
     cells = (
-        file_lines(deliveries)
-        .where("status = 'accepted'")
+        lines.where("status = 'accepted'")
+        .withColumns({"header": F.split("first_line", ","), "fields": F.split("line", ",")})
         .selectExpr("*", "posexplode(arrays_zip(header, fields)) AS (index, cell)")
         .where("index > 0 AND trim(cell.header) != ''")
         .withColumn("quote_value", parse_number("cell.fields"))
@@ -104,9 +114,13 @@ def quote_cells(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(deliveries: DataFrame) -> DataFrame:
-    """The unreadable files and rejected lines, each with its text and a ``reason``."""
-    rejected = file_lines(deliveries).where("status NOT IN ('accepted', 'header', 'blank')")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The unreadable files and rejected rows of :func:`file_lines`, each with a ``reason``."""
+    rejected = lines.where("status NOT IN ('accepted', 'header', 'blank')")
     return rejected.selectExpr(
         "file_id", "file_name", "received_at", "line_no", "line", "status AS reason"
     )
+
+
+def _commas(text: str) -> str:
+    return f"octet_length({text}) - octet_length(replace({text}, ','))"

@@ -34,12 +34,15 @@ def stream_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return stream_parquet(spark, input_path(data_dir, spec), spec)
 
 
-def scratch_lake(spark: SparkSession, data_dir: str | None = None, *start_with: TableSpec) -> Lake:
+def scratch_lake(
+    spark: SparkSession, data_dir: str | None = None, *start_with: TableSpec, period: str = "year"
+) -> Lake:
     """A lake that lasts as long as the application, starting with some of the input tables.
 
-    It is merged into once or twice at most, so it favours few large files over cheap merges.
+    Years suit jobs over the whole history. One that merges a few days wants a finer ``period``.
     """
-    lake = Lake(spark, scratch_path(spark, "lake"), daily_period="year", intraday_period="month")
+    intraday_period = "month" if period == "year" else period
+    lake = Lake(spark, scratch_path(spark, "lake"), period, intraday_period)
     for spec in start_with:
         lake.table(spec).start_from(input_path(data_dir, spec))
     return lake

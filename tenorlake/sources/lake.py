@@ -1,7 +1,7 @@
 """Keyed Parquet tables that can be merged into safely.
 
 A merge is an anti-join of the stored rows with the batch, over just the date partitions that the
-batch touches. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
+batch changes. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
 """
 
 import dataclasses
@@ -22,7 +22,6 @@ from tenorlake.operators.selection import (
     is_on_dates,
     within_dates,
 )
-from tenorlake.runtime import run_together
 from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Version, Written
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
@@ -43,6 +42,7 @@ class Table:
         spec: TableSpec,
         period: str = "month",
         run_id: str | None = None,
+        step: str | None = None,
     ):
         if period not in PERIOD_DIVISORS:
             raise ValueError(f"period must be one of {list(PERIOD_DIVISORS)}, not {period!r}")
@@ -51,6 +51,7 @@ class Table:
         self.spec = spec
         self.period = period
         self.run_id = run_id
+        self.step = step
         self._files = TableFiles(spark, path)
 
     def exists(self) -> bool:
@@ -60,11 +61,11 @@ class Table:
         """The rows stored now, optionally only those within inclusive date bounds."""
         version = self._existing()
         if start is None and end is None:
-            return self._files.scan(version, version.partitions)
+            return self._files.scan_range(version)
         first = version.label_of(as_date(start) or dt.date.min)
         last = version.label_of(as_date(end) or dt.date.max)
-        labels = [label for label in version.partitions if first <= label <= last]
-        return within_dates(self._files.scan(version, labels), start, end, version.dated_by)
+        rows = self._files.scan_range(version, first, last)
+        return within_dates(rows, start, end, version.dated_by)
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
         """The rows stored now on any of ``dates``."""
@@ -73,28 +74,29 @@ class Table:
         return rows.where(is_on_dates(dates, version.dated_by))
 
     def last_date(self) -> dt.date | None:
-        """The latest stored date, from the latest partition; ``None`` if there is no dated row."""
+        """The latest stored date; ``None`` if there is no dated row."""
         version = self._current()
-        rows = self._files.scan(version, sorted(version.partitions)[-1:])
+        rows = self._files.scan_range(version, max(version.partitions, default=0))
         return rows.agg(F.max(version.dated_by).cast("date")).first()[0]
 
     def start_from(self, path: str) -> None:
         """Create the table from existing Parquet data, without copying or ever changing it.
 
-        The data must stay where it is. A period moves into the lake when a write first touches it.
+        The data must stay where it is. A period moves into the lake when a write first changes it.
         """
         version, source = self._current(), Folder(self.spark, path)
         if version.number:
             raise FileExistsError(f"the table {self.path} exists already")
         if not source.exists():
             raise FileNotFoundError(path)
-        self._publish(dataclasses.replace(version, base=source.uri()))
+        self._publish(dataclasses.replace(version, base=source.uri()), step=None)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self._current()
-        if not self._done_before(version):
-            self._publish(version.changed(version.partitions, [self._files.write(version, rows)]))
+        if not self._done_before(version, self.step):
+            emptied = dataclasses.replace(version, partitions={}, base=None, moved=[])
+            self._publish(emptied.changed([], [self._files.write(version, rows)]), self.step)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without comparing them with stored ones."""
@@ -107,10 +109,9 @@ class Table:
         version = self._current()
         written = self._files.write(version, rows)
         yield written.rows
-        if not self._done_before(version):
-            version = self._files.with_base_listed(version)
-            crowded = [key for key, ids in version.partitions.items() if len(ids) >= MAX_APPENDS]
-            self._commit(version, crowded, written, keep=lambda stored: stored)
+        step = self._step_of(written)
+        if not self._done_before(version, step):
+            self._commit(version, _crowded(version), written, step, keep=lambda stored: stored)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`merge` a batch that may hold several rows per key.
@@ -133,33 +134,34 @@ class Table:
 
         A key with a null in it never matches. ``delete`` lists stored rows to remove in the same
         step. The rows are computed once, and are returned as written for the next stage to use.
+        A period is rewritten only if one of its stored rows changes, so a repeated merge is free.
         """
         version, key = self._current(), self.spec.key
-        if self._done_before(version):
+        if self._done_before(version, self.step):
             return rows
-        written, version = run_together(
-            self.spark,
-            lambda: self._files.write(version, rows),
-            lambda: self._files.with_base_listed(version),
-        )
-        labels, outdated = set(written.labels), written.rows.select(*key)
-        if self.spec.dated_by != version.dated_by and labels:
-            # This key says nothing about the partition that a stored match is in.
-            labels.update(version.partitions)
+        batch = written = self._files.write(version, rows)
+        step = self._step_of(written)
+        if self._done_before(version, step):
+            # All that a repeat would add again are the rows that no key can match.
+            written = self._files.write(version, written.rows.dropna(subset=key))
+        named, labels = written.rows.select(*key), set(written.labels)
         if delete is not None:
+            named = named.unionByName(delete.select(*key))
             labels.update(map(version.label_of, collect_dates(delete, version.dated_by)))
-            outdated = outdated.unionByName(delete.select(*key))
-        self._commit(version, labels, written, lambda stored: without_keys(stored, outdated, key))
-        return written.rows
+        changed, overlapping = self._compare(version, labels, written, delete)
+        rewritten = changed & (overlapping | _crowded(version))
+        written = dataclasses.replace(written, labels=written.labels & changed)
+        self._commit(version, rewritten, written, step, lambda old: without_keys(old, named, key))
+        return batch.rows
 
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
         """Make ``rows`` the whole content of ``dates``; rows of other dates are ignored."""
-        version = self._files.with_base_listed(self._current())
-        if not self._done_before(version):
+        version = self._current()
+        if not self._done_before(version, self.step):
             replaced = is_on_dates(dates, version.dated_by)
             written = self._files.write(version, rows.where(replaced))
             labels = set(map(version.label_of, dates))
-            self._commit(version, labels, written, keep=lambda stored: stored.where(~replaced))
+            self._commit(version, labels, written, self.step, lambda old: old.where(~replaced))
 
     def fold(
         self,
@@ -171,15 +173,16 @@ class Table:
 
         Returns what is now stored for every ``group`` (by default every key) that ``rows`` touch.
         """
-        version = self._files.with_base_listed(self._current())
+        version = self._current()
         batch = self._files.write(version, reduce(rows))
-        if not version.holds_any(batch.labels):
-            self._commit(version, [], batch)
+        step = self._step_of(batch)
+        if not version.may_hold(batch.labels):
+            self._commit(version, [], batch, step)
             return batch.rows
         stored = self._files.scan(version, batch.labels)
-        if not self._done_before(version):
+        if not self._done_before(version, step):
             combined = self._files.write(version, reduce(stored.unionByName(batch.rows)))
-            self._commit(version, batch.labels, combined)
+            self._commit(version, batch.labels, combined, step)
             stored = combined.rows
         return stored.join(batch.rows, list(group or self.spec.key), "left_semi")
 
@@ -193,10 +196,41 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _done_before(self, version: Version) -> bool:
-        done = self.run_id is not None and self.run_id == version.run_id
+    def _compare(
+        self, version: Version, labels: set[int], written: Written, delete: DataFrame | None
+    ) -> tuple[set[int], set[int]]:
+        """The periods that a merge changes, and those in which it names a stored row."""
+        if self.spec.dated_by != version.dated_by:
+            # This key says nothing about the partition that a stored match is in.
+            stored = self._files.scan_range(version)
+        elif version.may_hold(labels):
+            stored = self._files.scan(version, labels)
+        else:
+            return set(written.labels), set()
+        key = list(self.spec.key)
+        row = F.struct(version.label_column().alias("label"), F.struct("*").alias("values"))
+        named = written.rows.select(*key, row.alias("_new"))
+        if delete is not None:
+            removed = without_keys(delete.select(*key), written.rows, key)
+            named = named.unionByName(removed, allowMissingColumns=True)
+        sides = named.join(stored.select(*key, row.alias("_old")), key, "left").selectExpr(
+            "stack(2, _old.label, true, _new.label, false) AS (label, stored)",
+            "NOT _old <=> _new AS differs",
+        )
+        found = sides.where("label IS NOT NULL").distinct().collect()
+        return {one.label for one in found if one.differs}, {one.label for one in found if one.stored}
+
+    def _step_of(self, written: Written) -> str | None:
+        """What tells a write from others of its run: the step's name, or else its rows."""
+        if self.run_id is None or self.step is not None:
+            return self.step
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+        return "{} rows, {}".format(*written.rows.agg(F.count("*"), checksum).first())
+
+    def _done_before(self, version: Version, step: str | None) -> bool:
+        done = self.run_id == version.run_id and step in version.steps
         if done:
-            log.info("run %s has written %s already", self.run_id, self.path)
+            log.info("run %s has written %s to %s already", self.run_id, step, self.path)
         return done
 
     def _commit(
@@ -204,27 +238,40 @@ class Table:
         version: Version,
         labels: Collection[int],
         written: Written,
+        step: str | None,
         keep: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Add ``written``, and of the rows stored under ``labels`` retain what ``keep`` selects."""
         writes = [written]
-        if keep is not None and version.holds_any(labels):
+        if keep is not None and version.may_hold(labels):
             writes.append(self._files.write(version, keep(self._files.scan(version, labels))))
         if labels or written.labels or not version.number:
-            self._publish(version.changed(labels, writes))
+            self._publish(version.changed(labels, writes), step)
 
-    def _publish(self, changed: Version) -> None:
-        self._files.publish(changed, self.run_id)
+    def _publish(self, changed: Version, step: str | None) -> None:
+        if self.run_id is not None and step is not None:
+            earlier = changed.steps if changed.run_id == self.run_id else []
+            changed = dataclasses.replace(changed, run_id=self.run_id, steps=[*earlier, step])
+        self._files.publish(changed)
         log.info("%s is at version %d", self.path, changed.number + 1)
 
 
+def _crowded(version: Version) -> set[int]:
+    inherited = version.inherited(version.partitions)
+    parts = {label: len(ids) + (label in inherited) for label, ids in version.partitions.items()}
+    return {label for label, count in parts.items() if count >= MAX_APPENDS}
+
+
 @dataclasses.dataclass(frozen=True)
 class Lake:
     """The tables under one root folder.
 
     New tables are partitioned by year, month or day as the two periods say: the finer they are,
-    the less a small merge rewrites. ``run_id`` names one execution of one job. Started again under
-    the same id, the job skips the tables that it has already written.
+    the less a small merge rewrites.
+
+    ``run_id`` names one execution of any number of jobs. Every batch is applied, but one that the
+    run has stored before doubles nothing when the run is started again. With a ``step`` as well,
+    each table is written once in that step, and a repeat is skipped whatever its rows.
     """
 
     spark: SparkSession
@@ -232,10 +279,12 @@ class Lake:
     daily_period: str = "month"
     intraday_period: str = "day"
     run_id: str | None = None
+    step: str | None = None
 
     def table(self, spec: TableSpec) -> Table:
+        path = f"{self.root}/{spec.zone}/{spec.name}"
         period = self.intraday_period if spec.intraday else self.daily_period
-        return Table(self.spark, f"{self.root}/{spec.zone}/{spec.name}", spec, period, self.run_id)
+        return Table(self.spark, path, spec, period, self.run_id, self.step)
 
     def read(
         self, spec: TableSpec, start: DateLike | None = None, end: DateLike | None = None
@@ -255,8 +304,8 @@ class Lake:
             for folder in TableFiles(self.spark, f"{self.root}/{zone}/{name}").retired_folders()
         ]
 
-    def for_run(self, run_id: str) -> "Lake":
-        return dataclasses.replace(self, run_id=run_id)
+    def for_run(self, run_id: str, step: str | None = None) -> "Lake":
+        return dataclasses.replace(self, run_id=run_id, step=step)
 
 
 def upsert(

@@ -12,7 +12,9 @@ Until that file appears, readers see the table as it was.
 
 import dataclasses
 import datetime as dt
+import itertools
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 
@@ -28,8 +30,8 @@ PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 _UNDATED = 0
 _LABEL = "lake_period"
 
-# Stands in place of a write id for rows that are still in the data the table was started from.
-_BASE = "base"
+# Scattered periods are pushed down to a scan as at most this many date ranges that cover them.
+_PUSHED_RANGES = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,7 +49,11 @@ class Written:
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table, with the writes behind each partition. Number 0 is an absent table."""
+    """One state of a table, with the writes behind each partition. Number 0 is an absent table.
+
+    A table that was started from other data also has the rows of that ``base``, but for the
+    periods that have ``moved`` out of it. ``steps`` are the writes that ``run_id`` has finished.
+    """
 
     number: int
     columns: str
@@ -55,7 +61,9 @@ class Version:
     period: str
     partitions: dict[int, list[str]] = dataclasses.field(default_factory=dict)
     base: str | None = None
+    moved: list[int] = dataclasses.field(default_factory=list)
     run_id: str | None = None
+    steps: list[str] = dataclasses.field(default_factory=list)
 
     def label_of(self, date: dt.date) -> int:
         return (date.year * 10_000 + date.month * 100 + date.day) // PERIOD_DIVISORS[self.period]
@@ -67,8 +75,35 @@ class Version:
         number = f"year({date}) * 10000L + month({date}) * 100 + day({date})"
         return F.expr(f"nvl(({number}) DIV {PERIOD_DIVISORS[self.period]}, {_UNDATED})")
 
-    def holds_any(self, labels: Iterable[int]) -> bool:
-        return not self.partitions.keys().isdisjoint(labels)
+    def in_periods(self, labels: Collection[int]) -> Column:
+        """Whether a row has one of the labels, stated with date ranges that reach the scan."""
+        exact = self.label_column().isin(sorted(labels))
+        dated = sorted(set(labels) - {_UNDATED})
+        possible = range(self.label_of(dt.date.min), self.label_of(dt.date.max) + 1)
+        if self.dated_by is None or not all(label in possible for label in dated):
+            return exact
+        gaps = sorted(range(1, len(dated)), key=lambda place: dated[place - 1] - dated[place])
+        cuts = sorted({0, *gaps[: _PUSHED_RANGES - 1], len(dated)})
+        date = f"CAST(`{self.dated_by}` AS DATE)"
+        ranges = [
+            f"{date} >= {self._first_day(dated[first])} "
+            f"AND {date} < {self._first_day(dated[end - 1])} + INTERVAL 1 {self.period}"
+            for first, end in itertools.pairwise(cuts)
+        ]
+        if _UNDATED in labels:
+            ranges.append(f"{date} IS NULL OR {date} < DATE '{dt.date.min}'")
+        return F.expr(" OR ".join(ranges)) & exact
+
+    def _first_day(self, label: int) -> str:
+        number = label * PERIOD_DIVISORS[self.period]
+        return f"DATE '{dt.date(number // 10_000, number // 100 % 100 or 1, number % 100 or 1)}'"
+
+    def inherited(self, labels: Iterable[int]) -> set[int]:
+        """Those of the labels whose rows, if there are any, are still in the base."""
+        return set(labels).difference(self.moved) if self.base else set()
+
+    def may_hold(self, labels: Collection[int]) -> bool:
+        return bool(self.partitions.keys() & labels or self.inherited(labels))
 
     def changed(self, cleared: Collection[int], writes: Iterable[Written]) -> "Version":
         """This state with some partitions emptied and then the writes added."""
@@ -76,8 +111,8 @@ class Version:
         for written in writes:
             for label in written.labels:
                 partitions[label] = [*partitions.get(label, ()), written.write_id]
-        base = self.base if any(_BASE in ids for ids in partitions.values()) else None
-        return dataclasses.replace(self, partitions=partitions, base=base)
+        moved = sorted({*self.moved, *self.inherited(cleared)})
+        return dataclasses.replace(self, partitions=partitions, moved=moved)
 
 
 class TableFiles:
@@ -96,9 +131,9 @@ class TableFiles:
         fields["partitions"] = {int(label): ids for label, ids in fields["partitions"].items()}
         return Version(**fields)
 
-    def publish(self, changed: Version, run_id: str | None) -> None:
+    def publish(self, changed: Version) -> None:
         """Make a changed state current, provided the one it was made from still is."""
-        version = dataclasses.replace(changed, number=changed.number + 1, run_id=run_id)
+        version = dataclasses.replace(changed, number=changed.number + 1)
         text = json.dumps(dataclasses.asdict(version))
         try:
             self._versions.publish_text(f"{version.number:010d}.json", text)
@@ -118,25 +153,25 @@ class TableFiles:
         folders = [self._folder(write_id, label) for label in labels]
         return Written(write_id, frozenset(labels), self._load(version, folders))
 
-    def scan(self, version: Version, labels: Iterable[int]) -> DataFrame:
-        """The rows with these labels, or the whole base while its periods are not listed."""
-        if version.base is not None and not version.partitions:
-            return self._load(version, [version.base])
-        parts = [(part, label) for label in labels for part in version.partitions.get(label, ())]
-        rows = self._load(version, [self._folder(*part) for part in parts if part[0] != _BASE])
-        inherited = [label for write_id, label in parts if write_id == _BASE]
+    def scan(self, version: Version, labels: Collection[int]) -> DataFrame:
+        """The rows with these labels."""
+        rows, inherited = self._own_rows(version, labels), version.inherited(labels)
         if not inherited:
             return rows
         base = self._load(version, [version.base])
-        return rows.unionByName(base.where(version.label_column().isin(inherited)))
-
-    def with_base_listed(self, version: Version) -> Version:
-        """Find the periods of a base. That takes a scan, so it is put off until the first write."""
-        if version.base is None or version.partitions:
-            return version
+        return rows.unionByName(base.where(version.in_periods(inherited)))
+
+    def scan_range(
+        self, version: Version, first: float = -math.inf, last: float = math.inf
+    ) -> DataFrame:
+        """The rows with labels in a range, and all of the base, which a date filter can prune."""
+        labels = [label for label in version.partitions if first <= label <= last]
+        if version.base is None:
+            return self._own_rows(version, labels)
         base = self._load(version, [version.base])
-        labels = base.select(version.label_column()).distinct().collect()
-        return dataclasses.replace(version, partitions={label: [_BASE] for (label,) in labels})
+        if version.moved:
+            base = base.where(~version.label_column().isin(version.moved))
+        return self._own_rows(version, labels).unionByName(base) if labels else base
 
     def holds_other_data(self) -> bool:
         """Whether the path has content that was not written as this table."""
@@ -153,6 +188,10 @@ class TableFiles:
             if write_id not in version.partitions.get(label, ())
         ]
 
+    def _own_rows(self, version: Version, labels: Iterable[int]) -> DataFrame:
+        parts = [(part, label) for label in labels for part in version.partitions.get(label, ())]
+        return self._load(version, [self._folder(*part) for part in parts])
+
     def _folder(self, write_id: str, label: int) -> str:
         return f"{self.path}/data/{write_id}/{_LABEL}={label}"
 

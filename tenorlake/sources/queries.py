@@ -1,15 +1,19 @@
 """Ready-made reads and writes over a folder of input tables."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenorlake.conventions import MAJOR_CURRENCIES, STANDARD_DAYS
 from tenorlake.operators.reshape import dense_matrix
 from tenorlake.plans import jobs
 from tenorlake.plans.carry import carry_from_rates
 from tenorlake.plans.corrections import CORRECTION_ORDER, corrected_rows
+from tenorlake.plans.queries import lake_after_a_night
 from tenorlake.runtime import scratch_path
-from tenorlake.sources import readers
-from tenorlake.sources.deliveries import quote_cells
+from tenorlake.sources import export, readers
+from tenorlake.sources.deliveries import line_cells
 from tenorlake.sources.inputs import read_input, scratch_lake
 from tenorlake.sources.lake import upsert
 from tenorlake.tables import (
@@ -25,9 +29,9 @@ from tenorlake.tables import (
 
 def parse_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the delivered files, typed and with its file, line and column."""
-    deliveries = read_input(spark, data_dir, QUOTE_FILES)
-    jobs.set_aside_lines(scratch_lake(spark), deliveries)
-    return quote_cells(deliveries).drop("received_at")
+    lines = jobs.classify_lines(read_input(spark, data_dir, QUOTE_FILES))
+    jobs.set_aside_lines(scratch_lake(spark), lines)
+    return line_cells(lines).drop("received_at")
 
 
 def clean_feed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +76,8 @@ def read_carry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_month_carry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored one-month carry with a column per major currency."""
-    lake = scratch_lake(spark, data_dir, FX_CARRY)
-    return readers.read_carry(lake, currencies=MAJOR_CURRENCIES, tenor_days=30, pivot=True)
+    """Stored one-month carry with a column for every currency that has any."""
+    return readers.read_carry(scratch_lake(spark, data_dir, FX_CARRY), tenor_days=30, pivot=True)
 
 
 def spot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +95,31 @@ def forward_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-month carry as one array per date; the column's metadata lists the currencies."""
-    matrix, _ = dense_matrix(read_carry(spark, data_dir), "carry", "carries")
-    return matrix
+    """Three-month carry as one array per date.
+
+    The array column's metadata has the path of the ``currency_list``, a table of its positions.
+    """
+    matrix, currencies = dense_matrix(read_carry(spark, data_dir), "carry", "carries")
+    path = scratch_path(spark, "currency-list")
+    currencies.write.parquet(path)
+    return matrix.withMetadata("carries", {"currency_list": path})
+
+
+def export_currency_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the spot, forward and carry matrices, read back after they were written."""
+    path = scratch_path(spark, "matrices")
+    export.export_matrices(scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY), path)
+    return export.read_matrix_cells(spark, path)
+
+
+def export_plain_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates, carry and returns after a nightly run, read back from their plain Parquet export."""
+    folders = export.export_lake(lake_after_a_night(spark, data_dir), scratch_path(spark, "export"))
+    tables = [
+        spark.read.parquet(folder).select(F.lit(name).alias("table_name"), "*")
+        for name, folder in folders.items()
+    ]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def table_of_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,18 @@
 from tenorlake.sql_parts import (
     LAST_CORRECTIONS,
     MAJORS,
+    PER_USD,
     RATE_COLUMNS,
+    RATE_KEY,
+    RETURNS,
     TENORS,
     carry_of,
+    grid_of,
     major_matrix,
     merged,
+    panel_of,
+    returns_of,
+    wide_carry,
 )
 
 # The lines after the header of every readable file; asof_dt is null where a line is not accepted.
@@ -78,7 +85,7 @@ WHERE asof_dt IS NOT NULL
 
 READ_CARRY_SQL = "SELECT asof_dt, currency, carry FROM fx_carry WHERE tenor_days = 90"
 
-ONE_MONTH_CARRY_MATRIX_SQL = major_matrix("fx_carry", "carry", 30)
+ONE_MONTH_CARRY_MATRIX_SQL = wide_carry(30)
 
 SPOT_MATRIX_SQL = major_matrix("exchange_rate", "rate", 0)
 
@@ -94,3 +101,47 @@ FROM grid LEFT JOIN stored USING (asof_dt, currency) GROUP BY asof_dt
 TABLE_OF_CORRECTIONS_SQL = f"SELECT {RATE_COLUMNS} FROM ({LAST_CORRECTIONS})"
 
 FRESH_OVER_STORED_CARRY_SQL = merged("FROM fx_carry", carry_of())
+
+FEED_RATES_SQL = f"""
+WITH closes AS (
+    SELECT * FROM ({CLEAN_FEED_QUOTES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY {RATE_KEY} ORDER BY quoted_at DESC, quote_id DESC) = 1)
+SELECT *, {PER_USD} AS units_per_usd FROM (
+    SELECT asof_dt, currency, c.tenor_days, c.tenor,
+           s.quote_value + CASE WHEN c.tenor_days = 0 THEN 0 ELSE c.quote_value END AS rate
+    FROM closes c JOIN closes s USING (asof_dt, currency) WHERE s.tenor_days = 0)
+"""
+
+_SINCE_BATCH = "asof_dt >= (SELECT min(asof_dt) FROM batch)"
+
+TABLES_AFTER_A_NIGHT = f"""
+WITH batch AS ({FEED_RATES_SQL}),
+new_rates AS ({merged("FROM exchange_rate", "FROM batch")}),
+fresh_carry AS (FROM ({carry_of("FROM new_rates")}) WHERE {_SINCE_BATCH}),
+new_carry AS ({merged("FROM fx_carry", "FROM fresh_carry")}),
+all_returns AS ({returns_of(panel_of("FROM new_rates", "FROM new_carry"))}),
+new_returns AS ({merged(RETURNS, f"FROM all_returns WHERE {_SINCE_BATCH}", "asof_dt, currency")})
+"""
+
+EXPORT_PLAIN_LAKE_SQL = f"""{TABLES_AFTER_A_NIGHT}
+SELECT 'exchange_rate' AS table_name, * FROM new_rates
+UNION ALL BY NAME SELECT 'fx_carry' AS table_name, * FROM new_carry
+UNION ALL BY NAME SELECT 'fx_return' AS table_name, * FROM new_returns
+"""
+
+
+def _matrix_cells(matrix: str, table: str, value: str, tenor_days: int) -> str:
+    cells = f"""SELECT asof_dt, currency, {value} AS cell_value FROM {table}
+                WHERE asof_dt IS NOT NULL AND tenor_days = {tenor_days}"""
+    return f"""
+    SELECT '{matrix}' AS matrix, asof_dt, currency,
+           (dense_rank() OVER (ORDER BY currency))::INTEGER AS column_no, cell_value
+    FROM ({grid_of(cells)})
+    """
+
+
+EXPORT_CURRENCY_MATRICES_SQL = f"""
+{_matrix_cells("spot", "exchange_rate", "units_per_usd", 0)} UNION ALL
+{_matrix_cells("forward", "exchange_rate", "units_per_usd", 90)} UNION ALL
+{_matrix_cells("carry", "fx_carry", "carry", 90)}
+"""

@@ -1,4 +1,4 @@
-"""One wide CSV file on storage, read in parallel splits however large it is."""
+"""One wide CSV file on storage, read in parallel splits however long or wide it is."""
 
 from collections.abc import Sequence
 
@@ -10,13 +10,16 @@ from tenorlake.operators.keyed import keep_last
 from tenorlake.tables import PANEL_KEY
 
 _NO_CURRENCY = ("Date", "")
+# Spaces and quotes around fields, and a byte-order mark before the first, carry no meaning.
+_SEPARATOR = '[ "]*+,[ "]*+'
+_MARGINS = r'\A[\uFEFF "]++|[ "]++\z'
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text column ``Date`` and a double column for each currency in the header.
 
-    A folder may hold several parts of one file. A part with another header fails the job, since
-    its columns would otherwise be taken for the wrong currencies.
+    A folder may hold several parts of one file. A part with another header, or a line with more
+    fields than the header, fails the job, since values would be taken for the wrong currencies.
     """
     lines, header = _data_lines(spark, path)
     currencies = {index: name for index, name in enumerate(header) if name not in _NO_CURRENCY}
@@ -29,47 +32,66 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def standardize_dates(
-    rows: DataFrame, column: str = "Date", formats: Sequence[str] | None = None, strict: bool = True
+    rows: DataFrame,
+    column: str = "Date",
+    formats: Sequence[str] | None = None,
+    strict: bool = True,
+    time_part: bool = False,
 ) -> DataFrame:
     """Add ``asof_dt``, parsed from date text. Blank text gives null.
 
     Any other text that is no date fails the job, or gives null too if ``strict`` is off.
     """
-    date = parse_date(column, formats)
+    date = parse_date(column, formats, time_part)
     if strict:
         complaint = F.raise_error(F.concat(F.lit("not a date: "), column))
         date = F.coalesce(date, F.when(F.trim(column) != "", complaint))
     return rows.withColumn("asof_dt", date)
 
 
+def read_csv_cells(spark: SparkSession, path: str, value: str) -> DataFrame:
+    """:func:`read_wide_csv` in long form, ``Date, currency, <value>``, which any width fits."""
+    lines, header = _data_lines(spark, path)
+    return _cells(lines, header, value, "Date")
+
+
 def read_quotes_csv(
     spark: SparkSession, path: str, value: str, date_formats: Sequence[str] | None = None
 ) -> DataFrame:
-    """A wide file as ``asof_dt, currency, <value>``. Of a repeated date the last line counts."""
-    # Splits are scheduled by size, so a row counter orders lines only within one split.
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
+    """A wide file as ``asof_dt, currency, <value>``. Of a repeated date the last line counts.
+
+    A date may be followed by a time of day, which is dropped.
+    """
     lines, header = _data_lines(spark, path)
-    headings = F.split(F.lit("\n".join(header)), "\n").alias("currency")
-    cells = (
-        standardize_dates(lines.withColumn("position", position), formats=date_formats)
-        .where("asof_dt IS NOT NULL")
-        .select("asof_dt", "position", F.inline(F.arrays_zip(headings, "fields")))
+    dated = standardize_dates(lines, formats=date_formats, time_part=True)
+    cells = _cells(dated.where("asof_dt IS NOT NULL"), header, value, "asof_dt", "position")
+    return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
+
+
+def _cells(lines: DataFrame, header: list[str], value: str, *kept: str) -> DataFrame:
+    headings = F.split(F.lit(",".join(header)), ",").alias("currency")
+    return (
+        lines.select(*kept, F.inline(F.arrays_zip(headings, "fields")))
         .where(f"currency NOT IN {_NO_CURRENCY}")
-        .select(*PANEL_KEY, "position", parse_number("fields").alias(value))
+        .select(*kept, "currency", parse_number("fields").alias(value))
     )
-    return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
 
 
 def _data_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The ``Date`` text and all ``fields`` of each line after the header, and the header."""
-    lines = spark.read.csv(path).selectExpr("transform(array(*), x -> trim(nvl(x, ''))) AS fields")
-    (header,) = lines.first() or ([],)
-    if "Date" not in header:
+    """The ``Date`` text, ``fields`` and ``position`` of each line but the header, and the header."""
+    # Splits are scheduled by size, so a row counter orders lines only within one split.
+    position = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    fields = F.split(F.regexp_replace("value", _MARGINS, ""), _SEPARATOR)
+    lines = spark.read.text(path).select(fields.alias("fields"), position.alias("position"))
+    (header,) = lines.select("fields").where(F.array_contains("fields", "Date")).first() or ([],)
+    if not header:
         raise ValueError(f"{path} has no Date column")
+    is_header, is_long = F.col("Date").eqNullSafe("Date"), F.size("fields") > len(header)
+    complaint = F.concat(F.lit(f"{path} has more fields than its header on "), "Date")
     is_data = (
-        F.when(F.col("Date") != "Date", True)
+        F.when(~is_header, F.when(is_long, F.raise_error(complaint)).otherwise(True))
         .when(F.array_join("fields", ",") == ",".join(header), False)
         .otherwise(F.raise_error(f"the parts of {path} have different headers"))
     )

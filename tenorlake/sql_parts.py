@@ -108,6 +108,23 @@ def major_matrix(table: str, value: str, tenor_days: int) -> str:
     """
 
 
+def wide_carry(tenor_days: int) -> str:
+    """DuckDB cannot pivot an empty table, nor tell codes apart that differ only in case."""
+    return f"""
+    PIVOT (SELECT asof_dt, currency, carry FROM fx_carry WHERE tenor_days = {tenor_days})
+    ON currency USING first(carry)
+    """
+
+
+def grid_of(cells: str) -> str:
+    """Every date and currency of ``cells``, with nulls where a matrix has a blank."""
+    return f"""
+    WITH cells AS ({cells})
+    SELECT * FROM (FROM (SELECT DISTINCT asof_dt FROM cells), (SELECT DISTINCT currency FROM cells))
+    LEFT JOIN cells USING (asof_dt, currency)
+    """
+
+
 PANEL = panel_of()
 RETURNS = returns_of(PANEL)
 RETURNS_WITH_CARRY = f"""

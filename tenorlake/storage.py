@@ -54,6 +54,13 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
+    def move_child(self, name: str, new_name: str) -> None:
+        """Give an entry another path below this folder; an existing one is never replaced."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(target.toString())
+
     def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named sub-folder that is removed when the application ends."""
         child = self._new_child(prefix)

@@ -2,6 +2,6 @@
 
 Quotes can be days late and must still count, so there is no watermark, and without one Spark's
 state store would grow for ever. Each stream therefore keeps its state in date-partitioned lake
-tables, and a micro-batch rewrites only the partitions that it touches. The results do not depend on
+tables, and a micro-batch rewrites only the partitions that it changes. The results do not depend on
 arrival order, batching or restarts.
 """

@@ -4,10 +4,12 @@ A late message takes its place in event order. It is judged against the message
 one after it is judged again, so an alert that no longer holds is withdrawn.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.operators.selection import collect_dates
+from tenorlake.operators.selection import add_days, collect_dates
 from tenorlake.operators.sequence import with_preceding
 from tenorlake.runtime import materialize, run_together
 from tenorlake.sources.feed import MESSAGE_ORDER, spot_only
@@ -17,6 +19,8 @@ from tenorlake.tables import TableSpec
 
 ALERT_MESSAGES = message_log("jump_alerts")
 
+_ALL_DAYS = dt.date.max.toordinal()
+
 # A bit for each hour of a day in which a series has logged messages. This small index leads to a
 # neighbour of any age without a search through the log.
 ACTIVE_HOURS = TableSpec(
@@ -26,6 +30,15 @@ ACTIVE_HOURS = TableSpec(
     key=(*SERIES, "asof_dt"),
 )
 
+# Each series' first and last such day, which tell when a search for neighbours can stop.
+ACTIVE_SPANS = TableSpec(
+    name="jump_alerts_spans",
+    zone="state",
+    columns="source_id bigint, currency string, first_dt date, last_dt date",
+    key=SERIES,
+    dated_by=None,
+)
+
 JUMP_ALERTS = TableSpec(
     name="jump_alerts",
     zone="intraday",
@@ -55,6 +68,7 @@ def apply_alerts(lake: Lake, feed: DataFrame, max_move: float = 0.03) -> None:
             lake.spark,
             lambda: alerts.merge(moves.where(is_jump), delete=judged_before),
             lambda: lake.table(ACTIVE_HOURS).fold(hours, _combine_hours),
+            lambda: lake.table(ACTIVE_SPANS).fold(_spans(hours), _combine_spans),
         )
 
 
@@ -62,6 +76,15 @@ def _combine_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*ACTIVE_HOURS.key).agg(F.expr("bit_or(hours) AS hours"))
 
 
+def _spans(days: DataFrame) -> DataFrame:
+    return _combine_spans(days.selectExpr(*SERIES, "asof_dt AS first_dt", "asof_dt AS last_dt"))
+
+
+def _combine_spans(spans: DataFrame) -> DataFrame:
+    ends = [F.expr("min(first_dt) AS first_dt"), F.expr("max(last_dt) AS last_dt")]
+    return spans.groupBy(*SERIES).agg(*ends)
+
+
 def _moves(messages: DataFrame) -> DataFrame:
     """The move of every message that is new or follows a new one."""
     quote = F.struct(*MESSAGE_ORDER, "quote_value", "is_new")
@@ -80,7 +103,7 @@ def _logged_neighbours(lake: Lake, new_hours: DataFrame) -> DataFrame:
     """The logged messages of the new hours, and of each series' active hours on either side."""
     new_days = _combine_hours(new_hours).withColumnRenamed("hours", "new_hours")
     days = (
-        lake.read(ACTIVE_HOURS)
+        _active_days_around(lake, new_hours)
         .join(new_days, list(SERIES), "left_semi")
         .join(new_days, list(ACTIVE_HOURS.key), "full")
         .fillna(0, ["hours", "new_hours"])
@@ -99,6 +122,25 @@ def _logged_neighbours(lake: Lake, new_hours: DataFrame) -> DataFrame:
     )
 
 
+def _active_days_around(lake: Lake, new_hours: DataFrame) -> DataFrame:
+    """The active hours around the new ones, as far out as some series has its next active day."""
+    new = materialize(_spans(new_hours))
+    start, end = new.selectExpr("min(first_dt)", "max(last_dt)").first()
+    if start is None:
+        return lake.table(ACTIVE_HOURS).read_dates([])
+    known = new.alias("new").join(lake.read(ACTIVE_SPANS).alias("ever"), list(SERIES))
+    reach = 1
+    while True:
+        days = lake.read(ACTIVE_HOURS, add_days(start, -reach), add_days(end, reach))
+        lacking = known.join(_spans(days).alias("near"), list(SERIES), "left").where(
+            """ever.first_dt < new.first_dt AND (near.first_dt < new.first_dt) IS NOT TRUE
+               OR ever.last_dt > new.last_dt AND (near.last_dt > new.last_dt) IS NOT TRUE"""
+        )
+        if lacking.isEmpty() or reach > _ALL_DAYS:
+            return days
+        reach *= 8
+
+
 def _at_or_beside(rows: DataFrame, condition: str, *order_by: str) -> DataFrame:
     """The rows that meet a condition, and the one before and after each in its series."""
     beside = Window.partitionBy(*SERIES).orderBy(*order_by).rowsBetween(-1, 1)

@@ -12,10 +12,11 @@ from tenorlake.operators.keyed import keep_last
 from tenorlake.operators.selection import conform
 from tenorlake.plans.carry import carry_from_rates
 from tenorlake.plans.corrections import CORRECTION_ORDER, keyed_corrections, rejected_corrections
-from tenorlake.plans.jobs import restate, set_aside_lines, set_aside_messages
+from tenorlake.plans.jobs import classify_lines, set_aside_lines, set_aside_messages
 from tenorlake.plans.rates import FILE_TENORS, closing_rates, file_quotes
+from tenorlake.plans.restatement import restate
 from tenorlake.runtime import run_together
-from tenorlake.sources.deliveries import CELL_ORDER
+from tenorlake.sources.deliveries import CELL_ORDER, line_cells
 from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries
 from tenorlake.sources.lake import Lake
 from tenorlake.tables import (
@@ -65,13 +66,14 @@ def apply_feed(lake: Lake, feed: DataFrame) -> None:
 
 def apply_files(lake: Lake, deliveries: DataFrame) -> None:
     """Update rates and carry. Points that come before their spot wait for it without a limit."""
+    lines = classify_lines(deliveries)
 
     def update_rates_and_carry() -> None:
-        cells = _keep_winners(lake, FILE_CELLS, file_quotes(deliveries), CELL_ORDER)
+        cells = _keep_winners(lake, FILE_CELLS, file_quotes(line_cells(lines)), CELL_ORDER)
         rates = lake.table(EXCHANGE_RATE).merge(closing_rates(cells, CELL_ORDER, FILE_TENORS))
         lake.table(FX_CARRY).merge(carry_from_rates(rates))
 
-    run_together(lake.spark, update_rates_and_carry, lambda: set_aside_lines(lake, deliveries))
+    run_together(lake.spark, update_rates_and_carry, lambda: set_aside_lines(lake, lines))
 
 
 def apply_corrections(lake: Lake, corrections: DataFrame) -> None:

@@ -4,9 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenorlake.functions.clock import clock_slice
 from tenorlake.operators.keyed import without_keys
-from tenorlake.operators.selection import collect_dates, conform
+from tenorlake.operators.selection import conform
 from tenorlake.sources.feed import accepted_deliveries
 from tenorlake.sources.lake import Table
 from tenorlake.tables import TableSpec
@@ -20,7 +22,7 @@ def message_log(stream: str) -> TableSpec:
         name=f"{stream}_messages",
         zone="state",
         columns="quote_id bigint, source_id bigint, currency string, quote_value double, "
-        "quoted_at timestamp_ntz",
+        "quoted_at timestamp_ntz, hour_no bigint",
         key=("quote_id",),
         dated_by="quoted_at",
         intraday=True,
@@ -31,12 +33,15 @@ def message_log(stream: str) -> TableSpec:
 def unseen_messages(log: Table, feed: DataFrame) -> Iterator[DataFrame]:
     """Yield the accepted messages that are not in the log, and log them if the block succeeds.
 
-    Copies share their event time, so only the logged days that the batch touches are read.
+    Copies share their event time, so only the logged hours that the batch touches are read. They
+    are stored as plain numbers, by which Parquet can skip the rest of a day.
     """
-    deliveries = conform(accepted_deliveries(feed), log.spec.columns)
-    unseen = deliveries.distinct()
+    timed = accepted_deliveries(feed).withColumn("hour_no", clock_slice("quoted_at", 60))
+    unseen = conform(timed, log.spec.columns).distinct()
     if log.exists():
-        logged = log.read_dates(collect_dates(deliveries, "quoted_at"))
-        unseen = without_keys(unseen, logged, log.spec.key)
+        touched = timed.select("asof_dt", "hour_no").distinct().collect()
+        logged = log.read_dates({row.asof_dt for row in touched})
+        same_hours = logged.where(F.col("hour_no").isin([row.hour_no for row in touched]))
+        unseen = without_keys(unseen, same_hours, log.spec.key)
     with log.appending(unseen) as written:
         yield written

@@ -24,14 +24,14 @@ from tenorlake.tables import (
 
 def stream_feed_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily rate table kept current from the live feed."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="day")
     drain(lake, "feed", stream_input(spark, data_dir, QUOTE_FEED), apply_feed)
     return lake.read(EXCHANGE_RATE)
 
 
 def stream_files_to_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A carry table kept current as spot and points files are delivered."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="month")
     drain(lake, "files", stream_input(spark, data_dir, QUOTE_FILES), apply_files)
     return lake.read(FX_CARRY)
 
@@ -45,21 +45,21 @@ def stream_corrections_to_returns(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close spot bars from the live feed."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="day")
     drain(lake, "bars", stream_input(spark, data_dir, QUOTE_FEED), apply_bars)
     return read_bars(lake)
 
 
 def stream_live_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's hourly three-month forward and carry from the live feed."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="day")
     drain(lake, "carry", stream_input(spark, data_dir, QUOTE_FEED), apply_live_carry)
     return lake.read(LIVE_CARRY)
 
 
 def stream_quoting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which each source quotes each currency, so that outages show."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="day")
     handle = functools.partial(apply_sessions, sources=read_input(spark, data_dir, QUOTE_SOURCES))
     drain(lake, "sessions", stream_input(spark, data_dir, QUOTE_FEED), handle)
     return lake.read(QUOTING_SESSIONS)
@@ -67,6 +67,6 @@ def stream_quoting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for spot quotes that jump from their source's previous quote."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, period="day")
     drain(lake, "alerts", stream_input(spark, data_dir, QUOTE_FEED), apply_alerts)
     return lake.read(JUMP_ALERTS)

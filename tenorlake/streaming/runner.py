@@ -24,7 +24,7 @@ def start_stream(
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(lake.spark):
-            handle(lake.for_run(f"{name}/{query_id}/{batch_id}"), batch)
+            handle(lake.for_run(f"{query_id}/{batch_id}", step=name), batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

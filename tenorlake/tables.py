@@ -54,6 +54,13 @@ FX_RETURN_BY_HORIZON = TableSpec(
     key=("asof_dt", "currency", "tenor", "n_days"),
 )
 
+PROCESSED_RATES = TableSpec(
+    name="processed_rates",
+    zone="processed",
+    columns=f"{EXCHANGE_RATE.columns}, repaired boolean",
+    key=RATE_KEY,
+)
+
 FILLED_SPOT = TableSpec(
     name="filled_spot",
     zone="processed",
@@ -139,6 +146,13 @@ REJECTED_LINES = TableSpec(
     dated_by="received_at",
 )
 
+REJECTED_RATES = TableSpec(
+    name="rejected_rates",
+    zone="quarantine",
+    columns=f"{EXCHANGE_RATE.columns}, reason string",
+    key=RATE_KEY,
+)
+
 REJECTED_MESSAGES = TableSpec(
     name="rejected_messages",
     zone="quarantine",

@@ -47,7 +47,7 @@ def close_to(expected):
 
 
 def write(path, text):
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text)
     return str(path)
 
@@ -102,6 +102,38 @@ def test_the_strict_load_skips_blank_dates_and_fails_on_wrong_ones(spark, tmp_pa
         read_wide_csv(spark, write(tmp_path / "c.csv", "Day,EUR\n"))
 
 
+@pytest.mark.parametrize("line", ["2024-01-02,1,10,141.5", '2024-01-02,"1,10",141.5'])
+def test_a_line_with_too_many_fields_never_becomes_a_rate(spark, lake, tmp_path, line):
+    path = write(tmp_path / "kind=spot" / "a.csv", f"Date,EUR,JPY\n{line}\n")
+    with pytest.raises(Exception, match="more fields than its header on 2024-01-02"):
+        jobs.stage_csv(lake, path, write(tmp_path / "points.csv", POINTS))
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_wide_csv(spark, path).collect()
+    assert jobs.stage_folder(lake, path).isEmpty() and lake.read(EXCHANGE_RATE).isEmpty()
+    assert lake.read(REJECTED_LINES).first().reason == "too_many_fields"
+
+
+def test_a_file_may_have_any_number_of_currencies(spark, tmp_path):
+    numbers = range(21_000)
+    lines = ['\ufeff"Date",' + ",".join(f'"C{n}"' for n in numbers)]
+    lines.append("1/2/2024 16:30:00, " + " ,".join(map(str, numbers)))
+    found = read_quotes_csv(spark, write(tmp_path / "a.csv", "\r\n".join(lines)), "spot").collect()
+    assert set(found) == {(day("2024-01-02"), f"C{n}", n) for n in numbers}
+
+
+def test_a_folder_is_loaded_with_time_parts_and_stated_arrival_times(lake, tmp_path):
+    files = {
+        "kind=spot/received_at=20240105T093000/a.csv": "Date,JPY\n2024-01-02 23:59:59,2",
+        "kind=spot/received_at=20240105T092959.999999/b.csv": "Date,JPY\n2024-01-02,1",
+        "kind=points/file_id=7/c.csv": "Date,JPY\n1/2/2024 00:00:00,.5\n1/2/2024 24:00:00,9",
+    }
+    for name, text in files.items():
+        write(tmp_path / "in" / name, text)
+    jobs.stage_folder(lake, str(tmp_path / "in"))
+    assert dict(lake.read(EXCHANGE_RATE).select("tenor", "rate").collect()) == {"spot": 2, "3M": 2.5}
+    assert lake.read(REJECTED_LINES).select("file_id", "line_no").collect() == [(7, 3)]
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write(tmp_path / "a.csv", "Date,EUR,JPY\n2024-01-02,1.1,140\n")
     write(tmp_path / "b.csv", "Date,JPY,EUR\n2024-01-03,141,1.2\n")

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tenorlake.plans import jobs, sql
+from tenorlake.plans import jobs, restatement, sql
 from tenorlake.plans.corrections import version_history
 from tenorlake.plans.lookback import restatement_dates, warm_up_start
 from tenorlake.sources.inputs import input_path, read_input
@@ -47,7 +47,7 @@ def test_the_file_chain_survives_a_stop_in_every_stage(spark, lake, awkward_dir,
     expected = [sql.STAGE_EXCHANGE_RATES_SQL, carry_of(sql.STAGE_EXCHANGE_RATES_SQL)]
     for spec, statement in zip(CHAIN, [*expected, sql.FILES_TO_RETURNS_SQL]):
         assert_matches_sql(lake.read(spec), statement, awkward_dir)
-    assert (set(lake.read(EXCHANGE_RATE).inputFiles()) == rate_files) == (run_id is not None)
+    assert set(lake.read(EXCHANGE_RATE).inputFiles()) == rate_files
 
 
 @pytest.mark.parametrize("run_id", [None, "night-1"])
@@ -78,6 +78,48 @@ def test_a_second_run_and_an_empty_slice_change_nothing(stored, awkward_dir, job
     assert_matches_sql(stored.read(spec), statement, awkward_dir)
 
 
+def test_one_run_stores_every_batch_and_doubles_no_repeated_one(spark, lake, awkward_dir):
+    night = lake.for_run("night")
+    night.table(EXCHANGE_RATE).start_from(input_path(awkward_dir, EXCHANGE_RATE))
+    jobs.load_feed(night, read_input(spark, awkward_dir, QUOTE_FEED))
+    assert_matches_sql(lake.read(EXCHANGE_RATE), sql.LOAD_DAILY_FEED_SQL, awkward_dir)
+    for tenor_days in (90, 30, 90):
+        jobs.build_carry(night, tenor_days=tenor_days)
+    expected = carry_of(sql.LOAD_DAILY_FEED_SQL, tenors="IN (30, 90)")
+    assert_matches_sql(lake.read(FX_CARRY), expected, awkward_dir)
+
+
+def test_a_small_refresh_rewrites_its_months_and_a_second_run_none(stored):
+    def refresh():
+        jobs.build_carry(stored, "2023-12-15", "2024-01-12", ["EUR", "JPY"])
+        return sorted(path for path in stored.read(FX_CARRY).inputFiles() if "period=" in path)
+
+    files = refresh()
+    assert {path.partition("period=")[2][:6] for path in files} == {"202312", "202401"}
+    assert refresh() == files
+
+
+def test_a_correction_reaches_one_currency_unless_it_adds_a_date(spark, lake, monkeypatch):
+    dates = [day(f"2024-01-0{n}") for n in (2, 3, 4, 8)]
+    rows = [rate(date, code, days, 2.0) for date in dates for code in "AB" for days in (0, 90)]
+    lake.table(EXCHANGE_RATE).upsert(frame(spark, EXCHANGE_RATE, rows))
+    jobs.build_carry(lake)
+    jobs.build_returns(lake)
+    computed, compute = [], restatement.panel_returns
+    monkeypatch.setattr(
+        restatement, "panel_returns", lambda *args: computed.append(compute(*args)) or computed[-1]
+    )
+
+    def recomputed(*fixes):
+        restatement.restate(lake, lake.table(EXCHANGE_RATE).merge(frame(spark, EXCHANGE_RATE, fixes)))
+        return {(row.asof_dt.day, row.currency) for row in computed.pop().collect()}
+
+    assert recomputed(rate(dates[1], "A", 0, 4.0)) == {(3, "A"), (4, "A")}
+    new_date = [rate(day("2024-01-05"), "A", days, 2.0) for days in (0, 90)]
+    assert recomputed(*new_date) == {(5, "A"), (8, "A")}
+    assert lake.read(FX_RETURN, start=dates[3]).select("currency").collect() == [("A",)]
+
+
 def test_rows_with_a_null_currency_reach_neither_carry_nor_the_calendar(spark, lake):
     cells = [("2024-01-02", "JPY"), ("2024-01-03", None), ("2024-01-04", "JPY")]
     rows = [rate(day(date), code, days, 100.0) for date, code in cells for days in (0, 90)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorlake import Lake, upsert
-from tenorlake.sources.layout import ConcurrentWriteError
+from tenorlake.sources.layout import ConcurrentWriteError, TableFiles
 from tenorlake.sources.migration import import_parquet
 from tenorlake.tables import TableSpec
 from tests.faults import stopped_before_commit
@@ -108,7 +108,7 @@ def test_many_appends_are_gathered_into_few_files(spark, table, monkeypatch):
     added = [(NEWER, code, 1.0) for code in "ABC"]
     for row in added:
         table.append(frame(spark, QUOTES, [row]))
-    assert len(table.read(start=NEW).inputFiles()) == 2
+    assert len(table.read_dates([NEW, NEWER]).inputFiles()) == 2
     assert rows_of(table.read()) == STORED + added
 
 
@@ -123,6 +123,38 @@ def test_fold_adds_up_once_per_run(spark, lake, table):
     assert table.read().count() == len(STORED)
 
 
+def test_a_run_tells_new_batches_from_repeats_and_a_named_step_runs_once(spark, lake, table):
+    run, step = (lake.for_run("night", name).table(QUOTES) for name in (None, "load"))
+    for value in (1.0, 2.0, 1.0):
+        run.upsert(frame(spark, QUOTES, [(None, "A", value), (NEWER, "A", value)]))
+        step.append(frame(spark, QUOTES, [(NEWER, "B", value)]))
+    added = [(None, "A", 1.0), (None, "A", 2.0), (NEWER, "A", 1.0), (NEWER, "B", 1.0)]
+    assert rows_of(table.read()) == sorted(STORED + added, key=str)
+
+
+def test_equal_rows_and_new_keys_rewrite_nothing(spark, table):
+    files = set(table.read().inputFiles())
+    table.merge(frame(spark, QUOTES, STORED), delete=frame(spark, QUOTES, [(NEW, "absent", 1.0)]))
+    assert set(table.read().inputFiles()) == files
+    table.merge(frame(spark, QUOTES, [(NEW, "ZAR", 1.0), STORED[0]]))
+    assert len(set(table.read().inputFiles()) - files) == 1 and files < {*table.read().inputFiles()}
+    assert rows_of(table.read()) == [*STORED, (NEW, "ZAR", 1.0)]
+
+
+def test_a_merge_pushes_its_dates_down_to_an_adopted_table(spark, lake, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    frame(spark, QUOTES, [*STORED, (None, "JPY", 1.0)]).write.parquet(str(tmp_path / "input"))
+    lake.table(QUOTES).start_from(str(tmp_path / "input"))
+    files = TableFiles(session, lake.table(QUOTES).path)
+    touched = files.scan(files.latest(), [0, 201905, 202401, 202402])
+    touched.explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(asof_dt,2019-05-01)" in pushed
+    assert "LessThan(asof_dt,2024-03-01)" in pushed
+    assert rows_of(touched) == [(None, "JPY", 1.0), *STORED[1:]]
+
+
 def test_the_slower_of_two_writers_fails(spark, table):
     slower = table.appending(frame(spark, QUOTES, [(NEW, "A", 1.0)]))
     with pytest.raises(ConcurrentWriteError), slower:

@@ -92,7 +92,7 @@ def test_a_currency_list_fixes_the_pivot_columns(spark):
 def test_dense_matrix_comes_with_its_currencies(spark):
     rows = frame(spark, PANEL, [*SPOTS, (TUESDAY, "ZAR", None)])
     matrix, currencies = reshape.dense_matrix(rows, "spot", "spots")
-    assert currencies == matrix.schema["spots"].metadata["currencies"] == ["JPY", "MXN", "ZAR"]
+    assert dict(currencies.collect()) == {"JPY": 0, "MXN": 1, "ZAR": 2}
     assert dict(matrix.collect())[WEDNESDAY] == [None, 20.5, None]
 
 
@@ -104,10 +104,11 @@ def test_matrices_refuse_two_rows_for_one_cell(spark):
         reshape.dense_matrix(doubled, "spot", "spots")[0].collect()
 
 
-def test_too_many_currencies_are_refused_before_they_are_collected(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 1)
-    with pytest.raises(ValueError, match="long form"):
-        reshape.pivot_currencies(frame(spark, PANEL, SPOTS), "spot")
+def test_a_dense_matrix_of_any_width_unpivots_to_its_cells(spark):
+    cells = [(TUESDAY, f"{n:x}", float(n)) for n in range(21_000)]
+    matrix, currencies = reshape.dense_matrix(frame(spark, PANEL, cells), "spot", "spots")
+    assert matrix.first().spots == [spot for *_, spot in sorted(cells)]
+    assert sorted(reshape.unpivot_dense(matrix, "spots", currencies, "spot").collect()) == sorted(cells)
 
 
 @pytest.fixture
@@ -127,6 +128,13 @@ def test_banded_rank_is_exact(spark, groups):
         assert row.group_size == len(groups[row.g])
 
 
+def test_ties_share_their_mean_rank(spark, groups):
+    rows = frame(spark, "g int, x double", [(g, x) for g, values in groups.items() for x in values])
+    ranked = ranking.with_mean_rank(rows, ["g"], "x").toPandas()
+    assert len(ranked) == sum(map(len, groups.values()))
+    assert list(ranked["x_rank"]) == list(ranked.groupby("g")["x"].rank())
+
+
 def test_banded_median_is_exact(spark, groups):
     counts = [(g, x, n) for g, values in groups.items() for x, n in Counter(values).items()]
     rows = frame(spark, "g int, x double, n bigint", counts)

@@ -1,11 +1,14 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import itertools
 import re
 from unittest.mock import Mock
 
 import pytest
 
 from tenorlake import catalog, runtime
+from tenorlake.plans.queries import rates_and_carry
+from tenorlake.plans.returns import horizon_returns
 from tenorlake.storage import Folder
 
 QUERIES = catalog.all_queries()
@@ -64,6 +67,19 @@ def test_there_is_no_join_without_a_key(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", plan_of(name))
 
 
+def test_points_are_priced_in_one_shuffle_of_the_messages(plan_of):
+    lines = plan_of("feed_outright_forwards").splitlines()
+    shuffled = [below for line, below in itertools.pairwise(lines) if "Exchange" in line]
+    one_row_per_slice = [below for below in shuffled if re.search(r"max\(|_inherited", below)]
+    assert len(shuffled) - len(one_row_per_slice) == 1
+
+
+def test_all_horizons_share_one_sort(spark, small_dir, capsys):
+    horizon_returns(*rates_and_carry(spark, small_dir)).explain()
+    values, _calendar = capsys.readouterr().out.split("BroadcastExchange")
+    assert values.count("Sort [") == 1
+
+
 def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tenorlake import catalog
+from tenorlake.operators.reshape import unpivot_currencies
+from tenorlake.sql_parts import grid_of
 from tests.comparison import assert_matches_sql
 
 # Sums of dollar amounts in the millions are exact to a fraction of a cent, not to 1e-12.
@@ -25,6 +27,10 @@ WITHOUT_SQL = {
     "risk_parity_weights",
 }
 
+# Carry matrices, by tenor. SQL cannot name their columns for an empty table or for codes that
+# differ only in case, so they are compared cell by cell, and as a whole where it can.
+CARRY_MATRICES = {"one_month_carry_matrix": 30, "wide_carry": 90}
+
 QUERIES = catalog.all_queries()
 STATEMENTS = {
     name: getattr(importlib.import_module(f"tenorlake.{package}.sql"), f"{name.upper()}_SQL")
@@ -39,6 +45,11 @@ CASES += [(name, "empty_dir") for name in QUERIES]
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
+    if name in CARRY_MATRICES:
+        cells = f"FROM fx_carry SELECT asof_dt, currency, carry WHERE tenor_days = {CARRY_MATRICES[name]}"
+        assert_matches_sql(unpivot_currencies(result, "carry"), grid_of(cells), data_dir)
+        if not 1 < len({column.lower() for column in result.columns}) == len(result.columns):
+            return
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], data_dir, TOLERANCES.get(name, 1e-12))
     else:

@@ -1,15 +1,20 @@
 """Each stream gives the batch result whatever the arrival order, the batching and the stops."""
 
+import datetime as dt
 import functools
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tenorlake import Lake
 from tenorlake.plans import jobs
 from tenorlake.plans.sql import STAGE_EXCHANGE_RATES_SQL, UPSERT_RATE_CORRECTIONS_SQL
+from tenorlake.runtime import run_together
 from tenorlake.sources.inputs import input_path, read_input, stream_parquet
+from tenorlake.sources.layout import TableFiles
 from tenorlake.sql_parts import carry_of
 from tenorlake.streaming import alerts, daily, hourly, sessions, sql
 from tenorlake.streaming.runner import drain, start_stream
@@ -131,3 +136,22 @@ def test_a_backlog_is_batched_and_a_lost_checkpoint_doubles_nothing(spark, lake,
         query.awaitTermination()
         assert query.lastProgress.batchId == 2
         assert [row[2:] for row in hourly.read_bars(lake).collect()] == [(1.0, 3.0, 1.0, 3.0, 3)]
+
+
+def test_the_rows_that_a_batch_touches_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    lake, touched, load = Lake(spark, str(tmp_path), daily_period="day"), [], TableFiles._load
+
+    def recording_load(files, version, paths):
+        touched[-1].update(file for path in paths for file in Path(path).glob("*.parquet"))
+        return load(files, version, paths)
+
+    monkeypatch.setattr(TableFiles, "_load", recording_load)
+    handlers = [daily.apply_feed, hourly.apply_bars, alerts.apply_alerts]
+    for batch in range(20):
+        start = moment("2024-01-01") + dt.timedelta(hours=12 * batch)
+        rows = [message(10 * batch + n, start + dt.timedelta(minutes=n), 1.0 + n) for n in range(5)]
+        feed = frame(spark, QUOTE_FEED, rows)
+        touched.append(set())
+        run_together(spark, *[functools.partial(handle, lake, feed) for handle in handlers])
+    rows = [sum(pq.read_metadata(file).num_rows for file in files) for files in touched]
+    assert 0 < max(rows[6:]) <= max(rows[:6])
