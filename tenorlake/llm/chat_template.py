@@ -67,7 +67,8 @@ class ChatTemplate:
                 yield name if openings[marker] is None else openings[marker], unescape(text)
 
     def _openings(self) -> dict[str, str | None]:
-        return {self.other_role[1]: None} | {role.opening: name for name, role in self.roles.items()}
+        named = {role.opening: name for name, role in self.roles.items()}
+        return {self.other_role[1]: None} | named
 
 
 def unescape(text: str) -> str:

@@ -28,7 +28,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     and vectors of different lengths never link. Rows without an id are left out, and rows that
     share one count once, with the greatest of their vectors. An empty table gives no rows.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector")
     fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
     vectors = one_row_per_id(rows, "id", "vector").withColumn(
         "fingerprint", F.when(F.expr(_IS_USABLE), fingerprint)
@@ -37,7 +37,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
         vectors.select("id", "fingerprint"),
         vectors.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+        .agg(*map(F.expr, ["min(id) AS id", "count(*) AS copies", "first(vector) AS vector"])),
     )
     points = distinct.select("id", "copies", "vector")
     graph, recall = neighbour_graph(points, descent)
@@ -77,7 +77,8 @@ def _recount_saturated(linked: DataFrame, points: DataFrame, descent: Descent) -
         .applyInArrow(lambda rows: _count_in_tile(rows, threshold), "id long, links long")
     )
     exact = counts.groupBy("id").agg(F.sum("links").alias("exact"))
-    return linked.join(exact, "id", "left").selectExpr("id", "nvl(exact, links) AS links", "component")
+    recounted = linked.join(exact, "id", "left")
+    return recounted.selectExpr("id", "nvl(exact, links) AS links", "component")
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -22,10 +22,10 @@ from tenorlake.llm.rows import text_or_empty
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # Elements that articles are written in, as opposed to those that lay out a page.
@@ -114,7 +114,8 @@ def _composite_density(node: Weight, body: Weight) -> float:
     if not chars:
         return 0.0
     tags, links = max(node.tags + node.furniture_tags, 1), node.links + node.furniture_tags
-    page_share = max(body.link_chars + body.furniture_chars, 1) / (body.chars + body.furniture_chars)
+    page_link_chars = max(body.link_chars + body.furniture_chars, 1)
+    page_share = page_link_chars / (body.chars + body.furniture_chars)
     base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_share * chars + math.e)
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), base)
 

@@ -49,8 +49,8 @@ class LanguageModel:
 
         @F.arrow_udf(_PREDICTION)
         def identify_language(texts: pa.Array) -> pa.Array:
-            parts = [_predict(texts[rows], languages, automata.value) for rows in byte_slices(texts)]
-            return pa.concat_arrays(parts)
+            parts = (texts[rows] for rows in byte_slices(texts))
+            return pa.concat_arrays([_predict(part, languages, automata.value) for part in parts])
 
         return identify_language(text_or_empty(text_column))
 
@@ -90,7 +90,10 @@ def fit_language_model(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: list[str] | None = None,
+    min_score: float = 0.5,
 ) -> DataFrame:
     """The rows whose ``text`` is in one of ``languages`` with a score above ``min_score``.
 

@@ -97,11 +97,13 @@ def _plan(
     lanes = drawn.groupBy(lane).count().withColumn("before", up_to_lane - F.col("count"))
     # Stored, so that the documents join it lane by lane and not by length alone.
     lane_quotas = materialize(lanes.join(quotas, ["origin", "size"]))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(lane).orderBy("draw", "doc_id"))
+    in_lane = Window.partitionBy(lane).orderBy("draw", "doc_id")
+    place = F.col("before") + F.row_number().over(in_lane)
     copies = F.col("passes") + (place <= F.col("quota")).cast("long")
     decided = drawn.join(lane_quotas, lane).withColumn("copies", copies.cast("int"))
     return decided.selectExpr(
-        "doc_id", "origin.source", "size", "source_size", "target", "copies", "copies * size AS taken"
+        *("doc_id", "origin.source", "size", "source_size", "target", "copies"),
+        "copies * size AS taken",
     )
 
 

@@ -122,12 +122,13 @@ def _refine(
     # A crowded cell is dealt into parts, differently each time; later passes connect them.
     part = F.pmod(F.xxhash64("cell", "id"), F.coalesce("parts", F.lit(1)))
     dealt = cells.join(materialize(sizes.where("parts > 2")), "cell", "left").join(points, "id")
-    members = dealt.select(F.xxhash64("cell", part, F.size("vector")).alias("cell"), *points.columns)
+    cell = F.xxhash64("cell", part, F.size("vector"))
+    members = dealt.select(cell.alias("cell"), *points.columns)
     threshold, list_sizes = descent.threshold, descent.list_sizes
     found = (
         spread(members, "cell")
         .groupBy("cell")
-        .applyInArrow(lambda cell: nearest_in_cell(cell, threshold, list_sizes), _LISTS)
+        .applyInArrow(lambda rows: nearest_in_cell(rows, threshold, list_sizes), _LISTS)
     )
     lists = found if graph is None else found.unionByName(graph.drop("links"))
     return materialize(_merge_lists(lists, descent))
@@ -145,13 +146,13 @@ def _merge_lists(lists: DataFrame, descent: Descent) -> DataFrame:
     distinct = "filter(met, (one, place) -> NOT one.id <=> get(met, place + 1).id)"
     ranked = gathered.selectExpr(
         "id",
-        f"sort_array(transform({distinct}, n -> struct(n.cosine, n.id, n.copies)), false) AS ranked",
+        f"sort_array(transform({distinct}, n -> (n.cosine, n.id, n.copies)), false) AS ranked",
         "roots",
     ).withColumn("links", F.size(F.filter("ranked.cosine", lambda c: c >= descent.threshold)))
     roomy = [F.when(F.col("links") < size, size) for size in descent.list_sizes]
     kept = F.slice("ranked", 1, F.coalesce(*roomy, F.lit(descent.max_neighbours)))
     fields = ("id", "cosine", "copies")
-    neighbours = F.transform(kept, lambda one: F.struct(*[one[name].alias(name) for name in fields]))
+    neighbours = F.transform(kept, lambda n: F.struct(*[n[name].alias(name) for name in fields]))
     return ranked.select("id", neighbours.alias("neighbours"), "roots", "links")
 
 
@@ -164,14 +165,17 @@ def _brute_force_sample(points: DataFrame, total: int, descent: Descent) -> Data
     lot = F.pmod(F.xxhash64(F.lit(descent.seed), "id"), F.lit(max(total, 1)))
     sample = points.where(lot < descent.audit_vectors).select("id", "vector").toArrow()
     ids = sample["id"].to_numpy()
-    queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in by_dimension(sample["vector"])}
+    sought = by_dimension(sample["vector"])
+    queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in sought}
     shared = points.sparkSession.sparkContext.broadcast(queries)
     search = functools.partial(_search_all, shared, descent.threshold)
     counts = points.select("id", "vector").mapInArrow(search, "id long, links long")
     return materialize(counts.groupBy("id").agg(F.sum("links").alias("true_links")))
 
 
-def _search_all(queries: Broadcast, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator:
+def _search_all(
+    queries: Broadcast, threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, matrix in by_dimension(batch["vector"]):
             if matrix.shape[1] in queries.value:

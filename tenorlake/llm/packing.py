@@ -66,7 +66,8 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     encoded = texts.withColumn("row_hash", F.xxhash64("doc_id", "text")).mapInArrow(
-        functools.partial(_encode_rows, encoder), "doc_id long, row_hash long, copy long, ids binary"
+        functools.partial(_encode_rows, encoder),
+        "doc_id long, row_hash long, copy long, ids binary",
     )
     draw = F.xxhash64(F.lit(seed), "row_hash", "copy", "start")
     chunks = _route(encoded, contexts, encoder.id_type.itemsize).withColumns(

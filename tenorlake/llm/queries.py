@@ -55,7 +55,7 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, in three passes at most."""
+    """The words that a mix as large as the corpus takes of each document, in up to three passes."""
     plan = plan_mix(read_corpus_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
@@ -69,8 +69,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from those that are not held out."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_language_model(docs.where(~is_held_out()))
-    judged = docs.select("doc_id", is_held_out().alias("held_out"), model.predict("text").alias("p"))
-    return judged.selectExpr("doc_id", "held_out", "p.lang AS lang_pred", "p.score", "p.bits_per_byte")
+    judged = docs.select("doc_id", is_held_out(), model.predict("text"))
+    return judged.toDF("doc_id", "held_out", "found").selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.bits_per_byte"
+    )
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.runtime import materialize
 
-# A list of decisions up to this size, some three million ids, is sent to the texts that it is about.
+# A list of decisions up to this size, some three million ids, is sent to the texts it is about.
 MAX_BROADCAST_BYTES = 64 << 20
 
 

@@ -56,11 +56,13 @@ class TextEncoder:
         # A worker keeps a broadcast's value between tasks, so its vocabulary lives there.
         worker = self._shared.value
         if "known" not in worker:
-            worker["known"] = _KnownWords(worker["definition"], self.id_type, self._specials_as_text)
+            settings = worker["definition"], self.id_type, self._specials_as_text
+            worker["known"] = _KnownWords(*settings)
         data, text_bounds = flat_bytes(texts)
         cuts = text_bounds if self._marks is None else _word_bounds(data, text_bounds, self._marks)
         words = binary_array(data, cuts).dictionary_encode()
-        id_bytes, word_bounds = flat_bytes(worker["known"].ids_of(words.dictionary).take(words.indices))
+        encoded = worker["known"].ids_of(words.dictionary)
+        id_bytes, word_bounds = flat_bytes(encoded.take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
@@ -89,7 +91,8 @@ class _KnownWords:
 
     def _encode(self, words: pa.Array) -> pa.Array:
         holds_end = pc.match_substring(words, _WORD_END)
-        data, bounds = flat_bytes(pc.binary_join_element_wise(pc.if_else(holds_end, "", words), "", _WORD_END))
+        ended = pc.binary_join_element_wise(pc.if_else(holds_end, "", words), "", _WORD_END)
+        data, bounds = flat_bytes(ended)
         runs = binary_array(data, np.append(bounds[:-1:_WORDS_PER_RUN], bounds[-1]))
         marked = []
         for run in runs.cast(pa.string()).to_pylist():
@@ -97,7 +100,8 @@ class _KnownWords:
         marked = np.array(marked, np.int64)
         ends = np.flatnonzero(marked == self._marking.token_to_id(_WORD_END))
         ids = np.delete(marked, ends).astype(self._id_type)
-        alone = self._plain.encode_batch_fast(words.filter(holds_end).to_pylist(), add_special_tokens=False)
+        unmarkable = words.filter(holds_end).to_pylist()
+        alone = self._plain.encode_batch_fast(unmarkable, add_special_tokens=False)
         return pc.replace_with_mask(
             binary_array(ids, np.append(0, ends - np.arange(len(ends)))),
             holds_end,

@@ -73,12 +73,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     No records give no rows.
     """
     message = ("record_id", "target_uri", "date", "http_line", "fields")
+    answer = (*message, "record_type", "refers_to", *_PAYLOAD)
     captures = materialize(
         capture_members(records)
         .groupBy("capture_id")
         .agg(
             _earliest(_IS_REQUEST, *message, "payload").alias("request"),
-            _earliest(_IS_ANSWER, *message, "record_type", "refers_to", *_PAYLOAD).alias("response"),
+            _earliest(_IS_ANSWER, *answer).alias("response"),
             _earliest(_IS_METADATA, "record_id", "date", "fields", "payload").alias("metadata"),
             F.count("*").alias("n_records"),
         )

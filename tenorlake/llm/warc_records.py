@@ -45,7 +45,8 @@ def parse_records(file: pa.NativeFile) -> Iterator[dict]:
     """
     is_gzipped = file.size() > 0 and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(0)
-    stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzipped else file, 1 << 20)
+    plain = pa.CompressedInputStream(file, "gzip") if is_gzipped else file
+    stream = io.BufferedReader(plain, 1 << 20)
     while version := stream.readline():
         if version.isspace():
             continue

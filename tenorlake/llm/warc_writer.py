@@ -19,6 +19,7 @@ from tenorlake.runtime import materialize
 # The metadata field that names the page of a capture.
 PAGE_ID_FIELD = "page-id"
 
+_PAGE_TYPE = "text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that RFC 3986 allows in a URI besides letters, digits and "-._~".
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -98,7 +99,7 @@ def _capture_records(page: dict, crawl: uuid.UUID, date: str) -> list[bytes]:
         return format_record(headers | more, block)
 
     uri, payload, original = quote(page["url"], _URI_PUNCTUATION), page["payload"], page["original"]
-    entity = field_lines({"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    entity = field_lines({"Content-Type": _PAGE_TYPE, "Content-Length": len(payload)})
     about_payload = {"WARC-Payload-Digest": f"sha256:{page['digest']}"}
     if original:
         about_payload |= {

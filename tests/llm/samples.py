@@ -56,7 +56,7 @@ def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def link_summary(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
+def link_summary(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple]:
     """Each id's number of links and the smallest id that it reaches, by plain search."""
     partners = {one: set() for one in ids}
     for left, right in links:

@@ -41,7 +41,7 @@ def test_the_machine_names_each_turn_that_it_refuses(spark, slice_turns):
     rows = [(n, *turn, "") for n, case in enumerate(cases) for turn in enumerate(case["roles"])]
     segments = chat_segments(table(spark, TURNS, rows), slice_turns=slice_turns)
     found = {(row.conv_id, row.turn_no, row.fault) for row in segments.collect() if row.fault}
-    assert found == {(n, *fault) for n, case in enumerate(cases) for fault in case["faults"].items()}
+    assert found == {(n, *one) for n, case in enumerate(cases) for one in case["faults"].items()}
 
 
 @pytest.mark.parametrize("turns_per_row", [7, 1024])
@@ -54,7 +54,8 @@ def test_odd_turns_are_read_back_exactly(spark, turns_per_row):
         for text in [*(ODD_TEXTS + FORGERIES) * 15, "long " * 100_000]
     ]
     rows += rows[:30]
-    segments = chat_segments(table(spark, TURNS, [*rows, (None, 0, "user", "")]), slice_turns=turns_per_row)
+    turns = table(spark, TURNS, [*rows, (None, 0, "user", "")])
+    segments = chat_segments(turns, slice_turns=turns_per_row)
     found = digest_chats(render_chats(segments, turns_per_row)).collect()
     assert sorted(row.conv_id for row in found) == [0, 1, 2]
     for row in found:
@@ -72,8 +73,10 @@ def test_no_text_holds_a_marker_after_escaping(spark):
 
 
 def test_another_template_changes_markers_order_and_loss(spark):
-    roles = {"q": Role("<q>", "<end>", ("a",)), "a": Role("<a>", "<end>", (), loss=True, final=True)}
-    template = ChatTemplate("<go>", ("q",), roles, ("<who>", "<says>", "<end>"), loss_on_closing=True)
+    answer = Role("<a>", "<end>", then=(), loss=True, final=True)
+    roles = {"q": Role("<q>", "<end>", then=("a",)), "a": answer}
+    other_role = ("<who>", "<says>", "<end>")
+    template = ChatTemplate("<go>", ("q",), roles, other_role, loss_on_closing=True)
     rows = [(0, 0, "q", "?"), (0, 1, "a", "!"), (0, 2, "q", "")]
     (found,) = render_chats(chat_segments(table(spark, TURNS, rows), template)).collect()
     assert found.text == "<go><q>?<end><a>!<end><q><end>" and found.fault == "out_of_order"

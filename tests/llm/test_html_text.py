@@ -20,6 +20,7 @@ ARTICLE = "\n\n".join([TITLE, *BLOCKS])
 HEAD = "<head><title>Site</title><style>p{}</style><script>let end = '</p>'</script></head>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(RNG, 3)}</a>' for n in range(12)) + "</ul>"
 NOTICE = prose(RNG, 25)
+MARKUP = r"</?(p|a href|b|div|li|td|tr|svg|br|h1)/?>|[x &<]|<!\[?"
 
 
 def paragraphs(texts, tag="p"):
@@ -27,16 +28,19 @@ def paragraphs(texts, tag="p"):
 
 
 def comments(count):
-    return paragraphs((f'<a href="/u">name</a><p>{prose(RNG, 50)}</p>' for _ in range(count)), "div")
+    posts = [f'<a href="/u">name</a><p>{prose(RNG, 50)}</p>' for _ in range(count)]
+    return paragraphs(posts, "div")
 
 
 H1, BODY = f"<h1>{TITLE}</h1>", paragraphs(BLOCKS)
 FIRST, REST = paragraphs(BLOCKS[:3]), paragraphs(BLOCKS[3:])
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{H1}</header>"
+    "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header>"
+    f"<main><article><header>{H1}</header>"
     f"{FIRST}<aside>{NOTICE}</aside>{REST}<footer>{NOTICE}</footer></article>"
     f'<section id="comments">{comments(30)}</section></main><footer>{NOTICE}</footer>',
-    "classes": f'<div class="page has-sidebar"><div id="cookieNotice"><p>{NOTICE}</div><div class="c">'
+    "classes": '<div class="page has-sidebar">'
+    f'<div id="cookieNotice"><p>{NOTICE}</div><div class="c">'
     f'{H1}{FIRST}<div class="ad-slot">{NOTICE}</div>{REST}</div><div class="sidebar">{BODY}</div>',
     "no hints": f"<div>{LINKS}</div><div><p>{NOTICE}</p></div><div><div>{H1}{BODY}</div>"
     f"<div><h3>Replies</h3>{comments(8)}</div></div><div>{NOTICE}</div><p>{NOTICE}</p>",
@@ -47,7 +51,8 @@ LAYOUTS = {
     f"<section><p>{BLOCKS[4]}</section></div>",
     "table": f"<table><tr><td colspan=3>{NOTICE}<tr><td>{LINKS}<td>{H1}{BODY}<td>{NOTICE}</table>",
     "divs as paragraphs": f"<div>{LINKS}</div><div>{H1}{paragraphs(BLOCKS, 'div')}</div>",
-    "line breaks": f"<div>{LINKS}</div><div>{H1}{'<br> <br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
+    "line breaks": f"<div>{LINKS}</div><div>{H1}{'<br> <br>'.join(BLOCKS)}</div>"
+    f"<div>{NOTICE}</div>",
     "form around all": f"<form><div>{LINKS}</div><div>{H1}{BODY}</div><button>Send</button></form>",
     "links inside": f"<div>{H1}{FIRST}{LINKS}{REST}<form><p>{NOTICE}<input></form></div>",
     "flat": f"{LINKS}{H1}{BODY}<div hidden><p>{NOTICE}</div>",
@@ -92,7 +97,7 @@ def test_composite_density_of_a_worked_example():
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.from_regex(r"</?(p|a href|b|div|li|td|tr|svg|br|h1)/?>|[x &<]|<!\[?", fullmatch=True)))
+@given(st.lists(st.from_regex(MARKUP, fullmatch=True)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert all(block and block == " ".join(block.split()) for block in text.split("\n\n") if text)

@@ -74,7 +74,8 @@ def test_an_empty_table(spark):
 def test_bands_are_the_longest_and_fewest_that_reach_the_recall(threshold, recall):
     bands, rows = choose_banding(threshold, recall, 192)
     assert bands * rows <= 192
-    assert Banding(bands - 1, rows).recall(threshold) < recall <= Banding(bands, rows).recall(threshold)
+    assert Banding(bands, rows).recall(threshold) >= recall
+    assert Banding(bands - 1, rows).recall(threshold) < recall
     assert Banding(192 // (rows + 1), rows + 1).recall(threshold) < recall
 
 

@@ -61,7 +61,8 @@ def test_languages_with_little_text_are_not_outweighed(spark, model):
 def test_the_whole_text_decides_and_odd_texts_are_undetermined(spark, model):
     rng = random.Random(8)
     long = f"{prose(rng, 20_000, 'aa')} {prose(rng, 60_000, 'bb')}"
-    *odd, unknown_script, mixed = predictions(spark, model, [None, "", " \n", "12 €🙂", "語" * 9, long])
+    texts = [None, "", " \n", "12 €🙂", "語" * 9, long]
+    *odd, unknown_script, mixed = predictions(spark, model, texts)
     assert odd == [("und", 0.0, None)] * 4
     assert unknown_script.lang in model.languages and unknown_script.score <= 0.5
     assert mixed.lang == "bb"
@@ -70,7 +71,8 @@ def test_the_whole_text_decides_and_odd_texts_are_undetermined(spark, model):
 def test_filtering_keeps_wanted_rows_unchanged(spark, model):
     rng = random.Random(9)
     first, second = prose(rng, 30, "aa"), prose(rng, 30, "bb")
-    rows = [(1, first), (1, first), (None, first), (2, second), (3, None), (4, "42"), (5, "語" * 9)]
+    rows = [(1, first), (1, first), (None, first), (2, second)]
+    rows += [(3, None), (4, "42"), (5, "語" * 9)]
     docs = table(spark, TEXTS, rows)
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes

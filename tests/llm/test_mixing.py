@@ -85,7 +85,8 @@ def test_the_knapsack_is_as_near_as_any_choice(histogram, data):
     choices = itertools.product(*(range(count + 1) for count in counts))
     quota = fit_budget(lengths, counts, budget)
     assert ((0 <= quota) & (quota <= counts)).all()
-    assert abs(quota @ lengths - budget) == min(abs(lengths @ choice - budget) for choice in choices)
+    nearest = min(abs(lengths @ choice - budget) for choice in choices)
+    assert abs(quota @ lengths - budget) == nearest
 
 
 def test_a_huge_budget_is_met_exactly_and_keeps_the_length_distribution():
@@ -99,5 +100,6 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_length_distribution():
 
 
 def test_the_query_meets_its_targets(spark, medium_dir):
-    docs = {row["doc_id"]: (row["text"], row["source"]) for row in stored_rows(medium_dir, "documents")}
+    rows = stored_rows(medium_dir, "documents")
+    docs = {row["doc_id"]: (row["text"], row["source"]) for row in rows}
     assert_meets_targets(source_mix(spark, medium_dir).collect(), docs, slack=2)

@@ -55,7 +55,8 @@ def test_every_id_of_every_row_lies_in_one_piece(rows, pieces, byte_tokenizer):
         ids = [*byte_tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, len(ids), *placed) for placed in enumerate(ids))
     for piece in pieces.itertuples():
-        ids, doc_id = np.frombuffer(piece.ids, "<u4"), None if np.isnan(piece.doc_id) else piece.doc_id
+        ids = np.frombuffer(piece.ids, "<u4")
+        doc_id = None if np.isnan(piece.doc_id) else piece.doc_id
         assert len(ids) == piece.length > 0
         found.update((doc_id, piece.doc_tokens, *placed) for placed in enumerate(ids, piece.start))
     assert found == expected
@@ -122,7 +123,8 @@ def test_the_query_gives_the_checksum_of_every_piece(spark, small_dir, byte_toke
     by_document = dict(list(pieces.sort_values("start").groupby("doc_id")))
     for doc in stored_rows(small_dir, "documents"):
         own = by_document.pop(doc["doc_id"])
-        ids = np.array([*byte_tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
+        encoding = byte_tokenizer.encode(doc["text"], add_special_tokens=False)
+        ids = np.array([*encoding.ids, 0], "<u4")
         parts = np.split(ids, own["start"][1:])
         assert list(own["ids_crc32"]) == list(map(zlib.crc32, parts))
         assert list(own["length"]) == list(map(len, parts))

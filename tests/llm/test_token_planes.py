@@ -15,7 +15,8 @@ from tests.llm.samples import ODD_TEXTS, TEXTS, prose, stored_rows, table
 
 def stream_of(tokenizer, texts: dict[int, str | None], end_id: int = 2) -> list[tuple]:
     """``doc_id, start, n_tokens, ids`` as a sequential writer would lay them out."""
-    encoded = (tokenizer.encode(texts[key] or "", add_special_tokens=False) for key in sorted(texts))
+    ordered = [texts[key] or "" for key in sorted(texts)]
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in ordered)
     ids = [np.array([*one.ids, end_id], "<u4") for one in encoded]
     starts = itertools.accumulate(map(len, ids), initial=0)
     return [(key, at, len(own), own.tobytes()) for key, at, own in zip(sorted(texts), starts, ids)]

@@ -32,7 +32,8 @@ def test_odd_pages_come_back_as_whole_captures(spark, tmp_path):
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00🙂"
     bodies = [None, "", "x" * 99, "x" * 99, "é" * 50, forged, "long " * 300_000, *["é" * 50] * 30]
     urls = [None, "", "http://example.org/é x\r\nWARC-Type: forged"]
-    rows = [(n, urls[n] if n < 3 else f"http://example.org/{n}", body) for n, body in enumerate(bodies)]
+    urls += [f"http://example.org/{n}" for n in range(len(urls), len(bodies))]
+    rows = [(n, *page) for n, page in enumerate(zip(urls, bodies))]
     pages = table(spark, PAGES, [*rows, rows[4], (None, "http://example.org/", "no id")])
     write_warc(pages.repartition(2), str(tmp_path), file_bytes=8_000)
     archives = sorted(tmp_path.glob("*.warc.gz"))
