@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 STRETCH_BYTES = 512
 
 _LETTER = r"\p{L}"
-_UNKNOWN_BYTE_BITS = 8
+# A byte that a language lacks costs more than any phrase, and the same in every language.
+_UNKNOWN_BYTE_BITS = 32
 # A lead of this many bits, or half a phrase, doubles the odds of one language over another.
 _BITS_PER_DOUBLING = 8
 _PREDICTION = "lang string, score double, bits_per_byte double"
@@ -41,6 +42,7 @@ class LanguageModel:
     def predict(self, text_column: str) -> Column:
         """A struct of ``lang``, its ``score`` from 0 to 1, and its entropy in ``bits_per_byte``.
 
+        The score is the winner's share of the odds, times the share of the bytes that it knows.
         Each row is judged alone, on its whole text, however long. A text that is null or has no
         letter is ``und`` with score 0, as is any text if no language was learned. Tied languages
         share the score, and the first of them wins.
@@ -139,27 +141,29 @@ def _predict(texts: pa.Array, languages: list[str], automata: list) -> pa.Struct
     judged = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     if languages and judged.any():
         data, bounds = letter_bytes(texts.filter(judged))
-        bits = _code_lengths(data, np.diff(bounds), automata)
-        fewest = bits.min(axis=0)
-        winner[judged] = bits.argmin(axis=0)
-        score[judged] = 1 / np.exp2((fewest - bits) / _BITS_PER_DOUBLING).sum(axis=0)
-        entropy[judged] = fewest / np.diff(bounds)
+        lengths = np.diff(bounds)
+        bits, unknown = _code_lengths(data, lengths, automata)
+        best, fewest = bits.argmin(axis=0), bits.min(axis=0)
+        known = 1 - unknown[best, np.arange(len(best))] / lengths
+        score[judged] = known / np.exp2((fewest - bits) / _BITS_PER_DOUBLING).sum(axis=0)
+        winner[judged], entropy[judged] = best, fewest / lengths
     names = pa.array([*languages, UNDETERMINED]).take(winner)
     columns = [names, pa.array(score), pa.array(entropy, from_pandas=True)]
     return pa.StructArray.from_arrays(columns, ["lang", "score", "bits_per_byte"])
 
 
-def _code_lengths(data: np.ndarray, lengths: np.ndarray, automata: list) -> np.ndarray:
-    """The bits that each language (row) needs to spell each non-empty text (column)."""
+def _code_lengths(data: np.ndarray, lengths: np.ndarray, automata: list) -> tuple[np.ndarray, ...]:
+    """The bits that each language (row) needs for each text (column), and the bytes it lacks."""
     stretches = -(-lengths // STRETCH_BYTES)
     remaining = np.repeat(lengths, stretches) - ranks_within(stretches) * STRETCH_BYTES
     padded = np.full((len(remaining), STRETCH_BYTES), PADDING, np.uint8)
     padded[np.arange(STRETCH_BYTES) < remaining[:, None]] = data
     columns, firsts = np.ascontiguousarray(padded.T), bounds_of(stretches)[:-1]
-    bits = []
+    bits, unknown = [], []
     for model_length, automaton in automata:
-        parse = cross_parse(automaton, columns)
-        # A phrase is named by its place in the model's text, or else as one of 256 bytes.
-        cost = parse.phrases * math.log2(model_length + 256) + parse.unknown * _UNKNOWN_BYTE_BITS
-        bits.append(np.add.reduceat(cost, firsts))
-    return np.array(bits)
+        phrases, lacking = np.add.reduceat(cross_parse(automaton, columns), firsts, axis=1)
+        # A phrase is named by its place in the model's text, and never more cheaply than a byte.
+        phrase_bits = math.log2(model_length + 256)
+        bits.append((phrases - lacking) * phrase_bits + lacking * _UNKNOWN_BYTE_BITS)
+        unknown.append(lacking)
+    return np.array(bits), np.array(unknown)
