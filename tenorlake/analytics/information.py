@@ -30,7 +30,8 @@ def information_coefficients(
     """
     outcomes = {f"after_{days}": following(growth("total_return"), days) - 1 for days in horizons}
     features = trailing_features(returns.withColumns(outcomes), "carry", *outcomes)
-    rounded = features.withColumns({name: F.round(name, _DECIMALS) for name in (*SIGNALS, *outcomes)})
+    measures = (*SIGNALS, *outcomes)
+    rounded = features.withColumns({name: F.round(name, _DECIMALS) for name in measures})
     pairs = materialize(
         rounded.select("*", _stacked(SIGNALS, SIGNALS).alias("signal", "value"))
         .select("*", _stacked(horizons, list(outcomes)).alias("horizon", "outcome"))

@@ -71,7 +71,8 @@ def dollar_betas(returns: DataFrame, window_days: int = 65) -> DataFrame:
         .withColumns({name: trailing(moment, window_days) for name, moment in moments.items()})
         .where("mean_factor IS NOT NULL")
         .withColumn("beta", F.expr(f"if(variance >= {MIN_VARIANCE}, covariance / variance, NULL)"))
-        .selectExpr(*PANEL_KEY, "factor_return", "beta", "mean_return - beta * mean_factor AS alpha")
+        .withColumn("alpha", F.expr("mean_return - beta * mean_factor"))
+        .select(*PANEL_KEY, "factor_return", "beta", "alpha")
     )
 
 

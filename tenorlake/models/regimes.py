@@ -77,7 +77,9 @@ def _stand_apart(levels: np.ndarray, stressed: np.ndarray) -> bool:
     return np.median(high) - np.median(low) >= math.log(_MIN_STRESS_RATIO)
 
 
-def _stress_probabilities(levels: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def _stress_probabilities(
+    levels: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """Baum-Welch for two Gaussian states; a NaN level is a date that favours neither.
 
     The states share one variance, so a more turbulent day is always more likely to be stressed.

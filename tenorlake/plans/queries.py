@@ -146,7 +146,7 @@ def nightly_lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_after_a_night(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake of the stored rates, carry and their returns, brought up to date by the feed."""
+    """A scratch lake of the stored rates, carry and their returns, updated from the feed."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY, period="month")
     jobs.build_returns(lake)
     jobs.run_nightly(lake, read_input(spark, data_dir, QUOTE_FEED))

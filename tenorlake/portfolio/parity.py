@@ -181,7 +181,8 @@ def _step(
         if gradient @ (guess - point) > -0.5 * (slope @ (guess - point)):
             return (point + guess) / 2, visited, False
     path = np.concatenate([path[-_REMEMBERED_POINTS:], [[guess, gradient]]])
-    return guess - _inverse_hessian_times(gradient, list(np.diff(path, axis=0))), path.ravel(), False
+    step = _inverse_hessian_times(gradient, list(np.diff(path, axis=0)))
+    return guess - step, path.ravel(), False
 
 
 def _inverse_hessian_times(vector: np.ndarray, history: list[np.ndarray]) -> np.ndarray:

@@ -30,7 +30,8 @@ def read_delivered_files(spark: SparkSession, path: str, kind: str | None = None
     def stated(name: str) -> Column:
         return F.nullif(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1), F.lit(""))
 
-    modified = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
+    since_epoch = "unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
+    modified = f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}"
     received_at = F.to_timestamp_ntz(stated("received_at"), F.lit(RECEIVED_AT_FORMAT))
     own_id = F.xxhash64(F.lit(kind), "path", "modificationTime")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -63,11 +63,11 @@ def export_matrices(
 
 
 def read_matrix_cells(spark: SparkSession, path: str) -> DataFrame:
-    """``matrix, asof_dt, currency, column_no, cell_value`` of exported matrices, blanks included."""
+    """``matrix, asof_dt, currency, column_no, cell_value`` of exported matrices, blanks too."""
     session = _case_sensitive(spark)
     wide = {name: session.read.parquet(f"{path}/{name}.parquet") for name in MATRICES}
     cells = (
-        unpivot_currencies(rows, "cell_value", numbered=True).select(F.lit(name).alias("matrix"), "*")
+        unpivot_currencies(rows, "cell_value", numbered=True).selectExpr(f"'{name}' AS matrix", "*")
         for name, rows in wide.items()
     )
     return materialize(functools.reduce(DataFrame.unionByName, cells), read_in=spark)
@@ -84,7 +84,10 @@ def _case_sensitive(spark: SparkSession) -> SparkSession:
 def _publish(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
     root, export_id = Folder(spark, path), uuid.uuid4().hex
     drafts = {name: f"_drafts/{export_id}-{name.rpartition('/')[2]}" for name in tables}
-    writes = (functools.partial(tables[name].write.parquet, f"{path}/{drafts[name]}") for name in tables)
+    writes = [
+        functools.partial(rows.write.parquet, f"{path}/{drafts[name]}")
+        for name, rows in tables.items()
+    ]
     run_together(spark, *writes)
     for name, draft in drafts.items():
         if Folder(spark, f"{path}/{name}").exists():

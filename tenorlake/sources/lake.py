@@ -218,7 +218,8 @@ class Table:
             "NOT _old <=> _new AS differs",
         )
         found = sides.where("label IS NOT NULL").distinct().collect()
-        return {one.label for one in found if one.differs}, {one.label for one in found if one.stored}
+        changed = {side.label for side in found if side.differs}
+        return changed, {side.label for side in found if side.stored}
 
     def _step_of(self, written: Written) -> str | None:
         """What tells a write from others of its run: the step's name, or else its rows."""

@@ -78,7 +78,7 @@ def _cells(lines: DataFrame, header: list[str], value: str, *kept: str) -> DataF
 
 
 def _data_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The ``Date`` text, ``fields`` and ``position`` of each line but the header, and the header."""
+    """The ``Date`` text, ``fields`` and ``position`` of each line of data, and the header."""
     # Splits are scheduled by size, so a row counter orders lines only within one split.
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()

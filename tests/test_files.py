@@ -130,7 +130,8 @@ def test_a_folder_is_loaded_with_time_parts_and_stated_arrival_times(lake, tmp_p
     for name, text in files.items():
         write(tmp_path / "in" / name, text)
     jobs.stage_folder(lake, str(tmp_path / "in"))
-    assert dict(lake.read(EXCHANGE_RATE).select("tenor", "rate").collect()) == {"spot": 2, "3M": 2.5}
+    rates = lake.read(EXCHANGE_RATE).select("tenor", "rate").collect()
+    assert dict(rates) == {"spot": 2, "3M": 2.5}
     assert lake.read(REJECTED_LINES).select("file_id", "line_no").collect() == [(7, 3)]
 
 

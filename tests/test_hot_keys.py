@@ -52,7 +52,9 @@ def links_of_a_hub(rows: DataFrame) -> DataFrame:
     return graph._large_star(links, graph._neighbourhoods(links))
 
 
-@pytest.mark.parametrize("job", [valuation, with_width, book_weights, links_of_a_hub, quote_features])
+@pytest.mark.parametrize(
+    "job", [valuation, with_width, book_weights, links_of_a_hub, quote_features]
+)
 def test_the_hot_key_is_split(rows, job, capsys):
     result = job(rows)
     result.collect()

@@ -111,7 +111,8 @@ def test_a_correction_reaches_one_currency_unless_it_adds_a_date(spark, lake, mo
     )
 
     def recomputed(*fixes):
-        restatement.restate(lake, lake.table(EXCHANGE_RATE).merge(frame(spark, EXCHANGE_RATE, fixes)))
+        merged = lake.table(EXCHANGE_RATE).merge(frame(spark, EXCHANGE_RATE, fixes))
+        restatement.restate(lake, merged)
         return {(row.asof_dt.day, row.currency) for row in computed.pop().collect()}
 
     assert recomputed(rate(dates[1], "A", 0, 4.0)) == {(3, "A"), (4, "A")}

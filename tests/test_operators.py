@@ -108,7 +108,8 @@ def test_a_dense_matrix_of_any_width_unpivots_to_its_cells(spark):
     cells = [(TUESDAY, f"{n:x}", float(n)) for n in range(21_000)]
     matrix, currencies = reshape.dense_matrix(frame(spark, PANEL, cells), "spot", "spots")
     assert matrix.first().spots == [spot for *_, spot in sorted(cells)]
-    assert sorted(reshape.unpivot_dense(matrix, "spots", currencies, "spot").collect()) == sorted(cells)
+    long = reshape.unpivot_dense(matrix, "spots", currencies, "spot")
+    assert sorted(long.collect()) == sorted(cells)
 
 
 @pytest.fixture

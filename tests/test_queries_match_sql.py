@@ -46,7 +46,8 @@ CASES += [(name, "empty_dir") for name in QUERIES]
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name in CARRY_MATRICES:
-        cells = f"FROM fx_carry SELECT asof_dt, currency, carry WHERE tenor_days = {CARRY_MATRICES[name]}"
+        tenor_days = CARRY_MATRICES[name]
+        cells = f"SELECT asof_dt, currency, carry FROM fx_carry WHERE tenor_days = {tenor_days}"
         assert_matches_sql(unpivot_currencies(result, "carry"), grid_of(cells), data_dir)
         if not 1 < len({column.lower() for column in result.columns}) == len(result.columns):
             return
