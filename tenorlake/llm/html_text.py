@@ -37,8 +37,10 @@ _ITEM_TAGS = frozenset({"dd", "dt", "li", "tbody", "tfoot", "thead", "tr"})
 _PAGE_STATE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# How much more a density sum counts inside an article element or next to the headline.
+# How much more a density sum counts inside an article element or right after a headline.
 _ARTICLE_PRIOR = 4
+# Shorter text after a headline is taken for a byline or a date, and not for the article's start.
+_LEAD_CHARS = 60
 # A further part of the article has at least this share of the main part's text.
 _PART_SHARE = 0.2
 # A group of links that make up more than this share of its text is a menu wherever it stands.
@@ -81,7 +83,7 @@ def main_text(html: str) -> str:
     furniture = _furniture(nodes, in_article)
     weights = weigh(nodes, furniture)
     content = _subtrees(nodes, _content_roots(nodes, weights, furniture, in_article))
-    menus = _subtrees(nodes, {node for node in content if _is_menu(weights[node])})
+    menus = _subtrees(nodes, {node for node in content if _is_menu(node, weights[node])})
     wanted = content - furniture - menus
     return "\n\n".join(node.text for node in nodes if node.text and node in wanted)
 
@@ -124,11 +126,10 @@ def _content_roots(
     nodes: list[Node], weights: dict[Node, Weight], furniture: set[Node], in_article: set[Node]
 ) -> set[Node]:
     """The subtree with the maximum density sum, and what continues it along the body path."""
-    headed = {n.parent for n in nodes if n.tag == "h1" and n not in furniture}
+    likely = in_article | _leads(nodes, furniture)
 
     def score(node: Node) -> float:
-        likely = node in in_article or node in headed or node.parent in headed
-        return weights[node].density_sum * (_ARTICLE_PRIOR if likely else 1)
+        return weights[node].density_sum * (_ARTICLE_PRIOR if node in likely else 1)
 
     path = [max(nodes, key=score)]
     while path[0].tag in _ITEM_TAGS:
@@ -146,7 +147,7 @@ def _content_roots(
         passed = False
         for other in parent.children:
             weight, passed = weights[other], passed or other is node
-            if other.tag in HEADINGS and level <= 1 and not passed and not weight.links:
+            if _is_title(other, parent) and level <= 1 and not passed and not weight.links:
                 roots.add(other)
             elif other is not node and weight.density >= threshold:
                 is_part = other.tag == "section" or weight.chars >= part_chars
@@ -156,6 +157,29 @@ def _content_roots(
     return roots
 
 
+def _leads(nodes: list[Node], furniture: set[Node]) -> set[Node]:
+    """For each headline, the box with the first prose that follows it in its part of the page."""
+    leads, headline, in_part = {}, None, set()
+    for node in itertools.filterfalse(furniture.__contains__, nodes):
+        if node.tag == "h1":
+            headline, box = node, node.parent
+            leads[headline] = box
+            in_part = {box, box.parent} if box.parent and _is_title(box, box.parent) else {box}
+        elif node.parent in in_part:
+            in_part.add(node)
+            if len(node.text) - node.link_chars >= _LEAD_CHARS:
+                # A box whose only content is this text is a paragraph in all but name.
+                box = node.parent.parent if len(node.parent.children) == 1 else node.parent
+                leads[headline], in_part = box, set()
+    return set(leads.values())
+
+
+def _is_title(node: Node, parent: Node) -> bool:
+    """A heading, or a box that begins with the headline and is not the site's banner."""
+    begins_with_headline = bool(node.children) and node.children[0].tag == "h1"
+    return node.tag in HEADINGS or (begins_with_headline and parent.parent is not None)
+
+
 def _built_alike(one: Node, other: Node, weights: dict[Node, Weight]) -> bool:
     """Whether the same elements lead to most of the text in both, as in parts of one article."""
     while one.tag == other.tag and one.tag not in _PROSE_TAGS:
@@ -177,11 +201,13 @@ def _furniture(nodes: list[Node], in_article: set[Node]) -> set[Node]:
     for node in nodes:
         words = _label_words(node)
         wraps_page = node in landmarked and 2 * prose[node] > prose[nodes[0]]
+        # An article within an article is how HTML marks a reader's comment.
+        is_inset = node.tag == "form" or (node.tag == "article" and node.parent in in_article)
         heads_article = node in in_article or words & _ARTICLE_WORDS
         if (
             node.tag in _FURNITURE_TAGS
             or ((node.tag == "header" or "header" in words) and not heads_article)
-            or ((node.tag == "form" or words & _FURNITURE_WORDS) and not wraps_page)
+            or ((is_inset or words & _FURNITURE_WORDS) and not wraps_page)
         ):
             marked.add(node)
     return _subtrees(nodes, marked)
@@ -200,8 +226,10 @@ def _declares_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
 
 
-def _is_menu(weight: Weight) -> bool:
-    return weight.links > 1 and weight.link_chars > _MENU_SHARE * weight.chars
+def _is_menu(node: Node, weight: Weight) -> bool:
+    """Mostly links. One link alone may still be a line of the article or a cell of its table."""
+    is_line = node.tag in _PROSE_TAGS or node.tag in _ITEM_TAGS or node.tag in ("td", "th")
+    return weight.links > is_line and weight.link_chars > _MENU_SHARE * weight.chars
 
 
 def _subtrees(nodes: list[Node], roots: set[Node]) -> set[Node]:

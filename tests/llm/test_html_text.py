@@ -55,6 +55,8 @@ LAYOUTS = {
     f"<div>{NOTICE}</div>",
     "form around all": f"<form><div>{LINKS}</div><div>{H1}{BODY}</div><button>Send</button></form>",
     "links inside": f"<div>{H1}{FIRST}{LINKS}{REST}<form><p>{NOTICE}<input></form></div>",
+    "boxed title": f"{LINKS}<div><div>{H1}</div><div>{BODY}</div><div>{comments(20)}</div></div>",
+    "nested articles": f"<article>{H1}{BODY}<div><a href=/>Share</a></div><article>{NOTICE}",
     "flat": f"{LINKS}{H1}{BODY}<div hidden><p>{NOTICE}</div>",
     "deep": "<div>" * 5_000 + H1 + BODY,
 }
@@ -65,6 +67,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{HEAD}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_a_short_article_beats_longer_unmarked_comments():
+    page = f"<div>{LINKS}</div><div>{H1}<div><p>{BLOCKS[0]}</div><div>{comments(5)}</div></div>"
+    assert main_text(page) == f"{TITLE}\n\n{BLOCKS[0]}"
+
+
 def test_density_alone_finds_an_article_without_a_headline():
     page = f"<div>{LINKS}</div><div>{NOTICE}</div><div>{BODY}</div><div>{comments(3)}</div>"
     assert main_text(page) == "\n\n".join(BLOCKS)
