@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tenorlake.llm.arrays import bounds_of, byte_slices, flat_bytes, ranks_within
 from tenorlake.llm.automaton import PADDING, cross_parse, suffix_automaton
-from tenorlake.llm.rows import text_or_empty
-from tenorlake.runtime import materialize, spread
+from tenorlake.llm.rows import lookup_table, text_or_empty
+from tenorlake.runtime import spread
 
 UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes side by side; a phrase ends with its stretch.
@@ -74,7 +74,7 @@ def fit_language_model(
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
-    sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    sizes = lookup_table(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     budget = min(language_bytes, model_bytes // max(sizes.count(), 1))
     if budget < 1:
         raise ValueError("model_bytes leaves no text for a language")
