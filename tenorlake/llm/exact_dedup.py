@@ -4,7 +4,7 @@ Each input partition is reduced to a run with one entry per distinct text. The r
 a binomial tree of radix ``fan_in``: in each level a run goes to the one whose number is its own
 with the next digit cleared, and all that arrive there are merged in digest order. As runs get
 fewer and longer they are held in ever more ranges of digests, so the root is spread as widely as
-the leaves. Texts are read once and never shuffled.
+the leaves. No text travels through the tree; those that it finds equal are compared at the end.
 """
 
 import math
@@ -40,6 +40,17 @@ def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8)
     return without_ids(docs, lookup_table(copies), "doc_id")
 
 
+def confirm_copies(texts: DataFrame, copies: DataFrame) -> None:
+    """Raise ``ValueError`` unless the ``doc_id, text`` of each ``keep_id`` agree byte for byte.
+
+    Each task passes on a text only once, so a group of any size is confirmed cheaply.
+    """
+    variants = texts.join(copies, "doc_id").select("keep_id", "text").distinct()
+    collided = variants.groupBy("keep_id").count().where("count > 1").first()
+    if collided:
+        raise ValueError(f"different texts have the digests of document {collided.keep_id}")
+
+
 def merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
     """Merge ``run, digest, text_bytes, witness, rank`` from runs ``0 .. runs - 1`` into one run.
 
@@ -85,20 +96,23 @@ def _decide(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
         """Maps ids to ranks and back, so that the id to keep has the smallest rank."""
         return F.bitwise_not(column) if keep == "largest" else F.col(column)
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "nvl(CAST(text AS STRING), '') AS text")
     digests = materialize(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-            F.octet_length(text).alias("text_bytes"),
-            F.xxhash64(text).alias("witness"),
+        texts.select(
+            "doc_id",
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.octet_length("text").alias("text_bytes"),
+            F.xxhash64("text").alias("witness"),
             F.spark_partition_id().alias("run"),
         )
     )
     runs = 1 + (digests.agg(F.max("run")).first()[0] or 0)
     root = merge_runs(digests.withColumn("rank", turned("doc_id")), runs, fan_in)
-    keep_id = F.coalesce(turned("rank"), "doc_id")
-    return digests.join(root.where("copies > 1"), list(_IDENTITY), "left").select(
+    members = digests.join(root.where("copies > 1"), list(_IDENTITY))
+    copies = lookup_table(members.select("doc_id", turned("rank").alias("keep_id"), "copies"))
+    confirm_copies(texts, copies)
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return digests.join(copies, "doc_id", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),

@@ -5,7 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from tenorlake.llm.exact_dedup import drop_exact_copies, find_exact_copies, merge_runs
+from tenorlake.llm.exact_dedup import (
+    confirm_copies,
+    drop_exact_copies,
+    find_exact_copies,
+    merge_runs,
+)
 from tenorlake.llm.queries import exact_copy_groups
 from tenorlake.llm.sql import EXACT_COPY_GROUPS_SQL
 from tests.comparison import assert_matches_sql
@@ -41,6 +46,14 @@ def test_equal_digests_are_merged_only_when_verified(spark):
     assert sorted(merged.select("rank", "copies").collect()) == [(10, 1), (20, 2), (40, 1)]
 
 
+def test_a_group_of_different_texts_is_never_accepted(spark):
+    texts = table(spark, TEXTS, [(1, LONG), (2, LONG), (3, LONG + ".")]).select("doc_id", "text")
+    copies = texts.selectExpr("doc_id", "1 AS keep_id")
+    confirm_copies(texts, copies.where("doc_id < 3"))
+    with pytest.raises(ValueError, match="different texts"):
+        confirm_copies(texts, copies)
+
+
 def test_dropping_keeps_every_column_and_one_of_repeated_rows(spark):
     docs = table(spark, TEXTS, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, ""), (None, "b")])
     kept = drop_exact_copies(docs)
