@@ -11,9 +11,7 @@ from tenorlake.llm.nn_descent import Descent, neighbour_graph
 from tenorlake.llm.rows import one_row_per_id
 from tenorlake.runtime import materialize, materialize_all, spread
 
-_IS_USABLE = (
-    "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
-)
+_IS_USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
 
 
 def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:

@@ -153,7 +153,8 @@ def _merge_lists(lists: DataFrame, descent: Descent) -> DataFrame:
     kept = F.slice("ranked", 1, F.coalesce(*roomy, F.lit(descent.max_neighbours)))
     fields = ("id", "cosine", "copies")
     neighbours = F.transform(kept, lambda n: F.struct(*[n[name].alias(name) for name in fields]))
-    return ranked.select("id", neighbours.alias("neighbours"), "roots", "links")
+    listed_links = F.least("links", F.lit(descent.max_neighbours)).alias("links")
+    return ranked.select("id", neighbours.alias("neighbours"), "roots", listed_links)
 
 
 def _count_links(graph: DataFrame) -> int:

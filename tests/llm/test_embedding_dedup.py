@@ -23,6 +23,7 @@ def true_links(vectors: dict[int, list]) -> set[tuple[int, int]]:
 def summary_of(result) -> dict[int, tuple[int, int]]:
     rows = result.collect()
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
+    assert all(0.99 <= row.audited_recall <= 1 for row in rows)
     assert len({row.vec_id for row in rows}) == len(rows)
     return {row.vec_id: (row.n_links, row.component_id) for row in rows}
 
