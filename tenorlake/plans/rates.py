@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS, STANDARD_TENOR, TENOR_DAYS
 from tenorlake.functions.pricing import outright_forward, units_per_usd
 from tenorlake.sources.deliveries import CELL_ORDER
-from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries
+from tenorlake.sources.feed import MESSAGE_ORDER, closing_messages
 from tenorlake.tables import PANEL_KEY
 
 FILE_TENORS = ("spot", STANDARD_TENOR)
@@ -89,4 +89,4 @@ def rates_from_cells(cells: DataFrame) -> DataFrame:
 
 def rates_from_feed(feed: DataFrame) -> DataFrame:
     """Daily closing spot and forward rates from the vendor feed, over all sources."""
-    return closing_rates(accepted_deliveries(feed), MESSAGE_ORDER)
+    return closing_rates(closing_messages(feed), MESSAGE_ORDER)

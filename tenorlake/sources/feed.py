@@ -1,11 +1,15 @@
 """Validation of the intraday vendor feed, which delivers each message at least once."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import TENOR_DAYS
+from tenorlake.functions.clock import clock_micros
 from tenorlake.functions.pricing import tenor_calendar_days
 from tenorlake.functions.rules import first_unmet, meets_all
+from tenorlake.tables import RATE_KEY
 
 # Messages are ordered by event time, never by arrival.
 MESSAGE_ORDER = ("quoted_at", "quote_id")
@@ -56,6 +60,14 @@ def accepted_messages(feed: DataFrame, *columns: str) -> DataFrame:
     return (deliveries.select("quote_id", *columns) if columns else deliveries).distinct()
 
 
+def closing_messages(feed: DataFrame) -> DataFrame:
+    """The value, time and id of the last usable message of each date, currency and tenor."""
+    # The order as one number lets this be a hash aggregation; a struct would sort the whole feed.
+    order = clock_micros("quoted_at").cast("decimal(18, 0)") * Decimal(2**64) + F.col("quote_id")
+    last = [F.max_by(name, "order").alias(name) for name in ("quote_value", *MESSAGE_ORDER)]
+    return accepted_deliveries(feed).withColumn("order", order).groupBy(*RATE_KEY).agg(*last)
+
+
 def spot_only(feed: DataFrame) -> DataFrame:
     return feed.where("tenor = 'spot'")
 

@@ -17,7 +17,7 @@ from tenorlake.plans.rates import FILE_TENORS, closing_rates, file_quotes
 from tenorlake.plans.restatement import restate
 from tenorlake.runtime import run_together
 from tenorlake.sources.deliveries import CELL_ORDER, line_cells
-from tenorlake.sources.feed import MESSAGE_ORDER, accepted_deliveries
+from tenorlake.sources.feed import MESSAGE_ORDER, closing_messages
 from tenorlake.sources.lake import Lake
 from tenorlake.tables import (
     EXCHANGE_RATE,
@@ -58,7 +58,7 @@ def apply_feed(lake: Lake, feed: DataFrame) -> None:
     """Update the daily closes. A newer spot also restates that day's forwards."""
 
     def update_rates() -> None:
-        closes = _keep_winners(lake, FEED_CLOSES, accepted_deliveries(feed), MESSAGE_ORDER)
+        closes = _keep_winners(lake, FEED_CLOSES, closing_messages(feed), MESSAGE_ORDER)
         lake.table(EXCHANGE_RATE).merge(closing_rates(closes, MESSAGE_ORDER))
 
     run_together(lake.spark, update_rates, lambda: set_aside_messages(lake, feed))
