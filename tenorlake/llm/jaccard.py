@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tenorlake.llm.arrays import byte_slices, list_array
 from tenorlake.llm.linkage import extend_to_copies, least_connected, with_components
 from tenorlake.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes
-from tenorlake.llm.rows import one_row_per_id, text_or_empty, without_ids
+from tenorlake.llm.rows import lookup_table, one_row_per_id, text_or_empty, without_ids
 from tenorlake.runtime import materialize, spread
 
 _SKETCH_SCHEMA = "id long, fingerprint binary, grams long, buckets array<long>"
@@ -69,7 +69,7 @@ def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     """The documents that :func:`find_near_copies` keeps, once each and with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
     copies = _classes(docs, join).where("NOT kept").select("doc_id")
-    return without_ids(docs, materialize(copies), "doc_id")
+    return without_ids(docs, lookup_table(copies), "doc_id")
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -86,9 +86,12 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             F.first("buckets").alias("buckets"),
         )
     )
-    tiled = texts.join(_plan_tiles(distinct, join), "id").withColumn("other", F.explode("others"))
-    tiled = tiled.selectExpr(
-        "least(block, other) AS low", "greatest(block, other) AS high", "block", "id", "copies", "text"
+    tiles = _plan_tiles(distinct, join)
+    tiled = (
+        texts.join(lookup_table(tiles.select("id")), "id", "left_semi")
+        .join(tiles.hint("shuffle_hash"), "id")
+        .select("id", "copies", "text", "block", F.explode("others").alias("other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     verified = (
         spread(tiled, "low", "high")
@@ -128,7 +131,7 @@ def _plan_tiles(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     banded = distinct.select("id", "copies", "grams", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("texts"))
-    shared = materialize(buckets.where("texts > 1").drop("texts"))
+    shared = lookup_table(buckets.where("texts > 1").drop("texts"))
     # Near copies have the same least bucket mate, which makes it the anchor of their blocks.
     candidates = materialize(
         banded.join(shared, "bucket")
@@ -141,12 +144,9 @@ def _plan_tiles(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
     placed = candidates.join(materialize(anchors.where("blocks > 1")), "anchor", "left").select(
         "id", "copies", F.xxhash64("anchor", part).alias("block"), F.explode("buckets").alias("bucket")
     )
-    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("present"))
-    mixed = materialize(present.where("size(present) > 1"))
-    meetings = placed.join(mixed, "bucket", "left").select(
-        "id", "copies", "block", F.explode(F.coalesce("present", F.array("block"))).alias("other")
-    )
-    others = F.collect_set("other").alias("others")
+    present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("present"))
+    meetings = placed.join(materialize(present.where("size(present) > 1")), "bucket", "left")
+    others = F.expr("array_distinct(flatten(collect_set(nvl(present, array(block))))) AS others")
     return materialize(meetings.groupBy("id", "copies", "block").agg(others))
 
 
