@@ -1,7 +1,6 @@
 """The results of ``plans.queries`` in DuckDB SQL."""
 
 from tenorlake.sources.sql import (
-    CLEAN_FEED_QUOTES_SQL,
     FEED_RATES_SQL,
     PARSE_QUOTE_FILES_SQL,
     TABLE_OF_CORRECTIONS_SQL,

@@ -9,7 +9,6 @@ import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenorlake.conventions import STANDARD_DAYS
 from tenorlake.operators.reshape import unpivot_currencies
