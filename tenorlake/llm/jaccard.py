@@ -73,7 +73,7 @@ def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text")).toDF("id", "text")
     sketch = functools.partial(_sketch, join, join.banding)
     sketches = materialize(texts.mapInArrow(sketch, _SKETCH_SCHEMA))
     distinct = materialize(
@@ -140,9 +140,9 @@ def _plan_tiles(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     load = F.greatest(F.count("*") / join.block_texts, F.sum("grams") / join.block_grams)
     anchors = candidates.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
-    part = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
     placed = candidates.join(materialize(anchors.where("blocks > 1")), "anchor", "left").select(
-        "id", "copies", F.xxhash64("anchor", part).alias("block"), F.explode("buckets").alias("bucket")
+        "id", "copies", block.alias("block"), F.explode("buckets").alias("bucket")
     )
     present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("present"))
     meetings = placed.join(materialize(present.where("size(present) > 1")), "bucket", "left")
