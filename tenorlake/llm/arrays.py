@@ -1,21 +1,44 @@
 """Views between Arrow and NumPy, for work on whole batches inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Array work makes temporaries of many times its input, so batches are handled in such pieces.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_LARGE_GROUP_BYTES = 256 << 10
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and the C allocator have freed, which an idle worker would keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def group_task(work: Callable[..., pa.Table], *settings: object) -> Callable:
+    """``work(group, *settings)`` for ``applyInArrow``, releasing memory after a large group."""
+
+    def run(group):
+        result = work(group, *settings)
+        if group.nbytes > _LARGE_GROUP_BYTES:
+            release_memory()
+        return result
+
+    return run
 
 
 def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of about ``size`` bytes each. No value is ever cut."""
+    """Consecutive row ranges of about ``size`` bytes each. No value is ever cut.
+
+    The memory that the work on them has freed is released after the last.
+    """
     lengths = pc.binary_length(values).to_numpy().astype(np.int64)
     first_bytes = np.cumsum(lengths) - lengths
     firsts = np.flatnonzero(np.diff(first_bytes // size, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(values)])
+    yield from map(slice, firsts, [*firsts[1:], len(values)])
+    release_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,14 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import byte_slices, list_array
+from tenorlake.llm.arrays import byte_slices, group_task, list_array
 from tenorlake.llm.linkage import extend_to_copies, least_connected, with_components
 from tenorlake.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes
 from tenorlake.llm.rows import lookup_table, one_row_per_id, text_or_empty, without_ids
 from tenorlake.runtime import materialize, spread
 
 _SKETCH_SCHEMA = "id long, fingerprint binary, grams long, buckets array<long>"
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     verified = (
         spread(tiled, "low", "high")
         .groupBy("low", "high")
-        .applyInArrow(lambda tile: _verify(tile, join), "id long, links long, root long")
+        .applyInArrow(group_task(_verify, join), "id long, links long, root long")
     )
     totals = [F.sum("links").alias("links"), F.collect_set("root").alias("roots")]
     linked = with_components(materialize(verified.groupBy("id").agg(*totals)))

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import bounds_of, byte_slices, flat_bytes, ranks_within
+from tenorlake.llm.arrays import bounds_of, byte_slices, flat_bytes, group_task, ranks_within
 from tenorlake.llm.automaton import PADDING, cross_parse, suffix_automaton
 from tenorlake.llm.rows import lookup_table, text_or_empty
 from tenorlake.runtime import spread
@@ -83,7 +83,7 @@ def fit_language_model(
     fitted = (
         spread(sample, "lang")
         .groupBy("lang")
-        .applyInArrow(lambda texts: _fit(texts, budget), "lang string, length long, moves binary")
+        .applyInArrow(group_task(_fit, budget), "lang string, length long, moves binary")
     )
     models = sorted(fitted.collect())
     automata = [(row.length, np.frombuffer(row.moves, np.int32).reshape(-1, 3)) for row in models]

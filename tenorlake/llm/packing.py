@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes
+from tenorlake.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes, group_task
 from tenorlake.llm.rows import text_or_empty
 from tenorlake.llm.tokens import RESULT_ID_TYPE, TextEncoder
 
@@ -73,9 +73,9 @@ def pack_documents(
     chunks = _route(encoded, contexts, encoder.id_type.itemsize).withColumns(
         {"draw": draw, "pool": F.pmod(draw, F.lit(math.ceil(total_bytes / pool_bytes)))}
     )
-    id_type = encoder.id_type
     pools = chunks.drop("row_hash", "copy").groupBy("pool")
-    return pools.applyInArrow(lambda pool: _pack_pool(pool, contexts, ranks, id_type), PIECE_SCHEMA)
+    pack = group_task(_pack_pool, contexts, ranks, encoder.id_type)
+    return pools.applyInArrow(pack, PIECE_SCHEMA)
 
 
 def _encode_rows(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator:

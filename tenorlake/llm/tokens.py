@@ -14,7 +14,7 @@ from tenorlake.llm.arrays import binary_array, flat_bytes
 # Results carry ids as binary values in this layout, whatever width they travel and rest in.
 RESULT_ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 24 << 20
 # New words go to the tokenizer in runs, each word ended by this character as a token of its own.
 _WORD_END = "\x01"
 _WORDS_PER_RUN = 64
@@ -72,8 +72,8 @@ class _KnownWords:
     """The ids of the first words that a worker meets, which include the frequent ones."""
 
     def __init__(self, definition: str, id_type: np.dtype, specials_as_text: bool):
-        self._plain, self._marking = (Tokenizer.from_str(definition) for _ in range(2))
-        self._plain.encode_special_tokens = self._marking.encode_special_tokens = specials_as_text
+        self._definition, self._specials_as_text = definition, specials_as_text
+        self._plain, self._marking = None, self._load()
         self._marking.add_tokens([AddedToken(_WORD_END, normalized=False)])
         self._id_type = id_type
         self._words = self._ids = pa.array([], pa.binary())
@@ -89,6 +89,16 @@ class _KnownWords:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
+        return tokenizer
+
+    def _encode_alone(self, word: str) -> bytes:
+        self._plain = self._plain or self._load()
+        ids = self._plain.encode(word, add_special_tokens=False).ids
+        return np.array(ids, self._id_type).tobytes()
+
     def _encode(self, words: pa.Array) -> pa.Array:
         holds_end = pc.match_substring(words, _WORD_END)
         ended = pc.binary_join_element_wise(pc.if_else(holds_end, "", words), "", _WORD_END)
@@ -100,13 +110,9 @@ class _KnownWords:
         marked = np.array(marked, np.int64)
         ends = np.flatnonzero(marked == self._marking.token_to_id(_WORD_END))
         ids = np.delete(marked, ends).astype(self._id_type)
-        unmarkable = words.filter(holds_end).to_pylist()
-        alone = self._plain.encode_batch_fast(unmarkable, add_special_tokens=False)
-        return pc.replace_with_mask(
-            binary_array(ids, np.append(0, ends - np.arange(len(ends)))),
-            holds_end,
-            pa.array([np.array(one.ids, self._id_type).tobytes() for one in alone], pa.binary()),
-        )
+        encoded = binary_array(ids, np.append(0, ends - np.arange(len(ends))))
+        unmarkable = [self._encode_alone(word) for word in words.filter(holds_end).to_pylist()]
+        return pc.replace_with_mask(encoded, holds_end, pa.array(unmarkable, pa.binary()))
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, marks: bytes) -> np.ndarray:
