@@ -14,12 +14,21 @@ from tenorlake.llm.queries import SOURCE_WEIGHTS, is_held_out, packing_layout
 from tenorlake.llm.rows import read_corpus_table
 from tenorlake.runtime import materialize
 
+# Spark's default would hold 64 MB of text twice over, in the JVM and in Python, for every core.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the size of the session's Arrow batches, on which no result depends."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a labelled language.
 
     Rows are judged one by one, so repeated rows and rows without an id or label pass like others.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
@@ -33,6 +42,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and repeated ids go.
     """
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -46,6 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences; a null text is just the end id."""
+    _use_small_batches(spark)
     return packing_layout(docs)
 
 
