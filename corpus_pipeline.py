@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+A stage leaves ``SMALL_BATCHES`` set for whoever writes its result; :func:`run` sets them back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,17 @@ from tenorlake.llm.queries import SOURCE_WEIGHTS, is_held_out, packing_layout
 from tenorlake.llm.rows import read_corpus_table
 from tenorlake.runtime import materialize
 
-# Spark's default would hold 64 MB of text twice over, in the JVM and in Python, for every core.
-ARROW_BATCH_BYTES = 4 << 20
+# Spark's defaults suit narrow rows. With whole documents they make buffers of tens of megabytes,
+# which neither the heap nor Arrow's pool of direct memory reuses well. No result depends on these.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Set the size of the session's Arrow batches, on which no result depends."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +33,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows are judged one by one, so repeated rows and rows without an id or label pass like others.
     """
-    _use_small_batches(spark)
+    _configure(spark, SMALL_BATCHES)
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the largest id of identical texts, null being empty. Null and repeated ids go."""
+    _configure(spark, SMALL_BATCHES)
     return drop_exact_copies(docs, keep="largest")
 
 
@@ -42,7 +48,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and repeated ids go.
     """
-    _use_small_batches(spark)
+    _configure(spark, SMALL_BATCHES)
     return drop_near_copies(docs)
 
 
@@ -51,12 +57,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and repeated ids go first. The repeats that the mix makes keep their document's id.
     """
+    _configure(spark, SMALL_BATCHES)
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences; a null text is just the end id."""
-    _use_small_batches(spark)
+    _configure(spark, SMALL_BATCHES)
     return packing_layout(docs)
 
 
@@ -72,6 +79,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    earlier = {name: spark.conf.get(name) for name in SMALL_BATCHES}
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        _configure(spark, earlier)
     return docs

@@ -30,14 +30,18 @@ def group_task(work: Callable[..., pa.Table], *settings: object) -> Callable:
 
 
 def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of about ``size`` bytes each. No value is ever cut.
+    """Consecutive row ranges of about ``size`` bytes each. No value is ever cut."""
+    return sized_slices(pc.binary_length(values).to_numpy().astype(np.int64), size)
+
+
+def sized_slices(lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows whose ``lengths`` add up to about ``size``.
 
     The memory that the work on them has freed is released after the last.
     """
-    lengths = pc.binary_length(values).to_numpy().astype(np.int64)
     first_bytes = np.cumsum(lengths) - lengths
     firsts = np.flatnonzero(np.diff(first_bytes // size, prepend=-1)).tolist()
-    yield from map(slice, firsts, [*firsts[1:], len(values)])
+    yield from map(slice, firsts, [*firsts[1:], len(lengths)])
     release_memory()
 
 

@@ -8,6 +8,7 @@ down, fills the gaps of long windows from shorter tiers, and is divided into bal
 
 import bisect
 import functools
+import itertools
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes, group_task
+from tenorlake.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes, sized_slices
 from tenorlake.llm.rows import text_or_empty
 from tenorlake.llm.tokens import RESULT_ID_TYPE, TextEncoder
 
@@ -73,9 +74,12 @@ def pack_documents(
     chunks = _route(encoded, contexts, encoder.id_type.itemsize).withColumns(
         {"draw": draw, "pool": F.pmod(draw, F.lit(math.ceil(total_bytes / pool_bytes)))}
     )
-    pools = chunks.drop("row_hash", "copy").groupBy("pool")
-    pack = group_task(_pack_pool, contexts, ranks, encoder.id_type)
-    return pools.applyInArrow(pack, PIECE_SCHEMA)
+    id_type = encoder.id_type
+
+    def pack(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack_pool(pa.Table.from_batches(pool), contexts, ranks, id_type)
+
+    return chunks.drop("row_hash", "copy").groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
 
 
 def _encode_rows(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator:
@@ -105,10 +109,30 @@ def _route(encoded: DataFrame, contexts: list[int], id_bytes: int) -> DataFrame:
     )
 
 
-def _pack_pool(pool: pa.Table, contexts: list[int], ranks: int, id_type: np.dtype) -> pa.Table:
-    pool = pool.sort_by("draw")
-    packed = pack_tiers(pool["length"].to_pylist(), pool["tier"].to_pylist(), contexts)
-    first_id = pool["pool"][0].as_py() * IDS_PER_POOL
+def _pack_pool(
+    pool: pa.Table, contexts: list[int], ranks: int, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """A pool's pieces in small batches, so that its ids are held once and widened bit by bit."""
+    chunk_ids = [ids for column in pool["ids"].chunks for ids in _id_views(column, id_type)]
+    chunks = pool.drop_columns("ids").append_column("row", pa.array(np.arange(len(pool))))
+    pieces = _place_pieces(chunks.sort_by("draw"), contexts, ranks)
+    for rows in sized_slices(pieces["length"].to_numpy() * RESULT_ID_TYPE.itemsize):
+        part = pieces[rows]
+        row, skip, length = (part[name].to_numpy() for name in ("row", "skip", "length"))
+        cut = [chunk_ids[chunk][first:end] for chunk, first, end in zip(row, skip, skip + length)]
+        ids = binary_array(np.concatenate(cut, dtype=RESULT_ID_TYPE), bounds_of(length))
+        yield from part.drop_columns(["row", "skip"]).append_column("ids", ids).to_batches()
+
+
+def _id_views(column: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
+    data, bounds = flat_bytes(column)
+    return [data[first:end].view(id_type) for first, end in itertools.pairwise(bounds)]
+
+
+def _place_pieces(chunks: pa.Table, contexts: list[int], ranks: int) -> pa.Table:
+    """Where each piece lies, and which ids it has: those of ``row`` after the first ``skip``."""
+    packed = pack_tiers(chunks["length"].to_pylist(), chunks["tier"].to_pylist(), contexts)
+    first_id = chunks["pool"][0].as_py() * IDS_PER_POOL
     placed = []
     for number, (context, step, rank, pieces) in enumerate(balance_steps(packed, ranks)):
         offset = 0
@@ -116,10 +140,7 @@ def _pack_pool(pool: pa.Table, contexts: list[int], ranks: int, id_type: np.dtyp
             placed.append((*piece, first_id + number, offset, context, first_id + step, rank))
             offset += piece.length
     chunk, skip, length, sequence_id, offset, context, step_id, rank = np.array(placed).T
-    id_bytes, chunk_bounds = flat_bytes(pool["ids"].combine_chunks())
-    ids, firsts = id_bytes.view(id_type), chunk_bounds[chunk] // id_type.itemsize + skip
-    piece_ids = [ids[first : first + count] for first, count in zip(firsts, length)]
-    source = pool.drop_columns("ids").take(chunk)
+    source = chunks.take(chunk)
     return pa.table(
         {
             "doc_id": source["doc_id"],
@@ -132,7 +153,8 @@ def _pack_pool(pool: pa.Table, contexts: list[int], ranks: int, id_type: np.dtyp
             "context": context,
             "step_id": step_id,
             "rank": rank,
-            "ids": binary_array(np.concatenate(piece_ids, dtype=RESULT_ID_TYPE), bounds_of(length)),
+            "row": source["row"],
+            "skip": skip,
         }
     )
 
