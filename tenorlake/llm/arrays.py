@@ -1,6 +1,6 @@
 """Views between Arrow and NumPy, for work on whole batches inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,20 @@ def sized_slices(lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice
     release_memory()
 
 
+def regrouped(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+    """All values of ``batches`` in order, in arrays of about ``size`` bytes however they came."""
+    waiting, waiting_bytes = [], 0
+    for part in (batch[rows] for batch in batches for rows in byte_slices(batch, size // 4)):
+        waiting.append(part)
+        waiting_bytes += part.nbytes
+        if waiting_bytes >= size:
+            joined, waiting, waiting_bytes = pa.concat_arrays(waiting), [], 0
+            yield joined
+    if waiting:
+        yield pa.concat_arrays(waiting)
+    release_memory()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the ``len(values) + 1`` bounds between them."""
     values = values.cast(pa.large_binary())

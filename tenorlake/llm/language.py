@@ -6,6 +6,7 @@ the number of phrases, thus normalised, estimates the cross-entropy. The cheapes
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import bounds_of, byte_slices, flat_bytes, group_task, ranks_within
+from tenorlake.llm.arrays import bounds_of, flat_bytes, group_task, ranks_within, regrouped
 from tenorlake.llm.automaton import PADDING, cross_parse, suffix_automaton
 from tenorlake.llm.rows import lookup_table, text_or_empty
 from tenorlake.runtime import spread
@@ -29,6 +30,8 @@ _LETTER = r"\p{L}"
 _UNKNOWN_BYTE_BITS = 32
 # A lead of this many bits, or half a phrase, doubles the odds of one language over another.
 _BITS_PER_DOUBLING = 8
+# Only one language's parsing table is held at a time, so it is built anew for this much text.
+_BYTES_PER_TABLE = 4 << 20
 _PREDICTION = "lang string, score double, bits_per_byte double"
 
 
@@ -50,9 +53,9 @@ class LanguageModel:
         languages, automata = self.languages, self.automata
 
         @F.arrow_udf(_PREDICTION)
-        def identify_language(texts: pa.Array) -> pa.Array:
-            parts = (texts[rows] for rows in byte_slices(texts))
-            return pa.concat_arrays([_predict(part, languages, automata.value) for part in parts])
+        def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in regrouped(batches, _BYTES_PER_TABLE):
+                yield _predict(texts, languages, automata.value)
 
         return identify_language(text_or_empty(text_column))
 
