@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tenorlake.llm.arrays import SLICE_BYTES
 from tenorlake.llm.packing import IDS_PER_POOL, Piece, balance_steps, pack_documents, pack_tiers
 from tenorlake.llm.queries import packed_documents
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
@@ -129,3 +130,14 @@ def test_the_query_gives_the_checksum_of_every_piece(spark, small_dir, byte_toke
         assert list(own["ids_crc32"]) == list(map(zlib.crc32, parts))
         assert list(own["length"]) == list(map(len, parts))
     assert not by_document
+
+
+def test_a_pool_of_several_batches_comes_back_whole(spark, encoder, byte_tokenizer):
+    text = prose(random.Random(1), 3_000)
+    ids = np.array([*byte_tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+    count = 3 * SLICE_BYTES // ids.nbytes
+    docs = table(spark, TEXTS, [(doc_id, text) for doc_id in range(count)])
+    pieces = pack_documents(docs, encoder).toPandas().sort_values("start")
+    assert pieces["sequence_id"].max() < IDS_PER_POOL
+    joined = [b"".join(own["ids"]) for _, own in pieces.groupby("doc_id")]
+    assert joined == [ids.tobytes()] * count

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tenorlake.runtime import materialize
@@ -56,3 +57,13 @@ def test_an_empty_table_passes_through_every_stage(spark, corpus, results, tmp_p
     corpus.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and packed.dtypes == results[-1].dtypes
+
+
+def test_a_run_sets_the_batch_sizes_back_even_if_it_fails(spark, corpus, tmp_path):
+    corpus.drop("text").write.parquet(str(tmp_path / "documents.parquet"))
+    session = spark.newSession()
+    before = {name: session.conf.get(name) for name in corpus_pipeline.SMALL_BATCHES}
+    with pytest.raises(AnalysisException):
+        corpus_pipeline.run(session, str(tmp_path))
+    assert {name: session.conf.get(name) for name in before} == before
+    assert before != corpus_pipeline.SMALL_BATCHES
