@@ -213,7 +213,9 @@ class Table:
         if delete is not None:
             removed = without_keys(delete.select(*key), written.rows, key)
             named = named.unionByName(removed, allowMissingColumns=True)
-        sides = named.join(stored.select(*key, row.alias("_old")), key, "left").selectExpr(
+        # Unlike the outer join, this can broadcast a small batch, so unnamed rows are not shuffled.
+        matched = stored.join(named, key, "left_semi").select(*stored.columns)
+        sides = named.join(matched.select(*key, row.alias("_old")), key, "left").selectExpr(
             "stack(2, _old.label, true, _new.label, false) AS (label, stored)",
             "NOT _old <=> _new AS differs",
         )
