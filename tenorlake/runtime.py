@@ -22,6 +22,10 @@ SESSION_DEFAULTS = {
     # Let stages, and the sessions that streams clone, share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch may touch hundreds of small date partitions. Write them on all cores, and list many
+    # of their folders in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 _application_folders: dict[str, str] = {}
