@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorlake.runtime import materialize_all
+from tenorlake.runtime import materialize, materialize_all
 
 # A band spans about 2% in value. Doubles cover fewer than 2,200 octaves on each side of zero, so no
 # group has more than about 140,000 bands.
@@ -20,15 +20,12 @@ _OCTAVES_BELOW_ONE = 1_100
 def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``rank``, one more than the number of lower values in the group, and ``group_size``.
 
-    Values must be finite.
+    Values must be finite. Only distinct values are sorted, and their ranks are stored, so the join
+    can split a value that many rows share.
     """
-    banded = rows.withColumn("_band", _band(value))
-    in_band = Window.partitionBy(*group, "_band").orderBy(value)
-    return (
-        banded.join(_band_offsets(banded, group, F.count("*")), [*group, "_band"])
-        .withColumn("rank", F.col("_below") + F.rank().over(in_band))
-        .drop("_band", "_band_size", "_below")
-    )
+    ranks = _value_places(rows, group, value).withColumn("rank", F.col("_lower") + 1)
+    stored = materialize(ranks.select(*group, value, "group_size", "rank"))
+    return rows.join(stored, [*group, value])
 
 
 def with_mean_rank(rows: DataFrame, group: Sequence[str], *values: str) -> DataFrame:
@@ -38,11 +35,8 @@ def with_mean_rank(rows: DataFrame, group: Sequence[str], *values: str) -> DataF
     """
 
     def ranks_of(value: str) -> DataFrame:
-        counts = rows.groupBy(*group, value).count().withColumn("_band", _band(value))
-        in_band = Window.partitionBy(*group, "_band").orderBy(value)
-        rank = F.col("_below") + F.sum("count").over(in_band) - (F.col("count") - 1) / 2
-        banded = counts.join(_band_offsets(counts, group, F.sum("count")), [*group, "_band"])
-        return banded.select(*group, value, rank.alias(f"{value}_rank"))
+        rank = F.col("_lower") + (F.col("count") + 1) / 2
+        return _value_places(rows, group, value).select(*group, value, rank.alias(f"{value}_rank"))
 
     ranked = rows
     for value, ranks in zip(values, materialize_all(*map(ranks_of, values))):
@@ -66,6 +60,15 @@ def exact_median(counts: DataFrame, group: Sequence[str], value: str, count: str
     return candidates.groupBy(*group).agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
 
 
+def _value_places(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value's ``count``, the number of ``_lower`` ones, and the ``group_size``."""
+    counts = rows.groupBy(*group, value).count().withColumn("_band", _band(value))
+    in_band = Window.partitionBy(*group, "_band").orderBy(value)
+    lower = F.col("_below") + F.sum("count").over(in_band) - F.col("count")
+    banded = counts.join(_band_offsets(counts, group, F.sum("count")), [*group, "_band"])
+    return banded.withColumn("_lower", lower)
+
+
 def _band(value: str) -> Column:
     """A whole number that never decreases as the value grows."""
     magnitude = f"floor((log2(abs({value})) + {_OCTAVES_BELOW_ONE}) * {BANDS_PER_OCTAVE})"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tenorlake.models.bad_quotes import quote_features
 from tenorlake.operators import graph
+from tenorlake.operators.ranking import with_rank
 from tenorlake.portfolio import parity
 from tenorlake.portfolio.batches import with_width
 from tenorlake.portfolio.positions import mark_to_market
@@ -52,8 +53,12 @@ def links_of_a_hub(rows: DataFrame) -> DataFrame:
     return graph._large_star(links, graph._neighbourhoods(links))
 
 
+def tied_ranks(rows: DataFrame) -> DataFrame:
+    return with_rank(rows, ["start_dt"], "book_id")
+
+
 @pytest.mark.parametrize(
-    "job", [valuation, with_width, book_weights, links_of_a_hub, quote_features]
+    "job", [valuation, with_width, book_weights, links_of_a_hub, quote_features, tied_ranks]
 )
 def test_the_hot_key_is_split(rows, job, capsys):
     result = job(rows)
