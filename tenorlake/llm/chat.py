@@ -37,8 +37,8 @@ def chat_segments(
 ) -> DataFrame:
     """The opening, escaped text and closing of each row of ``conv_id, turn, role, text``.
 
-    Returns ``conv_id, slice, turn_no, role, fault, segment_no, text, loss``; ``turn_no`` counts
-    from 0. ``fault`` is null, or why the machine refuses the turn: ``unknown_role``,
+    Returns ``conv_id, slice, turn_no, is_last, role, fault, segment_no, text, loss``; ``turn_no``
+    counts from 0. ``fault`` is null, or why the machine refuses the turn: ``unknown_role``,
     ``out_of_order`` or, for a last turn that leaves it in no final state, ``unfinished``. Faulty
     turns are formatted like others, so that the caller decides what to drop.
 
@@ -74,25 +74,26 @@ def chat_segments(
         *(F.lit(1), _escaped(F.col("text"), template), loss),
         *(F.lit(2), closing, loss & template.loss_on_closing),
     )
-    turn = ("conv_id", "slice", "turn_no", "role", fault.alias("fault"))
+    turn = ("conv_id", "slice", "turn_no", "is_last", "role", fault.alias("fault"))
     return steps.select(*turn, segments.alias("segment_no", "text", "loss"))
 
 
 def render_chats(segments: DataFrame, part_turns: int = 1024) -> DataFrame:
-    """Join segments into rows of ``conv_id, first_turn, text, mask, fault``.
+    """Join segments into rows of ``conv_id, first_turn, text, mask, fault, is_whole``.
 
-    A conversation is one row, unless it spans several slices or ``part_turns``; its rows then
+    A conversation is one whole row, unless it spans several slices or ``part_turns``; its rows then
     follow each other by ``first_turn``. ``mask`` lists the ``chars`` and ``loss`` of each segment
     of ``text``, and ``fault`` is the row's first.
     """
     ordered = "sort_array(collect_list(struct(turn_no, segment_no, text, loss, fault))) AS segments"
     parts = segments.groupBy("conv_id", "slice", F.expr(f"turn_no DIV {part_turns}"))
-    return parts.agg(F.expr(ordered)).selectExpr(
+    return parts.agg(F.expr(ordered), F.expr("bool_or(is_last) AS ends")).selectExpr(
         "conv_id",
         "segments[0].turn_no AS first_turn",
         "array_join(segments.text, '') AS text",
         "transform(segments, one -> struct(length(one.text) AS chars, one.loss)) AS mask",
         "get(array_compact(segments.fault), 0) AS fault",
+        "segments[0].turn_no = 0 AND ends AS is_whole",
     )
 
 
@@ -100,18 +101,31 @@ def digest_chats(rendered: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE
     """Read rendered conversations back, to prove what a trainer would see and learn from.
 
     ``turns_sha256`` covers the role and text of each turn, each followed by a line feed, as parsed
-    from the markers. ``loss_sha256`` covers the unescaped text under the mask. A digest cannot be
-    split, so the rows of a conversation stream through one task, one at a time.
+    from the markers. ``loss_sha256`` covers the unescaped text under the mask. A whole conversation
+    is read where it lies, and only its digest is shuffled. A digest cannot be split, so the rows of
+    a longer one stream through one task, one at a time.
     """
 
+    @F.arrow_udf(from_arrow_schema(_DIGESTS))
+    def digest_whole(chats: pa.Array) -> pa.Array:
+        digests = [_digest([chat], template) if chat else None for chat in chats.to_pylist()]
+        return pa.array(digests, pa.struct(_DIGESTS))
+
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         conversations = itertools.groupby(rows, lambda row: row["conv_id"])
-        digests = ({"conv_id": key, **_digest(parts, template)} for key, parts in conversations)
+        digests = (_finish_digest(own, template) for _, own in conversations)
         for some in itertools.batched(digests, 4096):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
-    in_order = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    chat, is_whole = F.struct("conv_id", "text", "mask", "fault"), F.col("is_whole")
+    begun = rendered.select(
+        "conv_id",
+        "first_turn",
+        digest_whole(F.when(is_whole, chat)).alias("digest"),
+        F.when(~is_whole, chat).alias("part"),
+    )
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
@@ -152,6 +166,13 @@ def _escaped(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
+def _finish_digest(rows: Iterator[dict], template: ChatTemplate) -> dict:
+    """The digest that a conversation's only row brings along, or else that of all its parts."""
+    first = next(rows)
+    parts = (row["part"] for row in itertools.chain([first], rows))
+    return first["digest"] or _digest(parts, template)
+
+
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     all_turns, trained = hashlib.sha256(), hashlib.sha256()
     n_turns, loss_chars, formatted_chars, fault = 0, 0, 0, None
@@ -168,6 +189,7 @@ def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
         formatted_chars += len(part["text"])
         fault = fault or part["fault"]
     return {
+        "conv_id": part["conv_id"],
         "n_turns": n_turns,
         "turns_sha256": all_turns.hexdigest(),
         "loss_chars": loss_chars,

@@ -91,3 +91,13 @@ def test_ambiguous_templates_are_refused(change):
 
 def test_an_empty_table(spark):
     assert digest_chats(render_chats(chat_segments(table(spark, TURNS, [])))).collect() == []
+
+
+def test_whole_and_split_conversations_are_read_back_alike(spark):
+    roles = ["user", "assistant"] * 3
+    rows = [(size, at, roles[at], FORGERIES[at]) for size in range(1, 7) for at in range(size)]
+    segments = chat_segments(table(spark, TURNS, rows))
+    whole, mixed = render_chats(segments), render_chats(segments, part_turns=3)
+    assert all(row.is_whole for row in whole.collect())
+    assert sorted(row.conv_id for row in mixed.collect() if row.is_whole) == [1, 2, 3]
+    assert sorted(digest_chats(mixed).collect()) == sorted(digest_chats(whole).collect())
