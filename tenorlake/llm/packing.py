@@ -30,6 +30,8 @@ PIECE_SCHEMA = (
 )
 # Sequence and step ids are the pool's number times this, plus a count within the pool.
 IDS_PER_POOL = 1 << 32
+# No task packs more pools than this, however few shuffle partitions the session has.
+POOLS_PER_TASK = 8
 
 
 class Piece(NamedTuple):
@@ -66,20 +68,29 @@ def pack_documents(
         raise ValueError("contexts must be positive and divide the longest one")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    pools = math.ceil(total_bytes / pool_bytes)
     encoded = texts.withColumn("row_hash", F.xxhash64("doc_id", "text")).mapInArrow(
         functools.partial(_encode_rows, encoder),
         "doc_id long, row_hash long, copy long, ids binary",
     )
     draw = F.xxhash64(F.lit(seed), "row_hash", "copy", "start")
     chunks = _route(encoded, contexts, encoder.id_type.itemsize).withColumns(
-        {"draw": draw, "pool": F.pmod(draw, F.lit(math.ceil(total_bytes / pool_bytes)))}
+        {"draw": draw, "pool": F.pmod(draw, F.lit(pools))}
     )
     id_type = encoder.id_type
 
     def pack(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_pool(pa.Table.from_batches(pool), contexts, ranks, id_type)
 
-    return chunks.drop("row_hash", "copy").groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
+    dealt = _deal_pools(chunks.drop("row_hash", "copy"), pools)
+    return dealt.groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
+
+
+def _deal_pools(chunks: DataFrame, pools: int) -> DataFrame:
+    """Give pools to tasks in turn. A hash would leave some tasks idle and give others several."""
+    shuffle_tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, math.ceil(pools / POOLS_PER_TASK))
+    return chunks.withColumn("pool", F.col("pool").cast("int")).repartitionById(tasks, "pool")
 
 
 def _encode_rows(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator:

@@ -6,9 +6,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tenorlake.llm.arrays import SLICE_BYTES
-from tenorlake.llm.packing import IDS_PER_POOL, Piece, balance_steps, pack_documents, pack_tiers
+from tenorlake.llm.packing import (
+    IDS_PER_POOL,
+    POOLS_PER_TASK,
+    Piece,
+    balance_steps,
+    pack_documents,
+    pack_tiers,
+)
 from tenorlake.llm.queries import packed_documents
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, TEXTS, prose, stored_rows, table
@@ -141,3 +149,13 @@ def test_a_pool_of_several_batches_comes_back_whole(spark, encoder, byte_tokeniz
     assert pieces["sequence_id"].max() < IDS_PER_POOL
     joined = [b"".join(own["ids"]) for _, own in pieces.groupby("doc_id")]
     assert joined == [ids.tobytes()] * count
+
+
+def test_one_shuffle_deals_the_pools_evenly_over_enough_tasks(spark, encoder, capsys):
+    docs = table(spark, TEXTS, [(doc_id, "some text") for doc_id in range(600 * POOLS_PER_TASK)])
+    pieces = pack_documents(docs, encoder, pool_bytes=1_000)
+    pieces.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    placed = pieces.select(F.spark_partition_id(), F.expr(f"sequence_id DIV {IDS_PER_POOL}"))
+    pools_by_task = Counter(task for task, _ in set(placed.collect()))
+    assert pools_by_task == dict.fromkeys(range(6), POOLS_PER_TASK)
