@@ -20,7 +20,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     ``n_links`` counts the other vectors found at the threshold cosine or above. The smallest id
     reachable through links is the ``component_id``, and that vector is ``kept``. Identical vectors
     enter the graph once. Where even the longest list is saturated, the links of that component are
-    counted exactly, so the list length caps nothing.
+    counted exactly, so the list length caps nothing. ``audited_recall`` is null if not measured.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Rows without an id are left out, and rows that
@@ -51,7 +51,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
         "n_links",
         F.col("component").alias("component_id"),
         F.expr("id = component").alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 

@@ -1,6 +1,7 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011), audited for recall.
 
-The graph starts from the leaves of random projection trees. Each pass then joins neighbours of
+The graph starts from the leaves of random projection trees, enough of them that a pair at the
+threshold shares a leaf with the wanted probability at any depth. Each pass then joins neighbours of
 neighbours: every vector goes to a few pivots from its own list, and all that meet at a pivot are
 compared. A list that is saturated, holding nothing but links, doubles in length. When a pass adds
 no more links, a sample is searched by brute force, and new trees are grown if recall falls short.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.llm.arrays import list_array
 from tenorlake.llm.cosines import by_dimension, linked_pairs, nearest_in_cell
+from tenorlake.llm.linkage import with_components
 from tenorlake.runtime import materialize, spread
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,10 @@ _LISTS = "id long, neighbours array<struct<id:long, cosine:double, copies:long>>
 # Small neighbourhoods are compared several at a time, in cells of about this many vectors.
 _JOIN_CELL = 128
 _MIN_TREE_DEPTH = 3
+_MIN_TREES = 8
+# A growing audit sample is broadcast in slices of up to about this many vectors.
+_AUDIT_SLICE = 8192
+_SOUGHT_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
@@ -36,15 +42,18 @@ class Descent:
     """Vectors link at a cosine of ``threshold`` or more.
 
     Lists start at ``neighbours`` and grow to ``max_neighbours``. A forest has ``trees`` with leaves
-    of about ``leaf_size``. A pass samples ``pivots`` per list, and is the last if it adds no more
-    than the share ``min_gain`` of links. The audit searches for about ``audit_vectors``, which are
-    broadcast, and asks for up to ``max_forests`` until it measures ``recall``.
+    of about ``leaf_size``; by default as many as ``recall`` takes at their depth. A pass samples
+    ``pivots`` per list, and is the last if it adds no more than the share ``min_gain`` of links.
+
+    The audit starts from about ``audit_vectors`` and takes more, if need be all, until
+    ``audit_linked`` of them have links that do not saturate a list. It asks for up to
+    ``max_forests`` until it measures ``recall``.
     """
 
     threshold: float = 0.9
     neighbours: int = 8
     max_neighbours: int = 128
-    trees: int = 8
+    trees: int | None = None
     leaf_size: int = 2048
     pivots: int = 4
     min_gain: float = 0.001
@@ -52,32 +61,45 @@ class Descent:
     recall: float = 0.99
     max_forests: int = 16
     seed: int = 0
+    audit_linked: int = 300
 
     @property
     def list_sizes(self) -> list[int]:
         doubled = (self.neighbours << step for step in range(self.max_neighbours.bit_length()))
         return [*(size for size in doubled if size < self.max_neighbours), self.max_neighbours]
 
+    def trees_at(self, depth: int) -> int:
+        """The size of a forest. A random plane parts two vectors with the chance angle / pi."""
+        if self.trees is not None:
+            return self.trees
+        together = (1 - math.acos(np.clip(self.threshold, 0, 1)) / math.pi) ** depth
+        allowed, parted = (max(1 - chance, math.ulp(1)) for chance in (self.recall, together))
+        return max(math.ceil(math.log(allowed, parted)), _MIN_TREES)
+
 
-def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The graph of a stored table of ``id, copies, vector``, and its audited recall.
 
     A row has the ``id``, its ``neighbours`` from the nearest on, how many of them are ``links``,
     and ``roots``: ids that it reaches through links, including any that no list had room for.
+    The recall is ``None`` if the audit had nothing to measure it on.
     """
     total = points.count()
-    true_links = _brute_force_sample(points, total, descent)
+    true_links, exhaustive = _brute_force_sample(points, total, descent)
     graph = None
     for forest in range(descent.max_forests):
-        graph = _refine(graph, _leaves(points, total, forest, descent), points, descent)
+        graph = _search_leaves(graph, _leaves(points, total, forest, descent), points, descent)
         links = _count_links(graph)
         for step in itertools.count():
             cells = _neighbourhoods(graph, total, (descent.seed, forest, step), descent.pivots)
-            graph = _refine(graph, cells, points, descent)
+            graph = _refine(graph, _deal(cells, _crowded(cells, descent)), points, descent)
             known, links = links, _count_links(graph)
             if links - known <= descent.min_gain * links:
                 break
-        recall = _audit(graph, true_links, descent)
+        recall = _audit(graph, true_links, exhaustive, descent)
+        if recall is None:
+            log.warning("recall is not measured: the sample has no link outside saturated lists")
+            return graph, None
         log.info("forest %d: %d links, audited recall %.4f", forest, links // 2, recall)
         if recall >= descent.recall:
             return graph, recall
@@ -88,13 +110,14 @@ def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, flo
 def _leaves(points: DataFrame, total: int, forest: int, descent: Descent) -> DataFrame:
     """``id, cell`` for each tree, whose levels each cut the space along one random plane."""
     depth = max(math.ceil(math.log2(max(total, 1) / descent.leaf_size)), _MIN_TREE_DEPTH)
+    trees = descent.trees_at(depth)
 
     @F.arrow_udf("array<long>")
     def leaf_numbers(vectors: pa.Array) -> pa.Array:
-        numbers = np.zeros((len(vectors), descent.trees), np.int64)
+        numbers = np.zeros((len(vectors), trees), np.int64)
         for rows, matrix in by_dimension(vectors):
             random = np.random.default_rng([descent.seed, forest])
-            sides = matrix @ random.standard_normal((matrix.shape[1], descent.trees * depth)) > 0
+            sides = matrix @ random.standard_normal((matrix.shape[1], trees * depth)) > 0
             numbers[rows] = sides.reshape(len(rows), -1, depth) @ (1 << np.arange(depth))
         return list_array(numbers)
 
@@ -114,16 +137,63 @@ def _neighbourhoods(graph: DataFrame, total: int, draw: tuple[int, ...], pivots:
     return picked.select("id", F.pmod("pivot", F.lit(cells)).alias("cell"))
 
 
+def _search_leaves(
+    graph: DataFrame | None, leaves: DataFrame, points: DataFrame, descent: Descent
+) -> DataFrame:
+    """Compare the vectors that share a leaf, however crowded it is."""
+    crowded = _crowded(leaves, descent)
+    graph = _refine(graph, _deal(leaves, crowded), points, descent)
+    if crowded.isEmpty():
+        return graph
+    tiles = _tiles(leaves.join(crowded, "cell", "left_semi"), graph, descent)
+    return _refine(graph, tiles, points, descent)
+
+
+def _crowded(cells: DataFrame, descent: Descent) -> DataFrame:
+    """``cell, parts`` of the cells that are too large to compare in one piece."""
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / descent.leaf_size).alias("parts"))
+    return materialize(sizes.where("parts > 2"))
+
+
+def _deal(cells: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``id, cell`` with each crowded cell dealt into parts, differently each time."""
+    part = F.pmod(F.xxhash64("cell", "id"), F.coalesce("parts", F.lit(1)))
+    return cells.join(crowded, "cell", "left").select("id", F.xxhash64("cell", part).alias("cell"))
+
+
+def _tiles(leaves: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """``id, cell`` with a cell for every two blocks of a leaf.
+
+    The core of a leaf is its largest group of saturated vectors that are connected already. Two of
+    its blocks need not meet, as that could neither add a link to a list nor join two components.
+    """
+    linked = with_components(graph.where("links > 0").select("id", "links", "roots"))
+    saturated = linked.where(F.col("links") >= descent.max_neighbours).select("id", "component")
+    members = materialize(leaves.join(saturated, "id", "left"))
+    cores = materialize(members.groupBy("cell").agg(F.mode("component", True).alias("core")))
+    in_core = F.expr("nvl(component = core, false)")
+    marked = members.join(cores, "cell").withColumn("in_core", in_core)
+    sizes = marked.groupBy("cell").agg(
+        F.ceil(F.count_if(~in_core) / descent.leaf_size).alias("rim_blocks"),
+        F.ceil(F.count_if(in_core) / descent.leaf_size).alias("core_blocks"),
+    )
+    lot = "pmod(xxhash64(id, cell), if(in_core, core_blocks, rim_blocks))"
+    paired = marked.join(materialize(sizes.where("rim_blocks > 0")), "cell").selectExpr(
+        "id",
+        "cell",
+        f"if(in_core, rim_blocks, 0) + {lot} AS block",
+        "explode(sequence(0L, rim_blocks + if(in_core, 0, core_blocks) - 1)) AS other",
+    )
+    tile = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
+    return paired.where("block != other").select("id", tile.alias("cell"))
+
+
 def _refine(
     graph: DataFrame | None, cells: DataFrame, points: DataFrame, descent: Descent
 ) -> DataFrame:
     """Compare the vectors of each cell, and merge what they find into their lists."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / descent.leaf_size).alias("parts"))
-    # A crowded cell is dealt into parts, differently each time; later passes connect them.
-    part = F.pmod(F.xxhash64("cell", "id"), F.coalesce("parts", F.lit(1)))
-    dealt = cells.join(materialize(sizes.where("parts > 2")), "cell", "left").join(points, "id")
-    cell = F.xxhash64("cell", part, F.size("vector"))
-    members = dealt.select(cell.alias("cell"), *points.columns)
+    cell = F.xxhash64("cell", F.size("vector"))
+    members = cells.join(points, "id").select(cell.alias("cell"), *points.columns)
     threshold, list_sizes = descent.threshold, descent.list_sizes
     found = (
         spread(members, "cell")
@@ -137,7 +207,7 @@ def _refine(
 def _merge_lists(lists: DataFrame, descent: Descent) -> DataFrame:
     """One list per id, of the first size that its links do not saturate.
 
-    An id arrives with one list per tree or pivot, so what is collected here is bounded.
+    An id arrives with one list per tree, pivot or tile, each of bounded length.
     """
     gathered = lists.groupBy("id").agg(
         F.expr("sort_array(flatten(collect_list(neighbours))) AS met"),
@@ -161,17 +231,36 @@ def _count_links(graph: DataFrame) -> int:
     return graph.agg(F.sum("links")).first()[0] or 0
 
 
-def _brute_force_sample(points: DataFrame, total: int, descent: Descent) -> DataFrame:
-    """``id, true_links`` of those in a seeded sample that have links, searched among all points."""
+def _brute_force_sample(points: DataFrame, total: int, descent: Descent) -> tuple[DataFrame, bool]:
+    """``id, true_links`` of those in a seeded sample that have links, and whether it took all.
+
+    The rarer links are, the larger the sample grows, so that there is something to measure.
+    """
     lot = F.pmod(F.xxhash64(F.lit(descent.seed), "id"), F.lit(max(total, 1)))
-    sample = points.where(lot < descent.audit_vectors).select("id", "vector").toArrow()
+    found, first, end = None, 0, max(descent.audit_vectors, 1)
+    while True:
+        found = _add_true_links(found, points.where(lot.between(first, end - 1)), points, descent)
+        unsaturated = found.where(F.col("true_links") < descent.max_neighbours)
+        if end >= total or unsaturated.count() >= descent.audit_linked:
+            return found, end >= total
+        first, end = end, end + min(end, _AUDIT_SLICE)
+
+
+def _add_true_links(
+    known: DataFrame | None, sampled: DataFrame, points: DataFrame, descent: Descent
+) -> DataFrame:
+    """``known`` and the ``id, true_links`` of the linked ``sampled``, searched among all points."""
+    sample = sampled.select("id", "vector").toArrow()
     ids = sample["id"].to_numpy()
     sought = by_dimension(sample["vector"])
     queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in sought}
     shared = points.sparkSession.sparkContext.broadcast(queries)
     search = functools.partial(_search_all, shared, descent.threshold)
     counts = points.select("id", "vector").mapInArrow(search, "id long, links long")
-    return materialize(counts.groupBy("id").agg(F.sum("links").alias("true_links")))
+    found = counts.groupBy("id").agg(F.sum("links").alias("true_links"))
+    stored = materialize(found if known is None else found.unionByName(known))
+    shared.destroy()
+    return stored
 
 
 def _search_all(
@@ -181,13 +270,38 @@ def _search_all(
         for rows, matrix in by_dimension(batch["vector"]):
             if matrix.shape[1] in queries.value:
                 ids, sought = queries.value[matrix.shape[1]]
-                is_other = batch["id"].to_numpy()[rows, None] != ids
-                links = (linked_pairs(matrix, sought, threshold) & is_other).sum(axis=0)
-                yield pa.record_batch({"id": ids, "links": links}).filter(links > 0)
+                own = batch["id"].to_numpy()[rows]
+                for near in _may_link(sought, matrix, threshold):
+                    is_other = ids[near, None] != own
+                    links = (linked_pairs(sought[near], matrix, threshold) & is_other).sum(axis=1)
+                    yield pa.record_batch({"id": ids[near], "links": links}).filter(links > 0)
+
+
+def _may_link(sought: np.ndarray, matrix: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Some row numbers of ``sought`` at a time, less those that single precision can rule out."""
+    left, right = (
+        (side / np.linalg.norm(side, axis=1, keepdims=True)).astype(np.float32)
+        for side in (sought, matrix)
+    )
+    rounding = (matrix.shape[1] + 2) * np.finfo(np.float32).eps
+    for first in range(0, len(left), _SOUGHT_PER_PRODUCT):
+        nearest = (left[first : first + _SOUGHT_PER_PRODUCT] @ right.T).max(axis=1)
+        if len(near := np.flatnonzero(nearest >= threshold - rounding)):
+            yield first + near
+
 
+def _audit(
+    graph: DataFrame, true_links: DataFrame, exhaustive: bool, descent: Descent
+) -> float | None:
+    """The mean share that a sampled vector's list has of the links that it could hold.
 
-def _audit(graph: DataFrame, true_links: DataFrame, descent: Descent) -> float:
-    """The mean share that a sampled vector's list has of the links that it could hold."""
+    Saturated lists fill easily and would hide what the others miss, so the two kinds are averaged
+    apart and the lower counts. If all vectors were searched and none has a link, none was missed.
+    """
     share = F.col("links") / F.least("true_links", F.lit(descent.max_neighbours))
-    recall = graph.join(true_links, "id").agg(F.avg(share)).first()[0]
-    return 1.0 if recall is None else recall
+    saturated = F.col("true_links") >= descent.max_neighbours
+    means = graph.join(true_links, "id").groupBy(saturated).agg(F.avg(share))
+    by_saturation = dict(means.collect())
+    if exhaustive or False in by_saturation:
+        return min(by_saturation.values(), default=1.0)
+    return None

@@ -4,6 +4,7 @@ import math
 import numpy as np
 import pytest
 
+from tenorlake.llm import nn_descent
 from tenorlake.llm.embedding_dedup import find_similar_vectors
 from tenorlake.llm.nn_descent import Descent, neighbour_graph
 from tenorlake.llm.queries import similar_embeddings
@@ -33,6 +34,13 @@ def clusters(rng: np.random.Generator, sizes: list[int], noise: float) -> list[l
     return (centres + noise * rng.standard_normal(centres.shape)).tolist()
 
 
+def pairs_at(rng: np.random.Generator, cosine: float, count: int) -> list[list[float]]:
+    """Vectors of which each even one has the given cosine with the next."""
+    planes, _ = np.linalg.qr(rng.standard_normal((count, 64, 2)))
+    pairs = planes @ [[1, cosine], [0, math.sqrt(1 - cosine**2)]]
+    return pairs.transpose(0, 2, 1).reshape(-1, 64).tolist()
+
+
 def points_of(spark, vectors: dict[int, list]):
     rows = table(spark, EMBEDDINGS, vectors.items())
     return materialize(rows.selectExpr("vec_id AS id", "1L AS copies", "embedding AS vector"))
@@ -81,6 +89,44 @@ def test_the_audit_asks_for_more_trees_and_reports_a_shortfall(spark, caplog):
     assert audited == pytest.approx(found / len(true_links(vectors)))
 
 
+@pytest.mark.parametrize("total", [5_000_000, 20_000_000, 1_000_000_000])
+def test_pairs_at_the_threshold_share_a_leaf_in_the_trees_of_a_large_table(spark, total):
+    points = points_of(spark, dict(enumerate(pairs_at(np.random.default_rng(3), 0.9, 1_000))))
+    leaves = nn_descent._leaves(points, total, 0, Descent()).selectExpr("id DIV 2 AS pair", "cell")
+    met = leaves.groupBy("pair", "cell").count().where("count = 2").select("pair").distinct()
+    assert met.count() >= 980
+
+
+def test_the_audit_grows_until_it_sees_rare_links_beside_a_saturated_group(spark):
+    rng = np.random.default_rng(4)
+    found = [*pairs_at(rng, 0.9 + 1e-12, 10), *pairs_at(rng, 0.9 - 1e-12, 500)]
+    vectors = dict(enumerate([*found, *clusters(rng, [500], 0.01)]))
+    lists = {"neighbours": 1, "max_neighbours": 2, "pivots": 1, "min_gain": 1}
+    descent = Descent(**lists, trees=1, leaf_size=16, audit_vectors=16, max_forests=1)
+    graph, audited = neighbour_graph(points_of(spark, vectors), descent)
+    share = graph.where("id < 20 AND links > 0").count() / 20
+    assert share < 1 and audited == pytest.approx(share)
+
+
+def test_a_sample_without_links_reports_no_recall(spark):
+    rows = table(spark, EMBEDDINGS, enumerate(pairs_at(np.random.default_rng(5), 0.5, 50)))
+    result = find_similar_vectors(rows, Descent(audit_vectors=8, audit_linked=0))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert {row.audited_recall for row in result.collect()} == {None}
+
+
+def test_no_link_is_lost_in_a_crowded_leaf(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    groups = rng.standard_normal((2, 64)).repeat([150, 60], axis=0)
+    groups += 0.25 * rng.standard_normal(groups.shape)
+    vectors = dict(enumerate([*pairs_at(rng, 0.901, 300), *groups.tolist()]))
+    monkeypatch.setattr(nn_descent, "_leaves", lambda rows, *_: rows.selectExpr("id", "0L AS cell"))
+    lists = {"neighbours": 1, "max_neighbours": 4, "pivots": 1, "min_gain": 1}
+    descent = Descent(**lists, leaf_size=64, max_forests=1)
+    result = find_similar_vectors(table(spark, EMBEDDINGS, vectors.items()), descent)
+    assert summary_of(result) == link_summary(vectors, true_links(vectors))
+
+
 def test_an_empty_table(spark):
     assert find_similar_vectors(table(spark, EMBEDDINGS, [])).collect() == []
 
