@@ -41,7 +41,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ARTICLE_PRIOR = 4
 # Shorter text after a headline is taken for a byline or a date, and not for the article's start.
 _LEAD_CHARS = 60
-# A further part of the article has at least this share of the main part's text.
+# A loose line in the body is a notice unless it has at least this share of the main part's text.
 _PART_SHARE = 0.2
 # A group of links that make up more than this share of its text is a menu wherever it stands.
 _MENU_SHARE = 2 / 3
@@ -83,8 +83,7 @@ def main_text(html: str) -> str:
     furniture = _furniture(nodes, in_article)
     weights = weigh(nodes, furniture)
     content = _subtrees(nodes, _content_roots(nodes, weights, furniture, in_article))
-    menus = _subtrees(nodes, {node for node in content if _is_menu(node, weights[node])})
-    wanted = content - furniture - menus
+    wanted = content - furniture - _menus(nodes, content - furniture, weights)
     return "\n\n".join(node.text for node in nodes if node.text and node in wanted)
 
 
@@ -150,7 +149,7 @@ def _content_roots(
             if _is_title(other, parent) and level <= 1 and not passed and not weight.links:
                 roots.add(other)
             elif other is not node and weight.density >= threshold:
-                is_part = other.tag == "section" or weight.chars >= part_chars
+                is_part = not _is_loose_line(other) or weight.chars >= part_chars
                 is_prose = among_prose and other.tag in _PROSE_TAGS
                 if is_prose or (is_part and _built_alike(node, other, weights)):
                     roots.add(other)
@@ -180,6 +179,12 @@ def _is_title(node: Node, parent: Node) -> bool:
     return node.tag in HEADINGS or (begins_with_headline and parent.parent is not None)
 
 
+def _is_loose_line(node: Node) -> bool:
+    """One run of text in an unlabelled box in the body, which has no build to be known by."""
+    is_bare = [child.tag for child in node.children] == [TEXT] and not _label_words(node)
+    return is_bare and node.tag == "div" and node.parent.parent is None
+
+
 def _built_alike(one: Node, other: Node, weights: dict[Node, Weight]) -> bool:
     """Whether the same elements lead to most of the text in both, as in parts of one article."""
     while one.tag == other.tag and one.tag not in _PROSE_TAGS:
@@ -226,6 +231,17 @@ def _declares_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
 
 
+def _menus(nodes: list[Node], content: set[Node], weights: dict[Node, Weight]) -> set[Node]:
+    """The groups of links in the content. What holds prose is none, however many links it has."""
+    with_prose = set()
+    for node in filter(content.__contains__, reversed(nodes)):
+        has_words = any(map(str.isalnum, node.text))
+        if node in with_prose or (has_words and node.link_chars <= _MENU_SHARE * len(node.text)):
+            with_prose.update((node, node.parent))
+    groups = {node for node in content - with_prose if _is_menu(node, weights[node])}
+    return _subtrees(nodes, groups)
+
+
 def _is_menu(node: Node, weight: Weight) -> bool:
     """Mostly links. One link alone may still be a line of the article or a cell of its table."""
     is_line = node.tag in _PROSE_TAGS or node.tag in _ITEM_TAGS or node.tag in ("td", "th")

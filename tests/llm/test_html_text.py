@@ -77,6 +77,20 @@ def test_density_alone_finds_an_article_without_a_headline():
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("box", ["<article>{}", "<article><div>{}</div>", "<div>{}</div>"])
+def test_a_long_list_of_links_does_not_take_the_prose_beside_it(box):
+    page = box.format(f"{H1}<p>{BLOCKS[0]}</p>{LINKS * 8}")
+    assert main_text(page) == f"{TITLE}\n\n{BLOCKS[0]}"
+
+
+@pytest.mark.parametrize("box", ["{}", "<div>{}</div>"])
+@pytest.mark.parametrize("start", ["<div>", '<div class="t">'])
+def test_a_short_closing_part_after_an_advert_is_kept(box, start):
+    closing = prose(random.Random(12), 20)
+    parts = f'{start}{H1}{BODY}</div><div class="ad">{NOTICE}</div>{start}<p>{closing}</p></div>'
+    assert main_text(f"<div>{LINKS}</div>{box.format(parts)}") == f"{ARTICLE}\n\n{closing}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
