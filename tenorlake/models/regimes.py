@@ -4,17 +4,25 @@ Spark reduces the return panel to one turbulence figure per date. A two-state hi
 then fitted to that series, which is as long as the calendar whatever the size of the panel. Two
 states can be fitted to anything, so they stand only if they are clearly apart and explain the
 series better than a market without regimes does.
+
+The series stays in Spark, in blocks of dates. In each step of the fit a block reports its transfer
+matrix and its statistics for every state that it may be entered from and left in. Chaining these
+few numbers gives exactly the forward-backward pass over the whole series.
 """
 
+import functools
 import logging
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import MIN_VOLATILITY
+from tenorlake.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +39,13 @@ _MIN_STRESS_RATIO = 1.15
 _MIN_TURBULENCE = 0.05
 _MIN_SPREAD = 0.05
 
+_BLOCK_DAYS = 512
+_SUMMARY = "block long, transfer array<double>, statistics array<double>, change double"
+_LABELS = (
+    "asof_dt date, currencies long, turbulence double, "
+    "live_probability double, stress_probability double, gain double"
+)
+
 
 def daily_turbulence(returns: DataFrame) -> DataFrame:
     """Per date, the mean absolute spot move in units of each currency's own median move.
@@ -53,78 +68,203 @@ def label_regimes(returns: DataFrame, max_steps: int = 2_000) -> DataFrame:
     evidence of two regimes every date is calm. ``converged`` is false, and a warning is logged, if
     the fit was still moving after ``max_steps``.
     """
-    dates = daily_turbulence(returns).toArrow().sort_by("asof_dt")
-    levels = np.log(np.maximum(dates["turbulence"].to_numpy(), _MIN_TURBULENCE))
-    live, hindsight, converged = _stress_probabilities(levels, max_steps)
+    dates = materialize(daily_turbulence(returns))
+    labelled, converged = _stress_probabilities(dates, max_steps)
     if not converged:
         log.warning("the regime model has not converged in %d steps", max_steps)
-    if not _stand_apart(levels, hindsight > 0.5):
-        live = hindsight = np.zeros(len(levels))
-    labels = {
-        "live_probability": live,
-        "stress_probability": hindsight,
-        "regime": np.where(hindsight > 0.5, "stressed", "calm"),
-        "converged": np.full(len(levels), converged),
-    }
-    labelled = pa.table(dict(zip(dates.column_names, dates.columns)) | labels)
-    return returns.sparkSession.createDataFrame(labelled)
-
-
-def _stand_apart(levels: np.ndarray, stressed: np.ndarray) -> bool:
-    high, low = (levels[side & ~np.isnan(levels)] for side in (stressed, ~stressed))
-    if not (len(high) and len(low)):
-        return False
-    return np.median(high) - np.median(low) >= math.log(_MIN_STRESS_RATIO)
-
-
-def _stress_probabilities(
-    levels: np.ndarray, max_steps: int
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Baum-Welch for two Gaussian states; a NaN level is a date that favours neither.
-
-    The states share one variance, so a more turbulent day is always more likely to be stressed.
+    probabilities = ("live_probability", "stress_probability")
+    if labelled is None or not _two_regimes(labelled):
+        labelled = dates.withColumns(dict.fromkeys(probabilities, F.lit(0.0)))
+    return labelled.select(
+        *dates.columns,
+        *probabilities,
+        F.expr("if(stress_probability > 0.5, 'stressed', 'calm') AS regime"),
+        F.lit(converged).alias("converged"),
+    )
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The states share one variance, so a more turbulent day is always more likely stressed."""
+
+    means: np.ndarray
+    variance: float
+    moves: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """A model, and for each block the ``edges``: what the dates before and after it say.
+
+    ``totals`` has a row per state with its expected dates, dates with a level, sum of levels, sum
+    of their squares, and moves to either state.
     """
-    seen, calm = ~np.isnan(levels), np.zeros(len(levels))
-    if seen.any():
-        levels = np.clip(levels, *np.quantile(levels[seen], [_TAIL_SHARE, 1 - _TAIL_SHARE]))
-    if not seen.any() or np.ptp(levels[seen]) < _MIN_SPREAD:
-        return calm, calm, True
-    variance = max(levels[seen].var(), _MIN_SPREAD**2)
-    means = levels[seen].mean() + np.sqrt(variance) * np.array([-0.5, 1.0])
-    moves = np.array([[0.98, 0.02], [0.05, 0.95]])
-    previous = calm
+
+    model: _Model
+    edges: dict[int, tuple[np.ndarray, np.ndarray]]
+    totals: np.ndarray
+
+
+def _with_level(dates: DataFrame) -> DataFrame:
+    level = F.log(F.greatest("turbulence", F.lit(_MIN_TURBULENCE)))
+    return dates.withColumn("level", F.when(F.col("turbulence").isNotNull(), level))
+
+
+def _two_regimes(labelled: DataFrame) -> bool:
+    """Whether the states are clearly apart, and beat a rival that draws each date's state anew."""
+    seen, gain, gap = (
+        _with_level(labelled)
+        .selectExpr(
+            "count(level)",
+            "sum(gain)",
+            "median(if(stress_probability > 0.5, level, NULL))"
+            " - median(if(stress_probability > 0.5, NULL, level))",
+        )
+        .first()
+    )
+    # The Bayesian information criterion charges half the logarithm of the dates for each of the
+    # second mean and the two chances of switching.
+    return gain > 1.5 * math.log(seen) and gap is not None and gap >= math.log(_MIN_STRESS_RATIO)
+
+
+def _stress_probabilities(dates: DataFrame, max_steps: int) -> tuple[DataFrame | None, bool]:
+    """The labelled dates, or ``None`` if they hardly differ, and whether the fit converged."""
+    series = _with_level(dates)
+    tails = series.agg(F.percentile("level", [_TAIL_SHARE, 1 - _TAIL_SHARE])).first()[0]
+    if tails is None or tails[1] - tails[0] < _MIN_SPREAD:
+        return None, True
+    clipped = F.least(F.greatest("level", F.lit(tails[0])), F.lit(tails[1]))
+    series = series.withColumns(
+        {
+            "level": F.when(F.col("level").isNotNull(), clipped),
+            "block": F.floor(F.nvl(F.unix_date("asof_dt"), F.lit(2**31)) / _BLOCK_DAYS),
+        }
+    )
+    mean, variance, first = series.selectExpr("avg(level)", "var_pop(level)", "min(block)").first()
+    series = series.withColumn("opens", F.col("block") == first)
+    levels = F.expr("sort_array(collect_list(struct(asof_dt, level))).level AS levels")
+    blocks = materialize(series.groupBy("block", "opens").agg(levels))
+    variance = max(variance, _MIN_SPREAD**2)
+    means = mean + math.sqrt(variance) * np.array([-0.5, 1.0])
+    start = _Model(means, variance, np.array([[0.98, 0.02], [0.05, 0.95]]))
+    fit, converged = _baum_welch(blocks, start, max_steps)
+    labelled = series.groupBy("block").applyInArrow(lambda rows: _label_block(rows, fit), _LABELS)
+    return materialize(labelled), converged
+
+
+def _baum_welch(blocks: DataFrame, model: _Model, max_steps: int) -> tuple[_Fit, bool]:
+    """One pass over the blocks per step, which also tells how far the step before it moved."""
+
+    def summaries_of(model: _Model, recent: list[_Fit]) -> list[Row]:
+        summarize = functools.partial(_summarize, model, recent)
+        return sorted(blocks.mapInArrow(summarize, _SUMMARY).collect())
+
+    recent, summaries = [], summaries_of(model, [])
     for _ in range(max_steps):
-        misfit = np.nan_to_num((levels[:, None] - means) ** 2 / (2 * variance))
-        fit = np.exp(misfit.min(axis=1)[:, None] - misfit)
-        live, hindsight, switches, likelihood = _smooth(fit, moves)
-        if converged := bool(np.abs(hindsight[:, 1] - previous).max() < 1e-5):
-            break
-        previous, weights = hindsight[:, 1], hindsight[seen] + 1e-12
-        means = levels[seen] @ weights / weights.sum(axis=0)
-        squares = weights * (levels[seen, None] - means) ** 2
-        variance = max(squares.sum() / seen.sum(), _MIN_SPREAD**2)
-        # The prior counts say that regimes last for weeks, which keeps a short history from
-        # being read as a flicker between two states.
-        switches = switches + np.array([[20.0, 1.0], [1.0, 20.0]])
-        moves = switches / switches.sum(axis=1, keepdims=True)
-    # The rival draws each date's state anew. The Bayesian information criterion charges half the
-    # logarithm of the dates for each of the second mean and the two chances of switching.
-    memoryless = np.log(fit @ hindsight.mean(axis=0)).sum()
-    if likelihood - memoryless <= 1.5 * math.log(seen.sum()):
-        return calm, calm, converged
-    stressed = means.argmax()
-    return live[:, stressed], hindsight[:, stressed], converged
-
-
-def _smooth(fit: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Filtered and smoothed state probabilities, expected transitions, and the log-likelihood."""
-    live, expected, total = np.empty_like(fit), np.full(2, 0.5), 0.0
-    for day, likelihood in enumerate(fit):
-        evidence = expected @ likelihood
-        live[day] = expected * likelihood / evidence
-        expected, total = live[day] @ moves, total + math.log(evidence)
-    forecasts, hindsight = live @ moves, live.copy()
-    for day in range(len(fit) - 2, -1, -1):
-        hindsight[day] *= moves @ (hindsight[day + 1] / forecasts[day])
-    switches = moves * (live[:-1].T @ (hindsight[1:] / forecasts[:-1]))
-    return live, hindsight / hindsight.sum(axis=1, keepdims=True), switches, total
+        fit = _chain(model, summaries)
+        model, recent = _improve(fit.totals), [*recent[-1:], fit]
+        summaries = summaries_of(model, recent)
+        if max(summary.change for summary in summaries) < 1e-5:
+            return fit, True
+    return fit, False
+
+
+def _chain(model: _Model, summaries: list[Row]) -> _Fit:
+    transfers = np.reshape([summary.transfer for summary in summaries], (-1, 2, 2))
+    statistics = np.reshape([summary.statistics for summary in summaries], (-1, 2, 2, 2, 6))
+    before, after = _products(transfers)
+    entries, exits = before[:-1].sum(axis=1), after.sum(axis=2)
+    evidence = np.einsum("bi,bij,bj->b", entries, transfers, exits)
+    totals = np.einsum("bi,bijsk,bj,b->sk", entries, statistics, exits, 1 / evidence)
+    edges = dict(zip((summary.block for summary in summaries), zip(entries, exits)))
+    return _Fit(model, edges, totals)
+
+
+def _improve(totals: np.ndarray) -> _Model:
+    weights, sums, squares = (totals + 1e-12 * totals.sum(axis=0)).T[1:4]
+    means = sums / weights
+    variance = max((squares - means * sums).sum() / weights.sum(), _MIN_SPREAD**2)
+    # The prior counts say that regimes last for weeks, which keeps a short history from being read
+    # as a flicker between two states.
+    switches = totals[:, 4:] + np.array([[20.0, 1.0], [1.0, 20.0]])
+    return _Model(means, variance, _shares(switches))
+
+
+def _summarize(
+    model: _Model, recent: list[_Fit], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block under ``model``, and the largest ``change`` between the two ``recent`` fits."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            block, opens, levels = row["block"], row["opens"], np.array(row["levels"], float)
+            transfer, statistics = _statistics(levels, opens, model)
+            smoothed = [0, 0, *(_smooth(levels, opens, block, fit)[1][:, 1] for fit in recent)]
+            yield pa.record_batch(
+                {
+                    "block": [block],
+                    "transfer": [transfer.ravel()],
+                    "statistics": [statistics.ravel()],
+                    "change": [float(np.max(np.abs(smoothed[-1] - smoothed[-2])))],
+                }
+            )
+
+
+def _statistics(levels: np.ndarray, opens: bool, model: _Model) -> tuple[np.ndarray, np.ndarray]:
+    """A block's transfer matrix and its totals, both by the state before it and its last state."""
+    steps = _steps(_likelihoods(levels, model), opens, model)
+    before, after = _products(steps)
+    paths = _shares(np.einsum("tir,trs,tsj->tijrs", before[:-1], steps, after))
+    known = np.nan_to_num(levels)
+    terms = np.column_stack([np.ones(len(levels)), ~np.isnan(levels), known, known**2])
+    moments = np.einsum("tijrs,tk->ijsk", paths, terms)
+    return before[-1], np.concatenate([moments, paths[int(opens) :].sum(axis=0)], axis=3)
+
+
+def _label_block(rows: pa.Table, fit: _Fit) -> pa.Table:
+    rows, stressed = rows.sort_by("asof_dt"), fit.model.means.argmax()
+    opens, block = rows["opens"][0].as_py(), rows["block"][0].as_py()
+    live, hindsight, gain = _smooth(rows["level"].to_numpy(), opens, block, fit)
+    kept = {name: rows[name] for name in ("asof_dt", "currencies", "turbulence")}
+    labels = {"live_probability": live[:, stressed], "stress_probability": hindsight[:, stressed]}
+    return pa.table(kept | labels | {"gain": gain})
+
+
+def _smooth(
+    levels: np.ndarray, opens: bool, block: int, fit: _Fit
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Filtered and smoothed state probabilities, and the log-likelihood that memory gains."""
+    likelihoods, (earlier, later) = _likelihoods(levels, fit.model), fit.edges[block]
+    steps = _steps(likelihoods, opens, fit.model)
+    before, after = _products(steps)
+    live = _shares(earlier @ before)
+    evidence = np.einsum("tr,trs->t", live[:-1], steps)
+    memoryless = likelihoods @ fit.totals[:, 0] / fit.totals[:, 0].sum()
+    return live[1:], _shares(live[1:] * (after @ later)), np.log(evidence / memoryless)
+
+
+def _likelihoods(levels: np.ndarray, model: _Model) -> np.ndarray:
+    """How well each state fits each date, relative to the better one. NaN favours neither."""
+    misfit = np.nan_to_num((levels[:, None] - model.means) ** 2 / (2 * model.variance))
+    return np.exp(misfit.min(axis=1)[:, None] - misfit)
+
+
+def _steps(likelihoods: np.ndarray, opens: bool, model: _Model) -> np.ndarray:
+    """Each date's transfer matrix. The date that ``opens`` the series starts from even odds."""
+    steps = model.moves * likelihoods[:, None, :]
+    if opens:
+        steps[0] = 0.5 * likelihoods[0]
+    return steps
+
+
+def _products(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to scale, the products of the first 0 to n matrices, and of those that follow each one."""
+    before, after = np.concatenate([[np.eye(2)], steps]), np.concatenate([steps[1:], [np.eye(2)]])
+    for reach in 1 << np.arange(len(steps).bit_length()):
+        before[reach:] = _shares(before[:-reach] @ before[reach:])
+        after[:-reach] = _shares(after[:-reach] @ after[reach:])
+    return before, after
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    """Scale each entry along the first axis to a sum of one."""
+    return weights / weights.sum(axis=tuple(range(1, weights.ndim)), keepdims=True)

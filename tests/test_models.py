@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tenorlake.models import bad_quotes, components, queries
+from tenorlake.models import bad_quotes, components, queries, regimes
 from tenorlake.models.clusters import cluster_currencies
 from tenorlake.models.imputation import impute_quotes
 from tenorlake.models.linear import LinearModel
@@ -230,6 +230,30 @@ def test_a_regime_fit_that_is_cut_short_says_so(spark, caplog):
     assert "not converged" in caplog.text
 
 
+def test_regimes_are_fitted_in_blocks_of_any_size_without_collecting_the_dates(spark, monkeypatch):
+    moves = np.random.default_rng(6).normal(0, 0.005, (8, 200)) * np.repeat([1, 2.5, 1, 2.5], 50)
+    returns = made_up_returns(spark, {f"C{n}": series for n, series in enumerate(moves)})
+    fetched, results = [], []
+
+    def counted(fetch):
+        def counting(rows):
+            fetched.append(len(result := fetch(rows)))
+            return result
+
+        return counting
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(returns), name, counted(getattr(type(returns), name)))
+        for days in (7, 100_000):
+            patch.setattr(regimes, "_BLOCK_DAYS", days, raising=False)
+            results.append(label_regimes(returns).orderBy("asof_dt"))
+    assert max(fetched) < 50
+    weekly, whole = (result.toPandas() for result in results)
+    assert set(whole["regime"]) == {"calm", "stressed"}
+    pd.testing.assert_frame_equal(weekly, whole, rtol=0, atol=1e-9)
+
+
 def test_every_return_date_gets_a_regime(spark, data_dir, history):
     found = queries.market_regimes(spark, data_dir).toPandas()
     assert sorted(found["asof_dt"]) == sorted(set(history["asof_dt"]))
