@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from tenorlake.llm.arrays import bounds_of
 from tenorlake.llm.linkage import least_connected
 
+# Whether the column ``vector`` has a direction.
+IS_USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
+
 _ROWS_PER_PRODUCT = 256
 
 

@@ -5,14 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.cosines import as_matrix, linked_pairs
+from tenorlake.llm.cosines import IS_USABLE, as_matrix, linked_pairs
 from tenorlake.llm.linkage import extend_to_copies, with_components
 from tenorlake.llm.nn_descent import Descent, neighbour_graph
 from tenorlake.llm.rows import one_row_per_id
 from tenorlake.runtime import materialize, materialize_all, spread
 
-_IS_USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
-
 
 def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """``vec_id, n_links, component_id, kept, audited_recall`` for rows of ``vec_id, embedding``.
@@ -29,7 +27,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector")
     fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
     vectors = one_row_per_id(rows, "id", "vector").withColumn(
-        "fingerprint", F.when(F.expr(_IS_USABLE), fingerprint)
+        "fingerprint", F.when(F.expr(IS_USABLE), fingerprint)
     )
     members, distinct = materialize_all(
         vectors.select("id", "fingerprint"),

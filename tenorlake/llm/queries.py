@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.llm import token_planes
+from tenorlake.llm.collocations import mine_collocations
 from tenorlake.llm.embedding_dedup import find_similar_vectors
 from tenorlake.llm.exact_dedup import find_exact_copies
 from tenorlake.llm.html_text import extract_main_text
 from tenorlake.llm.jaccard import find_near_copies
 from tenorlake.llm.language import fit_language_model
 from tenorlake.llm.mixing import plan_mix
+from tenorlake.llm.neighbours import build_index, search_index
 from tenorlake.llm.packing import pack_documents
 from tenorlake.llm.rows import read_corpus_table
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
@@ -98,3 +100,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("original.metadata.fields")[PAGE_ID_FIELD].cast("long").alias("refers_to"),
         "n_records",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 50 = 0"))
