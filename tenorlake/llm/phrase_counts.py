@@ -1,68 +1,53 @@
 """Exact counts of all frequent phrases of a corpus, kept in counting quotient filters.
 
-1. The texts are read once and cut into shards. Each has a word list of its own, and its text as
-   places in that list.
-2. The lists are added up, and the frequent words get ids. A join takes those back to the shards,
-   so no vocabulary is broadcast. A phrase with any other word cannot be frequent.
-3. Each shard counts its n-grams in a filter per length, and splits the filters by key prefix.
-4. The parts with one prefix are merged. Permuted keys are uniform, and a phrase is one entry per
+The corpus is stored as word ids, and phrases are counted length by length:
+
+1. Each shard counts its n-grams in a filter, and splits that by key prefix. An n-gram can only be
+   frequent if the two shorter ones in it are, which a sieve of bounded size tells. A sieve errs
+   only by letting more through, so it saves work and changes no count.
+2. The parts with one prefix are merged. Permuted keys are uniform, and a phrase is one entry per
    shard however often it occurs, so merges are of even size. A large corpus takes several rounds
    of splitting and merging, which keeps both the parts large and the merges small.
+3. The frequent entries are turned back into word ids, and at last into words.
 """
 
 import functools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import (
-    binary_array,
-    bounds_of,
-    byte_slices,
-    flat_bytes,
-    group_task,
-    list_array,
-    release_memory,
-)
-from tenorlake.llm.quotient_filter import CountingFilter, KeySpace
-from tenorlake.llm.rows import text_or_empty
-from tenorlake.operators.numbering import number_rows
-from tenorlake.runtime import materialize, materialize_all, spread
-
-UNLABELLED = "und"
-
-# The bytes that end a piece of text, and those that end only a word.
-_PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-_WORD_ENDS = b" \t"
-_FOLDED = bytes.maketrans(_PIECE_ENDS + _WORD_ENDS, b"." * len(_PIECE_ENDS) + b"  ").lower()
-
-# A row is either a word of a shard's list or a stretch of its compressed text.
-_SHARDS = "shard long, place int, lang string, word string, count long, text binary"
-_STRETCH_BYTES = 8192
-_FILTERS = "words int, prefix long, lot long, filter binary"
+from tenorlake.llm.arrays import group_task, list_array, regrouped
+from tenorlake.llm.quotient_filter import CountingFilter, KeySpace, Sieve
+from tenorlake.llm.word_ids import encode_words, read_stretches
+from tenorlake.runtime import materialize, spread
+
+_FILTERS = "prefix long, lot long, filter binary"
+# A sieve that is not at its bound has at least so many slots for each frequent n-gram.
+_SLOTS_PER_GRAM = 32
+# A word id compresses to about a third of the word's text.
+_TEXT_PER_ID_BYTE = 3
 
 
 @dataclass(frozen=True)
 class Counting:
     """Phrases of up to ``max_words`` words are frequent from ``min_count`` occurrences on.
 
-    The rest only sizes tasks: the text of a shard, the entries of a merge, and the bits by which
-    one round of merging lengthens the prefixes.
+    The rest only sizes the work: the text of a shard, the entries of a merge, the bits by which one
+    round of merging lengthens the prefixes, and the bound of a sieve, which is broadcast.
     """
 
     min_count: int = 100
     max_words: int = 5
     shard_bytes: int = 6 << 20
     merge_entries: int = 1 << 19
-    round_bits: int = 12
+    round_bits: int = 9
+    sieve_bytes: int = 32 << 20
 
 
 def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFrame:
@@ -75,47 +60,58 @@ def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFrame
     Texts are counted whole, null as empty, and a repeated row counts each time. No other column is
     read, so none can clash. An empty table gives no rows.
     """
-    lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNLABELLED))
-    texts = docs.select(lang, F.concat(text_or_empty("text"), F.lit("."))).toDF("lang", "text")
-    cut = functools.partial(_cut_shards, counting.shard_bytes)
-    shards = materialize(texts.mapInArrow(cut, _SHARDS))
-    listed = shards.where("word IS NOT NULL")
-    total = F.sum("count").alias("count")
-    frequent, languages = materialize_all(
-        listed.groupBy("lang", "word").agg(total).where(F.col("count") >= counting.min_count),
-        listed.groupBy("lang").agg(F.sum("count").alias("lang_words")),
-    )
-    vocabulary = materialize(number_rows(frequent, "id", F.desc("count"), "lang", "word"))
-    grams = materialize(_frequent_grams(shards, vocabulary, counting))
-    words = vocabulary.select("lang", F.array("word").alias("words"), "count")
-    return materialize(words.unionByName(_spelled(grams, vocabulary))).join(languages, "lang")
-
-
-def _frequent_grams(shards: DataFrame, vocabulary: DataFrame, counting: Counting) -> DataFrame:
-    """``ids, count`` of the frequent n-grams of two words or more."""
-    distinct, occurrences = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    word_bits = max((distinct - 1).bit_length(), 1)
-    merges = math.ceil((occurrences or 1) / counting.merge_entries)
-    bits_left = (max(merges, shards.sparkSession.sparkContext.defaultParallelism) - 1).bit_length()
-    bits = min(bits_left, counting.round_bits)
-
-    ids = shards.join(vocabulary, ["lang", "word"]).select("shard", "place", "id")
-    texts = shards.where("text IS NOT NULL").selectExpr("shard AS of", "place AS stretch", "text")
-    filters = (
-        spread(texts, "of")
-        .groupBy("of")
-        .cogroup(spread(ids, "shard").groupBy("shard"))
-        .applyInArrow(_shard_counter(counting.max_words, word_bits, bits), _FILTERS)
-    )
+    runs = encode_words(docs, counting.min_count, counting.shard_bytes)
+    last_id, all_words = runs.vocabulary.agg(F.max("id"), F.sum("count")).first()
+    found = runs.vocabulary.select("lang", F.array("word").alias("words"), "count")
+    sieve, expected = None, all_words
+    for words in range(2, counting.max_words + 1):
+        if not expected:
+            break
+        space = KeySpace(words, max(last_id.bit_length(), 1))
+        grams = materialize(_frequent_grams(runs.stretches, space, sieve, expected, counting))
+        found = found.unionByName(_spelled(grams, runs.vocabulary))
+        if words < counting.max_words:
+            sieve, expected = _sieve_of(grams, space, all_words, counting)
+    return materialize(found).join(runs.languages, "lang")
+
+
+def _frequent_grams(
+    stretches: DataFrame,
+    space: KeySpace,
+    sieve: Broadcast | None,
+    expected: int,
+    counting: Counting,
+) -> DataFrame:
+    """``ids, count, slot`` of the frequent n-grams, from about ``expected`` occurrences."""
+    cores = stretches.sparkSession.sparkContext.defaultParallelism
+    bits_left = (max(math.ceil(expected / counting.merge_entries), cores) - 1).bit_length()
+    bits, shard_bytes = min(bits_left, counting.round_bits), counting.shard_bytes
+    count = functools.partial(_count_shards, space, sieve, bits, shard_bytes // _TEXT_PER_ID_BYTE)
+    filters = stretches.mapInArrow(count, _FILTERS)
     while bits_left := bits_left - bits:
         # Until the prefixes have their full length, only a lot of the shards fits into a merge.
         bits = min(bits_left, counting.round_bits)
         lots = filters.withColumn("lot", F.pmod(F.xxhash64("lot"), F.lit(1 << bits_left)))
-        groups = lots.groupBy("words", "prefix", "lot")
-        filters = groups.applyInArrow(group_task(_merge_and_split, word_bits, bits), _FILTERS)
-    finish = group_task(_merge_and_read, word_bits, counting.min_count)
-    groups = spread(filters, "words", "prefix").groupBy("words", "prefix")
-    return groups.applyInArrow(finish, "ids array<long>, count long")
+        merge = group_task(_merge_and_split, space, bits)
+        filters = lots.groupBy("prefix", "lot").applyInArrow(merge, _FILTERS)
+    finish = group_task(_merge_and_read, space, counting.min_count)
+    groups = spread(filters, "prefix").groupBy("prefix")
+    return groups.applyInArrow(finish, "ids array<long>, count long, slot long")
+
+
+def _sieve_of(
+    grams: DataFrame, space: KeySpace, all_words: int, counting: Counting
+) -> tuple[Broadcast, int]:
+    """The sieve of the frequent n-grams, and about how many occurrences will pass it."""
+    distinct, occurrences = grams.agg(F.count("*"), F.expr("nvl(sum(count), 0)")).first()
+    cells = min(distinct * _SLOTS_PER_GRAM // 64, counting.sieve_bytes // 8) or 1
+    bit = F.expr("shiftleft(1L, int(slot & 63))")
+    marked = grams.groupBy(F.expr(f"(slot >> 6) % {cells}")).agg(F.bit_or(bit))
+    places, flags = (column.to_numpy() for column in marked.toArrow().columns)
+    occupied = np.zeros(cells, np.int64)
+    occupied[places] = flags
+    shared = grams.sparkSession.sparkContext.broadcast(Sieve(space, occupied))
+    return shared, min(occurrences + all_words * distinct // (64 * cells), all_words)
 
 
 def _spelled(grams: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -125,101 +121,50 @@ def _spelled(grams: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return named.groupBy("ids", "lang", "count").agg(in_order).drop("ids")
 
 
-def _cut_shards(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard, waiting, waiting_bytes = TaskContext.get().partitionId() << 32, [], 0
-    for batch in batches:
-        for rows in byte_slices(batch["text"], max(size // 8, 1)):
-            waiting.append(batch[rows])
-            waiting_bytes += waiting[-1].nbytes
-            if waiting_bytes >= size:
-                yield from _shard_rows(shard, waiting)
-                shard, waiting, waiting_bytes = shard + 1, [], 0
-    if waiting:
-        yield from _shard_rows(shard, waiting)
-    release_memory()
-
-
-def _shard_rows(shard: int, parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """A shard's word list, and its text: twice each word's place, plus one at a piece's end."""
-    words, ends_piece, per_text = zip(*(_split_words(part["text"]) for part in parts))
-    langs = pa.concat_arrays([part["lang"] for part in parts]).dictionary_encode()
-    words = pa.concat_arrays(words).dictionary_encode()
-    codes = np.repeat(langs.indices.to_numpy().astype(np.int64) << 32, np.concatenate(per_text))
-    entries = pa.array(codes | words.indices.to_numpy()).dictionary_encode()
-    places, codes = entries.indices.to_numpy(), entries.dictionary.to_numpy()
-    listed = {
-        "place": np.arange(len(codes), dtype=np.int32),
-        "lang": langs.dictionary.take(codes >> 32),
-        "word": words.dictionary.take(codes & 0xFFFFFFFF).cast(pa.string()),
-        "count": np.bincount(places),
-    }
-    marked = (places * 2 + np.concatenate(ends_piece)).astype("<u4")
-    text = np.frombuffer(zstandard.compress(marked.view("4u1").T.tobytes(), 1), np.uint8)
-    stretches = binary_array(text, np.append(np.arange(0, len(text), _STRETCH_BYTES), len(text)))
-    stored = {"place": np.arange(len(stretches), dtype=np.int32), "text": stretches}
-    rows = pa.concat_tables([pa.table(listed), pa.table(stored)], promote_options="default")
-    return rows.add_column(0, "shard", pa.repeat(shard, len(rows))).to_batches(1 << 16)
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of texts that end in a full stop, which end a piece, and their number by text."""
-    data, bounds = flat_bytes(texts)
-    data = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
-    is_stop = data == ord(".")
-    in_word = ~is_stop & (data != ord(" "))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-    ends_piece = np.zeros(len(starts) + 1, bool)
-    ends_piece[np.searchsorted(starts, np.flatnonzero(is_stop))] = True
-    words = binary_array(data[in_word], bounds_of(ends - starts))
-    return words, ends_piece[1:], np.diff(np.searchsorted(starts, bounds))
-
-
-def _shard_counter(max_words: int, word_bits: int, prefix_bits: int) -> Callable:
-    def count_shard(text: pa.Table, listed: pa.Table) -> pa.Table:
-        filters = _shard_filters(text, listed, max_words, word_bits)
-        rows = _filter_rows(filters, prefix_bits, text["of"][0].as_py())
-        release_memory()
-        return rows
-
-    return count_shard
-
-
-def _shard_filters(
-    text: pa.Table, listed: pa.Table, max_words: int, word_bits: int
-) -> Iterator[CountingFilter]:
-    planes = zstandard.decompress(b"".join(text.sort_by("stretch")["text"].to_pylist()))
-    marked = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    id_at = np.full((marked.max(initial=0) >> 1) + 1, -1)
-    id_at[listed["place"].to_numpy()] = listed["id"].to_numpy()
-    ids = id_at.take(marked >> 1)
-    goes_on = (ids >= 0) & (marked & 1 == 0) & np.roll(ids >= 0, -1)
-    starts = np.flatnonzero(goes_on)
-    for words in range(2, max_words + 1):
-        columns = [ids[place:].take(starts) for place in range(words)]
-        yield CountingFilter.of(KeySpace(words, word_bits), columns)
-        starts = starts[goes_on[words - 1 :].take(starts)]
-
-
-def _filter_rows(filters: Iterable[CountingFilter], bits: int, lot: int) -> pa.Table:
-    rows = [
-        {"words": part.space.words, "prefix": part.prefix, "lot": lot, "filter": part.to_bytes()}
-        for whole in filters
-        for part in whole.split(bits)
-    ]
-    types = {"words": pa.int32(), "prefix": pa.int64(), "lot": pa.int64(), "filter": pa.binary()}
-    return pa.Table.from_pylist(rows, pa.schema(types))
-
-
-def _merge(group: pa.Table, word_bits: int) -> CountingFilter:
-    space = KeySpace(group["words"][0].as_py(), word_bits)
+def _count_shards(
+    space: KeySpace,
+    sieve: Broadcast | None,
+    bits: int,
+    size: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    shards = regrouped((batch["text"] for batch in batches), max(size, 4))
+    for lot, stretches in enumerate(shards, TaskContext.get().partitionId() << 32):
+        ids, goes_on = read_stretches(stretches)
+        # Here begin the n-grams of one word less. Two in a row make one to count.
+        starts = np.arange(len(ids))
+        for place in range(space.words - 2):
+            starts = starts[goes_on[place:].take(starts)]
+        if sieve is not None:
+            starts = starts[sieve.value.may_hold(_grams_at(ids, starts, space.words - 1))]
+        starts = starts[:-1][(np.diff(starts) == 1) & goes_on.take(starts[:-1])]
+        yield _filter_rows(CountingFilter.of(space, _grams_at(ids, starts, space.words)), bits, lot)
+
+
+def _grams_at(ids: np.ndarray, starts: np.ndarray, words: int) -> list[np.ndarray]:
+    return [ids[place:].take(starts) for place in range(words)]
+
+
+def _filter_rows(whole: CountingFilter, bits: int, lot: int) -> pa.RecordBatch:
+    parts = list(whole.split(bits))
+    return pa.record_batch(
+        {
+            "prefix": pa.array([part.prefix for part in parts], pa.int64()),
+            "lot": pa.repeat(lot, len(parts)),
+            "filter": pa.array([part.to_bytes() for part in parts], pa.binary()),
+        }
+    )
+
+
+def _merge(group: pa.Table, space: KeySpace) -> CountingFilter:
     parts = [CountingFilter.from_bytes(space, part.as_buffer()) for part in group["filter"]]
     return CountingFilter.merged(parts)
 
 
-def _merge_and_split(group: pa.Table, word_bits: int, bits: int) -> pa.Table:
-    return _filter_rows([_merge(group, word_bits)], bits, pc.min(group["lot"]).as_py())
+def _merge_and_split(group: pa.Table, space: KeySpace, bits: int) -> pa.Table:
+    return pa.table(_filter_rows(_merge(group, space), bits, group["lot"][0].as_py()))
 
 
-def _merge_and_read(group: pa.Table, word_bits: int, min_count: int) -> pa.Table:
-    grams, counts = _merge(group, word_bits).frequent(min_count)
-    return pa.table({"ids": list_array(grams), "count": counts})
+def _merge_and_read(group: pa.Table, space: KeySpace, min_count: int) -> pa.Table:
+    grams, counts = _merge(group, space).frequent(min_count)
+    return pa.table({"ids": list_array(grams), "count": counts, "slot": space.slots(grams.T)})

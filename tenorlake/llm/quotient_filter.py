@@ -66,6 +66,23 @@ class KeySpace:
                 ids[:, place] |= keys[limb + 1] << (64 - shift)
         return (ids & _mask(self.word_bits)).astype(np.int64)
 
+    def slots(self, ids: Sequence[np.ndarray]) -> np.ndarray:
+        """The keys' heads as numbers of zero or more, by which a :class:`Sieve` files them."""
+        return (self.permute(ids)[0] >> 1).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A filter without remainders: a bit per slot, in any number of ``occupied`` 64-bit cells."""
+
+    space: KeySpace
+    occupied: np.ndarray
+
+    def may_hold(self, ids: Sequence[np.ndarray]) -> np.ndarray:
+        """True for every n-gram that was filed, and for those that share a slot with one."""
+        slots = self.space.slots(ids)
+        return (self.occupied.take((slots >> 6) % len(self.occupied)) >> (slots & 63) & 1) == 1
+
 
 @dataclass(frozen=True)
 class CountingFilter:

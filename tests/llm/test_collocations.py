@@ -93,8 +93,8 @@ def test_a_filter_is_smaller_than_its_keys_and_splits_evenly():
     assert len(sizes) == 64 and max(sizes) < 1.2 * min(sizes)
 
 
-def test_every_phrase_is_counted_exactly_over_many_shards_and_rounds(spark, rows):
-    counting = Counting(min_count=2, shard_bytes=2_000, merge_entries=4_000, round_bits=2)
+def test_counts_are_exact_over_many_shards_and_rounds_and_with_crowded_sieves(spark, rows):
+    counting = Counting(2, shard_bytes=2_000, merge_entries=4_000, round_bits=2, sieve_bytes=64)
     found = count_phrases(table(spark, LABELLED, rows), counting).collect()
     expected = [
         (lang, list(words), count)
