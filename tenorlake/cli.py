@@ -12,6 +12,7 @@ from tenorlake import catalog
 from tenorlake.analytics.signals import build_return_features
 from tenorlake.conventions import TENOR_TRADING_DAYS
 from tenorlake.plans import jobs
+from tenorlake.plans.spreadsheets import stage_spreadsheets
 from tenorlake.quality.repair import build_processed_rates
 from tenorlake.quality.spot import build_filled_spot
 from tenorlake.runtime import get_session
@@ -95,8 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("points_path")
     stage.add_argument("--tenor", choices=TENOR_TRADING_DAYS)
     stage.add_argument("--date-formats", nargs="+", metavar="PATTERN")
+    stage.add_argument("--refuse-ties", action="store_true")
+
+    _with_folder(command("stage-folder", jobs.stage_folder))
+    exports = _with_folder(command("stage-spreadsheets", stage_spreadsheets))
+    exports.add_argument("--refuse-ties", action="store_true")
 
-    _with_lake(command("stage-folder", jobs.stage_folder)).add_argument("path")
     _with_lake(command("export", export_lake)).add_argument("path")
 
     matrices = _with_slice(command("export-matrices", export_matrices))
@@ -151,6 +156,12 @@ def _with_lake(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return command
 
 
+def _with_folder(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("path", help="folder of CSV files")
+    command.add_argument("--kind", choices=("spot", "points"), help="if no kind=... folder says so")
+    return _with_lake(command)
+
+
 def _with_slice(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--start", type=dt.date.fromisoformat, help="first date, inclusive")
     command.add_argument("--end", type=dt.date.fromisoformat, help="last date, inclusive")

@@ -1,4 +1,4 @@
-"""Strict parsing of the dates and numbers in quote files. Text that does not fit gives null."""
+"""Strict parsing of the fields, dates and numbers in quote files. What does not fit gives null."""
 
 from collections.abc import Sequence
 
@@ -7,36 +7,99 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.numeric import ColumnLike, finite_or_null
 
-_ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_US_DATE = r"(\d{1,2})/(\d{1,2})/((?!0000)\d{4})"
+YEAR_FIRST, MONTH_NAME = "yyyy-MM-dd", "MMM d, yyyy"
+MONTH_FIRST, DAY_FIRST = "M/d/yyyy", "d/M/yyyy"
+
+_YEAR = r"((?!0000)\d{4})"
+# The date styles in order of preference, each with its shape and its groups as year, month, day.
+DATE_STYLES = {
+    YEAR_FIRST: (rf"{_YEAR}-(\d\d)-(\d\d)", "$1-$2-$3"),
+    "yyyy/MM/dd": (rf"{_YEAR}/(\d\d)/(\d\d)", "$1-$2-$3"),
+    MONTH_NAME: (rf"(\d\d?) (\d\d?), {_YEAR}", "$3-$1-$2"),
+    MONTH_FIRST: (rf"(\d\d?)/(\d\d?)/{_YEAR}", "$3-$1-$2"),
+    DAY_FIRST: (rf"(\d\d?)/(\d\d?)/{_YEAR}", "$3-$2-$1"),
+}
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _TIME_PART = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_IN_THOUSANDS = r"[+-]?[1-9]\d{0,2}(?:,\d{3})++(?:\.\d*+)?"
+
+# A field is an optional quoted part and then the rest up to a comma. No quantifier backtracks, so a
+# line of any length is matched in one pass and without recursion.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf" *+(?:{_QUOTED})?+([^,]*+)"
+_CLOSED_FIELD = rf' *+(?:{_QUOTED}|(?!"))[^,]*+'
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def split_fields(line: ColumnLike) -> Column:
+    """The fields of a CSV line. A comma inside quotes separates nothing, and ``""`` is one quote.
+
+    Spaces before a field are dropped, and a quote has its meaning only at the start of a field.
+    The result is meaningless where :func:`has_open_quote`.
+    """
+    led_by_commas, field = F.concat(F.lit(","), line), F.lit(f",{_FIELD}")
+    quoted, bare = (F.regexp_extract_all(led_by_commas, field, part) for part in (1, 2))
+    return F.zip_with(quoted, bare, _unquoted)
+
+
+def first_field(line: ColumnLike) -> Column:
+    """The first of :func:`split_fields`, without reading the rest of the line."""
+    return _unquoted(*(F.regexp_extract(line, rf"\A{_FIELD}", part) for part in (1, 2)))
+
+
+def has_open_quote(line: ColumnLike) -> Column:
+    """Whether a field begins with a quote that the line never closes."""
+    return ~_matches(F.concat(F.lit(","), line), f"(?:,{_CLOSED_FIELD})*+")
+
+
+def _unquoted(quoted: Column, bare: Column) -> Column:
+    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare)
+
+
+def parse_styled_date(text: ColumnLike, style: str, time_part: bool = False) -> Column:
+    """A real date in one of ``DATE_STYLES``. Month names are English, in any case.
+
+    With ``time_part`` it may be followed by a space and a real ``HH:mm:ss``, which is dropped.
+    """
+    text, (shape, groups) = F.trim(text), DATE_STYLES[style]
+    if time_part:
+        text = F.regexp_replace(text, _TIME_PART, "")
+    if style == MONTH_NAME:
+        month = F.array_position(F.lit(_MONTHS), F.lower(F.substring(text, 1, 3)))
+        text = F.concat(month.cast("string"), F.substr(text, F.lit(4)))
+    return F.when(_matches(text, shape), F.regexp_replace(text, shape, groups)).try_cast("date")
+
+
 def parse_date(
     text: ColumnLike, formats: Sequence[str] | None = None, time_part: bool = False
 ) -> Column:
-    """A real date written ``yyyy-MM-dd`` or ``M/d/yyyy``, or in the first of ``formats`` that fits.
+    """A real date in the first of ``formats`` that fits; by default ``yyyy-MM-dd`` or ``M/d/yyyy``.
 
-    ``formats`` are Spark datetime patterns and replace the two built-in styles. With
-    ``time_part``, those may be followed by a space and a real ``HH:mm:ss``, which is dropped.
+    A format is one of ``DATE_STYLES``, to which ``time_part`` applies, or any Spark pattern.
     """
-    text = F.trim(text)
-    if formats:
-        return F.coalesce(*[F.try_to_date(text, pattern) for pattern in formats])
-    if time_part:
-        text = F.regexp_replace(text, _TIME_PART, "")
-    year_first = F.when(_matches(text, _ISO_DATE), text).when(
-        _matches(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+    readings = [
+        parse_styled_date(text, pattern, time_part)
+        if pattern in DATE_STYLES
+        else F.try_to_date(F.trim(text), pattern)
+        for pattern in formats or (YEAR_FIRST, MONTH_FIRST)
+    ]
+    return F.coalesce(*readings)
 
 
 def parse_number(text: ColumnLike) -> Column:
     """A finite decimal number. A plain cast would also take ``NaN``, ``1d`` and hexadecimal."""
     text = F.trim(text)
     return F.when(_matches(text, _DECIMAL), finite_or_null(text.try_cast("double")))
+
+
+def parse_grouped_number(text: ColumnLike) -> Column:
+    """:func:`parse_number` that also takes ``1,310.5``, but no decimal comma as in ``1,31``."""
+    text = F.trim(text)
+    digits = F.replace(text, F.lit(","), F.lit(""))
+    is_number = _matches(text, f"(?:{_DECIMAL}|{_IN_THOUSANDS})")
+    return F.when(is_number, finite_or_null(digits.try_cast("double")))

@@ -29,15 +29,16 @@ from tenorlake.plans.lookback import warm_up_start
 from tenorlake.plans.rates import outright_forwards, rates_from_cells, rates_from_feed, stack_rates
 from tenorlake.plans.restatement import restate
 from tenorlake.plans.returns import STANDARD_HORIZONS, daily_returns, horizon_returns
-from tenorlake.runtime import materialize, run_together
+from tenorlake.runtime import run_together
 from tenorlake.sources.deliveries import (
     file_lines,
+    judge_plain_lines,
     line_cells,
     over_all_cores,
-    read_delivered_files,
     rejected_lines,
 )
 from tenorlake.sources.feed import accepted_messages, rejected_messages
+from tenorlake.sources.folders import folder_lines
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.readers import read_slice
 from tenorlake.sources.wide_csv import read_quotes_csv
@@ -58,21 +59,23 @@ def stage_csv(
     points_path: str,
     tenor: str = STANDARD_TENOR,
     date_formats: Sequence[str] | None = None,
+    refuse_ties: bool = False,
 ) -> DataFrame:
     """Merge one wide spot file and one wide points file into the rates; returns the batch.
 
-    This is the strict one-off load of a history: a date that cannot be read, or a line with more
-    fields than the header, fails the job.
+    This is the strict one-off load of a history: a date that cannot be read, an unclosed quote or
+    a line with more fields than the header fails the job. Without ``date_formats`` each file's
+    dates vote on the order of day and month, and ``refuse_ties`` fails the job if they cannot tell.
     """
-    spot = read_quotes_csv(lake.spark, spot_path, "spot", date_formats)
-    points = read_quotes_csv(lake.spark, points_path, "points", date_formats)
+    spot = read_quotes_csv(lake.spark, spot_path, "spot", date_formats, refuse_ties)
+    points = read_quotes_csv(lake.spark, points_path, "points", date_formats, refuse_ties)
     rates = stack_rates(spot, outright_forwards(spot, points), checked_tenor(tenor))
     return lake.table(EXCHANGE_RATE).merge(rates)
 
 
 def classify_lines(deliveries: DataFrame, time_part: bool = False) -> DataFrame:
-    """The lines of all files, split off and judged once for both the rates and the rejects."""
-    return materialize(file_lines(over_all_cores(deliveries), time_part))
+    """The lines of all files, each with its status, split off on all cores."""
+    return file_lines(over_all_cores(deliveries), time_part)
 
 
 def set_aside_lines(lake: Lake, lines: DataFrame) -> None:
@@ -85,7 +88,22 @@ def set_aside_messages(lake: Lake, feed: DataFrame) -> None:
 
 def stage_files(lake: Lake, deliveries: DataFrame, time_part: bool = False) -> DataFrame:
     """Merge delivered files into the rates and set aside what is unreadable; returns the batch."""
-    lines = classify_lines(deliveries, time_part)
+    return _stage_lines(lake, classify_lines(deliveries, time_part))
+
+
+def stage_folder(
+    lake: Lake, path: str, kind: str | None = None, time_part: bool = True
+) -> DataFrame:
+    """Merge a folder of wide CSV files into the rates, each by its own header; returns the batch.
+
+    The files lie under ``kind=spot`` and ``kind=points``, or else are of the given ``kind``. They
+    may be of any size, and their dates may carry a time of day. Unreadable files, empty ones
+    included, and rejected lines are set aside.
+    """
+    return _stage_lines(lake, judge_plain_lines(folder_lines(lake.spark, path, kind), time_part))
+
+
+def _stage_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     batch, _ = run_together(
         lake.spark,
         lambda: lake.table(EXCHANGE_RATE).merge(rates_from_cells(line_cells(lines))),
@@ -94,14 +112,6 @@ def stage_files(lake: Lake, deliveries: DataFrame, time_part: bool = False) -> D
     return batch
 
 
-def stage_folder(lake: Lake, path: str, time_part: bool = True) -> DataFrame:
-    """Merge a folder of wide CSV files into the rates, each by its own header; returns the batch.
-
-    The files lie under ``kind=spot`` and ``kind=points``. Their dates may carry a time of day.
-    """
-    return stage_files(lake, read_delivered_files(lake.spark, path), time_part)
-
-
 def clean_feed(lake: Lake, feed: DataFrame) -> None:
     """Store every distinct message, either as a clean quote or as a reject with a reason."""
     run_together(

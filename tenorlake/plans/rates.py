@@ -43,15 +43,20 @@ def stack_rates(spot: DataFrame, forward: DataFrame, tenor: str = STANDARD_TENOR
 
 
 def closing_rates(
-    quotes: DataFrame, order_by: Sequence[str], tenors: Sequence[str] = tuple(TENOR_DAYS)
+    quotes: DataFrame,
+    order_by: Sequence[str],
+    tenors: Sequence[str] = tuple(TENOR_DAYS),
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Rate table rows from competing quotes ``asof_dt, currency, tenor_days, quote_value``.
 
     The quote that sorts last by ``order_by`` is the close of its tenor, even a null one. A forward
     is the spot close plus its points close, so there is none on a day without a spot quote. One
     aggregation both picks the closes and pairs them, and it shrinks busy days before the shuffle.
+    Each rate also gets the ``kept`` columns of its own tenor's close.
     """
-    quote = f"struct({', '.join(order_by)}, quote_value)"
+    fields = dict.fromkeys([*order_by, "quote_value", *kept])
+    quote = f"struct({', '.join(fields)})"
     lengths = {tenor: TENOR_DAYS[tenor] for tenor in tenors}
     closes = quotes.groupBy(*PANEL_KEY).agg(
         *[
@@ -69,16 +74,18 @@ def closing_rates(
         outright_forward("spot", "close.quote_value")
     )
     quoted = stacked.where("close IS NOT NULL")
-    return with_units_per_usd(quoted.select(*PANEL_KEY, "tenor_days", "tenor", rate.alias("rate")))
+    columns = ("tenor_days", "tenor", rate.alias("rate"), *[f"close.{name}" for name in kept])
+    return with_units_per_usd(quoted.select(*PANEL_KEY, *columns))
 
 
-def file_quotes(cells: DataFrame) -> DataFrame:
+def file_quotes(cells: DataFrame, *kept: str) -> DataFrame:
     """The cells of spot and points files as quotes for :func:`closing_rates`."""
     return cells.where("kind IN ('spot', 'points')").selectExpr(
         *PANEL_KEY,
         f"if(kind = 'spot', {SPOT_DAYS}, {STANDARD_DAYS}) AS tenor_days",
         "quote_value",
         *CELL_ORDER,
+        *kept,
     )
 
 

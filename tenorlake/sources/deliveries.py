@@ -1,85 +1,87 @@
 """Delivered quote files: wide CSV text with a ``Date`` column and one column per currency.
 
 Deliveries differ in their currencies, column order and date style, so each is read by its own
-header. They are rows of a table (see ``tables.QUOTE_FILES``) and are split with column expressions,
-which lets any number of them be parsed in one job.
+header. They are rows of a table (see ``tables.QUOTE_FILES``) or files in a folder (see
+:mod:`tenorlake.sources.folders`). Either way they become numbered lines that carry their header and
+are split with column expressions, which lets any number of them be parsed in one job.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.functions.parsing import parse_date, parse_number
+from tenorlake.functions import parsing
+from tenorlake.functions.numeric import ColumnLike
 from tenorlake.runtime import spread
 
 # When a date and currency was delivered more than once, the cell that sorts last by these wins.
 CELL_ORDER = ("received_at", "file_id", "line_no", "column_no")
 
-RECEIVED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+FILE_COLUMNS = ("file_id", "file_name", "kind", "received_at")
 
-_FILE_COLUMNS = ("file_id", "file_name", "kind", "received_at")
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a line falls into fields, and a field becomes a number."""
 
-def read_delivered_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
-    """The files under a folder, or matching a pattern, as deliveries of ``spot`` or ``points``.
+    fields: Callable[[ColumnLike], Column]
+    first_field: Callable[[ColumnLike], Column]
+    has_open_quote: Callable[[ColumnLike], Column]
+    number: Callable[[ColumnLike], Column]
 
-    Folders named ``kind=spot``, ``file_id=7`` or ``received_at=20240105T093000`` describe the files
-    in them. Otherwise a file is of the given ``kind`` and counts as received when it was last
-    modified, so a restated file beats the original.
-    """
 
-    def stated(name: str) -> Column:
-        return F.nullif(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1), F.lit(""))
-
-    since_epoch = "unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
-    modified = f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}"
-    received_at = F.to_timestamp_ntz(stated("received_at"), F.lit(RECEIVED_AT_FORMAT))
-    own_id = F.xxhash64(F.lit(kind), "path", "modificationTime")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.coalesce(stated("file_id").cast("long"), own_id).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce(stated("kind"), F.lit(kind)).alias("kind"),
-        F.coalesce(received_at, F.expr(modified)).alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+# Every comma separates fields, and a quote is a character like any other.
+PLAIN = Dialect(
+    lambda line: F.split(line, ","),
+    lambda line: F.substring_index(line, ",", 1),
+    lambda line: F.lit(False),
+    parsing.parse_number,
+)
+# Fields may be quoted, and numbers may have thousands commas.
+SPREADSHEET = Dialect(
+    parsing.split_fields, parsing.first_field, parsing.has_open_quote, parsing.parse_grouped_number
+)
 
 
 def file_lines(deliveries: DataFrame, time_part: bool = False) -> DataFrame:
-    """One row per ``line``, with its file's ``first_line``, its ``asof_dt`` and a ``status``.
+    """The :func:`judge_lines` of delivered bodies. With ``time_part``, a time may follow a date."""
+    text = F.regexp_replace(F.expr("nvl(body, '')"), r"\A\x{FEFF}", "")
+    header = F.when(F.col("body") != "", PLAIN.fields(F.expr("lines[0]")))
+    files = deliveries.withColumn("lines", F.split(text, r"\r?\n")).withColumn("header", header)
+    lines = files.select(*FILE_COLUMNS, "header", F.posexplode("lines").alias("line_no", "line"))
+    return judge_plain_lines(lines.withColumn("line_no", F.col("line_no") + 1), time_part)
+
+
+def judge_plain_lines(lines: DataFrame, time_part: bool = False) -> DataFrame:
+    """:func:`judge_lines` without quoting, for dates that are ``yyyy-MM-dd`` or ``M/d/yyyy``."""
+    date = parsing.parse_date(PLAIN.first_field("line"), time_part=time_part)
+    return judge_lines(lines.withColumn("asof_dt", date), PLAIN)
+
+
+def judge_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add a ``status`` to rows with ``line_no, line, asof_dt`` and their file's ``header`` fields.
 
-    The status is ``accepted``, ``header``, ``blank``, or why the line is rejected:
-    ``too_many_fields`` or ``bad_date``. An unreadable file has a single row, for line 1, with the
-    status ``empty_file`` or ``bad_header``. With ``time_part``, a time may follow a date.
+    It is ``accepted``, ``header``, ``blank``, or why the line is rejected: ``unclosed_quote``,
+    ``too_many_fields`` or ``bad_date``. An unreadable file keeps a single row, for line 1, with the
+    status ``bad_header``, or ``empty_file`` if it has no header at all.
     """
-    files = (
-        deliveries.withColumn("lines", F.split(F.expr("nvl(body, '')"), r"\r?\n"))
-        .withColumn("first_line", F.regexp_replace(F.expr("lines[0]"), r"\A\uFEFF", ""))
-        .selectExpr(
-            *_FILE_COLUMNS,
-            "lines",
-            "first_line",
-            f"{_commas('first_line')} AS header_commas",
-            """CASE WHEN nvl(body, '') = '' THEN 'empty_file'
-                    WHEN trim(substring_index(first_line, ',', 1)) != 'Date' THEN 'bad_header'
-                    ELSE 'header' END AS file_status""",
-        )
-    )
-    lines = files.selectExpr(
-        "* EXCEPT (lines)",
-        "posexplode(if(file_status = 'header', lines, slice(lines, 1, 1))) AS (index, line)",
-    ).withColumn("asof_dt", parse_date(F.substring_index("line", ",", 1), time_part=time_part))
-    return lines.selectExpr(
-        *_FILE_COLUMNS,
-        "index + 1 AS line_no",
-        "line",
-        "first_line",
-        "asof_dt",
-        f"""CASE WHEN index = 0 THEN file_status
-                 WHEN line = '' THEN 'blank'
-                 WHEN {_commas("line")} > header_commas THEN 'too_many_fields'
-                 WHEN asof_dt IS NULL THEN 'bad_date'
-                 ELSE 'accepted' END AS status""",
+    is_first, is_readable = F.col("line_no") == 1, has_date_heading("header")
+    status = (
+        F.when(F.col("header").isNull(), "empty_file")
+        .when(is_first, F.when(is_readable, "header").otherwise("bad_header"))
+        .when(F.col("line") == "", "blank")
+        .when(dialect.has_open_quote("line"), "unclosed_quote")
+        .when(F.size(dialect.fields("line")) > F.size("header"), "too_many_fields")
+        .when(F.col("asof_dt").isNull(), "bad_date")
+        .otherwise("accepted")
     )
+    return lines.where(is_first | is_readable).withColumn("status", status)
+
+
+def has_date_heading(header: str) -> Column:
+    return F.trim(F.get(header, 0)).eqNullSafe("Date")
 
 
 def over_all_cores(deliveries: DataFrame) -> DataFrame:
@@ -94,14 +96,14 @@ def quote_cells(deliveries: DataFrame) -> DataFrame:
     return line_cells(file_lines(over_all_cores(deliveries)))
 
 
-def line_cells(lines: DataFrame) -> DataFrame:
-    """The :func:`quote_cells` of rows of :func:`file_lines`."""
+def line_cells(lines: DataFrame, dialect: Dialect = PLAIN, *kept: str) -> DataFrame:
+    """The :func:`quote_cells` of rows of :func:`judge_lines`, with their ``kept`` columns."""
     cells = (
         lines.where("status = 'accepted'")
-        .withColumns({"header": F.split("first_line", ","), "fields": F.split("line", ",")})
+        .withColumn("fields", dialect.fields("line"))
         .selectExpr("*", "posexplode(arrays_zip(header, fields)) AS (index, cell)")
         .where("index > 0 AND trim(cell.header) != ''")
-        .withColumn("quote_value", parse_number("cell.fields"))
+        .withColumn("quote_value", dialect.number("cell.fields"))
     )
     return cells.selectExpr(
         "file_id",
@@ -112,16 +114,13 @@ def line_cells(lines: DataFrame) -> DataFrame:
         "trim(cell.header) AS currency",
         "quote_value",
         "received_at",
+        *kept,
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The unreadable files and rejected rows of :func:`file_lines`, each with a ``reason``."""
+    """The unreadable files and rejected rows of :func:`judge_lines`, each with a ``reason``."""
     rejected = lines.where("status NOT IN ('accepted', 'header', 'blank')")
     return rejected.selectExpr(
         "file_id", "file_name", "received_at", "line_no", "line", "status AS reason"
     )
-
-
-def _commas(text: str) -> str:
-    return f"octet_length({text}) - octet_length(replace({text}, ','))"

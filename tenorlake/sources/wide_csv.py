@@ -1,32 +1,42 @@
-"""One wide CSV file on storage, read in parallel splits however long or wide it is."""
+"""One wide CSV file on storage, read in parallel splits however long or wide it is.
 
+Fields may be quoted and numbers may have thousands commas, as spreadsheets write them. A quoted
+field cannot hold a line break, since a split could not tell where its first record begins.
+"""
+
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorlake.functions.parsing import parse_date, parse_number
+from tenorlake.functions.parsing import (
+    first_field,
+    has_open_quote,
+    parse_date,
+    parse_grouped_number,
+    split_fields,
+)
 from tenorlake.operators.keyed import keep_last
+from tenorlake.sources.date_styles import infer_date_formats
 from tenorlake.tables import PANEL_KEY
 
 _NO_CURRENCY = ("Date", "")
-# Spaces and quotes around fields, and a byte-order mark before the first, carry no meaning.
-_SEPARATOR = '[ "]*+,[ "]*+'
-_MARGINS = r'\A[\uFEFF "]++|[ "]++\z'
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text column ``Date`` and a double column for each currency in the header.
 
-    A folder may hold several parts of one file. A part with another header, or a line with more
-    fields than the header, fails the job, since values would be taken for the wrong currencies.
+    A folder may hold several parts of one file. A part with another header, a line with more
+    fields than the header, or a quote that is never closed fails the job, since values would be
+    taken for the wrong currencies.
     """
     lines, header = _data_lines(spark, path)
     currencies = {index: name for index, name in enumerate(header) if name not in _NO_CURRENCY}
     # Parsing the fields as one array keeps the plan small however many currencies there are.
     return (
-        lines.withColumn("quotes", F.transform("fields", parse_number))
-        .selectExpr("Date", *[f"quotes[{index}]" for index in currencies])
+        lines.withColumn("quotes", F.transform("fields", parse_grouped_number))
+        .selectExpr("Date", *[f"get(quotes, {index})" for index in currencies])
         .toDF("Date", *currencies.values())
     )
 
@@ -56,24 +66,31 @@ def read_csv_cells(spark: SparkSession, path: str, value: str) -> DataFrame:
 
 
 def read_quotes_csv(
-    spark: SparkSession, path: str, value: str, date_formats: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    value: str,
+    date_formats: Sequence[str] | None = None,
+    refuse_ties: bool = False,
 ) -> DataFrame:
     """A wide file as ``asof_dt, currency, <value>``. Of a repeated date the last line counts.
 
-    A date may be followed by a time of day, which is dropped.
+    Without ``date_formats`` the file's dates vote on them; see ``infer_date_formats``. A date may
+    be followed by a time of day, which is dropped.
     """
     lines, header = _data_lines(spark, path)
+    if not date_formats:
+        texts = spark.read.text(path).select(_date_text(header).alias("Date"))
+        date_formats = infer_date_formats(texts, "Date", refuse_ties)
     dated = standardize_dates(lines, formats=date_formats, time_part=True)
     cells = _cells(dated.where("asof_dt IS NOT NULL"), header, value, "asof_dt", "position")
     return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
 
 
 def _cells(lines: DataFrame, header: list[str], value: str, *kept: str) -> DataFrame:
-    headings = F.split(F.lit(",".join(header)), ",").alias("currency")
     return (
-        lines.select(*kept, F.inline(F.arrays_zip(headings, "fields")))
+        lines.select(*kept, F.inline(F.arrays_zip(_names(header).alias("currency"), "fields")))
         .where(f"currency NOT IN {_NO_CURRENCY}")
-        .select(*kept, "currency", parse_number("fields").alias(value))
+        .select(*kept, "currency", parse_grouped_number("fields").alias(value))
     )
 
 
@@ -83,16 +100,31 @@ def _data_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    fields = F.split(F.regexp_replace("value", _MARGINS, ""), _SEPARATOR)
-    lines = spark.read.text(path).select(fields.alias("fields"), position.alias("position"))
-    (header,) = lines.select("fields").where(F.array_contains("fields", "Date")).first() or ([],)
+    added = {"fields": split_fields("value"), "position": position}
+    lines = spark.read.text(path).withColumns(added)
+    names = F.transform("fields", lambda field: F.trim(field))
+    (header,) = lines.where(F.array_contains(names, "Date")).select(names).first() or ([],)
     if not header:
         raise ValueError(f"{path} has no Date column")
+
+    def failure(fault: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", F.lit(f"{path} has {fault} on"), "Date"))
+
     is_header, is_long = F.col("Date").eqNullSafe("Date"), F.size("fields") > len(header)
-    complaint = F.concat(F.lit(f"{path} has more fields than its header on "), "Date")
     is_data = (
-        F.when(~is_header, F.when(is_long, F.raise_error(complaint)).otherwise(True))
-        .when(F.array_join("fields", ",") == ",".join(header), False)
+        F.when(has_open_quote("value"), failure("an unclosed quote"))
+        .when(~is_header, F.when(is_long, failure("more fields than its header")).otherwise(True))
+        .when(names == _names(header), False)
         .otherwise(F.raise_error(f"the parts of {path} have different headers"))
     )
-    return lines.withColumn("Date", F.get("fields", header.index("Date"))).where(is_data), header
+    return lines.withColumn("Date", _date_text(header)).where(is_data), header
+
+
+def _date_text(header: list[str]) -> Column:
+    place = header.index("Date")
+    return F.trim(F.get(split_fields("value"), place) if place else first_field("value"))
+
+
+def _names(header: list[str]) -> Column:
+    """One literal for all names keeps the plan small."""
+    return F.from_json(F.lit(json.dumps(header)), "array<string>")

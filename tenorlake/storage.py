@@ -7,6 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When a file, named as ``DataFrame.inputFiles`` names it, was last modified."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(path).getModificationTime()
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -42,7 +49,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; an existing one is never replaced."""
+        """Make a new file appear whole or not at all, and refuse to replace an existing one.
+
+        HDFS refuses in the rename itself. Where a rename overwrites, as on a local disk or an
+        object store, two writers that look for the file at the same moment can both succeed.
+        """
         draft = self._child(f"draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

@@ -31,6 +31,22 @@ EXCHANGE_RATE = TableSpec(
     key=RATE_KEY,
 )
 
+SOURCED_RATES = TableSpec(
+    name="sourced_rates",
+    zone="raw",
+    columns=f"{EXCHANGE_RATE.columns}, file_id bigint, date_style string",
+    key=RATE_KEY,
+)
+
+FILE_DATE_STYLES = TableSpec(
+    name="file_date_styles",
+    zone="raw",
+    columns="file_id bigint, file_name string, received_at timestamp_ntz, date_style string, "
+    "dates_read bigint, tied_with array<string>, ambiguous boolean",
+    key=("file_id",),
+    dated_by="received_at",
+)
+
 FX_CARRY = TableSpec(
     name="fx_carry",
     zone="features",

@@ -269,3 +269,9 @@ def write_tables(folder: Path, tables: dict[TableSpec, list[tuple]]) -> str:
         shuffled = random.Random(1).sample(rows, len(rows))
         pq.write_table(arrow_table(spec, shuffled), folder / f"{spec.name}.parquet")
     return str(folder)
+
+
+def write_text(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)

@@ -7,10 +7,9 @@ import pytest
 
 from tenorlake import read_carry, read_forward, read_spot
 from tenorlake.plans import jobs
-from tenorlake.sources.deliveries import read_delivered_files
 from tenorlake.sources.wide_csv import read_quotes_csv, read_wide_csv
 from tenorlake.tables import EXCHANGE_RATE, FX_RETURN, QUOTE_FILES, REJECTED_LINES
-from tests.sample_tables import day, frame, moment
+from tests.sample_tables import day, frame, moment, write_text
 
 # EUR is inverted, MXN has a blank cell, CHF has no points, and the dates cross a year end.
 SPOT = """Date,EUR,JPY,MXN,CHF
@@ -46,20 +45,14 @@ def close_to(expected):
     return {key: pytest.approx(values, abs=1e-9) for key, values in expected.items()}
 
 
-def write(path, text):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text)
-    return str(path)
-
-
-@pytest.fixture(params=["two_files", "deliveries"])
-def staged(request, spark, lake, tmp_path):
-    spot, points = write(tmp_path / "spot.csv", SPOT), write(tmp_path / "points.csv", POINTS)
+@pytest.fixture(params=["two_files", "folder"])
+def staged(request, lake, tmp_path):
+    spot = write_text(tmp_path / "in/kind=spot/spot.csv", SPOT)
+    points = write_text(tmp_path / "in/kind=points/points.csv", POINTS)
     if request.param == "two_files":
         jobs.stage_csv(lake, spot, points)
     else:
-        spots = read_delivered_files(spark, spot, "spot")
-        jobs.stage_files(lake, spots.union(read_delivered_files(spark, points, "points")))
+        jobs.stage_folder(lake, str(tmp_path / "in"))
     return lake
 
 
@@ -85,7 +78,7 @@ def test_readers_serve_both_conventions(staged):
 def test_the_last_line_of_a_date_wins_across_file_splits(spark, tmp_path):
     dates = [day("2024-01-01") + dt.timedelta(n % 7) for n in range(3_000)]
     lines = "".join(f"{date},{n}\n" for n, date in enumerate(dates))
-    path = write(tmp_path / "a.csv", "Date,JPY\n" + lines)
+    path = write_text(tmp_path / "a.csv", "Date,JPY\n" + lines)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     found = read_quotes_csv(session, path, "spot").select("asof_dt", "spot").collect()
@@ -93,22 +86,26 @@ def test_the_last_line_of_a_date_wins_across_file_splits(spark, tmp_path):
 
 
 def test_the_strict_load_skips_blank_dates_and_fails_on_wrong_ones(spark, tmp_path):
-    blank = write(tmp_path / "a.csv", SPOT + ",1,2,3,4\n")
-    wrong = write(tmp_path / "b.csv", SPOT + "Total,1,2,3,4\n")
+    blank = write_text(tmp_path / "a.csv", SPOT + ",1,2,3,4\n")
+    wrong = write_text(tmp_path / "b.csv", SPOT + "Total,1,2,3,4\n")
     assert read_quotes_csv(spark, blank, "spot").count() == 16
     with pytest.raises(Exception, match="not a date: Total"):
         read_quotes_csv(spark, wrong, "spot").collect()
     with pytest.raises(ValueError, match="no Date column"):
-        read_wide_csv(spark, write(tmp_path / "c.csv", "Day,EUR\n"))
+        read_wide_csv(spark, write_text(tmp_path / "c.csv", "Day,EUR\n"))
 
 
-@pytest.mark.parametrize("line", ["2024-01-02,1,10,141.5", '2024-01-02,"1,10",141.5'])
-def test_a_line_with_too_many_fields_never_becomes_a_rate(spark, lake, tmp_path, line):
-    path = write(tmp_path / "kind=spot" / "a.csv", f"Date,EUR,JPY\n{line}\n")
+def test_a_line_with_too_many_fields_fails_the_strict_load(spark, lake, tmp_path):
+    path = write_text(tmp_path / "a.csv", "Date,EUR,JPY\n2024-01-02,1,10,141.5\n")
     with pytest.raises(Exception, match="more fields than its header on 2024-01-02"):
-        jobs.stage_csv(lake, path, write(tmp_path / "points.csv", POINTS))
+        jobs.stage_csv(lake, path, write_text(tmp_path / "points.csv", POINTS))
     with pytest.raises(Exception, match="more fields than its header"):
         read_wide_csv(spark, path).collect()
+
+
+@pytest.mark.parametrize("line", ["2024-01-02,1,10,141.5", '2024-01-02,"1,10",141.5'])
+def test_a_delivered_line_with_too_many_commas_never_becomes_a_rate(lake, tmp_path, line):
+    path = write_text(tmp_path / "kind=spot" / "a.csv", f"Date,EUR,JPY\n{line}\n")
     assert jobs.stage_folder(lake, path).isEmpty() and lake.read(EXCHANGE_RATE).isEmpty()
     assert lake.read(REJECTED_LINES).first().reason == "too_many_fields"
 
@@ -117,7 +114,8 @@ def test_a_file_may_have_any_number_of_currencies(spark, tmp_path):
     numbers = range(21_000)
     lines = ['\ufeff"Date",' + ",".join(f'"C{n}"' for n in numbers)]
     lines.append("1/2/2024 16:30:00, " + " ,".join(map(str, numbers)))
-    found = read_quotes_csv(spark, write(tmp_path / "a.csv", "\r\n".join(lines)), "spot").collect()
+    path = write_text(tmp_path / "a.csv", "\r\n".join(lines))
+    found = read_quotes_csv(spark, path, "spot").collect()
     assert set(found) == {(day("2024-01-02"), f"C{n}", n) for n in numbers}
 
 
@@ -128,7 +126,7 @@ def test_a_folder_is_loaded_with_time_parts_and_stated_arrival_times(lake, tmp_p
         "kind=points/file_id=7/c.csv": "Date,JPY\n1/2/2024 00:00:00,.5\n1/2/2024 24:00:00,9",
     }
     for name, text in files.items():
-        write(tmp_path / "in" / name, text)
+        write_text(tmp_path / "in" / name, text)
     jobs.stage_folder(lake, str(tmp_path / "in"))
     rates = lake.read(EXCHANGE_RATE).select("tenor", "rate").collect()
     assert dict(rates) == {"spot": 2, "3M": 2.5}
@@ -136,17 +134,17 @@ def test_a_folder_is_loaded_with_time_parts_and_stated_arrival_times(lake, tmp_p
 
 
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
-    write(tmp_path / "a.csv", "Date,EUR,JPY\n2024-01-02,1.1,140\n")
-    write(tmp_path / "b.csv", "Date,JPY,EUR\n2024-01-03,141,1.2\n")
+    write_text(tmp_path / "a.csv", "Date,EUR,JPY\n2024-01-02,1.1,140\n")
+    write_text(tmp_path / "b.csv", "Date,JPY,EUR\n2024-01-03,141,1.2\n")
     with pytest.raises(Exception, match="different headers"):
         read_wide_csv(spark, str(tmp_path)).collect()
 
 
-def test_a_restated_file_beats_the_original(spark, lake, tmp_path):
+def test_a_restated_file_beats_the_original(lake, tmp_path):
     for name, quote, modified in [("a", 2, 2_000), ("b", 1, 1_000)]:
-        path = write(tmp_path / "in" / f"{name}.csv", f"\ufeffDate,JPY\r\n2024-01-02,{quote}\r\n")
+        path = write_text(tmp_path / f"in/{name}.csv", f"\ufeffDate,JPY\r\n2024-01-02,{quote}\r\n")
         os.utime(path, (modified, modified))
-    jobs.stage_files(lake, read_delivered_files(spark, str(tmp_path / "in"), "spot"))
+    jobs.stage_folder(lake, str(tmp_path / "in"), "spot")
     assert [row.spot for row in read_spot(lake).collect()] == [2.0]
 
 
