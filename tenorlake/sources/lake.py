@@ -1,7 +1,7 @@
 """Keyed Parquet tables that can be merged into safely.
 
 A merge is an anti-join of the stored rows with the batch, over just the date partitions that the
-batch changes. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
+batch names. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
 """
 
 import dataclasses
@@ -17,20 +17,16 @@ from tenorlake.operators.keyed import check_key, collapse_copies, keep_last, wit
 from tenorlake.operators.selection import (
     DateLike,
     as_date,
-    collect_dates,
     conform,
     is_on_dates,
     within_dates,
 )
-from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Version, Written
+from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Transform, Version, Written
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A partition that has been appended to this often is rewritten as one, to keep its files few.
-MAX_APPENDS = 128
-
 
 class Table:
     """One table of a lake. Each write is atomic and creates the table if it is absent."""
@@ -73,6 +69,13 @@ class Table:
         rows = self._files.scan(version, {version.label_of(date) for date in dates})
         return rows.where(is_on_dates(dates, version.dated_by))
 
+    def read_on(self, dates: DataFrame) -> DataFrame:
+        """The rows stored now on any ``asof_dt`` of a stored table of distinct dates.
+
+        The dates are not collected. Spark prunes the partitions by them while the query runs.
+        """
+        return self._files.scan_dates(self._existing(), dates)
+
     def last_date(self) -> dt.date | None:
         """The latest stored date; ``None`` if there is no dated row."""
         version = self._current()
@@ -82,21 +85,21 @@ class Table:
     def start_from(self, path: str) -> None:
         """Create the table from existing Parquet data, without copying or ever changing it.
 
-        The data must stay where it is. A period moves into the lake when a write first changes it.
+        The data must stay where it is. A period moves into the lake when a write first names it.
         """
         version, source = self._current(), Folder(self.spark, path)
         if version.number:
             raise FileExistsError(f"the table {self.path} exists already")
         if not source.exists():
             raise FileNotFoundError(path)
-        self._publish(dataclasses.replace(version, base=source.uri()), step=None)
+        self._files.publish(dataclasses.replace(version, base=source.uri()))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         version = self._current()
-        if not self._done_before(version, self.step):
+        if not self._done_before(version):
             emptied = dataclasses.replace(version, partitions={}, base=None, moved=[])
-            self._publish(emptied.changed([], [self._files.write(version, rows)]), self.step)
+            self._publish(emptied.changed([], [self._files.write(version, rows)]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without comparing them with stored ones."""
@@ -109,9 +112,8 @@ class Table:
         version = self._current()
         written = self._files.write(version, rows)
         yield written.rows
-        step = self._step_of(written)
-        if not self._done_before(version, step):
-            self._commit(version, _crowded(version), written, step, keep=lambda stored: stored)
+        if not self._done_before(version):
+            self._commit(version, [], written)
 
     def upsert(self, batch: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`merge` a batch that may hold several rows per key.
@@ -129,60 +131,64 @@ class Table:
         unique = keep_last(batch, key, order_by) if order_by else collapse_copies(batch, key)
         return self.merge(unique)
 
-    def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
+    def merge(
+        self,
+        rows: DataFrame,
+        delete: DataFrame | None = None,
+        *,
+        sift: Transform | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> DataFrame:
         """Let each of ``rows``, whose keys are unique, replace its stored row or be inserted.
 
         A key with a null in it never matches. ``delete`` lists stored rows to remove in the same
         step. The rows are computed once, and are returned as written for the next stage to use.
-        A period is rewritten only if one of its stored rows changes, so a repeated merge is free.
+        The stored rows of their periods are scanned once, by the anti-join that retains the rest.
+
+        ``sift`` filters the rows as they are written. ``check`` is called after that, and leaves
+        the table as it was if it raises.
         """
         version, key = self._current(), self.spec.key
-        if self._done_before(version, self.step):
-            return rows
-        batch = written = self._files.write(version, rows)
-        step = self._step_of(written)
-        if self._done_before(version, step):
-            # All that a repeat would add again are the rows that no key can match.
-            written = self._files.write(version, written.rows.dropna(subset=key))
+        written = self._files.write(version, rows, sift)
+        if self._done_before(version):
+            return written.rows
+        if check is not None:
+            check()
         named, labels = written.rows.select(*key), set(written.labels)
         if delete is not None:
             named = named.unionByName(delete.select(*key))
-            labels.update(map(version.label_of, collect_dates(delete, version.dated_by)))
-        changed, overlapping = self._compare(version, labels, written, delete)
-        rewritten = changed & (overlapping | _crowded(version))
-        written = dataclasses.replace(written, labels=written.labels & changed)
-        self._commit(version, rewritten, written, step, lambda old: without_keys(old, named, key))
-        return batch.rows
+        if self.spec.dated_by != version.dated_by:
+            # This key says nothing about the period that a stored match is in.
+            delete = self._files.scan_range(version).join(named, list(key), "left_semi")
+        if delete is not None:
+            periods = delete.select(version.label_column()).distinct()
+            labels.update(label for (label,) in periods.collect())
+        self._commit(version, labels, written, lambda stored: without_keys(stored, named, key))
+        return written.rows
 
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
         """Make ``rows`` the whole content of ``dates``; rows of other dates are ignored."""
         version = self._current()
-        if not self._done_before(version, self.step):
+        if not self._done_before(version):
             replaced = is_on_dates(dates, version.dated_by)
             written = self._files.write(version, rows.where(replaced))
             labels = set(map(version.label_of, dates))
-            self._commit(version, labels, written, self.step, lambda old: old.where(~replaced))
+            self._commit(version, labels, written, lambda old: old.where(~replaced))
 
-    def fold(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        group: Sequence[str] | None = None,
-    ) -> DataFrame:
+    def fold(self, rows: DataFrame, reduce: Transform, group: Sequence[str] = ()) -> DataFrame:
         """Combine ``rows`` with the stored ones; ``reduce`` turns rows of equal key into one.
 
         Returns what is now stored for every ``group`` (by default every key) that ``rows`` touch.
         """
         version = self._current()
         batch = self._files.write(version, reduce(rows))
-        step = self._step_of(batch)
         if not version.may_hold(batch.labels):
-            self._commit(version, [], batch, step)
+            self._commit(version, [], batch)
             return batch.rows
         stored = self._files.scan(version, batch.labels)
-        if not self._done_before(version, step):
+        if not self._done_before(version):
             combined = self._files.write(version, reduce(stored.unionByName(batch.rows)))
-            self._commit(version, batch.labels, combined, step)
+            self._commit(version, batch.labels, combined)
             stored = combined.rows
         return stored.join(batch.rows, list(group or self.spec.key), "left_semi")
 
@@ -196,44 +202,10 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _compare(
-        self, version: Version, labels: set[int], written: Written, delete: DataFrame | None
-    ) -> tuple[set[int], set[int]]:
-        """The periods that a merge changes, and those in which it names a stored row."""
-        if self.spec.dated_by != version.dated_by:
-            # This key says nothing about the partition that a stored match is in.
-            stored = self._files.scan_range(version)
-        elif version.may_hold(labels):
-            stored = self._files.scan(version, labels)
-        else:
-            return set(written.labels), set()
-        key = list(self.spec.key)
-        row = F.struct(version.label_column().alias("label"), F.struct("*").alias("values"))
-        named = written.rows.select(*key, row.alias("_new"))
-        if delete is not None:
-            removed = without_keys(delete.select(*key), written.rows, key)
-            named = named.unionByName(removed, allowMissingColumns=True)
-        # Unlike the outer join, this can broadcast a small batch, so unnamed rows are not shuffled.
-        matched = stored.join(named, key, "left_semi").select(*stored.columns)
-        sides = named.join(matched.select(*key, row.alias("_old")), key, "left").selectExpr(
-            "stack(2, _old.label, true, _new.label, false) AS (label, stored)",
-            "NOT _old <=> _new AS differs",
-        )
-        found = sides.where("label IS NOT NULL").distinct().collect()
-        changed = {side.label for side in found if side.differs}
-        return changed, {side.label for side in found if side.stored}
-
-    def _step_of(self, written: Written) -> str | None:
-        """What tells a write from others of its run: the step's name, or else its rows."""
-        if self.run_id is None or self.step is not None:
-            return self.step
-        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
-        return "{} rows, {}".format(*written.rows.agg(F.count("*"), checksum).first())
-
-    def _done_before(self, version: Version, step: str | None) -> bool:
-        done = self.run_id == version.run_id and step in version.steps
+    def _done_before(self, version: Version) -> bool:
+        done = self.run_id == version.run_id and self.step in version.steps
         if done:
-            log.info("run %s has written %s to %s already", self.run_id, step, self.path)
+            log.info("run %s has written %s to %s already", self.run_id, self.step, self.path)
         return done
 
     def _commit(
@@ -241,30 +213,23 @@ class Table:
         version: Version,
         labels: Collection[int],
         written: Written,
-        step: str | None,
-        keep: Callable[[DataFrame], DataFrame] | None = None,
+        keep: Transform | None = None,
     ) -> None:
         """Add ``written``, and of the rows stored under ``labels`` retain what ``keep`` selects."""
         writes = [written]
         if keep is not None and version.may_hold(labels):
             writes.append(self._files.write(version, keep(self._files.scan(version, labels))))
         if labels or written.labels or not version.number:
-            self._publish(version.changed(labels, writes), step)
+            self._publish(version.changed(labels, writes))
 
-    def _publish(self, changed: Version, step: str | None) -> None:
-        if self.run_id is not None and step is not None:
+    def _publish(self, changed: Version) -> None:
+        if self.run_id is not None and self.step is not None:
             earlier = changed.steps if changed.run_id == self.run_id else []
-            changed = dataclasses.replace(changed, run_id=self.run_id, steps=[*earlier, step])
+            changed = dataclasses.replace(changed, run_id=self.run_id, steps=[*earlier, self.step])
         self._files.publish(changed)
         log.info("%s is at version %d", self.path, changed.number + 1)
 
 
-def _crowded(version: Version) -> set[int]:
-    inherited = version.inherited(version.partitions)
-    parts = {label: len(ids) + (label in inherited) for label, ids in version.partitions.items()}
-    return {label for label, count in parts.items() if count >= MAX_APPENDS}
-
-
 @dataclasses.dataclass(frozen=True)
 class Lake:
     """The tables under one root folder.
@@ -272,9 +237,8 @@ class Lake:
     New tables are partitioned by year, month or day as the two periods say: the finer they are,
     the less a small merge rewrites.
 
-    ``run_id`` names one execution of any number of jobs. Every batch is applied, but one that the
-    run has stored before doubles nothing when the run is started again. With a ``step`` as well,
-    each table is written once in that step, and a repeat is skipped whatever its rows.
+    With a ``run_id`` and a ``step`` of that run, each table is written once in the step, so that
+    replaying it doubles nothing. A run may have any number of steps.
     """
 
     spark: SparkSession
@@ -307,7 +271,7 @@ class Lake:
             for folder in TableFiles(self.spark, f"{self.root}/{zone}/{name}").retired_folders()
         ]
 
-    def for_run(self, run_id: str, step: str | None = None) -> "Lake":
+    def for_run(self, run_id: str | None, step: str) -> "Lake":
         return dataclasses.replace(self, run_id=run_id, step=step)
 
 

@@ -12,27 +12,25 @@ Until that file appears, readers see the table as it was.
 
 import dataclasses
 import datetime as dt
-import itertools
 import json
 import math
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorlake.operators.selection import conform
+from tenorlake.operators.selection import conform, within_dates
 from tenorlake.storage import Folder
 
 # A partition is labelled yyyy, yyyymm or yyyymmdd: the number yyyymmdd divided by these.
 PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _UNDATED = 0
 _LABEL = "lake_period"
 
-# Scattered periods are pushed down to a scan as at most this many date ranges that cover them.
-_PUSHED_RANGES = 16
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was stored, and the job can be run again."""
@@ -75,28 +73,9 @@ class Version:
         number = f"year({date}) * 10000L + month({date}) * 100 + day({date})"
         return F.expr(f"nvl(({number}) DIV {PERIOD_DIVISORS[self.period]}, {_UNDATED})")
 
-    def in_periods(self, labels: Collection[int]) -> Column:
-        """Whether a row has one of the labels, stated with date ranges that reach the scan."""
-        exact = self.label_column().isin(sorted(labels))
-        dated = sorted(set(labels) - {_UNDATED})
-        possible = range(self.label_of(dt.date.min), self.label_of(dt.date.max) + 1)
-        if self.dated_by is None or not all(label in possible for label in dated):
-            return exact
-        gaps = sorted(range(1, len(dated)), key=lambda place: dated[place - 1] - dated[place])
-        cuts = sorted({0, *gaps[: _PUSHED_RANGES - 1], len(dated)})
-        date = f"CAST(`{self.dated_by}` AS DATE)"
-        ranges = [
-            f"{date} >= {self._first_day(dated[first])} "
-            f"AND {date} < {self._first_day(dated[end - 1])} + INTERVAL 1 {self.period}"
-            for first, end in itertools.pairwise(cuts)
-        ]
-        if _UNDATED in labels:
-            ranges.append(f"{date} IS NULL OR {date} < DATE '{dt.date.min}'")
-        return F.expr(" OR ".join(ranges)) & exact
-
-    def _first_day(self, label: int) -> str:
+    def first_day(self, label: int) -> dt.date:
         number = label * PERIOD_DIVISORS[self.period]
-        return f"DATE '{dt.date(number // 10_000, number // 100 % 100 or 1, number % 100 or 1)}'"
+        return dt.date(number // 10_000, number // 100 % 100 or 1, number % 100 or 1)
 
     def inherited(self, labels: Iterable[int]) -> set[int]:
         """Those of the labels whose rows, if there are any, are still in the base."""
@@ -140,14 +119,16 @@ class TableFiles:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job changed {self.path}") from error
 
-    def write(self, version: Version, rows: DataFrame) -> Written:
-        write_id = uuid.uuid4().hex
-        labelled = conform(rows, version.columns).withColumn(_LABEL, version.label_column())
+    def write(self, version: Version, rows: DataFrame, sift: Transform | None = None) -> Written:
+        """Write new files. ``sift`` filters the rows in the very tasks that write them."""
+        write_id, order = uuid.uuid4().hex, [_LABEL]
+        labelled = rows.withColumn(_LABEL, version.label_column())
         if version.dated_by is not None:
             # Rebalancing gathers small periods into few files and splits large ones over many
             # tasks. Sorting lets date filters skip row groups.
-            labelled = labelled.hint("rebalance", _LABEL)
-            labelled = labelled.sortWithinPartitions(_LABEL, version.dated_by)
+            labelled, order = labelled.hint("rebalance", _LABEL), [_LABEL, version.dated_by]
+        sifted = sift(labelled) if sift else labelled
+        labelled = conform(sifted, f"{version.columns}, {_LABEL} long").sortWithinPartitions(*order)
         labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/data/{write_id}")
         labels = self._labels_in(write_id)
         folders = [self._folder(write_id, label) for label in labels]
@@ -159,7 +140,33 @@ class TableFiles:
         if not inherited:
             return rows
         base = self._load(version, [version.base])
-        return rows.unionByName(base.where(version.in_periods(inherited)))
+        first, last = min(inherited), max(inherited)
+        if version.label_of(dt.date.min) <= first and last <= version.label_of(dt.date.max):
+            # Unlike the labels, plain date bounds let Parquet skip row groups.
+            date, start, end = f"date(`{version.dated_by}`)", *map(version.first_day, (first, last))
+            base = base.where(f"{date} >= DATE '{start}'")
+            base = base.where(f"{date} < DATE '{end}' + INTERVAL 1 {version.period}")
+        return rows.unionByName(base.where(version.label_column().isin(sorted(inherited))))
+
+    def scan_dates(self, version: Version, dates: DataFrame) -> DataFrame:
+        """The rows on the distinct ``asof_dt`` of a table, by a join that prunes as it runs.
+
+        The calendar bounds what is broadcast. Stating that bound also gives the dates the filter
+        without which Spark would not use them for dynamic partition pruning.
+        """
+        days = within_dates(dates.select("asof_dt"), dt.date.min, dt.date.max)
+        days = days.toDF(version.dated_by)
+        wanted = F.broadcast(days.select(version.label_column(), "*").toDF("_label", "_day"))
+        same_day = F.col(version.dated_by).cast("date") == F.col("_day")
+        folders = self._folders(version, version.partitions)
+        # The partitions lie below the folders of several writes, whose names are no keys.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        reader = reader.schema(f"{version.columns}, {_LABEL} long")
+        own = reader.option("basePath", self.path).parquet(*folders)
+        rows = own.join(wanted, same_day & (F.col(_LABEL) == F.col("_label")), "semi").drop(_LABEL)
+        if version.base is None:
+            return rows
+        return rows.unionByName(self._base_rows(version).join(wanted, same_day, "semi"))
 
     def scan_range(
         self, version: Version, first: float = -math.inf, last: float = math.inf
@@ -168,9 +175,7 @@ class TableFiles:
         labels = [label for label in version.partitions if first <= label <= last]
         if version.base is None:
             return self._own_rows(version, labels)
-        base = self._load(version, [version.base])
-        if version.moved:
-            base = base.where(~version.label_column().isin(version.moved))
+        base = self._base_rows(version)
         return self._own_rows(version, labels).unionByName(base) if labels else base
 
     def holds_other_data(self) -> bool:
@@ -188,9 +193,16 @@ class TableFiles:
             if write_id not in version.partitions.get(label, ())
         ]
 
+    def _base_rows(self, version: Version) -> DataFrame:
+        base = self._load(version, [version.base])
+        return base.where(~version.label_column().isin(version.moved)) if version.moved else base
+
     def _own_rows(self, version: Version, labels: Iterable[int]) -> DataFrame:
+        return self._load(version, self._folders(version, labels))
+
+    def _folders(self, version: Version, labels: Iterable[int]) -> list[str]:
         parts = [(part, label) for label in labels for part in version.partitions.get(label, ())]
-        return self._load(version, [self._folder(*part) for part in parts])
+        return [self._folder(*part) for part in parts]
 
     def _folder(self, write_id: str, label: int) -> str:
         return f"{self.path}/data/{write_id}/{_LABEL}={label}"

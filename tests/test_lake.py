@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -103,41 +104,29 @@ def test_append_keeps_the_stored_files(spark, table):
     assert table.last_date() == NEWER
 
 
-def test_many_appends_are_gathered_into_few_files(spark, table, monkeypatch):
-    monkeypatch.setattr("tenorlake.sources.lake.MAX_APPENDS", 3)
-    added = [(NEWER, code, 1.0) for code in "ABC"]
-    for row in added:
-        table.append(frame(spark, QUOTES, [row]))
-    assert len(table.read_dates([NEW, NEWER]).inputFiles()) == 2
-    assert rows_of(table.read()) == STORED + added
-
-
 def test_fold_adds_up_once_per_run(spark, lake, table):
     def add(rows):
         return rows.groupBy(*KEY).agg(F.sum("rate").alias("rate"))
 
     batch = frame(spark, QUOTES, [(NEW, "JPY", 1.0), (NEW, "JPY", 2.0)])
     for run_id, total in [("first", 104.0), ("first", 104.0), ("second", 107.0)]:
-        touched = lake.for_run(run_id).table(QUOTES).fold(batch, add)
+        touched = lake.for_run(run_id, "add").table(QUOTES).fold(batch, add)
         assert rows_of(touched) == [(NEW, "JPY", total)]
     assert table.read().count() == len(STORED)
 
 
-def test_a_run_tells_new_batches_from_repeats_and_a_named_step_runs_once(spark, lake, table):
-    run, step = (lake.for_run("night", name).table(QUOTES) for name in (None, "load"))
-    for value in (1.0, 2.0, 1.0):
-        run.upsert(frame(spark, QUOTES, [(None, "A", value), (NEWER, "A", value)]))
-        step.append(frame(spark, QUOTES, [(NEWER, "B", value)]))
-    added = [(None, "A", 1.0), (None, "A", 2.0), (NEWER, "A", 1.0), (NEWER, "B", 1.0)]
+def test_each_step_of_a_run_is_applied_once(spark, lake, table):
+    for step, value in [("first", 1.0), ("second", 2.0), ("first", 1.0)]:
+        batch = frame(spark, QUOTES, [(None, "A", value), (NEWER, "A", value)])
+        lake.for_run("night", step).table(QUOTES).upsert(batch)
+    added = [(None, "A", 1.0), (None, "A", 2.0), (NEWER, "A", 2.0)]
     assert rows_of(table.read()) == sorted(STORED + added, key=str)
 
 
-def test_equal_rows_and_new_keys_rewrite_nothing(spark, table):
-    files = set(table.read().inputFiles())
-    table.merge(frame(spark, QUOTES, STORED), delete=frame(spark, QUOTES, [(NEW, "absent", 1.0)]))
-    assert set(table.read().inputFiles()) == files
-    table.merge(frame(spark, QUOTES, [(NEW, "ZAR", 1.0), STORED[0]]))
-    assert len(set(table.read().inputFiles()) - files) == 1 and files < {*table.read().inputFiles()}
+def test_a_merge_scans_only_its_periods_and_only_once(spark, table):
+    with patch.object(TableFiles, "scan", autospec=True, side_effect=TableFiles.scan) as scan:
+        table.merge(frame(spark, QUOTES, [(NEW, "ZAR", 1.0), STORED[1]]))
+    assert [call.args[2] for call in scan.call_args_list] == [{202401}]
     assert rows_of(table.read()) == [*STORED, (NEW, "ZAR", 1.0)]
 
 
@@ -147,12 +136,13 @@ def test_a_merge_pushes_its_dates_down_to_an_adopted_table(spark, lake, tmp_path
     frame(spark, QUOTES, [*STORED, (None, "JPY", 1.0)]).write.parquet(str(tmp_path / "input"))
     lake.table(QUOTES).start_from(str(tmp_path / "input"))
     files = TableFiles(session, lake.table(QUOTES).path)
-    touched = files.scan(files.latest(), [0, 201905, 202401, 202402])
+    touched = files.scan(files.latest(), [201905, 202401, 202402])
     touched.explain()
     pushed = capsys.readouterr().out.partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(asof_dt,2019-05-01)" in pushed
     assert "LessThan(asof_dt,2024-03-01)" in pushed
-    assert rows_of(touched) == [(None, "JPY", 1.0), *STORED[1:]]
+    assert rows_of(touched) == STORED[1:]
+    assert rows_of(files.scan(files.latest(), [0, 202401])) == [(None, "JPY", 1.0), *STORED[1:]]
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
