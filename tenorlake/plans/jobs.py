@@ -1,9 +1,10 @@
 """The batch jobs that keep a lake's rates, carry and returns up to date.
 
 Each stage reads what the earlier ones stored and ends in one atomic write by key. A job that was
-stopped can therefore simply be started again, and a second run rewrites nothing.
+stopped can therefore simply be started again, and a second run changes no row.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,14 @@ from tenorlake.plans.corrections import CORRECTION_ORDER, corrected_rows
 from tenorlake.plans.lookback import warm_up_start
 from tenorlake.plans.rates import outright_forwards, rates_from_cells, rates_from_feed, stack_rates
 from tenorlake.plans.restatement import restate
-from tenorlake.plans.returns import STANDARD_HORIZONS, daily_returns, horizon_returns
+from tenorlake.plans.returns import (
+    DROP_REASONS,
+    STANDARD_HORIZONS,
+    daily_returns,
+    horizon_returns,
+    returns_with_reasons,
+)
+from tenorlake.plans.tally import Tally
 from tenorlake.runtime import run_together
 from tenorlake.sources.deliveries import (
     file_lines,
@@ -52,6 +60,8 @@ from tenorlake.tables import (
     REJECTED_MESSAGES,
 )
 
+log = logging.getLogger(__name__)
+
 
 def stage_csv(
     lake: Lake,
@@ -157,12 +167,17 @@ def build_returns(
     *,
     warm_up: bool = False,
     carry: DataFrame | None = None,
-) -> None:
+    max_dropped_share: float = 1.0,
+) -> dict[str, int]:
     """Compute daily returns for a slice and merge them over the stored returns.
 
     The calendar is that of the slice, so its first date gets no return. With ``warm_up`` the job
     also reads the lake's calendar entry before ``start``. ``carry`` is restated carry to use in
     place of the stored one. No stored return is deleted.
+
+    Returns how many of the slice's spot rows were ``written`` and how many were dropped for each
+    reason, as the write itself counted them. Above ``max_dropped_share`` the job fails instead and
+    stores nothing.
     """
     since = as_date(start)
     if warm_up and since is not None:
@@ -170,7 +185,12 @@ def build_returns(
     rates = read_slice(lake, EXCHANGE_RATE, since, end, currencies)
     if carry is None:
         carry = read_slice(lake, FX_CARRY, since, end, currencies)
-    lake.table(FX_RETURN).merge(within_dates(daily_returns(rates, carry), start))
+    tally = Tally(DROP_REASONS, max_dropped_share)
+    judged = within_dates(returns_with_reasons(rates, carry), start)
+    lake.table(FX_RETURN).merge(judged, sift=tally.sift, check=tally.check)
+    counts = tally.counts()
+    log.info("spot rows by outcome: %s", counts)
+    return counts
 
 
 def build_horizon_returns(

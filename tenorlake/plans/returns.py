@@ -14,7 +14,7 @@ from tenorlake.conventions import (
     forward_days,
 )
 from tenorlake.functions.pricing import carry_return, spot_return, tenor_label, tenor_trading_days
-from tenorlake.functions.rules import meets_all
+from tenorlake.functions.rules import first_unmet, meets_all
 from tenorlake.operators.calendar import (
     by_currency_in_date_order,
     calendar_lag,
@@ -25,7 +25,7 @@ from tenorlake.operators.calendar import (
     shift_calendar,
 )
 from tenorlake.operators.reshape import side_by_side
-from tenorlake.operators.selection import HAS_PANEL_KEY
+from tenorlake.operators.selection import HAS_PANEL_KEY, of_tenors, spot_rows
 from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 RETURN_PARTS = ("spot_return", "carry_return", "total_return")
@@ -39,6 +39,16 @@ RETURN_CONDITIONS = {
     " AND abs(carry_prev) < double('Infinity')",
     "overflow": "abs(total_return) < double('Infinity')",
 }
+# The same for every dated spot row, in the order in which its defects are reported.
+DROP_REASONS = {
+    "no_carry_row": "has_carry",
+    "bad_spot": RETURN_CONDITIONS["bad_spot"],
+    "bad_carry": RETURN_CONDITIONS["bad_carry"],
+    "first_date": "day_no > 1",
+    "no_prior_row": "prior IS NOT NULL",
+    "bad_prior": RETURN_CONDITIONS["bad_prior"],
+    "overflow": RETURN_CONDITIONS["overflow"],
+}
 
 
 def _legs(rates: DataFrame, carry: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -66,9 +76,17 @@ def spot_beside_carry(
     )
 
 
-def spot_carry_panel(rates: DataFrame, carry: DataFrame) -> DataFrame:
-    """``asof_dt, currency, spot, carry`` wherever both tables have a row, null or not."""
-    paired = spot_beside_carry(rates, carry).where("has_carry")
+def spot_carry_panel(rates: DataFrame, carry: DataFrame, bucketed: bool = False) -> DataFrame:
+    """``asof_dt, currency, spot, carry`` wherever both tables have a row, null or not.
+
+    The ``bucketed`` tables of a currency store are merged bucket by bucket. That takes no shuffle,
+    and leaves the rows in the partitioning and the order that a lag needs.
+    """
+    if bucketed:
+        standard = of_tenors(carry, STANDARD_DAYS).hint("merge")
+        paired = spot_rows(rates).join(standard, ["currency", "asof_dt"])
+    else:
+        paired = spot_beside_carry(rates, carry).where("has_carry")
     return paired.selectExpr(*PANEL_KEY, "spot", "carry")
 
 
@@ -123,12 +141,26 @@ def panel_returns(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_year(returns).selectExpr(*PANEL_KEY, *RETURN_PARTS, "year", "carry")
 
 
-def daily_returns(rates: DataFrame, carry: DataFrame) -> DataFrame:
+def daily_returns(rates: DataFrame, carry: DataFrame, bucketed: bool = False) -> DataFrame:
     """:func:`panel_returns` on the calendar that all currencies of the two tables share.
 
     A currency that misses a calendar date gets no return on it or on the next one.
     """
-    return panel_returns(spot_carry_panel(rates, carry), returns_calendar(rates, carry))
+    return panel_returns(spot_carry_panel(rates, carry, bucketed), returns_calendar(rates, carry))
+
+
+def returns_with_reasons(rates: DataFrame, carry: DataFrame) -> DataFrame:
+    """Every dated spot row with its returns, and the first ``reason`` to drop it, if there is one.
+
+    The rows without a reason are those of :func:`daily_returns`.
+    """
+    numbered = join_calendar(spot_beside_carry(rates, carry), returns_calendar(rates, carry))
+    prior = calendar_lag(F.struct("spot", "carry"), per=["has_carry"])
+    lagged = numbered.withColumn("prior", prior).selectExpr(
+        "*", "prior.spot AS spot_prev", "prior.carry AS carry_prev"
+    )
+    reason = first_unmet(DROP_REASONS).alias("reason")
+    return with_year(with_returns(lagged)).select(*PANEL_KEY, *RETURN_PARTS, "year", reason)
 
 
 def horizon_returns(

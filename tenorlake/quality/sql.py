@@ -4,15 +4,13 @@ from tenorlake.plans.sql import STAGE_EXCHANGE_RATES_SQL
 from tenorlake.sources.sql import CLEAN_FEED_QUOTES_SQL, FILE_LINES_SQL, PARSE_QUOTE_FILES_SQL
 from tenorlake.sql_parts import (
     INVERTED,
-    PANEL,
+    MISSING_RETURNS,
     PER_USD,
     RATE_KEY,
-    RETURNS,
     TENORS,
     VALID_RATES,
     VALID_SPOTS,
     carry_of,
-    lagged,
 )
 
 QUOTE_FILE_AUDIT_SQL = rf"""
@@ -87,19 +85,7 @@ FULL JOIN (FROM fx_carry WHERE isfinite(carry)) s USING ({RATE_KEY})
 GROUP BY ALL
 """
 
-MISSING_RETURN_REASONS_SQL = f"""
-SELECT asof_dt, currency,
-       CASE WHEN has_prev IS NULL THEN 'no_carry_row'
-            WHEN spot IS NULL OR spot <= 0 OR NOT isfinite(spot) THEN 'bad_spot'
-            WHEN carry IS NULL OR NOT isfinite(carry) THEN 'bad_carry'
-            WHEN prev_dt IS NULL THEN 'first_date'
-            WHEN NOT has_prev THEN 'no_prior_row'
-            WHEN spot_prev > 0 AND isfinite(spot_prev) AND isfinite(carry_prev) THEN 'overflow'
-            ELSE 'bad_prior' END AS reason
-FROM (FROM exchange_rate ANTI JOIN ({RETURNS}) USING (asof_dt, currency))
-LEFT JOIN ({lagged(PANEL)}) USING (asof_dt, currency)
-WHERE tenor_days = 0 AND asof_dt IS NOT NULL
-"""
+MISSING_RETURN_REASONS_SQL = MISSING_RETURNS
 
 # Every calendar date from each currency's first valid spot to its last, with the latest one so far.
 _SPOT_GRID = f"""

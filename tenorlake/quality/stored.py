@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions.numeric import is_finite, is_price
 from tenorlake.functions.pricing import tenor_label, units_per_usd
-from tenorlake.functions.rules import first_unmet
-from tenorlake.operators.calendar import DATE_BIT, DATE_STRETCH, calendar_lag, join_calendar
+from tenorlake.operators.calendar import DATE_BIT, DATE_STRETCH
 from tenorlake.operators.keyed import without_keys
 from tenorlake.operators.selection import spot_rows
 from tenorlake.plans.carry import carry_from_rates
-from tenorlake.plans.returns import (
-    RETURN_CONDITIONS,
-    returns_calendar,
-    spot_beside_carry,
-    with_returns,
-)
+from tenorlake.plans.returns import returns_with_reasons
 from tenorlake.tables import PANEL_KEY, RATE_KEY
 
 
@@ -114,19 +108,5 @@ def carry_drift(rates: DataFrame, carry: DataFrame, tolerance: float = 0.001) ->
 
 def explain_missing_returns(rates: DataFrame, carry: DataFrame) -> DataFrame:
     """Every dated spot row that gets no daily return, with the first ``reason`` that applies."""
-    numbered = join_calendar(spot_beside_carry(rates, carry), returns_calendar(rates, carry))
-    prior = calendar_lag(F.struct("spot", "carry"), per=["has_carry"])
-    lagged = numbered.withColumn("prior", prior).selectExpr(
-        "*", "prior.spot AS spot_prev", "prior.carry AS carry_prev"
-    )
-    needs = {
-        "no_carry_row": "has_carry",
-        "bad_spot": RETURN_CONDITIONS["bad_spot"],
-        "bad_carry": RETURN_CONDITIONS["bad_carry"],
-        "first_date": "day_no > 1",
-        "no_prior_row": "prior IS NOT NULL",
-        "bad_prior": RETURN_CONDITIONS["bad_prior"],
-        "overflow": RETURN_CONDITIONS["overflow"],
-    }
-    explained = with_returns(lagged).select(*PANEL_KEY, first_unmet(needs).alias("reason"))
+    explained = returns_with_reasons(rates, carry).select(*PANEL_KEY, "reason")
     return explained.where("reason IS NOT NULL")
