@@ -6,7 +6,8 @@ from tenorlake.conventions import MAJOR_CURRENCIES, SPOT_DAYS, STANDARD_DAYS
 from tenorlake.operators import calendar, keyed, reshape, selection
 from tenorlake.plans.corrections import latest_corrections
 from tenorlake.plans.queries import spots_with_carry
-from tenorlake.sources.inputs import read_input
+from tenorlake.sources.footers import stored_extent
+from tenorlake.sources.inputs import input_path, read_input
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, RATE_CORRECTIONS, RATE_KEY
 
 
@@ -40,8 +41,9 @@ def corrections_as_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and the last date of the stored rates."""
-    return selection.date_bounds(read_input(spark, data_dir, EXCHANGE_RATE))
+    """The first and the last date of the stored rates, from their Parquet footers."""
+    extent = stored_extent(spark, input_path(data_dir, EXCHANGE_RATE), EXCHANGE_RATE)
+    return extent.select("first_dt", "last_dt")
 
 
 def rate_universe(spark: SparkSession, data_dir: str) -> DataFrame:

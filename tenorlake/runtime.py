@@ -38,6 +38,16 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which then hold for its DataFrames alone."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    inherited = {name: value for name, value in changed.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts until its scope or application ends."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

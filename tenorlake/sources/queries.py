@@ -13,8 +13,10 @@ from tenorlake.plans.corrections import CORRECTION_ORDER, corrected_rows
 from tenorlake.plans.queries import lake_after_a_night
 from tenorlake.runtime import scratch_path
 from tenorlake.sources import export, readers
+from tenorlake.sources.by_currency import store_by_currency
 from tenorlake.sources.deliveries import line_cells
-from tenorlake.sources.inputs import read_input, scratch_lake
+from tenorlake.sources.footers import stored_extent
+from tenorlake.sources.inputs import input_path, read_input, scratch_lake
 from tenorlake.sources.lake import upsert
 from tenorlake.tables import (
     CLEAN_QUOTES,
@@ -59,6 +61,24 @@ def major_market_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_spot(lake, currencies=MAJOR_CURRENCIES, units_per_usd=False)
 
 
+def clustered_major_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tenors of the major currencies, served from a copy of the rates sorted by currency."""
+    lake, path = scratch_lake(spark, data_dir, EXCHANGE_RATE), scratch_path(spark, "by-currency")
+    store = store_by_currency(lake, path, tables=[EXCHANGE_RATE])
+    return readers.read_forward(store, currencies=MAJOR_CURRENCIES)
+
+
+def table_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date bounds and row counts of the stored rates and carry, from their Parquet footers."""
+    rates, carry = (
+        stored_extent(spark, input_path(data_dir, spec), spec).selectExpr(
+            f"'{spec.name}' AS table_name", "*"
+        )
+        for spec in (EXCHANGE_RATE, FX_CARRY)
+    )
+    return spark.createDataFrame(rates.collect() + carry.collect(), rates.schema)
+
+
 def read_forward(spark: SparkSession, data_dir: str, start: str = "2023-10-02") -> DataFrame:
     """One-, three- and six-month outright forwards in market convention, from a date on."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE)
@@ -94,13 +114,14 @@ def forward_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def carry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_matrix(spark: SparkSession, data_dir: str, currency_list: str | None = None) -> DataFrame:
     """Three-month carry as one array per date.
 
-    The array column's metadata has the path of the ``currency_list``, a table of its positions.
+    A table of its positions is written to the new folder ``currency_list``, whose path is in the
+    array column's metadata. Name one to keep the matrix; the default ends with the application.
     """
     matrix, currencies = dense_matrix(read_carry(spark, data_dir), "carry", "carries")
-    path = scratch_path(spark, "currency-list")
+    path = currency_list or scratch_path(spark, "currency-list")
     currencies.write.parquet(path)
     return matrix.withMetadata("carries", {"currency_list": path})
 

@@ -1,7 +1,8 @@
 """Serve stored spot, forward and carry series, long or as a date-by-currency matrix.
 
 Date bounds are inclusive and optional, and undated rows never appear. ``currencies=None`` means all
-currencies and an empty list means none. Values come as stored: nothing is filled or cleaned.
+currencies and an empty list means none. Values come as stored: nothing is filled or cleaned. A lake
+is quick for a few dates, and a currency store for the whole history of a few currencies.
 """
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,13 @@ from tenorlake.operators.selection import (
     quote_as,
     within_dates,
 )
+from tenorlake.sources.by_currency import CurrencyStore
 from tenorlake.sources.lake import Lake
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, TableSpec
 
 
 def read_slice(
-    lake: Lake,
+    lake: Lake | CurrencyStore,
     spec: TableSpec,
     start: DateLike | None = None,
     end: DateLike | None = None,
@@ -34,7 +36,7 @@ def read_slice(
 
 
 def read_spot(
-    lake: Lake,
+    lake: Lake | CurrencyStore,
     start: DateLike | None = None,
     end: DateLike | None = None,
     currencies: Currencies | None = None,
@@ -49,7 +51,7 @@ def read_spot(
 
 
 def read_forward(
-    lake: Lake,
+    lake: Lake | CurrencyStore,
     start: DateLike | None = None,
     end: DateLike | None = None,
     currencies: Currencies | None = None,
@@ -72,7 +74,7 @@ def read_forward(
 
 
 def read_carry(
-    lake: Lake,
+    lake: Lake | CurrencyStore,
     start: DateLike | None = None,
     end: DateLike | None = None,
     currencies: Currencies | None = None,

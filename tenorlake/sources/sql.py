@@ -145,3 +145,11 @@ EXPORT_CURRENCY_MATRICES_SQL = f"""
 {_matrix_cells("forward", "exchange_rate", "units_per_usd", 90)} UNION ALL
 {_matrix_cells("carry", "fx_carry", "carry", 90)}
 """
+
+CLUSTERED_MAJOR_CURVES_SQL = f"SELECT * FROM ({WHOLE_CURVES_SQL}) WHERE currency IN {MAJORS}"
+
+TABLE_EXTENTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, min(asof_dt) AS first_dt, max(asof_dt) AS last_dt,
+               count(*) AS rows, count(*) - count(asof_dt) AS undated_rows FROM {table}"""
+    for table in ("exchange_rate", "fx_carry")
+)
