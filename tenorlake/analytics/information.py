@@ -20,6 +20,14 @@ _GROUP = ("asof_dt", "signal", "horizon")
 _DECIMALS = 10
 
 
+def signal_values(returns: DataFrame, *kept: str) -> DataFrame:
+    """Each return row once per ``signal`` with a finite ``value``, and its ``kept`` columns."""
+    features = trailing_features(returns, "carry", *kept)
+    rounded = features.withColumns({name: F.round(name, _DECIMALS) for name in SIGNALS})
+    signals = _stacked(SIGNALS, SIGNALS).alias("signal", "value")
+    return rounded.select("asof_dt", "currency", *kept, signals).where(is_finite("value"))
+
+
 def information_coefficients(
     returns: DataFrame, horizons: Sequence[int] = STANDARD_HORIZONS, min_currencies: int = 3
 ) -> DataFrame:
@@ -29,13 +37,11 @@ def information_coefficients(
     their mean rank, and ``rank_ic`` is null if either side is constant.
     """
     outcomes = {f"after_{days}": following(growth("total_return"), days) - 1 for days in horizons}
-    features = trailing_features(returns.withColumns(outcomes), "carry", *outcomes)
-    measures = (*SIGNALS, *outcomes)
-    rounded = features.withColumns({name: F.round(name, _DECIMALS) for name in measures})
+    rounded = {name: F.round(outcome, _DECIMALS) for name, outcome in outcomes.items()}
     pairs = materialize(
-        rounded.select("*", _stacked(SIGNALS, SIGNALS).alias("signal", "value"))
+        signal_values(returns.withColumns(rounded), *outcomes)
         .select("*", _stacked(horizons, list(outcomes)).alias("horizon", "outcome"))
-        .where(is_finite("value") & is_finite("outcome"))
+        .where(is_finite("outcome"))
         .select(*_GROUP, "value", "outcome")
     )
     spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("outcome_rank"))

@@ -11,8 +11,10 @@ from tenorlake.portfolio.positions import (
     roll_chains,
     with_maturity,
 )
-from tenorlake.sources.inputs import read_input
-from tenorlake.tables import EXCHANGE_RATE, FORWARD_POSITIONS
+from tenorlake.portfolio.rebalance import build_signal_weights
+from tenorlake.portfolio.settlement import build_settlements
+from tenorlake.sources.inputs import read_input, scratch_lake
+from tenorlake.tables import EXCHANGE_RATE, FORWARD_POSITIONS, FX_CARRY, SETTLEMENTS, SIGNAL_WEIGHTS
 
 VALUATION_DATE = "2024-01-12"
 
@@ -55,3 +57,19 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book, the weights under which all its currencies contribute the same risk."""
     positions = read_input(spark, data_dir, FORWARD_POSITIONS)
     return parity_weights(positions, returns_with_carry(spark, data_dir))
+
+
+def settle_matured_positions(
+    spark: SparkSession, data_dir: str, until: str = VALUATION_DATE
+) -> DataFrame:
+    """Every matured forward settled at its fixing, with its book's realized profit and loss."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE)
+    build_settlements(lake, read_input(spark, data_dir, FORWARD_POSITIONS), until)
+    return lake.read(SETTLEMENTS)
+
+
+def rebalance_signal_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal's monthly long-short weights, the trades that reach them and what they earned."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
+    build_signal_weights(lake)
+    return lake.read(SIGNAL_WEIGHTS)

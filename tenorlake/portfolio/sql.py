@@ -1,5 +1,6 @@
 """The results of ``portfolio.queries`` in DuckDB SQL."""
 
+from tenorlake.analytics.sql import PERIOD_RETURNS_SQL, ROLLING_RETURN_FEATURES_SQL
 from tenorlake.functions.sql import POSITIONS_ON_IMM_CALENDAR_SQL
 from tenorlake.sql_parts import IMM_CALENDAR, RETURNS, VALID_SPOTS, carry_of
 
@@ -78,3 +79,45 @@ SELECT book_id, count(asof_dt) AS scenarios, min(loss) FILTER (in_tail) AS value
        avg(loss) FILTER (in_tail) AS expected_shortfall
 FROM ranked GROUP BY book_id
 """
+
+SETTLE_MATURED_POSITIONS_SQL = f"""
+WITH matured AS MATERIALIZED (
+    FROM ({_POSITIONS})
+    WHERE notional_usd IS NOT NULL AND start_dt < maturity_dt AND maturity_dt <= '2024-01-12'),
+settled AS (
+    SELECT position_id, book_id, p.currency, maturity_dt, asof_dt AS fixing_dt, spot AS fixing_spot,
+           CASE WHEN deal_rate > 0 AND isfinite(deal_rate)
+                THEN notional_usd * (deal_rate / spot - 1) END AS realized_usd
+    FROM matured p
+    ASOF LEFT JOIN ({VALID_SPOTS}) s ON s.currency = p.currency AND maturity_dt >= asof_dt)
+SELECT *, sum(coalesce(realized_usd, 0)) OVER so_far AS book_realized_usd
+FROM settled WINDOW so_far AS (PARTITION BY book_id ORDER BY maturity_dt)
+"""
+
+REBALANCE_SIGNAL_PORTFOLIOS_SQL = f"""
+WITH months AS MATERIALIZED (
+    SELECT period_start AS month_start, currency, total_return
+    FROM ({PERIOD_RETURNS_SQL}) WHERE period = 'month'),
+signals AS (
+    FROM (FROM ({ROLLING_RETURN_FEATURES_SQL}) JOIN fx_carry USING (asof_dt, currency)
+          WHERE tenor_days = 90)
+    UNPIVOT (level FOR signal IN (momentum_21, momentum_65, carry_to_risk, carry))),
+scores AS (
+    SELECT signal, last_day(asof_dt) + 1 AS month_start, currency,
+           arg_max(round(level, 10), asof_dt) AS score
+    FROM signals WHERE isfinite(level) GROUP BY ALL),
+tilts AS (
+    SELECT *, rank() OVER (g ORDER BY score) - rank() OVER (g ORDER BY score DESC) AS tilt
+    FROM scores WINDOW g AS (PARTITION BY signal, month_start)),
+weights AS MATERIALIZED (
+    SELECT signal, month_start, currency,
+           tilt / greatest(sum(abs(tilt)) OVER (PARTITION BY signal, month_start) / 2, 1) AS held
+    FROM tilts),
+earlier AS (SELECT * REPLACE (last_day(month_start) + 1 AS month_start) FROM weights)
+SELECT signal, month_start, currency, coalesce(weights.held, 0) AS weight,
+       weight - coalesce(earlier.held, 0) AS trade,
+       coalesce(weight * total_return, 0) AS contribution
+FROM weights FULL JOIN earlier USING (signal, month_start, currency)
+LEFT JOIN months USING (month_start, currency)
+WHERE month_start <= (SELECT last_day(max(month_start)) + 1 FROM months)
+"""

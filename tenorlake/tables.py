@@ -92,6 +92,24 @@ RETURN_FEATURES = TableSpec(
     key=PANEL_KEY,
 )
 
+SIGNAL_WEIGHTS = TableSpec(
+    name="signal_weights",
+    zone="portfolios",
+    columns="signal string, month_start date, currency string, weight double, trade double, "
+    "contribution double",
+    key=("signal", "month_start", "currency"),
+    dated_by="month_start",
+)
+
+SETTLEMENTS = TableSpec(
+    name="settlements",
+    zone="portfolios",
+    columns="position_id bigint, book_id bigint, currency string, maturity_dt date, "
+    "fixing_dt date, fixing_spot double, realized_usd double, book_realized_usd double",
+    key=("position_id",),
+    dated_by="maturity_dt",
+)
+
 QUOTE_FILES = TableSpec(
     name="quote_files",
     zone="raw",

@@ -11,7 +11,9 @@ from tenorlake.sql_parts import grid_of
 from tests.comparison import assert_matches_sql
 
 # Sums of dollar amounts in the millions are exact to a fraction of a cent, not to 1e-12.
-TOLERANCES = {"book_pnl_attribution": 1e-4, "book_value_at_risk": 1e-4}
+TOLERANCES = dict.fromkeys(
+    ["book_pnl_attribution", "book_value_at_risk", "settle_matured_positions"], 1e-4
+)
 
 # Estimates and fitted models, which other test modules check against brute force or their laws.
 WITHOUT_SQL = {
