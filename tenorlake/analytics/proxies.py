@@ -1,42 +1,112 @@
 """Proxy hedges: for each currency, the others whose centred returns have the greatest cosine.
 
-The search is exact at every size. It is a blocked matrix product, from whose tiles only each
-currency's best few matches are kept, so no task holds more than two blocks of series.
+The series are put in an order that tends to keep similar ones together, by the sides on which they
+lie of some random planes, and each block of neighbours in that order is compared in full. Blocks
+are equally large however many series are alike, so one ordering costs linear time. More orderings
+are added until an audit finds that enough of the proxies are as good as the true best.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.analytics.comovement import unit_series
-from tenorlake.operators.matrix import BLOCK_SIZE, map_tiles, to_matrix
-from tenorlake.runtime import materialize
+from tenorlake.operators.matrix import BLOCK_SIZE, collect_days, in_blocks, to_matrix
+from tenorlake.operators.numbering import number_rows
+from tenorlake.runtime import materialize, spread
 
 _CANDIDATE_COLUMNS = "currency string, proxy string, similarity double"
+_PLANES = 48
+_MAX_ORDERINGS_PER_ROUND = 16
+
+
+def find_proxies(
+    returns: DataFrame,
+    proxies: int = 3,
+    block_size: int = BLOCK_SIZE,
+    good_share: float = 0.96,
+    tolerance: float = 0.01,
+    audit_series: int = 256,
+) -> DataFrame:
+    """Each currency's best ``proxies`` found, by rank and with their true similarity.
+
+    A proxy is good if it is within ``tolerance`` of the true best of its rank. The search ends when
+    ``good_share`` of them are for a seeded sample of ``audit_series``, which alone is broadcast and
+    compared with all series.
+    """
+    if block_size < 2 * (proxies + 1):
+        raise ValueError("half a block must hold a currency and all its proxies")
+    series = materialize(unit_series(returns))
+    total, days = series.count(), collect_days(series)
+    best = _true_best(series, days, proxies, audit_series)
+    found, done = None, 0
+    while True:
+        orderings = range(done, done + min(max(done, 1), _MAX_ORDERINGS_PER_ROUND))
+        met = _best_in_blocks(series, _blocks(series, days, orderings, total, block_size), proxies)
+        known = met if found is None else met.unionByName(found.drop("proxy_rank"))
+        found, done = materialize(_rank(known, proxies)), orderings.stop
+        audited = best.join(found, ["currency", "proxy_rank"], "left")
+        is_good = F.col("similarity") >= F.col("best") - max(tolerance, 1e-11)
+        good, rows = audited.agg(F.count_if(is_good), F.count("*")).first()
+        if good >= min(good_share, 1) * rows:
+            return found
+
+
+def _true_best(series: DataFrame, days: np.ndarray, proxies: int, sampled: int) -> DataFrame:
+    """``currency, proxy_rank, best`` for a sample, by brute force."""
+    sample = series.orderBy(F.xxhash64("currency")).limit(sampled).toArrow().to_pandas()
+    context = series.sparkSession.sparkContext
+    shared = context.broadcast((sample["currency"].to_numpy(), to_matrix(sample, days)))
 
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, vectors = shared.value
+        for block in in_blocks(batches):
+            cosines = vectors @ to_matrix(block, days).T
+            yield _best_per_row(cosines, codes, block["currency"].to_numpy(), proxies)
 
-def find_proxies(returns: DataFrame, proxies: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each currency's best ``proxies`` by rank, with their similarity."""
+    ranked = _rank(series.mapInPandas(scan, _CANDIDATE_COLUMNS), proxies)
+    return materialize(ranked.selectExpr("currency", "proxy_rank", "similarity AS best"))
 
-    def best_in_tile(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+
+def _blocks(
+    series: DataFrame, days: np.ndarray, orderings: range, total: int, block_size: int
+) -> DataFrame:
+    """``currency, block`` for each ordering. Only codes and signatures are sorted."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = [np.random.default_rng(n).standard_normal((len(days), _PLANES)) for n in orderings]
+        for block in in_blocks(batches):
+            vectors = to_matrix(block, days)
+            for ordering, normals in zip(orderings, planes):
+                signature = (vectors @ normals > 0) @ (1 << np.arange(_PLANES))
+                yield block[["currency"]].assign(ordering=ordering, signature=signature)
+
+    signed = materialize(series.mapInPandas(sign, "currency string, ordering int, signature long"))
+    lot = F.xxhash64("ordering", "currency")
+    placed = number_rows(signed, "place", "ordering", "signature", lot)
+    blocks = math.ceil(total / block_size)
+    return placed.selectExpr("currency", f"place * {blocks} DIV {max(total, 1)} AS block")
+
+
+def _best_in_blocks(series: DataFrame, blocks: DataFrame, proxies: int) -> DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("currency")
         vectors, codes = to_matrix(rows), rows["currency"].to_numpy()
-        cosines = vectors[left] @ vectors[right].T
-        found = [_best_per_row(cosines, codes[left], codes[right], proxies)]
-        if left[0] != right[0]:
-            found.append(_best_per_row(cosines.T, codes[right], codes[left], proxies))
-        return pd.concat(found)
+        return _best_per_row(vectors @ vectors.T, codes, codes, proxies)
 
-    series = materialize(unit_series(returns))
-    return _rank(map_tiles(series, best_in_tile, _CANDIDATE_COLUMNS, block_size), proxies)
+    members = spread(series.join(blocks, "currency"), "block")
+    return members.groupBy("block").applyInPandas(compare, _CANDIDATE_COLUMNS)
 
 
 def _rank(candidates: DataFrame, proxies: int) -> DataFrame:
+    pairs = candidates.groupBy("currency", "proxy").agg(F.max("similarity").alias("similarity"))
     best_first = Window.partitionBy("currency").orderBy(F.desc("similarity"), "proxy")
     rank = F.row_number().over(best_first).alias("proxy_rank")
-    return candidates.select("currency", rank, "proxy", "similarity").where(
-        f"proxy_rank <= {proxies}"
-    )
+    return pairs.select("currency", rank, "proxy", "similarity").where(f"proxy_rank <= {proxies}")
 
 
 def _best_per_row(

@@ -1,6 +1,7 @@
 """Sketch-based results against the true numbers, and blocked results against unblocked ones."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -90,7 +91,7 @@ def test_a_bloc_holds_currencies_that_are_linked_only_through_others(spark):
 
 
 @pytest.mark.parametrize("own_noise", [0.3, 30.0])
-def test_proxies_of_a_large_universe_are_the_true_best(spark, own_noise):
+def test_an_exacting_audit_leads_to_the_true_best_proxies(spark, own_noise):
     rng = np.random.default_rng(2)
     # A third of the currencies are pegged to one another, and the rest form small blocs.
     moves = rng.standard_normal((40, 80)).repeat(10, axis=0)
@@ -101,10 +102,34 @@ def test_proxies_of_a_large_universe_are_the_true_best(spark, own_noise):
     best_possible = -np.sort(-cosines, axis=1)
 
     returns = made_up_returns(spark, {str(n): values for n, values in enumerate(moves)})
-    found = proxies.find_proxies(returns, block_size=18).toPandas()
+    exacting = {"good_share": 1, "tolerance": 0, "audit_series": len(moves)}
+    found = proxies.find_proxies(returns, block_size=150, **exacting).toPandas()
     currency, proxy = found["currency"].astype(int), found["proxy"].astype(int)
 
     assert len(found.drop_duplicates(["currency", "proxy"])) == len(found) == 3 * len(moves)
     np.testing.assert_allclose(found["similarity"], cosines[currency, proxy], atol=1e-9)
     shortfall = best_possible[currency, found["proxy_rank"] - 1] - found["similarity"]
     assert shortfall.max() < 1e-9
+
+
+def test_ten_thousand_currencies_get_good_proxies_from_a_part_of_all_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Each currency follows the dollar, one of 500 blocs, and noise of its own.
+    moves = rng.standard_normal(60) + rng.standard_normal((500, 60)).repeat(20, axis=0)
+    moves += 0.6 * rng.standard_normal(moves.shape)
+    centred = moves - moves.mean(axis=1, keepdims=True)
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    nearest = [np.sort(-some @ units.T)[:, 1:4].copy() for some in np.split(units, 20)]
+
+    monkeypatch.setattr(proxies, "_blocks", spy := Mock(wraps=proxies._blocks))
+    returns = made_up_returns(spark, {str(n): values for n, values in enumerate(moves)})
+    found = proxies.find_proxies(returns).toPandas()
+    currency, proxy = found["currency"].astype(int), found["proxy"].astype(int)
+
+    assert len(found.drop_duplicates(["currency", "proxy"])) == len(found) == 3 * len(moves)
+    true_similarity = (units[currency] * units[proxy]).sum(axis=1)
+    np.testing.assert_allclose(found["similarity"], true_similarity, atol=1e-9)
+    shortfall = -np.vstack(nearest)[currency, found["proxy_rank"] - 1] - found["similarity"]
+    assert (shortfall <= 0.01).mean() >= 0.9
+    _, _, orderings, _, block_size = spy.call_args.args
+    assert orderings.stop * block_size < len(moves) / 2
