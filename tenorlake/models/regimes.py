@@ -39,8 +39,15 @@ _MIN_STRESS_RATIO = 1.15
 _MIN_TURBULENCE = 0.05
 _MIN_SPREAD = 0.05
 
+# Without regimes a fit creeps on for hundreds of steps. After the first few, it is given up once
+# so many more steps at its present pace would still not bring the evidence that two states need.
+_TRIAL_STEPS = 10
+_HOPEFUL_STEPS = 50
+
 _BLOCK_DAYS = 512
-_SUMMARY = "block long, transfer array<double>, statistics array<double>, change double"
+_SUMMARY = (
+    "block long, transfer array<double>, statistics array<double>, change double, gain double"
+)
 _LABELS = (
     "asof_dt date, currencies long, turbulence double, "
     "live_probability double, stress_probability double, gain double"
@@ -122,9 +129,12 @@ def _two_regimes(labelled: DataFrame) -> bool:
         )
         .first()
     )
-    # The Bayesian information criterion charges half the logarithm of the dates for each of the
-    # second mean and the two chances of switching.
-    return gain > 1.5 * math.log(seen) and gap is not None and gap >= math.log(_MIN_STRESS_RATIO)
+    return gain > _needed_gain(seen) and gap is not None and gap >= math.log(_MIN_STRESS_RATIO)
+
+
+def _needed_gain(dates: float) -> float:
+    """What the Bayesian information criterion charges for a mean and two chances of switching."""
+    return 1.5 * math.log(dates)
 
 
 def _stress_probabilities(dates: DataFrame, max_steps: int) -> tuple[DataFrame | None, bool]:
@@ -159,12 +169,15 @@ def _baum_welch(blocks: DataFrame, model: _Model, max_steps: int) -> tuple[_Fit,
         summarize = functools.partial(_summarize, model, recent)
         return sorted(blocks.mapInArrow(summarize, _SUMMARY).collect())
 
-    recent, summaries = [], summaries_of(model, [])
-    for _ in range(max_steps):
+    recent, summaries, gain = [], summaries_of(model, []), 0.0
+    for step in range(max_steps):
         fit = _chain(model, summaries)
         model, recent = _improve(fit.totals), [*recent[-1:], fit]
         summaries = summaries_of(model, recent)
-        if max(summary.change for summary in summaries) < 1e-5:
+        before, gain = gain, sum(summary.gain for summary in summaries)
+        hoped_for = gain + _HOPEFUL_STEPS * max(gain - before, 0)
+        is_hopeless = step >= _TRIAL_STEPS and hoped_for < _needed_gain(fit.totals[:, 1].sum())
+        if is_hopeless or max(summary.change for summary in summaries) < 1e-5:
             return fit, True
     return fit, False
 
@@ -193,18 +206,20 @@ def _improve(totals: np.ndarray) -> _Model:
 def _summarize(
     model: _Model, recent: list[_Fit], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each block under ``model``, and the largest ``change`` between the two ``recent`` fits."""
+    """Each block under ``model``, its ``change`` in the ``recent`` fits and its last ``gain``."""
     for batch in batches:
         for row in batch.to_pylist():
             block, opens, levels = row["block"], row["opens"], np.array(row["levels"], float)
             transfer, statistics = _statistics(levels, opens, model)
-            smoothed = [0, 0, *(_smooth(levels, opens, block, fit)[1][:, 1] for fit in recent)]
+            passes = [_smooth(levels, opens, block, fit) for fit in recent]
+            smoothed = [0, 0, *(hindsight[:, 1] for _, hindsight, _ in passes)]
             yield pa.record_batch(
                 {
                     "block": [block],
                     "transfer": [transfer.ravel()],
                     "statistics": [statistics.ravel()],
                     "change": [float(np.max(np.abs(smoothed[-1] - smoothed[-2])))],
+                    "gain": [sum((gains.sum() for *_, gains in passes[-1:]), 0.0)],
                 }
             )
 
