@@ -12,11 +12,16 @@ from tenorlake import catalog
 from tenorlake.analytics.signals import build_return_features
 from tenorlake.conventions import TENOR_TRADING_DAYS
 from tenorlake.plans import jobs
+from tenorlake.plans.date_refresh import refresh_dates
 from tenorlake.plans.spreadsheets import stage_spreadsheets
+from tenorlake.portfolio.rebalance import build_signal_weights
+from tenorlake.portfolio.settlement import build_settlements
 from tenorlake.quality.repair import build_processed_rates
 from tenorlake.quality.spot import build_filled_spot
 from tenorlake.runtime import get_session
+from tenorlake.sources.by_currency import store_by_currency
 from tenorlake.sources.export import export_lake, export_matrices
+from tenorlake.sources.footers import stored_extent
 from tenorlake.sources.inputs import stream_parquet
 from tenorlake.sources.lake import Lake
 from tenorlake.sources.layout import PERIOD_DIVISORS
@@ -28,6 +33,7 @@ from tenorlake.streaming.runner import start_stream
 from tenorlake.streaming.sessions import apply_sessions
 from tenorlake.tables import (
     EXCHANGE_RATE,
+    FORWARD_POSITIONS,
     FX_CARRY,
     FX_RETURN,
     QUOTE_FEED,
@@ -64,19 +70,20 @@ _LAKE_OPTIONS = ("root", "daily_period", "intraday_period", "run_id")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    run = options.pop("run")
+    run, name = options.pop("run"), options.pop("command")
     if run is _list_queries:
         return run()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tenorlake").setLevel(logging.INFO)
-    lake_options = {name: options.pop(name) for name in _LAKE_OPTIONS if name in options}
-    spark = get_session()
-    run(Lake(spark, **lake_options) if lake_options else spark, **options)
+    lake_options = {key: options.pop(key) for key in _LAKE_OPTIONS if key in options}
+    # Within a run, a command with the same options is the same step.
+    spark, step = get_session(), f"{name} {sorted(options.items())}"
+    run(Lake(spark, **lake_options, step=step) if lake_options else spark, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenorlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
 
     def command(name: str, run: Callable, like: Callable | None = None) -> argparse.ArgumentParser:
         summary = _summary(like or run)
@@ -120,6 +127,22 @@ def _parser() -> argparse.ArgumentParser:
 
     returns = _with_slice(command("returns", jobs.build_returns))
     returns.add_argument("--warm-up", action="store_true")
+    returns.add_argument("--max-dropped-share", type=float, help="fail and store nothing above it")
+
+    _with_lake(command("refresh-dates", _refresh_dates)).add_argument("path")
+
+    by_currency = _with_lake(command("by-currency", store_by_currency))
+    by_currency.add_argument("path")
+    by_currency.add_argument("--buckets", type=int)
+
+    extent = command("extent", _print_extent)
+    extent.add_argument("table", choices=_DAILY_TABLES)
+    extent.add_argument("path", help="plain Parquet, such as an export")
+
+    settle = functools.partial(_load, build_settlements, FORWARD_POSITIONS)
+    settlements = _with_lake(command("settle", settle, like=build_settlements))
+    settlements.add_argument("path", help="Parquet file or folder of forward_positions rows")
+    settlements.add_argument("--until", type=dt.date.fromisoformat, required=True)
 
     horizons = _with_slice(command("horizon-returns", jobs.build_horizon_returns))
     horizons.add_argument("--tenors", nargs="+", choices=TENOR_TRADING_DAYS)
@@ -130,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     _with_lake(command("process-rates", build_processed_rates))
     _with_lake(command("fill-spot", build_filled_spot))
     _with_lake(command("features", build_return_features))
+    _with_lake(command("rebalance", build_signal_weights))
     _with_lake(command("retired", _print_retired))
 
     stream = _with_lake(command("stream", _stream))
@@ -173,8 +197,18 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].split("; returns")[0].rstrip(".")
 
 
-def _load(job: Callable, spec: TableSpec, lake: Lake, path: str) -> None:
-    job(lake, lake.spark.read.schema(spec.columns).parquet(path))
+def _load(job: Callable, spec: TableSpec, lake: Lake, path: str, **options: object) -> None:
+    job(lake, lake.spark.read.schema(spec.columns).parquet(path), **options)
+
+
+def _refresh_dates(lake: Lake, path: str) -> None:
+    """Recompute carry and returns on every asof_dt that a Parquet table lists."""
+    refresh_dates(lake, lake.spark.read.parquet(path))
+
+
+def _print_extent(spark: SparkSession, table: str, path: str) -> None:
+    """Print a Parquet table's date bounds and row counts from its footers."""
+    stored_extent(spark, path, _DAILY_TABLES[table]).show()
 
 
 def _import(lake: Lake, table: str, path: str, rename: Sequence[Sequence[str]] = ()) -> None:

@@ -1,14 +1,17 @@
 """The lake jobs, run over a folder of input tables in a scratch lake. The inputs never change."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.operators.keyed import keep_last
 from tenorlake.plans import jobs
 from tenorlake.plans.carry import carry_from_rates, join_forward_spot
 from tenorlake.plans.corrections import return_changes, version_history
+from tenorlake.plans.date_refresh import refresh_dates
 from tenorlake.plans.rates import join_spot_points, outright_forwards, stack_rates, tag_tenor
 from tenorlake.plans.returns import calendar_report, daily_returns, spot_carry_panel
-from tenorlake.runtime import run_together
+from tenorlake.runtime import run_together, scratch_path
+from tenorlake.sources.by_currency import store_by_currency
 from tenorlake.sources.deliveries import CELL_ORDER, quote_cells
 from tenorlake.sources.inputs import read_input, scratch_lake
 from tenorlake.sources.lake import Lake
@@ -95,6 +98,19 @@ def build_fx_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(FX_RETURN)
 
 
+def return_build_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many spot rows the returns job wrote, and how many it dropped for each reason."""
+    counts = jobs.build_returns(scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY))
+    return spark.createDataFrame(pa.table({"outcome": [*counts], "spot_rows": [*counts.values()]}))
+
+
+def bucketed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns from rates and carry bucketed by currency, joined and lagged unshuffled."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
+    store = store_by_currency(lake, scratch_path(spark, "by-currency"))
+    return daily_returns(store.read(EXCHANGE_RATE), store.read(FX_CARRY), bucketed=True)
+
+
 def build_returns_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of returns for every forward tenor held for a day, a week and a month."""
     lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY)
@@ -124,6 +140,15 @@ def refresh_slice_with_warm_up(
     return lake.read(FX_RETURN)
 
 
+def refresh_corrected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return table after carry and returns were redone on every date that was corrected."""
+    lake = scratch_lake(spark, data_dir, EXCHANGE_RATE, FX_CARRY, period="month")
+    jobs.build_returns(lake)
+    corrected = jobs.upsert_corrections(lake, read_input(spark, data_dir, RATE_CORRECTIONS))
+    refresh_dates(lake, corrected)
+    return lake.read(FX_RETURN)
+
+
 def append_daily_returns(
     spark: SparkSession, data_dir: str, built_until: str = "2023-12-20"
 ) -> DataFrame:
@@ -153,9 +178,9 @@ def lake_after_a_night(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_from_rates(spark: SparkSession, data_dir: str) -> Lake:
+def lake_from_rates(spark: SparkSession, data_dir: str, period: str = "month") -> Lake:
     """A scratch lake with a copy of the stored rates, and the carry and returns that they imply."""
-    lake, rates = scratch_lake(spark, period="month"), read_input(spark, data_dir, EXCHANGE_RATE)
+    lake, rates = scratch_lake(spark, period=period), read_input(spark, data_dir, EXCHANGE_RATE)
     run_together(
         spark,
         lambda: lake.table(EXCHANGE_RATE).overwrite(rates),

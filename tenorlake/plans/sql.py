@@ -7,6 +7,7 @@ from tenorlake.sources.sql import (
     TABLES_AFTER_A_NIGHT,
 )
 from tenorlake.sql_parts import (
+    MISSING_RETURNS,
     PANEL,
     PER_USD,
     RATE_KEY,
@@ -149,3 +150,19 @@ SELECT asof_dt, (row_number() OVER (ORDER BY asof_dt))::INTEGER AS day_no, prev_
        count(*) AS currencies, count(*) FILTER (has_prev) AS continuing
 FROM ({lagged(PANEL)}) GROUP BY asof_dt, prev_dt
 """
+
+BUCKETED_RETURNS_SQL = RETURNS_WITH_CARRY
+
+REFRESH_CORRECTED_DATES_SQL = f"""
+WITH corrected AS MATERIALIZED ({UPSERT_RATE_CORRECTIONS_SQL}),
+fresh AS ({carry_of("FROM corrected SEMI JOIN rate_corrections USING (asof_dt)")})
+{returns_of(panel_of("FROM corrected", merged("FROM fx_carry", "FROM fresh")))}
+"""
+
+RETURN_BUILD_COUNTS_SQL = f"""
+WITH spots AS (SELECT reason FROM ({MISSING_RETURNS}) UNION ALL SELECT 'written' FROM ({RETURNS}))
+SELECT outcome, count(reason) AS spot_rows
+FROM unnest(['written', 'no_carry_row', 'bad_spot', 'bad_carry', 'first_date', 'no_prior_row',
+             'bad_prior', 'overflow']) outcomes(outcome)
+LEFT JOIN spots ON reason = outcome GROUP BY outcome
+"""

@@ -31,14 +31,14 @@ def stream_feed_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_files_to_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A carry table kept current as spot and points files are delivered."""
-    lake = scratch_lake(spark, period="month")
+    lake = scratch_lake(spark, period="day")
     drain(lake, "files", stream_input(spark, data_dir, QUOTE_FILES), apply_files)
     return lake.read(FX_CARRY)
 
 
 def stream_corrections_to_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A return table kept equal to a full rebuild as rate corrections arrive."""
-    lake = lake_from_rates(spark, data_dir)
+    lake = lake_from_rates(spark, data_dir, period="day")
     drain(lake, "corrections", stream_input(spark, data_dir, RATE_CORRECTIONS), apply_corrections)
     return lake.read(FX_RETURN)
 

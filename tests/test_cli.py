@@ -2,10 +2,11 @@ import pytest
 
 from tenorlake.cli import main
 from tenorlake.plans.sql import BUILD_FX_CARRY_SQL, RESTATE_CORRECTED_RETURNS_SQL
+from tenorlake.portfolio.sql import SETTLE_MATURED_POSITIONS_SQL
 from tenorlake.quality.sql import SPOT_GAPS_SQL
 from tenorlake.sql_parts import carry_of
 from tenorlake.streaming.sessions import QUOTING_SESSIONS
-from tenorlake.tables import FX_CARRY, FX_RETURN
+from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN, SETTLEMENTS
 from tests.comparison import assert_matches_sql
 
 
@@ -32,6 +33,26 @@ def test_a_slice_of_all_tenors(run, lake, small_dir):
     assert_matches_sql(lake.read(FX_CARRY), expected, small_dir)
 
 
+def test_one_run_id_spans_commands_and_doubles_no_undated_rate(run, lake, small_dir):
+    for _ in range(2):
+        run("import exchange_rate {data}/exchange_rate.parquet --run-id night")
+    run("carry --run-id night")
+    run("carry --tenor-days 30 --run-id night")
+    assert_matches_sql(lake.read(EXCHANGE_RATE), "FROM exchange_rate", small_dir)
+    assert_matches_sql(lake.read(FX_CARRY), carry_of(tenors="IN (30, 90)"), small_dir)
+
+
+def test_settle_and_copy_by_currency(run, lake, small_dir, tmp_path, capsys):
+    for table in ("exchange_rate", "fx_carry"):
+        run(f"import {table} {{data}}/{table}.parquet --daily-period year")
+    run("settle {data}/forward_positions.parquet --until 2023-09-30")
+    expected = f"FROM ({SETTLE_MATURED_POSITIONS_SQL}) WHERE maturity_dt <= '2023-09-30'"
+    assert_matches_sql(lake.read(SETTLEMENTS), expected, small_dir, 1e-4)
+    run(f"by-currency {tmp_path}/store --buckets 2")
+    main(["extent", "fx_carry", f"{tmp_path}/store/fx_carry"])
+    assert f"|{lake.table(FX_CARRY).last_date()}|" in capsys.readouterr().out
+
+
 def test_sessions_stream_without_agreed_pauses(run, lake):
     run("stream sessions {data}/quote_feed.parquet")
     assert lake.read(QUOTING_SESSIONS).count() > 0

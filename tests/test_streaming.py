@@ -31,7 +31,7 @@ from tenorlake.tables import (
 )
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_before_commit
-from tests.sample_tables import arrow_table, awkward_rows, frame, message, moment
+from tests.sample_tables import arrow_table, awkward_rows, frame, message, moment, rate, weekdays
 
 
 @pytest.fixture
@@ -155,3 +155,30 @@ def test_the_rows_that_a_batch_touches_do_not_grow_with_the_history(spark, tmp_p
         run_together(spark, *[functools.partial(handle, lake, feed) for handle in handlers])
     rows = [sum(pq.read_metadata(file).num_rows for file in files) for files in touched]
     assert 0 < max(rows[6:]) <= max(rows[:6])
+
+
+def test_files_and_corrections_write_as_many_rows_in_every_batch(spark, tmp_path):
+    dates = weekdays("2024-01-01", "2024-01-30")
+    filed, corrected = (Lake(spark, str(tmp_path / name), "day") for name in ("filed", "corrected"))
+    rates = [rate(date, code, days, 2.0) for date in dates for code in "AB" for days in (0, 90)]
+    corrected.table(EXCHANGE_RATE).overwrite(frame(spark, EXCHANGE_RATE, rates))
+    jobs.build_carry(corrected)
+    jobs.build_returns(corrected)
+
+    def rows_written(lake, handle, spec, rows):
+        before = set(Path(lake.root).rglob("*.parquet"))
+        handle(lake, frame(spark, spec, rows))
+        files = set(Path(lake.root).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    written, now = [], moment("2024-02-01")
+    for n, date in enumerate(dates[1:21]):
+        kinds = enumerate(["spot", "points"], 2 * n)
+        files = [(key, "made_up.csv", kind, now, f"Date,A,B\n{date},1,2") for key, kind in kinds]
+        fixes = [(n, now, *rate(date, "A", 0, 3.0), "made up")]
+        steps = [
+            (filed, daily.apply_files, QUOTE_FILES, files),
+            (corrected, daily.apply_corrections, RATE_CORRECTIONS, fixes),
+        ]
+        written.append(run_together(spark, *[functools.partial(rows_written, *s) for s in steps]))
+    assert min(written[0]) > 0 and written == [written[0]] * 20
