@@ -4,17 +4,35 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tenorlake.llm.arrays import bounds_of, ranks_within
+
 # The byte that fills up a short stretch of text. It never occurs in UTF-8.
-PADDING = 0xFF
+_PADDING = 0xFF
 
 
 class Parse(NamedTuple):
-    """Per stretch of text: its phrases, and how many of them are bytes that the model lacks."""
+    """Per text: its phrases, and how many of them are bytes that the model lacks."""
 
     phrases: np.ndarray
     unknown: np.ndarray
 
 
+class Stretches(NamedTuple):
+    """Texts cut into the equally long ``columns`` of a byte matrix, and each one's first column."""
+
+    columns: np.ndarray
+    firsts: np.ndarray
+
+
+def cut_stretches(data: np.ndarray, lengths: np.ndarray, size: int = 512) -> Stretches:
+    """Lay out texts of these ``lengths`` to be parsed side by side. ``size`` changes no result."""
+    counts = np.maximum(-(-lengths // size), 1)
+    remaining = np.repeat(lengths, counts) - ranks_within(counts) * size
+    padded = np.full((len(remaining), size), _PADDING, np.uint8)
+    padded[np.arange(size) < remaining[:, None]] = data
+    return Stretches(np.ascontiguousarray(padded.T), bounds_of(counts)[:-1])
+
+
 def suffix_automaton(text: bytes) -> np.ndarray:
     """Rows of ``state, byte, next state``, whose paths from state 0 spell the substrings of text.
 
@@ -45,19 +63,37 @@ def suffix_automaton(text: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def cross_parse(automaton: np.ndarray, stretches: np.ndarray) -> Parse:
-    """Cut each column of the byte matrix ``stretches`` into the longest substrings of the model.
+def cross_parse(automaton: np.ndarray, texts: Stretches) -> Parse:
+    """Cut each text greedily into the longest substrings of the model, however long those are.
 
-    All columns advance together, by one table lookup per byte.
+    All stretches advance together, by one table lookup per byte. Each must start in the state that
+    the one before it ends in. Greedy parses soon fall into step, so that state is guessed from the
+    last few bytes, and the rare stretch whose guess proves wrong is parsed again.
     """
     table, symbol_of, width = _parsing_table(automaton)
-    state = np.zeros(stretches.shape[1], np.int32)
+    columns, mid_phrase = texts.columns, (width - 1) * width
+    goes_on = np.ones(columns.shape[1] + 1, bool)
+    goes_on[texts.firsts] = goes_on[-1] = False
+
+    state = np.zeros(columns.shape[1], np.int32)
+    for row in columns[len(columns) * 7 // 8 :]:
+        state = table.take(state + symbol_of.take(row))
+    state = entered = np.roll(state, 1) * goes_on[:-1]
     phrases, unknown = np.zeros_like(state), np.zeros_like(state)
-    for row in stretches:
+    for row in columns:
         state = table.take(state + symbol_of.take(row))
-        phrases += state < (width - 1) * width
+        phrases += state < mid_phrase
         unknown += state == 0
-    return Parse(phrases, unknown)
+
+    moves = memoryview(table)
+    for place in np.flatnonzero(entered != np.roll(state, 1) * goes_on[:-1]):
+        while goes_on[place] and entered[place] != state[place - 1]:
+            entered[place] = at = int(state[place - 1])
+            symbols = symbol_of.take(columns[:, place]).tolist()
+            visited = np.array([at := moves[at + symbol] for symbol in symbols])
+            phrases[place], unknown[place] = (visited < mid_phrase).sum(), (visited == 0).sum()
+            state[place], place = at, place + 1
+    return Parse(*np.add.reduceat([phrases, unknown], texts.firsts, axis=1))
 
 
 def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -71,7 +107,7 @@ def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     alphabet = read[states == 0]
     width = len(alphabet) + 2
     symbol_of = np.zeros(256, np.int32)
-    symbol_of[alphabet], symbol_of[PADDING] = np.arange(1, width - 1), width - 1
+    symbol_of[alphabet], symbol_of[_PADDING] = np.arange(1, width - 1), width - 1
     table = np.tile(np.arange(width, dtype=np.int32) * width, (width + targets.max() + 1, 1))
     table[width + states, symbol_of[read]] = (width + targets) * width
     table[1 : width - 1] = table[width + targets[states == 0]]

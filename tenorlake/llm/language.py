@@ -16,14 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorlake.llm.arrays import bounds_of, flat_bytes, group_task, ranks_within, regrouped
-from tenorlake.llm.automaton import PADDING, cross_parse, suffix_automaton
+from tenorlake.llm.arrays import flat_bytes, group_task, regrouped
+from tenorlake.llm.automaton import cross_parse, cut_stretches, suffix_automaton
 from tenorlake.llm.rows import lookup_table, text_or_empty
 from tenorlake.runtime import spread
 
 UNDETERMINED = "und"
-# Texts are parsed in stretches of this many bytes side by side; a phrase ends with its stretch.
-STRETCH_BYTES = 512
 
 _LETTER = r"\p{L}"
 # A byte that a language lacks costs more than any phrase, and the same in every language.
@@ -32,6 +30,9 @@ _UNKNOWN_BYTE_BITS = 32
 _BITS_PER_DOUBLING = 8
 # Only one language's parsing table is held at a time, so it is built anew for this much text.
 _BYTES_PER_TABLE = 4 << 20
+# A sampled text is shuffled as an excerpt of so many times its share of the model, which leaves
+# enough to make up for short texts and for what is no letter.
+_EXCERPT_SHARES = 4
 _PREDICTION = "lang string, score double, bits_per_byte double"
 
 
@@ -71,8 +72,8 @@ def fit_language_model(
 
     Each language is learned from a seeded sample of about ``sample_texts`` distinct texts, which
     give equal parts of at most ``language_bytes``; repeated rows count once. All languages
-    together use at most ``model_bytes``, which bounds the broadcast at 36 times that. An empty
-    table gives a model without languages.
+    together use at most ``model_bytes``, which bounds the broadcast at 36 times that. No other
+    column is read, so none can clash. An empty table gives a model without languages.
     """
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -82,7 +83,10 @@ def fit_language_model(
     if budget < 1:
         raise ValueError("model_bytes leaves no text for a language")
     in_sample = F.col("draw") / 2.0**63 * F.col("texts") <= sample_texts
-    sample = drawn.join(sizes, "lang").where(in_sample).select("lang", "draw", "text").distinct()
+    size = f"int(ceil({_EXCERPT_SHARES * budget} / least(texts, {sample_texts})))"
+    start = f"int(draw % greatest(length(text) - {size} + 1, 1)) + 1"
+    sampled = drawn.join(sizes, "lang").where(in_sample)
+    sample = sampled.selectExpr("lang", "draw", f"substr(text, {start}, {size}) AS text").distinct()
     fitted = (
         spread(sample, "lang")
         .groupBy("lang")
@@ -102,9 +106,10 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose ``text`` is in one of ``languages`` with a score above ``min_score``.
 
-    By default every learned language is wanted. Texts that are null or have no letter go. Rows are
-    judged one by one and stay unchanged, repeated ones and those without an id included. A model
-    without languages has no ground to reject any other text.
+    By default every learned language is wanted. Texts that are null or have no letter go, and so
+    does one on which two languages tie. Rows are judged one by one and stay unchanged, repeated
+    ones and those without an id included. A model without languages has no ground to reject any
+    text with a letter.
     """
     if not model.languages:
         return docs.where(text_or_empty("text").rlike(_LETTER))
@@ -157,14 +162,9 @@ def _predict(texts: pa.Array, languages: list[str], automata: list) -> pa.Struct
 
 def _code_lengths(data: np.ndarray, lengths: np.ndarray, automata: list) -> tuple[np.ndarray, ...]:
     """The bits that each language (row) needs for each text (column), and the bytes it lacks."""
-    stretches = -(-lengths // STRETCH_BYTES)
-    remaining = np.repeat(lengths, stretches) - ranks_within(stretches) * STRETCH_BYTES
-    padded = np.full((len(remaining), STRETCH_BYTES), PADDING, np.uint8)
-    padded[np.arange(STRETCH_BYTES) < remaining[:, None]] = data
-    columns, firsts = np.ascontiguousarray(padded.T), bounds_of(stretches)[:-1]
-    bits, unknown = [], []
+    texts, bits, unknown = cut_stretches(data, lengths), [], []
     for model_length, automaton in automata:
-        phrases, lacking = np.add.reduceat(cross_parse(automaton, columns), firsts, axis=1)
+        phrases, lacking = cross_parse(automaton, texts)
         # A phrase is named by its place in the model's text, and never more cheaply than a byte.
         phrase_bits = math.log2(model_length + 256)
         bits.append((phrases - lacking) * phrase_bits + lacking * _UNKNOWN_BYTE_BITS)

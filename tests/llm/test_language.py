@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenorlake.llm.automaton import PADDING, cross_parse, suffix_automaton
+from tenorlake.llm.automaton import cross_parse, cut_stretches, suffix_automaton
 from tenorlake.llm.language import fit_language_model, keep_identified, letter_bytes
 from tenorlake.llm.queries import document_languages
-from tests.llm.samples import TEXTS, prose, stored_rows, table
+from tests.llm.samples import DOCUMENTS, TEXTS, prose, stored_rows, table
 
 LABELLED = "text string, lang string"
 
@@ -30,17 +31,38 @@ def model(spark):
     return fit_language_model(labelled, sample_texts=100, language_bytes=20_000)
 
 
+def plain_parse(known: bytes, text: bytes) -> tuple[int, int]:
+    """The phrases of a greedy search for longest substrings, and the unknown bytes among them."""
+    start = phrases = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in known:
+            end += 1
+        start, phrases = end, phrases + 1
+    return phrases, sum(byte not in known for byte in text)
+
+
+def parsed(known: bytes, texts: list[bytes], *size: int) -> list[tuple[int, int]]:
+    data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
+    return list(zip(*cross_parse(suffix_automaton(known), cut_stretches(data, lengths, *size))))
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abcd", max_size=25), min_size=1))
-def test_cross_parsing_equals_a_search_for_longest_substrings(known, texts):
-    def phrases(text: str) -> int:
-        longest = max(size for size in range(len(text) + 1) if text[:size] in known)
-        return 1 + phrases(text[max(longest, 1) :]) if text else 0
+@given(
+    st.text("abc", min_size=1, max_size=40).map(str.encode),
+    st.lists(st.text("abcd", max_size=60).map(str.encode), min_size=1),
+    st.integers(1, 30),
+)
+def test_cross_parsing_equals_a_search_for_longest_substrings(known, texts, size):
+    assert parsed(known, texts, size) == [plain_parse(known, text) for text in texts]
 
-    padded = np.array([list(text.encode().ljust(25, bytes([PADDING]))) for text in texts], np.uint8)
-    parse = cross_parse(suffix_automaton(known.encode()), padded.T)
-    assert parse.phrases.tolist() == list(map(phrases, texts))
-    assert parse.unknown.tolist() == [sum(c not in known for c in text) for text in texts]
+
+def test_matches_run_through_any_number_of_stretches():
+    rng = random.Random(5)
+    known = prose(rng, 1_500).encode() + b"z" * 700
+    texts = [known[100:5_100], b"z" * 9_000, prose(rng, 2_000).encode(), known[::-1] + known]
+    assert parsed(known, texts) == [plain_parse(known, text) for text in texts]
+    assert parsed(known, texts)[:2] == [(1, 0), (13, 0)]
 
 
 def test_only_letters_count_and_texts_stay_apart():
@@ -97,3 +119,24 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
+
+
+def test_the_query_equals_a_plain_parser_on_texts_of_several_kilobytes(spark, tmp_path):
+    rng = random.Random(10)
+    known = {lang: prose(rng, 900, lang) for lang in ("aa", "bb", "cc")}
+    unseen = [f"{prose(rng, 400, one)} {known[other][:3_000]}" for one in known for other in known]
+    held_out = [n for n in range(200) if zlib.crc32(b"%d" % n) % 4 == 2]
+    learned = [n for n in range(200) if n not in held_out]
+    rows = [(doc_id, known[lang], lang, None) for doc_id, lang in zip(learned, known)]
+    rows += [(doc_id, text, "never learned", None) for doc_id, text in zip(held_out, unseen)]
+    table(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def bits(text: str, lang: str) -> float:
+        phrases, unknown = plain_parse(known[lang].encode(), text.encode())
+        return (phrases - unknown) * math.log2(len(known[lang].encode()) + 256) + 32 * unknown
+
+    found = {row.doc_id: row for row in document_languages(spark, str(tmp_path)).collect()}
+    for doc_id, text, *_ in rows:
+        fewest, winner = min((bits(text, lang), lang) for lang in known)
+        assert found[doc_id].lang_pred == winner
+        assert found[doc_id].bits_per_byte == pytest.approx(fewest / len(text.encode()))
