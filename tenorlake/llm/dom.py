@@ -36,7 +36,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a run of ``text`` that has ``links`` with ``link_chars`` in them."""
+    """A block element, or a run of ``text`` that has ``links`` with ``link_chars`` in them.
+
+    A run ``has_words`` if it has a letter or digit outside its links. ``first_text`` and
+    ``begins_with_link`` tell of the first run in a node.
+    """
 
     tag: str
     parent: "Node | None" = None
@@ -45,6 +49,9 @@ class Node:
     text: str = ""
     links: int = 0
     link_chars: int = 0
+    has_words: bool = False
+    first_text: str = ""
+    begins_with_link: bool = False
 
 
 def parse_page(html: str) -> list[Node]:
@@ -54,6 +61,10 @@ def parse_page(html: str) -> list[Node]:
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
     builder.end_run()
+    for node in reversed(builder.nodes[1:]):
+        if node.first_text:
+            node.parent.first_text = node.first_text
+            node.parent.begins_with_link = node.begins_with_link
     return builder.nodes
 
 
@@ -73,7 +84,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("body")]
         self._stack = [_Open("body", self.nodes[0])]
         self._open = Counter()
-        self._run, self._links, self._link_chars, self._after_break = [], 0, 0, False
+        self._begin_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "hr" or (tag == "br" and self._after_break):
@@ -110,14 +121,22 @@ class _TreeBuilder(HTMLParser):
             self._after_break &= data.isspace()
             if inside.in_link:
                 self._link_chars += len(" ".join(data.split()))
+                self._begins_with_link |= self._link_chars > 0 and not self._has_words
+            elif not self._has_words:
+                self._has_words = any(map(str.isalnum, data))
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            run = Node(TEXT, self._stack[-1].block, text=text)
+            run = Node(TEXT, self._stack[-1].block, text=text, first_text=text)
             run.link_chars = min(self._link_chars, len(text))
             run.links = max(self._links, run.link_chars > 0)
+            run.has_words, run.begins_with_link = self._has_words, self._begins_with_link
             self._add(run)
-        self._run, self._links, self._link_chars, self._after_break = [], 0, 0, False
+        self._begin_run()
+
+    def _begin_run(self) -> None:
+        self._run, self._links, self._link_chars = [], 0, 0
+        self._after_break = self._has_words = self._begins_with_link = False
 
     def _begin_block(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_run()

@@ -1,14 +1,16 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-A node's density is its characters per tag, discounted for what it holds in links. The article is
-the subtree whose children's densities have the largest sum. The lowest density on the path from
-there to the body is the threshold that other parts of the page must reach to count as more of it.
-What a page itself marks as menu, advert, comment and the like is weighed as if it were all links.
+1. A node's density is its characters per tag, discounted for what it holds in links.
+2. The core of the article is the subtree whose children's densities have the largest sum.
+3. The densities on the path from the core to the body give the thresholds. By them, parts beside
+   that path join the article, and boxes of links, adverts and comments inside it are taken out.
+
+A label only weighs on these figures; see :mod:`tenorlake.llm.page_hints`. It never removes an
+ancestor of the core, and link-free prose in the article is never too short to stay.
 """
 
 import itertools
 import math
-import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,35 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.llm.dom import HEADINGS, TEXT, Node, parse_page
+from tenorlake.llm.page_hints import (
+    PLAIN,
+    VAGUE,
+    Hints,
+    is_thread,
+    is_title,
+    label_words,
+    read_hints,
+    subtrees,
+)
 from tenorlake.llm.rows import text_or_empty
 
-# Elements that surround an article, and words for such parts in classes, ids and roles.
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # Elements that articles are written in, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "table", "ul"}
+_BOX_TAGS = frozenset({"center", "div", "fieldset", "section"})
 _LIST_TAGS = frozenset({"dd", "dl", "li", "ol", "ul"})
 # Elements that are only ever taken with the list or table that they belong to.
 _ITEM_TAGS = frozenset({"dd", "dt", "li", "tbody", "tfoot", "thead", "tr"})
-# Classes such as "has-sidebar" describe the page, not the element that bears them.
-_PAGE_STATE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # How much more a density sum counts inside an article element or right after a headline.
 _ARTICLE_PRIOR = 4
-# Shorter text after a headline is taken for a byline or a date, and not for the article's start.
-_LEAD_CHARS = 60
-# A loose line in the body is a notice unless it has at least this share of the main part's text.
-_PART_SHARE = 0.2
-# A group of links that make up more than this share of its text is a menu wherever it stands.
-_MENU_SHARE = 2 / 3
+# The formula favours short nodes on a page with hardly any links, so each is given at least these.
+_MIN_LINK_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -53,7 +49,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by a blank line. Null or empty HTML, or a page without an article, gives the empty text.
     Broken markup of any length and depth is read leniently; of equally dense subtrees the first
-    wins. Rows are handled one by one, so repeated ones stay and nothing is shuffled.
+    wins. Rows are handled one by one, so repeated ones and all other columns stay, nothing is
+    shuffled, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -65,192 +62,171 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 
 @dataclass
 class Weight:
-    """What lies below a node. ``chars`` and ``tags`` include links, but not furniture."""
+    """What lies below a node. ``peak`` is the density of its densest run of text."""
 
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     links: int = 0
-    furniture_chars: int = 0
-    furniture_tags: int = 0
+    has_words: bool = False
     density: float = 0.0
     density_sum: float = 0.0
+    peak: float = 0.0
 
 
 def main_text(html: str) -> str:
     nodes = parse_page(html)
-    in_article = _subtrees(nodes, set(filter(_declares_article, nodes)))
-    furniture = _furniture(nodes, in_article)
-    weights = weigh(nodes, furniture)
-    content = _subtrees(nodes, _content_roots(nodes, weights, furniture, in_article))
-    wanted = content - furniture - _menus(nodes, content - furniture, weights)
+    hints = read_hints(nodes)
+    page = _Page(nodes, hints, weigh(nodes, hints))
+    content = subtrees(nodes, page.parts()) - hints.outside
+    wanted = content - subtrees(nodes, set(filter(page.is_inset, content)))
+    wanted -= subtrees(nodes, _captions(nodes, wanted, page.weights))
     return "\n\n".join(node.text for node in nodes if node.text and node in wanted)
 
 
-def weigh(nodes: list[Node], furniture: set[Node]) -> dict[Node, Weight]:
-    """Every node's counts, its composite density, and the sum of its children's densities."""
-    weights = {n: Weight(len(n.text), n.links, n.link_chars, n.links) for n in nodes}
+def weigh(nodes: list[Node], hints: Hints) -> dict[Node, Weight]:
+    """Every node's counts, its composite density, and the sum of its children's densities.
+
+    What its element puts outside the article is weighed as if it were all links.
+    """
+    weights = {n: Weight(len(n.text), n.links, n.link_chars, n.links, n.has_words) for n in nodes}
     for node in reversed(nodes[1:]):
-        own, above, tag = weights[node], weights[node.parent], node.tag != TEXT
-        above.furniture_chars += own.furniture_chars
-        above.furniture_tags += own.furniture_tags
-        if node in furniture:
-            above.furniture_chars += own.chars
-            above.furniture_tags += own.tags + tag
-        else:
-            above.chars += own.chars
-            above.tags += own.tags + tag
-            above.link_chars += own.link_chars
-            above.links += own.links
-    for node, own in weights.items():
+        own, above = weights[node], weights[node.parent]
+        # A run of text among others is set apart by line breaks, which are tags too.
+        tag = node.tag != TEXT or len(node.parent.children) > 1
+        if node in hints.outside:
+            own.link_chars, own.links, own.has_words = own.chars, own.tags, False
+        above.chars += own.chars
+        above.tags += own.tags + tag
+        above.link_chars += own.link_chars
+        above.links += own.links
+        above.has_words |= own.has_words
+    for node in reversed(nodes):
+        own = weights[node]
         own.density = _composite_density(own, weights[nodes[0]])
-        if node.parent and node not in furniture:
-            weights[node.parent].density_sum += own.density
+        own.peak = own.density if node.tag == TEXT else own.peak
+        if node.parent and node not in hints.outside:
+            above = weights[node.parent]
+            above.density_sum += own.density * hints.labels.get(node, 1)
+            above.peak = max(above.peak, own.peak)
     return weights
 
 
 def _composite_density(node: Weight, body: Weight) -> float:
     """Characters per tag, times a logarithm that falls as links take over. Zero divisors are 1."""
-    chars, link_chars = node.chars + node.furniture_chars, node.link_chars + node.furniture_chars
+    chars, link_chars, tags = node.chars, node.link_chars, max(node.tags, 1)
     if not chars:
         return 0.0
-    tags, links = max(node.tags + node.furniture_tags, 1), node.links + node.furniture_tags
-    page_link_chars = max(body.link_chars + body.furniture_chars, 1)
-    page_share = page_link_chars / (body.chars + body.furniture_chars)
+    page_share = max(body.link_chars / body.chars, _MIN_LINK_SHARE)
     base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_share * chars + math.e)
-    return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), base)
-
-
-def _content_roots(
-    nodes: list[Node], weights: dict[Node, Weight], furniture: set[Node], in_article: set[Node]
-) -> set[Node]:
-    """The subtree with the maximum density sum, and what continues it along the body path."""
-    likely = in_article | _leads(nodes, furniture)
-
-    def score(node: Node) -> float:
-        return weights[node].density_sum * (_ARTICLE_PRIOR if node in likely else 1)
-
-    path = [max(nodes, key=score)]
-    while path[0].tag in _ITEM_TAGS:
-        path = [path[0].parent]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold = min(weights[node].density for node in path)
-    roots, part_chars = {path[0]}, _PART_SHARE * weights[path[0]].chars
-    for level, (node, parent) in enumerate(itertools.pairwise(path)):
-        if parent in in_article or (node in roots and parent.tag in _LIST_TAGS):
-            roots.add(parent)
-            continue
-        # Prose has more prose beside it, and so may a box of prose unless it stands in the body.
-        among_prose = node.tag in _PROSE_TAGS - {"table"} or (level == 0 and parent.parent)
-        passed = False
-        for other in parent.children:
-            weight, passed = weights[other], passed or other is node
-            if _is_title(other, parent) and level <= 1 and not passed and not weight.links:
-                roots.add(other)
-            elif other is not node and weight.density >= threshold:
-                is_part = not _is_loose_line(other) or weight.chars >= part_chars
-                is_prose = among_prose and other.tag in _PROSE_TAGS
-                if is_prose or (is_part and _built_alike(node, other, weights)):
+    return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(node.links, 1), base)
+
+
+class _Page:
+    """A weighed page with its ``path`` from the core to the body, and that path's thresholds."""
+
+    def __init__(self, nodes: list[Node], hints: Hints, weights: dict[Node, Weight]):
+        self.hints, self.weights = hints, weights
+        self.path = [self._core(nodes)]
+        while self.path[-1].parent:
+            self.path.append(self.path[-1].parent)
+        self.on_path = set(self.path)
+        densities = [weights[node].density for node in self.path]
+        self.lowest, self.highest = min(densities), max(densities)
+        self.main_block = self._largest_child(self.path[0])
+
+    def parts(self) -> set[Node]:
+        """The core, and what continues it beside the path. An article element is taken whole."""
+        roots, in_article = {self.path[0]}, self.hints.in_article
+        for level, (node, parent) in enumerate(itertools.pairwise(self.path)):
+            if parent in in_article or (node in roots and parent.tag in _LIST_TAGS):
+                roots.add(parent)
+                continue
+            # Prose has more prose beside it, and so may a box of prose unless it is in the body.
+            among_prose = node.tag in _PROSE_TAGS - {"table"} or (level == 0 and parent.parent)
+            passed = False
+            for other in parent.children:
+                passed = passed or other is node
+                if is_title(other) and level <= 1 and not passed and not self.weights[other].links:
                     roots.add(other)
-    return roots
-
-
-def _leads(nodes: list[Node], furniture: set[Node]) -> set[Node]:
-    """For each headline, the box with the first prose that follows it in its part of the page."""
-    leads, headline, in_part = {}, None, set()
-    for node in itertools.filterfalse(furniture.__contains__, nodes):
-        if node.tag == "h1":
-            headline, box = node, node.parent
-            leads[headline] = box
-            in_part = {box, box.parent} if box.parent and _is_title(box, box.parent) else {box}
-        elif node.parent in in_part:
-            in_part.add(node)
-            if len(node.text) - node.link_chars >= _LEAD_CHARS:
-                # A box whose only content is this text is a paragraph in all but name.
-                box = node.parent.parent if len(node.parent.children) == 1 else node.parent
-                leads[headline], in_part = box, set()
-    return set(leads.values())
-
-
-def _is_title(node: Node, parent: Node) -> bool:
-    """A heading, or a box that begins with the headline and is not the site's banner."""
-    begins_with_headline = bool(node.children) and node.children[0].tag == "h1"
-    return node.tag in HEADINGS or (begins_with_headline and parent.parent is not None)
-
-
-def _is_loose_line(node: Node) -> bool:
-    """One run of text in an unlabelled box in the body, which has no build to be known by."""
-    is_bare = [child.tag for child in node.children] == [TEXT] and not _label_words(node)
-    return is_bare and node.tag == "div" and node.parent.parent is None
-
-
-def _built_alike(one: Node, other: Node, weights: dict[Node, Weight]) -> bool:
-    """Whether the same elements lead to most of the text in both, as in parts of one article."""
-    while one.tag == other.tag and one.tag not in _PROSE_TAGS:
-        if not (one.children and other.children) or _label_words(one) != _label_words(other):
+                elif other is not node and self.path[0] not in in_article:
+                    is_prose = among_prose and other.tag in _PROSE_TAGS
+                    if self._is_dense(other, node) and (is_prose or self._alike(node, other)):
+                        roots.add(other)
+        return roots
+
+    def is_inset(self, node: Node) -> bool:
+        """Whether a node within the parts is a menu, an advert, a comment or the like."""
+        weight, label = self.weights[node], self.hints.labels.get(node, 1)
+        if weight.links and not weight.has_words:
+            # One link alone may still be a line of the article or a cell of its table.
+            return weight.links > 1 or node.tag in _BOX_TAGS or label < 1
+        if node in self.on_path or not weight.chars:
             return False
-        one, other = (max(n.children, key=lambda child: weights[child].chars) for n in (one, other))
-    return one.tag == other.tag
-
-
-def _furniture(nodes: list[Node], in_article: set[Node]) -> set[Node]:
-    """The nodes that markup sets apart from the article, unless they evidently wrap the page."""
-    prose = {node: len(node.text) - node.link_chars for node in nodes}
-    landmarked = {node for node in nodes if node.tag in ("h1", "main")}
-    for node in reversed(nodes[1:]):
-        prose[node.parent] += prose[node]
-        if node in landmarked:
-            landmarked.add(node.parent)
-    marked = set()
-    for node in nodes:
-        words = _label_words(node)
-        wraps_page = node in landmarked and 2 * prose[node] > prose[nodes[0]]
-        # An article within an article is how HTML marks a reader's comment.
-        is_inset = node.tag == "form" or (node.tag == "article" and node.parent in in_article)
-        heads_article = node in in_article or words & _ARTICLE_WORDS
-        if (
-            node.tag in _FURNITURE_TAGS
-            or ((node.tag == "header" or "header" in words) and not heads_article)
-            or ((is_inset or words & _FURNITURE_WORDS) and not wraps_page)
-        ):
-            marked.add(node)
-    return _subtrees(nodes, marked)
-
-
-def _label_words(node: Node) -> set[str]:
-    if not node.attributes:
-        return set()
-    # A heading's id is usually made from its own words.
-    names = ("class", "role") if node.tag in HEADINGS else ("class", "id", "role")
-    labels = " ".join(node.attributes.get(name, "") for name in names)
-    return {word.lower() for word in _WORD.findall(_PAGE_STATE.sub("", labels))}
-
-
-def _declares_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
-
-
-def _menus(nodes: list[Node], content: set[Node], weights: dict[Node, Weight]) -> set[Node]:
-    """The groups of links in the content. What holds prose is none, however many links it has."""
-    with_prose = set()
-    for node in filter(content.__contains__, reversed(nodes)):
-        has_words = any(map(str.isalnum, node.text))
-        if node in with_prose or (has_words and node.link_chars <= _MENU_SHARE * len(node.text)):
-            with_prose.update((node, node.parent))
-    groups = {node for node in content - with_prose if _is_menu(node, weights[node])}
-    return _subtrees(nodes, groups)
-
-
-def _is_menu(node: Node, weight: Weight) -> bool:
-    """Mostly links. One link alone may still be a line of the article or a cell of its table."""
-    is_line = node.tag in _PROSE_TAGS or node.tag in _ITEM_TAGS or node.tag in ("td", "th")
-    return weight.links > is_line and weight.link_chars > _MENU_SHARE * weight.chars
-
-
-def _subtrees(nodes: list[Node], roots: set[Node]) -> set[Node]:
-    covered = set(roots)
-    for node in nodes:
-        if node.parent in covered:
-            covered.add(node)
-    return covered
+        if label == PLAIN:
+            return weight.density_sum * label < self.highest
+        if label == VAGUE and (weight.links or self._largest_child(node).tag == TEXT):
+            return weight.peak < self.highest
+        if not weight.links:
+            return False
+        if node.tag in _LIST_TAGS:
+            return is_thread(node) and weight.peak < self.lowest
+        is_box = node.tag in _BOX_TAGS and node.children[0].tag not in HEADINGS
+        is_thin = is_box and weight.peak < max(self.lowest, self.highest / 2)
+        return is_thin and not self._alike(self.main_block, node)
+
+    def _core(self, nodes: list[Node]) -> Node:
+        """The node with the greatest density sum. Each label around it lowers that.
+
+        Labels weigh far more once an article is marked outside all of them.
+        """
+        hints, depths = self.hints, {None: 0}
+        for node in nodes:
+            depths[node] = depths[node.parent] + (node in hints.labels)
+        marked = hints.in_article | {box for box, has_prose in hints.leads.items() if has_prose}
+        label = VAGUE * PLAIN if any(depths[node] == 0 for node in marked) else VAGUE
+
+        def score(node: Node) -> float:
+            prior = _ARTICLE_PRIOR if node in hints.in_article or node in hints.leads else 1
+            return self.weights[node].density_sum * prior * label ** depths[node]
+
+        core = max(nodes, key=score)
+        while core.tag in _ITEM_TAGS:
+            core = core.parent
+        return core
+
+    def _is_dense(self, other: Node, beside: Node) -> bool:
+        weight = self.weights[other]
+        is_bare = [child.tag for child in other.children] == [TEXT] and not label_words(other)
+        if is_bare and other.tag == "div" and other.parent.parent is None:
+            # A loose line in the body has no build to be known by, so it must equal the core.
+            return weight.density >= self.weights[beside].density
+        return not weight.links or (weight.peak >= self.lowest and not is_thread(other))
+
+    def _alike(self, one: Node, other: Node) -> bool:
+        """Whether the same elements lead to most of the text in both, as in parts of a whole."""
+        while one.tag == other.tag and one.tag not in _PROSE_TAGS:
+            classes = (set(node.attributes.get("class", "").split()) for node in (one, other))
+            is_kin = set.intersection(*classes) or label_words(one) == label_words(other)
+            if not (one.children and other.children and (is_kin or one.tag == "section")):
+                return False
+            one, other = self._largest_child(one), self._largest_child(other)
+        return one.tag == other.tag
+
+    def _largest_child(self, node: Node) -> Node:
+        return max(node.children, key=lambda child: self.weights[child].chars, default=node)
+
+
+def _captions(nodes: list[Node], wanted: set[Node], weights: dict[Node, Weight]) -> set[Node]:
+    """The headings, other than a first one, of which all that they head has been taken out."""
+    captions, headings = set(), [node for node in nodes if node.tag in HEADINGS and node in wanted]
+    for parent in {heading.parent for heading in headings[1:]}:
+        below = []
+        for child in reversed(parent.children):
+            if child.tag in HEADINGS:
+                if below and wanted.isdisjoint(below):
+                    captions.add(child)
+                below = []
+            elif weights[child].chars:
+                below.append(child)
+    return captions.intersection(headings[1:])

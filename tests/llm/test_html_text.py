@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tenorlake.llm import html_text
 from tenorlake.llm.dom import parse_page
 from tenorlake.llm.html_text import extract_main_text, main_text, weigh
+from tenorlake.llm.page_hints import read_hints
 from tenorlake.llm.queries import page_texts
 from tests.llm.samples import prose, stored_rows, table
 
@@ -91,6 +93,64 @@ def test_a_short_closing_part_after_an_advert_is_kept(box, start):
     assert main_text(f"<div>{LINKS}</div>{box.format(parts)}") == f"{ARTICLE}\n\n{closing}"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("words", [3, 40, 900])
+@pytest.mark.parametrize("name", ["discussion", "related-work", "side-effects", "cookie-dough"])
+def test_a_section_of_prose_stays_whatever_its_id_suggests(box, words, name):
+    text = prose(random.Random(13), words)
+    section = f'<section id="{name}"><h2>Part</h2><p>{text}</p></section>'
+    page = f"<div>{LINKS}</div><{box}>{H1}{BODY}{section}</{box}><div>{NOTICE}</div>"
+    assert main_text(page) == f"{ARTICLE}\n\nPart\n\n{text}"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><div>{}</div><div class="sidebar">{}</div></div>',
+        '<article class="post comments-open">{}</article><div id="comments"><p>{}</div>',
+        "<form><div>{}</div><form><p>{}</p></form></form>",
+    ],
+)
+def test_no_label_removes_an_ancestor_of_the_article(wrapper):
+    wrapped = wrapper.format(f"<h2>{TITLE}</h2>{BODY}", NOTICE)
+    assert main_text(f"<div>{LINKS}</div>{wrapped}<div><p>{NOTICE}</div>") == ARTICLE
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<div><p>Half price on all shoes, today only! <a href=/buy>Shop now</a></p></div>",
+        "<div>Try <a href=/buy>our new app</a> for free</div>",
+        f"<div><p>Advertisement<p>{NOTICE}</div>",
+        f"<div>{comments(3)}</div>",
+        f"<div><h3>2 Comments</h3><p>{NOTICE}<p>{NOTICE}</div>",
+        f'<div class="comment-list">{BODY}</div>',
+        f"<h3>Read on</h3>{LINKS.replace('</a>', '</a> (12)')}",
+    ],
+    ids=lambda inset: inset[:30],
+)
+def test_adverts_and_comments_go_from_within_and_beside_the_article(box, inset):
+    for page in (f"{inset}</{box}>", f"</{box}>{inset}"):
+        assert main_text(f"<div>{LINKS}</div><div><{box}>{H1}{BODY}{page}</div>") == ARTICLE
+
+
+@pytest.mark.parametrize("box, line", [("article", "p"), ("div", "p"), ("div", "div")])
+def test_a_sentence_of_mostly_links_stays(box, line):
+    sentence = "See <a href=/1>the first long report</a> and <a href=/2>its long sequel</a>."
+    page = f"<div>{LINKS}</div><{box}>{H1}{paragraphs([*BLOCKS, sentence], line)}</{box}>"
+    assert main_text(page) == f"{ARTICLE}\n\nSee the first long report and its long sequel."
+
+
+def test_a_part_of_one_word_stays():
+    page = f'<div>{LINKS}</div><div class="t">{H1}{BODY}</div><div class="t"><p>End.</p></div>'
+    assert main_text(page) == f"{ARTICLE}\n\nEnd."
+
+
+def test_hundreds_of_labelled_comments_do_not_outweigh_the_article():
+    assert main_text(f'<div>{H1}{BODY}</div><div id="comments">{comments(500)}</div>') == ARTICLE
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -110,7 +170,7 @@ def test_text_rules(page, text):
 
 def test_composite_density_of_a_worked_example():
     nodes = parse_page(f"<div><p>{'x' * 80}</p><p>{'y' * 10}<a href=/>{'z' * 10}</a></p></div>")
-    _, box, plain, _, linked, _ = weigh(nodes, furniture=set()).values()
+    _, box, plain, _, linked, _ = weigh(nodes, read_hints(nodes)).values()
     assert (box.chars, box.tags, box.link_chars, box.links) == (100, 3, 10, 1)
     assert plain.density == pytest.approx(80 * math.log(80, math.log(0.1 * 80 + math.e)))
     assert linked.density == pytest.approx(20 * math.log(2, math.log(20 + 0.1 * 20 + math.e)))
@@ -142,3 +202,21 @@ def test_the_query_returns_the_blocks_of_each_article_element(spark, medium_dir)
         text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(page_texts(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_the_query_needs_density_on_pages_without_hints(spark, tmp_path, monkeypatch):
+    teasers = paragraphs([f"Also <a href=/{n}>{prose(RNG, 6)}</a>" for n in range(9)])
+    advert = "<div><p>Half price today: <a href=/buy>shop now</a></div>"
+    pages = [
+        f"<section>{teasers}</section><div>{BODY}</div>",
+        f"<div>{LINKS}</div><article>{FIRST}{advert}{REST}</article>",
+    ]
+    rows = table(spark, "page_id long, url string, html string", [(1, None, one) for one in pages])
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+
+    def is_right() -> list[bool]:
+        return [row.text == "\n\n".join(BLOCKS) for row in page_texts(spark, tmp_path).collect()]
+
+    assert is_right() == [True, True]
+    monkeypatch.setattr(html_text, "_composite_density", lambda node, body: 1.0)
+    assert is_right() == [False, False]
