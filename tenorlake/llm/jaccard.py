@@ -2,9 +2,11 @@
 
 1. One pass gives each text a fingerprint and its band hashes. Equal texts get one representative.
 2. A shuffle on band hashes, without the texts, finds the buckets that hold several of them.
-3. Candidates are gathered in blocks of bounded size, near copies together. Two blocks that meet
+3. Boilerplate crowds unlike texts into one bucket. Crowded buckets are therefore narrowed by the
+   exact filters of :mod:`tenorlake.llm.prefix_filter`.
+4. Candidates are gathered in blocks of bounded size, near copies together. Two blocks that meet
    in a bucket form a tile, to which only the texts of such buckets are sent.
-4. Each tile verifies its pairs on full n-gram sets and returns a row per text, not per pair.
+5. Each tile verifies its pairs on full n-gram sets and returns a row per text, not per pair.
 
 A pair lies in exactly one tile, so no bucket is capped and no link is counted twice.
 """
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from tenorlake.llm.arrays import byte_slices, group_task, list_array
 from tenorlake.llm.linkage import extend_to_copies, least_connected, with_components
 from tenorlake.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes
+from tenorlake.llm.prefix_filter import rare_gram_buckets
 from tenorlake.llm.rows import lookup_table, one_row_per_id, text_or_empty, without_ids
-from tenorlake.runtime import materialize, spread
+from tenorlake.runtime import materialize, materialize_all, spread
 
 _SKETCH_SCHEMA = "id long, fingerprint binary, grams long, buckets array<long>"
 _MATRIX_CELLS = 1 << 21
@@ -35,14 +38,16 @@ class JaccardJoin:
     """Texts link if their sets of ``n``-word n-grams have a similarity of at least ``threshold``.
 
     A pair just at the threshold is found with probability ``recall``, and closer ones more surely,
-    from at most ``max_hashes`` minima. ``block_texts`` and ``block_grams`` only size the tasks.
+    from at most ``max_hashes`` minima. A bucket of more than ``crowd`` texts is crowded. That,
+    ``block_texts`` and ``block_grams`` only size the work.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_texts: int = 1024
+    crowd: int = 32
+    block_texts: int = 512
     block_grams: int = 1 << 20
     seed: int = 0
 
@@ -60,7 +65,8 @@ def find_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     Words are lower-cased and end at white space. Texts are compared whole, however long. One with
     fewer than ``n`` words links only with the same words, and a null or blank one with nothing.
     Rows without an id are left out, and rows that share one count as one document, with the
-    greatest of their texts. An empty table gives no rows.
+    greatest of their texts. No other column is read, so none can clash. An empty table gives no
+    rows.
     """
     return _classes(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), join)
 
@@ -86,11 +92,10 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             F.first("buckets").alias("buckets"),
         )
     )
-    tiles = _plan_tiles(distinct, join)
+    tiles = _plan_tiles(_shared_buckets(texts, distinct, join), join)
     tiled = (
-        texts.join(lookup_table(tiles.select("id")), "id", "left_semi")
+        texts.join(lookup_table(tiles.select("id").distinct()), "id", "left_semi")
         .join(tiles.hint("shuffle_hash"), "id")
-        .select("id", "copies", "text", "block", F.explode("others").alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     verified = (
@@ -124,19 +129,30 @@ def _sketch(join: JaccardJoin, banding: Banding, batches: Iterable[pa.RecordBatc
             )
 
 
-def _plan_tiles(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
-    """``id, copies, block, others`` of each text that shares a bucket: the blocks that it meets.
+def _shared_buckets(texts: DataFrame, distinct: DataFrame, join: JaccardJoin) -> DataFrame:
+    """``id, copies, grams, bucket`` for each bucket that a text shares, with its ``least`` id.
 
     Aggregates are stored before they are joined back, which lets Spark split a crowded key.
     """
     banded = distinct.select("id", "copies", "grams", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("texts"))
-    shared = lookup_table(buckets.where("texts > 1").drop("texts"))
+    members = materialize(banded.join(lookup_table(buckets.where("texts > 1")), "bucket"))
+    roomy = members.where(F.col("texts") <= join.crowd).drop("texts")
+    crowded = members.where(F.col("texts") > join.crowd)
+    if crowded.isEmpty():
+        return roomy
+    in_crowds = lookup_table(crowded.select("id", "copies", "grams").distinct())
+    narrowed = rare_gram_buckets(texts.join(in_crowds, "id", "left_semi"), join.n, join.threshold)
+    return roomy.unionByName(narrowed.join(in_crowds, "id"))
+
+
+def _plan_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """``id, copies, block, other``: a row for each block that a text meets in its buckets."""
     # Near copies have the same least bucket mate, which makes it the anchor of their blocks.
     candidates = materialize(
-        banded.join(shared, "bucket")
-        .groupBy("id", "copies", "grams")
-        .agg(F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets"))
+        members.groupBy("id", "copies", "grams").agg(
+            F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets")
+        )
     )
     load = F.greatest(F.count("*") / join.block_texts, F.sum("grams") / join.block_grams)
     anchors = candidates.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
@@ -144,10 +160,13 @@ def _plan_tiles(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
     placed = candidates.join(materialize(anchors.where("blocks > 1")), "anchor", "left").select(
         "id", "copies", block.alias("block"), F.explode("buckets").alias("bucket")
     )
-    present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("present"))
-    meetings = placed.join(materialize(present.where("size(present) > 1")), "bucket", "left")
-    others = F.expr("array_distinct(flatten(collect_set(nvl(present, array(block))))) AS others")
-    return materialize(meetings.groupBy("id", "copies", "block").agg(others))
+    # Most buckets of a text hold the same company of blocks, which it need meet only once.
+    present = placed.select("bucket", F.col("block").alias("other")).distinct()
+    companies = materialize(present.groupBy("bucket").agg(F.bit_xor("other").alias("company")))
+    guests = placed.join(companies, "bucket").drop("bucket").distinct()
+    hosts = present.join(companies, "bucket").drop("bucket").distinct()
+    guests, hosts = materialize_all(guests, hosts)
+    return materialize(guests.join(hosts, "company").drop("company").distinct())
 
 
 def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:

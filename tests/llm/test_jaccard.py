@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tenorlake.llm import jaccard
 from tenorlake.llm.jaccard import JaccardJoin, drop_near_copies, find_near_copies
 from tenorlake.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes
 from tenorlake.llm.queries import near_copy_classes
@@ -50,14 +51,31 @@ def texts():
     return dict(zip(rng.sample(range(-500, 500), len(found)), found))
 
 
-@pytest.mark.parametrize("block_texts", [7, 1024])
-def test_classes_and_links_equal_brute_force(spark, texts, block_texts):
+@pytest.mark.parametrize("block_texts, crowd", [(7, 1), (7, 20), (1024, 256)])
+def test_classes_and_links_equal_brute_force(spark, texts, block_texts, crowd):
     rows = [*texts.items(), *list(texts.items())[25:28], (None, "one two")]
-    join = JaccardJoin(block_texts=block_texts)
+    join = JaccardJoin(crowd=crowd, block_texts=block_texts)
     found = find_near_copies(table(spark, TEXTS, rows).repartition(3), join)
     assert sorted(found.collect()) == brute_force(texts)
 
 
+@pytest.mark.parametrize("own_words", [15, 60])
+def test_texts_sent_to_tiles_grow_in_step_with_a_boilerplate_crowd(spark, monkeypatch, own_words):
+    plan_tiles, plans = jaccard._plan_tiles, []
+    monkeypatch.setattr(
+        jaccard, "_plan_tiles", lambda *given: plans.append(plan_tiles(*given)) or plans[-1]
+    )
+    for size in (4_000, 8_000):
+        # All share a passage, for a similarity of 0.76 or 0.44. Every tenth has a true near copy.
+        found = [f"{numbered(0, 100, 'p')} {numbered(0, own_words, f'{n}w')}" for n in range(size)]
+        found += [f"{text} more" for text in found[::10]]
+        linked = find_near_copies(table(spark, TEXTS, enumerate(found))).where("n_links > 0")
+        pairs = [(one, 10 * n, 1) for n in range(size // 10) for one in (10 * n, size + n)]
+        assert sorted(row[:3] for row in linked.collect()) == sorted(pairs)
+        assert plans[-1].count() <= 2 * len(found)
+    assert plans[1].count() <= 2.2 * plans[0].count()
+
+
 def test_dropping_keeps_one_row_of_each_class_with_every_column(spark):
     near = [(3, numbered(0, 50, "w")), (2, numbered(0, 51, "w")), (2, numbered(0, 51, "w"))]
     docs = table(spark, TEXTS, [*near, (4, None), (5, None), (None, "no id")])
