@@ -42,33 +42,34 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> np.nd
     return np.concatenate([cosines >= threshold for _, cosines in cosine_rows(left, right)])
 
 
-def nearest_in_cell(cell: pa.Table, threshold: float, list_sizes: list[int]) -> pa.Table:
+def nearest_in_cell(
+    cell: pa.Table, threshold: float, horizon: float, list_sizes: list[int]
+) -> pa.Table:
     """Each vector's nearest ``neighbours`` in a cell, and the least id that its links reach there.
 
     A list takes the first of ``list_sizes`` that the vector's links do not fill, or else the last.
+    It holds no cosine below ``horizon``, and a vector with an empty list has no row.
     """
     ids, rows = np.unique(cell["id"].to_numpy(), return_index=True)
     copies, matrix = cell["copies"].to_numpy()[rows], as_matrix(cell["vector"].take(rows))
-    sizes = np.minimum(list_sizes, len(ids) - 1)
+    sizes = np.array(list_sizes)
     linked, lists = np.zeros((len(ids), len(ids)), bool), []
     for some, cosines in cosine_rows(matrix, matrix):
         np.fill_diagonal(cosines[:, some], -np.inf)
         linked[some] = cosines >= threshold
-        lengths = sizes[np.searchsorted(sizes[:-1], linked[some].sum(axis=1), side="right")]
-        nearest = np.argpartition(-cosines, lengths.max(), axis=1)[:, : lengths.max()]
+        room = sizes[np.searchsorted(sizes[:-1], linked[some].sum(axis=1), side="right")]
+        lengths = np.minimum(room, (cosines >= horizon).sum(axis=1))
+        cosines, longest = cosines[lengths > 0], lengths.max()
+        nearest = np.argpartition(-cosines, longest, axis=1)[:, :longest]
         order = np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1)
-        owners, places = np.nonzero(np.arange(lengths.max()) < lengths[:, None])
+        owners, places = np.nonzero(np.arange(longest) < lengths[lengths > 0, None])
         listed = nearest[owners, order[owners, places]]
         entries = pa.StructArray.from_arrays(
             [ids[listed], cosines[owners, listed], copies[listed]], ["id", "cosine", "copies"]
         )
         lists.append(pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), entries))
-    has_links = linked.any(axis=1)
+    has_links, neighbours = linked.any(axis=1), pa.concat_arrays(lists)
     roots = ids[least_connected(len(ids), *np.nonzero(np.triu(linked)))][has_links]
-    return pa.table(
-        {
-            "id": ids,
-            "neighbours": pa.concat_arrays(lists),
-            "roots": pa.ListArray.from_arrays(bounds_of(has_links).astype(np.int32), roots),
-        }
-    )
+    roots = pa.ListArray.from_arrays(bounds_of(has_links).astype(np.int32), roots)
+    found = pa.table({"id": ids, "neighbours": neighbours, "roots": roots})
+    return found.filter(pc.list_value_length(neighbours).to_numpy() > 0)

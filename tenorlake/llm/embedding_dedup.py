@@ -17,12 +17,13 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
 
     ``n_links`` counts the other vectors found at the threshold cosine or above. The smallest id
     reachable through links is the ``component_id``, and that vector is ``kept``. Identical vectors
-    enter the graph once. Where even the longest list is saturated, the links of that component are
-    counted exactly, so the list length caps nothing. ``audited_recall`` is null if not measured.
+    enter the graph once. A vector that saturates even the longest list has its links counted anew,
+    so the list length caps nothing. ``audited_recall`` is null if the audit found no link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Rows without an id are left out, and rows that
-    share one count once, with the greatest of their vectors. An empty table gives no rows.
+    share one count once, with the greatest of their vectors. No other column is read, so none can
+    clash. An empty table gives no rows.
     """
     rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector")
     fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
@@ -43,7 +44,7 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
         "aggregate(slice(neighbours.copies, 1, links), 0L, (sum, more) -> sum + more) AS links",
         f"links >= {descent.max_neighbours} AS saturated",
     )
-    counted = _recount_saturated(materialize(with_components(linked)), points, descent)
+    counted = _recount_saturated(materialize(with_components(linked)), graph, points, descent)
     return extend_to_copies(members, distinct.join(counted, "id", "left")).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -53,14 +54,20 @@ def find_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     )
 
 
-def _recount_saturated(linked: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """``id, links, component``, with components that outgrew the lists counted tile by tile."""
-    blocks = F.ceil(F.count("*") / descent.leaf_size).alias("blocks")
-    components = linked.groupBy("component").agg(blocks, F.bool_or("saturated").alias("saturated"))
-    dense = materialize(components.where("saturated").drop("saturated"))
+def _recount_saturated(
+    linked: DataFrame, graph: DataFrame, points: DataFrame, descent: Descent
+) -> DataFrame:
+    """``id, links, component``, with the links of the vectors that outgrew their lists in full.
+
+    Those of one component are compared with each other, tile by tile. Their links to any other
+    vector are in that one's list.
+    """
+    saturated = linked.where("saturated").select("id", "component")
+    blocks = F.ceil(F.count("*") / descent.block).alias("blocks")
+    dense = materialize(saturated.groupBy("component").agg(blocks))
     if dense.isEmpty():
         return linked.select("id", "links", "component")
-    members = linked.select("id", "component").join(dense, "component").join(points, "id")
+    members = saturated.join(dense, "component").join(points, "id")
     tiled = (
         members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
@@ -72,9 +79,11 @@ def _recount_saturated(linked: DataFrame, points: DataFrame, descent: Descent) -
         .groupBy(*tile)
         .applyInArrow(lambda rows: _count_in_tile(rows, threshold), "id long, links long")
     )
-    exact = counts.groupBy("id").agg(F.sum("links").alias("exact"))
-    recounted = linked.join(exact, "id", "left")
-    return recounted.selectExpr("id", "nvl(exact, links) AS links", "component")
+    roomy = graph.where(F.col("links") < descent.max_neighbours).join(points.drop("vector"), "id")
+    listed = roomy.selectExpr("explode(slice(neighbours.id, 1, links)) AS id", "copies AS links")
+    exact = counts.unionByName(listed).groupBy("id").agg(F.sum("links").alias("exact"))
+    links = "if(saturated, greatest(exact, links), links) AS links"
+    return linked.join(exact, "id", "left").selectExpr("id", links, "component")
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -1,10 +1,13 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011), audited for recall.
 
-The graph starts from the leaves of random projection trees, enough of them that a pair at the
-threshold shares a leaf with the wanted probability at any depth. Each pass then joins neighbours of
-neighbours: every vector goes to a few pivots from its own list, and all that meet at a pivot are
-compared. A list that is saturated, holding nothing but links, doubles in length. When a pass adds
-no more links, a sample is searched by brute force, and new trees are grown if recall falls short.
+The graph is seeded from the leaves of a few random projection trees. Each pass then joins
+neighbours of neighbours: every vector goes to a few pivots from its own list, and all that meet at
+a pivot are compared if one of them has a new neighbour. A list that is saturated, holding nothing
+but links, doubles in length. The descent ends when the lists stop improving.
+
+The audit then grows an independent forest and measures how many of its links the graph had already.
+It also searches a bounded sample by brute force. Whatever the forest adds starts another descent,
+and forests are added until both measures reach the wanted recall.
 """
 
 import functools
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from tenorlake.llm.arrays import list_array
 from tenorlake.llm.cosines import by_dimension, linked_pairs, nearest_in_cell
 from tenorlake.llm.linkage import with_components
-from tenorlake.runtime import materialize, spread
+from tenorlake.runtime import materialize, materialize_all, spread
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +34,7 @@ _LISTS = "id long, neighbours array<struct<id:long, cosine:double, copies:long>>
 # Small neighbourhoods are compared several at a time, in cells of about this many vectors.
 _JOIN_CELL = 128
 _MIN_TREE_DEPTH = 3
-_MIN_TREES = 8
-# A growing audit sample is broadcast in slices of up to about this many vectors.
-_AUDIT_SLICE = 8192
+_MIN_TREES = 6
 _SOUGHT_PER_PRODUCT = 256
 
 
@@ -41,27 +42,37 @@ _SOUGHT_PER_PRODUCT = 256
 class Descent:
     """Vectors link at a cosine of ``threshold`` or more.
 
-    Lists start at ``neighbours`` and grow to ``max_neighbours``. A forest has ``trees`` with leaves
-    of about ``leaf_size``; by default as many as ``recall`` takes at their depth. A pass samples
-    ``pivots`` per list, and is the last if it adds no more than the share ``min_gain`` of links.
+    Lists start at ``neighbours`` and grow to ``max_neighbours``. They hold no vector below the
+    cosine ``horizon``. By default that is twice the threshold's angle, beyond which no link of a
+    neighbour can be a link. A pass samples ``pivots`` per list, and is the last if no more than the
+    share ``min_gain`` of the lists' entries are new.
 
-    The audit starts from about ``audit_vectors`` and takes more, if need be all, until
-    ``audit_linked`` of them have links that do not saturate a list. It asks for up to
-    ``max_forests`` until it measures ``recall``.
+    The graph starts from ``seed_trees`` with leaves of about ``leaf_size``. The audit grows up to
+    ``max_forests`` of ``trees`` each; by default so many that, with the seed, a lone pair at the
+    threshold shares a leaf with the chance ``recall``. Its sample is the ids that are divisible by
+    ``audit_every``, thinned to ``audit_vectors``. ``block`` sizes the recount of saturated vectors.
     """
 
     threshold: float = 0.9
+    horizon: float | None = None
     neighbours: int = 8
     max_neighbours: int = 128
-    trees: int | None = None
-    leaf_size: int = 2048
     pivots: int = 4
     min_gain: float = 0.001
-    audit_vectors: int = 2048
-    recall: float = 0.99
+    seed_trees: int = 2
+    leaf_size: int = 2048
+    trees: int | None = None
     max_forests: int = 16
+    recall: float = 0.99
+    audit_every: int = 100
+    audit_vectors: int = 2048
+    block: int = 512
     seed: int = 0
-    audit_linked: int = 300
+
+    @property
+    def least_cosine(self) -> float:
+        twice_as_far = 2 * max(self.threshold, 0) ** 2 - 1
+        return min(twice_as_far if self.horizon is None else self.horizon, self.threshold)
 
     @property
     def list_sizes(self) -> list[int]:
@@ -69,48 +80,52 @@ class Descent:
         return [*(size for size in doubled if size < self.max_neighbours), self.max_neighbours]
 
     def trees_at(self, depth: int) -> int:
-        """The size of a forest. A random plane parts two vectors with the chance angle / pi."""
+        """The size of an audit forest. A plane parts two vectors with the chance angle / pi."""
         if self.trees is not None:
             return self.trees
         together = (1 - math.acos(np.clip(self.threshold, 0, 1)) / math.pi) ** depth
         allowed, parted = (max(1 - chance, math.ulp(1)) for chance in (self.recall, together))
-        return max(math.ceil(math.log(allowed, parted)), _MIN_TREES)
+        return max(math.ceil(math.log(allowed, parted)) - self.seed_trees, _MIN_TREES)
 
 
 def neighbour_graph(points: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The graph of a stored table of ``id, copies, vector``, and its audited recall.
 
-    A row has the ``id``, its ``neighbours`` from the nearest on, how many of them are ``links``,
-    and ``roots``: ids that it reaches through links, including any that no list had room for.
-    The recall is ``None`` if the audit had nothing to measure it on.
+    A vector with ``neighbours`` has a row of its ``id``, those from the nearest on, how many are
+    ``links``, and ``roots``: ids that it reaches through links, even if no list had room for them.
+    The recall is measured before the last forest's links are added, so it errs low. It is ``None``
+    if the audit found no link to measure it on.
     """
-    total = points.count()
-    true_links, exhaustive = _brute_force_sample(points, total, descent)
-    graph = None
-    for forest in range(descent.max_forests):
-        graph = _search_leaves(graph, _leaves(points, total, forest, descent), points, descent)
-        links = _count_links(graph)
-        for step in itertools.count():
-            cells = _neighbourhoods(graph, total, (descent.seed, forest, step), descent.pivots)
-            graph = _refine(graph, _deal(cells, _crowded(cells, descent)), points, descent)
-            known, links = links, _count_links(graph)
-            if links - known <= descent.min_gain * links:
-                break
-        recall = _audit(graph, true_links, exhaustive, descent)
-        if recall is None:
-            log.warning("recall is not measured: the sample has no link outside saturated lists")
-            return graph, None
-        log.info("forest %d: %d links, audited recall %.4f", forest, links // 2, recall)
-        if recall >= descent.recall:
+    total, recall = points.count(), None
+    true_links = _brute_force_sample(points, descent)
+    seeds = _search_leaves(_leaves(points, total, 0, descent), points, descent)
+    graph = _descend(seeds, points, 0, descent)
+    for forest in range(1, descent.max_forests + 1):
+        second = _search_leaves(_leaves(points, total, forest, descent), points, descent)
+        recall = _audit(graph, second, true_links, descent)
+        log.info("forest %d: audited recall %s", forest, recall)
+        graph = _descend(_merged(graph, second, descent), points, forest, descent)
+        if recall is None or recall >= descent.recall:
             return graph, recall
-    log.warning("recall is %.4f after %d forests, short of %s", recall, forest + 1, descent.recall)
+    log.warning("recall is %s after %d forests", recall, descent.max_forests)
     return graph, recall
 
 
+def _descend(graph: DataFrame, points: DataFrame, forest: int, descent: Descent) -> DataFrame:
+    """Join neighbours of neighbours until the lists stop improving."""
+    for step in itertools.count():
+        new, listed = graph.selectExpr("sum(new)", "sum(size(neighbours))").first()
+        if not (new and descent.pivots) or new <= descent.min_gain * listed:
+            return graph
+        cells = _neighbourhoods(graph, (descent.seed, forest, step), descent.pivots)
+        found = _compare(_deal(cells, _crowded(cells, descent)), points, descent)
+        graph = _merged(graph, found, descent)
+
+
 def _leaves(points: DataFrame, total: int, forest: int, descent: Descent) -> DataFrame:
     """``id, cell`` for each tree, whose levels each cut the space along one random plane."""
     depth = max(math.ceil(math.log2(max(total, 1) / descent.leaf_size)), _MIN_TREE_DEPTH)
-    trees = descent.trees_at(depth)
+    trees = descent.trees_at(depth) if forest else descent.seed_trees
 
     @F.arrow_udf("array<long>")
     def leaf_numbers(vectors: pa.Array) -> pa.Array:
@@ -125,28 +140,31 @@ def _leaves(points: DataFrame, total: int, forest: int, descent: Descent) -> Dat
     return leaves.select("id", F.xxhash64(F.lit(forest), "tree", "leaf").alias("cell"))
 
 
-def _neighbourhoods(graph: DataFrame, total: int, draw: tuple[int, ...], pivots: int) -> DataFrame:
-    """``id, cell`` for each sampled pivot.
+def _neighbourhoods(graph: DataFrame, draw: tuple[int, ...], pivots: int) -> DataFrame:
+    """``id, cell`` for each sampled pivot at which a vector with a new neighbour arrives.
 
     All lists are sampled by the same hash, so two that overlap tend to pick the same pivots.
     """
     members = F.array_append(F.col("neighbours.id"), F.col("id"))
     lots = F.transform(members, lambda member: F.xxhash64(*map(F.lit, draw), member))
-    picked = graph.select("id", F.explode(F.slice(F.sort_array(lots), 1, pivots)).alias("pivot"))
-    cells = max(math.ceil(total * pivots / _JOIN_CELL), 1)
-    return picked.select("id", F.pmod("pivot", F.lit(cells)).alias("cell"))
+    pivot = F.explode(F.slice(F.sort_array(lots), 1, pivots)).alias("pivot")
+    picked, stirred = materialize_all(
+        graph.select("id", pivot), graph.where("new > 0").select(pivot).distinct()
+    )
+    cell = F.pmod("pivot", F.lit(max(math.ceil(picked.count() / _JOIN_CELL), 1))).alias("cell")
+    return picked.join(stirred, "pivot").select("id", cell)
 
 
-def _search_leaves(
-    graph: DataFrame | None, leaves: DataFrame, points: DataFrame, descent: Descent
-) -> DataFrame:
-    """Compare the vectors that share a leaf, however crowded it is."""
+def _search_leaves(leaves: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+    """The graph of the vectors that share a leaf, however crowded it is."""
+    leaves = materialize(leaves)
     crowded = _crowded(leaves, descent)
-    graph = _refine(graph, _deal(leaves, crowded), points, descent)
+    graph = _merged(None, _compare(_deal(leaves, crowded), points, descent), descent)
     if crowded.isEmpty():
         return graph
     tiles = _tiles(leaves.join(crowded, "cell", "left_semi"), graph, descent)
-    return _refine(graph, tiles, points, descent)
+    more = _compare(tiles, points, descent)
+    return _merged(None, more.unionByName(graph.select(more.columns)), descent)
 
 
 def _crowded(cells: DataFrame, descent: Descent) -> DataFrame:
@@ -188,77 +206,58 @@ def _tiles(leaves: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
     return paired.where("block != other").select("id", tile.alias("cell"))
 
 
-def _refine(
-    graph: DataFrame | None, cells: DataFrame, points: DataFrame, descent: Descent
-) -> DataFrame:
-    """Compare the vectors of each cell, and merge what they find into their lists."""
+def _compare(cells: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+    """The lists that the vectors of each cell find there."""
     cell = F.xxhash64("cell", F.size("vector"))
     members = cells.join(points, "id").select(cell.alias("cell"), *points.columns)
-    threshold, list_sizes = descent.threshold, descent.list_sizes
-    found = (
-        spread(members, "cell")
-        .groupBy("cell")
-        .applyInArrow(lambda rows: nearest_in_cell(rows, threshold, list_sizes), _LISTS)
-    )
-    lists = found if graph is None else found.unionByName(graph.drop("links"))
-    return materialize(_merge_lists(lists, descent))
+    settings = descent.threshold, descent.least_cosine, descent.list_sizes
+    by_cell = spread(members, "cell").groupBy("cell")
+    return by_cell.applyInArrow(lambda rows: nearest_in_cell(rows, *settings), _LISTS)
 
 
-def _merge_lists(lists: DataFrame, descent: Descent) -> DataFrame:
-    """One list per id, of the first size that its links do not saturate.
+def _merged(graph: DataFrame | None, found: DataFrame, descent: Descent) -> DataFrame:
+    """One list per id, of the first size that its links do not saturate, and how much is ``new``.
 
-    An id arrives with one list per tree, pivot or tile, each of bounded length.
+    An id arrives with one list per tree, pivot or tile, each of bounded length. A list that was
+    already saturated at its longest only trades links for links, which is no improvement.
     """
+    lists = found.selectExpr("id", "neighbours", "roots", "int(NULL) AS links")
+    if graph is not None:
+        lists = lists.unionByName(graph.drop("new"))
     gathered = lists.groupBy("id").agg(
         F.expr("sort_array(flatten(collect_list(neighbours))) AS met"),
         F.expr("array_distinct(flatten(collect_list(roots))) AS roots"),
+        F.expr("flatten(collect_list(neighbours.id) FILTER (WHERE links IS NOT NULL)) AS known"),
+        F.expr(f"max(links) <=> {descent.max_neighbours} AS was_full"),
     )
     distinct = "filter(met, (one, place) -> NOT one.id <=> get(met, place + 1).id)"
     ranked = gathered.selectExpr(
         "id",
         f"sort_array(transform({distinct}, n -> (n.cosine, n.id, n.copies)), false) AS ranked",
-        "roots",
+        *("roots", "known", "was_full"),
     ).withColumn("links", F.size(F.filter("ranked.cosine", lambda c: c >= descent.threshold)))
     roomy = [F.when(F.col("links") < size, size) for size in descent.list_sizes]
     kept = F.slice("ranked", 1, F.coalesce(*roomy, F.lit(descent.max_neighbours)))
     fields = ("id", "cosine", "copies")
     neighbours = F.transform(kept, lambda n: F.struct(*[n[name].alias(name) for name in fields]))
     listed_links = F.least("links", F.lit(descent.max_neighbours)).alias("links")
-    return ranked.select("id", neighbours.alias("neighbours"), "roots", listed_links)
-
+    new = F.when(F.col("was_full"), 0).otherwise(F.size(F.array_except(kept["id"], "known")))
+    columns = (neighbours.alias("neighbours"), "roots", listed_links, new.alias("new"))
+    return materialize(ranked.select("id", *columns))
 
-def _count_links(graph: DataFrame) -> int:
-    return graph.agg(F.sum("links")).first()[0] or 0
 
-
-def _brute_force_sample(points: DataFrame, total: int, descent: Descent) -> tuple[DataFrame, bool]:
-    """``id, true_links`` of those in a seeded sample that have links, and whether it took all.
-
-    The rarer links are, the larger the sample grows, so that there is something to measure.
-    """
-    lot = F.pmod(F.xxhash64(F.lit(descent.seed), "id"), F.lit(max(total, 1)))
-    found, first, end = None, 0, max(descent.audit_vectors, 1)
-    while True:
-        found = _add_true_links(found, points.where(lot.between(first, end - 1)), points, descent)
-        unsaturated = found.where(F.col("true_links") < descent.max_neighbours)
-        if end >= total or unsaturated.count() >= descent.audit_linked:
-            return found, end >= total
-        first, end = end, end + min(end, _AUDIT_SLICE)
-
-
-def _add_true_links(
-    known: DataFrame | None, sampled: DataFrame, points: DataFrame, descent: Descent
-) -> DataFrame:
-    """``known`` and the ``id, true_links`` of the linked ``sampled``, searched among all points."""
-    sample = sampled.select("id", "vector").toArrow()
+def _brute_force_sample(points: DataFrame, descent: Descent) -> DataFrame:
+    """``id, true_links`` of the sampled vectors that have links, searched among all points."""
+    sampled = points.where(F.col("id") % descent.audit_every == 0).select("id", "vector")
+    lot = F.xxhash64(F.lit(descent.seed), "id")
+    sample = sampled.orderBy(lot).limit(descent.audit_vectors).toArrow()
     ids = sample["id"].to_numpy()
     sought = by_dimension(sample["vector"])
     queries = {matrix.shape[1]: (ids[rows], matrix) for rows, matrix in sought}
     shared = points.sparkSession.sparkContext.broadcast(queries)
     search = functools.partial(_search_all, shared, descent.threshold)
     counts = points.select("id", "vector").mapInArrow(search, "id long, links long")
-    found = counts.groupBy("id").agg(F.sum("links").alias("true_links"))
-    stored = materialize(found if known is None else found.unionByName(known))
+    stored = materialize(counts.groupBy("id").agg(F.sum("links").alias("true_links")))
     shared.destroy()
     return stored
 
@@ -291,17 +290,20 @@ def _may_link(sought: np.ndarray, matrix: np.ndarray, threshold: float) -> Itera
 
 
 def _audit(
-    graph: DataFrame, true_links: DataFrame, exhaustive: bool, descent: Descent
+    graph: DataFrame, second: DataFrame, true_links: DataFrame, descent: Descent
 ) -> float | None:
-    """The mean share that a sampled vector's list has of the links that it could hold.
+    """The lower share that the graph has of the sample's true links and of a second graph's.
 
-    Saturated lists fill easily and would hide what the others miss, so the two kinds are averaged
-    apart and the lower counts. If all vectors were searched and none has a link, none was missed.
+    Lists that are saturated at their longest fill easily, and would hide what the others miss.
     """
-    share = F.col("links") / F.least("true_links", F.lit(descent.max_neighbours))
-    saturated = F.col("true_links") >= descent.max_neighbours
-    means = graph.join(true_links, "id").groupBy(saturated).agg(F.avg(share))
-    by_saturation = dict(means.collect())
-    if exhaustive or False in by_saturation:
-        return min(by_saturation.values(), default=1.0)
-    return None
+    own = graph.selectExpr("id", "links AS held", "slice(neighbours.id, 1, links) AS linked")
+    theirs = second.where("links > 0").selectExpr("id", "slice(neighbours.id, 1, links) AS wanted")
+    recaptured = theirs.join(own, "id", "left").selectExpr(
+        "'forest' AS measure", "held", "size(array_intersect(wanted, linked))", "size(wanted)"
+    )
+    searched = true_links.join(own, "id", "left")
+    sampled = searched.selectExpr("'sample'", "held", "held AS found", "true_links")
+    both = recaptured.union(sampled).toDF("measure", "held", "found", "wanted").fillna(0)
+    share = F.sum(F.greatest("found", F.lit(0))) / F.sum("wanted")
+    shares = both.where(F.col("held") < descent.max_neighbours).groupBy("measure").agg(share)
+    return min(dict(shares.collect()).values(), default=None)

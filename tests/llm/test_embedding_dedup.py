@@ -1,5 +1,6 @@
 import logging
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -17,7 +18,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 def true_links(vectors: dict[int, list]) -> set[tuple[int, int]]:
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    left, right = np.nonzero(np.triu(units @ units.T >= 0.9, 1))
+    linked = np.vstack([some @ units.T >= 0.9 for some in np.array_split(units, 16)])
+    left, right = np.nonzero(np.triu(linked, 1))
     return set(zip(ids[left].tolist(), ids[right].tolist()))
 
 
@@ -59,58 +61,80 @@ def test_links_and_components_equal_brute_force(spark):
     odd |= {2_003: [9.0, 3, 3, 1], 2_004: [9.0, -3, -3, -1.000001]}
     rows = [*vectors.items(), *odd.items(), (0, vectors[0]), (None, found[0])]
 
-    descent = Descent(neighbours=4, max_neighbours=16, leaf_size=64)
+    descent = Descent(neighbours=4, max_neighbours=16, leaf_size=64, block=40)
     result = find_similar_vectors(table(spark, EMBEDDINGS, rows), descent)
     links = true_links(vectors) | {(2_000, 2_001), (2_002, 2_003)}
     assert summary_of(result) == link_summary([*vectors, *odd], links)
 
 
+def links_of(graph) -> set[tuple[int, int]]:
+    ends = {(row.id, one.id) for row in graph.collect() for one in row.neighbours[: row.links]}
+    return {link for link in ends if link[0] < link[1]}
+
+
 def test_descent_completes_what_one_tree_found_and_enlarges_saturated_lists(spark):
     vectors = dict(enumerate(clusters(np.random.default_rng(1), [25] * 16 + [1] * 100, 0.22)))
-    descent = Descent(neighbours=4, trees=1, max_forests=1, recall=0)
-    graph, audited = neighbour_graph(points_of(spark, vectors), descent)
-    rows, truth = graph.collect(), true_links(vectors)
-    links = {(row.id, one.id) for row in rows for one in row.neighbours[: row.links]}
-    found = {link for link in links if link[0] < link[1]}
+    descent = Descent(horizon=-1, neighbours=4, min_gain=0.02, seed_trees=1, max_forests=0)
+    graph, _ = neighbour_graph(points_of(spark, vectors), descent)
+    found, truth = links_of(graph), true_links(vectors)
     assert found <= truth and len(found) >= 0.95 * len(truth)
-    assert audited == pytest.approx(len(found) / len(truth), abs=0.02)
-    for row in rows:
+    for row in graph.collect():
         assert len(row.neighbours) == next(size for size in descent.list_sizes if size > row.links)
 
 
+def test_at_default_settings_it_is_the_descent_that_finds_the_links(spark, monkeypatch):
+    vectors = dict(enumerate(clusters(np.random.default_rng(7), [30] * 100, 0.3)))
+    points, truth = points_of(spark, vectors), true_links(vectors)
+    monkeypatch.setattr(nn_descent, "_audit", audit := Mock(wraps=nn_descent._audit))
+    graph, recall = neighbour_graph(points, Descent())
+    assert audit.call_count == 1 and recall >= 0.99
+    assert len(links_of(audit.call_args.args[0])) >= 0.99 * len(truth) and links_of(graph) == truth
+    without_descent, recall = neighbour_graph(points, Descent(pivots=0, max_forests=1))
+    assert recall < 0.95 and links_of(without_descent) < truth
+
+
 def test_the_audit_asks_for_more_trees_and_reports_a_shortfall(spark, caplog):
     vectors = dict(enumerate(clusters(np.random.default_rng(2), [2] * 600, 0.3)))
-    descent = Descent(neighbours=1, trees=1, leaf_size=8, pivots=1, min_gain=1, max_forests=2)
+    descent = Descent(pivots=0, seed_trees=1, leaf_size=8, trees=1, max_forests=2, audit_every=1)
     with caplog.at_level(logging.INFO, "tenorlake"):
         graph, audited = neighbour_graph(points_of(spark, vectors), descent)
     first, second, warning = (record for record in caplog.records if "recall" in record.message)
     assert first.args[-1] < second.args[-1] == audited < 0.99 and warning.levelname == "WARNING"
-    found = sum(row.links for row in graph.collect()) / 2
-    assert audited == pytest.approx(found / len(true_links(vectors)))
+    assert audited < len(links_of(graph)) / len(true_links(vectors)) < audited + 0.2
 
 
 @pytest.mark.parametrize("total", [5_000_000, 20_000_000, 1_000_000_000])
 def test_pairs_at_the_threshold_share_a_leaf_in_the_trees_of_a_large_table(spark, total):
     points = points_of(spark, dict(enumerate(pairs_at(np.random.default_rng(3), 0.9, 1_000))))
-    leaves = nn_descent._leaves(points, total, 0, Descent()).selectExpr("id DIV 2 AS pair", "cell")
+    seeds, audit = (nn_descent._leaves(points, total, forest, Descent()) for forest in (0, 1))
+    leaves = seeds.union(audit).selectExpr("id DIV 2 AS pair", "cell")
     met = leaves.groupBy("pair", "cell").count().where("count = 2").select("pair").distinct()
     assert met.count() >= 980
 
 
-def test_the_audit_grows_until_it_sees_rare_links_beside_a_saturated_group(spark):
+def test_rare_pairs_at_the_threshold_are_found_without_collecting_the_table(spark, monkeypatch):
     rng = np.random.default_rng(4)
-    found = [*pairs_at(rng, 0.9 + 1e-12, 10), *pairs_at(rng, 0.9 - 1e-12, 500)]
-    vectors = dict(enumerate([*found, *clusters(rng, [500], 0.01)]))
-    lists = {"neighbours": 1, "max_neighbours": 2, "pivots": 1, "min_gain": 1}
-    descent = Descent(**lists, trees=1, leaf_size=16, audit_vectors=16, max_forests=1)
-    graph, audited = neighbour_graph(points_of(spark, vectors), descent)
-    share = graph.where("id < 20 AND links > 0").count() / 20
-    assert share < 1 and audited == pytest.approx(share)
+    found = [*pairs_at(rng, 0.9 + 1e-12, 100), *pairs_at(rng, 0.9 - 1e-12, 100)]
+    found += [*clusters(rng, [300], 0.01), *rng.standard_normal((39_300, 64)).tolist()]
+    rows, fetched = materialize(table(spark, EMBEDDINGS, enumerate(found))), []
+    to_arrow = type(rows).toArrow
+
+    def recording_to_arrow(some):
+        fetched.append(len(result := to_arrow(some)))
+        return result
+
+    monkeypatch.setattr(type(rows), "toArrow", recording_to_arrow)
+    linked = find_similar_vectors(rows).where("n_links > 0").collect()
+    assert fetched == [400]
+    paired = {row.vec_id for row in linked if row.n_links == 1}
+    assert paired <= set(range(200)) and len(paired) >= 196
+    assert {row.vec_id for row in linked if row.n_links == 299} == set(range(400, 700))
+    assert len(linked) == len(paired) + 300 and linked[0].audited_recall >= 0.99
 
 
-def test_a_sample_without_links_reports_no_recall(spark):
+def test_a_table_without_links_reports_no_recall(spark):
     rows = table(spark, EMBEDDINGS, enumerate(pairs_at(np.random.default_rng(5), 0.5, 50)))
-    result = find_similar_vectors(rows, Descent(audit_vectors=8, audit_linked=0))
+    result = find_similar_vectors(rows)
     assert dict(result.dtypes)["audited_recall"] == "double"
     assert {row.audited_recall for row in result.collect()} == {None}
 
@@ -131,7 +155,13 @@ def test_an_empty_table(spark):
     assert find_similar_vectors(table(spark, EMBEDDINGS, [])).collect() == []
 
 
-def test_the_query_equals_brute_force(spark, small_dir):
+def test_the_query_equals_brute_force(spark, small_dir, tmp_path):
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(small_dir, "embeddings")}
-    expected = link_summary(vectors, true_links(vectors))
-    assert summary_of(similar_embeddings(spark, small_dir)) == expected
+    # The sample table has no links, so twenty of its vectors get five made-up partners each.
+    planted = np.array(list(vectors.values())[:20]).repeat(5, axis=0)
+    planted += 0.35 * planted.std() * np.random.default_rng(8).standard_normal(planted.shape)
+    vectors |= dict(enumerate(planted.tolist(), max(vectors) + 1))
+    table(spark, EMBEDDINGS, vectors.items()).write.parquet(str(tmp_path / "embeddings.parquet"))
+    links = true_links(vectors)
+    assert len(links) > 100
+    assert summary_of(similar_embeddings(spark, str(tmp_path))) == link_summary(vectors, links)
