@@ -21,8 +21,8 @@ from tests.comparison import assert_same_rows
 from tests.sample_tables import awkward_rows, day, frame, moment, write_text
 
 EXPORTS = {
-    ("spot", 1): '\ufeff"Date","KRW","EUR"\r\n"3/4/2024","1,310.5","1.25"\r\n"13/4/2024","1,320"\r\n'
-    '"2024-04-14","1","1"\r\n"15/4/2024","1,3\r\n"16/4/2024",1,330,1.2\r\n',
+    ("spot", 1): '\ufeff"Date","KRW","EUR"\r\n"3/4/2024","1,310.5","1.25"\r\n'
+    '"13/4/2024","1,320"\r\n"2024-04-14","1","1"\r\n"15/4/2024","1,3\r\n"16/4/2024",1,330,1.2\r\n',
     ("points", 2): 'Date,EUR,KRW\n"Apr 3, 2024","none, ""n/a""",-6.5\n\n',
     ("spot", 3): "Date,JPY\n5/6/2024,150\n",
     ("spot", 4): "Date,JPY\n7/7/2024,160\n",
