@@ -10,7 +10,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenorlake.storage import Folder
@@ -38,7 +38,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def task_per_file(files: DataFrame) -> DataFrame:
     """Deal a list of files so that each is read by a task of its own."""
-    return files.repartition(max(files.count(), 1))
+    numbered = files.withColumn("_task", F.row_number().over(Window.orderBy("uri")) - 1)
+    return numbered.repartitionById(max(files.count(), 1), "_task").drop("_task")
 
 
 def attempt_file_name(number: int, suffix: str) -> str:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tenorlake.llm import token_planes
+from tenorlake.llm.files import task_per_file
 from tenorlake.llm.queries import stored_token_ids
 from tenorlake.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, TEXTS, prose, stored_rows, table
@@ -80,3 +81,9 @@ def test_the_query_gives_every_documents_place_and_checksum(spark, small_dir, wo
     texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(small_dir, "documents")}
     expected = [(*row[:3], zlib.crc32(row[3])) for row in stream_of(word_tokenizer, texts)]
     assert sorted(stored_token_ids(spark, small_dir).collect()) == expected
+
+
+def test_every_file_is_read_by_a_task_of_its_own(spark):
+    dealt = task_per_file(spark.range(16).selectExpr("string(id) AS uri"))
+    assert dealt.columns == ["uri"]
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == 16
