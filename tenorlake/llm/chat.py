@@ -44,7 +44,8 @@ def chat_segments(
 
     A null text or role is empty, and texts stay whole. Rows go by ``turn``, null last, then by role
     and text, and a repeated row is a turn each time. Rows without ``conv_id`` belong to no
-    conversation and are left out. An empty table gives no rows.
+    conversation and are left out. An empty table gives no rows. No other column is read, so none
+    can clash.
     """
     steps = _in_order(turns, slice_turns)
     role, state = F.col("role"), F.col("state")

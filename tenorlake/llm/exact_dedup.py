@@ -27,8 +27,9 @@ def find_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8)
 
     Texts are compared whole and as they are, so normalise the column first if that is wanted. Of
     equal texts the smallest id stays, or the largest if ``keep`` says so. A null text equals the
-    empty one. Rows without an id are left out, and rows that share one count as one document,
-    with the greatest of their texts. An empty table gives no rows.
+    empty one. Rows without an id are left out, and rows that share one count as one document, with
+    the greatest of their texts. An empty table gives no rows. No other column is read, so none can
+    clash.
     """
     return _decide(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), keep, fan_in)
 

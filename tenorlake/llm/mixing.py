@@ -43,7 +43,7 @@ def plan_mix(
     The null source is a source of its own and comes last. A null or empty text has size 0, and is
     taken in whole passes only. No document is cut, however long. Ties are broken by ``seed``,
     whatever the partitioning. Rows without an id are left out, and of rows that share one the
-    greatest text counts. An empty table gives no rows.
+    greatest text counts. An empty table gives no rows. No other column is read, so none can clash.
     """
     return _plan(one_row_per_id(docs, "doc_id", "text"), weights, share, max_passes, size, seed)
 

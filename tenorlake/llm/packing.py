@@ -61,7 +61,8 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one spans many sequences and pools. Every
     row is packed, whatever its id: a repeated row as often as it occurs, a null id as null. Ties
-    are broken by ``seed``. An empty table gives no rows.
+    are broken by ``seed``. An empty table gives no rows. No other column is read, so none can
+    clash.
     """
     contexts = sorted(contexts)
     if not contexts or contexts[0] < 1 or any(contexts[-1] % size for size in contexts):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorlake.llm import token_planes
+from tenorlake.llm.chat import chat_segments, digest_chats, render_chats
 from tenorlake.llm.collocations import mine_collocations
 from tenorlake.llm.embedding_dedup import find_similar_vectors
 from tenorlake.llm.exact_dedup import find_exact_copies
@@ -51,6 +52,15 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Format all conversations, and read back digests of their turns and of their trained text."""
+    return format_and_read_back(read_corpus_table(spark, folder, "conversations"))
+
+
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    return digest_chats(render_chats(chat_segments(turns)))
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and links at a five-word Jaccard similarity of 0.8 or more."""
     return find_near_copies(read_corpus_table(spark, folder, "documents"))

@@ -79,10 +79,11 @@ def write_token_planes(
 ) -> None:
     """Encode ``doc_id, text`` and write the ids to a new folder in ascending ``doc_id`` order.
 
-    Tasks stream their range of documents into shards, and begin a new one after ``shard_ids``.
-    A null or empty text is just the end id, and a long one spans blocks. Rows without an id are
-    left out, and of rows that share one the greatest text is written. An empty table gives a
-    folder without shards. A folder that has been written before is refused.
+    Tasks stream their range of documents into shards, and begin a new one after ``shard_ids``. A
+    null or empty text is just the end id, and a long one spans blocks. Rows without an id are left
+    out, and of rows that share one the greatest text is written. An empty table gives a folder
+    without shards. A folder that has been written before is refused. No other column is read, so
+    none can clash.
     """
     layout = PlaneLayout(block_ids, encoder.id_type.itemsize, plane_bits)
     folder = files.new_file_folder(docs.sparkSession, path)

@@ -42,7 +42,7 @@ def write_warc(
     Null HTML is an empty payload, and long HTML is stored whole. URLs are percent-encoded, and a
     missing one becomes ``urn:page:<id>``. Rows without an id are left out, and of rows that share
     one the greatest HTML is stored. An empty table gives a folder without archives. A folder that
-    has been written before is refused.
+    has been written before is refused. No other column is read, so none can clash.
     """
     folder = files.new_file_folder(pages.sparkSession, path)
     date = f"{(fetched_at or dt.datetime.now()).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -14,7 +14,7 @@ from tenorlake.llm.exact_dedup import (
 from tenorlake.llm.queries import exact_copy_groups
 from tenorlake.llm.sql import EXACT_COPY_GROUPS_SQL
 from tests.comparison import assert_matches_sql
-from tests.llm.samples import ODD_TEXTS, TEXTS, table
+from tests.llm.samples import ODD_TEXTS, TEXTS, stored_rows, table
 
 LONG = "word " * 100_000
 
@@ -65,8 +65,26 @@ def test_an_empty_table(spark):
     assert find_exact_copies(table(spark, TEXTS, [])).collect() == []
 
 
-def test_the_query_equals_its_sql_without_python(spark, medium_dir, capsys):
+def test_the_query_equals_plain_python_and_its_sql(spark, medium_dir):
+    copies = defaultdict(list)
+    for doc in stored_rows(medium_dir, "documents"):
+        copies[doc["text"] or ""].append(doc["doc_id"])
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in copies.items()
+        for doc_id in ids
+    ]
     groups = exact_copy_groups(spark, medium_dir)
-    groups.explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert sorted(groups.collect()) == sorted(expected)
     assert_matches_sql(groups, EXACT_COPY_GROUPS_SQL, medium_dir)
+
+
+def test_no_step_of_the_query_runs_python(spark, small_dir, capsys, monkeypatch):
+    frame_class = type(spark.range(0))
+    writer_of = frame_class.write.fget
+    explaining = property(lambda rows: rows.explain() or writer_of(rows))
+    monkeypatch.setattr(frame_class, "write", explaining)
+    exact_copy_groups(spark, small_dir).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") > 3
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", plans)

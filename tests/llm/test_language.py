@@ -102,9 +102,10 @@ def test_filtering_keeps_wanted_rows_unchanged(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, ["bb"]).collect()] == [2]
 
 
-def test_tied_languages_share_the_score(spark):
+def test_tied_languages_share_the_score_and_their_text_is_not_kept(spark):
     twins = fit_language_model(table(spark, LABELLED, [("same text", "y"), ("same text", "x")]))
     assert predictions(spark, twins, ["same"])[0][:2] == ("x", 0.5)
+    assert keep_identified(table(spark, TEXTS, [(1, "same")]), twins).isEmpty()
 
 
 def test_without_labels_nothing_is_identified_or_rejected(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenorlake.llm.mixing import WORD, fit_budget, mix_sources, plan_mix
 from tenorlake.llm.queries import source_mix
-from tests.llm.samples import ODD_TEXTS, prose, stored_rows, table
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose, stored_rows, table
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -103,3 +103,9 @@ def test_the_query_meets_its_targets(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents")
     docs = {row["doc_id"]: (row["text"], row["source"]) for row in rows}
     assert_meets_targets(source_mix(spark, medium_dir).collect(), docs, slack=2)
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    rows = [(1, "word " * 500_000, None, "long"), (2, "two words", None, "short")]
+    found = plan_mix(table(spark, DOCUMENTS, rows), (1,)).select("doc_id", "size", "taken")
+    assert sorted(found.collect()) == [(1, 500_000, 500_000), (2, 2, 6)]

@@ -16,7 +16,8 @@ def corpus(spark):
     clean = [(n, prose(rng, 80, lang), lang, source) for n, (lang, source) in enumerate(kinds)]
     rows = [
         *clean,
-        (80, prose(rng, 3_000, "bb"), None, "b"),
+        (80, prose(rng, 120_000, "bb"), None, "b"),
+        (81, prose(rng, 60_000, "cc"), None, None),
         *[(100, None, "aa", "a"), (101, "", None, None), (102, "1 2 3", "aa", "a")],
         *[(-1, *clean[0][1:]), clean[1], (None, *clean[2][1:])],
         (200, f"{clean[3][1]} kata", "aa", "a"),
@@ -40,7 +41,7 @@ def test_each_filter_drops_just_what_it_is_for(corpus, results):
     identified, distinct, dissimilar = map(ids_of, results[:3])
     assert ids_of(corpus) - identified == Counter([100, 101, 102])
     assert identified - distinct == Counter([-1, 1, None])
-    assert dissimilar == Counter(range(81))
+    assert dissimilar == Counter(range(82))
     assert all(result.dtypes == corpus.dtypes for result in results[:4])
 
 

@@ -13,8 +13,9 @@ from tenorlake.llm.sql import ARCHIVED_PAGES_SQL
 from tenorlake.llm.warc import assemble_captures, read_records
 from tenorlake.llm.warc_records import parse_records
 from tenorlake.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from tenorlake.runtime import materialize
 from tests.comparison import assert_matches_sql
-from tests.llm.samples import table
+from tests.llm.samples import stored_rows, table
 
 PAGES = "page_id long, url string, html string"
 
@@ -95,5 +96,17 @@ def test_an_empty_table_is_archived_once(spark, tmp_path):
         write_warc(table(spark, PAGES, []), str(tmp_path))
 
 
-def test_the_query_equals_its_sql(spark, medium_dir):
-    assert_matches_sql(archived_pages(spark, medium_dir), ARCHIVED_PAGES_SQL, medium_dir)
+def test_the_query_equals_plain_python_and_its_sql(spark, medium_dir, tmp_path):
+    pages = [(row["page_id"], row["url"], row["html"]) for row in stored_rows(medium_dir, "pages")]
+    payloads = [pages[0][2], pages[0][2], *["é" * 50, "e" * 99, None] * 2]
+    pages += [(-number, None, html) for number, html in enumerate(payloads, 1)]
+    spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    first_ids, expected = {}, []
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first_id = first_ids.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        stored_as = ("response", None) if first_id == page_id else ("revisit", first_id)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *stored_as, 3))
+    found = materialize(archived_pages(spark, str(tmp_path)))
+    assert sorted(found.collect()) == expected
+    assert_matches_sql(found, ARCHIVED_PAGES_SQL, str(tmp_path))
