@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty.
+Every stage judges a text whole, however long it is, and only packing cuts it.
 A stage leaves ``SMALL_BATCHES`` set for whoever writes its result; :func:`run` sets them back.
 """
 
@@ -31,7 +32,8 @@ def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a labelled language.
 
-    Rows are judged one by one, so repeated rows and rows without an id or label pass like others.
+    A text on which two languages tie is not clear. Rows are judged one by one, so repeated rows and
+    rows without an id or label pass like others.
     """
     _configure(spark, SMALL_BATCHES)
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
