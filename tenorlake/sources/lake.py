@@ -1,7 +1,7 @@
 """Keyed Parquet tables that can be merged into safely.
 
-A merge is an anti-join of the stored rows with the batch, over just the date partitions that the
-batch names. It takes effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
+A merge is an anti-join and a union, over just the date partitions that the batch names. It takes
+effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
 """
 
 import dataclasses
@@ -21,6 +21,7 @@ from tenorlake.operators.selection import (
     is_on_dates,
     within_dates,
 )
+from tenorlake.runtime import materialize
 from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Transform, Version, Written
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
@@ -99,7 +100,7 @@ class Table:
         version = self._current()
         if not self._done_before(version):
             emptied = dataclasses.replace(version, partitions={}, base=None, moved=[])
-            self._publish(emptied.changed([], [self._files.write(version, rows)]))
+            self._publish(emptied.changed([], self._files.write(version, rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new, without comparing them with stored ones."""
@@ -137,43 +138,50 @@ class Table:
         delete: DataFrame | None = None,
         *,
         sift: Transform | None = None,
-        check: Callable[[], None] | None = None,
+        check: Callable[[], None] = lambda: None,
     ) -> DataFrame:
         """Let each of ``rows``, whose keys are unique, replace its stored row or be inserted.
 
         A key with a null in it never matches. ``delete`` lists stored rows to remove in the same
-        step. The rows are computed once, and are returned as written for the next stage to use.
-        The stored rows of their periods are scanned once, by the anti-join that retains the rest.
+        step. The rows are computed once, and are returned as stored for the next stage to use.
+        The periods that they name are scanned once and written once.
 
-        ``sift`` filters the rows as they are written. ``check`` is called after that, and leaves
-        the table as it was if it raises.
+        ``sift`` filters the rows in the tasks that store them. ``check`` is called after that, and
+        leaves the table as it was if it raises.
         """
         version, key = self._current(), self.spec.key
-        written = self._files.write(version, rows, sift)
-        if self._done_before(version):
-            return written.rows
-        if check is not None:
+        if not (version.partitions or version.base):
+            written = self._files.write(version, rows, sift)
             check()
-        named, labels = written.rows.select(*key), set(written.labels)
+            if not self._done_before(version):
+                self._commit(version, [], written)
+            return written.rows
+        batch = materialize(conform(sift(rows) if sift else rows, version.columns))
+        check()
+        if self._done_before(version):
+            return batch
+        named, touched = batch.select(*key), batch.select(version.label_column())
         if delete is not None:
             named = named.unionByName(delete.select(*key))
+            touched = touched.union(delete.select(version.label_column()))
         if self.spec.dated_by != version.dated_by:
             # This key says nothing about the period that a stored match is in.
-            delete = self._files.scan_range(version).join(named, list(key), "left_semi")
-        if delete is not None:
-            periods = delete.select(version.label_column()).distinct()
-            labels.update(label for (label,) in periods.collect())
-        self._commit(version, labels, written, lambda stored: without_keys(stored, named, key))
-        return written.rows
+            matched = self._files.scan_range(version).join(named, list(key), "left_semi")
+            touched = touched.union(matched.select(version.label_column()))
+        if labels := {label for (label,) in touched.distinct().collect()}:
+            retained = without_keys(self._files.scan(version, labels), named, key)
+            self._commit(version, labels, self._files.write(version, retained.unionByName(batch)))
+        return batch
 
     def replace_dates(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
         """Make ``rows`` the whole content of ``dates``; rows of other dates are ignored."""
         version = self._current()
         if not self._done_before(version):
             replaced = is_on_dates(dates, version.dated_by)
-            written = self._files.write(version, rows.where(replaced))
             labels = set(map(version.label_of, dates))
-            self._commit(version, labels, written, lambda old: old.where(~replaced))
+            retained = self._files.scan(version, labels).where(~replaced)
+            incoming = conform(rows.where(replaced), version.columns)
+            self._commit(version, labels, self._files.write(version, retained.union(incoming)))
 
     def fold(self, rows: DataFrame, reduce: Transform, group: Sequence[str] = ()) -> DataFrame:
         """Combine ``rows`` with the stored ones; ``reduce`` turns rows of equal key into one.
@@ -208,19 +216,10 @@ class Table:
             log.info("run %s has written %s to %s already", self.run_id, self.step, self.path)
         return done
 
-    def _commit(
-        self,
-        version: Version,
-        labels: Collection[int],
-        written: Written,
-        keep: Transform | None = None,
-    ) -> None:
-        """Add ``written``, and of the rows stored under ``labels`` retain what ``keep`` selects."""
-        writes = [written]
-        if keep is not None and version.may_hold(labels):
-            writes.append(self._files.write(version, keep(self._files.scan(version, labels))))
-        if labels or written.labels or not version.number:
-            self._publish(version.changed(labels, writes))
+    def _commit(self, version: Version, replaced: Collection[int], written: Written) -> None:
+        """Empty the ``replaced`` periods and add what was ``written``."""
+        if replaced or written.labels or not version.number:
+            self._publish(version.changed(replaced, written))
 
     def _publish(self, changed: Version) -> None:
         if self.run_id is not None and self.step is not None:

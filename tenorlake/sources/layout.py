@@ -84,12 +84,11 @@ class Version:
     def may_hold(self, labels: Collection[int]) -> bool:
         return bool(self.partitions.keys() & labels or self.inherited(labels))
 
-    def changed(self, cleared: Collection[int], writes: Iterable[Written]) -> "Version":
-        """This state with some partitions emptied and then the writes added."""
+    def changed(self, cleared: Collection[int], written: Written) -> "Version":
+        """This state with some partitions emptied and then a write added."""
         partitions = {label: ids for label, ids in self.partitions.items() if label not in cleared}
-        for written in writes:
-            for label in written.labels:
-                partitions[label] = [*partitions.get(label, ()), written.write_id]
+        for label in written.labels:
+            partitions[label] = [*partitions.get(label, ()), written.write_id]
         moved = sorted({*self.moved, *self.inherited(cleared)})
         return dataclasses.replace(self, partitions=partitions, moved=moved)
 
