@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.storage import Folder
 
+# A batch may touch hundreds of small date partitions. Write them on all cores, and list many of
+# their folders in one task.
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 # These only tune speed. No result depends on a session setting, the time zone included.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,10 +29,7 @@ SESSION_DEFAULTS = {
     # Let stages, and the sessions that streams clone, share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A batch may touch hundreds of small date partitions. Write them on all cores, and list many
-    # of their folders in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    **SMALL_PARTITIONS,
 }
 
 _application_folders: dict[str, str] = {}
