@@ -38,8 +38,8 @@ def find_proxies(
     ``good_share`` of them are for a seeded sample of ``audit_series``, which alone is broadcast and
     compared with all series.
     """
-    if block_size < 2 * (proxies + 1):
-        raise ValueError("half a block must hold a currency and all its proxies")
+    # Blocks are at least half full, and must then still hold a currency and all its proxies.
+    block_size = max(block_size, 2 * (proxies + 1))
     series = materialize(unit_series(returns))
     total, days = series.count(), collect_days(series)
     best = _true_best(series, days, proxies, audit_series)

@@ -63,8 +63,8 @@ def test_a_refresh_equals_a_rebuild_and_collects_no_dates(spark, lake, tmp_path,
     with monkeypatch.context() as patch:
         patch.setattr(type(merged), "collect", recording_collect)
         refresh_dates(lake, merged)
-    # One row of open ends, and the four months that are rewritten.
-    assert len(fetched) == 1 + 4
+    # One row of open ends, and the four months that are rewritten in each of two tables.
+    assert len(fetched) == 1 + 2 * 4
 
     final = stored | {fix[:3]: fix for fix in fixes}
     data_dir = write_tables(tmp_path, {EXCHANGE_RATE: list(final.values())})

@@ -1,6 +1,7 @@
 """Sketch-based results against the true numbers, and blocked results against unblocked ones."""
 
 import math
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -19,6 +20,9 @@ from tenorlake.tables import FORWARD_POSITIONS
 from tests.comparison import assert_matches_sql, run_sql
 from tests.sample_tables import made_up_returns
 
+# An audit of all series that allows no shortfall makes the search for proxies exact.
+EXACTING_PROXIES = partial(proxies.find_proxies, good_share=1, tolerance=0, audit_series=1_000)
+
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request):
@@ -54,7 +58,7 @@ def test_feed_coverage_is_within_five_percent(spark, data_dir):
     [
         (comovement.correlations, sql.RETURN_CORRELATION_MATRIX_SQL),
         (comovement.find_blocs, sql.CURRENCY_BLOCS_SQL),
-        (proxies.find_proxies, sql.APPROX_PROXY_CURRENCIES_SQL),
+        (EXACTING_PROXIES, sql.APPROX_PROXY_CURRENCIES_SQL),
     ],
     ids=["correlations", "blocs", "proxies"],
 )
@@ -102,8 +106,7 @@ def test_an_exacting_audit_leads_to_the_true_best_proxies(spark, own_noise):
     best_possible = -np.sort(-cosines, axis=1)
 
     returns = made_up_returns(spark, {str(n): values for n, values in enumerate(moves)})
-    exacting = {"good_share": 1, "tolerance": 0, "audit_series": len(moves)}
-    found = proxies.find_proxies(returns, block_size=150, **exacting).toPandas()
+    found = EXACTING_PROXIES(returns, block_size=150).toPandas()
     currency, proxy = found["currency"].astype(int), found["proxy"].astype(int)
 
     assert len(found.drop_duplicates(["currency", "proxy"])) == len(found) == 3 * len(moves)
