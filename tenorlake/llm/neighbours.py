@@ -6,7 +6,8 @@ reranked exactly, and only the best few return. Neither rows nor queries pass th
 apart from two bounded samples.
 
 How many leaves a query takes is measured, not guessed: sampled queries are searched by brute force,
-and the queue is followed until it has reached the wanted share of their true neighbours.
+and the queue is followed until it has reached the wanted share of their true neighbours. Further
+sampled queries have no say in that number, so their recall shows what the unsampled ones can expect.
 """
 
 import functools
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tenorlake.llm.arrays import list_array
@@ -46,13 +47,15 @@ class ForestIndex:
 class Search:
     """Find ``neighbours`` per query, and the share ``recall`` of the true ones.
 
-    That share is set and measured on up to ``audit_queries`` seeded queries, which are broadcast.
-    A task compares about ``block`` rows with as many queries at most.
+    That share is set on up to ``audit_queries`` seeded queries, and tested on up to
+    ``held_out_queries`` others. Both are broadcast. A task compares about ``block`` rows with as
+    many queries at most.
     """
 
     neighbours: int = 5
     recall: float = 0.96
     audit_queries: int = 512
+    held_out_queries: int = 256
     block: int = 1024
     seed: int = 0
 
@@ -86,15 +89,20 @@ def build_index(
 
 
 def search_index(index: ForestIndex, queries: DataFrame, search: Search = Search()) -> DataFrame:
-    """``query_id, rank, vec_id, score, audited_recall`` for queries of ``vec_id, embedding``.
+    """``query_id, rank, vec_id, score`` and two recalls, for queries of ``vec_id, embedding``.
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller
     id. A query never finds its own id or a vector of another length, and it gets fewer neighbours
     than wanted only if there are no more. Queries are taken as :func:`build_index` takes rows.
+
+    ``audited_recall`` is that of the queries which set the number of leaves, and so flatters the
+    search. ``held_out_recall`` does not; it is null if the audit took all queries.
     """
     sought, rows = materialize(_usable(queries)), _contenders(index.rows, search.neighbours)
-    audited = materialize(_sample(sought, search.audit_queries, search.seed))
-    truth = materialize(_brute_force(rows, audited, search.neighbours))
+    wanted = search.audit_queries + search.held_out_queries
+    sample = _sample(sought, wanted, search.seed).toArrow()
+    audited = rows.sparkSession.createDataFrame(sample[: search.audit_queries], sought.schema)
+    truth = materialize(_brute_force(rows, sample, search.neighbours))
     probes = _probes_for_recall(index.forests, rows, audited, truth, search.recall)
     all_leaves = max((forest.leaf_count for forest in index.forests.value.values()), default=1)
     answers = []
@@ -108,9 +116,18 @@ def search_index(index: ForestIndex, queries: DataFrame, search: Search = Search
         answers.append(found.join(served, F.expr("query_id = id"), "left_semi"))
         probes *= 8
     found = functools.reduce(DataFrame.unionByName, answers, found)
+    return found.select("query_id", "rank", "vec_id", "score", *_recalls(found, truth, audited))
+
+
+def _recalls(found: DataFrame, truth: DataFrame, audited: DataFrame) -> list[Column]:
+    """The share of ``truth`` that was found, for the ``audited`` queries and for the others."""
     hits = truth.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), truth.columns[:2], "left")
-    recall = F.lit(hits.agg(F.avg(F.expr("nvl(hit, 0)"))).first()[0]).cast("double")
-    return found.select("query_id", "rank", "vec_id", "score", recall.alias("audited_recall"))
+    shares = hits.join(audited.select("id"), F.expr("query_id = id"), "left").agg(
+        F.expr("avg(nvl(hit, 0)) FILTER (WHERE id IS NOT NULL) AS audited_recall"),
+        F.expr("avg(nvl(hit, 0)) FILTER (WHERE id IS NULL) AS held_out_recall"),
+    )
+    measured = shares.first().asDict()
+    return [F.lit(share).cast("double").alias(name) for name, share in measured.items()]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -142,8 +159,7 @@ def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     return ranked.where(F.col("rank") <= neighbours).distinct()
 
 
-def _brute_force(rows: DataFrame, audited: DataFrame, neighbours: int) -> DataFrame:
-    sample = audited.toArrow()
+def _brute_force(rows: DataFrame, sample: pa.Table, neighbours: int) -> DataFrame:
     sought = {
         matrix.shape[1]: (sample["id"].to_numpy()[places], matrix)
         for places, matrix in by_dimension(sample["vector"])

@@ -69,6 +69,20 @@ def test_clustered_vectors_take_few_leaves_and_unaudited_queries_do_as_well(spar
     assert probes * 64 < len(vectors) / 8
 
 
+def test_held_out_queries_show_a_recall_that_the_audit_overrates(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(5).standard_normal((600, 16)).tolist()))
+    rows = table(spark, EMBEDDINGS, vectors.items())
+    spy = Mock(wraps=neighbours._probes_for_recall)
+    monkeypatch.setattr(neighbours, "_probes_for_recall", spy)
+    index, queries = build_index(rows, leaf_size=8), rows.where("vec_id % 10 = 0")
+    found = search_index(index, queries, Search(recall=1, audit_queries=1)).collect()
+    (audited,) = spy.call_args.args[2].collect()
+    others = [key for key in list(vectors)[::10] if key != audited.id]
+    expected = recall_of([row for row in found if row.query_id in others], vectors, others)
+    assert found[0].held_out_recall == pytest.approx(expected)
+    assert expected < found[0].audited_recall == 1
+
+
 def test_ties_copies_and_odd_rows_equal_brute_force_in_small_tiles(spark):
     rng = np.random.default_rng(3)
     found = rng.standard_normal((120, 6)).tolist()
@@ -82,7 +96,7 @@ def test_ties_copies_and_odd_rows_equal_brute_force_in_small_tiles(spark):
     index = build_index(rows, leaf_size=8)
     result = search_index(index, rows, Search(recall=1, block=40)).collect()
     assert sorted(row[:3] for row in result) == brute_force(vectors, list(vectors))
-    assert {row.audited_recall for row in result} == {1.0}
+    assert {(row.audited_recall, row.held_out_recall) for row in result} == {(1.0, None)}
 
 
 def test_a_query_whose_leaves_are_too_empty_follows_the_queue_further(spark):
