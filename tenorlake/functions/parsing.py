@@ -57,6 +57,11 @@ def has_open_quote(line: ColumnLike) -> Column:
     return ~_matches(F.concat(F.lit(","), line), f"(?:,{_CLOSED_FIELD})*+")
 
 
+def continues_field(line: ColumnLike) -> Column:
+    """Whether a line can go on with a quoted field: it leaves that open or ends it at the quote."""
+    return F.regexp_like(line, F.lit(r'\A(?:[^"]++|"")*+(?:\z|" *+(?:,|\z))'))
+
+
 def _unquoted(quoted: Column, bare: Column) -> Column:
     return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare)
 

@@ -1,10 +1,16 @@
-"""Row numbers over a whole table, without the single task that ``row_number()`` would need."""
+"""Row numbers and running aggregates, without the single task that a plain window would need."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorlake.runtime import materialize
 
+BLOCK_ROWS = 65_536
+
+Aggregate = Callable[[str], Column]
+
 
 def number_rows(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
     """Add the column ``name``, which counts the rows from 0 in ``order``.
@@ -22,3 +28,33 @@ def number_rows(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
     shifts = ranges.select("_range", (earlier - F.col("low")).alias("_shift"))
     numbered = stored.join(F.broadcast(shifts), "_range")
     return numbered.withColumn(name, F.expr("_counter + _shift")).drop(*marks, "_shift")
+
+
+def with_running(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    aggregate: Aggregate,
+    value: Column,
+    name: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add ``name``: the sum, minimum or maximum of ``value`` over the key's earlier rows, or null.
+
+    ``position`` is an integer that is unique within a key and never null. Rows are sorted only in
+    blocks of positions. What the earlier blocks come to enters each as one more row, ahead of all.
+    """
+
+    def earlier(order: str, *group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(order)
+        return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    blocked = rows.withColumns({"_block": F.expr(f"{position} DIV {block_rows}"), "_value": value})
+    totals = blocked.groupBy(key, "_block").agg(aggregate("_value").alias("_value"))
+    carried = totals.withColumn("_value", earlier("_block", key))
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, earlier(position, key, "_block"))
+        .where(F.col(position).isNotNull())
+        .drop("_block", "_value")
+    )

@@ -1,7 +1,7 @@
 """One wide CSV file on storage, read in parallel splits however long or wide it is.
 
 Fields may be quoted and numbers may have thousands commas, as spreadsheets write them. A quoted
-field cannot hold a line break, since a split could not tell where its first record begins.
+field may hold line breaks; :mod:`tenorlake.sources.records` finds such records across splits.
 """
 
 import json
@@ -19,6 +19,9 @@ from tenorlake.functions.parsing import (
 )
 from tenorlake.operators.keyed import keep_last
 from tenorlake.sources.date_styles import infer_date_formats
+from tenorlake.sources.deliveries import FILE_COLUMNS
+from tenorlake.sources.folders import folder_lines
+from tenorlake.sources.records import join_broken_lines
 from tenorlake.tables import PANEL_KEY
 
 _NO_CURRENCY = ("Date", "")
@@ -31,7 +34,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     fields than the header, or a quote that is never closed fails the job, since values would be
     taken for the wrong currencies.
     """
-    lines, header = _data_lines(spark, path)
+    lines, header = _data_lines(_records(spark, path), path)
     currencies = {index: name for index, name in enumerate(header) if name not in _NO_CURRENCY}
     # Parsing the fields as one array keeps the plan small however many currencies there are.
     return (
@@ -61,7 +64,7 @@ def standardize_dates(
 
 def read_csv_cells(spark: SparkSession, path: str, value: str) -> DataFrame:
     """:func:`read_wide_csv` in long form, ``Date, currency, <value>``, which any width fits."""
-    lines, header = _data_lines(spark, path)
+    lines, header = _data_lines(_records(spark, path), path)
     return _cells(lines, header, value, "Date")
 
 
@@ -77,9 +80,10 @@ def read_quotes_csv(
     Without ``date_formats`` the file's dates vote on them; see ``infer_date_formats``. A date may
     be followed by a time of day, which is dropped.
     """
-    lines, header = _data_lines(spark, path)
+    records = _records(spark, path)
+    lines, header = _data_lines(records, path)
     if not date_formats:
-        texts = spark.read.text(path).select(_date_text(header).alias("Date"))
+        texts = records.select(_date_text(header).alias("Date"))
         date_formats = infer_date_formats(texts, "Date", refuse_ties)
     dated = standardize_dates(lines, formats=date_formats, time_part=True)
     cells = _cells(dated.where("asof_dt IS NOT NULL"), header, value, "asof_dt", "position")
@@ -94,14 +98,23 @@ def _cells(lines: DataFrame, header: list[str], value: str, *kept: str) -> DataF
     )
 
 
-def _data_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The ``Date`` text, ``fields`` and ``position`` of each line of data, and the header."""
-    # Splits are scheduled by size, so a row counter orders lines only within one split.
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    added = {"fields": split_fields("value"), "position": position}
-    lines = spark.read.text(path).withColumns(added)
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text ``value`` of each record, and a ``position`` that sorts as the records do."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("value").contains('"') & has_open_quote("value")).isEmpty():
+        # Splits are scheduled by size, so a row counter orders lines only within one split.
+        split = ("_metadata.file_path", "_metadata.file_block_start")
+        return lines.withColumn("position", F.struct(*split, F.monotonically_increasing_id()))
+    records = join_broken_lines(folder_lines(spark, path), FILE_COLUMNS)
+    complaint = F.raise_error(f"{path} has an unclosed quote, and lines that end in a bare CR")
+    value = F.when(F.col("line").contains("\r"), complaint).otherwise(F.col("line"))
+    position = F.struct("file_name", "file_id", "line_no")
+    return records.select(value, position).toDF("value", "position")
+
+
+def _data_lines(records: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+    """The ``Date`` text, ``fields`` and ``position`` of each record of data, and the header."""
+    lines = records.withColumn("fields", split_fields("value"))
     names = F.transform("fields", lambda field: F.trim(field))
     (header,) = lines.where(F.array_contains(names, "Date")).select(names).first() or ([],)
     if not header:
