@@ -206,9 +206,10 @@ def _search_leaves(
 
     A cell with many rows or many visitors is cut into blocks, and every two of them form a tile.
     """
-    schema = f"{sought.schema.toNullable().toDDL()}, cell long, wanted int"
-    visit = functools.partial(_visits, forests, probes)
-    visits = spread(sought, "id").mapInArrow(visit, schema)
+    schema = f"{sought.schema.toNullable().toDDL()}, route array<struct<cell:long, wanted:int>>"
+    routed = spread(sought, "id").mapInArrow(functools.partial(_routes, forests, probes), schema)
+    # The visits are read twice. Stored as one route per query, they take one walk of the queue.
+    visits = materialize(routed).selectExpr("id", "vector", "inline(route)")
     filed = rows.selectExpr("id", "vector", "explode(leaves) AS leaf").selectExpr(
         "id", "vector", f"leaf DIV {_CELL_LEAVES} AS cell", f"int(leaf % {_CELL_LEAVES}) AS leaf"
     )
@@ -246,10 +247,10 @@ def _file_rows(forests: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
             yield batch.take(places).append_column("leaves", list_array(leaves))
 
 
-def _visits(
+def _routes(
     forests: Broadcast, probes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query once per ``cell`` of its first leaves, with a bit for each ``wanted`` there."""
+    """Add each query's ``route``: the cells of its first leaves, with a bit for each of those."""
     for batch in batches:
         for places, matrix in by_dimension(batch["vector"]):
             forest = _forest_for(forests, matrix.shape[1])
@@ -259,9 +260,10 @@ def _visits(
                 cells, bits = np.divmod(leaves, _CELL_LEAVES)
                 firsts = np.flatnonzero(np.diff(cells, prepend=-1))
                 wanted = np.bitwise_or.reduceat(1 << bits.ravel(), firsts).astype(np.int32)
-                visitors = batch.take(places[some[0] + firsts // leaves.shape[1]])
-                visitors = visitors.append_column("cell", pa.array(cells.ravel()[firsts]))
-                yield visitors.append_column("wanted", pa.array(wanted))
+                stops = pa.record_batch({"cell": cells.ravel()[firsts], "wanted": wanted})
+                bounds = np.searchsorted(firsts, np.arange(len(some) + 1) * leaves.shape[1])
+                routes = pa.ListArray.from_arrays(bounds.astype(np.int32), stops.to_struct_array())
+                yield batch.take(places[list(some)]).append_column("route", routes)
 
 
 def _rerank(visits: pa.Table, rows: pa.Table, neighbours: int) -> pa.Table:
