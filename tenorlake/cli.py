@@ -13,6 +13,7 @@ from tenorlake.analytics.signals import build_return_features
 from tenorlake.conventions import TENOR_TRADING_DAYS
 from tenorlake.plans import jobs
 from tenorlake.plans.date_refresh import refresh_dates
+from tenorlake.plans.folder_sync import sync_folder
 from tenorlake.plans.spreadsheets import stage_spreadsheets
 from tenorlake.portfolio.rebalance import build_signal_weights
 from tenorlake.portfolio.settlement import build_settlements
@@ -106,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--refuse-ties", action="store_true")
 
     _with_folder(command("stage-folder", jobs.stage_folder))
+    _with_folder(command("sync-folder", sync_folder))
     exports = _with_folder(command("stage-spreadsheets", stage_spreadsheets))
     exports.add_argument("--refuse-ties", action="store_true")
 
