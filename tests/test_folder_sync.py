@@ -5,6 +5,7 @@ import os
 
 from tenorlake.cli import main
 from tenorlake.plans.folder_sync import sync_folder
+from tenorlake.sources.folders import folder_files, folder_lines
 from tenorlake.tables import EXCHANGE_RATE, REJECTED_LINES
 from tests.faults import stopped_before_commit
 from tests.sample_tables import write_text
@@ -45,3 +46,13 @@ def test_a_restart_under_the_same_run_id_also_takes_later_files(lake, tmp_path):
     main(command)
     assert rates_of(lake) == {"spot": 141, "3M": 140}
     assert lake.read(REJECTED_LINES).count() == 1
+
+
+def test_bytes_without_a_line_are_an_empty_file_but_one_still_growing_is_not(spark, tmp_path):
+    write_text(tmp_path / "mark.csv", "\ufeff")
+    write_text(tmp_path / "growing.csv", "Date,JPY\n")
+    (tmp_path / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    listed = folder_files(spark, str(tmp_path))
+    write_text(tmp_path / "growing.csv", "Date,JPY\n2024-01-02,141\n")
+    lines = folder_lines(spark, str(tmp_path), only=listed).select("file_name", "header")
+    assert dict(lines.collect()) == {"mark.csv": None, "nothing.csv.gz": None}
