@@ -37,7 +37,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """A forest for each vector length, and the stored ``rows`` of ``id, vector, leaves``."""
+    """A forest's arrays for each vector length, and the stored ``rows`` of ``id, vector, leaves``."""
 
     forests: Broadcast
     rows: DataFrame
@@ -81,7 +81,9 @@ def build_index(
     for _, matrix in by_dimension(sample["vector"]):
         leaves = math.ceil(total * len(matrix) / len(sample) / leaf_size)
         if leaves > 1:
-            forests[matrix.shape[1]] = fit_forest(matrix, trees, (leaves - 1).bit_length(), seed)
+            forest = fit_forest(matrix, trees, (leaves - 1).bit_length(), seed)
+            # Unlike a task, a broadcast does not bring its classes along to the executors.
+            forests[matrix.shape[1]] = vars(forest)
     shared = embeddings.sparkSession.sparkContext.broadcast(forests)
     schema = f"{vectors.schema.toNullable().toDDL()}, leaves array<long>"
     filed = vectors.mapInArrow(functools.partial(_file_rows, shared), schema)
@@ -104,7 +106,7 @@ def search_index(index: ForestIndex, queries: DataFrame, search: Search = Search
     audited = rows.sparkSession.createDataFrame(sample[: search.audit_queries], sought.schema)
     truth = materialize(_brute_force(rows, sample, search.neighbours))
     probes = _probes_for_recall(index.forests, rows, audited, truth, search.recall)
-    all_leaves = max((forest.leaf_count for forest in index.forests.value.values()), default=1)
+    all_leaves = max((Forest(**own).leaf_count for own in index.forests.value.values()), default=1)
     answers = []
     while True:
         found = materialize(_search_leaves(index.forests, rows, sought, probes, search))
@@ -237,7 +239,8 @@ def _search_leaves(
 
 
 def _forest_for(forests: Broadcast, dimension: int) -> Forest:
-    return forests.value.get(dimension) or single_leaf(dimension)
+    arrays = forests.value.get(dimension)
+    return Forest(**arrays) if arrays else single_leaf(dimension)
 
 
 def _file_rows(forests: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
