@@ -71,7 +71,7 @@ def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFrame
         grams = materialize(_frequent_grams(runs.stretches, space, sieve, expected, counting))
         found = found.unionByName(_spelled(grams, runs.vocabulary))
         if words < counting.max_words:
-            sieve, expected = _sieve_of(grams, space, all_words, counting)
+            sieve, expected = _sieve_of(grams, all_words, counting)
     return materialize(found).join(runs.languages, "lang")
 
 
@@ -99,10 +99,8 @@ def _frequent_grams(
     return groups.applyInArrow(finish, "ids array<long>, count long, slot long")
 
 
-def _sieve_of(
-    grams: DataFrame, space: KeySpace, all_words: int, counting: Counting
-) -> tuple[Broadcast, int]:
-    """The sieve of the frequent n-grams, and about how many occurrences will pass it."""
+def _sieve_of(grams: DataFrame, all_words: int, counting: Counting) -> tuple[Broadcast, int]:
+    """The bits of a sieve of the frequent n-grams, and about how many occurrences will pass it."""
     distinct, occurrences = grams.agg(F.count("*"), F.expr("nvl(sum(count), 0)")).first()
     cells = min(distinct * _SLOTS_PER_GRAM // 64, counting.sieve_bytes // 8) or 1
     bit = F.expr("shiftleft(1L, int(slot & 63))")
@@ -110,7 +108,7 @@ def _sieve_of(
     places, flags = (column.to_numpy() for column in marked.toArrow().columns)
     occupied = np.zeros(cells, np.int64)
     occupied[places] = flags
-    shared = grams.sparkSession.sparkContext.broadcast(Sieve(space, occupied))
+    shared = grams.sparkSession.sparkContext.broadcast(occupied)
     return shared, min(occurrences + all_words * distinct // (64 * cells), all_words)
 
 
@@ -136,7 +134,8 @@ def _count_shards(
         for place in range(space.words - 2):
             starts = starts[goes_on[place:].take(starts)]
         if sieve is not None:
-            starts = starts[sieve.value.may_hold(_grams_at(ids, starts, space.words - 1))]
+            shorter = Sieve(KeySpace(space.words - 1, space.word_bits), sieve.value)
+            starts = starts[shorter.may_hold(_grams_at(ids, starts, space.words - 1))]
         starts = starts[:-1][(np.diff(starts) == 1) & goes_on.take(starts[:-1])]
         yield _filter_rows(CountingFilter.of(space, _grams_at(ids, starts, space.words)), bits, lot)
 

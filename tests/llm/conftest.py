@@ -1,9 +1,24 @@
+import pickle
+
 import pytest
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from tenorlake.llm.tokens import tokenizer_file
 
 
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch) -> None:
+    """Executors need not have the package, so a broadcast may name none of its classes."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context: SparkContext, value: object):
+        assert b"tenorlake." not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture(scope="session")
 def byte_tokenizer() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
