@@ -7,7 +7,7 @@ apart from two bounded samples.
 
 How many leaves a query takes is measured, not guessed: sampled queries are searched by brute force,
 and the queue is followed until it has reached the wanted share of their true neighbours. Further
-sampled queries have no say in that number, so their recall shows what the unsampled ones can expect.
+sampled queries have no say in that number, so their recall shows what the rest can expect.
 """
 
 import functools
@@ -37,7 +37,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """A forest's arrays for each vector length, and the stored ``rows`` of ``id, vector, leaves``."""
+    """A forest's arrays per vector length, and the stored ``rows`` of ``id, vector, leaves``."""
 
     forests: Broadcast
     rows: DataFrame
