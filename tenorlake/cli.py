@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tenorlake import catalog
 from tenorlake.analytics.signals import build_return_features
 from tenorlake.conventions import TENOR_TRADING_DAYS
+from tenorlake.functions.parsing import DECIMAL_MARKS
 from tenorlake.plans import jobs
 from tenorlake.plans.date_refresh import refresh_dates
 from tenorlake.plans.folder_sync import sync_folder
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--tenor", choices=TENOR_TRADING_DAYS)
     stage.add_argument("--date-formats", nargs="+", metavar="PATTERN")
     stage.add_argument("--refuse-ties", action="store_true")
+    stage.add_argument("--decimal-mark", choices=DECIMAL_MARKS, metavar="MARK", help='"." or ","')
 
     _with_folder(command("stage-folder", jobs.stage_folder))
     _with_folder(command("sync-folder", sync_folder))

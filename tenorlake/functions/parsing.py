@@ -25,41 +25,48 @@ _TIME_PART = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _IN_THOUSANDS = r"[+-]?[1-9]\d{0,2}(?:,\d{3})++(?:\.\d*+)?"
 
-# A field is an optional quoted part and then the rest up to a comma. No quantifier backtracks, so a
-# line of any length is matched in one pass and without recursion.
+# The characters that may separate fields, and those that may begin a number's decimals.
+SEPARATORS = ",;\t|"
+DECIMAL_MARKS = (".", ",")
+
+# A field is an optional quoted part and then the rest up to a separator. No quantifier backtracks,
+# so a line of any length is matched in one pass and without recursion.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf" *+(?:{_QUOTED})?+([^,]*+)"
-_CLOSED_FIELD = rf' *+(?:{_QUOTED}|(?!"))[^,]*+'
+
+
+def _field(separator: str) -> str:
+    return rf" *+(?:{_QUOTED})?+([^{separator}]*+)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def split_fields(line: ColumnLike) -> Column:
-    """The fields of a CSV line. A comma inside quotes separates nothing, and ``""`` is one quote.
+def split_fields(line: ColumnLike, separator: str = ",") -> Column:
+    """The fields of a CSV line. A separator inside quotes is plain text, and ``""`` is one quote.
 
     Spaces before a field are dropped, and a quote has its meaning only at the start of a field.
     The result is meaningless where :func:`has_open_quote`.
     """
-    led_by_commas, field = F.concat(F.lit(","), line), F.lit(f",{_FIELD}")
-    quoted, bare = (F.regexp_extract_all(led_by_commas, field, part) for part in (1, 2))
+    led, field = F.concat(F.lit(separator), line), F.lit(f"[{separator}]{_field(separator)}")
+    quoted, bare = (F.regexp_extract_all(led, field, part) for part in (1, 2))
     return F.zip_with(quoted, bare, _unquoted)
 
 
-def first_field(line: ColumnLike) -> Column:
+def first_field(line: ColumnLike, separator: str = ",") -> Column:
     """The first of :func:`split_fields`, without reading the rest of the line."""
-    return _unquoted(*(F.regexp_extract(line, rf"\A{_FIELD}", part) for part in (1, 2)))
+    return _unquoted(*(F.regexp_extract(line, rf"\A{_field(separator)}", part) for part in (1, 2)))
 
 
-def has_open_quote(line: ColumnLike) -> Column:
+def has_open_quote(line: ColumnLike, separator: str = ",") -> Column:
     """Whether a field begins with a quote that the line never closes."""
-    return ~_matches(F.concat(F.lit(","), line), f"(?:,{_CLOSED_FIELD})*+")
+    closed_field = rf'[{separator}] *+(?:{_QUOTED}|(?!"))[^{separator}]*+'
+    return ~_matches(F.concat(F.lit(separator), line), f"(?:{closed_field})*+")
 
 
-def continues_field(line: ColumnLike) -> Column:
+def continues_field(line: ColumnLike, separator: str = ",") -> Column:
     """Whether a line can go on with a quoted field: it leaves that open or ends it at the quote."""
-    return F.regexp_like(line, F.lit(r'\A(?:[^"]++|"")*+(?:\z|" *+(?:,|\z))'))
+    return F.regexp_like(line, F.lit(rf'\A(?:[^"]++|"")*+(?:\z|" *+(?:[{separator}]|\z))'))
 
 
 def _unquoted(quoted: Column, bare: Column) -> Column:
@@ -102,9 +109,14 @@ def parse_number(text: ColumnLike) -> Column:
     return F.when(_matches(text, _DECIMAL), finite_or_null(text.try_cast("double")))
 
 
-def parse_grouped_number(text: ColumnLike) -> Column:
-    """:func:`parse_number` that also takes ``1,310.5``, but no decimal comma as in ``1,31``."""
-    text = F.trim(text)
+def parse_grouped_number(text: ColumnLike, decimal_mark: str = ".") -> Column:
+    """:func:`parse_number` that also takes ``1,310.5``, but not ``1,31``.
+
+    With the comma as ``decimal_mark`` the two marks change places, as in ``1.310,5``.
+    """
+    if decimal_mark not in DECIMAL_MARKS:
+        raise ValueError(f"the decimal mark must be one of {DECIMAL_MARKS}, not {decimal_mark!r}")
+    text = F.trim(text if decimal_mark == "." else F.translate(text, ",.", ".,"))
     digits = F.replace(text, F.lit(","), F.lit(""))
     is_number = _matches(text, f"(?:{_DECIMAL}|{_IN_THOUSANDS})")
     return F.when(is_number, finite_or_null(digits.try_cast("double")))

@@ -70,15 +70,21 @@ def stage_csv(
     tenor: str = STANDARD_TENOR,
     date_formats: Sequence[str] | None = None,
     refuse_ties: bool = False,
+    decimal_mark: str | None = None,
 ) -> DataFrame:
     """Merge one wide spot file and one wide points file into the rates; returns the batch.
 
     This is the strict one-off load of a history: a date that cannot be read, an unclosed quote or
     a line with more fields than the header fails the job. Without ``date_formats`` each file's
     dates vote on the order of day and month, and ``refuse_ties`` fails the job if they cannot tell.
+    Each file may have its own separator and, unless ``decimal_mark`` is given, its own mark.
     """
-    spot = read_quotes_csv(lake.spark, spot_path, "spot", date_formats, refuse_ties)
-    points = read_quotes_csv(lake.spark, points_path, "points", date_formats, refuse_ties)
+    style = (date_formats, refuse_ties, decimal_mark)
+    spot, points = run_together(
+        lake.spark,
+        lambda: read_quotes_csv(lake.spark, spot_path, "spot", *style),
+        lambda: read_quotes_csv(lake.spark, points_path, "points", *style),
+    )
     rates = stack_rates(spot, outright_forwards(spot, points), checked_tenor(tenor))
     return lake.table(EXCHANGE_RATE).merge(rates)
 

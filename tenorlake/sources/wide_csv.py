@@ -1,16 +1,20 @@
 """One wide CSV file on storage, read in parallel splits however long or wide it is.
 
-Fields may be quoted and numbers may have thousands commas, as spreadsheets write them. A quoted
-field may hold line breaks; :mod:`tenorlake.sources.records` finds such records across splits.
+Fields may be quoted and numbers may be in thousands, as spreadsheets write them. A quoted field may
+hold line breaks; :mod:`tenorlake.sources.records` finds such records across splits. The separator,
+the decimal mark and the order of day and month come from :mod:`tenorlake.sources.regional`.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorlake.functions.free_dates import parse_free_date
 from tenorlake.functions.parsing import (
+    SEPARATORS,
     first_field,
     has_open_quote,
     parse_date,
@@ -18,27 +22,49 @@ from tenorlake.functions.parsing import (
     split_fields,
 )
 from tenorlake.operators.keyed import keep_last
-from tenorlake.sources.date_styles import infer_date_formats
 from tenorlake.sources.deliveries import FILE_COLUMNS
 from tenorlake.sources.folders import folder_lines
 from tenorlake.sources.records import join_broken_lines
+from tenorlake.sources.regional import (
+    find_separator,
+    has_date_field,
+    infer_day_first,
+    infer_decimal_mark,
+)
 from tenorlake.tables import PANEL_KEY
 
 _NO_CURRENCY = ("Date", "")
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class _WideFile:
+    """``lines`` has the ``Date`` text, ``fields`` and ``position`` of each record of data.
+
+    ``dates`` has the ``Date`` text alone, which is read without splitting or checking the rest.
+    """
+
+    header: list[str]
+    lines: DataFrame
+    dates: DataFrame
+    decimal_mark: str
+
+
+def read_wide_csv(spark: SparkSession, path: str, decimal_mark: str | None = None) -> DataFrame:
     """The text column ``Date`` and a double column for each currency in the header.
 
+    Fields are separated by commas, semicolons, tabs or bars. Unless it is given, the decimal mark
+    is the point in a comma-separated file, and any other file's numbers vote on it.
+
     A folder may hold several parts of one file. A part with another header, a line with more
     fields than the header, or a quote that is never closed fails the job, since values would be
     taken for the wrong currencies.
     """
-    lines, header = _data_lines(_records(spark, path), path)
-    currencies = {index: name for index, name in enumerate(header) if name not in _NO_CURRENCY}
+    file = _open(spark, path, decimal_mark)
+    currencies = {index: name for index, name in enumerate(file.header) if name not in _NO_CURRENCY}
     # Parsing the fields as one array keeps the plan small however many currencies there are.
+    quotes = F.transform("fields", lambda field: parse_grouped_number(field, file.decimal_mark))
     return (
-        lines.withColumn("quotes", F.transform("fields", parse_grouped_number))
+        file.lines.withColumn("quotes", quotes)
         .selectExpr("Date", *[f"get(quotes, {index})" for index in currencies])
         .toDF("Date", *currencies.values())
     )
@@ -56,16 +82,16 @@ def standardize_dates(
     Any other text that is no date fails the job, or gives null too if ``strict`` is off.
     """
     date = parse_date(column, formats, time_part)
-    if strict:
-        complaint = F.raise_error(F.concat(F.lit("not a date: "), column))
-        date = F.coalesce(date, F.when(F.trim(column) != "", complaint))
-    return rows.withColumn("asof_dt", date)
+    return rows.withColumn("asof_dt", _required(date, column) if strict else date)
 
 
-def read_csv_cells(spark: SparkSession, path: str, value: str) -> DataFrame:
+def read_csv_cells(
+    spark: SparkSession, path: str, value: str, decimal_mark: str | None = None
+) -> DataFrame:
     """:func:`read_wide_csv` in long form, ``Date, currency, <value>``, which any width fits."""
-    lines, header = _data_lines(_records(spark, path), path)
-    return _cells(lines, header, value, "Date")
+    file = _open(spark, path, decimal_mark)
+    number = parse_grouped_number("fields", file.decimal_mark).alias(value)
+    return _cells(file.lines, file.header, "Date").select("Date", "currency", number)
 
 
 def read_quotes_csv(
@@ -74,47 +100,66 @@ def read_quotes_csv(
     value: str,
     date_formats: Sequence[str] | None = None,
     refuse_ties: bool = False,
+    decimal_mark: str | None = None,
 ) -> DataFrame:
-    """A wide file as ``asof_dt, currency, <value>``. Of a repeated date the last line counts.
+    """A wide file as ``asof_dt, currency, <value>``.
 
-    Without ``date_formats`` the file's dates vote on them; see ``infer_date_formats``. A date may
-    be followed by a time of day, which is dropped.
+    Of a repeated date the last line counts, and of a repeated currency the last column. Without
+    ``date_formats`` the dates may be in any styles of ``parse_free_date``, and they vote on the
+    order of day and month; see ``infer_day_first``. A time of day is dropped.
     """
-    records = _records(spark, path)
-    lines, header = _data_lines(records, path)
-    if not date_formats:
-        texts = records.select(_date_text(header).alias("Date"))
-        date_formats = infer_date_formats(texts, "Date", refuse_ties)
-    dated = standardize_dates(lines, formats=date_formats, time_part=True)
-    cells = _cells(dated.where("asof_dt IS NOT NULL"), header, value, "asof_dt", "position")
+    file = _open(spark, path, decimal_mark)
+    if date_formats:
+        date = parse_date("Date", date_formats, time_part=True)
+    else:
+        date = parse_free_date("Date", infer_day_first(file.dates, "Date", refuse_ties))
+    dated = file.lines.where("Date != ''").withColumn("asof_dt", _required(date, "Date"))
+    last_places = {name: place for place, name in enumerate(file.header)}
+    names = [name if last_places[name] == place else "" for place, name in enumerate(file.header)]
+    number = parse_grouped_number("fields", file.decimal_mark).alias(value)
+    cells = _cells(dated, names, "asof_dt", "position").select(*PANEL_KEY, number, "position")
     return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
 
 
-def _cells(lines: DataFrame, header: list[str], value: str, *kept: str) -> DataFrame:
-    return (
-        lines.select(*kept, F.inline(F.arrays_zip(_names(header).alias("currency"), "fields")))
-        .where(f"currency NOT IN {_NO_CURRENCY}")
-        .select(*kept, "currency", parse_grouped_number("fields").alias(value))
-    )
+def _required(date: Column, text: str) -> Column:
+    complaint = F.raise_error(F.concat(F.lit("not a date: "), text))
+    return F.coalesce(date, F.when(F.trim(text) != "", complaint))
+
+
+def _cells(lines: DataFrame, header: list[str], *kept: str) -> DataFrame:
+    """Each ``currency`` of each line, with its text in ``fields``."""
+    named = F.arrays_zip(_names(header).alias("currency"), "fields")
+    return lines.select(*kept, F.inline(named)).where(f"currency NOT IN {_NO_CURRENCY}")
+
+
+def _open(spark: SparkSession, path: str, decimal_mark: str | None) -> _WideFile:
+    scan = spark.read.text(path)
+    separator = find_separator(scan, "value")
+    records = _records(scan, path, separator)
+    lines, header = _data_lines(records, path, separator)
+    if decimal_mark is None and separator != ",":
+        decimal_mark = infer_decimal_mark(_cells(lines, header), "fields")
+    dates = records.select(_date_text(header, separator).alias("Date"))
+    return _WideFile(header, lines, dates, decimal_mark or ".")
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
+def _records(scan: DataFrame, path: str, separator: str) -> DataFrame:
     """The text ``value`` of each record, and a ``position`` that sorts as the records do."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("value").contains('"') & has_open_quote("value")).isEmpty():
+    if scan.where(F.col("value").contains('"') & has_open_quote("value", separator)).isEmpty():
         # Splits are scheduled by size, so a row counter orders lines only within one split.
         split = ("_metadata.file_path", "_metadata.file_block_start")
-        return lines.withColumn("position", F.struct(*split, F.monotonically_increasing_id()))
-    records = join_broken_lines(folder_lines(spark, path), FILE_COLUMNS)
+        return scan.withColumn("position", F.struct(*split, F.monotonically_increasing_id()))
+    lines = folder_lines(scan.sparkSession, path)
+    records = join_broken_lines(lines, FILE_COLUMNS, separator=separator)
     complaint = F.raise_error(f"{path} has an unclosed quote, and lines that end in a bare CR")
     value = F.when(F.col("line").contains("\r"), complaint).otherwise(F.col("line"))
     position = F.struct("file_name", "file_id", "line_no")
     return records.select(value, position).toDF("value", "position")
 
 
-def _data_lines(records: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+def _data_lines(records: DataFrame, path: str, separator: str) -> tuple[DataFrame, list[str]]:
     """The ``Date`` text, ``fields`` and ``position`` of each record of data, and the header."""
-    lines = records.withColumn("fields", split_fields("value"))
+    lines = records.withColumn("fields", split_fields("value", separator))
     names = F.transform("fields", lambda field: F.trim(field))
     (header,) = lines.where(F.array_contains(names, "Date")).select(names).first() or ([],)
     if not header:
@@ -123,19 +168,23 @@ def _data_lines(records: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
     def failure(fault: str) -> Column:
         return F.raise_error(F.concat_ws(" ", F.lit(f"{path} has {fault} on"), "Date"))
 
-    is_header, is_long = F.col("Date").eqNullSafe("Date"), F.size("fields") > len(header)
+    # The header of a part with another separator is a single field that has the heading in it.
+    is_foreign = (F.size("fields") == 1) & has_date_field("value", SEPARATORS)
+    is_header = F.col("value").contains("Date") & (F.col("Date").eqNullSafe("Date") | is_foreign)
+    is_long = F.size("fields") > len(header)
     is_data = (
-        F.when(has_open_quote("value"), failure("an unclosed quote"))
+        F.when(has_open_quote("value", separator), failure("an unclosed quote"))
         .when(~is_header, F.when(is_long, failure("more fields than its header")).otherwise(True))
         .when(names == _names(header), False)
         .otherwise(F.raise_error(f"the parts of {path} have different headers"))
     )
-    return lines.withColumn("Date", _date_text(header)).where(is_data), header
+    return lines.withColumn("Date", _date_text(header, separator)).where(is_data), header
 
 
-def _date_text(header: list[str]) -> Column:
-    place = header.index("Date")
-    return F.trim(F.get(split_fields("value"), place) if place else first_field("value"))
+def _date_text(header: list[str], separator: str) -> Column:
+    if place := header.index("Date"):
+        return F.trim(F.get(split_fields("value", separator), place))
+    return F.trim(first_field("value", separator))
 
 
 def _names(header: list[str]) -> Column:
