@@ -1,11 +1,10 @@
 """Collocations: frequent phrases that occur far more often than their parts would by chance."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.llm.phrase_counts import Counting, count_phrases
+from tenorlake.operators.numbering import number_rows
 from tenorlake.runtime import materialize
 
 # A phrase whose parts meet just as often as chance would have it scores this.
@@ -23,17 +22,12 @@ def mine_collocations(
     so no other column can clash. An empty table gives no rows.
     """
     scored = materialize(score_phrases(materialize(count_phrases(docs, counting)), nested_percent))
-    best_first = (F.desc("score"), F.desc("a"), "phrase")
-
-    def leading(rows: DataFrame, *group: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= top)
-
-    # With so many lots, a lot and the winners of all lots are equally small.
-    lots = math.isqrt(scored.count() // max(top, 1)) + 1
-    dealt = scored.withColumn("lot", F.pmod(F.xxhash64("phrase"), F.lit(lots)))
-    ranked = leading(leading(dealt, "lang", "lot"), "lang")
-    return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    # Numbered in ranges, the phrases of a dominant language spread over as many tasks as they need.
+    placed = number_rows(scored, "place", "lang", F.desc("score"), F.desc("a"), "phrase")
+    starts = materialize(placed.groupBy("lang").agg(F.min("place").alias("start")))
+    ranked = placed.join(starts, "lang").withColumn("rank", F.expr("place - start + 1"))
+    leading = ranked.where(F.col("rank") <= top)
+    return leading.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def score_phrases(counts: DataFrame, nested_percent: int = 100) -> DataFrame:

@@ -111,6 +111,18 @@ def test_collocations_equal_brute_force(spark, rows, top, percent):
     assert sorted(found.collect()) == brute_force(rows, 3, top, percent)
 
 
+def test_tied_phrases_of_a_dominant_language_rank_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # All pairs tie. UTF-16 would put the last two initials in the other order.
+    pairs = [f"{initial}{n} y{initial}{n}" for initial in "x\uff41\U0001f600" for n in range(150)]
+    texts = [(pair, "en") for pair in pairs] + [("rare pair", "de"), ("rare pair", None)]
+    found = mine_collocations(table(session, LABELLED, texts), 400, counting=Counting(1, 2))
+    assert sorted(found.collect()) == brute_force(texts, 1, 400)
+    tasks = Counter(found.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 300
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 3 * 10**15 + 1, 3 * 10**15 + 2, 10**16, 10**17
     counts = [("en", ["x"], left, n), ("en", ["y"], right, n), ("en", ["x", "y"], a, n)]
