@@ -1,31 +1,41 @@
 """How well signals rank the currencies' later returns: their information coefficients."""
 
+import itertools
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenorlake.analytics.performance import growth
 from tenorlake.analytics.signals import trailing_features
-from tenorlake.functions.numeric import clip, is_finite
-from tenorlake.operators.ranking import with_mean_rank
+from tenorlake.functions.numeric import is_finite
 from tenorlake.operators.series import following
 from tenorlake.plans.returns import STANDARD_HORIZONS
-from tenorlake.runtime import materialize
 
 SIGNALS = ("momentum_21", "momentum_65", "carry_to_risk", "carry")
 
-_GROUP = ("asof_dt", "signal", "horizon")
+_COEFFICIENTS = pa.schema(
+    {
+        "asof_dt": pa.date32(),
+        "signal": pa.string(),
+        "horizon": pa.int32(),
+        "currencies": pa.int64(),
+        "rank_ic": pa.float64(),
+    }
+)
 # Values are rounded to this many decimals, so that rounding noise does not break true ties.
 _DECIMALS = 10
 
 
 def signal_values(returns: DataFrame, *kept: str) -> DataFrame:
     """Each return row once per ``signal`` with a finite ``value``, and its ``kept`` columns."""
-    features = trailing_features(returns, "carry", *kept)
-    rounded = features.withColumns({name: F.round(name, _DECIMALS) for name in SIGNALS})
     signals = _stacked(SIGNALS, SIGNALS).alias("signal", "value")
-    return rounded.select("asof_dt", "currency", *kept, signals).where(is_finite("value"))
+    stacked = _with_signals(returns, *kept).select("asof_dt", "currency", *kept, signals)
+    return stacked.where(is_finite("value"))
 
 
 def information_coefficients(
@@ -35,23 +45,43 @@ def information_coefficients(
 
     That is the compounded total return of each currency's next ``horizon`` return rows. Ties share
     their mean rank, and ``rank_ic`` is null if either side is constant.
+
+    A return row is shuffled to its date once, with all its signals and outcomes beside it. They
+    are paired only there, and a task holds one date at a time: a few numbers per currency.
     """
     outcomes = {f"after_{days}": following(growth("total_return"), days) - 1 for days in horizons}
     rounded = {name: F.round(outcome, _DECIMALS) for name, outcome in outcomes.items()}
-    pairs = materialize(
-        signal_values(returns.withColumns(rounded), *outcomes)
-        .select("*", _stacked(horizons, list(outcomes)).alias("horizon", "outcome"))
-        .where(is_finite("outcome"))
-        .select(*_GROUP, "value", "outcome")
-    )
-    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("outcome_rank"))
-    correlation = F.when(spread > 0, clip(F.covar_pop("value_rank", "outcome_rank") / spread, 1.0))
-    return (
-        with_mean_rank(pairs, _GROUP, "value", "outcome")
-        .groupBy(*_GROUP)
-        .agg(F.count("*").alias("currencies"), correlation.alias("rank_ic"))
-        .where(F.col("currencies") >= min_currencies)
-    )
+    rows = _with_signals(returns.withColumns(rounded), *outcomes)
+
+    def correlate(day: pa.Table) -> pa.Table:
+        date, found = day["asof_dt"][0].as_py(), []
+        for signal, horizon in itertools.product(SIGNALS, horizons):
+            values, later = day[signal].to_numpy(), day[f"after_{horizon}"].to_numpy()
+            paired = np.isfinite(values) & np.isfinite(later)
+            if (count := int(paired.sum())) >= max(min_currencies, 1):
+                row = date, signal, horizon, count, _rank_correlation(values[paired], later[paired])
+                found.append(dict(zip(_COEFFICIENTS.names, row)))
+        return pa.Table.from_pylist(found, _COEFFICIENTS)
+
+    by_date = rows.select("asof_dt", *SIGNALS, *outcomes).groupBy("asof_dt")
+    return by_date.applyInArrow(correlate, from_arrow_schema(_COEFFICIENTS))
+
+
+def _with_signals(returns: DataFrame, *kept: str) -> DataFrame:
+    features = trailing_features(returns, "carry", *kept)
+    return features.withColumns({name: F.round(name, _DECIMALS) for name in SIGNALS})
+
+
+def _rank_correlation(left: np.ndarray, right: np.ndarray) -> float | None:
+    left, right = _centred_ranks(left), _centred_ranks(right)
+    spread = math.sqrt((left @ left) * (right @ right))
+    return max(-1.0, min(1.0, left @ right / spread)) if spread else None
+
+
+def _centred_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks less their mean; ties share their mean rank."""
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - (counts + len(values)) / 2)[places]
 
 
 def _stacked(labels: Sequence, columns: Sequence[str]) -> Column:
