@@ -120,3 +120,11 @@ def test_exports_keep_wrapped_records_and_lose_one_line_to_a_stray_quote(lake, t
         (7, 'never,1,"a\nb"', "bad_date"),
         (9, lines[8], "unclosed_quote"),
     ]
+
+
+def test_records_are_put_together_once_however_often_they_are_read(spark, capsys):
+    records = records_of(spark, [["Date,A", '2024-01-02,"a', 'b"']], block_lines=2)
+    records.explain()
+    assert "Join" not in capsys.readouterr().out
+    found = dict(records.select("line_no", "line").collect())
+    assert found == {1: "Date,A", 2: '2024-01-02,"a\nb"'}
