@@ -2,6 +2,7 @@
 
 import contextvars
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -115,6 +116,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
 
 
+def spread_by_load(rows: DataFrame, load: int, per_task: int, *keys: str) -> DataFrame:
+    """Deal rows by key over all cores, and over more tasks if each would get above ``per_task``.
+
+    ``load`` measures all rows in the same unit. A larger input then means more tasks rather than
+    larger ones, however well its rows compress.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(load / per_task)), *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

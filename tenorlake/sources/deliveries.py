@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tenorlake.functions import parsing
 from tenorlake.functions.numeric import ColumnLike
-from tenorlake.runtime import spread
+from tenorlake.runtime import spread_by_load
 
 # When a date and currency was delivered more than once, the cell that sorts last by these wins.
 CELL_ORDER = ("received_at", "file_id", "line_no", "column_no")
 
 FILE_COLUMNS = ("file_id", "file_name", "kind", "received_at")
 
+# About half a million cells, which their task has to sort to find the winners.
+TEXT_BYTES_PER_TASK = 4 << 20
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -91,10 +94,11 @@ def has_date_heading(header: str) -> Column:
 
 
 def over_all_cores(deliveries: DataFrame) -> DataFrame:
-    """Deal out the files of a small scan, as compressed text unfolds into very many cells."""
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    few = not deliveries.isStreaming and len(deliveries.inputFiles()) < cores
-    return spread(deliveries) if few else deliveries
+    """Deal out files by the size of their text, as a small scan unfolds into very many cells."""
+    if deliveries.isStreaming:
+        return deliveries
+    (text_bytes,) = deliveries.selectExpr("nvl(sum(octet_length(body)), 0)").first()
+    return spread_by_load(deliveries, text_bytes, TEXT_BYTES_PER_TASK, "file_id")
 
 
 def quote_cells(deliveries: DataFrame) -> DataFrame:
