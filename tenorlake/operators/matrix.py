@@ -70,6 +70,30 @@ def sum_over_blocks(
     return np.stack(lines["totals"].to_numpy())
 
 
+def pair_products(pairs: DataFrame, packed: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add to distinct rows ``currency, other`` the ``product`` of their series, summed over days.
+
+    Currencies are hashed into blocks, and a pair belongs to the tile of its two blocks. A series is
+    sent once to each tile that needs it, however many pairs it is in. Both tables are read more
+    than once, so they should be materialized, and ``packed`` must have every currency of a pair.
+    """
+    blocks = max(1, math.ceil(packed.count() / block_size))
+    ends = f"pmod(xxhash64(currency), {blocks}), pmod(xxhash64(other), {blocks})"
+    tile = f"least({ends}) * {blocks} + greatest({ends})"
+    needs = pairs.selectExpr(f"{tile} AS tile", "explode(array(currency, other)) AS currency")
+    supplied = needs.distinct().join(packed.select("currency", "days", "series"), "currency")
+    asked = pairs.selectExpr(f"{tile} AS home", "currency AS one", "other AS two")
+
+    def multiply(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        matrix, codes = to_matrix(rows), pd.Index(rows["currency"])
+        one, two = wanted["one"], wanted["two"]
+        products = (matrix @ matrix.T)[codes.get_indexer(one), codes.get_indexer(two)]
+        return pd.DataFrame({"currency": one, "other": two, "product": products})
+
+    tiles = spread(supplied, "tile").groupBy("tile").cogroup(spread(asked, "home").groupBy("home"))
+    return tiles.applyInPandas(multiply, "currency string, other string, product double")
+
+
 def map_tiles(
     packed: DataFrame,
     compare: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame],

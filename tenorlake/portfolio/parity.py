@@ -4,7 +4,10 @@ With each currency's returns scaled to a row of length 1 in ``Z``, the risk matr
 ``C = (1 - shrinkage) Z Z' + shrinkage I``. The risks ``x`` with ``x_i (C x)_i = 1`` minimize the
 convex ``x'Cx / 2 - sum(ln x)``. Weights are those risks divided by volatility and normalized.
 
-A book may be wider than a task, so the search is for its daily returns ``p = Z'x``, which are
+A narrow book needs only the entries of ``Z Z'`` for its own pairs of currencies. Each is computed
+once for all books, so no book is sent a history, and Newton's method solves the book in one pass.
+
+A wide book has too many pairs, so the search is for its daily returns ``p = Z'x``, which are
 bounded by the calendar. Given ``p``, each currency's risk follows from a quadratic of its own. The
 right ``p`` is the one that those risks reproduce, and the mismatch is the gradient of a convex
 function. Every pass takes one L-BFGS step for all unsettled books together. The first guess comes
@@ -21,9 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorlake.conventions import MIN_VARIANCE, TRADING_DAYS_PER_YEAR
-from tenorlake.operators.matrix import collect_days, pack_series, to_matrix
-from tenorlake.portfolio.batches import BATCH_HOLDINGS, books_in, in_batches, sum_by_book
-from tenorlake.runtime import materialize, materialize_all
+from tenorlake.operators.matrix import collect_days, pack_series, pair_products, to_matrix
+from tenorlake.portfolio.batches import (
+    BATCH_HOLDINGS,
+    books_in,
+    in_batches,
+    sum_by_book,
+    with_width,
+)
+from tenorlake.runtime import materialize, materialize_all, spread
 
 _RISK_COLUMNS = "book_id bigint, currency string, risk double, volatility double"
 _RETURN_COLUMNS = "book_id bigint, returns array<double>"
@@ -32,6 +41,8 @@ _SEARCH_COLUMNS = "book_id bigint, guess array<double>, visited array<double>, s
 _TOLERANCE = 1e-11
 _MAX_STEPS = 1_000
 _REMEMBERED_POINTS = 30
+# Up to this many currencies, a holding's pairs take fewer bytes than a year or two of its returns.
+_NARROW_WIDTH = 128
 
 # A book's id, its rows of a batch, their unit series, and their risks under the book's guess.
 _Part = tuple[int, pd.DataFrame, np.ndarray, np.ndarray]
@@ -61,12 +72,48 @@ def parity_weights(
         "transform(series, r -> try_divide(r, length)) AS series",
         f"length / sqrt({max(len(days), 1)}) AS volatility",
     ).where(f"volatility * volatility > {MIN_VARIANCE}")
-    batches = materialize(in_batches(holdings, series, batch_size).dropna(subset="volatility"))
-    solved = _search(batches, days, shrinkage)
-    risks = _map_parts(batches, solved, days, shrinkage, _risk_rows, _RISK_COLUMNS)
+    sized = with_width(holdings)
+    is_narrow = F.col("width") <= min(batch_size, _NARROW_WIDTH)
+    risks = _narrow_risks(sized.where(is_narrow), series, shrinkage, batch_size)
+    wide = sized.where(~is_narrow).drop("width")
+    if not wide.isEmpty():
+        risks = risks.unionByName(_wide_risks(wide, series, days, shrinkage, batch_size))
     return _normalize(materialize(risks))
 
 
+def _narrow_risks(
+    holdings: DataFrame, series: DataFrame, shrinkage: float, block_size: int
+) -> DataFrame:
+    """Solve each book from the upper triangle of its own part of ``Z Z'``."""
+    volatile = holdings.join(series.select("currency", "volatility"), "currency")
+    held = F.expr("sort_array(collect_list(struct(currency, volatility))) AS held")
+    books = materialize(volatile.groupBy("book_id").agg(held))
+    entries = books.selectExpr("*", "posexplode(held) AS (place, own)").selectExpr(
+        "book_id", "own.*", "explode(slice(held.currency, place + 1, size(held))) AS other"
+    )
+    pairs = materialize(entries.select("currency", "other").distinct())
+    products = materialize(pair_products(pairs, series, block_size))
+
+    def solve(book: pd.DataFrame) -> pd.DataFrame:
+        own = book[book["currency"] == book["other"]].sort_values("currency")
+        codes, matrix = pd.Index(own["currency"]), np.zeros((len(own), len(own)))
+        rows, columns = codes.get_indexer(book["currency"]), codes.get_indexer(book["other"])
+        matrix[rows, columns] = matrix[columns, rows] = book["product"].to_numpy()
+        return own[["book_id", "currency", "volatility"]].assign(risk=_newton(matrix, shrinkage))
+
+    filled = spread(entries.join(products, ["currency", "other"]), "book_id")
+    return filled.groupBy("book_id").applyInPandas(solve, _RISK_COLUMNS)
+
+
+def _wide_risks(
+    holdings: DataFrame, series: DataFrame, days: np.ndarray, shrinkage: float, batch_size: int
+) -> DataFrame:
+    batches = in_batches(materialize(holdings), series, batch_size)
+    batches = materialize(batches.dropna(subset="volatility"))
+    solved = _search(batches, days, shrinkage)
+    return _map_parts(batches, solved, days, shrinkage, _risk_rows, _RISK_COLUMNS)
+
+
 def _normalize(risks: DataFrame) -> DataFrame:
     """As every ``x_i (C x)_i`` is 1, the variance ``x'Cx`` is just the number of currencies."""
     books = risks.groupBy("book_id").agg(
@@ -86,7 +133,7 @@ def _search(batches: DataFrame, days: np.ndarray, shrinkage: float) -> DataFrame
     def solve_alone(batch: pd.DataFrame) -> pd.DataFrame:
         matrix = to_matrix(batch, days)
         parts = ((book_id, matrix[rows]) for book_id, rows, _ in books_in(batch))
-        solved = [(book_id, _newton(units, shrinkage) @ units) for book_id, units in parts]
+        solved = [(book, _newton(units @ units.T, shrinkage) @ units) for book, units in parts]
         return pd.DataFrame(solved, columns=["book_id", "returns"])
 
     alone = batches.groupBy("batch").applyInPandas(solve_alone, _RETURN_COLUMNS)
@@ -144,10 +191,10 @@ def _risk_rows(parts: Iterator[_Part]) -> pd.DataFrame:
     )
 
 
-def _newton(unit_rows: np.ndarray, shrinkage: float) -> np.ndarray:
+def _newton(products: np.ndarray, shrinkage: float) -> np.ndarray:
     """Damped Newton steps, which keep all risks positive as the objective is self-concordant."""
-    count = len(unit_rows)
-    matrix = (1 - shrinkage) * (unit_rows @ unit_rows.T) + shrinkage * np.eye(count)
+    count = len(products)
+    matrix = (1 - shrinkage) * products + shrinkage * np.eye(count)
     risks = np.full(count, math.sqrt(count / matrix.sum()))
     for _ in range(_MAX_STEPS):
         gradient = matrix @ risks - 1 / risks
