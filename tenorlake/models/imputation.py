@@ -27,7 +27,7 @@ from tenorlake.operators.calendar import (
 from tenorlake.operators.selection import curve_points, of_tenors, within_dates
 from tenorlake.operators.series import interpolated, with_local_median
 from tenorlake.quality.spot import OUTLIER_DEVIATION
-from tenorlake.runtime import materialize
+from tenorlake.runtime import materialize, spread_by_load
 from tenorlake.tables import PANEL_KEY
 
 _FORWARD_DAYS = [days for days in TENOR_DAYS.values() if days != SPOT_DAYS]
@@ -35,6 +35,8 @@ _FORWARD_DAYS = [days for days in TENOR_DAYS.values() if days != SPOT_DAYS]
 # A median of five follows a real trend closely and still sees through two spikes in a row.
 _SPIKE_REACH = 2
 _MIN_BETA_DAYS = 21
+# The windows run in both directions, so a task holds its rows in several sorts at once.
+ROWS_PER_TASK = 250_000
 
 
 def impute_quotes(rates: DataFrame) -> DataFrame:
@@ -74,12 +76,16 @@ def impute_quotes(rates: DataFrame) -> DataFrame:
     return missing.select(*PANEL_KEY, "tenor_days", "tenor", rate, "units_per_usd", "method")
 
 
+def _by_currency(rows: DataFrame) -> DataFrame:
+    return spread_by_load(rows, rows.count(), ROWS_PER_TASK, "currency")
+
+
 def _daily_grid(rates: DataFrame) -> DataFrame:
     """A row per calendar date of each currency's history, with two columns per tenor.
 
     ``quoted_<days>`` says if there is a valid quote. ``log_<days>`` is its log, null for a spike.
     """
-    logs = curve_points(rates).repartition("currency").withColumn("log", F.log("units_per_usd"))
+    logs = _by_currency(curve_points(rates)).withColumn("log", F.log("units_per_usd"))
     judged = with_local_median(logs, "log", _SPIKE_REACH, per=["tenor_days"])
     sound = f"abs(log - local_median) <= {OUTLIER_DEVIATION}"
     lengths = TENOR_DAYS.values()
@@ -112,7 +118,7 @@ def _with_market_level(grid: DataFrame) -> DataFrame:
     }
     beta = f"if(moves >= {_MIN_BETA_DAYS} AND variance > {MIN_VARIANCE}, covariance / variance, 0)"
     return (
-        join_calendar(grid, market)
+        join_calendar(_by_currency(grid), market)
         .withColumns(moments)
         .withColumn("market_level", F.expr(f"{beta} * market_sum"))
     )

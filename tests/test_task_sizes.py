@@ -45,3 +45,13 @@ def test_files_are_staged_in_tasks_sized_by_their_text(spark, delivered):
         spark, lambda: QUERIES["stage_exchange_rates"](spark, delivered).collect()
     )
     assert tasks >= TASKS and [row.rate for row in rows] == [2] * TASKS
+
+
+def test_quotes_are_imputed_in_tasks_sized_by_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenorlake.models.imputation.ROWS_PER_TASK", 2, raising=False)
+    ends = day("2024-01-02"), day("2024-01-04")
+    rates = [rate(date, f"C{n}", 0, 1.0) for n in range(TASKS) for date in ends]
+    tables = write_tables(tmp_path, {EXCHANGE_RATE: [*rates, rate(day("2024-01-03"), "X", 0, 1.0)]})
+    imputed = QUERIES["impute_missing_quotes"](spark, tables)
+    tasks, rows = most_tasks(spark, imputed.collect)
+    assert tasks >= TASKS and [row.rate for row in rows] == [1] * TASKS
