@@ -55,3 +55,10 @@ def test_quotes_are_imputed_in_tasks_sized_by_their_rows(spark, tmp_path, monkey
     imputed = QUERIES["impute_missing_quotes"](spark, tables)
     tasks, rows = most_tasks(spark, imputed.collect)
     assert tasks >= TASKS and [row.rate for row in rows] == [1] * TASKS
+
+
+def test_a_backfill_parses_in_tasks_sized_by_the_text(spark, delivered):
+    tasks, rows = most_tasks(
+        spark, lambda: QUERIES["backfill_exchange_rates"](spark, delivered).collect()
+    )
+    assert tasks >= TASKS and [row.rate for row in rows] == [2] * TASKS
