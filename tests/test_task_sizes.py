@@ -62,3 +62,11 @@ def test_a_backfill_parses_in_tasks_sized_by_the_text(spark, delivered):
         spark, lambda: QUERIES["backfill_exchange_rates"](spark, delivered).collect()
     )
     assert tasks >= TASKS and [row.rate for row in rows] == [2] * TASKS
+
+
+def test_files_are_reconciled_in_tasks_sized_by_their_text(spark, delivered):
+    tasks, rows = most_tasks(
+        spark, lambda: QUERIES["reconcile_files_with_lake"](spark, delivered).collect()
+    )
+    assert tasks >= TASKS
+    assert sorted(row.status for row in rows) == ["differs"] + ["only_files"] * (TASKS - 1)
