@@ -117,8 +117,9 @@ def read_quotes_csv(
     last_places = {name: place for place, name in enumerate(file.header)}
     names = [name if last_places[name] == place else "" for place, name in enumerate(file.header)]
     number = parse_grouped_number("fields", file.decimal_mark).alias(value)
-    cells = _cells(dated, names, "asof_dt", "position").select(*PANEL_KEY, number, "position")
-    return keep_last(cells, PANEL_KEY, ["position"]).drop("position")
+    # A line has a cell for every currency, so the winners are found before lines become cells.
+    latest = keep_last(dated.select("asof_dt", "position", "fields"), ["asof_dt"], ["position"])
+    return _cells(latest, names, "asof_dt").select(*PANEL_KEY, number)
 
 
 def _required(date: Column, text: str) -> Column:
