@@ -17,3 +17,8 @@ def quotes_without_sorting_cells(spark, path: str) -> dict[str, float | None]:
 def test_the_last_line_of_a_date_wins_even_where_it_is_short(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", "Date,A,A,B\n2024-01-13,7,8,9\n1/13/2024,1,2\n")
     assert quotes_without_sorting_cells(spark, path) == {"A": 2, "B": None}
+
+
+def test_a_line_that_loses_still_votes_on_the_regional_settings(spark, tmp_path):
+    path = write_text(tmp_path / "a.csv", "Date;A;B\n13.01.2024;7,5;9\n13-Jan-2024;1.310;\n")
+    assert quotes_without_sorting_cells(spark, path) == {"A": 1310, "B": None}
