@@ -33,6 +33,9 @@ SESSION_DEFAULTS = {
     **SMALL_PARTITIONS,
 }
 
+# What one task sorts for a join or an aggregation of narrow rows, such as rates.
+ROWS_PER_TASK = 500_000
+
 _application_folders: dict[str, str] = {}
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
 

@@ -21,7 +21,7 @@ from tenorlake.operators.selection import (
     is_on_dates,
     within_dates,
 )
-from tenorlake.runtime import materialize
+from tenorlake.runtime import ROWS_PER_TASK, materialize, sized_by_load
 from tenorlake.sources.layout import PERIOD_DIVISORS, TableFiles, Transform, Version, Written
 from tenorlake.storage import Folder
 from tenorlake.tables import TableSpec
@@ -156,7 +156,7 @@ class Table:
             if not self._done_before(version):
                 self._commit(version, [], written)
             return written.rows
-        batch = materialize(conform(sift(rows) if sift else rows, version.columns))
+        batch = materialize(conform(sift(rows) if sift else rows, version.columns), self.spark)
         check()
         if self._done_before(version):
             return batch
@@ -168,8 +168,11 @@ class Table:
             # This key says nothing about the period that a stored match is in.
             matched = self._files.scan_range(version).join(named, list(key), "left_semi")
             touched = touched.union(matched.select(version.label_column()))
-        if labels := {label for (label,) in touched.distinct().collect()}:
-            retained = without_keys(self._files.scan(version, labels), named, key)
+        counts = dict(touched.toDF("label").groupBy("label").count().collect())
+        if labels := set(counts):
+            stored = self._files.scan(version, labels)
+            load = stored.count() + sum(counts.values())
+            retained = without_keys(sized_by_load(stored, load, ROWS_PER_TASK), named, key)
             self._commit(version, labels, self._files.write(version, retained.unionByName(batch)))
         return batch
 
