@@ -37,7 +37,7 @@ from tenorlake.plans.returns import (
     returns_with_reasons,
 )
 from tenorlake.plans.tally import Tally
-from tenorlake.runtime import run_together
+from tenorlake.runtime import ROWS_PER_TASK, materialize, run_together, spread_by_load
 from tenorlake.sources.deliveries import (
     file_lines,
     judge_plain_lines,
@@ -56,6 +56,7 @@ from tenorlake.tables import (
     FX_CARRY,
     FX_RETURN,
     FX_RETURN_BY_HORIZON,
+    PANEL_KEY,
     REJECTED_LINES,
     REJECTED_MESSAGES,
 )
@@ -80,13 +81,16 @@ def stage_csv(
     Each file may have its own separator and, unless ``decimal_mark`` is given, its own mark.
     """
     style = (date_formats, refuse_ties, decimal_mark)
-    spot, points = run_together(
+    quotes = run_together(
         lake.spark,
-        lambda: read_quotes_csv(lake.spark, spot_path, "spot", *style),
-        lambda: read_quotes_csv(lake.spark, points_path, "points", *style),
+        lambda: materialize(read_quotes_csv(lake.spark, spot_path, "spot", *style)),
+        lambda: materialize(read_quotes_csv(lake.spark, points_path, "points", *style)),
     )
-    rates = stack_rates(spot, outright_forwards(spot, points), checked_tenor(tenor))
-    return lake.table(EXCHANGE_RATE).merge(rates)
+    cells = sum(rows.count() for rows in quotes)
+    spot, points = (spread_by_load(rows, cells, ROWS_PER_TASK, *PANEL_KEY) for rows in quotes)
+    # Blank cells take almost no bytes, so Spark would broadcast millions of them to every task.
+    forwards = outright_forwards(spot, points.hint("merge"))
+    return lake.table(EXCHANGE_RATE).merge(stack_rates(spot, forwards, checked_tenor(tenor)))
 
 
 def classify_lines(deliveries: DataFrame, time_part: bool = False) -> DataFrame:
