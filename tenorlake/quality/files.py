@@ -7,7 +7,7 @@ from tenorlake.conventions import SPOT_DAYS, STANDARD_DAYS
 from tenorlake.functions.numeric import finite_or_null
 from tenorlake.operators.selection import date_bounds, of_tenors, within_dates
 from tenorlake.plans.rates import rates_from_cells
-from tenorlake.runtime import materialize
+from tenorlake.runtime import ROWS_PER_TASK, materialize, spread_by_load
 from tenorlake.sources.deliveries import file_lines, quote_cells
 from tenorlake.tables import RATE_KEY
 
@@ -63,13 +63,15 @@ def reconcile_files(deliveries: DataFrame, rates: DataFrame, tolerance: float =
         rate = finite_or_null("rate").alias(f"{name}_rate")
         return rows.select(*RATE_KEY, rate, F.lit(True).alias(f"in_{name}"))
 
-    staged = materialize(side(rates_from_cells(quote_cells(deliveries)), "file"))
+    delivered = rates_from_cells(quote_cells(deliveries))
+    staged = materialize(side(delivered, "file"), read_in=deliveries.sparkSession)
     stored = side(of_tenors(rates, [SPOT_DAYS, STANDARD_DAYS]), "lake")
     spans = date_bounds(staged).unionByName(date_bounds(stored))
     start, end, sides = spans.selectExpr("max(first_dt)", "min(last_dt)", "count(first_dt)").first()
-    paired = within_dates(staged, start, end).join(
-        within_dates(stored, start, end), list(RATE_KEY), "full"
-    )
+    overlap = [within_dates(rows, start, end) for rows in (staged, stored)]
+    load = sum(rows.count() for rows in overlap)
+    in_files, in_lake = (spread_by_load(rows, load, ROWS_PER_TASK, *RATE_KEY) for rows in overlap)
+    paired = in_files.join(in_lake, list(RATE_KEY), "full")
     compared = paired.selectExpr(
         *RATE_KEY,
         f"""CASE WHEN in_lake IS NULL THEN 'only_files'
