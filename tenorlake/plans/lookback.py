@@ -52,25 +52,27 @@ def warm_up_start(
 
 
 def restatement_dates(
-    lake: Lake, corrected: Collection[dt.date]
+    lake: Lake, corrected: Collection[dt.date], known: Collection[dt.date] = ()
 ) -> tuple[set[dt.date], set[dt.date]]:
     """The dates whose returns depend on ``corrected`` dates, and the dates needed to redo them.
 
     A corrected date reaches itself and the next calendar entry. Each of those needs the entry
-    before it.
+    before it. Dates that are ``known`` to be on the calendar need not be read to find that out.
     """
-    calendar = _calendar_around(lake, corrected)
+    calendar = _calendar_around(lake, corrected, known)
     places = [place for place, date in enumerate(calendar) if date in corrected]
     affected = {date for place in places for date in calendar[place : place + 2]}
     return affected, affected | {calendar[place - 1] for place in places if place}
 
 
-def _calendar_around(lake: Lake, dates: Collection[dt.date]) -> list[dt.date]:
+def _calendar_around(
+    lake: Lake, dates: Collection[dt.date], known: Collection[dt.date]
+) -> list[dt.date]:
     """A sorted part of the calendar that has both neighbours of each of ``dates`` that is on it."""
     steps = range(-NEARBY_DAYS, NEARBY_DAYS + 1)
-    nearby = {add_days(date, step) for date in dates for step in steps}
+    nearby = {add_days(date, step) for date in dates for step in steps}.difference(known)
     rates, carry = (lake.table(spec).read_dates(nearby) for spec in (EXCHANGE_RATE, FX_CARRY))
-    calendar = collect_dates(panel_dates(rates, carry))
+    calendar = sorted({*known, *collect_dates(panel_dates(rates, carry))})
 
     def stands_alone(first: dt.date, last: dt.date) -> bool:
         return bisect.bisect_right(calendar, last) - bisect.bisect_left(calendar, first) == 1

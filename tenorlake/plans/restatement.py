@@ -15,7 +15,7 @@ from tenorlake.plans.lookback import restatement_dates
 from tenorlake.plans.returns import panel_dates, panel_returns, spot_carry_panel
 from tenorlake.runtime import materialize
 from tenorlake.sources.lake import Lake
-from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN, PANEL_KEY, TableSpec
+from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN, PANEL_KEY, RATE_KEY, TableSpec
 
 
 def restate(lake: Lake, changed_rates: DataFrame) -> None:
@@ -25,19 +25,24 @@ def restate(lake: Lake, changed_rates: DataFrame) -> None:
     adds a date to the calendar reaches every currency, on the entry after it. A reached return
     that can no longer be computed is removed, as it would be in a full rebuild.
     """
-    changed = of_tenors(changed_rates, [SPOT_DAYS, STANDARD_DAYS]).where(HAS_PANEL_KEY)
-    changed = changed.select(*PANEL_KEY)
+    legs = [SPOT_DAYS, STANDARD_DAYS]
+    changed = of_tenors(changed_rates, legs).where(HAS_PANEL_KEY)
+    changed = materialize(changed.select(*PANEL_KEY).distinct())
     corrected = set(collect_dates(changed))
     if not corrected:
         return
-    lake.table(FX_CARRY).merge(carry_from_rates(_rows_at(lake, EXCHANGE_RATE, corrected, changed)))
-    _, needed = restatement_dates(lake, corrected)
+    quotes = of_tenors(_rows_at(lake, EXCHANGE_RATE, corrected, changed), legs)
+    # Carry joins forwards with spots, and each side would search the corrected dates again.
+    quotes = materialize(quotes.select(*RATE_KEY, "units_per_usd"))
+    lake.table(FX_CARRY).merge(carry_from_rates(quotes))
+    established = _calendar_without(lake, corrected, changed)
+    _, needed = restatement_dates(lake, corrected, known=established)
     calendar = calendar_of(lake.spark, needed)
     steps = shift_calendar(calendar)
     own = changed.join(F.broadcast(steps), "asof_dt").selectExpr(
         "explode(array_compact(array(asof_dt, next_dt))) AS asof_dt", "currency"
     )
-    added = corrected - _calendar_without(lake, corrected, changed)
+    added = corrected - established
     entries = sorted(needed)
     after_added = [after for date, after in zip(entries, entries[1:]) if date in added]
     everyone = spot_rows(lake.table(EXCHANGE_RATE).read_dates(after_added)).select(*PANEL_KEY)

@@ -8,21 +8,32 @@ from pyspark.sql import SparkSession
 
 def most_shuffled_rows(spark: SparkSession, job: Callable[[], list]) -> tuple[int, list]:
     """The most rows that any task of a job took from shuffles, and the job's rows."""
+    tasks, rows = _task_metrics(spark, job)
+    return max((task.shuffleReadMetrics().recordsRead() for task in tasks), default=0), rows
+
+
+def rows_read(spark: SparkSession, job: Callable[[], None]) -> int:
+    """The rows that all tasks of a job took from files."""
+    tasks, _ = _task_metrics(spark, job)
+    return sum(task.inputMetrics().recordsRead() for task in tasks)
+
+
+def _task_metrics[T](spark: SparkSession, job: Callable[[], T]) -> tuple[list, T]:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
-        rows = job()
+        result = job()
     finally:
         context.removeJobTag(tag)
-    running, most = context._jsc.sc(), 0
+    running, found = context._jsc.sc(), []
     running.listenerBus().waitUntilEmpty()
-    for one in running.statusTracker().getJobIdsForTag(tag):
-        for stage in context.statusTracker().getJobInfo(one).stageIds:
-            tasks = running.statusStore().taskList(stage, 0, 10_000)
-            for place in range(tasks.size()):
-                if (metrics := tasks.apply(place).taskMetrics()).isDefined():
-                    most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
-    return most, rows
+    jobs = map(context.statusTracker().getJobInfo, running.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for one in jobs for stage in one.stageIds}:
+        tasks = running.statusStore().taskList(stage, 0, 10_000)
+        for place in range(tasks.size()):
+            if (metrics := tasks.apply(place).taskMetrics()).isDefined():
+                found.append(metrics.get())
+    return found, result
 
 
 def with_one_shuffle_task(spark: SparkSession) -> SparkSession:
