@@ -20,14 +20,16 @@ from tenorlake.operators.selection import (
     Currencies,
     DateLike,
     Tenors,
+    add_days,
     as_date,
     date_bounds,
     within_dates,
 )
 from tenorlake.plans.carry import carry_from_rates
 from tenorlake.plans.corrections import CORRECTION_ORDER, corrected_rows
-from tenorlake.plans.lookback import warm_up_start
+from tenorlake.plans.lookback import warm_up_reach, warm_up_start
 from tenorlake.plans.rates import outright_forwards, rates_from_cells, rates_from_feed, stack_rates
+from tenorlake.plans.recent import RecentLake
 from tenorlake.plans.restatement import restate
 from tenorlake.plans.returns import (
     DROP_REASONS,
@@ -270,5 +272,6 @@ def run_nightly(lake: Lake, feed: DataFrame) -> None:
 def _refresh_since(lake: Lake, new_rates: DataFrame) -> None:
     first_date = date_bounds(new_rates).first().first_dt
     if first_date is not None:
-        build_carry(lake, start=first_date)
-        build_returns(lake, start=first_date, warm_up=True)
+        recent = RecentLake.of(lake, add_days(first_date, -warm_up_reach())).fetch(EXCHANGE_RATE)
+        build_carry(recent, start=first_date)
+        build_returns(recent.fetch(FX_CARRY), start=first_date, warm_up=True)

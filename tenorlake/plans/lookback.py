@@ -32,6 +32,11 @@ def calendar_between(
     return collect_dates(panel_dates(rates, carry, [tenor_days]))
 
 
+def warm_up_reach(n_days: int = 1) -> int:
+    """How many days back ``n_days`` calendar entries are found, unless the history has a hole."""
+    return 2 * n_days + NEARBY_DAYS
+
+
 def warm_up_start(
     lake: Lake,
     start: dt.date,
@@ -40,7 +45,7 @@ def warm_up_start(
     tenor_days: int = STANDARD_DAYS,
 ) -> dt.date:
     """Where to read from so that ``start`` has its ``n_days`` earlier calendar entries."""
-    reach = 2 * n_days + NEARBY_DAYS
+    reach = warm_up_reach(n_days)
     while True:
         since = add_days(start, -reach)
         found = calendar_between(lake, since, add_days(start, -1), currencies, tenor_days)

@@ -54,6 +54,10 @@ class Table:
     def exists(self) -> bool:
         return self._files.latest() is not None
 
+    def is_adopted(self) -> bool:
+        """Whether some rows may still lie in the data that :meth:`start_from` was given."""
+        return self._current().base is not None
+
     def read(self, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
         """The rows stored now, optionally only those within inclusive date bounds."""
         version = self._existing()
