nightly_lake_update: let the merges share the fetched recent rows

Symptom: The merges of rates and carry each scanned the whole adopted history twice, and the refresh then scanned it once more.
Evidence: On 3.4 million rates the run read 37,673,526 rows, 10.9 million of them to count and join the few months that the two merges rewrite.
Fix: The latest periods of an adopted table are fetched before the merges, which now use them too; older dates still come from the adopted data.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 702 -> 672 s, shuffle 0.96 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 2007 -> 2166 s, shuffle 6.07 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 25.91 -> 18.00 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 648 -> 725 s, shuffle 0.96 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -4,6 +4,7 @@ Each stage reads what the earlier ones stored and ends in one atomic write by ke
 stopped can therefore simply be started again, and a second run changes no row.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -143,14 +144,17 @@ def clean_feed(lake: Lake, feed: DataFrame) -> None:
     )
 
 
-def load_feed(lake: Lake, feed: DataFrame) -> DataFrame:
+def load_feed(lake: Lake, feed: DataFrame, closes: DataFrame | None = None) -> DataFrame:
     """Merge the feed's daily closes into the rates and set aside rejects; returns the batch.
 
     ``feed`` must hold all messages of the days it covers, as its closes replace the stored ones.
+    A caller that has computed those ``closes`` already can pass them.
     """
+    if closes is None:
+        closes = rates_from_feed(feed)
     batch, _ = run_together(
         lake.spark,
-        lambda: lake.table(EXCHANGE_RATE).merge(rates_from_feed(feed)),
+        lambda: lake.table(EXCHANGE_RATE).merge(closes),
         lambda: set_aside_messages(lake, feed),
     )
     return batch
@@ -258,7 +262,8 @@ def run_files(lake: Lake, deliveries: DataFrame) -> None:
     """
     batch = stage_files(lake, deliveries)
     if lake.table(FX_RETURN).exists():
-        _refresh_since(lake, batch)
+        first_date = date_bounds(batch).first().first_dt
+        _refresh_since(_fetch_recent(lake, first_date), first_date)
     else:
         build_carry(lake)
         build_returns(lake)
@@ -266,12 +271,22 @@ def run_files(lake: Lake, deliveries: DataFrame) -> None:
 
 def run_nightly(lake: Lake, feed: DataFrame) -> None:
     """Load the feed, then refresh carry and returns from the first date that it touched."""
-    _refresh_since(lake, load_feed(lake, feed))
+    closes = materialize(rates_from_feed(feed), lake.spark)
+    first_date = date_bounds(closes).first().first_dt
+    recent = _fetch_recent(lake, first_date)
+    load_feed(recent, feed, closes)
+    _refresh_since(recent, first_date)
 
 
-def _refresh_since(lake: Lake, new_rates: DataFrame) -> None:
-    first_date = date_bounds(new_rates).first().first_dt
+def _fetch_recent(lake: Lake, first_date: dt.date | None) -> Lake:
+    """``lake`` with the rates and carry at hand that a refresh from ``first_date`` on needs."""
+    if first_date is None:
+        return lake
+    since = add_days(first_date, -warm_up_reach())
+    return RecentLake.of(lake, since).fetch(EXCHANGE_RATE).fetch(FX_CARRY)
+
+
+def _refresh_since(lake: Lake, first_date: dt.date | None) -> None:
     if first_date is not None:
-        recent = RecentLake.of(lake, add_days(first_date, -warm_up_reach())).fetch(EXCHANGE_RATE)
-        build_carry(recent, start=first_date)
-        build_returns(recent.fetch(FX_CARRY), start=first_date, warm_up=True)
+        build_carry(lake, start=first_date)
+        build_returns(lake, start=first_date, warm_up=True)

@@ -1,48 +1,76 @@
-"""Let the stages of a refresh share one read of a table's latest dates.
+"""Let the reads and merges of a refresh share one pass over a table's adopted history.
 
-An adopted table has no date partitions, so every read of a few days may scan its whole history.
+The data that a table was started from has no date partitions, so every read or merge of a few days
+may scan all of it. It never changes, so one copy of its latest periods serves a whole run.
 """
 
 import dataclasses
 import datetime as dt
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tenorlake.operators.selection import DateLike, as_date, within_dates
-from tenorlake.runtime import materialize
-from tenorlake.sources.lake import Lake
+from tenorlake.operators.selection import within_dates
+from tenorlake.runtime import scratch_path
+from tenorlake.sources.lake import Lake, Table
+from tenorlake.sources.layout import TableFiles, Version
 from tenorlake.tables import TableSpec
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
 class RecentLake(Lake):
-    """A lake that has ``fetched`` the rows of some tables from the date ``since`` on.
+    """A lake that has ``fetched`` the adopted rows of some tables from the date ``since`` on.
 
-    Reads within those dates reuse the rows. Any other read, and every write, goes to the lake.
+    It reads and writes the same rows as the lake that it was made of, on earlier dates too.
     """
 
     since: dt.date
-    fetched: Mapping[TableSpec, DataFrame]
+    fetched: Mapping[TableSpec, TableFiles]
 
     @classmethod
     def of(cls, lake: Lake, since: dt.date) -> "RecentLake":
         return cls(**vars(lake), since=since, fetched={})
 
     def fetch(self, spec: TableSpec) -> "RecentLake":
-        """Read a table's recent rows as they are now; its later writes will not show in reads.
-
-        A table that lies wholly in the lake's partitions is pruned by date and needs no copy.
-        """
+        """Copy a table's recent adopted rows. Its own partitions are pruned and need no copy."""
         table = self.table(spec)
         if not table.is_adopted():
             return self
-        rows = materialize(table.read(self.since))
-        return dataclasses.replace(self, fetched={**self.fetched, spec: rows})
+        files = _RecentFiles(self.spark, table.path, self.since)
+        return dataclasses.replace(self, fetched={**self.fetched, spec: files})
+
+    def table(self, spec: TableSpec) -> Table:
+        table = super().table(spec)
+        return table.through(self.fetched[spec]) if spec in self.fetched else table
+
+
+class _RecentFiles(TableFiles):
+    """An adopted table's files, and a scratch copy of its base from the period of ``since`` on."""
 
-    def read(
-        self, spec: TableSpec, start: DateLike | None = None, end: DateLike | None = None
+    def __init__(self, spark: SparkSession, path: str, since: dt.date):
+        super().__init__(spark, path)
+        version, seen = self.latest(), Observation()
+        self._first, self._copy = version.label_of(since), scratch_path(spark, "recent")
+        start = version.first_day(self._first)
+        rows = within_dates(self._base_rows(version), start, column=version.dated_by)
+        labels = F.collect_set(version.label_column()).alias("labels")
+        rows.observe(seen, labels).write.parquet(self._copy)
+        self._labels = seen.get["labels"]
+
+    def scan(self, version: Version, labels: Collection[int]) -> DataFrame:
+        narrowed = self._narrowed(version, min(labels), max(labels)) if labels else version
+        return super().scan(narrowed, labels)
+
+    def scan_range(
+        self, version: Version, first: float = -math.inf, last: float = math.inf
     ) -> DataFrame:
-        if spec in self.fetched and start is not None and as_date(start) >= self.since:
-            return within_dates(self.fetched[spec], start, end, spec.dated_by)
-        return super().read(spec, start, end)
+        return super().scan_range(self._narrowed(version, first, last), first, last)
+
+    def _narrowed(self, version: Version, first: float, last: float) -> Version:
+        """``version`` with the smallest base that has all its rows in a range of labels."""
+        if first < self._first:
+            return version
+        needed = any(first <= label <= last for label in version.inherited(self._labels))
+        return dataclasses.replace(version, base=self._copy if needed else None)

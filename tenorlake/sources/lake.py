@@ -4,6 +4,7 @@ A merge is an anti-join and a union, over just the date partitions that the batc
 effect whole or not at all; :mod:`tenorlake.sources.layout` says how.
 """
 
+import copy
 import dataclasses
 import datetime as dt
 import logging
@@ -58,6 +59,12 @@ class Table:
         """Whether some rows may still lie in the data that :meth:`start_from` was given."""
         return self._current().base is not None
 
+    def through(self, files: TableFiles) -> "Table":
+        """This table, read and written through another view of its files."""
+        table = copy.copy(self)
+        table._files = files
+        return table
+
     def read(self, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
         """The rows stored now, optionally only those within inclusive date bounds."""
         version = self._existing()

@@ -2,13 +2,14 @@
 
 import pytest
 
+from tenorlake import Lake
 from tenorlake.plans import jobs
 from tenorlake.plans.recent import RecentLake
 from tenorlake.sources.inputs import input_path
 from tenorlake.sources.queries import export_plain_lake
 from tenorlake.sources.sql import EXPORT_PLAIN_LAKE_SQL
 from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN, QUOTE_FEED
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.sample_tables import day, frame, message, rate, weekdays, write_tables
 from tests.stages import rows_read
 
@@ -40,6 +41,40 @@ def test_carry_and_returns_share_one_pass_over_the_history(spark, lake, tmp_path
     assert [row[:2] for row in lake.read(FX_RETURN).collect()] == [(day("2024-01-15"), "EUR")]
 
 
+def test_the_merges_share_that_pass_night_after_night(spark, lake, tmp_path):
+    tables = history(weekdays("2004-01-01", "2024-01-12"), ["EUR", "JPY"])
+    adopt(lake, tmp_path, tables)
+    for _ in range(2):
+        read = rows_read(spark, lambda: jobs.run_nightly(lake, frame(spark, QUOTE_FEED, NIGHT)))
+        assert 0 < read < 1.5 * sum(map(len, tables.values()))
+        assert lake.read(EXCHANGE_RATE).count() == len(tables[EXCHANGE_RATE]) + 2
+
+
+@pytest.mark.parametrize("period", ["day", "month", "year"])
+def test_fetching_changes_no_read_and_no_merge(spark, tmp_path, period):
+    early, repeated = day("2023-12-29"), day("2024-01-12")
+    dates = [early, day("2024-01-02"), repeated, repeated, day("2025-03-03"), None]
+    plain, other = (Lake(spark, str(tmp_path / name), period) for name in ("plain", "other"))
+    for lake in (plain, other):
+        adopt(lake, tmp_path, history(dates, ["EUR", "JPY", None]))
+    recent = RecentLake.of(other, day("2024-01-10")).fetch(EXCHANGE_RATE)
+    for changed in ([repeated], [early, repeated, None]):
+        batch = frame(spark, EXCHANGE_RATE, [rate(date, "JPY", 0, 3.0) for date in changed])
+        for lake in (plain, recent):
+            lake.table(EXCHANGE_RATE).merge(batch)
+        for start in (None, "2023-12-01", "2024-01-10"):
+            assert_same_rows(recent.read(EXCHANGE_RATE, start), plain.read(EXCHANGE_RATE, start))
+    assert_same_rows(other.read(EXCHANGE_RATE), plain.read(EXCHANGE_RATE))
+
+
+def test_a_night_over_an_empty_history_stores_its_closes(spark, lake, tmp_path):
+    (tmp_path / "no_files").mkdir()
+    lake.table(FX_CARRY).start_from(str(tmp_path / "no_files"))
+    adopt(lake, tmp_path, {EXCHANGE_RATE: []})
+    jobs.run_nightly(lake, frame(spark, QUOTE_FEED, NIGHT))
+    assert [lake.read(spec).count() for spec in (EXCHANGE_RATE, FX_CARRY, FX_RETURN)] == [2, 1, 0]
+
+
 def test_a_partitioned_table_is_not_copied(spark, lake):
     rates = frame(spark, EXCHANGE_RATE, [rate(day("2024-01-12"), "EUR", 0, 2.0)])
     lake.table(EXCHANGE_RATE).overwrite(rates)
