@@ -21,6 +21,10 @@ SMALL_PARTITIONS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# Spark counts each file as 4 MB more than it holds, so a scan of thousands of day partitions takes
+# a task for every few of them. With this, the files' own bytes decide how many share a task.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 # These only tune speed. No result depends on a session setting, the time zone included.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorlake.plans.queries import lake_from_rates
-from tenorlake.runtime import SMALL_PARTITIONS, session_with
+from tenorlake.runtime import SMALL_FILES, SMALL_PARTITIONS, session_with
 from tenorlake.sources.inputs import read_input, scratch_lake, stream_input
 from tenorlake.streaming.alerts import JUMP_ALERTS, apply_alerts
 from tenorlake.streaming.daily import apply_corrections, apply_feed, apply_files
@@ -40,7 +40,7 @@ def stream_files_to_carry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_corrections_to_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A return table kept equal to a full rebuild as rate corrections arrive."""
-    spark = session_with(spark, SMALL_PARTITIONS)
+    spark = session_with(spark, SMALL_PARTITIONS | SMALL_FILES)
     lake = lake_from_rates(spark, data_dir, period="day")
     drain(lake, "corrections", stream_input(spark, data_dir, RATE_CORRECTIONS), apply_corrections)
     return lake.read(FX_RETURN)

@@ -5,9 +5,11 @@ from tenorlake.plans import jobs
 from tenorlake.plans.carry import carry_from_rates
 from tenorlake.plans.restatement import restate
 from tenorlake.plans.returns import daily_returns
-from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN
-from tests.comparison import assert_same_rows
-from tests.sample_tables import day, frame, rate, weekdays
+from tenorlake.streaming.queries import stream_corrections_to_returns
+from tenorlake.streaming.sql import STREAM_CORRECTIONS_TO_RETURNS_SQL
+from tenorlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN, RATE_CORRECTIONS
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.sample_tables import day, frame, moment, rate, weekdays, write_tables
 from tests.stages import rows_read
 
 DATES = weekdays("2024-01-01", "2024-01-19")
@@ -53,3 +55,15 @@ def test_null_keys_repeated_rows_and_new_dates_are_restated_as_in_a_rebuild(spar
     restate(lake, corrected(lake, stored, fixes))
     restate(lake, frame(spark, EXCHANGE_RATE, []))
     assert_equals_a_rebuild(lake)
+
+
+def test_small_day_partitions_share_a_task(spark, tmp_path):
+    fixes = [(1, moment("2024-02-01"), *rate(DATES[3], "A", 0, 3.0), "made up")]
+    folder = write_tables(tmp_path, {EXCHANGE_RATE: quoted(DATES, "AB"), RATE_CORRECTIONS: fixes})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    returns = stream_corrections_to_returns(session, folder)
+    assert len(returns.inputFiles()) == len(DATES) - 1 and returns.rdd.getNumPartitions() == 1
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert_matches_sql(returns, STREAM_CORRECTIONS_TO_RETURNS_SQL, folder)
